@@ -1,0 +1,96 @@
+"""Jobs that change event stores in place.
+
+Each works from one snapshot, rewrites only the days that change, and takes effect in one step. If
+it stops midway the stores are as they were, and running it twice changes nothing more.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablescribe.functions.annotation import is_fallback, parse_annotation
+from tablescribe.models.base import Model
+from tablescribe.operators.enrichment import infer
+from tablescribe.operators.events import as_documents, utterance_digest
+from tablescribe.operators.relational import with_computed
+from tablescribe.session import staged
+from tablescribe.sources.stores import EventStores
+from tablescribe.vocabulary import ANNOTATION_DEFAULTS, DEFAULT_STORE, EVENT_FIELDS, MESSAGE_ID, UTTERANCE_ID
+
+# After a repair these keep their stored values, unless the new annotation says something.
+_DESCRIPTIVE_FIELDS = ("character", "action", "roll_type")
+
+
+def merge_into_store(
+    stores: EventStores, incoming: DataFrame, pattern: str = "*", store_name: str = DEFAULT_STORE
+) -> None:
+    """Upsert decoded log events by utterance, so that retries and replays do not pile up.
+
+    An utterance's newest incoming event goes to ``store_name``, which should match ``pattern``, if
+    the matching stores lack the utterance or hold only older rows of it. Those rows are removed.
+    """
+    snapshot = stores.snapshot(pattern)
+    target = snapshot.read().withColumn("utterance", utterance_digest())
+    event = F.struct(*MESSAGE_ID, "ts", "ts_parsed", *EVENT_FIELDS)
+    newest = incoming.groupBy(utterance_digest().alias("utterance")).agg(
+        F.max_by(event, F.struct("ts", *MESSAGE_ID)).alias("event")
+    )
+    known = target.groupBy("utterance").agg(F.max("ts").alias("stored_ts"))
+    change = F.when(F.col("stored_ts").isNull(), "inserted").when(F.col("event.ts") > F.col("stored_ts"), "updated")
+    changes = newest.join(known, "utterance", "left").select("utterance", "event.*", change.alias("last_change"))
+    changes = staged(changes.where(F.col("last_change").isNotNull()), "changes")
+
+    outdated = changes.where(F.col("last_change") == "updated").select("utterance")
+    touched = snapshot.days_of(target.join(outdated, "utterance", "left_semi"))
+    survivors = touched.read().withColumn("utterance", utterance_digest()).join(outdated, "utterance", "left_anti")
+    touched.rewrite(survivors.unionByName(as_documents(changes, store_name), allowMissingColumns=True))
+
+
+def without_copies(events: DataFrame) -> DataFrame:
+    """Each store's utterances once: the earliest real annotation, or failing that the earliest fallback.
+
+    ``copies`` counts the rows that the survivor stands for, over all runs so far.
+    """
+    identity = ["store_name", *UTTERANCE_ID]
+    rest = [name for name in events.columns if name not in (*identity, "copies")]
+    preference = F.struct(is_fallback(F.col("dm_hint")), "ts", "doc_id")
+    groups = events.groupBy(*identity).agg(
+        F.min_by(F.struct(*rest), preference).alias("survivor"),
+        F.sum(F.coalesce("copies", F.lit(1))).alias("copies"),
+    )
+    return groups.select(*identity, "survivor.*", "copies")
+
+
+def dedupe_store(stores: EventStores, pattern: str = "*") -> None:
+    """Rewrite the matching stores without the copies that retried batches and replays left."""
+    snapshot = stores.snapshot(pattern)
+    snapshot.rewrite(without_copies(snapshot.read()))
+
+
+def repair_fallbacks(stores: EventStores, model: Model, pattern: str = "*") -> None:
+    """Ask the model again about each fallback event, and about no other.
+
+    An annotation updates the event, a verdict of table talk deletes it, and a second failure
+    leaves it for the next repair.
+    """
+    failed = is_fallback(F.col("dm_hint"))
+    snapshot = stores.snapshot(pattern)
+    touched = snapshot.days_of(snapshot.read().where(failed))
+    events = touched.read()
+    touched.rewrite(events.where(~failed).unionByName(_repaired(events.where(failed), model)))
+
+
+def _repaired(fallbacks: DataFrame, model: Model) -> DataFrame:
+    answered = infer(fallbacks.withColumn("text", F.col("raw_text")), model)
+    annotated = with_computed(answered, "annotation", parse_annotation(F.col("answer.reply")))
+    annotation = F.col("annotation")
+    updates = {"last_change": F.lit("repaired")}
+    for name, default in ANNOTATION_DEFAULTS.items():
+        says_nothing = annotation[name].eqNullSafe(default) & F.lit(name in _DESCRIPTIVE_FIELDS)
+        updates[name] = F.when(says_nothing, F.col(name)).otherwise(annotation[name])
+    return (
+        annotated.where(annotation.isNull() | annotation["keep"])
+        .withColumns({name: F.when(annotation.isNull(), F.col(name)).otherwise(new) for name, new in updates.items()})
+        .select(*fallbacks.columns)
+    )

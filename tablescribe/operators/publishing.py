@@ -1,0 +1,81 @@
+"""Batch jobs that carry speech from one stage to the next."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablescribe.functions.instants import SECOND, micros, parse_ingest_ts
+from tablescribe.models.base import Model
+from tablescribe.operators import transcripts
+from tablescribe.operators.enrichment import ContextKind, enrich, infer_in_context, to_events
+from tablescribe.operators.events import as_documents
+from tablescribe.operators.ordered import Slices
+from tablescribe.operators.recordings import clean_segments, explode_segments
+from tablescribe.session import staged
+from tablescribe.sources.logs import Log
+from tablescribe.sources.stores import EventStores
+from tablescribe.vocabulary import DEFAULT_CAMPAIGN, DEFAULT_SESSION, DEFAULT_STORE
+
+
+def publish_transcripts(
+    lines: DataFrame,
+    sink: Log,
+    quarantine: str,
+    settings: DataFrame | None = None,
+    default_session: str = DEFAULT_SESSION,
+    default_campaign: str = DEFAULT_CAMPAIGN,
+) -> None:
+    """Publish every utterance to the raw log, keyed by session, in the order of files and lines.
+
+    ``settings`` may give files their own ``session_id`` and ``campaign``. A line that is neither
+    blank nor a JSON object is appended to ``quarantine`` with its file and line number.
+    """
+    is_malformed = F.col("status") == "malformed"
+    parsed = transcripts.parse_lines(lines).withColumn("line_text", F.when(is_malformed, F.col("line_text")))
+    parsed = staged(parsed, "lines")
+    parsed.where(is_malformed).select(*lines.columns).write.mode("append").parquet(quarantine)
+    tagged = transcripts.tag_session(transcripts.well_formed(parsed), settings, default_session, default_campaign)
+    sink.publish(transcripts.to_messages(tagged), order=transcripts.LINE_ID)
+
+
+def reprocess(
+    deliveries: DataFrame,
+    stores: EventStores,
+    model: Model,
+    store_name: str = DEFAULT_STORE,
+    clock: Column | None = None,
+    context: ContextKind = "accepted",
+) -> None:
+    """Enrich a raw log again from empty context, and put the result in the place of one store."""
+    events = enrich(deliveries, model, clock, context).withColumn("ts", parse_ingest_ts(F.col("ingest_ts")))
+    stores.replace(store_name, as_documents(events, store_name))
+
+
+def backfill_recordings(
+    recordings: DataFrame, stores: EventStores, model: Model, store_name: str, context: ContextKind = "accepted"
+) -> None:
+    """Enrich whole recordings, each as one session, in the place of one store's events.
+
+    An event is stamped with the second in which it was spoken, so that it falls where it would
+    have fallen on a live dashboard.
+    """
+    spoken_at = F.unix_micros("recorded_at") + F.floor("start") * micros(SECOND)
+    utterances = explode_segments(clean_segments(recordings)).select(
+        "recording_id",
+        "seq",
+        "t",
+        "text",
+        F.coalesce("campaign", F.lit(DEFAULT_CAMPAIGN)).alias("campaign"),
+        F.timestamp_micros(spoken_at).alias("ts"),
+    )
+    # The lists' lengths are enough to place the cuts, so this reads no text.
+    places = recordings.select("recording_id", F.posexplode("segments.start").alias("seq", "start"))
+    answered = infer_in_context(utterances, model, Slices.of(places, ["recording_id"], ["seq"]), context)
+    identified = answered.withColumns(
+        {
+            "session_id": F.concat(F.lit("recording-"), F.col("recording_id").cast("string")),
+            "doc_id": F.xxhash64("recording_id", "seq"),
+        }
+    )
+    stores.replace(store_name, to_events(identified, F.col("ts"), carry=["doc_id", "ts"]))

@@ -1,0 +1,58 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """File access with the session's Hadoop configuration. Nothing here deletes anything."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder is there."""
+        return self._system.exists(self._path(path))
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def names(self, folder: str) -> list[str]:
+        """A folder's entries, without the hidden and bookkeeping ones."""
+        listed = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
+        return sorted(name for name in listed if not name.startswith(("_", ".")))
+
+    def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents, unless they exist."""
+        self._system.mkdirs(self._path(folder))
+
+    def move(self, source: str, target: str, modified_ms: int) -> None:
+        """Give a file a modification time, then its final name."""
+        self._system.setTimes(self._path(source), modified_ms, -1)
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}.")
+
+    def read_json(self, path: str) -> Any:
+        """The value in a small JSON file."""
+        stream = self._system.open(self._path(path))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def create_json(self, path: str, value: Any) -> bool:
+        """Make a small JSON file appear whole. False means that the name was already taken."""
+        draft = self._path(f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(json.dumps(value).encode())
+        finally:
+            stream.close()
+        return not self.exists(path) and self._system.rename(draft, self._path(path))

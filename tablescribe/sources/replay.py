@@ -1,0 +1,40 @@
+"""Play an archived log to a streaming job, to backfill it or to try a change on past traffic."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+
+from tablescribe.sources.logs import SEGMENT_ROWS, FileLog, Repeats
+
+# The cap on a micro-batch, and so on the rows that one session can bring to one task.
+BATCH_ROWS = 1_000_000
+
+# Even a short archive is cut up, so that it can be read in parallel and stopped midway.
+_FEWEST_SEGMENTS = 5
+
+
+class Replay:
+    """An archive's deliveries, repeats and malformed ones included, waiting to enter ``log``."""
+
+    def __init__(self, deliveries: DataFrame, folder: str, batch_rows: int = BATCH_ROWS) -> None:
+        count = deliveries.count()
+        segment_rows = min(SEGMENT_ROWS, batch_rows, max(1, math.ceil(count / _FEWEST_SEGMENTS)))
+        self.log = FileLog(folder, Repeats.IN_ORDER, segment_rows)
+        self.batch_rows = batch_rows
+        self._spark = deliveries.sparkSession
+        self._waiting = self.log.prepare(deliveries, count)
+
+    def deliver(self, share: float = 1.0) -> None:
+        """Move the next ``share`` of what is still waiting into the log."""
+        due = math.ceil(share * len(self._waiting))
+        self.log.deliver(self._spark, self._waiting[:due])
+        self._waiting = self._waiting[due:]
+
+    def instalments(self, count: int) -> Iterator[int]:
+        """Deliver everything in ``count`` even parts, pausing after each."""
+        for number in range(count):
+            self.deliver(1 / (count - number))
+            yield number
