@@ -1,33 +1,29 @@
-"""From a model's HTTP response to a typed annotation: body, reply, JSON object, fields."""
+"""From a model's HTTP response to a typed annotation: body, reply, JSON object, fields.
+
+The functions that parse take the names of their input columns.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablescribe.functions import strict_json
-from tablescribe.functions.expressions import let, named
+from tablescribe.functions.strict_json import as_integer, as_string, as_whole_number, has_key, is_falsy, parse_object
 from tablescribe.functions.text import strip
-from tablescribe.vocabulary import (
-    ANNOTATION_DEFAULTS,
-    ANNOTATION_FIELDS,
-    FALLBACK_ACTION_LENGTH,
-    FALLBACK_HINT,
-)
+from tablescribe.vocabulary import ANNOTATION_DEFAULTS, FALLBACK_ACTION_LENGTH, FALLBACK_HINT
 
 HTTP_OK = 200
 _MAX_TOKENS_PER_CALL = 1_000_000_000
 
 
-def reply_text(http_status: Column, body: Column) -> Column:
+def reply_text(http_status: str, body: str) -> Column:
     """The stripped text of a successful response's first content block, else null."""
-    blocks = strict_json.parse_object(body, {"content": "array<struct<text: variant>>"})["content"]
+    response = _response(http_status, body, {"content": "array<struct<text: variant>>"})
     # A list that mixes blocks with other values fits no array type, so it is read a second time.
-    mixed = strict_json.parse_object(body, {"content": "variant"})["content"]
-    text = F.coalesce(F.get(blocks, 0)["text"], F.try_variant_get(mixed, "$[0].text", "variant"))
-    return F.when(http_status == HTTP_OK, strip(let(text, strict_json.as_string)))
+    mixed = f"if({response} IS NULL, NULL, try_variant_get(try_parse_json({body}), '$.content[0].text'))"
+    return strip(F.expr(as_string(f"coalesce(get({response}.content, 0).text, {mixed})")))
 
 
 def call_error(http_status: Column, reply: Column) -> Column:
@@ -39,74 +35,57 @@ def call_error(http_status: Column, reply: Column) -> Column:
     )
 
 
-def token_usage(http_status: Column, body: Column) -> Column:
-    """A struct of the ``input_tokens`` and ``output_tokens`` billed, 0 unless plausibly reported."""
+def reported_usage(http_status: str, body: str) -> Column:
+    """The ``input_tokens`` and ``output_tokens`` that a successful response reports, as variants."""
     fields = {"usage": "struct<input_tokens: variant, output_tokens: variant>"}
+    return F.expr(f"{_response(http_status, body, fields)}.usage")
 
-    def tokens(usage: Column, name: str) -> Column:
-        count = strict_json.as_integer(usage[name])
-        return F.when(count.between(0, _MAX_TOKENS_PER_CALL), count).otherwise(0).alias(name)
 
-    return let(
-        F.when(http_status == HTTP_OK, strict_json.parse_object(body, fields)["usage"]),
-        lambda usage: F.struct(tokens(usage, "input_tokens"), tokens(usage, "output_tokens")),
-    )
+def billed_tokens(reported: str) -> Column:
+    """A reported number of tokens, 0 unless it is a plausible integer."""
+    count = F.expr(as_integer(reported))
+    return F.when(count.between(0, _MAX_TOKENS_PER_CALL), count).otherwise(0)
 
 
-def extract_json(reply: Column) -> Column:
+def extract_json(reply: str) -> Column:
     """The reply from its first ``{`` to its last ``}``, which sheds code fences and prose.
 
     A reply that lacks either brace stays as it is.
     """
+    return F.expr(_extracted(reply))
 
-    def cut(text: Column) -> Column:
-        first = F.instr(text, "{")
-        last = F.length(text) - F.length(F.substring_index(text, "}", -1))
-        braced = text.contains("{") & text.contains("}")
-        return F.when(braced, F.substring(text, first, last - first + 1)).otherwise(text)
 
-    return let(reply, cut)
+def annotation_record(extracted: str, fields: Sequence[str]) -> Column:
+    """The flag and the given fields as the model wrote them, null unless it wrote one JSON object."""
+    return F.expr(_record(extracted, fields))
 
 
-def parse_annotation(reply: Column, fields: Sequence[str] = ANNOTATION_FIELDS) -> Column:
-    """A struct of ``keep`` and the given fields, null if the reply holds no single JSON object.
+def typed_annotation(record: str, extracted: str, fields: Sequence[str]) -> Column:
+    """An :func:`annotation_record` as a struct of ``keep`` and the given fields.
 
     Defaults fill in absent keys only: an explicit null is the model's answer and stays.
     """
-    kinds = {name: "variant" if name == "roll" else "string" for name in fields}
 
-    def field(source: Column, record: Column, name: str) -> Column:
+    def value(name: str) -> str:
         if name == "roll":
-            return strict_json.as_whole_number(record[name])
-        default = F.when(~strict_json.has_key(source, name), ANNOTATION_DEFAULTS[name])
-        return F.coalesce(record[name], default)
-
-    def typed(source: Column, record: Column) -> Column:
-        keep = ~strict_json.is_falsy(record["is_game_event"])
-        values = {"keep": keep, **{name: field(source, record, name) for name in fields}}
-        return F.when(record.isNotNull(), F.struct(*named(values)))
-
-    def parse(source: Column) -> Column:
-        record = strict_json.parse_object(source, {"is_game_event": "variant", **kinds})
-        return let(record, lambda parsed: typed(source, parsed))
+            return as_whole_number(f"{record}.roll")
+        return f"coalesce({record}.{name}, if({has_key(extracted, name)}, NULL, '{ANNOTATION_DEFAULTS[name]}'))"
 
-    return let(extract_json(reply), parse)
+    values = {"keep": _keeps(record)} | {name: value(name) for name in fields}
+    return F.expr(f"CASE WHEN {record} IS NOT NULL THEN {_struct(values)} END")
 
 
-def verdict(reply: Column) -> Column:
+def verdict(reply: str) -> Column:
     """True for play, false for table talk, null if the reply holds no annotation."""
-    return parse_annotation(reply, fields=())["keep"]
+    record = _record(_extracted(reply), fields=())
+    return F.expr(f"CASE WHEN {record} IS NOT NULL THEN {_keeps(record)} END")
 
 
-def fallback_annotation(text: Column) -> Column:
+def fallback_annotation(text: str) -> Column:
     """The annotation that keeps an utterance on the dashboard although the model failed on it."""
-    values = {name: F.lit(default) for name, default in ANNOTATION_DEFAULTS.items()}
-    values.update(
-        action=F.substring(text, 1, FALLBACK_ACTION_LENGTH),
-        roll=F.lit(None).cast("int"),
-        dm_hint=F.lit(FALLBACK_HINT),
-    )
-    return F.struct(F.lit(True).alias("keep"), *named(values))
+    values = {"keep": "true"} | {name: f"'{default}'" for name, default in ANNOTATION_DEFAULTS.items()}
+    values.update(action=f"left({text}, {FALLBACK_ACTION_LENGTH})", roll="int(NULL)", dm_hint=f"'{FALLBACK_HINT}'")
+    return F.expr(_struct(values))
 
 
 def is_fallback(dm_hint: Column) -> Column:
@@ -122,3 +101,28 @@ def is_kept(keep: Column) -> Column:
 def outcome_status(keep: Column) -> Column:
     """A verdict in words: ``ok``, ``dropped`` or ``fallback``."""
     return F.when(keep, "ok").when(~keep, "dropped").otherwise("fallback")
+
+
+def _response(http_status: str, body: str, fields: Mapping[str, str]) -> str:
+    return parse_object(f"if({http_status} = {HTTP_OK}, {body}, NULL)", fields)
+
+
+def _extracted(reply: str) -> str:
+    return rf"""CASE
+        WHEN startswith({reply}, '{{') AND endswith({reply}, '}}') THEN {reply}
+        WHEN contains({reply}, '{{') AND contains({reply}, '}}') THEN regexp_extract({reply}, r'(?s)^[^{{]*+(.*\}})')
+        ELSE {reply}
+    END"""
+
+
+def _record(extracted: str, fields: Sequence[str]) -> str:
+    kinds = {name: "variant" if name == "roll" else "string" for name in fields}
+    return parse_object(extracted, {"is_game_event": "variant", **kinds})
+
+
+def _keeps(record: str) -> str:
+    return f"NOT {is_falsy(f'{record}.is_game_event')}"
+
+
+def _struct(values: Mapping[str, str]) -> str:
+    return f"struct({', '.join(f'{value} AS `{name}`' for name, value in values.items())})"

@@ -16,7 +16,7 @@ def clock_to_seconds(clock: Column) -> Column:
     """A clock's seconds, null for anything else. Ranges are not checked: ``0:75`` is 75."""
     padded = F.concat(F.lit("0:0:"), clock)
     hours, minutes, seconds = (
-        F.split_part(padded, F.lit(":"), F.lit(place)).try_cast("bigint") for place in (-3, -2, -1)
+        F.substring_index(F.substring_index(padded, ":", place), ":", 1).try_cast("bigint") for place in (-3, -2, -1)
     )
     return F.when(clock.rlike(rf"^{_CLOCK}\z"), hours * 3600 + minutes * 60 + seconds)
 

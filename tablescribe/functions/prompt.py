@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablescribe.functions.expressions import let
-from tablescribe.functions.strict_json import encode_json
+from tablescribe.functions.text import encode_json
 from tablescribe.vocabulary import MAX_ACTION_WORDS, MAX_HINT_WORDS, RISK_LEVELS, ROLL_TYPES
 
 DEFAULT_MODEL = "scriba-lesto"

@@ -1,103 +1,83 @@
-"""Strict JSON on top of Spark's lenient parser.
+"""Strict JSON on top of Spark's lenient parser, as fragments of Spark SQL.
 
 ``from_json`` stops after the first value, so it accepts ``{"a": 1} and more``. Here the text is
-parsed as an element of a list whose other elements are a seal: the text's own hash, which the
-text cannot contain. The seal comes out in the right place only if the text is exactly one value.
+parsed as the first element of a list whose second is a seal: a random word that no input holds.
+The seal comes out in second place only if the text is exactly one value.
+
+Each function maps SQL expressions to a SQL expression. Built from ``Column`` objects, one parse
+would take hundreds of calls from Python to the JVM, and every job parses several times.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tablescribe.functions.expressions import let
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "fault",
-}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
 # The JSON values that count as "no", as Spark prints them.
 _FALSY = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 
-def is_json(text: Column) -> Column:
+def is_json(text: str) -> str:
     """Whether the text is exactly one JSON value, with nothing but JSON white space around it."""
-    seal = F.xxhash64(text).cast("string")
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STRICT)
-    return F.slice(items, 2, 2).eqNullSafe(F.array(seal))
+    return f"""(get(from_json(concat('[', {text}, ',"{_SEAL}"]'), 'array<string>', {_STRICT}), 1) <=> '{_SEAL}')"""
 
 
-def parse_object(text: Column, fields: Mapping[str, str]) -> Column:
-    """The given fields of a JSON object as a struct, null unless the text is exactly one object.
+def parse_object(text: str, fields: Mapping[str, str]) -> str:
+    """A struct with the given fields of a JSON object, null unless the text is exactly one object.
 
     ``fields`` maps names to Spark types. Of a repeated key the last value holds. A ``string``
     field that holds another kind of value reads as compact JSON. A ``variant`` field keeps the
     value's kind, and tells an explicit null from an absent key.
-    """
-    schema = f"items array<{_struct_type({**fields, '_seal': 'bigint'})}>, fault string"
-
-    def parse(source: Column) -> Column:
-        digest = F.xxhash64(source)
-        seal = F.concat(F.lit('{"_seal":'), digest.cast("string"), F.lit("}"))
-        sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), source, F.lit(","), seal, F.lit("]}"))
-
-        def unseal(parsed: Column) -> Column:
-            opening, record, closing = (F.get(parsed["items"], place) for place in range(3))
-            intact = (opening["_seal"] == digest) & (closing["_seal"] == opening["_seal"])
-            # Spark reads on after a fault, which may be a mistyped field or broken syntax.
-            sound = parsed["fault"].isNull() | is_json(source)
-            return F.when(intact & sound, _unescape_nested(record.dropFields("_seal"), source, fields))
 
-        return let(F.from_json(sealed, schema, _STRICT), unseal)
-
-    return let(text, parse)
+    In a projection Spark parses each text once. In a filter or under a condition it would not.
+    """
+    sealed = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}')"""
+    parsed = f"from_json({sealed}, '{_SEAL} array<{_record_type(fields)}>, fault string', {_STRICT})"
+    record, seal = (f"get({parsed}.{_SEAL}, {place})" for place in (0, 1))
+    # Spark reads on after a fault, which may be a mistyped field or broken syntax.
+    is_sound = f"({parsed}.fault IS NULL OR {is_json(text)})"
+    return f"CASE WHEN {seal}.{_SEAL} AND {is_sound} THEN {_unescaped(record, text, fields)} END"
 
 
-def has_key(text: Column, key: str) -> Column:
+def has_key(text: str, key: str) -> str:
     """Whether a JSON object names the key at its top level, even with a null value."""
-    return F.array_contains(F.json_object_keys(text), key)
+    return f"array_contains(json_object_keys({text}), '{key}')"
 
 
-def is_falsy(value: Column) -> Column:
+def is_falsy(variant: str) -> str:
     """Whether a variant is null, false, zero or empty. An absent value is not."""
-    return F.coalesce(F.to_json(value).isin(*_FALSY), F.lit(False))
+    return f"coalesce(to_json({variant}) IN {_FALSY}, false)"
 
 
-def as_string(value: Column) -> Column:
+def as_string(variant: str) -> str:
     """A variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return f"CASE WHEN schema_of_variant({variant}) = 'STRING' THEN cast({variant} AS string) END"
 
 
-def as_integer(value: Column) -> Column:
+def as_integer(variant: str) -> str:
     """A variant's value if it is a JSON integer, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return f"CASE WHEN schema_of_variant({variant}) = 'BIGINT' THEN try_cast({variant} AS bigint) END"
 
 
-def as_whole_number(value: Column) -> Column:
+def as_whole_number(variant: str) -> str:
     """A variant number or string of ASCII digits, truncated to an int; null if neither or too big."""
-    printed = F.to_json(value)
-    number = F.btrim(printed, F.lit('"')).try_cast("double").try_cast("int")
-    return F.when(printed.rlike(r'^("[0-9]+"\z|-?[0-9])'), number)
-
-
-def encode_json(*columns: Column | str) -> Column:
-    """The columns as one JSON object, with nulls kept and non-ASCII text unescaped."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    is_numeric = rf"""to_json({variant}) RLIKE r'^("[0-9]+"\z|-?[0-9])'"""
+    return f"CASE WHEN {is_numeric} THEN try_cast(try_cast({variant} AS double) AS int) END"
 
 
-def _struct_type(fields: Mapping[str, str]) -> str:
-    return f"struct<{', '.join(f'`{name}`: {kind}' for name, kind in fields.items())}>"
+def _record_type(fields: Mapping[str, str]) -> str:
+    members = (f"`{name}`: {kind}" for name, kind in {**fields, _SEAL: "boolean"}.items())
+    return f"struct<{', '.join(members)}>"
 
 
-def _unescape_nested(record: Column, source: Column, fields: Mapping[str, str]) -> Column:
+def _unescaped(record: str, text: str, fields: Mapping[str, str]) -> str:
     """Spark escapes emoji when it prints a list into a string field; by way of a variant it does not."""
-    texts = [name for name, kind in fields.items() if kind == "string"]
-    if not texts:
+    as_variants = {name: "variant" if kind == "string" else kind for name, kind in fields.items()}
+    if as_variants == fields:
         return record
-    variants = F.from_json(source, _struct_type({**fields, **dict.fromkeys(texts, "variant")}), _STRICT)
-    has_surrogates = F.concat_ws("", *(record[name] for name in texts)).contains("\\uD8")
-    return F.when(has_surrogates, variants.cast(_struct_type(fields))).otherwise(record)
+    again = f"cast(from_json({text}, '{_record_type(as_variants)}') AS {_record_type(fields)})"
+    return rf"if(contains(cast({record} AS string), r'\uD8'), {again}, {record})"

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescribe.functions.annotation import call_error, is_kept, reply_text, verdict
-from tablescribe.functions.expressions import let
+from tablescribe.functions.annotation import call_error, is_kept, verdict
 from tablescribe.models.base import ANSWER_TYPE, ATTACHMENT, Answer, Question, Responder, RowModel
+from tablescribe.operators.parsing import with_reply
 from tablescribe.session import staged
 from tablescribe.vocabulary import MESSAGE_ID
 
@@ -16,11 +16,8 @@ class RecordedModel(RowModel):
     """Answers each message as its latest call in ``responses`` did, or with the error ``no_call``."""
 
     def __init__(self, responses: DataFrame) -> None:
-        status = F.col("http_status")
-        answer = let(
-            reply_text(status, F.col("body")),
-            lambda reply: F.struct("model_name", status, reply, call_error(status, reply)).cast(ANSWER_TYPE),
-        )
+        error = call_error(F.col("http_status"), F.col("reply"))
+        answer = F.struct("model_name", "http_status", "reply", error).cast(ANSWER_TYPE)
         self._answers = _from_latest_call(responses, ATTACHMENT, answer)
 
     def prepare(self, utterances: DataFrame) -> DataFrame:
@@ -31,7 +28,7 @@ class RecordedModel(RowModel):
         return joined.withColumn(ATTACHMENT, F.coalesce(ATTACHMENT, no_call))
 
     def keeps(self) -> Column:
-        return is_kept(verdict(F.col(ATTACHMENT)["reply"]))
+        return is_kept(verdict(f"{ATTACHMENT}.reply"))
 
     def ask(self, questions: DataFrame) -> DataFrame:
         return questions.withColumn("answer", F.col(ATTACHMENT))
@@ -45,12 +42,12 @@ def with_verdicts(messages: DataFrame, responses: DataFrame) -> DataFrame:
 
     Replies are read before the shuffle, which then moves one boolean per call.
     """
-    keep = verdict(reply_text(F.col("http_status"), F.col("body")))
-    return messages.join(_from_latest_call(responses, "keep", keep), list(MESSAGE_ID), "left")
+    return messages.join(_from_latest_call(responses, "keep", verdict("reply")), list(MESSAGE_ID), "left")
 
 
 def _from_latest_call(responses: DataFrame, name: str, value: Column) -> DataFrame:
-    return responses.withColumn(name, value).groupBy(*MESSAGE_ID).agg(F.max_by(name, "call_id").alias(name))
+    calls = with_reply(responses).withColumn(name, value)
+    return calls.groupBy(*MESSAGE_ID).agg(F.max_by(name, "call_id").alias(name))
 
 
 def _attached_answer(question: Question) -> Answer:

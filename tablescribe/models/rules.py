@@ -8,8 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescribe.functions.strict_json import encode_json
-from tablescribe.functions.text import first_number
+from tablescribe.functions.text import encode_json, first_number
 from tablescribe.models.base import ANSWER_TYPE, FunctionModel, Model, Utterance
 
 

@@ -8,14 +8,14 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescribe.functions.annotation import fallback_annotation, outcome_status, parse_annotation
+from tablescribe.functions.annotation import fallback_annotation, outcome_status
 from tablescribe.functions.instants import ingest_stamp
 from tablescribe.models.base import ATTACHMENT, Model, RowModel
 from tablescribe.operators.context import accepted_context, no_context, seen_context
 from tablescribe.operators.feedback import ask_in_turn
 from tablescribe.operators.messages import distinct_messages, sessions_of
 from tablescribe.operators.ordered import Slices
-from tablescribe.operators.relational import with_computed
+from tablescribe.operators.parsing import parse_annotation
 from tablescribe.vocabulary import ANNOTATION_FIELDS, CONTEXT_SIZE
 
 ContextKind = Literal["accepted", "seen"]
@@ -55,10 +55,10 @@ def infer_in_context(
 def apply_fallback(answered: DataFrame) -> DataFrame:
     """Add ``annotation`` and ``status``. A failed call or unreadable reply gets fallback values."""
     parsed = F.col("annotation")
-    return with_computed(answered, "annotation", parse_annotation(F.col("answer.reply"))).withColumns(
+    return parse_annotation(answered, "answer.reply").withColumns(
         {
             "status": outcome_status(parsed["keep"]),
-            "annotation": F.coalesce(parsed, fallback_annotation(F.col("text"))),
+            "annotation": F.coalesce(parsed, fallback_annotation("text")),
         }
     )
 

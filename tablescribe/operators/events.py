@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescribe.functions.instants import parse_ingest_ts
-from tablescribe.functions.strict_json import as_whole_number, encode_json
-from tablescribe.operators.messages import RECORD, with_records
+from tablescribe.functions.strict_json import as_whole_number
+from tablescribe.functions.text import encode_json
+from tablescribe.operators.messages import VALUE_TEXT
+from tablescribe.operators.parsing import RECORD, with_record
 from tablescribe.vocabulary import EVENT_FIELDS, UTTERANCE_ID
 
 # A document id keeps its low bits for the partition, so ids sort like offsets.
@@ -30,14 +32,18 @@ def decode_enriched(deliveries: DataFrame, fields: Sequence[str] = EVENT_FIELDS)
     if that can be read (``ts_parsed``), else the message's own time.
     """
     kinds = {name: "variant" if name == "roll" else "string" for name in (*fields, "ingest_ts")}
-    record = F.col(RECORD)
-    columns = {name: as_whole_number(record[name]) if name == "roll" else record[name] for name in fields}
+    values = {name: f"{RECORD}.{name}" for name in fields} | {"roll": as_whole_number(f"{RECORD}.roll")}
     return (
-        with_records(deliveries, kinds)
-        .where(record.isNotNull())
-        .withColumns(columns | {"ts": parse_ingest_ts(record["ingest_ts"])})
-        .withColumns({"ts_parsed": F.col("ts").isNotNull(), "ts": F.coalesce("ts", "sent_at")})
-        .drop(RECORD, "msg_key", "msg_value")
+        with_record(deliveries, VALUE_TEXT, kinds)
+        .where(f"{RECORD} IS NOT NULL")
+        .withColumn("_stamped", parse_ingest_ts(F.col(f"{RECORD}.ingest_ts")))
+        .selectExpr(
+            "*",
+            *(f"{values[name]} AS `{name}`" for name in fields),
+            "coalesce(_stamped, sent_at) AS ts",
+            "_stamped IS NOT NULL AS ts_parsed",
+        )
+        .drop(RECORD, "_stamped", "msg_key", "msg_value")
     )
 
 

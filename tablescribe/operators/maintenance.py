@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescribe.functions.annotation import is_fallback, parse_annotation
+from tablescribe.functions.annotation import is_fallback
 from tablescribe.models.base import Model
 from tablescribe.operators.enrichment import infer
 from tablescribe.operators.events import as_documents, utterance_digest
-from tablescribe.operators.relational import with_computed
+from tablescribe.operators.parsing import parse_annotation
 from tablescribe.session import staged
 from tablescribe.sources.stores import EventStores
 from tablescribe.vocabulary import ANNOTATION_DEFAULTS, DEFAULT_STORE, EVENT_FIELDS, MESSAGE_ID, UTTERANCE_ID
@@ -83,7 +83,7 @@ def repair_fallbacks(stores: EventStores, model: Model, pattern: str = "*") -> N
 
 def _repaired(fallbacks: DataFrame, model: Model) -> DataFrame:
     answered = infer(fallbacks.withColumn("text", F.col("raw_text")), model)
-    annotated = with_computed(answered, "annotation", parse_annotation(F.col("answer.reply")))
+    annotated = parse_annotation(answered, "answer.reply")
     annotation = F.col("annotation")
     updates = {"last_change": F.lit("repaired")}
     for name, default in ANNOTATION_DEFAULTS.items():

@@ -6,34 +6,36 @@ and count as one message; the same content under another offset is another messa
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescribe.functions.clock import clock_to_seconds
-from tablescribe.functions.expressions import named, quotient
-from tablescribe.functions.strict_json import is_json, parse_object
-from tablescribe.functions.text import or_empty, utf8_text
+from tablescribe.functions.expressions import quotient
+from tablescribe.functions.strict_json import is_json
 from tablescribe.operators.ordered import Slices, highest_before, previous, row_number, running_total
-from tablescribe.operators.relational import with_computed
+from tablescribe.operators.parsing import RECORD, with_record
 from tablescribe.vocabulary import MESSAGE_FIELDS, MESSAGE_ID
 
 # Offsets only order a partition, so a session id that occurs in two partitions is two sessions.
 SESSION = ("topic_partition", "session_id")
 
-RECORD = "_record"
+# A delivery's value as text, null unless it is valid UTF-8.
+VALUE_TEXT = "try_validate_utf8(cast(msg_value AS string))"
 
-
-def with_records(deliveries: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Add the given fields of each value as the struct ``RECORD``, null unless it is a JSON object."""
-    return with_computed(deliveries, RECORD, parse_object(utf8_text(F.col("msg_value")), fields))
+_STATUS = f"""CASE
+    WHEN {RECORD} IS NOT NULL THEN 'ok'
+    WHEN msg_value IS NULL OR length(msg_value) = 0 THEN 'empty'
+    WHEN {is_json(VALUE_TEXT)} THEN 'not_object'
+    ELSE 'malformed'
+END AS status"""
 
 
 def decode_messages(deliveries: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS) -> DataFrame:
     """The well-formed deliveries of a table or stream with the given fields, copies included."""
-    decoded = with_records(deliveries, dict.fromkeys(fields, "string")).where(F.col(RECORD).isNotNull())
-    return decoded.select("topic_partition", "msg_offset", "sent_at", *named(_fields(fields)))
+    decoded = with_record(deliveries, VALUE_TEXT, dict.fromkeys(fields, "string")).where(f"{RECORD} IS NOT NULL")
+    return decoded.selectExpr("topic_partition", "msg_offset", "sent_at", *map(_field, fields))
 
 
 def distinct_messages(deliveries: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS) -> DataFrame:
@@ -43,21 +45,20 @@ def distinct_messages(deliveries: DataFrame, fields: Sequence[str] = MESSAGE_FIE
 
 def rejected(deliveries: DataFrame) -> DataFrame:
     """The deliveries that hold no JSON object, with their original bytes and a ``status`` saying why."""
-    unusable = with_records(deliveries, {"session_id": "string"}).where(F.col(RECORD).isNull())
-    return unusable.withColumn("status", _status()).drop(RECORD)
+    return with_record(deliveries, VALUE_TEXT, {}).where(f"{RECORD} IS NULL").selectExpr("*", _STATUS).drop(RECORD)
 
 
 def decode_events(deliveries: DataFrame) -> DataFrame:
     """Every message with its number of deliveries, its status, and whether its key fits its session."""
     counted = deliveries.groupBy(*MESSAGE_ID, "msg_key", "msg_value").agg(F.count("*").alias("deliveries"))
-    session_bytes = F.col(RECORD)["session_id"].cast("binary")
-    columns = _fields(MESSAGE_FIELDS) | {"key_matches": F.coalesce(F.col("msg_key") == session_bytes, F.lit(False))}
-    return with_records(counted, dict.fromkeys(MESSAGE_FIELDS, "string")).select(
+    key_matches = f"coalesce(msg_key = cast({RECORD}.session_id AS binary), false)"
+    return with_record(counted, VALUE_TEXT, dict.fromkeys(MESSAGE_FIELDS, "string")).selectExpr(
         "topic_partition",
         "msg_offset",
         "deliveries",
-        _status().alias("status"),
-        *(F.when(F.col(RECORD).isNotNull(), column).alias(name) for name, column in columns.items()),
+        _STATUS,
+        *map(_field, MESSAGE_FIELDS),
+        f"CASE WHEN {RECORD} IS NOT NULL THEN {key_matches} END AS key_matches",
     )
 
 
@@ -100,16 +101,7 @@ def replay_runs(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _fields(names: Sequence[str]) -> dict[str, Column]:
-    record = F.col(RECORD)
-    return {name: or_empty(record[name]) if name == "text" else record[name] for name in names}
-
-
-def _status() -> Column:
-    value = F.col("msg_value")
-    return (
-        F.when(F.col(RECORD).isNotNull(), "ok")
-        .when(value.isNull() | (F.length(value) == 0), "empty")
-        .when(is_json(utf8_text(value)), "not_object")
-        .otherwise("malformed")
-    )
+def _field(name: str) -> str:
+    if name == "text":
+        return f"CASE WHEN {RECORD} IS NOT NULL THEN coalesce({RECORD}.text, '') END AS text"
+    return f"{RECORD}.{name} AS {name}"

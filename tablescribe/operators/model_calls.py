@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablescribe.functions.annotation import HTTP_OK, parse_annotation, reply_text, token_usage, verdict
-from tablescribe.functions.expressions import let
+from tablescribe.functions.annotation import HTTP_OK, billed_tokens, reported_usage, verdict
 from tablescribe.functions.instants import MINUTE, bucket_start, micros, utc_date
 from tablescribe.operators.messages import distinct_messages
 from tablescribe.operators.ordered import Slices, running_total
+from tablescribe.operators.parsing import parse_annotation, with_reply
 from tablescribe.operators.relational import join_on, with_computed, with_share
 from tablescribe.session import staged
 from tablescribe.vocabulary import MESSAGE_ID, RISK_LEVELS
@@ -23,16 +23,15 @@ _VERDICTS = ("dropped", *RISK_LEVELS, "unrated")
 def model_failure_report(responses: DataFrame) -> DataFrame:
     """Calls per day, model and outcome, which tells a refused key or spent credit from bad replies."""
     status = F.col("http_status")
-
-    def judge(reply: Column) -> Column:
-        return F.when(reply.isNull(), "bad_body").when(verdict(reply).isNull(), "bad_reply").otherwise("ok")
-
     outcome = (
-        F.when(status.isNull(), "no_answer")
+        F.when(verdict("reply").isNotNull(), "ok")
+        .when(status.isNull(), "no_answer")
         .when(status != HTTP_OK, F.concat(F.lit("http_"), status.cast("string")))
-        .otherwise(let(reply_text(status, F.col("body")), judge))
+        .when(F.col("reply").isNull(), "bad_body")
+        .otherwise("bad_reply")
     )
-    calls = responses.select(utc_date(F.col("finished_at")).alias("call_date"), "model_name", outcome.alias("outcome"))
+    judged = with_computed(with_reply(responses), "outcome", outcome)
+    calls = judged.select(utc_date(F.col("finished_at")).alias("call_date"), "model_name", "outcome")
     counts = calls.groupBy(*calls.columns).agg(F.count("*").alias("calls"))
     return with_share(counts, ["call_date", "model_name"], "calls")
 
@@ -58,9 +57,9 @@ def model_outages(responses: DataFrame) -> DataFrame:
 
 def model_cost(responses: DataFrame, deliveries: DataFrame, prices: DataFrame) -> DataFrame:
     """Tokens and cents per campaign and model, and the part that went on asking about a message again."""
-    usage = token_usage(F.col("http_status"), F.col("body"))
-    calls = with_computed(responses, "usage", usage).select(*MESSAGE_ID, "model_name", "call_id", "usage.*")
     tokens = ("input_tokens", "output_tokens")
+    calls = responses.withColumn("usage", reported_usage("http_status", "body"))
+    calls = calls.withColumns({name: billed_tokens(f"usage.{name}") for name in tokens})
     per_model = calls.groupBy(*MESSAGE_ID, "model_name").agg(
         F.count("*").alias("calls"),
         F.min("call_id").alias("first_call"),
@@ -97,8 +96,7 @@ def model_cost(responses: DataFrame, deliveries: DataFrame, prices: DataFrame) -
 
 def repeated_call_agreement(responses: DataFrame) -> DataFrame:
     """For messages annotated more than once, how often each first verdict became each last one."""
-    parsed = parse_annotation(reply_text(F.col("http_status"), F.col("body")), fields=["party_risk"])
-    annotated = with_computed(responses, "annotation", parsed).where(F.col("annotation").isNotNull())
+    annotated = parse_annotation(with_reply(responses), "reply", ["party_risk"]).where(F.col("annotation").isNotNull())
     risk, names = F.col("annotation.party_risk"), F.lit(list(_VERDICTS))
     name = F.when(~F.col("annotation.keep"), "dropped").when(risk.isin(*RISK_LEVELS), risk).otherwise("unrated")
     # As numbers, verdicts are aggregated by hashing; as text they would have to be sorted.

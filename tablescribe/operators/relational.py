@@ -16,7 +16,7 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst copies an ordinary column's expression into every filter that it pushes down. The
     output of a generator is not copied.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescribe.functions.clock import clock_setting, clock_to_seconds, seconds_to_clock
-from tablescribe.functions.strict_json import encode_json, has_key, parse_object
-from tablescribe.functions.text import or_empty, strip
+from tablescribe.functions.strict_json import has_key
+from tablescribe.functions.text import encode_json, strip
 from tablescribe.operators.ordered import Slices, previous, row_number, running_total
+from tablescribe.operators.parsing import RECORD, with_record
 from tablescribe.operators.recordings import DEFAULT_CLIP_END, DEFAULT_CLIP_START
-from tablescribe.operators.relational import with_computed
 from tablescribe.vocabulary import DEFAULT_CAMPAIGN, DEFAULT_SESSION, MESSAGE_FIELDS
 
 LINE_ID = ("file_id", "line_no")
@@ -30,17 +30,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The status is ``malformed`` unless the line is one JSON object, and ``bad_clock`` if its ``t``
     cannot be read. A line that names no ``t`` at all counts as spoken at second zero.
     """
-    line, record = strip(F.col("line_text")), F.col("_record")
-    parsed = with_computed(lines.where(line != ""), "_record", parse_object(line, {"t": "string", "text": "string"}))
-    is_object = record.isNotNull()
-    is_untimed = is_object & record["t"].isNull() & ~has_key(line, "t")
+    stripped = lines.withColumn("_line", strip(F.col("line_text"))).where("_line <> ''")
+    parsed = with_record(stripped, "_line", {"t": "string", "text": "string"})
+    is_object, clock = F.col(RECORD).isNotNull(), F.col(f"{RECORD}.t")
+    is_untimed = is_object & clock.isNull() & ~F.expr(has_key("_line", "t"))
     fields = {
-        "t": record["t"],
-        "text": F.when(is_object, or_empty(record["text"])),
-        "t_sec": F.when(is_untimed, 0).otherwise(clock_to_seconds(record["t"])),
+        "t": clock,
+        "text": F.when(is_object, F.expr(f"coalesce({RECORD}.text, '')")),
+        "t_sec": F.when(is_untimed, 0).otherwise(clock_to_seconds(clock)),
     }
     status = F.when(~is_object, "malformed").when(F.col("t_sec").isNull(), "bad_clock").otherwise("ok")
-    return parsed.withColumns(fields).withColumn("status", status).drop("_record")
+    return parsed.withColumns(fields).withColumn("status", status).drop(RECORD, "_line")
 
 
 def well_formed(parsed_lines: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def feedback_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
         *LINE_ID,
         "session_id",
         "text",
-        is_kept(verdict(F.col("answer.reply"))).alias("accepted"),
+        is_kept(verdict("answer.reply")).alias("accepted"),
         F.col("context.text").alias("context_texts"),
     )
 

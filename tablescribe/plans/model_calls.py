@@ -6,27 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescribe.functions import annotation
-from tablescribe.operators import estimates, model_calls
-from tablescribe.operators.relational import with_computed
+from tablescribe.operators import estimates, model_calls, parsing
 from tablescribe.plans import inputs
 from tablescribe.sources.tables import read_table
 
 
 def reply_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the reply out of each call's response body."""
-    reply = annotation.reply_text(F.col("http_status"), F.col("body"))
-    return inputs.responses(spark, data_dir).select("call_id", reply.alias("reply"))
+    return parsing.with_reply(inputs.responses(spark, data_dir)).select("call_id", "reply")
 
 
 def extract_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free each reply of the code fences and prose around its JSON."""
-    return reply_text(spark, data_dir).select("call_id", annotation.extract_json(F.col("reply")).alias("extracted"))
+    return reply_text(spark, data_dir).select("call_id", annotation.extract_json("reply").alias("extracted"))
 
 
 def parse_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each call's annotation and type its fields, with defaults for the absent ones."""
-    parsed = with_computed(extract_json(spark, data_dir), "fields", annotation.parse_annotation(F.col("extracted")))
-    return parsed.select("call_id", "extracted", F.col("fields").isNotNull().alias("parsed"), "fields.*")
+    parsed = parsing.parse_annotation(extract_json(spark, data_dir), "extracted")
+    return parsed.select("call_id", "extracted", F.col("annotation").isNotNull().alias("parsed"), "annotation.*")
 
 
 def model_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tablescribe.functions import clock
 from tablescribe.operators import publishing, recordings, transcripts
-from tablescribe.operators.messages import RECORD, with_records
+from tablescribe.operators.messages import VALUE_TEXT
 from tablescribe.operators.ordered import Slices, row_number
+from tablescribe.operators.parsing import RECORD, with_record
 from tablescribe.operators.transcripts import LINE_ID
 from tablescribe.plans import inputs
 from tablescribe.session import scratch_dir
@@ -80,8 +81,10 @@ def publish_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.lines(spark, data_dir), log, f"{folder}/rejected", inputs.file_settings(spark, data_dir)
     )
     published = log.read(spark).withColumn("msg_key", F.col("msg_key").cast("string"))
-    messages = with_records(published, dict.fromkeys(MESSAGE_FIELDS, "string")).select(
-        *(F.col("headers")[name].cast("bigint").alias(name) for name in LINE_ID), "msg_key", "msg_offset", f"{RECORD}.*"
+    numbered = Slices.of(published, ["msg_key"], ["msg_offset"]).running(published, place=row_number())
+    return with_record(numbered, VALUE_TEXT, dict.fromkeys(MESSAGE_FIELDS, "string")).selectExpr(
+        *(f"cast(headers.{name} AS bigint) AS {name}" for name in LINE_ID),
+        "msg_key",
+        "place - 1 AS seq",
+        *(f"{RECORD}.{name} AS {name}" for name in MESSAGE_FIELDS),
     )
-    numbered = Slices.of(published, ["msg_key"], ["msg_offset"]).running(messages, place=row_number())
-    return numbered.select(*LINE_ID, "msg_key", (F.col("place") - 1).alias("seq"), *MESSAGE_FIELDS)
