@@ -10,14 +10,14 @@ from __future__ import annotations
 import argparse
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescribe.functions.instants import MINUTE, SECOND
-from tablescribe.models.base import Model, RowModel
+from tablescribe.models.base import Model
 from tablescribe.models.live import LiveModel, ModelSetupError
 from tablescribe.models.recorded import RecordedModel
 from tablescribe.models.rules import LowRollModel, PoorStreakModel, fresh_opening_model
@@ -34,7 +34,7 @@ from tablescribe.sources.logs import FileLog, KafkaLog, Log, Repeats, Start
 from tablescribe.sources.stores import EventStores
 from tablescribe.sources.tables import read_table
 from tablescribe.streaming.alerts import start_alerts
-from tablescribe.streaming.enrichment import LIVE_PACE, start_enrichment
+from tablescribe.streaming.enrichment import LIVE_PACE, Enrichment
 from tablescribe.streaming.panels import BoundedHistogram, FallbackRate, LivePanels
 from tablescribe.streaming.running import Pace, wait_for
 from tablescribe.streaming.sessions import SessionFeed, Sittings
@@ -57,6 +57,10 @@ def _instant(text: str) -> datetime:
     return instant.astimezone(UTC) if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _start(text: str) -> Start:
     return text if text in ("earliest", "latest") else _instant(text)
 
@@ -85,6 +89,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--start": {"type": _start, "default": "latest", "help": "earliest, latest or an ISO instant (%(default)s)"},
     "--batch-rows": {"type": int, "default": LIVE_PACE.batch_rows, "help": "messages per batch (%(default)s)"},
     "--refresh": {"type": float, "default": 5, "help": "seconds between batches (%(default)s)"},
+    "--forget-hours": {"type": _hours, "help": "drop the state of sessions silent for this long (never)"},
     "--once": {"action": "store_true", "help": "work off the backlog and stop"},
     "--echo": {"action": "store_true", "help": "print the stored events"},
     "--each-utterance-once": {"action": "store_true", "help": "skip utterances that were published before"},
@@ -120,12 +125,12 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     publishing.publish_transcripts(lines, sink, args.quarantine, None, args.session, args.campaign)
 
 
-@_command("--source --sink --model --progress --start --batch-rows --once")
+@_command("--source --sink --model --context --forget-hours --progress --start --batch-rows --once")
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Annotate the raw stream, drop table talk, and publish enriched events."""
-    source, model = _log(args.source, segment_rows=args.batch_rows), _row_model(spark, args.model)
+    source, sink = _log(args.source, segment_rows=args.batch_rows), _log(args.sink)
     pace = Pace(None if args.once else LIVE_PACE.refresh, args.batch_rows)
-    wait_for(start_enrichment(spark, source, _log(args.sink), model, args.progress, start=args.start, pace=pace))
+    wait_for(_enrichment(spark, args).start(spark, source, sink, args.progress, start=args.start, pace=pace))
 
 
 @_command("--source --stores --progress --store --each-utterance-once --echo --refresh --once")
@@ -136,12 +141,11 @@ def load(spark: SparkSession, args: Namespace) -> None:
     wait_for(start_store_loader(spark, _log(args.source), stores, args.progress, pace=_pace(args), **options))
 
 
-@_command("--source --sink --stores --model --progress --store --start --batch-rows --once")
+@_command("--source --sink --stores --model --context --forget-hours --progress --store --start --batch-rows --once")
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run the enrichment and the store loader together."""
-    raw, model = _log(args.source, segment_rows=args.batch_rows), _row_model(spark, args.model)
-    stores = EventStores(spark, args.stores)
-    stages = Stages(spark, raw, _log(args.sink), stores, model, args.progress, args.store, args.start)
+    raw, stores = _log(args.source, segment_rows=args.batch_rows), EventStores(spark, args.stores)
+    stages = Stages(spark, raw, _enrichment(spark, args), _log(args.sink), stores, args.progress, args.store, args.start)
     if args.once:
         stages.catch_up(args.batch_rows)
     else:
@@ -160,10 +164,10 @@ def show(spark: SparkSession, args: Namespace) -> None:
     _present(_VIEWS[args.view](spark, args.location).read(), args)
 
 
-@_command("--source --location --progress --refresh --once")
+@_command("--source --location --progress --forget-hours --refresh --once")
 def alert(spark: SparkSession, args: Namespace) -> None:
     """Write an alert whenever a party has been in high danger for three events running."""
-    wait_for([start_alerts(spark, _log(args.source), args.location, args.progress, _pace(args))])
+    wait_for([start_alerts(spark, _log(args.source), args.location, args.progress, _pace(args), args.forget_hours)])
 
 
 @_command("--stores --pattern --now --minutes --bucket-seconds --output --rows")
@@ -221,6 +225,13 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     EventStores(spark, args.stores).compact(args.pattern)
 
 
+@_command("--stores")
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that are no longer part of any store."""
+    for folder in EventStores(spark, args.stores).unused_folders():
+        print(folder)
+
+
 @_command("plan --archive --output --rows")
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made plans over an archive."""
@@ -261,11 +272,8 @@ def _model(spark: SparkSession, name: str) -> Model:
     return _STAND_INS[name]()
 
 
-def _row_model(spark: SparkSession, name: str) -> RowModel:
-    model = _model(spark, name)
-    if not isinstance(model, RowModel):
-        raise ModelSetupError(f"The model {name!r} works on tables only.")
-    return model
+def _enrichment(spark: SparkSession, args: Namespace) -> Enrichment:
+    return Enrichment(_model(spark, args.model), args.context, forget_after=args.forget_hours)
 
 
 def _pace(args: Namespace) -> Pace:

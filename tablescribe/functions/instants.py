@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablescribe.functions.clock import seconds_to_clock
 from tablescribe.functions.expressions import quotient
 
 SECOND = timedelta(seconds=1)
@@ -55,15 +54,9 @@ def week_start(instant: Column) -> Column:
 
 def ingest_stamp(instant: Column) -> Column:
     """The instant as ``YYYY-MM-DDTHH:MM:SS.ffffffZ``."""
-    since_midnight = F.pmod(F.unix_micros(instant), micros(DAY))
-    return F.concat(
-        utc_date(instant).cast("string"),
-        F.lit("T"),
-        seconds_to_clock(quotient(since_midnight, micros(SECOND))),
-        F.lit("."),
-        F.lpad((since_midnight % micros(SECOND)).cast("string"), 6, "0"),
-        F.lit("Z"),
-    )
+    # Of Spark's formatters, only those that write files take a time zone of their own.
+    printed = F.to_json(F.array(instant), {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"})
+    return F.when(instant.isNotNull(), F.btrim(printed, F.lit('["]')))
 
 
 def parse_ingest_ts(stamp: Column) -> Column:

@@ -10,7 +10,8 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import StructType
+
+from tablescribe.schemas import extended
 
 # The column in which a model's ``prepare`` leaves whatever it needs to answer a row.
 ATTACHMENT = "attachment"
@@ -113,8 +114,3 @@ class FunctionModel(RowModel):
 def attachments(batch: pa.RecordBatch) -> list[Any]:
     """Each row's attachment, None if the model made none."""
     return batch[ATTACHMENT].to_pylist() if ATTACHMENT in batch.schema.names else [None] * batch.num_rows
-
-
-def extended(schema: StructType, more: str) -> StructType:
-    """A schema with further columns at its end."""
-    return StructType([*schema, *StructType.fromDDL(more)])

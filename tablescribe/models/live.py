@@ -7,7 +7,7 @@ import logging
 import os
 import urllib.request
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from http.client import HTTPException
 
 from tablescribe.functions.annotation import HTTP_OK
@@ -70,11 +70,12 @@ class LiveModel(RowModel):
             transport=transport,
         )
         problem = model.setup_problem()
-        if problem and required:
+        if not problem:
+            return model
+        if required:
             raise ModelSetupError(problem)
-        if problem:
-            logging.getLogger(__name__).warning("%s Every utterance will be kept as a fallback.", problem)
-        return model
+        logging.getLogger(__name__).warning("%s Every utterance will be kept as a fallback.", problem)
+        return replace(model, concurrency=1)
 
     def setup_problem(self) -> str | None:
         """What keeps this process from calling the model, if anything."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ class RecordedModel(RowModel):
         self._answers = _from_latest_call(responses, ATTACHMENT, answer)
 
     def prepare(self, utterances: DataFrame) -> DataFrame:
-        # Every micro-batch reads the static side anew, so for a stream it is worked out beforehand.
-        answers = staged(self._answers, "answers") if utterances.isStreaming else self._answers
+        # Both sides of a batch are already sorted by message, so merging them costs nothing more.
+        answers = self._written_answers if utterances.isStreaming else self._answers.hint("merge")
         no_call = F.struct(*map(F.lit, Answer(error="no_call"))).cast(ANSWER_TYPE)
         joined = utterances.join(answers, list(MESSAGE_ID), "left")
         return joined.withColumn(ATTACHMENT, F.coalesce(ATTACHMENT, no_call))
@@ -36,13 +38,19 @@ class RecordedModel(RowModel):
     def responder(self) -> Responder:
         return _attached_answer
 
+    @cached_property
+    def _written_answers(self) -> DataFrame:
+        """Every micro-batch reads the static side anew, so for a stream it is worked out beforehand."""
+        return staged(self._answers, "answers")
+
 
 def with_verdicts(messages: DataFrame, responses: DataFrame) -> DataFrame:
     """Add ``keep``: the verdict of each message's latest call, null without an annotation.
 
     Replies are read before the shuffle, which then moves one boolean per call.
     """
-    return messages.join(_from_latest_call(responses, "keep", verdict("reply")), list(MESSAGE_ID), "left")
+    verdicts = _from_latest_call(responses, "keep", verdict("reply"))
+    return messages.join(verdicts.hint("merge"), list(MESSAGE_ID), "left")
 
 
 def _from_latest_call(responses: DataFrame, name: str, value: Column) -> DataFrame:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescribe.operators.ordered import Slices
 from tablescribe.vocabulary import CONTEXT_SIZE
 
+# Which utterances enter a context: those that the model kept, or all of them.
+ContextKind = Literal["accepted", "seen"]
+
 CONTEXT_TYPE = "array<struct<t: string, text: string>>"
 
 

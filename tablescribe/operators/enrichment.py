@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +10,14 @@ from pyspark.sql import functions as F
 from tablescribe.functions.annotation import fallback_annotation, outcome_status
 from tablescribe.functions.instants import ingest_stamp
 from tablescribe.models.base import ATTACHMENT, Model, RowModel
-from tablescribe.operators.context import accepted_context, no_context, seen_context
+from tablescribe.operators.context import ContextKind, accepted_context, no_context
 from tablescribe.operators.feedback import ask_in_turn
 from tablescribe.operators.messages import distinct_messages, sessions_of
 from tablescribe.operators.ordered import Slices
 from tablescribe.operators.parsing import parse_annotation
+from tablescribe.operators.relational import with_computed
 from tablescribe.vocabulary import ANNOTATION_FIELDS, CONTEXT_SIZE
 
-ContextKind = Literal["accepted", "seen"]
-
 
 def infer(utterances: DataFrame, model: Model) -> DataFrame:
     """Add ``answer``: what the model says about each utterance on its own."""
@@ -38,18 +36,23 @@ def infer_in_context(
     All calls are independent with the ``seen`` context, and with a model that knows its verdicts
     beforehand. Otherwise each session's calls take turns.
     """
-    prepared, kept = model.prepare(utterances), model.keeps()
+    prepared, kept = model.prepare(utterances), known_verdicts(model, context)
+    if kept is None:
+        return ask_in_turn(prepared, model, sessions, size).drop(ATTACHMENT)
+    in_context = accepted_context(with_computed(prepared, "_kept", kept), sessions, F.col("_kept"), size)
+    return model.ask(in_context).drop("_kept", ATTACHMENT)
+
+
+def known_verdicts(model: Model, context: ContextKind) -> Column | None:
+    """Whether a prepared utterance enters later contexts; None if only asking in turn can tell."""
     if context == "seen":
-        answered = model.ask(seen_context(prepared, sessions, size))
-    elif context != "accepted":
+        return F.lit(True)
+    if context != "accepted":
         raise ValueError(f"{context!r} is no kind of context.")
-    elif kept is not None:
-        answered = model.ask(accepted_context(prepared, sessions, kept, size))
-    elif isinstance(model, RowModel):
-        answered = ask_in_turn(prepared, model, sessions, size)
-    else:
+    kept = model.keeps()
+    if kept is None and not isinstance(model, RowModel):
         raise TypeError("The accepted context needs a model that foresees its verdicts or answers in turn.")
-    return answered.drop(ATTACHMENT)
+    return kept
 
 
 def apply_fallback(answered: DataFrame) -> DataFrame:
@@ -70,15 +73,15 @@ def filter_relevant(annotated: DataFrame) -> DataFrame:
 
 def project_enriched(annotated: DataFrame, clock: Column, carry: Sequence[str] = ()) -> DataFrame:
     """The ``carry`` columns, ``status`` and the eleven event fields, stamped with ``clock``."""
-    return annotated.select(
+    return annotated.withColumn("ingest_ts", ingest_stamp(clock)).selectExpr(
         *carry,
         "status",
-        F.col("t").alias("event_time"),
+        "t AS event_time",
         "session_id",
         "campaign",
-        F.col("text").alias("raw_text"),
-        *(F.col("annotation")[name].alias(name) for name in ANNOTATION_FIELDS),
-        ingest_stamp(clock).alias("ingest_ts"),
+        "text AS raw_text",
+        *(f"annotation.{name}" for name in ANNOTATION_FIELDS),
+        "ingest_ts",
     )
 
 

@@ -15,7 +15,7 @@ from tablescribe.operators.parsing import RECORD, with_record
 from tablescribe.vocabulary import EVENT_FIELDS, UTTERANCE_ID
 
 # A document id keeps its low bits for the partition, so ids sort like offsets.
-_PARTITION_BITS = 17
+_PARTITION_BITS = 12
 
 
 def encode_events(events: DataFrame) -> DataFrame:

@@ -17,20 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescribe.models.base import (
-    ANSWER_TYPE,
-    ARROW_ANSWER,
-    Answer,
-    Question,
-    RowModel,
-    Utterance,
-    attachments,
-    extended,
-)
+from tablescribe.models.base import ANSWER_TYPE, ARROW_ANSWER, Answer, Question, RowModel, Utterance, attachments
 from tablescribe.models.replies import lets_through
 from tablescribe.operators.context import CONTEXT_TYPE
 from tablescribe.operators.ordered import Slices
 from tablescribe.operators.relational import top_rows
+from tablescribe.schemas import extended
 from tablescribe.session import scratch_dir, staged
 
 # Each leg is a Spark job of its own, so it spans several slices.

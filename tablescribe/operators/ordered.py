@@ -142,7 +142,7 @@ class Slices:
         """Add a column for each measure. All of them share one shuffle and one sort."""
         rows = self._sliced(rows).withColumns({name: each.value for name, each in measures.items()})
         if self.cuts:
-            rows = _with_seeds(rows, self._carried_measures(rows, measures))
+            rows = self._with_seeds(rows, self._carried_measures(rows, measures))
         window = self._window()
         results = {name: each.result(F.col(name), window) for name, each in measures.items()}
         return _without_seeds(rows.withColumns(results))
@@ -153,7 +153,7 @@ class Slices:
             raise ValueError("At least one earlier value must be asked for.")
         rows = self._sliced(rows).withColumn(name, value)
         if self.cuts:
-            rows = _with_seeds(rows, self._carried_values(rows, name, count))
+            rows = self._with_seeds(rows, self._carried_values(rows, name, count))
         window = self._window()
         lags = [F.expr(f"lag(`{name}`, {back}) IGNORE NULLS").over(window) for back in range(count, 0, -1)]
         return _without_seeds(rows.withColumn(name, F.array_compact(F.array(*lags))))
@@ -182,10 +182,18 @@ class Slices:
             .drop("_back", "_until")
         )
 
+    def _with_seeds(self, rows: DataFrame, seeds: DataFrame) -> DataFrame:
+        seeded = rows.unionByName(seeds.withColumn(_SEED, F.lit(True)), allowMissingColumns=True)
+        # A window would accept rows that an earlier join has gathered by key, and leave them so.
+        return seeded.repartition(*self.keys, _SLICE)
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        number = self._cuts_before(self._position(rows))
-        if self.keys:
-            number = F.when(self.is_cut(), number).otherwise(0) if self.cuts else F.lit(0)
+        if not self.keys:
+            number = self._cuts_before(self._position(rows))
+        elif self.cuts:
+            number = F.when(self.is_cut(), self._cuts_before(self._position(rows))).otherwise(0)
+        else:
+            number = F.lit(0)
         return rows.withColumns({_SLICE: number, _SEED: F.lit(False)})
 
     def _window(self) -> WindowSpec:
@@ -216,10 +224,6 @@ def _up_to(window: WindowSpec, last: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last)
 
 
-def _with_seeds(rows: DataFrame, seeds: DataFrame) -> DataFrame:
-    return rows.unionByName(seeds.withColumn(_SEED, F.lit(True)), allowMissingColumns=True)
-
-
 def _without_seeds(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(_SEED)).drop(_SLICE, _SEED)
 

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from tablescribe.functions.instants import SECOND, micros, parse_ingest_ts
 from tablescribe.models.base import Model
 from tablescribe.operators import transcripts
-from tablescribe.operators.enrichment import ContextKind, enrich, infer_in_context, to_events
-from tablescribe.operators.events import as_documents
+from tablescribe.operators.context import ContextKind
+from tablescribe.operators.enrichment import enrich, infer_in_context, to_events
+from tablescribe.operators.events import as_documents, encode_events
 from tablescribe.operators.ordered import Slices
-from tablescribe.operators.recordings import clean_segments, explode_segments
+from tablescribe.operators.recordings import as_sessions, clean_segments, clip_segments, explode_segments
 from tablescribe.session import staged
 from tablescribe.sources.logs import Log
 from tablescribe.sources.stores import EventStores
-from tablescribe.vocabulary import DEFAULT_CAMPAIGN, DEFAULT_SESSION, DEFAULT_STORE
+from tablescribe.vocabulary import DEFAULT_CAMPAIGN, DEFAULT_SESSION, DEFAULT_STORE, MESSAGE_FIELDS
 
 
 def publish_transcripts(
@@ -39,6 +40,19 @@ def publish_transcripts(
     sink.publish(transcripts.to_messages(tagged), order=transcripts.LINE_ID)
 
 
+def publish_recordings(recordings: DataFrame, sink: Log) -> None:
+    """Publish cleaned and clipped recordings straight to the raw log, each as a session of its own."""
+    utterances = explode_segments(clip_segments(clean_segments(as_sessions(recordings))))
+    lines = utterances.withColumns({"file_id": F.col("recording_id"), "line_no": F.col("seq") + 1})
+    sink.publish(transcripts.to_messages(lines), order=transcripts.LINE_ID)
+
+
+def publish_events(events: DataFrame, sink: Log) -> None:
+    """Publish stored events to an enriched log again, to fill a new store or view. A header names each one."""
+    messages = encode_events(events).withColumn("headers", F.expr("map('doc_id', string(doc_id))"))
+    sink.publish(messages, order=["ts", "doc_id"])
+
+
 def reprocess(
     deliveries: DataFrame,
     stores: EventStores,
@@ -61,21 +75,11 @@ def backfill_recordings(
     have fallen on a live dashboard.
     """
     spoken_at = F.unix_micros("recorded_at") + F.floor("start") * micros(SECOND)
-    utterances = explode_segments(clean_segments(recordings)).select(
-        "recording_id",
-        "seq",
-        "t",
-        "text",
-        F.coalesce("campaign", F.lit(DEFAULT_CAMPAIGN)).alias("campaign"),
-        F.timestamp_micros(spoken_at).alias("ts"),
+    utterances = explode_segments(clean_segments(as_sessions(recordings))).select(
+        "recording_id", "seq", *MESSAGE_FIELDS, F.timestamp_micros(spoken_at).alias("ts")
     )
     # The lists' lengths are enough to place the cuts, so this reads no text.
     places = recordings.select("recording_id", F.posexplode("segments.start").alias("seq", "start"))
     answered = infer_in_context(utterances, model, Slices.of(places, ["recording_id"], ["seq"]), context)
-    identified = answered.withColumns(
-        {
-            "session_id": F.concat(F.lit("recording-"), F.col("recording_id").cast("string")),
-            "doc_id": F.xxhash64("recording_id", "seq"),
-        }
-    )
+    identified = answered.withColumn("doc_id", F.xxhash64("recording_id", "seq"))
     stores.replace(store_name, to_events(identified, F.col("ts"), carry=["doc_id", "ts"]))

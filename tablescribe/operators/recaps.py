@@ -13,10 +13,7 @@ from tablescribe.functions.text import fold
 from tablescribe.operators.ordered import Slices, running_total
 from tablescribe.operators.relational import with_totals
 from tablescribe.session import staged
-from tablescribe.vocabulary import RISK_LEVELS
-
-# One session id can occur in several campaigns, which makes it several games.
-GAME = ("campaign", "session_id")
+from tablescribe.vocabulary import GAME, RISK_LEVELS
 
 COMBAT_ROLL_TYPES = ("attack", "damage", "saving_throw")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablescribe.functions.clock import clock_setting, clock_to_seconds, seconds_to_clock
 from tablescribe.functions.expressions import let
 from tablescribe.functions.text import strip
+from tablescribe.vocabulary import DEFAULT_CAMPAIGN
 
 # A start outside this range is a fault of the recogniser.
 _LATEST_START_SECONDS = 1e9
@@ -21,6 +22,12 @@ DEFAULT_CLIP_START = "00:00:00"
 DEFAULT_CLIP_END = "99:59:59"
 
 
+def as_sessions(recordings: DataFrame) -> DataFrame:
+    """Make each recording a session of its own, in the default campaign unless it names one."""
+    session_id = F.concat(F.lit("recording-"), F.col("recording_id").cast("string"))
+    return recordings.withColumn("session_id", session_id).fillna({"campaign": DEFAULT_CAMPAIGN})
+
+
 def clean_segments(recordings: DataFrame) -> DataFrame:
     """Strip each segment's text, and drop the segments without text or without a usable start."""
     stripped = F.transform("segments", lambda segment: segment.withField("text", strip(segment["text"])))

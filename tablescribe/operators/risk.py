@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from tablescribe.functions.expressions import named
 from tablescribe.functions.instants import SECOND, micros
 from tablescribe.operators.ordered import Measure, Slices, previous, running_total
-from tablescribe.operators.recaps import GAME
-from tablescribe.vocabulary import RISK_LEVELS
+from tablescribe.vocabulary import GAME, RISK_LEVELS
 
 _SAFER_LEVELS = ("low", "medium")
 

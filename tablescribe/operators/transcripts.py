@@ -31,7 +31,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     cannot be read. A line that names no ``t`` at all counts as spoken at second zero.
     """
     stripped = lines.withColumn("_line", strip(F.col("line_text"))).where("_line <> ''")
-    parsed = with_record(stripped, "_line", {"t": "string", "text": "string"})
+    parsed = with_record(stripped, "try_validate_utf8(_line)", {"t": "string", "text": "string"})
     is_object, clock = F.col(RECORD).isNotNull(), F.col(f"{RECORD}.t")
     is_untimed = is_object & clock.isNull() & ~F.expr(has_key("_line", "t"))
     fields = {

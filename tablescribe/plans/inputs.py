@@ -15,12 +15,12 @@ from tablescribe.sources.logs import Log
 from tablescribe.sources.replay import Replay
 from tablescribe.sources.stores import EventStores
 from tablescribe.sources.tables import read_table
-from tablescribe.streaming.running import Pace, wait_for
+from tablescribe.streaming.running import BATCH_ROWS, wait_for
 
 
-def recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+def recordings(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
     """The recognised recordings."""
-    return read_table(spark, data_dir, "recordings")
+    return read_table(spark, data_dir, "recordings", spread=spread)
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +80,13 @@ def restored_stores(spark: SparkSession, data_dir: str) -> EventStores:
     return stores
 
 
-def play(
-    deliveries: DataFrame, start_job: Callable[[Log, Pace], Iterable[StreamingQuery]], instalments: int = 2
-) -> None:
+def replayed(deliveries: DataFrame, batch_rows: int = BATCH_ROWS) -> Replay:
+    """An archived log, laid out to be delivered again in offset order."""
+    return Replay(deliveries, scratch_dir(deliveries.sparkSession, "log"), batch_rows)
+
+
+def play(deliveries: DataFrame, start_job: Callable[[Log], Iterable[StreamingQuery]], instalments: int = 2) -> None:
     """Feed an archived log to a streaming job, which stops and restarts between the instalments."""
-    replay = Replay(deliveries, scratch_dir(deliveries.sparkSession, "log"))
+    replay = replayed(deliveries)
     for _ in replay.instalments(instalments):
-        wait_for(start_job(replay.log, Pace(refresh=None, batch_rows=replay.batch_rows)))
+        wait_for(start_job(replay.log))

@@ -20,7 +20,8 @@ from tablescribe.vocabulary import MESSAGE_FIELDS
 
 def explode_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every recognised segment as it came, with its place and clock."""
-    return recordings.explode_segments(inputs.recordings(spark, data_dir)).select("recording_id", "seq", "t", "text")
+    segments = recordings.explode_segments(inputs.recordings(spark, data_dir, spread=False))
+    return segments.select("recording_id", "seq", "t", "text")
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +43,15 @@ def build_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return transcript_files.read_transcripts(spark, location)
 
 
+def write_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export one plain JSON Lines file per recording, and read the folder back line by line."""
+    folder = scratch_dir(spark, "export")
+    transcript_files.export_transcripts(recordings.build_transcripts(inputs.recordings(spark, data_dir)), folder)
+    recording_id = F.regexp_extract("file_name", "/recording_id=(-?[0-9]+)/[^/]+$", 1).cast("bigint")
+    lines = transcripts.parse_lines(transcript_files.read_lines(spark, folder))
+    return lines.select(recording_id.alias("recording_id"), "line_no", "t", "text")
+
+
 def collapse_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse the recogniser's back-to-back repeats, so that each costs one model call."""
     return recordings.collapse_repeats(inputs.recordings(spark, data_dir))
@@ -80,6 +90,17 @@ def publish_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     publishing.publish_transcripts(
         inputs.lines(spark, data_dir), log, f"{folder}/rejected", inputs.file_settings(spark, data_dir)
     )
+    return _published(spark, log)
+
+
+def publish_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all recordings to a raw log without writing transcripts first, and read it back."""
+    log = FileLog(scratch_dir(spark, "raw"))
+    publishing.publish_recordings(inputs.recordings(spark, data_dir), log)
+    return _published(spark, log).drop(*LINE_ID)
+
+
+def _published(spark: SparkSession, log: FileLog) -> DataFrame:
     published = log.read(spark).withColumn("msg_key", F.col("msg_key").cast("string"))
     numbered = Slices.of(published, ["msg_key"], ["msg_offset"]).running(published, place=row_number())
     return with_record(numbered, VALUE_TEXT, dict.fromkeys(MESSAGE_FIELDS, "string")).selectExpr(

@@ -1,9 +1,5 @@
-WITH starts AS (
-    SELECT topic_partition, min(msg_offset) AS first_offset
-    FROM raw_messages WHERE sent_at >= TIMESTAMPTZ '2026-03-14 20:30:00+00' GROUP BY ALL
-)
 SELECT topic_partition, msg_offset, session_id, status,
        least(row_number() OVER (PARTITION BY topic_partition, session_id ORDER BY msg_offset) - 1, 5)::INTEGER
            AS context_size
-FROM {{annotated}} JOIN starts USING (topic_partition)
+FROM {{annotated}} JOIN {{subscription}} USING (topic_partition)
 WHERE status <> 'dropped' AND msg_offset >= first_offset

@@ -16,6 +16,7 @@ from tablescribe.operators.events import decode_enriched, encode_events
 from tablescribe.operators.messages import rejected
 from tablescribe.plans import inputs
 from tablescribe.session import scratch_dir
+from tablescribe.sources.logs import FileLog
 from tablescribe.sources.stores import EventStores
 from tablescribe.vocabulary import EVENT_FIELDS, UTTERANCE_ID
 
@@ -26,6 +27,14 @@ def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.select("doc_id", F.col("msg_value").cast("string").alias("message"))
 
 
+def publish_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every stored event to a new enriched log, and read the events back from there."""
+    log = FileLog(scratch_dir(spark, "enriched"))
+    publishing.publish_events(inputs.events(spark, data_dir, spread=True), log)
+    doc_id = F.col("headers")["doc_id"].cast("bigint")
+    return decode_enriched(log.read(spark)).select(doc_id.alias("doc_id"), *EVENT_FIELDS)
+
+
 def drop_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each enriched message's event, without the transport fields that came with it."""
     deliveries = inputs.enriched_log(spark, data_dir)

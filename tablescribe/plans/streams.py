@@ -7,21 +7,23 @@ result is read back from what the job wrote.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablescribe.models.base import RowModel
+from tablescribe.models.base import Model
 from tablescribe.models.rules import fresh_opening_model
+from tablescribe.operators.events import decode_enriched
+from tablescribe.operators.messages import decode_messages
 from tablescribe.plans import inputs
 from tablescribe.session import scratch_dir
 from tablescribe.sources.logs import FileLog, Log, Repeats, Start
-from tablescribe.sources.replay import Replay
 from tablescribe.sources.versioned import BatchId, VersionedTable
-from tablescribe.streaming.enrichment import LIVE_PACE, published_events, start_enrichment
-from tablescribe.streaming.running import Pace, for_each_batch, wait_for
+from tablescribe.streaming.enrichment import LIVE_PACE, Enrichment, published_events
+from tablescribe.streaming.running import CATCH_UP, Pace, first_deliveries, for_each_batch, wait_for
 from tablescribe.streaming.stages import Stages
 from tablescribe.streaming.store_loader import start_store_loader
 from tablescribe.vocabulary import EVENT_FIELDS, UTTERANCE_ID
@@ -29,6 +31,17 @@ from tablescribe.vocabulary import EVENT_FIELDS, UTTERANCE_ID
 SUBSCRIBED_AT = datetime(2026, 3, 14, 20, 30, tzinfo=UTC)
 
 
+def read_raw_stream(spark: SparkSession, data_dir: str, since: datetime = SUBSCRIBED_AT) -> DataFrame:
+    """Subscribe to the raw log at an instant, and list each utterance that arrives from then on."""
+    return _received(inputs.raw_log(spark, data_dir, spread=False), decode_messages, since, instalments=1)
+
+
+def read_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the enriched log from its start and on from the saved position, and list each event."""
+    events = _received(inputs.enriched_log(spark, data_dir, spread=False), decode_enriched, "earliest", instalments=2)
+    return events.select("msg_offset", *EVENT_FIELDS, "ts")
+
+
 def enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotate the raw stream from the recorded calls, drop table talk, and publish the events."""
     events = _enriched(spark, data_dir, inputs.recorded_model(spark, data_dir), instalments=1)
@@ -58,7 +71,7 @@ def rate_limit(spark: SparkSession, data_dir: str, waves: int = 5) -> DataFrame:
     """Drain the raw backlog in capped batches, and show which batch first delivered each message."""
     deliveries, folder = inputs.raw_log(spark, data_dir, spread=False), scratch_dir(spark, "waves")
     pace = Pace(refresh=None, batch_rows=max(LIVE_PACE.batch_rows, math.ceil(deliveries.count() / waves)))
-    replay = Replay(deliveries, f"{folder}/raw", pace.batch_rows)
+    replay = inputs.replayed(deliveries, pace.batch_rows)
     replay.deliver()
     intake = VersionedTable(spark, f"{folder}/intake", "topic_partition int, msg_offset bigint, batch_no bigint")
 
@@ -66,7 +79,8 @@ def rate_limit(spark: SparkSession, data_dir: str, waves: int = 5) -> DataFrame:
         intake.write(batch.withColumn("batch_no", F.lit(batch_id.number)), batch=batch_id)
 
     capped = replay.log.stream(spark, f"{folder}/progress", batch_rows=pace.batch_rows)
-    wait_for([pace.start(for_each_batch(capped.select("topic_partition", "msg_offset"), record), f"{folder}/progress/intake")])
+    writer = for_each_batch(capped.select("topic_partition", "msg_offset"), record)
+    wait_for([pace.start(spark, writer, f"{folder}/progress/intake")])
     return intake.read().groupBy("topic_partition", "msg_offset").agg(F.min("batch_no").alias("batch_no"))
 
 
@@ -84,30 +98,43 @@ def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_stream_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every streaming stage, from the raw log to daily counts by risk, going by send time."""
     folder = scratch_dir(spark, "stages")
-    replay = Replay(inputs.raw_log(spark, data_dir, spread=False), f"{folder}/raw")
+    replay = inputs.replayed(inputs.raw_log(spark, data_dir, spread=False))
     replay.deliver()
     stages = Stages(
         spark,
         raw=replay.log,
+        enrichment=Enrichment(inputs.recorded_model(spark, data_dir), clock=F.col("sent_at")),
         enriched=FileLog(f"{folder}/enriched", Repeats.NEVER),
         stores=inputs.empty_stores(spark),
-        model=inputs.recorded_model(spark, data_dir),
         progress=f"{folder}/progress",
         start_at="earliest",
-        clock=F.col("sent_at"),
     )
-    stages.catch_up(replay.batch_rows)
+    stages.catch_up()
     return stages.daily_risk()
 
 
+def _received(
+    archived: DataFrame, decode: Callable[[DataFrame], DataFrame], start: Start, instalments: int
+) -> DataFrame:
+    spark = archived.sparkSession
+    folder, progress = scratch_dir(spark, "received"), scratch_dir(spark, "progress")
+
+    def start_job(source: Log) -> list[StreamingQuery]:
+        messages = decode(source.stream(spark, progress, start, CATCH_UP.batch_rows))
+        return [CATCH_UP.append(first_deliveries(messages, source.repeats), folder, f"{progress}/messages")]
+
+    inputs.play(archived, start_job, instalments)
+    return spark.read.schema(decode(archived).schema).parquet(folder)
+
+
 def _enriched(
-    spark: SparkSession, data_dir: str, model: RowModel, instalments: int, start: Start = "earliest"
+    spark: SparkSession, data_dir: str, model: Model, instalments: int, start: Start = "earliest"
 ) -> DataFrame:
     folder = scratch_dir(spark, "enrichment")
     sink = FileLog(f"{folder}/enriched", Repeats.NEVER)
 
-    def start_job(source: Log, pace: Pace) -> list[StreamingQuery]:
-        return start_enrichment(spark, source, sink, model, f"{folder}/progress", start=start, pace=pace)
+    def start_job(source: Log) -> list[StreamingQuery]:
+        return Enrichment(model).start(spark, source, sink, f"{folder}/progress", start=start, pace=CATCH_UP)
 
     inputs.play(inputs.raw_log(spark, data_dir, spread=False), start_job, instalments)
     return published_events(sink.read(spark))
@@ -116,8 +143,10 @@ def _enriched(
 def _loaded(spark: SparkSession, data_dir: str, each_utterance_once: bool = False) -> DataFrame:
     stores, progress = inputs.empty_stores(spark), scratch_dir(spark, "progress")
 
-    def start_job(source: Log, pace: Pace) -> list[StreamingQuery]:
-        return start_store_loader(spark, source, stores, progress, each_utterance_once=each_utterance_once, pace=pace)
+    def start_job(source: Log) -> list[StreamingQuery]:
+        return start_store_loader(
+            spark, source, stores, progress, each_utterance_once=each_utterance_once, pace=CATCH_UP
+        )
 
     inputs.play(inputs.enriched_log(spark, data_dir, spread=False), start_job)
     return stores.read()

@@ -20,14 +20,20 @@ class Files:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
+    def is_smaller(self, path: str, files: int, size: int) -> bool:
+        """Whether a path holds fewer ``files`` and fewer bytes than given. The listing stops at either."""
+        listing = self._system.listFiles(self._path(path), True)
+        while files > 0 and size > 0 and listing.hasNext():
+            files, size = files - 1, size - listing.next().getLen()
+        return files > 0 and size > 0
 
-    def names(self, folder: str) -> list[str]:
-        """A folder's entries, without the hidden and bookkeeping ones."""
+    def names(self, folder: str, depth: int = 1) -> list[str]:
+        """The relative paths ``depth`` levels below a folder, without hidden and bookkeeping ones."""
         listed = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
-        return sorted(name for name in listed if not name.startswith(("_", ".")))
+        names = sorted(name for name in listed if not name.startswith(("_", ".")))
+        if depth == 1:
+            return names
+        return [f"{name}/{below}" for name in names for below in self.names(f"{folder}/{name}", depth - 1)]
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""

@@ -190,7 +190,7 @@ class KafkaLog(Log):
 
     def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
         # Kafka keeps order only within one producer, so each key has to leave from one task.
-        ordered = messages.repartition("msg_key").sortWithinPartitions(*order)
+        ordered = messages.repartition(F.coalesce("msg_key", "msg_value")).sortWithinPartitions(*order)
         to_kafka(ordered).write.format("kafka").options(**self.writer_options()).save()
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:

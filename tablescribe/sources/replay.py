@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame
 
 from tablescribe.sources.logs import SEGMENT_ROWS, FileLog, Repeats
 
-# The cap on a micro-batch, and so on the rows that one session can bring to one task.
-BATCH_ROWS = 1_000_000
-
 # Even a short archive is cut up, so that it can be read in parallel and stopped midway.
 _FEWEST_SEGMENTS = 5
 
@@ -19,11 +16,10 @@ _FEWEST_SEGMENTS = 5
 class Replay:
     """An archive's deliveries, repeats and malformed ones included, waiting to enter ``log``."""
 
-    def __init__(self, deliveries: DataFrame, folder: str, batch_rows: int = BATCH_ROWS) -> None:
+    def __init__(self, deliveries: DataFrame, folder: str, batch_rows: int) -> None:
         count = deliveries.count()
         segment_rows = min(SEGMENT_ROWS, batch_rows, max(1, math.ceil(count / _FEWEST_SEGMENTS)))
         self.log = FileLog(folder, Repeats.IN_ORDER, segment_rows)
-        self.batch_rows = batch_rows
         self._spark = deliveries.sparkSession
         self._waiting = self.log.prepare(deliveries, count)
 

@@ -60,7 +60,7 @@ class EventStores:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         schema = f"{STORED_EVENT}, store string, event_date date"
-        self._table = VersionedTable(spark, root, schema, partition_by=["store", "event_date"])
+        self._table = VersionedTable(spark, root, schema, partition_by=["store", "event_date"], sort_by=["ts"])
 
     def snapshot(self, pattern: str = "*") -> Snapshot:
         """The stores whose whole name matches ``pattern``, in which ``*`` is any run of characters."""
@@ -84,9 +84,13 @@ class EventStores:
         events.createOrReplaceTempView(name)
         return events.sparkSession.table(name)
 
-    def append(self, events: DataFrame, batch: BatchId | None = None) -> None:
-        """Add events to the stores named in their ``store_name``. A repeated ``batch`` is ignored."""
-        self._table.write(_laid_out(events), batch=batch)
+    def append(self, events: DataFrame, batch: BatchId | None = None) -> Snapshot:
+        """Add events to the stores named in their ``store_name``, unless this ``batch`` is there already.
+
+        The snapshot that is returned holds just these events.
+        """
+        added = self._table.write(_laid_out(events), batch=batch)
+        return Snapshot(self._table, {folder: _day_of(folder) for folder in added})
 
     def replace(self, store_name: str, events: DataFrame) -> None:
         """Make ``events`` the whole content of one store, without touching any other."""
@@ -99,6 +103,10 @@ class EventStores:
         if scattered.folders:
             scattered.rewrite(scattered.read())
 
+    def unused_folders(self) -> list[str]:
+        """What rewrites and failed jobs have left behind. The library itself never deletes it."""
+        return self._table.unused()
+
     def _matching(self, expression: str) -> Snapshot:
         matches = re.compile(expression, re.DOTALL).fullmatch
         days = {folder: _day_of(folder) for folder in self._table.folders()}

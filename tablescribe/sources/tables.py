@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     location = f"{data_dir}/{name}.parquet"
     table = spark.read.schema(TABLES[name]).parquet(location)
     cores = spark.sparkContext.defaultParallelism
-    if spread and len(table.inputFiles()) < cores and Files(spark, location).size(location) < _ROW_GROUP_BYTES:
+    if spread and Files(spark, location).is_smaller(location, cores, _ROW_GROUP_BYTES):
         return table.repartition(cores)
     return table
 

@@ -37,8 +37,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the files below ``folder``: ``file_id``, ``file_name``, ``line_no``, ``line_text``.
 
     Files are numbered by path and lines by position, both from 1. A long file is read in parallel.
+    Of the output of :func:`write_transcripts`, only the last run's files count.
     """
-    text = spark.read.option("recursiveFileLookup", "true").text(folder)
+    text = spark.read.option("recursiveFileLookup", "true").text(_table(spark, folder).paths() or folder)
     lines = staged(
         text.select(
             F.col("_metadata.file_path").alias("file_name"),

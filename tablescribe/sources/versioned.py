@@ -50,12 +50,14 @@ class VersionedTable:
         location: str,
         schema: str,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         file_format: str = "parquet",
     ) -> None:
         self._spark = spark
         self._location = location.rstrip("/")
         self._schema = StructType.fromDDL(schema)
         self._partition_by = list(partition_by)
+        self._sort_by = list(sort_by)
         self._format = file_format
         self._files = Files(spark, location)
 
@@ -63,41 +65,49 @@ class VersionedTable:
         """The live folders, relative to the table. Each holds one partition of one write."""
         return self._manifest().folders
 
+    def paths(self, folders: Collection[str] | None = None) -> list[str]:
+        """Where some live folders are, by default all."""
+        return [f"{self._location}/{name}" for name in (self.folders() if folders is None else folders)]
+
+    def unused(self) -> list[str]:
+        """The folders that are not part of the table, which can go once no job reads or writes them."""
+        if not self._files.exists(self._location):
+            return []
+        present = self._files.names(self._location, 1 + len(self._partition_by))
+        return self.paths(sorted(set(present) - set(self.folders())))
+
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The rows of some live folders, by default all. Later writes do not change the result."""
-        paths = [f"{self._location}/{name}" for name in (self.folders() if folders is None else folders)]
+        paths = self.paths(folders)
         reader = self._spark.read.format(self._format).schema(self._schema)
         if paths:
             reader = reader.option("basePath", self._location)
         return reader.load(paths).select(*self._schema.names)
 
-    def write(self, rows: DataFrame, *, replacing: Collection[str] = (), batch: BatchId | None = None) -> None:
-        """Add ``rows`` and retire the folders in ``replacing``, both or neither.
+    def write(self, rows: DataFrame, *, replacing: Collection[str] = (), batch: BatchId | None = None) -> list[str]:
+        """Add ``rows`` and retire the folders in ``replacing``, both or neither. Returns the new folders.
 
         Columns that ``rows`` lacks are null. A ``batch`` that was written before has no effect.
         """
         added = self._write_files(rows.to(self._schema))
         while not self._commit(added, set(replacing), batch):
             continue
+        return added
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         self.write(rows, replacing=self.folders())
 
     def _write_files(self, rows: DataFrame) -> list[str]:
-        folders = [f"write=w{uuid.uuid4().hex}"]
+        folder = f"write=w{uuid.uuid4().hex}"
+        path = f"{self._location}/{folder}"
         if self._partition_by:
             # Rebalancing gathers a partition's rows into few files, yet splits a huge partition.
-            rows = rows.hint("rebalance", *self._partition_by)
-        writer = rows.write.format(self._format).option("ignoreNullFields", "false")
-        writer.partitionBy(self._partition_by).save(f"{self._location}/{folders[0]}")
-        for _ in self._partition_by:
-            folders = [
-                f"{folder}/{name}"
-                for folder in folders
-                for name in self._files.names(f"{self._location}/{folder}")
-            ]
-        return folders
+            rows = rows.hint("rebalance", *self._partition_by).sortWithinPartitions(*self._partition_by, *self._sort_by)
+        rows.write.save(path, self._format, partitionBy=self._partition_by, ignoreNullFields=False)
+        if not self._partition_by:
+            return [folder]
+        return [f"{folder}/{name}" for name in self._files.names(path, len(self._partition_by))]
 
     def _commit(self, added: list[str], retired: set[str], batch: BatchId | None) -> bool:
         """Publish the next manifest. False means that another writer published it first."""

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from tablescribe.operators.events import decode_enriched
-from tablescribe.operators.recaps import GAME
 from tablescribe.sources.logs import Log
-from tablescribe.streaming.running import Pace, first_deliveries
-from tablescribe.vocabulary import MESSAGE_ID, RISK_LEVELS
+from tablescribe.streaming.in_order import Fold, Message, fold_in_order
+from tablescribe.streaming.running import STEADY_PACE, Pace
+from tablescribe.vocabulary import GAME, MESSAGE_ID, RISK_LEVELS
 
 ALERT = """
     msg_offset bigint, campaign string, session_id string, first_offset bigint, ts timestamp,
@@ -24,50 +23,39 @@ ALERT = """
 _FIELDS = (*GAME, "party_risk", "character", "dm_hint")
 
 
-def high_risk_alerts(events: DataFrame, run_length: int = 3) -> DataFrame:
+def high_risk_alerts(events: DataFrame, run_length: int = 3, forget_after: timedelta | None = None) -> DataFrame:
     """One alert per run of high-risk events in a stream, raised by its ``run_length``-th event.
 
-    Only a low or medium event ends a run. The state is the open run's length and first offset, and
-    is dropped when the run ends. The source's cap on a batch bounds the rows of one session.
+    Only a low or medium event ends a run. A game remembers its open run's length and first offset.
     """
 
-    def watch(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(chunks).sort_values("msg_offset")
-        length, first_offset = state.get if state.exists else (0, 0)
-        raised = {}
-        for place, (offset, risk) in enumerate(zip(rows["msg_offset"], rows["party_risk"])):
-            length = length + 1 if risk == "high" else 0
+    def watch(rated: list[Message], open_run: tuple) -> tuple[list[Message], tuple]:
+        length, first_offset = open_run
+        alerts = []
+        for event in rated:
+            length = length + 1 if event["party_risk"] == "high" else 0
             if length == 1:
-                first_offset = offset
+                first_offset = event["msg_offset"]
             if length == run_length:
-                raised[place] = first_offset
-        if length:
-            state.update((length, first_offset))
-        elif state.exists:
-            state.remove()
-        if raised:
-            yield rows.iloc[list(raised)].drop(columns="party_risk").assign(first_offset=list(raised.values()))
-
-    # As a number, the time passes through pandas untouched by time zones.
-    rated = events.where(F.col("party_risk").isin(*RISK_LEVELS))
-    rated = rated.select("msg_offset", F.unix_micros("ts").alias("ts"), *_FIELDS)
-    alerts = rated.groupBy(*GAME).applyInPandasWithState(
-        watch,
-        ALERT.replace("ts timestamp", "ts bigint"),
-        "length bigint, first_offset bigint",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return alerts.withColumn("ts", F.timestamp_micros("ts"))
-
-
-def start_alerts(spark: SparkSession, source: Log, folder: str, progress: str, pace: Pace) -> StreamingQuery:
-    """Append each alert to ``folder`` once, in the batch that raises it."""
-    if pace.batch_rows is None:
-        raise ValueError("The alerts need a cap on rows per batch.")
+                alerts.append(event | {"first_offset": first_offset})
+        return alerts, (length, first_offset)
+
+    fold = Fold(watch, added="first_offset bigint", memory="length bigint, first_offset bigint", initial=(0, None))
+    rated = events.where(F.col("party_risk").isin(*RISK_LEVELS)).select(*MESSAGE_ID, "ts", *_FIELDS)
+    return fold_in_order(rated, ["topic_partition", *GAME], fold, forget_after).to(StructType.fromDDL(ALERT))
+
+
+def start_alerts(
+    spark: SparkSession,
+    source: Log,
+    folder: str,
+    progress: str,
+    pace: Pace = STEADY_PACE,
+    forget_after: timedelta | None = None,
+) -> StreamingQuery:
+    """Append each alert to ``folder`` once, in the batch that raises it. Open runs survive a restart."""
     events = decode_enriched(source.stream(spark, progress, "earliest", pace.batch_rows), _FIELDS)
-    alerts = high_risk_alerts(first_deliveries(events.select(*MESSAGE_ID, "ts", *_FIELDS), source.repeats))
-    return pace.start(alerts.writeStream.format("parquet").option("path", folder), f"{progress}/alerts")
+    return pace.append(high_risk_alerts(events, forget_after=forget_after), folder, f"{progress}/alerts")
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:

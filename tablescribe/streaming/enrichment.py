@@ -3,112 +3,86 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator
+from dataclasses import dataclass
+from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tablescribe.functions.instants import SECOND
-from tablescribe.models.base import ANSWER_TYPE, ATTACHMENT, Question, RowModel, Utterance, extended
+from tablescribe.models.base import ANSWER_TYPE, ATTACHMENT, Model, Question, Responder, RowModel, Utterance
 from tablescribe.models.replies import lets_through
-from tablescribe.operators.enrichment import to_events
+from tablescribe.operators.context import CONTEXT_TYPE, ContextKind
+from tablescribe.operators.enrichment import known_verdicts, to_events
 from tablescribe.operators.events import decode_enriched, encode_events
 from tablescribe.operators.messages import SESSION, decode_messages
 from tablescribe.sources.logs import Log, Start
+from tablescribe.streaming.in_order import Fold, Message, fold_in_order
 from tablescribe.streaming.running import Pace, start_quarantine
 from tablescribe.vocabulary import CONTEXT_SIZE
 
 # During play, small batches without a pause bring events out in quick waves and spare the model.
 LIVE_PACE = Pace(refresh=0 * SECOND, batch_rows=10)
 
-_STATE = "last_offset bigint, offsets array<bigint>, clocks array<string>, texts array<string>"
+# Where each event came from, whether it is a fallback, and what context it had.
+_HEADERS = """map(
+    'source_partition', string(topic_partition),
+    'source_offset', string(msg_offset),
+    'status', status,
+    'context_offsets', to_json(context_offsets)
+)"""
 
 
-def ask_in_turn(messages: DataFrame, model: RowModel, size: int = CONTEXT_SIZE) -> DataFrame:
-    """Add ``answer`` and ``context_offsets`` to a stream of messages, asking about each once.
+@dataclass(frozen=True, eq=False)
+class Enrichment:
+    """Annotates each raw message once, drops table talk, and publishes the rest.
 
-    A session's state is its last ``size`` kept utterances and the last offset it has seen. A
-    partition arrives in offset order, so a message at or below that offset is a repeated delivery.
-    The source's cap on a batch bounds the rows that one session brings to a task.
+    With the ``accepted`` context a session's calls take turns; with ``seen`` they can overlap.
+    Events are stamped with ``clock``, by default the present. A session that is silent for
+    ``forget_after`` loses its context, which keeps the state from growing with every game played.
     """
-    respond = model.responder()
-
-    def take_turns(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(chunks).drop_duplicates("msg_offset").sort_values("msg_offset")
-        offsets, context = deque(maxlen=size), deque(maxlen=size)
-        if state.exists:
-            last_offset, kept_offsets, clocks, texts = state.get
-            rows = rows[rows["msg_offset"] > last_offset]
-            offsets.extend(kept_offsets)
-            context.extend(map(Utterance, clocks, texts))
-        if rows.empty:
-            return
-        answers, offered = [], []
-        attachments = rows.get(ATTACHMENT, [None] * len(rows))
-        for offset, clock, text, attachment in zip(rows["msg_offset"], rows["t"], rows["text"], attachments):
-            answer = respond(Question(text, list(context), attachment))
-            answers.append(answer._asdict())
-            offered.append(list(offsets))
-            if lets_through(answer.reply):
-                offsets.append(offset)
-                context.append(Utterance(clock, text))
-        state.update((offset, list(offsets), [said.t for said in context], [said.text for said in context]))
-        yield rows.assign(answer=answers, context_offsets=offered)
-
-    # As a number, the send time passes through pandas untouched by time zones.
-    prepared = model.prepare(messages).withColumn("sent_at", F.unix_micros("sent_at"))
-    output = extended(prepared.schema, f"answer {ANSWER_TYPE}, context_offsets array<bigint>")
-    answered = prepared.groupBy(*SESSION).applyInPandasWithState(
-        take_turns, output, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return answered.withColumn("sent_at", F.timestamp_micros("sent_at")).drop(ATTACHMENT)
-
-
-def enrich_stream(deliveries: DataFrame, model: RowModel, clock: Column | None = None) -> DataFrame:
-    """A stream of raw deliveries as envelopes of enriched events. ``clock`` is the present unless given.
 
-    Headers tell where each event came from, whether it is a fallback, and what context it had.
-    """
-    clock = F.current_timestamp() if clock is None else clock
-    answered = ask_in_turn(decode_messages(deliveries), model).withColumn("sent_at", clock)
-    events = to_events(answered, F.col("sent_at"), ["topic_partition", "msg_offset", "sent_at", "context_offsets"])
-    headers = {
-        "source_partition": F.col("topic_partition").cast("string"),
-        "source_offset": F.col("msg_offset").cast("string"),
-        "status": F.col("status"),
-        "context_offsets": F.to_json("context_offsets"),
-    }
-    return encode_events(events).withColumn("headers", F.map_from_arrays(F.lit(list(headers)), F.array(*headers.values())))
-
-
-def start_enrichment(
-    spark: SparkSession,
-    source: Log,
-    sink: Log,
-    model: RowModel,
-    progress: str,
-    *,
-    quarantine: str | None = None,
-    start: Start = "latest",
-    pace: Pace = LIVE_PACE,
-    clock: Column | None = None,
-) -> list[StreamingQuery]:
-    """Annotate each raw message, drop table talk, and publish the rest.
-
-    A first run begins at ``start``, by default after the backlog of earlier games. A later one
-    continues from ``progress`` with every session's context. Malformed messages go to
-    ``quarantine``, by default ``rejected`` in the progress folder.
-    """
-    if pace.batch_rows is None:
-        raise ValueError("The enrichment needs a cap on rows per batch.")
-    deliveries = source.stream(spark, progress, start, pace.batch_rows)
-    return [
-        pace.start(sink.sink(enrich_stream(deliveries, model, clock)), f"{progress}/events"),
-        start_quarantine(deliveries, quarantine or f"{progress}/rejected", f"{progress}/quarantine", pace),
-    ]
+    model: Model
+    context: ContextKind = "accepted"
+    clock: Column | None = None
+    forget_after: timedelta | None = None
+
+    def start(
+        self,
+        spark: SparkSession,
+        source: Log,
+        sink: Log,
+        progress: str,
+        *,
+        start: Start = "latest",
+        pace: Pace = LIVE_PACE,
+        quarantine: str | None = None,
+    ) -> list[StreamingQuery]:
+        """Start the job, with malformed messages going to ``quarantine`` or else the progress folder.
+
+        A first run begins at ``start``, by default after the backlog of earlier games. A later one
+        continues from ``progress`` with every session's context.
+        """
+        deliveries = source.stream(spark, progress, start, pace.batch_rows)
+        return [
+            pace.start(spark, sink.sink(self.events(deliveries)), f"{progress}/events"),
+            start_quarantine(deliveries, progress, pace, quarantine),
+        ]
+
+    def events(self, deliveries: DataFrame) -> DataFrame:
+        """A stream of raw deliveries as envelopes of enriched events."""
+        clock = F.current_timestamp() if self.clock is None else self.clock
+        answered = self._answered(decode_messages(deliveries)).withColumn("sent_at", clock)
+        events = to_events(answered, F.col("sent_at"), ["topic_partition", "msg_offset", "sent_at", "context_offsets"])
+        return encode_events(events).withColumn("headers", F.expr(_HEADERS))
+
+    def _answered(self, messages: DataFrame) -> DataFrame:
+        prepared = self.model.prepare(messages)
+        if self.context == "accepted" and isinstance(self.model, RowModel):
+            return fold_in_order(prepared, SESSION, _conversation(self.model.responder()), self.forget_after)
+        judged = prepared.withColumn("kept", known_verdicts(self.model, self.context))
+        return self.model.ask(fold_in_order(judged, SESSION, _conversation(), self.forget_after))
 
 
 def published_events(envelopes: DataFrame) -> DataFrame:
@@ -122,3 +96,34 @@ def published_events(envelopes: DataFrame) -> DataFrame:
             "context_offsets": F.from_json(header["context_offsets"], "array<bigint>"),
         }
     )
+
+
+def _conversation(respond: Responder | None = None) -> Fold:
+    """Carry a session's last kept utterances along.
+
+    With ``respond`` each message gets its ``answer``, which decides whether it is kept. Without,
+    it comes with that decision as ``kept``, and gets its ``context`` for a later call.
+    """
+
+    def take_turns(messages: list[Message], memory: tuple) -> tuple[list[Message], tuple]:
+        kept_offsets, clocks, texts = memory
+        offsets, context = deque(kept_offsets, CONTEXT_SIZE), deque(map(Utterance, clocks, texts), CONTEXT_SIZE)
+        for message in messages:
+            message["context_offsets"] = list(offsets)
+            if respond:
+                message["answer"] = respond(Question(message["text"], list(context), message.pop(ATTACHMENT, None)))
+                is_kept = lets_through(message["answer"].reply)
+            else:
+                message["context"], is_kept = list(context), message["kept"]
+            if is_kept:
+                offsets.append(message["msg_offset"])
+                context.append(Utterance(message["t"], message["text"]))
+        return messages, (list(offsets), [said.t for said in context], [said.text for said in context])
+
+    result = f"answer {ANSWER_TYPE}" if respond else f"context {CONTEXT_TYPE}"
+    return Fold(
+        take_turns,
+        added=f"context_offsets array<bigint>, {result}",
+        memory="offsets array<bigint>, clocks array<string>, texts array<string>",
+        initial=((), (), ()),
+    )

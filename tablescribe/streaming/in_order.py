@@ -1,0 +1,71 @@
+"""Stateful steps that take each group's messages once and in offset order."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+from typing import Any
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructField, StructType, TimestampType
+
+from tablescribe.schemas import extended
+
+Message = dict[str, Any]
+
+
+@dataclass(frozen=True)
+class Fold:
+    """What a group remembers between batches, and how its new messages move that on.
+
+    ``step`` takes the new messages and the memory. It returns the messages to pass on, each with
+    the ``added`` columns, and the new memory. Both schemas are DDL.
+    """
+
+    step: Callable[[list[Message], tuple], tuple[list[Message], tuple]]
+    added: str
+    memory: str
+    initial: tuple
+
+
+def fold_in_order(
+    messages: DataFrame, keys: Sequence[str], fold: Fold, forget_after: timedelta | None = None
+) -> DataFrame:
+    """Run ``fold`` over each group of a stream, wherever the batch borders fall.
+
+    ``keys`` must include the partition. A partition arrives in offset order, so a message at or
+    below its group's last offset is a repeated delivery. The source's cap on a batch bounds the
+    rows that one group brings to a task. A group that is idle for ``forget_after`` starts afresh.
+    """
+
+    def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        last_offset, *memory = state.get if state.exists else (None, *fold.initial)
+        arrived = {message["msg_offset"]: message for chunk in chunks for message in chunk["message"]}
+        offsets = sorted(offset for offset in arrived if last_offset is None or offset > last_offset)
+        if offsets:
+            passed, memory = fold.step([arrived[offset] for offset in offsets], tuple(memory))
+            state.update((offsets[-1], *memory))
+            yield pd.DataFrame({"message": passed}, dtype=object)
+        if forget_after:
+            state.setTimeoutDuration(forget_after // timedelta(milliseconds=1))
+
+    # As numbers, instants pass through pandas untouched by time zones.
+    instants = [field.name for field in messages.schema if isinstance(field.dataType, TimestampType)]
+    plain = messages.withColumns({name: F.unix_micros(name) for name in instants})
+    # Spark converts every column of every group on its own, so two columns cost less than many.
+    packed = plain.select(F.to_json(F.struct(*keys)).alias("group"), F.struct("*").alias("message"))
+    folded = packed.groupBy("group").applyInPandasWithState(
+        advance,
+        StructType([StructField("message", extended(plain.schema, fold.added).toNullable())]),
+        f"last_offset bigint, {fold.memory}",
+        "append",
+        GroupStateTimeout.ProcessingTimeTimeout if forget_after else GroupStateTimeout.NoTimeout,
+    )
+    return folded.select("message.*").withColumns({name: F.timestamp_micros(name) for name in instants})

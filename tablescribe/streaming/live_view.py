@@ -45,7 +45,7 @@ class LiveView(ABC):
 
     def _maintain(self, changes: DataFrame, pace: Pace) -> StreamingQuery:
         writer = for_each_batch(changes, self._record).outputMode("update")
-        return pace.start(writer, f"{self._progress}/changes")
+        return pace.start(self._spark, writer, f"{self._progress}/changes")
 
     def _record(self, changes: DataFrame, batch: BatchId) -> None:
         self._table.write(changes.withColumn("batch_no", F.lit(batch.number)), batch=batch)

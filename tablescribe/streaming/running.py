@@ -12,10 +12,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablescribe.functions.instants import SECOND, interval
 from tablescribe.operators.messages import rejected
+from tablescribe.session import overridden
 from tablescribe.sources.logs import Repeats
 from tablescribe.sources.versioned import BatchId
 from tablescribe.vocabulary import MESSAGE_ID
 
+# The usual cap on a micro-batch, and so on the rows that one session can bring to one task.
+BATCH_ROWS = 1_000_000
+
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -25,12 +31,24 @@ class Pace:
     """
 
     refresh: timedelta | None = 5 * SECOND
-    batch_rows: int | None = None
+    batch_rows: int = BATCH_ROWS
 
-    def start(self, writer: DataStreamWriter, progress: str) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter, progress: str) -> StreamingQuery:
         """Start a query that saves its progress in ``progress``."""
-        trigger = {"availableNow": True} if self.refresh is None else {"processingTime": interval(self.refresh)}
-        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", progress)
+        if self.refresh is not None:
+            return writer.trigger(processingTime=interval(self.refresh)).start()
+        # Batches without data only expire state, and would keep a job with timeouts from ever ending.
+        with overridden(spark, {_EMPTY_BATCHES: "false"}):
+            return writer.trigger(availableNow=True).start()
+
+    def append(self, rows: DataFrame, folder: str, progress: str) -> StreamingQuery:
+        """Start a query that appends each row to a Parquet folder exactly once."""
+        return self.start(rows.sparkSession, rows.writeStream.format("parquet").option("path", folder), progress)
+
+
+STEADY_PACE = Pace()
+CATCH_UP = Pace(refresh=None)
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:
@@ -73,6 +91,9 @@ def first_deliveries(messages: DataFrame, repeats: Repeats) -> DataFrame:
     return clocked.dropDuplicates([*MESSAGE_ID, "log_clock"]).drop("log_clock")
 
 
-def start_quarantine(deliveries: DataFrame, folder: str, progress: str, pace: Pace) -> StreamingQuery:
-    """Set every malformed delivery aside as Parquet, with its bytes and what is wrong with it."""
-    return pace.start(rejected(deliveries).writeStream.format("parquet").option("path", folder), progress)
+def start_quarantine(deliveries: DataFrame, progress: str, pace: Pace, folder: str | None = None) -> StreamingQuery:
+    """Set every malformed delivery aside as Parquet, with its bytes and what is wrong with it.
+
+    It goes to ``folder``, by default ``rejected`` in the job's ``progress`` folder.
+    """
+    return pace.append(rejected(deliveries), folder or f"{progress}/rejected", f"{progress}/quarantine")

@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablescribe.functions.instants import MINUTE, bucket_start, micros
+from tablescribe.operators.events import decode_enriched
 from tablescribe.operators.relational import top_rows
 from tablescribe.sources.logs import Log
 from tablescribe.sources.versioned import BatchId
 from tablescribe.streaming.live_view import LiveView
-from tablescribe.streaming.running import Pace
+from tablescribe.streaming.running import STEADY_PACE, Pace
 from tablescribe.vocabulary import FEED_FIELDS, MESSAGE_ID
 
 
 class SessionFeed(LiveView):
     """Every session's newest events. A late event takes the place that its own time gives it.
 
-    The newest of all are among the newest of each batch, so a batch records only those.
+    The newest of all are among the newest of each batch, so a batch records only those. They are
+    all the state there is: an event that is delivered again merely competes for its place again.
     """
 
     schema = """
@@ -28,9 +30,9 @@ class SessionFeed(LiveView):
     key = ("session_id",)
     length = 5
 
-    def start(self, source: Log, pace: Pace = Pace()) -> StreamingQuery:
+    def start(self, source: Log, pace: Pace = STEADY_PACE) -> StreamingQuery:
         """Keep the feed current."""
-        return self._maintain(self._events(source, pace, "session_id", *FEED_FIELDS), pace)
+        return self._maintain(decode_enriched(self._deliveries(source, pace), ["session_id", *FEED_FIELDS]), pace)
 
     def read(self) -> DataFrame:
         return self._state().select("msg_offset", "session_id", "feed_pos", "ts", *FEED_FIELDS)
@@ -39,7 +41,8 @@ class SessionFeed(LiveView):
         super()._record(self._fold(changes), batch)
 
     def _fold(self, changes: DataFrame) -> DataFrame:
-        return top_rows(changes, self.key, [F.desc(name) for name in ("ts", *MESSAGE_ID)], self.length, "feed_pos")
+        newest_first = [F.desc(name) for name in ("ts", *MESSAGE_ID)]
+        return top_rows(changes.dropDuplicates(list(MESSAGE_ID)), self.key, newest_first, self.length, "feed_pos")
 
 
 class Sittings(LiveView):
@@ -56,7 +59,7 @@ class Sittings(LiveView):
     key = ("session_id", "slot")
     longest_pause = 30 * MINUTE
 
-    def start(self, source: Log, pace: Pace = Pace()) -> StreamingQuery:
+    def start(self, source: Log, pace: Pace = STEADY_PACE) -> StreamingQuery:
         """Keep the sittings current."""
         events = self._events(source, pace, "session_id", "party_risk")
         slots = events.groupBy("session_id", bucket_start(F.col("ts"), self.longest_pause).alias("slot")).agg(

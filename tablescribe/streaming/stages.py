@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablescribe.models.base import RowModel
 from tablescribe.sources.logs import Log, Start
 from tablescribe.sources.stores import EventStores
-from tablescribe.streaming.enrichment import LIVE_PACE, start_enrichment
-from tablescribe.streaming.running import Pace, wait_for
+from tablescribe.streaming.enrichment import LIVE_PACE, Enrichment
+from tablescribe.streaming.running import BATCH_ROWS, Pace, wait_for
 from tablescribe.streaming.store_loader import start_store_loader
 from tablescribe.vocabulary import DEFAULT_STORE
 
@@ -23,19 +22,18 @@ class Stages:
 
     spark: SparkSession
     raw: Log
+    enrichment: Enrichment
     enriched: Log
     stores: EventStores
-    model: RowModel
     progress: str
     store_name: str = DEFAULT_STORE
     start_at: Start = "latest"
-    clock: Column | None = None
 
     def start(self, pace: Pace = LIVE_PACE) -> list[StreamingQuery]:
         """Start all stages side by side."""
         return [*self.start_enrichment(pace), *self.start_loader(pace)]
 
-    def catch_up(self, batch_rows: int) -> None:
+    def catch_up(self, batch_rows: int = BATCH_ROWS) -> None:
         """Carry everything that is in the raw log through to the store, then stop."""
         pace = Pace(refresh=None, batch_rows=batch_rows)
         wait_for(self.start_enrichment(pace))
@@ -44,12 +42,10 @@ class Stages:
     def start_enrichment(self, pace: Pace) -> list[StreamingQuery]:
         """Start only the stage from the raw log to the enriched log."""
         progress = f"{self.progress}/enrichment"
-        return start_enrichment(
-            self.spark, self.raw, self.enriched, self.model, progress, start=self.start_at, pace=pace, clock=self.clock
-        )
+        return self.enrichment.start(self.spark, self.raw, self.enriched, progress, start=self.start_at, pace=pace)
 
     def start_loader(self, pace: Pace) -> list[StreamingQuery]:
-        """Start only the stage from the enriched log to the store. It calls no model, so it has no cap."""
+        """Start only the stage from the enriched log to the store. It calls no model, so its batches are large."""
         progress = f"{self.progress}/store"
         return start_store_loader(
             self.spark, self.enriched, self.stores, progress, store_name=self.store_name, pace=Pace(pace.refresh)

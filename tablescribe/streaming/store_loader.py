@@ -10,7 +10,7 @@ from tablescribe.operators.events import as_documents, decode_enriched, utteranc
 from tablescribe.sources.logs import Log
 from tablescribe.sources.stores import EventStores
 from tablescribe.sources.versioned import BatchId
-from tablescribe.streaming.running import Pace, first_deliveries, for_each_batch, start_quarantine
+from tablescribe.streaming.running import STEADY_PACE, Pace, first_deliveries, for_each_batch, start_quarantine
 from tablescribe.vocabulary import DEFAULT_STORE, EVENT_FIELDS
 
 # The console shows no more of a batch than a reader can follow.
@@ -27,7 +27,7 @@ def start_store_loader(
     quarantine: str | None = None,
     each_utterance_once: bool = False,
     echo: bool = False,
-    pace: Pace = Pace(),
+    pace: Pace = STEADY_PACE,
 ) -> list[StreamingQuery]:
     """Append the log's events to a store, from the first offset or from the saved position.
 
@@ -37,16 +37,10 @@ def start_store_loader(
     """
 
     def store(batch: DataFrame, batch_id: BatchId) -> None:
-        # Reading a batch twice would run its stateful steps twice.
-        if each_utterance_once or echo:
-            batch.persist()
-        try:
-            new = _first_occurrences(batch) if each_utterance_once else batch
-            stores.append(as_documents(new, store_name), batch_id)
-            if echo:
-                new.select("ts", *EVENT_FIELDS).show(_ECHOED_ROWS, truncate=False, vertical=True)
-        finally:
-            batch.unpersist()
+        new = _first_occurrences(batch) if each_utterance_once else batch
+        stored = stores.append(as_documents(new, store_name), batch_id)
+        if echo:
+            stored.read().select("ts", *EVENT_FIELDS).show(_ECHOED_ROWS, truncate=False, vertical=True)
 
     deliveries = source.stream(spark, progress, "earliest", pace.batch_rows)
     events = decode_enriched(deliveries).drop("headers")
@@ -55,8 +49,8 @@ def start_store_loader(
     else:
         writer = for_each_batch(first_deliveries(events, source.repeats), store)
     return [
-        pace.start(writer, f"{progress}/events"),
-        start_quarantine(deliveries, quarantine or f"{progress}/rejected", f"{progress}/quarantine", pace),
+        pace.start(spark, writer, f"{progress}/events"),
+        start_quarantine(deliveries, progress, pace, quarantine),
     ]
 
 
@@ -64,16 +58,17 @@ def _with_debuts(events: DataFrame) -> DataFrame:
     """The events, and a marker row for each utterance that this batch is the first to hold.
 
     ``dropDuplicates`` would keep any copy within a batch, not the one with the lowest offset. This
-    aggregate does, combines copies before the shuffle, and keeps no text in its state.
+    aggregate combines copies before the shuffle, and keeps no text in its state.
     """
     keyed = events.withColumn("utterance", utterance_digest())
-    seen = keyed.withColumn("batch_time", F.current_timestamp()).groupBy("utterance").agg(
-        F.min("msg_offset").alias("msg_offset"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_debut"),
-    )
-    return keyed.unionByName(seen.where("is_debut"), allowMissingColumns=True)
+    sightings = keyed.withColumn("batch_time", F.current_timestamp()).groupBy("utterance")
+    debuts = sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_debut")).where("is_debut")
+    return keyed.unionByName(debuts, allowMissingColumns=True)
 
 
 def _first_occurrences(batch: DataFrame) -> DataFrame:
-    events, debuts = batch.where(F.col("is_debut").isNull()), batch.where("is_debut")
-    return events.join(debuts, ["utterance", "msg_offset"], "left_semi").dropDuplicates(["utterance"])
+    """The event with the lowest offset of each utterance that has a marker. Markers have no offset."""
+    firsts = batch.groupBy("utterance").agg(
+        F.min_by(F.struct("*"), "msg_offset").alias("event"), F.bool_or("is_debut").alias("is_debut")
+    )
+    return firsts.where("is_debut").select("event.*")

@@ -6,23 +6,43 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tablescribe.session import build_session
+from tablescribe.operators.ordered import SLICE_ROWS_SETTING
+from tablescribe.session import build_session, overridden
+from tests import samples
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # No result may depend on the session's zone, so the tests run in one with summer time.
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.driver.memory": "3g",
+        # On a few rows the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_root() -> str:
-    """The folder that holds the sample archives sf0.001, sf0.01 and sf0.1."""
-    return os.environ["TEST_DATA_DIR"]
+def sample_archive() -> str:
+    """A month of play, from the folder of sample archives named in ``TEST_DATA_DIR``."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_archive(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small archive in which nearly every row is odd in some way."""
+    return samples.write_archive(spark, tmp_path_factory.mktemp("odd"), samples.odd_tables())
+
+
+@pytest.fixture
+def tiny_slices(spark: SparkSession) -> Iterator[None]:
+    """Treat groups of a few rows as large, so that they are cut like the largest on a cluster."""
+    with overridden(spark, {SLICE_ROWS_SETTING: "8"}):
+        yield

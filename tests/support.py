@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tablescribe.schemas import TABLES
 
@@ -38,26 +39,24 @@ def rows_of(frame: DataFrame, *columns: str | Column) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def table(spark: SparkSession, schema: str, rows: list[tuple] | list[dict]) -> DataFrame:
+    """A frame of the given rows. Columns that a dict leaves out are null."""
+    declared = StructType.fromDDL(schema)
+    records = [row if isinstance(row, dict) else dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
 def evaluate(spark: SparkSession, expression: Column, values: list[Any], kind: str = "string") -> list[Any]:
     """The value of ``expression`` for each of ``values``, which it sees as the column ``x``."""
-    rows = spark.createDataFrame([(value,) for value in values], f"x {kind}").coalesce(1)
+    rows = table(spark, f"x {kind}", [(value,) for value in values]).coalesce(1)
     return [_plain(value) for value in rows.select(expression.alias("y")).toArrow()["y"].to_pylist()]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, Any]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
