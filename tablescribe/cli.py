@@ -145,7 +145,8 @@ def load(spark: SparkSession, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run the enrichment and the store loader together."""
     raw, stores = _log(args.source, segment_rows=args.batch_rows), EventStores(spark, args.stores)
-    stages = Stages(spark, raw, _enrichment(spark, args), _log(args.sink), stores, args.progress, args.store, args.start)
+    enrichment = _enrichment(spark, args)
+    stages = Stages(spark, raw, enrichment, _log(args.sink), stores, args.progress, args.store, args.start)
     if args.once:
         stages.catch_up(args.batch_rows)
     else:

@@ -32,7 +32,9 @@ def hint_themes(events: DataFrame, themes: int = 12, language: str = "italian")
     advice = events.where((strip(hint) != "") & ~is_fallback(hint))
     untelling = F.concat(F.lit(StopWordsRemover.loadDefaultStopWords(language)), words(F.col("character")))
     telling = F.array_sort(F.array_except(words(F.regexp_replace(hint, "[0-9]+", " ")), untelling))
-    counts = advice.groupBy("campaign", "dm_hint").agg(F.count("*").alias("hints"), F.max("character").alias("character"))
+    counts = advice.groupBy("campaign", "dm_hint").agg(
+        F.count("*").alias("hints"), F.max("character").alias("character")
+    )
     hints = staged(counts.select("campaign", "dm_hint", "hints", telling.alias("words")), "hints")
 
     themed, names = _assign_themes(hints, themes)

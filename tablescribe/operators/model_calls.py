@@ -75,8 +75,8 @@ def model_cost(responses: DataFrame, deliveries: DataFrame, prices: DataFrame) -
         return F.sum(F.col(name) - F.when(F.col("came_first"), first).otherwise(0)).alias(f"repeat_{name}")
 
     def cents(prefix: str) -> Column:
-        spent = (F.col(f"{prefix}{side}_tokens").cast("double") * F.col(f"{side}_cents") for side in ("input", "output"))
-        return sum(spent) / _TOKENS_PER_PRICE
+        spent = F.expr(f"double({prefix}input_tokens) * input_cents + double({prefix}output_tokens) * output_cents")
+        return spent / _TOKENS_PER_PRICE
 
     totals = charged.groupBy("campaign", "model_name").agg(
         *(F.sum(name).alias(name) for name in ("calls", *tokens)),

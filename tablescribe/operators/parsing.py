@@ -29,4 +29,5 @@ def parse_annotation(rows: DataFrame, reply: str, fields: Sequence[str] = ANNOTA
     """Add ``annotation``: ``keep`` and the given fields, null if the ``reply`` holds no single object."""
     extracted = rows.withColumn("_extracted", extract_json(reply))
     parsed = extracted.withColumn(RECORD, annotation_record("_extracted", fields))
-    return with_computed(parsed, "annotation", typed_annotation(RECORD, "_extracted", fields)).drop(RECORD, "_extracted")
+    typed = with_computed(parsed, "annotation", typed_annotation(RECORD, "_extracted", fields))
+    return typed.drop(RECORD, "_extracted")

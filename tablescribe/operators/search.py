@@ -43,7 +43,8 @@ def search_ranked(
         raise ValueError("The searches hold no words.")
     text, length = F.concat_ws(" ", *fields), F.size("words")
     holders = [F.count_if(F.array_contains("words", term)) for term in terms]
-    total, mean_length, *counts = events.select(words(text).alias("words")).agg(F.count("*"), F.avg(length), *holders).first()
+    statistics = events.select(words(text).alias("words")).agg(F.count("*"), F.avg(length), *holders)
+    total, mean_length, *counts = statistics.first()
     rarity = {term: math.log(1 + (total - n + 0.5) / (n + 0.5)) for term, n in zip(terms, counts)}
     damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * length / (mean_length or 1))
 

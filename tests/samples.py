@@ -12,7 +12,8 @@ from typing import Any
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
-from tablescribe.schemas import TABLES
+from tablescribe.schemas import ENVELOPE, TABLES
+from tablescribe.sources.logs import FileLog
 from tablescribe.vocabulary import DEFAULT_CAMPAIGN, DEFAULT_SESSION, FALLBACK_HINT, ROLL_TYPES
 from tests.support import table
 
@@ -46,14 +47,14 @@ _TEXTS = [
     "tiro 3",
     "faccio 20 in furtività",
     "faccio 120 danni",
-    " una TRAPPOLA col veleno\t",
+    "\u00a0una TRAPPOLA col veleno\t",
     "l'ultima fuga dal ponte crollato, 9",
     'dice "fermi"\\ e\nva 🎲',
-    "furtività 1234567890",
+    "furtivita\u0300 1234567890",
     "eco 8 " * 60,
     "ok",
     " ok ",
-    "​",
+    "\u200b",
     " ",
     "",
     None,
@@ -89,6 +90,11 @@ def said(offset: int, text: str, session_id: str | None = "a", partition: int =
     return delivery(offset, {"t": str(offset), "text": text, "session_id": session_id, "campaign": "c"}, partition)
 
 
+def send(spark: SparkSession, log: FileLog, deliveries: list[Row]) -> None:
+    """Add deliveries to a log with the offsets that they have."""
+    log.deliver(spark, log.prepare(table(spark, ENVELOPE, deliveries), len(deliveries)))
+
+
 def body(reply: Any, **more: Any) -> str:
     """A response body whose first content block holds ``reply``."""
     return json.dumps({"content": [{"type": "text", "text": reply}], **more})
@@ -180,7 +186,7 @@ def _file_settings(random: Random, number: int) -> Row:
 
 
 def _line(random: Random, number: int) -> Row:
-    text = random.choice(["", " "]) + _json_text(random, _utterance(random))
+    text = random.choice(["", "\u00a0"]) + _json_text(random, _utterance(random))
     return {"file_id": random.choice([0] * 4 + list(range(8))), "line_no": number, "line_text": text}
 
 
@@ -201,7 +207,7 @@ def _enriched_delivery(random: Random, number: int) -> Row:
 
 def _call(random: Random, number: int, message: Row) -> Row:
     reply = _json_text(random, {"is_game_event": random.choice(_FLAGS)} | _annotation(random))
-    reply = random.choice([reply, reply, f" ```json\n{reply}\n``` ", f"Ecco: {reply}. Buon gioco!"])
+    reply = random.choice([reply, reply, f"\u00a0```json\n{reply}\n``` ", f"Ecco: {reply}. Buon gioco!"])
     counts = [400] * 5 + [-1, 10**9, 10**9 + 1, 1.5, "7", None]
     usage = _with_gaps(random, {"input_tokens": random.choice(counts), "output_tokens": random.choice(counts)})
     mixed = json.dumps({"content": [{"text": reply}, 5], "usage": []})

@@ -6,6 +6,7 @@ import math
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
+from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -59,6 +60,13 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def lose_last_commit(progress: Path) -> None:
+    """Leave a query's progress as if it had crashed after writing its last batch's output."""
+    last = max(progress.glob("commits/[0-9]*"), key=lambda path: int(path.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     rows = zip(*([_plain(value) for value in column.to_pylist()] for column in table.columns))
     return sorted(rows, key=lambda row: [_sort_key(value) for value in row])
