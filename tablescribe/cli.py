@@ -33,7 +33,7 @@ from tablescribe.sources import transcripts
 from tablescribe.sources.logs import FileLog, KafkaLog, Log, Repeats, Start
 from tablescribe.sources.stores import EventStores
 from tablescribe.sources.tables import read_table
-from tablescribe.streaming.alerts import start_alerts
+from tablescribe.streaming.alerts import HighRiskAlerts
 from tablescribe.streaming.enrichment import LIVE_PACE, Enrichment
 from tablescribe.streaming.panels import BoundedHistogram, FallbackRate, LivePanels
 from tablescribe.streaming.running import Pace, wait_for
@@ -49,6 +49,7 @@ _VIEWS = {
     "fallback-rate": FallbackRate,
     "session-feed": SessionFeed,
     "sittings": Sittings,
+    "alerts": HighRiskAlerts,
 }
 
 
@@ -165,12 +166,6 @@ def show(spark: SparkSession, args: Namespace) -> None:
     _present(_VIEWS[args.view](spark, args.location).read(), args)
 
 
-@_command("--source --location --progress --forget-hours --refresh --once")
-def alert(spark: SparkSession, args: Namespace) -> None:
-    """Write an alert whenever a party has been in high danger for three events running."""
-    wait_for([start_alerts(spark, _log(args.source), args.location, args.progress, _pace(args), args.forget_hours)])
-
-
 @_command("--stores --pattern --now --minutes --bucket-seconds --output --rows")
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Show the total, risk pie, stacked bars and feed of a time range."""

@@ -6,16 +6,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from tablescribe.schemas import extended
 
-# The column in which a model's ``prepare`` leaves whatever it needs to answer a row.
-ATTACHMENT = "attachment"
-
 ANSWER_TYPE = "struct<model_name: string, http_status: int, reply: string, error: string>"
 ARROW_ANSWER = pa.struct(
     {"model_name": pa.string(), "http_status": pa.int32(), "reply": pa.string(), "error": pa.string()}
@@ -34,7 +31,6 @@ class Question(NamedTuple):
 
     text: str
     context: Sequence[Utterance]
-    attachment: Any = None
 
 
 class Answer(NamedTuple):
@@ -52,8 +48,12 @@ Responder = Callable[[Question], Answer]
 class Model(ABC):
     """Answers a table of questions. A failure is an answer too, and never stops the job."""
 
+    def narrowed_to(self, deliveries: DataFrame) -> Model:
+        """The model for one micro-batch, if it can save work by knowing what it will be asked about."""
+        return self
+
     def prepare(self, utterances: DataFrame) -> DataFrame:
-        """Add an ``attachment`` column, if the model needs more than text and context."""
+        """Add whatever the model needs beside text and context."""
         return utterances
 
     def keeps(self) -> Column | None:
@@ -69,7 +69,7 @@ class Model(ABC):
 
 
 class RowModel(Model):
-    """A model that can also answer one question at a time, as streams and feedback need."""
+    """A model that answers one question at a time, in Python."""
 
     # How many calls one task keeps in flight when the questions are independent.
     concurrency = 1
@@ -85,8 +85,9 @@ class RowModel(Model):
             with ThreadPoolExecutor(concurrency) as pool:
                 each = pool.map if concurrency > 1 else map
                 for batch in batches:
-                    contexts = ([Utterance(**said) for said in row] for row in batch["context"].to_pylist())
-                    asked = map(Question, batch["text"].to_pylist(), contexts, attachments(batch))
+                    heard = batch["context"].to_pylist()
+                    contexts = ([Utterance(said["t"], said["text"]) for said in earlier] for earlier in heard)
+                    asked = map(Question, batch["text"].to_pylist(), contexts)
                     yield batch.append_column("answer", pa.array(list(each(respond, asked)), ARROW_ANSWER))
 
         return questions.mapInArrow(answer_all, extended(questions.schema, f"answer {ANSWER_TYPE}"))
@@ -109,8 +110,3 @@ class FunctionModel(RowModel):
                 return Answer(name, error=type(failure).__name__)
 
         return respond
-
-
-def attachments(batch: pa.RecordBatch) -> list[Any]:
-    """Each row's attachment, None if the model made none."""
-    return batch[ATTACHMENT].to_pylist() if ATTACHMENT in batch.schema.names else [None] * batch.num_rows

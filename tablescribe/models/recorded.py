@@ -2,46 +2,38 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescribe.functions.annotation import call_error, is_kept, verdict
-from tablescribe.models.base import ANSWER_TYPE, ATTACHMENT, Answer, Question, Responder, RowModel
+from tablescribe.models.base import ANSWER_TYPE, Answer, Model
 from tablescribe.operators.parsing import with_reply
-from tablescribe.session import staged
 from tablescribe.vocabulary import MESSAGE_ID
 
 
-class RecordedModel(RowModel):
+@dataclass(frozen=True, eq=False)
+class RecordedModel(Model):
     """Answers each message as its latest call in ``responses`` did, or with the error ``no_call``."""
 
-    def __init__(self, responses: DataFrame) -> None:
-        error = call_error(F.col("http_status"), F.col("reply"))
-        answer = F.struct("model_name", "http_status", "reply", error).cast(ANSWER_TYPE)
-        self._answers = _from_latest_call(responses, ATTACHMENT, answer)
+    responses: DataFrame
+
+    def narrowed_to(self, deliveries: DataFrame) -> RecordedModel:
+        first, last = deliveries.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        return RecordedModel(self.responses.where(F.col("msg_offset").between(first, last)))
 
     def prepare(self, utterances: DataFrame) -> DataFrame:
-        # Both sides of a batch are already sorted by message, so merging them costs nothing more.
-        answers = self._written_answers if utterances.isStreaming else self._answers.hint("merge")
-        no_call = F.struct(*map(F.lit, Answer(error="no_call"))).cast(ANSWER_TYPE)
-        joined = utterances.join(answers, list(MESSAGE_ID), "left")
-        return joined.withColumn(ATTACHMENT, F.coalesce(ATTACHMENT, no_call))
+        error = call_error(F.col("http_status"), F.col("reply"))
+        answer = F.struct("model_name", "http_status", "reply", error).cast(ANSWER_TYPE)
+        return _with_latest(utterances, self.responses, "answer", answer)
 
     def keeps(self) -> Column:
-        return is_kept(verdict(f"{ATTACHMENT}.reply"))
+        return is_kept(verdict("answer.reply"))
 
     def ask(self, questions: DataFrame) -> DataFrame:
-        return questions.withColumn("answer", F.col(ATTACHMENT))
-
-    def responder(self) -> Responder:
-        return _attached_answer
-
-    @cached_property
-    def _written_answers(self) -> DataFrame:
-        """Every micro-batch reads the static side anew, so for a stream it is worked out beforehand."""
-        return staged(self._answers, "answers")
+        no_call = F.struct(*map(F.lit, Answer(error="no_call"))).cast(ANSWER_TYPE)
+        return questions.withColumn("answer", F.coalesce("answer", no_call))
 
 
 def with_verdicts(messages: DataFrame, responses: DataFrame) -> DataFrame:
@@ -49,14 +41,11 @@ def with_verdicts(messages: DataFrame, responses: DataFrame) -> DataFrame:
 
     Replies are read before the shuffle, which then moves one boolean per call.
     """
-    verdicts = _from_latest_call(responses, "keep", verdict("reply"))
-    return messages.join(verdicts.hint("merge"), list(MESSAGE_ID), "left")
+    return _with_latest(messages, responses, "keep", verdict("reply"))
 
 
-def _from_latest_call(responses: DataFrame, name: str, value: Column) -> DataFrame:
+def _with_latest(messages: DataFrame, responses: DataFrame, name: str, value: Column) -> DataFrame:
     calls = with_reply(responses).withColumn(name, value)
-    return calls.groupBy(*MESSAGE_ID).agg(F.max_by(name, "call_id").alias(name))
-
-
-def _attached_answer(question: Question) -> Answer:
-    return Answer(**question.attachment)
+    latest = calls.groupBy(*MESSAGE_ID).agg(F.max_by(name, "call_id").alias(name))
+    # Both sides are already gathered by message, so a merge needs no further shuffle.
+    return messages.join(latest.hint("merge"), list(MESSAGE_ID), "left")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescribe.operators.ordered import Slices
@@ -16,14 +17,19 @@ ContextKind = Literal["accepted", "seen"]
 CONTEXT_TYPE = "array<struct<t: string, text: string>>"
 
 
-def accepted_context(utterances: DataFrame, sessions: Slices, kept: Column, size: int = CONTEXT_SIZE) -> DataFrame:
-    """Add ``context``: the session's last ``size`` earlier ``kept`` utterances, oldest first."""
-    return sessions.recent(utterances, "context", F.when(kept, F.struct("t", "text")), size)
+def accepted_context(
+    utterances: DataFrame, sessions: Slices, size: int = CONTEXT_SIZE, also: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``context``: the session's last ``size`` earlier utterances that are ``kept``, oldest first.
+
+    Each has its ``t`` and ``text``, and the columns named in ``also``.
+    """
+    return sessions.recent(utterances, "context", F.when(F.col("kept"), F.struct("t", "text", *also)), size)
 
 
 def seen_context(utterances: DataFrame, sessions: Slices, size: int = CONTEXT_SIZE) -> DataFrame:
     """Add ``context``: the ``size`` utterances directly before. It waits for no verdict."""
-    return accepted_context(utterances, sessions, F.lit(True), size)
+    return sessions.recent(utterances, "context", F.struct("t", "text"), size)
 
 
 def no_context(utterances: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescribe.functions.annotation import fallback_annotation, outcome_status
 from tablescribe.functions.instants import ingest_stamp
-from tablescribe.models.base import ATTACHMENT, Model, RowModel
+from tablescribe.models.base import Model, RowModel
 from tablescribe.operators.context import ContextKind, accepted_context, no_context
 from tablescribe.operators.feedback import ask_in_turn
 from tablescribe.operators.messages import distinct_messages, sessions_of
@@ -21,7 +22,7 @@ from tablescribe.vocabulary import ANNOTATION_FIELDS, CONTEXT_SIZE
 
 def infer(utterances: DataFrame, model: Model) -> DataFrame:
     """Add ``answer``: what the model says about each utterance on its own."""
-    return model.ask(no_context(model.prepare(utterances))).drop("context", ATTACHMENT)
+    return model.ask(no_context(model.prepare(utterances))).drop("context")
 
 
 def infer_in_context(
@@ -31,28 +32,31 @@ def infer_in_context(
     context: ContextKind = "accepted",
     size: int = CONTEXT_SIZE,
 ) -> DataFrame:
-    """Add ``context`` and ``answer`` to rows with ``t`` and ``text``, calling once per row.
+    """Add ``context``, ``answer`` and ``kept`` to rows with ``t`` and ``text``, calling once per row.
 
     All calls are independent with the ``seen`` context, and with a model that knows its verdicts
     beforehand. Otherwise each session's calls take turns.
     """
-    prepared, kept = model.prepare(utterances), known_verdicts(model, context)
-    if kept is None:
-        return ask_in_turn(prepared, model, sessions, size).drop(ATTACHMENT)
-    in_context = accepted_context(with_computed(prepared, "_kept", kept), sessions, F.col("_kept"), size)
-    return model.ask(in_context).drop("_kept", ATTACHMENT)
-
-
-def known_verdicts(model: Model, context: ContextKind) -> Column | None:
-    """Whether a prepared utterance enters later contexts; None if only asking in turn can tell."""
-    if context == "seen":
-        return F.lit(True)
-    if context != "accepted":
+    prepared = model.prepare(utterances)
+    if takes_turns(model, context):
+        return ask_in_turn(prepared, model, sessions, size)
+    return model.ask(accepted_context(with_kept(prepared, model, context), sessions, size))
+
+
+def takes_turns(model: Model, context: ContextKind) -> bool:
+    """Whether a context is known only once the model has answered the questions before it."""
+    if context not in get_args(ContextKind):
         raise ValueError(f"{context!r} is no kind of context.")
-    kept = model.keeps()
-    if kept is None and not isinstance(model, RowModel):
+    if context == "seen" or model.keeps() is not None:
+        return False
+    if not isinstance(model, RowModel):
         raise TypeError("The accepted context needs a model that foresees its verdicts or answers in turn.")
-    return kept
+    return True
+
+
+def with_kept(prepared: DataFrame, model: Model, context: ContextKind) -> DataFrame:
+    """Add ``kept``: whether an utterance enters later contexts, where that takes no turns."""
+    return with_computed(prepared, "kept", F.lit(True) if context == "seen" else model.keeps())
 
 
 def apply_fallback(answered: DataFrame) -> DataFrame:

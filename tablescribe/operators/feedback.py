@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescribe.models.base import ANSWER_TYPE, ARROW_ANSWER, Answer, Question, RowModel, Utterance, attachments
+from tablescribe.models.base import ANSWER_TYPE, ARROW_ANSWER, Answer, Question, RowModel, Utterance
 from tablescribe.models.replies import lets_through
 from tablescribe.operators.context import CONTEXT_TYPE
 from tablescribe.operators.ordered import Slices
@@ -32,11 +32,11 @@ _ARROW_CONTEXT = pa.list_(pa.struct({"t": pa.string(), "text": pa.string()}))
 
 
 def ask_in_turn(utterances: DataFrame, model: RowModel, sessions: Slices, size: int) -> DataFrame:
-    """Add ``context`` and ``answer`` to prepared utterances, asking about each once and in order."""
+    """Add ``context``, ``answer`` and ``kept`` to prepared utterances, asking about each once and in order."""
     legs = sessions.coarser(_SLICES_PER_LEG)
     rows = utterances.withColumn("_handed_over", F.lit(False))
     run = _relay if legs.cuts else _converse
-    return run(rows, model, legs, size).where(~F.col("_handed_over")).drop("_handed_over", "_kept")
+    return run(rows, model, legs, size).where(~F.col("_handed_over")).drop("_handed_over")
 
 
 def _relay(rows: DataFrame, model: RowModel, legs: Slices, size: int) -> DataFrame:
@@ -50,7 +50,7 @@ def _relay(rows: DataFrame, model: RowModel, legs: Slices, size: int) -> DataFra
         answered = _converse(turns, model, legs, size)
         answered.write.parquet(f"{folder}/leg={leg}")
         done = spark.read.schema(answered.schema).parquet(f"{folder}/leg={leg}")
-        latest = top_rows(done.where(legs.is_cut() & F.col("_kept")), legs.keys, newest_first, size, "_back")
+        latest = top_rows(done.where(legs.is_cut() & F.col("kept")), legs.keys, newest_first, size, "_back")
         handover = latest.select(*rows.columns).withColumn("_handed_over", F.lit(True))
     return spark.read.parquet(folder).drop("leg")
 
@@ -63,21 +63,21 @@ def _converse(rows: DataFrame, model: RowModel, sessions: Slices, size: int) ->
         for batch in batches:
             contexts, answers, verdicts = [], [], []
             columns = (batch[name].to_pylist() for name in ("t", "text", "_handed_over", *keys))
-            for attachment, clock, text, handed_over, *session in zip(attachments(batch), *columns):
+            for clock, text, handed_over, *session in zip(*columns):
                 if session != current:
                     current = session
                     context.clear()
                 contexts.append(list(context))
-                answers.append(Answer() if handed_over else respond(Question(text, contexts[-1], attachment)))
+                answers.append(Answer() if handed_over else respond(Question(text, contexts[-1])))
                 verdicts.append(lets_through(answers[-1].reply))
                 if verdicts[-1]:
                     context.append(Utterance(clock, text))
             yield (
                 batch.append_column("context", pa.array(contexts, _ARROW_CONTEXT))
                 .append_column("answer", pa.array(answers, ARROW_ANSWER))
-                .append_column("_kept", pa.array(verdicts, pa.bool_()))
+                .append_column("kept", pa.array(verdicts, pa.bool_()))
             )
 
     in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *sessions.order)
-    added = f"context {CONTEXT_TYPE}, answer {ANSWER_TYPE}, _kept boolean"
+    added = f"context {CONTEXT_TYPE}, answer {ANSWER_TYPE}, kept boolean"
     return in_order.mapInArrow(take_turns, extended(rows.schema, added))

@@ -114,7 +114,7 @@ class Slices:
         stride = min(_SAMPLES_PER_CUT, slice_rows)
         ceiling = _LOWEST_LONG + _HASH_RANGE * stride // slice_rows - 1
         sample = rows.where(F.xxhash64(*(row_id or (*keys, *order))) <= ceiling)
-        positions = _bounded_collect(sample.select(whole._position(rows)), MAX_CUTS * stride)
+        positions = _bounded_collect(sample.select(whole._position(rows).alias("position")), MAX_CUTS * stride)
         return replace(whole, cuts=_every(stride, sorted(positions)))
 
     @property
@@ -230,11 +230,11 @@ def _without_seeds(rows: DataFrame) -> DataFrame:
 
 def _bounded_collect(sample: DataFrame, most: int) -> list[Position]:
     """Fetch at most ``most`` sampled positions, thinning the sample evenly if it has more."""
-    found = sample.take(most + 1)
+    found = sample.limit(most + 1).toArrow()
     if len(found) > most:
-        sample = staged(sample.toDF("position"), "sample")
-        found = sample.sample(fraction=0.9 * most / sample.count(), seed=0).take(most)
-    return [tuple(row[0]) for row in found]
+        sample = staged(sample, "sample")
+        found = sample.sample(fraction=0.9 * most / sample.count(), seed=0).limit(most).toArrow()
+    return list(map(tuple, found["position"].to_pylist()))
 
 
 def _every(stride: int, positions: Sequence[Position]) -> tuple[Position, ...]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescribe.functions.annotation import is_kept, verdict
+from tablescribe.functions.annotation import is_kept
 from tablescribe.functions.instants import HOUR
 from tablescribe.models.live import LiveModel
 from tablescribe.models.recorded import with_verdicts
@@ -67,7 +67,7 @@ def accepted_context(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = inputs.messages(spark, data_dir, "session_id", "t", "text")
     sessions = sessions_of(messages)
     judged = with_verdicts(messages, inputs.responses(spark, data_dir)).withColumn("kept", is_kept(F.col("keep")))
-    placed = context.accepted_context(sessions.settle(judged), sessions, F.col("kept"))
+    placed = context.accepted_context(sessions.settle(judged), sessions)
     return placed.select("topic_partition", "msg_offset", "session_id", "kept", "context")
 
 
@@ -94,13 +94,7 @@ def feedback_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions = Slices.of(transcripts.tag_session(lines, settings), ["session_id"], LINE_ID, row_id=LINE_ID)
     utterances = transcripts.tag_session(transcripts.utterances(lines), settings).drop("campaign", "t_sec")
     answered = enrichment.infer_in_context(utterances, fresh_opening_model(), sessions)
-    return answered.select(
-        *LINE_ID,
-        "session_id",
-        "text",
-        is_kept(verdict("answer.reply")).alias("accepted"),
-        F.col("context.text").alias("context_texts"),
-    )
+    return answered.selectExpr(*LINE_ID, "session_id", "text", "kept AS accepted", "context.text AS context_texts")
 
 
 def recordings_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

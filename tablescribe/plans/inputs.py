@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tablescribe.models.recorded import RecordedModel, with_verdicts
 from tablescribe.operators.messages import distinct_messages
 from tablescribe.session import scratch_dir
-from tablescribe.sources.logs import Log
+from tablescribe.sources.logs import SEGMENT_ROWS, FileLog
 from tablescribe.sources.replay import Replay
 from tablescribe.sources.stores import EventStores
 from tablescribe.sources.tables import read_table
-from tablescribe.streaming.running import BATCH_ROWS, wait_for
+from tablescribe.streaming.running import Pace, wait_for
 
 
 def recordings(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
@@ -80,13 +80,17 @@ def restored_stores(spark: SparkSession, data_dir: str) -> EventStores:
     return stores
 
 
-def replayed(deliveries: DataFrame, batch_rows: int = BATCH_ROWS) -> Replay:
-    """An archived log, laid out to be delivered again in offset order."""
-    return Replay(deliveries, scratch_dir(deliveries.sparkSession, "log"), batch_rows)
+def replayed(deliveries: DataFrame, largest_segment: int = SEGMENT_ROWS) -> Replay:
+    """An archived log, laid out to be delivered again."""
+    return Replay(deliveries, scratch_dir(deliveries.sparkSession, "log"), largest_segment)
 
 
-def play(deliveries: DataFrame, start_job: Callable[[Log], Iterable[StreamingQuery]], instalments: int = 2) -> None:
-    """Feed an archived log to a streaming job, which stops and restarts between the instalments."""
-    replay = replayed(deliveries)
-    for _ in replay.instalments(instalments):
-        wait_for(start_job(replay.log))
+def play_with_restart(replay: Replay, start_job: Callable[[FileLog], Iterable[StreamingQuery]]) -> None:
+    """Run a streaming job over the first half of a log, then restart it from its progress for the rest."""
+    wait_for(start_job(replay.deliver(0.5)))
+    wait_for(start_job(replay.deliver()))
+
+
+def in_waves(spark: SparkSession) -> Pace:
+    """Catch up in batches of one segment per core, for jobs that keep state for every message of a batch."""
+    return Pace(refresh=None, batch_rows=SEGMENT_ROWS * spark.sparkContext.defaultParallelism)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tablescribe.plans import inputs
 from tablescribe.session import scratch_dir
 from tablescribe.sources.tables import stream_table
-from tablescribe.streaming.alerts import read_alerts, start_alerts
+from tablescribe.streaming.alerts import HighRiskAlerts
 from tablescribe.streaming.overdue import OverdueMessages
 from tablescribe.streaming.panels import BoundedHistogram, FallbackRate, LivePanels
 from tablescribe.streaming.running import CATCH_UP
 from tablescribe.streaming.sessions import SessionFeed, Sittings
 
-_EventView = LivePanels | BoundedHistogram | FallbackRate | SessionFeed | Sittings
+_EventView = LivePanels | BoundedHistogram | FallbackRate | SessionFeed | Sittings | HighRiskAlerts
 
 
 def live_panels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,21 +43,20 @@ def live_sittings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert as soon as a party has been in high danger for three events running."""
-    alerts, progress = scratch_dir(spark, "alerts"), scratch_dir(spark, "progress")
-    deliveries = inputs.enriched_log(spark, data_dir, spread=False)
-    inputs.play(deliveries, lambda log: [start_alerts(spark, log, alerts, progress, CATCH_UP)])
-    return read_alerts(spark, alerts)
+    return _follow(spark, data_dir, HighRiskAlerts, CATCH_UP)
 
 
 def live_overdue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the raw stream with the stream of calls, and list what went unanswered for 30 seconds."""
     view = OverdueMessages(spark, scratch_dir(spark, "view"))
     calls = stream_table(spark, data_dir, "model_responses")
-    inputs.play(inputs.raw_log(spark, data_dir, spread=False), lambda log: [view.start(log, calls, CATCH_UP)])
+    replay = inputs.replayed(inputs.raw_log(spark, data_dir, spread=False))
+    inputs.play_with_restart(replay, lambda log: [view.start(log, calls, CATCH_UP)])
     return view.read()
 
 
-def _follow(spark: SparkSession, data_dir: str, kind: type[_EventView]) -> DataFrame:
+def _follow(spark: SparkSession, data_dir: str, kind: type[_EventView], pace: Pace | None = None) -> DataFrame:
     view = kind(spark, scratch_dir(spark, "view"))
-    inputs.play(inputs.enriched_log(spark, data_dir, spread=False), lambda log: [view.start(log, CATCH_UP)])
+    replay = inputs.replayed(inputs.enriched_log(spark, data_dir, spread=False))
+    inputs.play_with_restart(replay, lambda log: [view.start(log, pace or inputs.in_waves(spark))])
     return view.read()

@@ -1,14 +1,10 @@
-"""The streaming jobs, fed from the archived logs.
-
-Most are stopped halfway and restarted from their saved progress, as they would be in service. Each
-result is read back from what the job wrote.
-"""
+"""The streaming jobs, fed from the archived logs. Each result is read back from what the job wrote."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +16,11 @@ from tablescribe.operators.events import decode_enriched
 from tablescribe.operators.messages import decode_messages
 from tablescribe.plans import inputs
 from tablescribe.session import scratch_dir
-from tablescribe.sources.logs import FileLog, Log, Repeats, Start
-from tablescribe.sources.versioned import BatchId, VersionedTable
+from tablescribe.sources.logs import SEGMENT_ROWS, FileLog, Log, Repeats, Start
 from tablescribe.streaming.enrichment import LIVE_PACE, Enrichment, published_events
-from tablescribe.streaming.running import CATCH_UP, Pace, first_deliveries, for_each_batch, wait_for
+from tablescribe.streaming.feedback import LARGEST_BATCH
+from tablescribe.streaming.intake import Intake
+from tablescribe.streaming.running import CATCH_UP, Pace, wait_for
 from tablescribe.streaming.stages import Stages
 from tablescribe.streaming.store_loader import start_store_loader
 from tablescribe.vocabulary import EVENT_FIELDS, UTTERANCE_ID
@@ -33,59 +30,54 @@ SUBSCRIBED_AT = datetime(2026, 3, 14, 20, 30, tzinfo=UTC)
 
 def read_raw_stream(spark: SparkSession, data_dir: str, since: datetime = SUBSCRIBED_AT) -> DataFrame:
     """Subscribe to the raw log at an instant, and list each utterance that arrives from then on."""
-    return _received(inputs.raw_log(spark, data_dir, spread=False), decode_messages, since, instalments=1)
+    intake = Intake(spark, scratch_dir(spark, "intake"))
+    wait_for([intake.start(_raw_backlog(spark, data_dir), CATCH_UP, since)])
+    return decode_messages(intake.read())
 
 
 def read_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the enriched log from its start and on from the saved position, and list each event."""
-    events = _received(inputs.enriched_log(spark, data_dir, spread=False), decode_enriched, "earliest", instalments=2)
-    return events.select("msg_offset", *EVENT_FIELDS, "ts")
+    intake = Intake(spark, scratch_dir(spark, "intake"))
+    replay = inputs.replayed(inputs.enriched_log(spark, data_dir, spread=False))
+    inputs.play_with_restart(replay, lambda log: [intake.start(log, CATCH_UP)])
+    return decode_enriched(intake.read()).select("msg_offset", *EVENT_FIELDS, "ts")
 
 
-def enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Annotate the raw stream from the recorded calls, drop table talk, and publish the events."""
-    events = _enriched(spark, data_dir, inputs.recorded_model(spark, data_dir), instalments=1)
-    return events.select("topic_partition", "msg_offset", "status", *EVENT_FIELDS)
+def rate_limit(spark: SparkSession, data_dir: str, waves: int = 5) -> DataFrame:
+    """Drain the raw backlog in capped batches, and show which batch first delivered each message."""
+    deliveries = inputs.raw_log(spark, data_dir, spread=False)
+    cap = max(LIVE_PACE.batch_rows, math.ceil(deliveries.count() / waves))
+    backlog = inputs.replayed(deliveries, min(cap, SEGMENT_ROWS)).deliver()
+    intake = Intake(spark, scratch_dir(spark, "intake"))
+    wait_for([intake.start(backlog, Pace(refresh=None, batch_rows=cap))])
+    return intake.read().select("topic_partition", "msg_offset", "batch_no")
 
 
-def resume_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the enrichment halfway and restart it, showing the context that each event was given."""
-    events = _enriched(spark, data_dir, inputs.recorded_model(spark, data_dir), instalments=2)
-    return events.select("topic_partition", "msg_offset", "session_id", "status", "context_offsets")
+def enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annotate the raw stream from the recorded calls, drop table talk, and publish the events."""
+    return _enriched(spark, data_dir, "earliest").select("topic_partition", "msg_offset", "status", *EVENT_FIELDS)
 
 
 def enrich_new_messages(spark: SparkSession, data_dir: str, since: datetime = SUBSCRIBED_AT) -> DataFrame:
     """Subscribe at an instant, so that the backlog before it reaches neither model nor context."""
-    events = _enriched(spark, data_dir, inputs.recorded_model(spark, data_dir), instalments=1, start=since)
-    context_size = F.size("context_offsets").alias("context_size")
+    events, context_size = _enriched(spark, data_dir, since), F.size("context_offsets").alias("context_size")
     return events.select("topic_partition", "msg_offset", "session_id", "status", context_size)
 
 
+def resume_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the enrichment halfway and restart it, showing the context that each event was given."""
+    events = _enriched_with_restart(spark, data_dir, inputs.recorded_model(spark, data_dir), SEGMENT_ROWS)
+    return events.select("topic_partition", "msg_offset", "session_id", "status", "context_offsets")
+
+
 def stream_feedback_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream with a model whose verdicts depend on the context carried across a restart."""
-    events = _enriched(spark, data_dir, fresh_opening_model(), instalments=2)
+    events = _enriched_with_restart(spark, data_dir, fresh_opening_model(), LARGEST_BATCH // 5)
     return events.select("topic_partition", "msg_offset", "session_id", "raw_text", "context_offsets")
 
 
-def rate_limit(spark: SparkSession, data_dir: str, waves: int = 5) -> DataFrame:
-    """Drain the raw backlog in capped batches, and show which batch first delivered each message."""
-    deliveries, folder = inputs.raw_log(spark, data_dir, spread=False), scratch_dir(spark, "waves")
-    pace = Pace(refresh=None, batch_rows=max(LIVE_PACE.batch_rows, math.ceil(deliveries.count() / waves)))
-    replay = inputs.replayed(deliveries, pace.batch_rows)
-    replay.deliver()
-    intake = VersionedTable(spark, f"{folder}/intake", "topic_partition int, msg_offset bigint, batch_no bigint")
-
-    def record(batch: DataFrame, batch_id: BatchId) -> None:
-        intake.write(batch.withColumn("batch_no", F.lit(batch_id.number)), batch=batch_id)
-
-    capped = replay.log.stream(spark, f"{folder}/progress", batch_rows=pace.batch_rows)
-    writer = for_each_batch(capped.select("topic_partition", "msg_offset"), record)
-    wait_for([pace.start(spark, writer, f"{folder}/progress/intake")])
-    return intake.read().groupBy("topic_partition", "msg_offset").agg(F.min("batch_no").alias("batch_no"))
-
-
 def load_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the enriched log into a store by date, setting each event's place on the time axis."""
+    """Load the enriched log into a store by date, with a restart halfway, setting each event's time."""
     return _loaded(spark, data_dir).select("msg_offset", *EVENT_FIELDS, "ts", "ts_parsed", "event_date")
 
 
@@ -98,11 +90,9 @@ def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_stream_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every streaming stage, from the raw log to daily counts by risk, going by send time."""
     folder = scratch_dir(spark, "stages")
-    replay = inputs.replayed(inputs.raw_log(spark, data_dir, spread=False))
-    replay.deliver()
     stages = Stages(
         spark,
-        raw=replay.log,
+        raw=_raw_backlog(spark, data_dir),
         enrichment=Enrichment(inputs.recorded_model(spark, data_dir), clock=F.col("sent_at")),
         enriched=FileLog(f"{folder}/enriched", Repeats.NEVER),
         stores=inputs.empty_stores(spark),
@@ -113,40 +103,30 @@ def raw_stream_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.daily_risk()
 
 
-def _received(
-    archived: DataFrame, decode: Callable[[DataFrame], DataFrame], start: Start, instalments: int
-) -> DataFrame:
-    spark = archived.sparkSession
-    folder, progress = scratch_dir(spark, "received"), scratch_dir(spark, "progress")
+def _raw_backlog(spark: SparkSession, data_dir: str) -> Log:
+    return inputs.replayed(inputs.raw_log(spark, data_dir, spread=False)).deliver()
 
-    def start_job(source: Log) -> list[StreamingQuery]:
-        messages = decode(source.stream(spark, progress, start, CATCH_UP.batch_rows))
-        return [CATCH_UP.append(first_deliveries(messages, source.repeats), folder, f"{progress}/messages")]
 
-    inputs.play(archived, start_job, instalments)
-    return spark.read.schema(decode(archived).schema).parquet(folder)
+def _enriched(spark: SparkSession, data_dir: str, start: Start) -> DataFrame:
+    sink, progress = FileLog(scratch_dir(spark, "enriched")), scratch_dir(spark, "progress")
+    job = Enrichment(inputs.recorded_model(spark, data_dir))
+    wait_for(job.start(spark, _raw_backlog(spark, data_dir), sink, progress, start=start, pace=CATCH_UP))
+    return published_events(sink.read(spark))
 
 
-def _enriched(
-    spark: SparkSession, data_dir: str, model: Model, instalments: int, start: Start = "earliest"
-) -> DataFrame:
-    folder = scratch_dir(spark, "enrichment")
-    sink = FileLog(f"{folder}/enriched", Repeats.NEVER)
+def _enriched_with_restart(spark: SparkSession, data_dir: str, model: Model, largest_segment: int) -> DataFrame:
+    sink, progress = FileLog(scratch_dir(spark, "enriched")), scratch_dir(spark, "progress")
 
     def start_job(source: Log) -> list[StreamingQuery]:
-        return Enrichment(model).start(spark, source, sink, f"{folder}/progress", start=start, pace=CATCH_UP)
+        return Enrichment(model).start(spark, source, sink, progress, start="earliest", pace=CATCH_UP)
 
-    inputs.play(inputs.raw_log(spark, data_dir, spread=False), start_job, instalments)
+    inputs.play_with_restart(inputs.replayed(inputs.raw_log(spark, data_dir, spread=False), largest_segment), start_job)
     return published_events(sink.read(spark))
 
 
 def _loaded(spark: SparkSession, data_dir: str, each_utterance_once: bool = False) -> DataFrame:
     stores, progress = inputs.empty_stores(spark), scratch_dir(spark, "progress")
-
-    def start_job(source: Log) -> list[StreamingQuery]:
-        return start_store_loader(
-            spark, source, stores, progress, each_utterance_once=each_utterance_once, pace=CATCH_UP
-        )
-
-    inputs.play(inputs.enriched_log(spark, data_dir, spread=False), start_job)
+    options = {"stores": stores, "progress": progress, "each_utterance_once": each_utterance_once, "pace": CATCH_UP}
+    replay = inputs.replayed(inputs.enriched_log(spark, data_dir, spread=False))
+    inputs.play_with_restart(replay, partial(start_store_loader, spark, **options))
     return stores.read()

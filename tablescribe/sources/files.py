@@ -39,9 +39,12 @@ class Files:
         """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(folder))
 
-    def move(self, source: str, target: str, modified_ms: int) -> None:
-        """Give a file a modification time, then its final name."""
-        self._system.setTimes(self._path(source), modified_ms, -1)
+    def touch(self, path: str, modified_ms: int) -> None:
+        """Set a file's modification time."""
+        self._system.setTimes(self._path(path), modified_ms, -1)
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new name."""
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}.")
 

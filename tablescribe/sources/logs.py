@@ -6,29 +6,30 @@ so no job knows which it is reading.
 
 from __future__ import annotations
 
+import json
 import math
 import re
 import time
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from enum import Enum
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tablescribe.schemas import ENVELOPE
 from tablescribe.sources.files import Files
+from tablescribe.sources.versioned import BatchId
 
 # Where a new subscriber begins: at the first message, after the last, or at an instant.
 Start = Literal["earliest", "latest"] | datetime
 
-SEGMENT_ROWS = 125_000
+SEGMENT_ROWS = 1_000_000
 MAX_PARTITIONS = 100_000
 
 # Range partitions come out uneven. With some to spare, each usually fits into one segment.
@@ -66,8 +67,8 @@ class Log(ABC):
         """Append ``msg_key``, ``msg_value`` and ``headers``, keeping each key's messages in ``order``."""
 
     @abstractmethod
-    def sink(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream of envelopes."""
+    def append(self, envelopes: DataFrame, batch: BatchId) -> None:
+        """Append what a stream has made of one micro-batch of another log."""
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,7 @@ class FileLog(Log):
 
     def read(self, spark: SparkSession) -> DataFrame:
         Files(spark, self.folder).make_folder(self.folder)
-        return spark.read.schema(ENVELOPE).parquet(self.folder)
+        return spark.read.schema(ENVELOPE).parquet(self.folder, recursiveFileLookup=True)
 
     def stream(
         self, spark: SparkSession, progress: str, start: Start = "earliest", batch_rows: int | None = None
@@ -97,13 +98,8 @@ class FileLog(Log):
             if batch_rows < self.segment_rows:
                 raise ValueError(f"Segments of {self.segment_rows} rows exceed the cap of {batch_rows}.")
             reader = reader.option("maxFilesPerTrigger", batch_rows // self.segment_rows)
-        deliveries = reader.parquet(self.folder)
-        first_offsets = self._first_offsets(spark, progress, start)
-        if not first_offsets:
-            return deliveries
-        by_partition = F.create_map(*(F.lit(number) for pair in first_offsets for number in pair))
-        first = F.try_element_at(by_partition, F.col("topic_partition"))
-        return deliveries.where(first.isNull() | (F.col("msg_offset") >= first))
+        deliveries = reader.parquet(self.folder, recursiveFileLookup=True)
+        return from_offsets(deliveries, self._first_offsets(spark, progress, start))
 
     def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
         spark = messages.sparkSession
@@ -118,12 +114,14 @@ class FileLog(Log):
         )
         self.deliver(spark, self._write_segments(envelopes))
 
-    def sink(self, messages: DataFrame) -> DataStreamWriter:
-        """Each message keeps the partition and offset it has, and appears exactly once."""
-        envelopes = messages.to(StructType.fromDDL(ENVELOPE))
-        return envelopes.writeStream.format("parquet").options(
-            path=self.folder, maxRecordsPerFile=self.segment_rows
-        )
+    def append(self, envelopes: DataFrame, batch: BatchId) -> None:
+        """Each message keeps its partition and offset. A batch appears all at once and only once.
+
+        Its segments are in no order, so a reader that depends on order must not cap its batches.
+        """
+        files, target = Files(envelopes.sparkSession, self.folder), f"{self.folder}/{batch.query}-{batch.number}"
+        if not files.exists(target):
+            files.move(self._write_hidden(envelopes), target)
 
     def prepare(self, deliveries: DataFrame, count: int) -> list[str]:
         """Lay ``count`` archived deliveries out as segments in offset order, still hidden from readers."""
@@ -140,32 +138,33 @@ class FileLog(Log):
             # Streams take files by modification time, so no two may share a millisecond.
             time.sleep(0.001)
             now_ms = time.time_ns() // 1_000_000
-            files.move(segment, f"{self.folder}/{now_ms}-{uuid.uuid4().hex}.parquet", now_ms)
+            files.touch(segment, now_ms)
+            files.move(segment, f"{self.folder}/{now_ms}-{uuid.uuid4().hex}.parquet")
 
-    def _write_segments(self, ordered: DataFrame) -> list[str]:
+    def _write_hidden(self, envelopes: DataFrame) -> str:
         pending = f"{self.folder}/_pending/{uuid.uuid4().hex}"
-        writer = ordered.to(StructType.fromDDL(ENVELOPE)).write
-        writer.option("maxRecordsPerFile", self.segment_rows).parquet(pending)
+        envelopes.to(StructType.fromDDL(ENVELOPE)).write.option("maxRecordsPerFile", self.segment_rows).parquet(pending)
+        return pending
+
+    def _write_segments(self, ordered: DataFrame) -> list[str]:
+        pending = self._write_hidden(ordered)
         names = Files(ordered.sparkSession, pending).names(pending)
         return [f"{pending}/{name}" for name in sorted(names, key=_task_and_file_number)]
 
-    def _first_offsets(self, spark: SparkSession, progress: str, start: Start) -> list[list[int]]:
-        """Pairs of partition and first offset to read, settled once for each subscriber."""
+    def _first_offsets(self, spark: SparkSession, progress: str, start: Start) -> dict[int, int]:
+        """Where each partition begins for a subscriber, which is settled the first time it asks."""
         files, saved = Files(spark, progress), f"{progress}/start.json"
         if not files.exists(saved):
-            files.create_json(saved, [] if start == "earliest" else self._locate(spark, start))
-        return files.read_json(saved)
+            files.create_json(saved, [] if start == "earliest" else list(self._locate(spark, start).items()))
+        return dict(files.read_json(saved))
 
-    def _locate(self, spark: SparkSession, start: Start) -> list[list[int]]:
+    def _locate(self, spark: SparkSession, start: Start) -> dict[int, int]:
         first = F.max("msg_offset") + 1
         if isinstance(start, datetime):
             first = F.coalesce(F.min(F.when(F.col("sent_at") >= start, F.col("msg_offset"))), first)
         elif start != "latest":
             raise ValueError(f"{start!r} is no starting position.")
-        found = self.read(spark).groupBy("topic_partition").agg(first).take(MAX_PARTITIONS + 1)
-        if len(found) > MAX_PARTITIONS:
-            raise ValueError(f"A log can have at most {MAX_PARTITIONS} partitions.")
-        return [list(row) for row in found]
+        return offset_per_partition(self.read(spark), first)
 
 
 @dataclass(frozen=True)
@@ -190,12 +189,11 @@ class KafkaLog(Log):
 
     def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
         # Kafka keeps order only within one producer, so each key has to leave from one task.
-        ordered = messages.repartition(F.coalesce("msg_key", "msg_value")).sortWithinPartitions(*order)
-        to_kafka(ordered).write.format("kafka").options(**self.writer_options()).save()
+        self._send(messages.repartition(F.coalesce("msg_key", "msg_value")).sortWithinPartitions(*order))
 
-    def sink(self, messages: DataFrame) -> DataStreamWriter:
+    def append(self, envelopes: DataFrame, batch: BatchId) -> None:
         """Kafka gives each message a new offset, and a batch that is tried again appears again."""
-        return to_kafka(messages).writeStream.format("kafka").options(**self.writer_options())
+        self._send(envelopes.repartition("topic_partition").sortWithinPartitions("msg_offset"))
 
     def reader_options(self, start: Start = "earliest", batch_rows: int | None = None) -> dict[str, str]:
         """The connector's options for subscribing."""
@@ -213,6 +211,26 @@ class KafkaLog(Log):
         """The connector's options for publishing."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.topic} | self.options
 
+    def _send(self, ordered: DataFrame) -> None:
+        to_kafka(ordered).write.format("kafka").options(**self.writer_options()).save()
+
+
+def offset_per_partition(deliveries: DataFrame, offset: Column) -> dict[int, int]:
+    """The value of an aggregate ``offset`` in each partition."""
+    found = deliveries.groupBy("topic_partition").agg(offset).take(MAX_PARTITIONS + 1)
+    if len(found) > MAX_PARTITIONS:
+        raise ValueError(f"A log can have at most {MAX_PARTITIONS} partitions.")
+    return dict(found)
+
+
+def from_offsets(deliveries: DataFrame, first_offsets: Mapping[int, int]) -> DataFrame:
+    """The deliveries from their partition's first offset on, and all of a partition that has none."""
+    if not first_offsets:
+        return deliveries
+    by_partition = F.from_json(F.lit(json.dumps(first_offsets)), "map<string, bigint>")
+    first = F.try_element_at(by_partition, F.col("topic_partition").cast("string"))
+    return deliveries.where(F.coalesce(F.col("msg_offset") >= first, F.lit(True)))
+
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """The Kafka connector's rows as envelopes. Of a repeated header the last value holds."""

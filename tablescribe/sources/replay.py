@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
@@ -14,23 +13,18 @@ _FEWEST_SEGMENTS = 5
 
 
 class Replay:
-    """An archive's deliveries, repeats and malformed ones included, waiting to enter ``log``."""
+    """An archive's deliveries, repeats and malformed ones included, waiting to enter ``log`` in offset order."""
 
-    def __init__(self, deliveries: DataFrame, folder: str, batch_rows: int) -> None:
+    def __init__(self, deliveries: DataFrame, folder: str, largest_segment: int = SEGMENT_ROWS) -> None:
         count = deliveries.count()
-        segment_rows = min(SEGMENT_ROWS, batch_rows, max(1, math.ceil(count / _FEWEST_SEGMENTS)))
+        segment_rows = min(largest_segment, math.ceil(count / _FEWEST_SEGMENTS) or 1)
         self.log = FileLog(folder, Repeats.IN_ORDER, segment_rows)
         self._spark = deliveries.sparkSession
         self._waiting = self.log.prepare(deliveries, count)
 
-    def deliver(self, share: float = 1.0) -> None:
+    def deliver(self, share: float = 1.0) -> FileLog:
         """Move the next ``share`` of what is still waiting into the log."""
         due = math.ceil(share * len(self._waiting))
         self.log.deliver(self._spark, self._waiting[:due])
         self._waiting = self._waiting[due:]
-
-    def instalments(self, count: int) -> Iterator[int]:
-        """Deliver everything in ``count`` even parts, pausing after each."""
-        for number in range(count):
-            self.deliver(1 / (count - number))
-            yield number
+        return self.log

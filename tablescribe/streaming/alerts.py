@@ -7,57 +7,58 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tablescribe.operators.events import decode_enriched
+from tablescribe.operators.ordered import Slices
+from tablescribe.session import cached
 from tablescribe.sources.logs import Log
-from tablescribe.streaming.in_order import Fold, Message, fold_in_order
-from tablescribe.streaming.running import STEADY_PACE, Pace
+from tablescribe.sources.versioned import BatchId, VersionedTable
+from tablescribe.streaming.running import STEADY_PACE, Pace, for_each_new_batch
+from tablescribe.streaming.tables import Tails
 from tablescribe.vocabulary import GAME, MESSAGE_ID, RISK_LEVELS
 
-ALERT = """
+_ALERT = """
     msg_offset bigint, campaign string, session_id string, first_offset bigint, ts timestamp,
     character string, dm_hint string
 """
+_RATED = "topic_partition int, campaign string, session_id string, msg_offset bigint, party_risk string"
 
-_FIELDS = (*GAME, "party_risk", "character", "dm_hint")
+# Offsets only order a partition.
+_KEYS = ("topic_partition", *GAME)
 
 
-def high_risk_alerts(events: DataFrame, run_length: int = 3, forget_after: timedelta | None = None) -> DataFrame:
-    """One alert per run of high-risk events in a stream, raised by its ``run_length``-th event.
+class HighRiskAlerts:
+    """One alert per run of high-risk events, raised by its third. Only a low or medium event ends a run."""
 
-    Only a low or medium event ends a run. A game remembers its open run's length and first offset.
-    """
+    run_length = 3
 
-    def watch(rated: list[Message], open_run: tuple) -> tuple[list[Message], tuple]:
-        length, first_offset = open_run
-        alerts = []
-        for event in rated:
-            length = length + 1 if event["party_risk"] == "high" else 0
-            if length == 1:
-                first_offset = event["msg_offset"]
-            if length == run_length:
-                alerts.append(event | {"first_offset": first_offset})
-        return alerts, (length, first_offset)
+    def __init__(self, spark: SparkSession, location: str, forget_after: timedelta | None = None) -> None:
+        self._spark = spark
+        self._progress = f"{location}/progress"
+        self._alerts = VersionedTable(spark, f"{location}/rows", _ALERT)
+        self._tails = Tails(spark, f"{self._progress}/runs", _RATED, _KEYS, self.run_length, forget_after)
 
-    fold = Fold(watch, added="first_offset bigint", memory="length bigint, first_offset bigint", initial=(0, None))
-    rated = events.where(F.col("party_risk").isin(*RISK_LEVELS)).select(*MESSAGE_ID, "ts", *_FIELDS)
-    return fold_in_order(rated, ["topic_partition", *GAME], fold, forget_after).to(StructType.fromDDL(ALERT))
+    def start(self, source: Log, pace: Pace = STEADY_PACE) -> StreamingQuery:
+        """Write each alert once, in the batch that raises it. Open runs survive a restart."""
+        deliveries = source.stream(self._spark, self._progress, "earliest", pace.batch_rows)
+        writer = for_each_new_batch(deliveries, source.repeats, self._progress, self._watch)
+        return pace.start(self._spark, writer, f"{self._progress}/alerts")
 
+    def read(self) -> DataFrame:
+        """The alerts raised so far."""
+        return self._alerts.read()
 
-def start_alerts(
-    spark: SparkSession,
-    source: Log,
-    folder: str,
-    progress: str,
-    pace: Pace = STEADY_PACE,
-    forget_after: timedelta | None = None,
-) -> StreamingQuery:
-    """Append each alert to ``folder`` once, in the batch that raises it. Open runs survive a restart."""
-    events = decode_enriched(source.stream(spark, progress, "earliest", pace.batch_rows), _FIELDS)
-    return pace.append(high_risk_alerts(events, forget_after=forget_after), folder, f"{progress}/alerts")
+    def _watch(self, deliveries: DataFrame, batch: BatchId) -> None:
+        events = decode_enriched(deliveries.drop("headers"), [*GAME, "party_risk", "character", "dm_hint"])
+        with cached(events.where(F.col("party_risk").isin(*RISK_LEVELS)).dropDuplicates(list(MESSAGE_ID))) as rated:
+            games = Slices.of(rated, _KEYS, ["msg_offset"])
+            self._alerts.write(self._raising(self._tails.ahead_of(rated), games).where("NOT carried"), batch=batch)
+            self._tails.extend(rated, batch)
 
-
-def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The alerts raised so far."""
-    return spark.read.schema(ALERT).parquet(folder)
+    def _raising(self, rated: DataFrame, games: Slices) -> DataFrame:
+        """The events at which a run reaches the length, with the run's ``first_offset``."""
+        event = F.struct("msg_offset", (F.col("party_risk") == "high").alias("is_high"))
+        backwards = F.reverse(F.array_append("earlier", event))
+        calm_at = F.array_position(F.array_append(backwards["is_high"], False), False)
+        raising = games.recent(rated, "earlier", event, self.run_length).where(calm_at == self.run_length + 1)
+        return raising.withColumn("first_offset", F.get(backwards, self.run_length - 1)["msg_offset"])

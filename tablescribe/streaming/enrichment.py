@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
-from collections import deque
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablescribe.functions.instants import SECOND
-from tablescribe.models.base import ANSWER_TYPE, ATTACHMENT, Model, Question, Responder, RowModel, Utterance
-from tablescribe.models.replies import lets_through
-from tablescribe.operators.context import CONTEXT_TYPE, ContextKind
-from tablescribe.operators.enrichment import known_verdicts, to_events
+from tablescribe.models.base import Model
+from tablescribe.operators.context import ContextKind, accepted_context
+from tablescribe.operators.enrichment import takes_turns, to_events, with_kept
 from tablescribe.operators.events import decode_enriched, encode_events
-from tablescribe.operators.messages import SESSION, decode_messages
+from tablescribe.operators.messages import SESSION, decode_messages, distinct_messages, sessions_of
+from tablescribe.session import cached
 from tablescribe.sources.logs import Log, Start
-from tablescribe.streaming.in_order import Fold, Message, fold_in_order
-from tablescribe.streaming.running import Pace, start_quarantine
+from tablescribe.sources.versioned import BatchId
+from tablescribe.streaming.feedback import LARGEST_BATCH, ask_in_turn
+from tablescribe.streaming.running import Pace, for_each_batch, for_each_new_batch, start_quarantine
+from tablescribe.streaming.tables import Tails
 from tablescribe.vocabulary import CONTEXT_SIZE
 
 # During play, small batches without a pause bring events out in quick waves and spare the model.
 LIVE_PACE = Pace(refresh=0 * SECOND, batch_rows=10)
 
+_UTTERANCE = "topic_partition int, session_id string, msg_offset bigint, t string, text string, kept boolean"
+
 # Where each event came from, whether it is a fallback, and what context it had.
 _HEADERS = """map(
     'source_partition', string(topic_partition),
@@ -38,9 +42,12 @@ _HEADERS = """map(
 class Enrichment:
     """Annotates each raw message once, drops table talk, and publishes the rest.
 
-    With the ``accepted`` context a session's calls take turns; with ``seen`` they can overlap.
-    Events are stamped with ``clock``, by default the present. A session that is silent for
-    ``forget_after`` loses its context, which keeps the state from growing with every game played.
+    Where contexts can be known before the calls, even one session's work is spread over the
+    cluster. Otherwise each session's calls take turns. The two ways save their context
+    differently, so changing from one to the other needs a new progress folder.
+
+    Events are stamped with ``clock``, by default the present. Context may be dropped once it is
+    ``forget_after`` old, which keeps it from growing with every game ever played.
     """
 
     model: Model
@@ -64,26 +71,32 @@ class Enrichment:
         A first run begins at ``start``, by default after the backlog of earlier games. A later one
         continues from ``progress`` with every session's context.
         """
-        deliveries = source.stream(spark, progress, start, pace.batch_rows)
+        if takes_turns(self.model, self.context):
+            deliveries = source.stream(spark, progress, start, min(pace.batch_rows or LARGEST_BATCH, LARGEST_BATCH))
+            answered = ask_in_turn(decode_messages(deliveries), self.model, self.forget_after)
+            writer = for_each_batch(self._envelopes(answered), sink.append)
+        else:
+            deliveries = source.stream(spark, progress, start, pace.batch_rows)
+            contexts = Tails(spark, f"{progress}/contexts", _UTTERANCE, SESSION, CONTEXT_SIZE, self.forget_after)
+            writer = for_each_new_batch(deliveries, source.repeats, progress, partial(self._enrich, contexts, sink))
         return [
-            pace.start(spark, sink.sink(self.events(deliveries)), f"{progress}/events"),
+            pace.start(spark, writer, f"{progress}/events"),
             start_quarantine(deliveries, progress, pace, quarantine),
         ]
 
-    def events(self, deliveries: DataFrame) -> DataFrame:
-        """A stream of raw deliveries as envelopes of enriched events."""
-        clock = F.current_timestamp() if self.clock is None else self.clock
-        answered = self._answered(decode_messages(deliveries)).withColumn("sent_at", clock)
-        events = to_events(answered, F.col("sent_at"), ["topic_partition", "msg_offset", "sent_at", "context_offsets"])
+    def _enrich(self, contexts: Tails, sink: Log, deliveries: DataFrame, batch: BatchId) -> None:
+        model = self.model.narrowed_to(deliveries)
+        with cached(with_kept(model.prepare(distinct_messages(deliveries)), model, self.context)) as messages:
+            placed = accepted_context(contexts.ahead_of(messages), sessions_of(messages), also=["msg_offset"])
+            questions = placed.where("NOT carried").withColumn("context_offsets", F.col("context.msg_offset"))
+            sink.append(self._envelopes(model.ask(questions)), batch)
+            contexts.extend(messages.where("kept"), batch)
+
+    def _envelopes(self, answered: DataFrame) -> DataFrame:
+        stamped = answered.withColumn("sent_at", F.current_timestamp() if self.clock is None else self.clock)
+        events = to_events(stamped, F.col("sent_at"), ["topic_partition", "msg_offset", "sent_at", "context_offsets"])
         return encode_events(events).withColumn("headers", F.expr(_HEADERS))
 
-    def _answered(self, messages: DataFrame) -> DataFrame:
-        prepared = self.model.prepare(messages)
-        if self.context == "accepted" and isinstance(self.model, RowModel):
-            return fold_in_order(prepared, SESSION, _conversation(self.model.responder()), self.forget_after)
-        judged = prepared.withColumn("kept", known_verdicts(self.model, self.context))
-        return self.model.ask(fold_in_order(judged, SESSION, _conversation(), self.forget_after))
-
 
 def published_events(envelopes: DataFrame) -> DataFrame:
     """What the enrichment published, read back with its source, ``status`` and ``context_offsets``."""
@@ -96,34 +109,3 @@ def published_events(envelopes: DataFrame) -> DataFrame:
             "context_offsets": F.from_json(header["context_offsets"], "array<bigint>"),
         }
     )
-
-
-def _conversation(respond: Responder | None = None) -> Fold:
-    """Carry a session's last kept utterances along.
-
-    With ``respond`` each message gets its ``answer``, which decides whether it is kept. Without,
-    it comes with that decision as ``kept``, and gets its ``context`` for a later call.
-    """
-
-    def take_turns(messages: list[Message], memory: tuple) -> tuple[list[Message], tuple]:
-        kept_offsets, clocks, texts = memory
-        offsets, context = deque(kept_offsets, CONTEXT_SIZE), deque(map(Utterance, clocks, texts), CONTEXT_SIZE)
-        for message in messages:
-            message["context_offsets"] = list(offsets)
-            if respond:
-                message["answer"] = respond(Question(message["text"], list(context), message.pop(ATTACHMENT, None)))
-                is_kept = lets_through(message["answer"].reply)
-            else:
-                message["context"], is_kept = list(context), message["kept"]
-            if is_kept:
-                offsets.append(message["msg_offset"])
-                context.append(Utterance(message["t"], message["text"]))
-        return messages, (list(offsets), [said.t for said in context], [said.text for said in context])
-
-    result = f"answer {ANSWER_TYPE}" if respond else f"context {CONTEXT_TYPE}"
-    return Fold(
-        take_turns,
-        added=f"context_offsets array<bigint>, {result}",
-        memory="offsets array<bigint>, clocks array<string>, texts array<string>",
-        initial=((), (), ()),
-    )

@@ -11,32 +11,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablescribe.operators.events import decode_enriched
 from tablescribe.sources.logs import Log
-from tablescribe.sources.versioned import BatchId, VersionedTable
+from tablescribe.sources.versioned import BatchId
 from tablescribe.streaming.running import Pace, first_deliveries, for_each_batch
+from tablescribe.streaming.tables import FoldedTable
 
 
 class LiveView(ABC):
-    """A view that keeps its rows and its stream's progress below ``location``.
-
-    Each batch appends only the rows that it changed, and a reader folds them into the current
-    state. Every so often the folded rows take the place of the changes, which keeps reads short.
-    """
+    """A view that keeps its rows and progress below ``location``. A batch writes only what it changed."""
 
     schema: ClassVar[str]
     key: ClassVar[tuple[str, ...]]
-    batches_between_folds = 50
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._progress = f"{location}/progress"
-        self._table = VersionedTable(spark, f"{location}/rows", f"{self.schema}, batch_no bigint")
+        self._table = FoldedTable(spark, f"{location}/rows", self.schema, self._fold)
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The view as of the last finished batch."""
 
     def _state(self) -> DataFrame:
-        return self._fold(self._table.read()).drop("batch_no")
+        return self._fold(self._table.changes()).drop("batch_no")
 
     def _fold(self, changes: DataFrame) -> DataFrame:
         """Each key's latest row."""
@@ -48,10 +44,7 @@ class LiveView(ABC):
         return pace.start(self._spark, writer, f"{self._progress}/changes")
 
     def _record(self, changes: DataFrame, batch: BatchId) -> None:
-        self._table.write(changes.withColumn("batch_no", F.lit(batch.number)), batch=batch)
-        folders = self._table.folders()
-        if len(folders) > self.batches_between_folds:
-            self._table.write(self._fold(self._table.read(folders)), replacing=folders)
+        self._table.append(changes, batch)
 
     def _deliveries(self, source: Log, pace: Pace) -> DataFrame:
         return source.stream(self._spark, self._progress, "earliest", pace.batch_rows)

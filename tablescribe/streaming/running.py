@@ -13,12 +13,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tablescribe.functions.instants import SECOND, interval
 from tablescribe.operators.messages import rejected
 from tablescribe.session import overridden
-from tablescribe.sources.logs import Repeats
+from tablescribe.sources.files import Files
+from tablescribe.sources.logs import Repeats, from_offsets, offset_per_partition
 from tablescribe.sources.versioned import BatchId
 from tablescribe.vocabulary import MESSAGE_ID
 
-# The usual cap on a micro-batch, and so on the rows that one session can bring to one task.
-BATCH_ROWS = 1_000_000
+WriteBatch = Callable[[DataFrame, BatchId], None]
 
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
@@ -31,7 +31,7 @@ class Pace:
     """
 
     refresh: timedelta | None = 5 * SECOND
-    batch_rows: int = BATCH_ROWS
+    batch_rows: int | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, progress: str) -> StreamingQuery:
         """Start a query that saves its progress in ``progress``."""
@@ -62,7 +62,7 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-def for_each_batch(rows: DataFrame, write: Callable[[DataFrame, BatchId], None]) -> DataStreamWriter:
+def for_each_batch(rows: DataFrame, write: WriteBatch) -> DataStreamWriter:
     """Hand each micro-batch to ``write``, with an id by which it can recognise a second try."""
 
     def write_batch(batch: DataFrame, number: int) -> None:
@@ -74,8 +74,26 @@ def for_each_batch(rows: DataFrame, write: Callable[[DataFrame, BatchId], None])
     return rows.writeStream.foreachBatch(write_batch)
 
 
+def for_each_new_batch(deliveries: DataFrame, repeats: Repeats, progress: str, write: WriteBatch) -> DataStreamWriter:
+    """Like :func:`for_each_batch`, but without the messages that an earlier batch has delivered.
+
+    A partition arrives in offset order, so all there is to remember is how far each has come.
+    Copies within one batch are left to ``write``.
+    """
+
+    def write_new(batch: DataFrame, batch_id: BatchId) -> None:
+        files, folder = Files(batch.sparkSession, progress), f"{progress}/reached"
+        reached = dict(files.read_json(f"{folder}/{batch_id.number - 1}.json")) if batch_id.number else {}
+        new = from_offsets(batch, reached)
+        write(new, batch_id)
+        reached |= offset_per_partition(new, F.max("msg_offset") + 1)
+        files.create_json(f"{folder}/{batch_id.number}.json", list(reached.items()))
+
+    return for_each_batch(deliveries, write if repeats is Repeats.NEVER else write_new)
+
+
 def first_deliveries(messages: DataFrame, repeats: Repeats) -> DataFrame:
-    """Let each message of a stream through once, remembering no more than the log makes necessary.
+    """Let each message into a streaming aggregate once, remembering no more than the log makes necessary.
 
     Where offsets rise over the whole log they serve as the watermark's clock: anything behind it
     has been delivered before, so the state holds only the latest batches' offsets. An event's own

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablescribe.sources.logs import Log, Start
 from tablescribe.sources.stores import EventStores
 from tablescribe.streaming.enrichment import LIVE_PACE, Enrichment
-from tablescribe.streaming.running import BATCH_ROWS, Pace, wait_for
+from tablescribe.streaming.running import Pace, wait_for
 from tablescribe.streaming.store_loader import start_store_loader
 from tablescribe.vocabulary import DEFAULT_STORE
 
@@ -33,7 +33,7 @@ class Stages:
         """Start all stages side by side."""
         return [*self.start_enrichment(pace), *self.start_loader(pace)]
 
-    def catch_up(self, batch_rows: int = BATCH_ROWS) -> None:
+    def catch_up(self, batch_rows: int | None = None) -> None:
         """Carry everything that is in the raw log through to the store, then stop."""
         pace = Pace(refresh=None, batch_rows=batch_rows)
         wait_for(self.start_enrichment(pace))
@@ -45,7 +45,7 @@ class Stages:
         return self.enrichment.start(self.spark, self.raw, self.enriched, progress, start=self.start_at, pace=pace)
 
     def start_loader(self, pace: Pace) -> list[StreamingQuery]:
-        """Start only the stage from the enriched log to the store. It calls no model, so its batches are large."""
+        """Start only the stage from the enriched log to the store. It calls no model, so it has no cap."""
         progress = f"{self.progress}/store"
         return start_store_loader(
             self.spark, self.enriched, self.stores, progress, store_name=self.store_name, pace=Pace(pace.refresh)

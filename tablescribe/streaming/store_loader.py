@@ -10,8 +10,8 @@ from tablescribe.operators.events import as_documents, decode_enriched, utteranc
 from tablescribe.sources.logs import Log
 from tablescribe.sources.stores import EventStores
 from tablescribe.sources.versioned import BatchId
-from tablescribe.streaming.running import STEADY_PACE, Pace, first_deliveries, for_each_batch, start_quarantine
-from tablescribe.vocabulary import DEFAULT_STORE, EVENT_FIELDS
+from tablescribe.streaming.running import STEADY_PACE, Pace, for_each_batch, for_each_new_batch, start_quarantine
+from tablescribe.vocabulary import DEFAULT_STORE, EVENT_FIELDS, MESSAGE_ID
 
 # The console shows no more of a batch than a reader can follow.
 _ECHOED_ROWS = 100
@@ -36,18 +36,22 @@ def start_store_loader(
     ``quarantine``, by default ``rejected`` in the progress folder.
     """
 
-    def store(batch: DataFrame, batch_id: BatchId) -> None:
-        new = _first_occurrences(batch) if each_utterance_once else batch
-        stored = stores.append(as_documents(new, store_name), batch_id)
+    def store(events: DataFrame, batch: BatchId) -> None:
+        stored = stores.append(as_documents(events, store_name), batch)
         if echo:
             stored.read().select("ts", *EVENT_FIELDS).show(_ECHOED_ROWS, truncate=False, vertical=True)
 
+    def store_messages(new: DataFrame, batch: BatchId) -> None:
+        store(decode_enriched(new).dropDuplicates(list(MESSAGE_ID)), batch)
+
+    def store_utterances(marked: DataFrame, batch: BatchId) -> None:
+        store(_first_occurrences(marked), batch)
+
     deliveries = source.stream(spark, progress, "earliest", pace.batch_rows)
-    events = decode_enriched(deliveries).drop("headers")
     if each_utterance_once:
-        writer = for_each_batch(_with_debuts(events), store).outputMode("update")
+        writer = for_each_batch(_with_debuts(decode_enriched(deliveries)), store_utterances).outputMode("update")
     else:
-        writer = for_each_batch(first_deliveries(events, source.repeats), store)
+        writer = for_each_new_batch(deliveries, source.repeats, progress, store_messages)
     return [
         pace.start(spark, writer, f"{progress}/events"),
         start_quarantine(deliveries, progress, pace, quarantine),

@@ -29,11 +29,11 @@ def recordings(spark, tmp_path):
 def test_speech_reaches_the_dashboard_through_the_streams(spark, run, recordings, tmp_path):
     run("build-transcripts --recordings @recordings --location @transcripts")
     run("publish --transcripts @transcripts --sink @raw --quarantine @rejected --session s")
-    run("run --source @raw --sink @enriched --stores @stores --progress @p1 --model low-roll --start earliest --once")
+    run("run --source @raw --sink @enriched --stores @stores --progress @p --model low-roll --start earliest --once")
     run("dashboard --stores @stores --output @panels")
-    run("alert --source @enriched --location @alerts --progress @p2 --once")
-    run("watch sittings --source @enriched --location @view --once")
-    run("show sittings --location @view --output @sittings")
+    for view in ("alerts", "sittings"):
+        run(f"watch {view} --source @enriched --location @views/{view} --once")
+        run(f"show {view} --location @views/{view} --output @{view}")
 
     pie = spark.read.parquet(f"{tmp_path}/panels").where("panel = 'risk'")
     assert rows_of(pie, "party_risk", "events") == [("high", 3), ("unknown", 1)]

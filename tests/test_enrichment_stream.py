@@ -23,6 +23,8 @@ from tests.echo_model import EchoModel, expected_events
 from tests.samples import delivery, said, send
 from tests.support import assert_same_table, lose_last_commit, rows_of, run_sql, table
 
+both_contexts = pytest.mark.parametrize("context", ["accepted", "seen"])
+
 
 @pytest.fixture
 def raw(tmp_path):
@@ -44,7 +46,7 @@ def run(spark, raw, enriched, tmp_path):
     return run_on
 
 
-@pytest.mark.parametrize("context", ["accepted", "seen"])
+@both_contexts
 def test_batch_borders_restarts_and_repeated_deliveries_change_nothing(spark, run, context):
     random = Random(1)
     texts = ["tiro", "salto", "guasto", "paro", "curo", "fuggo", "miro", "è 🎲"]
@@ -64,9 +66,10 @@ def test_a_model_made_of_columns_gives_on_a_stream_what_it_gives_on_a_table(spar
     assert rows_of(run(job, messages[7:]), *shown) == rows_of(in_batch, *shown)
 
 
-def test_a_batch_that_is_tried_again_publishes_nothing_twice(spark, run, tmp_path):
+@both_contexts
+def test_a_batch_that_is_tried_again_publishes_nothing_twice(spark, run, tmp_path, context):
     messages = [said(n, text) for n, text in enumerate(["tiro", "salto", "paro"])]
-    job = Enrichment(EchoModel(spark))
+    job = Enrichment(EchoModel(spark), context)
     run(job, messages[:2])
     lose_last_commit(tmp_path / "progress/events")
     assert rows_of(run(job, messages[2:]), "msg_offset", "dm_hint") == expected_events(messages)
@@ -84,8 +87,9 @@ def test_events_are_unkeyed_json_and_malformed_messages_are_set_aside(spark, run
     assert rows_of(quarantine, "msg_value", "status") == [(b"{rotto", "malformed")]
 
 
-def test_a_silent_session_is_forgotten_when_asked(spark, run):
-    job = Enrichment(EchoModel(spark), forget_after=timedelta(milliseconds=1))
+@both_contexts
+def test_a_silent_session_is_forgotten_when_asked(spark, run, context):
+    job = Enrichment(EchoModel(spark), context, forget_after=timedelta(milliseconds=1))
     for message in (said(0, "tiro", "a"), said(1, "salto", "b"), said(2, "paro", "a")):
         events = run(job, [message])
     assert rows_of(events, "msg_offset", "context_offsets") == [(0, []), (1, []), (2, [])]

@@ -11,7 +11,8 @@ from tablescribe.plans import live, sql
 from tablescribe.schemas import TABLES
 from tablescribe.sources.logs import FileLog
 from tablescribe.sources.stores import EventStores
-from tablescribe.streaming.alerts import read_alerts, start_alerts
+from tablescribe.streaming import tables
+from tablescribe.streaming.alerts import HighRiskAlerts
 from tablescribe.streaming.overdue import OverdueMessages
 from tablescribe.streaming.panels import BoundedHistogram, LivePanels
 from tablescribe.streaming.running import CATCH_UP, wait_for
@@ -37,9 +38,9 @@ def follow(spark, log):
     return run_on
 
 
-def test_panels_count_each_event_once_over_retries_restarts_and_folds(spark, follow, tmp_path):
+def test_panels_count_each_event_once_over_retries_restarts_and_folds(spark, follow, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_BETWEEN_FOLDS", 1)
     view = LivePanels(spark, f"{tmp_path}/view")
-    view.batches_between_folds = 1
     assert rows_of(view.read(), "panel", "events") == [("total", 0)]
     follow(view, [delivery(0, {"party_risk": "low"}), delivery(1, {})])
     lose_last_commit(tmp_path / "view/progress/changes")
@@ -86,12 +87,13 @@ def test_the_bounded_histogram_misses_no_event_that_was_on_time(spark, sample_ar
     assert on_time <= counted <= every
 
 
-def test_an_open_run_of_danger_survives_a_restart_and_raises_one_alert(spark, log, tmp_path):
+def test_an_open_run_of_danger_survives_a_restart_and_raises_one_alert(spark, follow, tmp_path):
+    view = HighRiskAlerts(spark, f"{tmp_path}/view")
     events = [delivery(n, {"party_risk": risk}) for n, risk in enumerate(["high", "high", "unknown", "high", "high"])]
-    for deliveries, alerts in ((events[:2], []), (events[1:], [(0, 3)])):
-        send(spark, log, deliveries)
-        wait_for([start_alerts(spark, log, f"{tmp_path}/alerts", f"{tmp_path}/progress", CATCH_UP)])
-        assert rows_of(read_alerts(spark, f"{tmp_path}/alerts"), "first_offset", "msg_offset") == alerts
+    for deliveries, alerts in ((events[:2], []), (events[1:4], [(0, 3)]), (events[3:], [(0, 3)])):
+        follow(view, deliveries)
+        assert rows_of(view.read(), "first_offset", "msg_offset") == alerts
+        lose_last_commit(tmp_path / "view/progress/alerts")
 
 
 def test_a_message_is_overdue_until_its_answer_turns_up_whichever_came_first(spark, log, tmp_path):
