@@ -24,7 +24,7 @@ from tablescribe.models.rules import LowRollModel, PoorStreakModel, fresh_openin
 from tablescribe.operators import maintenance, publishing, recordings
 from tablescribe.operators.dashboard import dashboard_snapshot
 from tablescribe.operators.events import decode_enriched
-from tablescribe.operators.messages import rejected
+from tablescribe.operators.messages import set_rejected_aside
 from tablescribe.operators.search import search_events
 from tablescribe.plans.catalogue import all_plans
 from tablescribe.schemas import TABLES
@@ -199,7 +199,7 @@ def reprocess(spark: SparkSession, args: Namespace) -> None:
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Upsert the whole enriched log into the stores, by utterance."""
     deliveries = _log(args.source).read(spark)
-    rejected(deliveries).write.mode("append").parquet(args.quarantine)
+    set_rejected_aside(deliveries, args.quarantine)
     maintenance.merge_into_store(EventStores(spark, args.stores), decode_enriched(deliveries), args.pattern, args.store)
 
 

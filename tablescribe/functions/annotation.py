@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablescribe.functions.strict_json import as_integer, as_string, as_whole_number, has_key, is_falsy, parse_object
+from tablescribe.functions.strict_json import as_integer, as_string, has_key, is_falsy, parse_object, whole_number
 from tablescribe.functions.text import strip
 from tablescribe.vocabulary import ANNOTATION_DEFAULTS, FALLBACK_ACTION_LENGTH, FALLBACK_HINT
 
@@ -68,7 +68,7 @@ def typed_annotation(record: str, extracted: str, fields: Sequence[str]) -> Colu
 
     def value(name: str) -> str:
         if name == "roll":
-            return as_whole_number(f"{record}.roll")
+            return whole_number(record, extracted, name)
         return f"coalesce({record}.{name}, if({has_key(extracted, name)}, NULL, '{ANNOTATION_DEFAULTS[name]}'))"
 
     values = {"keep": _keeps(record)} | {name: value(name) for name in fields}
@@ -116,8 +116,7 @@ def _extracted(reply: str) -> str:
 
 
 def _record(extracted: str, fields: Sequence[str]) -> str:
-    kinds = {name: "variant" if name == "roll" else "string" for name in fields}
-    return parse_object(extracted, {"is_game_event": "variant", **kinds})
+    return parse_object(extracted, {"is_game_event": "variant"} | dict.fromkeys(fields, "string"))
 
 
 def _keeps(record: str) -> str:

@@ -1,11 +1,10 @@
-"""Strict JSON on top of Spark's lenient parser, as fragments of Spark SQL.
+"""Strict JSON on top of Spark's lenient parsers, as fragments of Spark SQL.
 
-``from_json`` stops after the first value, so it accepts ``{"a": 1} and more``. Here the text is
-parsed as the first element of a list whose second is a seal: a random word that no input holds.
-The seal comes out in second place only if the text is exactly one value.
+``from_json`` can be told to refuse single quotes and ``NaN``, but it stops after the first value,
+so it accepts ``{"a": 1} and more``. These functions also check that nothing follows.
 
-Each function maps SQL expressions to a SQL expression. Built from ``Column`` objects, one parse
-would take hundreds of calls from Python to the JVM, and every job parses several times.
+Each maps SQL expressions to a SQL expression. Built from ``Column`` objects, one parse would take
+hundreds of calls from Python to the JVM, and every job parses several times.
 """
 
 from __future__ import annotations
@@ -13,17 +12,19 @@ from __future__ import annotations
 import secrets
 from collections.abc import Mapping
 
-_SEAL = f"seal_{secrets.token_hex(8)}"
-
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
+# A key that no input holds.
+_END_KEY = secrets.token_hex(8)
+
 # The JSON values that count as "no", as Spark prints them.
 _FALSY = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 
 def is_json(text: str) -> str:
     """Whether the text is exactly one JSON value, with nothing but JSON white space around it."""
-    return f"""(get(from_json(concat('[', {text}, ',"{_SEAL}"]'), 'array<string>', {_STRICT}), 1) <=> '{_SEAL}')"""
+    wrapped = f"""concat('{{"value":', {text}, '}}')"""
+    return f"({_is_one_value(text)} AND {_first_value(wrapped, {})}.fault IS NULL)"
 
 
 def parse_object(text: str, fields: Mapping[str, str]) -> str:
@@ -35,12 +36,13 @@ def parse_object(text: str, fields: Mapping[str, str]) -> str:
 
     In a projection Spark parses each text once. In a filter or under a condition it would not.
     """
-    sealed = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}')"""
-    parsed = f"from_json({sealed}, '{_SEAL} array<{_record_type(fields)}>, fault string', {_STRICT})"
-    record, seal = (f"get({parsed}.{_SEAL}, {place})" for place in (0, 1))
-    # Spark reads on after a fault, which may be a mistyped field or broken syntax.
-    is_sound = f"({parsed}.fault IS NULL OR {is_json(text)})"
-    return f"CASE WHEN {seal}.{_SEAL} AND {is_sound} THEN {_unescaped(record, text, fields)} END"
+    parsed = _first_value(text, fields)
+    # Nearly all objects are flat, and then it is enough that the first closing brace ends the text.
+    ends_there = f"octet_length(substring_index({text}, '}}', 1)) + 1 = octet_length({text})"
+    # A fault may be broken syntax, another kind of value, or just one field of the wrong type.
+    is_object_after_all = rf"{text} RLIKE r'^\s*\{{' AND {is_json(text)}"
+    is_object = f"if({parsed}.fault IS NULL, {ends_there} OR {_is_one_value(text)}, {is_object_after_all})"
+    return f"CASE WHEN {parsed} IS NOT NULL AND {is_object} THEN {_unescaped(parsed, text, fields)} END"
 
 
 def has_key(text: str, key: str) -> str:
@@ -63,14 +65,30 @@ def as_integer(variant: str) -> str:
     return f"CASE WHEN schema_of_variant({variant}) = 'BIGINT' THEN try_cast({variant} AS bigint) END"
 
 
-def as_whole_number(variant: str) -> str:
-    """A variant number or string of ASCII digits, truncated to an int; null if neither or too big."""
-    is_numeric = rf"""to_json({variant}) RLIKE r'^("[0-9]+"\z|-?[0-9])'"""
-    return f"CASE WHEN {is_numeric} THEN try_cast(try_cast({variant} AS double) AS int) END"
+def whole_number(record: str, text: str, key: str) -> str:
+    """A string field of the ``record`` parsed from ``text``, truncated to an int.
+
+    It is null unless the field held a number or a string of ASCII digits, within an int's range.
+    """
+    value = f"{record}.{key}"
+    was_number = f"to_json({_first_value(text, {key: 'variant'})}.{key}) RLIKE '^-?[0-9]'"
+    return rf"""CASE WHEN {value} IS NOT NULL AND ({value} RLIKE r'^[0-9]+\z' OR {was_number})
+        THEN try_cast(try_cast({value} AS double) AS int)
+    END"""
+
+
+def _first_value(text: str, fields: Mapping[str, str]) -> str:
+    return f"from_json({text}, '{_record_type(fields)}', {_STRICT})"
+
+
+def _is_one_value(text: str) -> str:
+    """Placed in an object ahead of one more key, only a single value leaves exactly two keys."""
+    keys = f"""json_object_keys(concat('{{"value":', {text}, ',"{_END_KEY}":0}}'))"""
+    return f"{keys} <=> array('value', '{_END_KEY}')"
 
 
 def _record_type(fields: Mapping[str, str]) -> str:
-    members = (f"`{name}`: {kind}" for name, kind in {**fields, _SEAL: "boolean"}.items())
+    members = (f"`{name}`: {kind}" for name, kind in {**fields, "fault": "string"}.items())
     return f"struct<{', '.join(members)}>"
 
 
@@ -79,5 +97,6 @@ def _unescaped(record: str, text: str, fields: Mapping[str, str]) -> str:
     as_variants = {name: "variant" if kind == "string" else kind for name, kind in fields.items()}
     if as_variants == fields:
         return record
-    again = f"cast(from_json({text}, '{_record_type(as_variants)}') AS {_record_type(fields)})"
-    return rf"if(contains(cast({record} AS string), r'\uD8'), {again}, {record})"
+    is_nested = f"(contains({text}, '[') OR octet_length(substring_index({text}, '{{', 2)) < octet_length({text}))"
+    again = f"cast({_first_value(text, as_variants)} AS {_record_type(fields)})"
+    return rf"if({is_nested} AND contains(cast({record} AS string), r'\uD8'), {again}, {record})"

@@ -70,7 +70,7 @@ def predict_party_risk(events: DataFrame, location: str) -> DataFrame:
     mean = F.array(*(F.avg(F.col("evidence")[place]) for place in range(len(classifier.labels))))
     in_session = scored.where(F.col("session_id").isNotNull())
     moments = in_session.groupBy("session_id", "ts").agg(mean.alias("mean"))
-    history = Slices.of(in_session, ["session_id"], ["ts"]).recent(moments, "earlier", F.col("mean"), CONTEXT_SIZE)
+    history = Slices.of(in_session, ["session_id"], ["ts"]).recent(moments, CONTEXT_SIZE, earlier=F.col("mean"))
 
     def fade_in(past: Column, present: Column) -> Column:
         return F.zip_with(past, present, lambda old, new: F.coalesce(old * _LINGERING + new, new))

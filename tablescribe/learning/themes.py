@@ -30,8 +30,9 @@ def hint_themes(events: DataFrame, themes: int = 12, language: str = "italian")
     """
     hint = F.col("dm_hint")
     advice = events.where((strip(hint) != "") & ~is_fallback(hint))
-    untelling = F.concat(F.lit(StopWordsRemover.loadDefaultStopWords(language)), words(F.col("character")))
-    telling = F.array_sort(F.array_except(words(F.regexp_replace(hint, "[0-9]+", " ")), untelling))
+    stop_words = StopWordsRemover.loadDefaultStopWords(language)
+    nameless = F.array_except(words(F.regexp_replace(hint, "[0-9]+", " ")), words(F.col("character")))
+    telling = F.sort_array(F.filter(nameless, lambda word: ~word.isin(stop_words)))
     counts = advice.groupBy("campaign", "dm_hint").agg(
         F.count("*").alias("hints"), F.max("character").alias("character")
     )

@@ -10,10 +10,12 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tablescribe.schemas import extended
 
-ANSWER_TYPE = "struct<model_name: string, http_status: int, reply: string, error: string>"
+ANSWER_COLUMNS = "model_name string, http_status int, reply string, error string"
+ANSWER_TYPE = f"struct<{ANSWER_COLUMNS}>"
 ARROW_ANSWER = pa.struct(
     {"model_name": pa.string(), "http_status": pa.int32(), "reply": pa.string(), "error": pa.string()}
 )
@@ -41,6 +43,10 @@ class Answer(NamedTuple):
     reply: str | None = None
     error: str | None = None
 
+    def column(self) -> Column:
+        """This answer as a constant."""
+        return F.struct(*map(F.lit, self)).cast(ANSWER_TYPE)
+
 
 Responder = Callable[[Question], Answer]
 
@@ -68,6 +74,16 @@ class Model(ABC):
         """Add an ``answer`` to prepared rows with ``text`` and ``context``, calling once per row."""
 
 
+class AbsentModel(Model):
+    """Takes the place of a model that cannot be called, so that every utterance is kept for a later repair."""
+
+    def keeps(self) -> Column:
+        return F.lit(True)
+
+    def ask(self, questions: DataFrame) -> DataFrame:
+        return questions.withColumn("answer", Answer(error="not_configured").column())
+
+
 class RowModel(Model):
     """A model that answers one question at a time, in Python."""
 

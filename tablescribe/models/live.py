@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import json
-import logging
 import os
 import urllib.request
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from http.client import HTTPException
 
 from tablescribe.functions.annotation import HTTP_OK
@@ -57,25 +56,17 @@ class LiveModel(RowModel):
     transport: Transport = post
 
     @classmethod
-    def from_environment(cls, *, required: bool = True, transport: Transport = post) -> LiveModel:
-        """Configure the model from ``TABLESCRIBE_MODEL_*``, and check it before any call is made.
-
-        Unless the model is ``required``, a bad setup is only logged: nothing is then sent, and
-        every question fails with ``not_configured``.
-        """
+    def from_environment(cls, transport: Transport = post) -> LiveModel:
+        """Configure the model from ``TABLESCRIBE_MODEL_*``, and check it before any call is made."""
         model = cls(
             url=os.environ.get(URL_VARIABLE, ""),
             name=os.environ.get(NAME_VARIABLE, DEFAULT_MODEL),
             extra_headers=json.loads(os.environ.get(HEADERS_VARIABLE, "{}")),
             transport=transport,
         )
-        problem = model.setup_problem()
-        if not problem:
-            return model
-        if required:
+        if problem := model.setup_problem():
             raise ModelSetupError(problem)
-        logging.getLogger(__name__).warning("%s Every utterance will be kept as a fallback.", problem)
-        return replace(model, concurrency=1)
+        return model
 
     def setup_problem(self) -> str | None:
         """What keeps this process from calling the model, if anything."""

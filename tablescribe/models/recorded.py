@@ -32,8 +32,7 @@ class RecordedModel(Model):
         return is_kept(verdict("answer.reply"))
 
     def ask(self, questions: DataFrame) -> DataFrame:
-        no_call = F.struct(*map(F.lit, Answer(error="no_call"))).cast(ANSWER_TYPE)
-        return questions.withColumn("answer", F.coalesce("answer", no_call))
+        return questions.withColumn("answer", F.coalesce("answer", Answer(error="no_call").column()))
 
 
 def with_verdicts(messages: DataFrame, responses: DataFrame) -> DataFrame:

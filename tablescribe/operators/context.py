@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescribe.operators.ordered import Slices
@@ -17,19 +16,17 @@ ContextKind = Literal["accepted", "seen"]
 CONTEXT_TYPE = "array<struct<t: string, text: string>>"
 
 
-def accepted_context(
-    utterances: DataFrame, sessions: Slices, size: int = CONTEXT_SIZE, also: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``context``: the session's last ``size`` earlier utterances that are ``kept``, oldest first.
+def accepted_context(utterances: DataFrame, sessions: Slices, size: int = CONTEXT_SIZE) -> DataFrame:
+    """Add ``context``: ``t`` and ``text`` of the last ``size`` earlier utterances that are ``kept``, oldest first."""
+    return sessions.recent(utterances, size, among=F.col("kept"), context=F.struct("t", "text"))
 
-    Each has its ``t`` and ``text``, and the columns named in ``also``.
-    """
-    return sessions.recent(utterances, "context", F.when(F.col("kept"), F.struct("t", "text", *also)), size)
 
+def seen_context(utterances: DataFrame, sessions: Slices, size: int = CONTEXT_SIZE, **also: Column) -> DataFrame:
+    """Add ``context``: the ``size`` utterances directly before. It waits for no verdict.
 
-def seen_context(utterances: DataFrame, sessions: Slices, size: int = CONTEXT_SIZE) -> DataFrame:
-    """Add ``context``: the ``size`` utterances directly before. It waits for no verdict."""
-    return sessions.recent(utterances, "context", F.struct("t", "text"), size)
+    ``also`` names further values to list for the same utterances.
+    """
+    return sessions.recent(utterances, size, context=F.struct("t", "text"), **also)
 
 
 def no_context(utterances: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from tablescribe.operators.feedback import ask_in_turn
 from tablescribe.operators.messages import distinct_messages, sessions_of
 from tablescribe.operators.ordered import Slices
 from tablescribe.operators.parsing import parse_annotation
-from tablescribe.operators.relational import with_computed
 from tablescribe.vocabulary import ANNOTATION_FIELDS, CONTEXT_SIZE
 
 
@@ -40,7 +39,7 @@ def infer_in_context(
     prepared = model.prepare(utterances)
     if takes_turns(model, context):
         return ask_in_turn(prepared, model, sessions, size)
-    return model.ask(accepted_context(with_kept(prepared, model, context), sessions, size))
+    return model.ask(accepted_context(prepared.withColumn("kept", enters_context(model, context)), sessions, size))
 
 
 def takes_turns(model: Model, context: ContextKind) -> bool:
@@ -54,9 +53,9 @@ def takes_turns(model: Model, context: ContextKind) -> bool:
     return True
 
 
-def with_kept(prepared: DataFrame, model: Model, context: ContextKind) -> DataFrame:
-    """Add ``kept``: whether an utterance enters later contexts, where that takes no turns."""
-    return with_computed(prepared, "kept", F.lit(True) if context == "seen" else model.keeps())
+def enters_context(model: Model, context: ContextKind) -> Column:
+    """Whether a prepared utterance enters later contexts, where that takes no turns."""
+    return F.lit(True) if context == "seen" else model.keeps()
 
 
 def apply_fallback(answered: DataFrame) -> DataFrame:

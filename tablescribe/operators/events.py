@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescribe.functions.instants import parse_ingest_ts
-from tablescribe.functions.strict_json import as_whole_number
+from tablescribe.functions.strict_json import whole_number
 from tablescribe.functions.text import encode_json
 from tablescribe.operators.messages import VALUE_TEXT
 from tablescribe.operators.parsing import RECORD, with_record
@@ -31,10 +31,9 @@ def decode_enriched(deliveries: DataFrame, fields: Sequence[str] = EVENT_FIELDS)
     ``@version`` are removed. ``ts`` is the time axis of all charts: the instant in ``ingest_ts``
     if that can be read (``ts_parsed``), else the message's own time.
     """
-    kinds = {name: "variant" if name == "roll" else "string" for name in (*fields, "ingest_ts")}
-    values = {name: f"{RECORD}.{name}" for name in fields} | {"roll": as_whole_number(f"{RECORD}.roll")}
+    values = {name: f"{RECORD}.{name}" for name in fields} | {"roll": whole_number(RECORD, VALUE_TEXT, "roll")}
     return (
-        with_record(deliveries, VALUE_TEXT, kinds)
+        with_record(deliveries, VALUE_TEXT, [*fields, "ingest_ts"])
         .where(f"{RECORD} IS NOT NULL")
         .withColumn("_stamped", parse_ingest_ts(F.col(f"{RECORD}.ingest_ts")))
         .selectExpr(

@@ -10,7 +10,6 @@ executor repeats at most one leg of paid calls.
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescribe.models.base import ANSWER_TYPE, ARROW_ANSWER, Answer, Question, RowModel, Utterance
-from tablescribe.models.replies import lets_through
+from tablescribe.models.conversation import Conversation
 from tablescribe.operators.context import CONTEXT_TYPE
 from tablescribe.operators.ordered import Slices
 from tablescribe.operators.relational import top_rows
@@ -30,6 +29,9 @@ _SLICES_PER_LEG = 5
 
 _ARROW_CONTEXT = pa.list_(pa.struct({"t": pa.string(), "text": pa.string()}))
 
+# The turn of an utterance that an earlier leg has accepted.
+_NOT_ASKED = (Question("", ()), Answer(), True)
+
 
 def ask_in_turn(utterances: DataFrame, model: RowModel, sessions: Slices, size: int) -> DataFrame:
     """Add ``context``, ``answer`` and ``kept`` to prepared utterances, asking about each once and in order."""
@@ -59,19 +61,19 @@ def _converse(rows: DataFrame, model: RowModel, sessions: Slices, size: int) ->
     respond, keys = model.responder(), sessions.keys
 
     def take_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, context = None, deque(maxlen=size)
+        current, conversation = None, None
         for batch in batches:
             contexts, answers, verdicts = [], [], []
             columns = (batch[name].to_pylist() for name in ("t", "text", "_handed_over", *keys))
             for clock, text, handed_over, *session in zip(*columns):
                 if session != current:
-                    current = session
-                    context.clear()
-                contexts.append(list(context))
-                answers.append(Answer() if handed_over else respond(Question(text, contexts[-1])))
-                verdicts.append(lets_through(answers[-1].reply))
-                if verdicts[-1]:
-                    context.append(Utterance(clock, text))
+                    current, conversation = session, Conversation(respond, size)
+                if handed_over:
+                    conversation.context.append(Utterance(clock, text))
+                question, answer, is_kept = _NOT_ASKED if handed_over else conversation.ask(Utterance(clock, text))
+                contexts.append(question.context)
+                answers.append(answer)
+                verdicts.append(is_kept)
             yield (
                 batch.append_column("context", pa.array(contexts, _ARROW_CONTEXT))
                 .append_column("answer", pa.array(answers, ARROW_ANSWER))

@@ -34,7 +34,7 @@ END AS status"""
 
 def decode_messages(deliveries: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS) -> DataFrame:
     """The well-formed deliveries of a table or stream with the given fields, copies included."""
-    decoded = with_record(deliveries, VALUE_TEXT, dict.fromkeys(fields, "string")).where(f"{RECORD} IS NOT NULL")
+    decoded = with_record(deliveries, VALUE_TEXT, fields).where(f"{RECORD} IS NOT NULL")
     return decoded.selectExpr("topic_partition", "msg_offset", "sent_at", *map(_field, fields))
 
 
@@ -45,14 +45,19 @@ def distinct_messages(deliveries: DataFrame, fields: Sequence[str] = MESSAGE_FIE
 
 def rejected(deliveries: DataFrame) -> DataFrame:
     """The deliveries that hold no JSON object, with their original bytes and a ``status`` saying why."""
-    return with_record(deliveries, VALUE_TEXT, {}).where(f"{RECORD} IS NULL").selectExpr("*", _STATUS).drop(RECORD)
+    return with_record(deliveries, VALUE_TEXT, []).where(f"{RECORD} IS NULL").selectExpr("*", _STATUS).drop(RECORD)
+
+
+def set_rejected_aside(deliveries: DataFrame, quarantine: str) -> None:
+    """Append the :func:`rejected` deliveries of a table to the Parquet folder ``quarantine``."""
+    rejected(deliveries).write.mode("append").parquet(quarantine)
 
 
 def decode_events(deliveries: DataFrame) -> DataFrame:
     """Every message with its number of deliveries, its status, and whether its key fits its session."""
     counted = deliveries.groupBy(*MESSAGE_ID, "msg_key", "msg_value").agg(F.count("*").alias("deliveries"))
     key_matches = f"coalesce(msg_key = cast({RECORD}.session_id AS binary), false)"
-    return with_record(counted, VALUE_TEXT, dict.fromkeys(MESSAGE_FIELDS, "string")).selectExpr(
+    return with_record(counted, VALUE_TEXT, MESSAGE_FIELDS).selectExpr(
         "topic_partition",
         "msg_offset",
         "deliveries",

@@ -1,12 +1,13 @@
 """Order-dependent columns over groups of any size.
 
 A plain window sends a whole group to one task, and the default session alone can hold a third of
-all rows. :class:`Slices` cuts every large group into consecutive slices, and runs the window per
+all rows. :class:`Slices` salts every large group by ranges of its order, and runs the window per
 slice. Ahead of each slice go a few seed rows that stand for everything before it: the total so
 far, the last value, the last five utterances. The result is exactly that of the plain window.
 
-Where the cuts lie is decided from a small sample, as in Spark's own range partitioning. The sample
-only balances the tasks: every row is processed, and any cuts give the same result.
+Offsets and ids have gaps and instants can tie, so ranges of a fixed width would bound nothing. The
+cuts are therefore read off a small sample. It only balances the tasks: every row is processed, and
+any cuts give the same result.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from tablescribe.functions.expressions import named
+from tablescribe.functions.expressions import let, named
 from tablescribe.operators.relational import top_rows
 from tablescribe.session import staged
 
@@ -33,12 +34,11 @@ DEFAULT_SLICE_ROWS = 50_000
 MAX_CUTS = 32_768
 _SAMPLES_PER_CUT = 16
 
-_HASH_RANGE = 2**64
-_LOWEST_LONG = -(2**63)
 _HIGHEST_LONG = 2**63 - 1
 
 _SLICE = "_slice"
 _SEED = "_seed"
+_COUNTS = "_counts"
 
 # A row's place among all rows: the hash of its group, then its order values.
 Position = tuple[int, ...]
@@ -49,8 +49,11 @@ class Measure:
     """A window expression that can be resumed from one seed row."""
 
     value: Column
+    # From the value and the row's place, an aggregate that sums a slice up.
     summarise: Callable[[Column, Column], Column]
-    over_earlier: Callable[[Column, WindowSpec], Column]
+    # From the summaries and a window over a group's slices, the seed of each slice.
+    seed: Callable[[Column, WindowSpec], Column]
+    # From the value and a window over a slice with its seed, the result.
     result: Callable[[Column, WindowSpec], Column]
 
 
@@ -59,7 +62,7 @@ def running_total(value: Column) -> Measure:
     return Measure(
         value,
         summarise=lambda column, _: F.sum(column),
-        over_earlier=lambda column, window: F.sum(column).over(_up_to(window, -1)),
+        seed=lambda column, window: F.sum(column).over(_up_to(window, -1)),
         result=lambda column, window: F.sum(column).over(_up_to(window, 0)),
     )
 
@@ -75,7 +78,7 @@ def previous(value: Column) -> Measure:
     def lag(column: Column, window: WindowSpec) -> Column:
         return F.lag(column).over(window)
 
-    return Measure(value, summarise=F.max_by, over_earlier=lag, result=lag)
+    return Measure(value, summarise=F.max_by, seed=lag, result=lag)
 
 
 def highest_before(value: Column) -> Measure:
@@ -84,7 +87,7 @@ def highest_before(value: Column) -> Measure:
     def highest(column: Column, window: WindowSpec) -> Column:
         return F.max(column).over(_up_to(window, -1))
 
-    return Measure(value, summarise=lambda column, _: F.max(column), over_earlier=highest, result=highest)
+    return Measure(value, summarise=lambda column, _: F.max(column), seed=highest, result=highest)
 
 
 @dataclass(frozen=True)
@@ -101,9 +104,7 @@ class Slices:
     cuts: tuple[Position, ...] = ()
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: Sequence[str] = ()
-    ) -> Slices:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: Sequence[str] = ()) -> Slices:
         """Find the large groups of ``rows`` and cut them evenly. This runs one light Spark job.
 
         ``row_id`` names stored columns that identify a row, if the keys are costly to derive. The
@@ -112,10 +113,10 @@ class Slices:
         whole = cls(tuple(keys), tuple(order))
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         stride = min(_SAMPLES_PER_CUT, slice_rows)
-        ceiling = _LOWEST_LONG + _HASH_RANGE * stride // slice_rows - 1
-        sample = rows.where(F.xxhash64(*(row_id or (*keys, *order))) <= ceiling)
-        positions = _bounded_collect(sample.select(whole._position(rows).alias("position")), MAX_CUTS * stride)
-        return replace(whole, cuts=_every(stride, sorted(positions)))
+        lot = F.xxhash64(*(row_id or (*keys, *order)))
+        drawn = rows.where(F.pmod(lot, slice_rows) < stride).select(lot.alias("lot"), whole._position(rows).alias("at"))
+        positions = drawn.orderBy("lot").limit(MAX_CUTS * stride).toArrow()["at"].to_pylist()
+        return replace(whole, cuts=_every(stride, sorted(map(tuple, positions))))
 
     @property
     def most_per_group(self) -> int:
@@ -136,43 +137,50 @@ class Slices:
 
     def number_in_group(self, rows: DataFrame) -> Column:
         """Which of its group's slices a row lies in, from 0."""
-        return self._cuts_before(self._position(rows)) - self._cuts_before(F.array(self._group_hash()))
+        number = self._cuts_before(self._position(rows)) - self._cuts_before(F.array(self._group_hash()))
+        return F.when(self.is_cut(), number).otherwise(0)
 
     def running(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column for each measure. All of them share one shuffle and one sort."""
-        rows = self._sliced(rows).withColumns({name: each.value for name, each in measures.items()})
+        rows = self._sliced(rows, {name: each.value for name, each in measures.items()})
         if self.cuts:
-            rows = self._with_seeds(rows, self._carried_measures(rows, measures))
+            rows = _with_seeds(rows, self._carried_measures(rows, measures))
         window = self._window()
         results = {name: each.result(F.col(name), window) for name, each in measures.items()}
         return _without_seeds(rows.withColumns(results))
 
-    def recent(self, rows: DataFrame, name: str, value: Column, count: int) -> DataFrame:
-        """Add ``name``: the last ``count`` non-null values of earlier rows, oldest first."""
+    def recent(self, rows: DataFrame, count: int, among: Column | None = None, **values: Column) -> DataFrame:
+        """Add a list for each of the non-null ``values``: that of the last ``count`` earlier rows, oldest first.
+
+        With ``among``, only the earlier rows that meet this condition are listed.
+        """
         if count < 1:
             raise ValueError("At least one earlier value must be asked for.")
-        rows = self._sliced(rows).withColumn(name, value)
+        rows = rows.withColumn(_COUNTS, F.lit(True) if among is None else among)
+        rows = self._sliced(rows, {name: F.when(F.col(_COUNTS), value) for name, value in values.items()})
         if self.cuts:
-            rows = self._with_seeds(rows, self._carried_values(rows, name, count))
+            rows = _with_seeds(rows, self._carried_rows(rows, list(values), count))
         window = self._window()
-        lags = [F.expr(f"lag(`{name}`, {back}) IGNORE NULLS").over(window) for back in range(count, 0, -1)]
-        return _without_seeds(rows.withColumn(name, F.array_compact(F.array(*lags))))
+
+        def listed(name: str) -> Column:
+            lags = (F.expr(f"lag(`{name}`, {back}) IGNORE NULLS").over(window) for back in range(count, 0, -1))
+            return F.array_compact(F.array(*lags))
+
+        return _without_seeds(rows.withColumns({name: listed(name) for name in values}))
 
     def _carried_measures(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """One row per slice of a cut group, holding each measure over all earlier slices."""
-        place = F.struct(*self.order)
+        place = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         summaries = {name: each.summarise(F.col(name), place) for name, each in measures.items()}
         by_slice = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        carried = {name: each.over_earlier(F.col(name), by_slice) for name, each in measures.items()}
-        per_slice = rows.where(self.is_cut()).groupBy(*self.keys, _SLICE).agg(*named(summaries))
-        return per_slice.withColumns(carried)
-
-    def _carried_values(self, rows: DataFrame, name: str, count: int) -> DataFrame:
-        """For each slice of a cut group, copies of the last ``count`` rows with a value before it."""
-        valued = rows.where(self.is_cut() & F.col(name).isNotNull())
-        valued = valued.select(*self.keys, *self.order, _SLICE, name)
-        tails = top_rows(valued, [*self.keys, _SLICE], [F.desc(c) for c in self.order], count, "_back")
-        # A value is in reach until the slice in which `count` later ones have come.
+        seeds = {name: each.seed(F.col(name), by_slice) for name, each in measures.items()}
+        return rows.where(self.is_cut()).groupBy(_SLICE, *self.keys).agg(*named(summaries)).withColumns(seeds)
+
+    def _carried_rows(self, rows: DataFrame, values: Sequence[str], count: int) -> DataFrame:
+        """For each slice of a cut group, copies of the last ``count`` rows that count before it."""
+        counted = rows.where(self.is_cut() & F.col(_COUNTS)).select(*self.keys, *self.order, _SLICE, *values)
+        tails = top_rows(counted, [_SLICE, *self.keys], [F.desc(name) for name in self.order], count, "_back")
+        # A row is in reach until the slice in which `count` later ones have come.
         displaced_in = F.lead(_SLICE, count).over(Window.partitionBy(*self.keys).orderBy(*self.order))
         group_end = F.array(self._group_hash(), *(F.lit(_HIGHEST_LONG) for _ in self.order))
         return (
@@ -182,22 +190,20 @@ class Slices:
             .drop("_back", "_until")
         )
 
-    def _with_seeds(self, rows: DataFrame, seeds: DataFrame) -> DataFrame:
-        seeded = rows.unionByName(seeds.withColumn(_SEED, F.lit(True)), allowMissingColumns=True)
-        # A window would accept rows that an earlier join has gathered by key, and leave them so.
-        return seeded.repartition(*self.keys, _SLICE)
-
-    def _sliced(self, rows: DataFrame) -> DataFrame:
+    def _sliced(self, rows: DataFrame, values: dict[str, Column]) -> DataFrame:
+        """Add ``values`` and the row's slice. Slices are numbered through all the cut groups."""
         if not self.keys:
             number = self._cuts_before(self._position(rows))
         elif self.cuts:
             number = F.when(self.is_cut(), self._cuts_before(self._position(rows))).otherwise(0)
         else:
             number = F.lit(0)
-        return rows.withColumns({_SLICE: number, _SEED: F.lit(False)})
+        return rows.withColumns({_SLICE: number, _SEED: F.lit(False), **values})
 
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(F.desc(_SEED), *self.order)
+        # Spark compares the first column fastest, and a hash tells groups apart where a shared prefix cannot.
+        group = (*self.keys, _SLICE)
+        return Window.partitionBy(F.xxhash64(*group), *group).orderBy(F.desc(_SEED), *self.order)
 
     def _group_hash(self) -> Column:
         return F.xxhash64(F.lit(0), *self.keys)
@@ -212,29 +218,29 @@ class Slices:
     def _cuts_before(self, position: Column) -> Column:
         """Count the cuts below a position, by binary search."""
         cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
-        steps = F.lit([2**power for power in range(len(self.cuts).bit_length(), -1, -1)])
+        steps = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length() or 1))])
+
+        def search(sought: Column) -> Column:
+            def advance(found: Column, step: Column) -> Column:
+                return F.when(F.get(cuts, found + step - 1) < sought, found + step).otherwise(found)
 
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, found + step - 1) < position, found + step).otherwise(found)
+            return F.aggregate(steps, F.lit(0), advance)
 
-        return F.aggregate(steps, F.lit(0), advance)
+        return let(position, search)
 
 
 def _up_to(window: WindowSpec, last: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last)
 
 
-def _without_seeds(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(_SEED)).drop(_SLICE, _SEED)
+def _with_seeds(rows: DataFrame, seeds: DataFrame) -> DataFrame:
+    # Were both sides still gathered by key from an earlier join, the window would leave them so.
+    scattered = seeds.withColumn(_SEED, F.lit(True)).repartition(_SLICE)
+    return rows.unionByName(scattered, allowMissingColumns=True)
 
 
-def _bounded_collect(sample: DataFrame, most: int) -> list[Position]:
-    """Fetch at most ``most`` sampled positions, thinning the sample evenly if it has more."""
-    found = sample.limit(most + 1).toArrow()
-    if len(found) > most:
-        sample = staged(sample, "sample")
-        found = sample.sample(fraction=0.9 * most / sample.count(), seed=0).limit(most).toArrow()
-    return list(map(tuple, found["position"].to_pylist()))
+def _without_seeds(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_SEED)).drop(_SLICE, _SEED, _COUNTS)
 
 
 def _every(stride: int, positions: Sequence[Position]) -> tuple[Position, ...]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +15,10 @@ from tablescribe.vocabulary import ANNOTATION_FIELDS
 RECORD = "_record"
 
 
-def with_record(rows: DataFrame, text: str, fields: Mapping[str, str]) -> DataFrame:
-    """Add the given fields as the struct ``RECORD``, null unless ``text`` is exactly one JSON object."""
-    return with_computed(rows, RECORD, F.expr(parse_object(text, fields)))
+def with_record(rows: DataFrame, text: str, fields: Iterable[str]) -> DataFrame:
+    """Add the given text fields as the struct ``RECORD``, null unless ``text`` is exactly one JSON object."""
+    record = F.expr(parse_object("_json", dict.fromkeys(fields, "string")))
+    return with_computed(rows.withColumn("_json", F.expr(text)), RECORD, record).drop("_json")
 
 
 def with_reply(responses: DataFrame) -> DataFrame:

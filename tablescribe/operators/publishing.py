@@ -16,7 +16,7 @@ from tablescribe.operators.recordings import as_sessions, clean_segments, clip_s
 from tablescribe.session import staged
 from tablescribe.sources.logs import Log
 from tablescribe.sources.stores import EventStores
-from tablescribe.vocabulary import DEFAULT_CAMPAIGN, DEFAULT_SESSION, DEFAULT_STORE, MESSAGE_FIELDS
+from tablescribe.vocabulary import DEFAULT_CAMPAIGN, DEFAULT_SESSION, DEFAULT_STORE, LINE_ID, MESSAGE_FIELDS
 
 
 def publish_transcripts(
@@ -37,14 +37,14 @@ def publish_transcripts(
     parsed = staged(parsed, "lines")
     parsed.where(is_malformed).select(*lines.columns).write.mode("append").parquet(quarantine)
     tagged = transcripts.tag_session(transcripts.well_formed(parsed), settings, default_session, default_campaign)
-    sink.publish(transcripts.to_messages(tagged), order=transcripts.LINE_ID)
+    sink.publish(transcripts.to_messages(tagged), order=LINE_ID)
 
 
 def publish_recordings(recordings: DataFrame, sink: Log) -> None:
     """Publish cleaned and clipped recordings straight to the raw log, each as a session of its own."""
     utterances = explode_segments(clip_segments(clean_segments(as_sessions(recordings))))
     lines = utterances.withColumns({"file_id": F.col("recording_id"), "line_no": F.col("seq") + 1})
-    sink.publish(transcripts.to_messages(lines), order=transcripts.LINE_ID)
+    sink.publish(transcripts.to_messages(lines), order=LINE_ID)
 
 
 def publish_events(events: DataFrame, sink: Log) -> None:

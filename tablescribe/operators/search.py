@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablescribe.functions.text import words
 from tablescribe.operators.relational import top_rows, with_computed
+from tablescribe.session import staged
 
 SEARCHED_FIELDS = ("raw_text", "action", "dm_hint")
 
@@ -23,10 +24,10 @@ _LENGTH_WEIGHT = 0.75
 
 def search_events(events: DataFrame, terms: Sequence[str], fields: Sequence[str] = SEARCHED_FIELDS) -> DataFrame:
     """The events that mention any of the terms, with those they mention in ``matched_terms``."""
-    wanted, text = sorted({term.lower() for term in terms}), F.concat_ws(" ", *fields)
-    found = F.array_intersect(F.lit(wanted).cast("array<string>"), words(text))
-    matched = with_computed(events.where(_may_mention(text, wanted)), "matched_terms", F.array_join(found, ","))
-    return matched.where(F.col("matched_terms") != "")
+    wanted = sorted({term.lower() for term in terms if _search_words(term) == [term.lower()]})
+    lowered = events.withColumn("_lowered", F.lower(F.concat_ws(" ", *fields)))
+    found = F.concat_ws(",", *(F.when(_has_word(F.col("_lowered"), term), term) for term in wanted))
+    return with_computed(lowered, "matched_terms", found).where(F.col("matched_terms") != "").drop("_lowered")
 
 
 def search_ranked(
@@ -34,39 +35,45 @@ def search_ranked(
 ) -> DataFrame:
     """The best ``hits`` events for each search, by Okapi BM25.
 
-    One scan reduces the archive to a single row of statistics, and a second scores the events for
-    all searches at once. Only each task's best hits are shuffled.
+    The texts are read once, into a few counts per event. From these come one row of statistics for
+    the archive, and then the scores for all searches. Only each task's best hits are shuffled.
     """
     terms_of = {search: _search_words(search) for search in searches}
     terms = sorted({term for some in terms_of.values() for term in some})
     if not terms:
         raise ValueError("The searches hold no words.")
-    text, length = F.concat_ws(" ", *fields), F.size("words")
-    holders = [F.count_if(F.array_contains("words", term)) for term in terms]
-    statistics = events.select(words(text).alias("words")).agg(F.count("*"), F.avg(length), *holders)
-    total, mean_length, *counts = statistics.first()
-    rarity = {term: math.log(1 + (total - n + 0.5) / (n + 0.5)) for term, n in zip(terms, counts)}
-    damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * length / (mean_length or 1))
+    counts = staged(_term_counts(events, terms, fields), "counts")
+    repeats = {term: F.col(f"term_{place}") for place, term in enumerate(terms)}
+    holders = (F.count_if(repeats[term] > 0) for term in terms)
+    total, mean_length, *held_by = counts.agg(F.count("*"), F.avg("length"), *holders).first()
+    rarity = {term: math.log(1 + (total - n + 0.5) / (n + 0.5)) for term, n in zip(terms, held_by)}
+    damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * F.col("length") / (mean_length or 1))
 
     def weight(term: str) -> Column:
-        repeats = length - F.size(F.array_remove("words", term))
-        return rarity[term] * (_SATURATION + 1) * repeats / (repeats + damping)
+        return rarity[term] * (_SATURATION + 1) * repeats[term] / (repeats[term] + damping)
 
     def scored(search: str) -> Column:
         score = reduce(add, map(weight, terms_of[search]), F.lit(0.0))
         return F.struct(F.lit(search).alias("search_text"), score.alias("score"))
 
-    candidates = events.where(_may_mention(text, terms)).select("doc_id", words(text).alias("words"))
-    scores = candidates.select("doc_id", F.inline(F.array(*map(scored, terms_of)))).where(F.col("score") > 0)
+    scores = counts.select("doc_id", F.inline(F.array(*map(scored, terms_of)))).where(F.col("score") > 0)
     # Ranking by a rounded score keeps floating-point noise from deciding between equal events.
     best = top_rows(scores, ["search_text"], [F.round("score", 9).desc(), "doc_id"], hits, "hit_no")
     return best.select("search_text", "hit_no", "doc_id", "score")
 
 
-def _may_mention(text: Column, terms: Sequence[str]) -> Column:
-    """A quick test that spares most events from being split into words."""
-    lowered = F.array(F.lower(text))
-    return F.exists(lowered, lambda each: reduce(or_, (each.contains(term) for term in terms), F.lit(False)))
+def _term_counts(events: DataFrame, terms: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Each event's ``length`` in words, and how often it holds each term."""
+    length = F.size("words")
+    repeats = (length - F.size(F.array_remove("words", term)) for term in terms)
+    return events.withColumn("words", words(F.concat_ws(" ", *fields))).select(
+        "doc_id", length.alias("length"), *(count.alias(f"term_{place}") for place, count in enumerate(repeats))
+    )
+
+
+def _has_word(lowered: Column, word: str) -> Column:
+    """The quick test comes first, and spares most texts the exact one."""
+    return lowered.contains(word) & F.array_contains(words(lowered), word)
 
 
 def _search_words(search: str) -> list[str]:

@@ -16,9 +16,7 @@ from tablescribe.functions.text import encode_json, strip
 from tablescribe.operators.ordered import Slices, previous, row_number, running_total
 from tablescribe.operators.parsing import RECORD, with_record
 from tablescribe.operators.recordings import DEFAULT_CLIP_END, DEFAULT_CLIP_START
-from tablescribe.vocabulary import DEFAULT_CAMPAIGN, DEFAULT_SESSION, MESSAGE_FIELDS
-
-LINE_ID = ("file_id", "line_no")
+from tablescribe.vocabulary import DEFAULT_CAMPAIGN, DEFAULT_SESSION, LINE_ID, MESSAGE_FIELDS
 
 DEFAULT_SPEED = 8.0
 LONGEST_DELAY_SECONDS = 30.0
@@ -31,7 +29,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     cannot be read. A line that names no ``t`` at all counts as spoken at second zero.
     """
     stripped = lines.withColumn("_line", strip(F.col("line_text"))).where("_line <> ''")
-    parsed = with_record(stripped, "try_validate_utf8(_line)", {"t": "string", "text": "string"})
+    parsed = with_record(stripped, "try_validate_utf8(_line)", ["t", "text"])
     is_object, clock = F.col(RECORD).isNotNull(), F.col(f"{RECORD}.t")
     is_untimed = is_object & clock.isNull() & ~F.expr(has_key("_line", "t"))
     fields = {

@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescribe.functions.annotation import is_kept
 from tablescribe.functions.instants import HOUR
-from tablescribe.models.live import LiveModel
+from tablescribe.models.base import AbsentModel
+from tablescribe.models.live import LiveModel, ModelSetupError
 from tablescribe.models.recorded import with_verdicts
 from tablescribe.models.rules import PoorStreakModel, fresh_opening_model
 from tablescribe.operators import context, enrichment, outcomes, transcripts
 from tablescribe.operators.dashboard import histogram
-from tablescribe.operators.messages import rejected, sessions_of
+from tablescribe.operators.messages import sessions_of, set_rejected_aside
 from tablescribe.operators.ordered import Slices
 from tablescribe.operators.publishing import backfill_recordings
-from tablescribe.operators.transcripts import LINE_ID
 from tablescribe.plans import inputs
 from tablescribe.session import scratch_dir, staged
-from tablescribe.vocabulary import ANNOTATION_FIELDS, MESSAGE_FIELDS
+from tablescribe.vocabulary import ANNOTATION_FIELDS, LINE_ID, MESSAGE_FIELDS
 
 
 def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the whole raw log from the recorded calls, stamping events with their send time."""
     deliveries = inputs.raw_log(spark, data_dir)
-    rejected(deliveries).write.parquet(scratch_dir(spark, "rejected"))
+    set_rejected_aside(deliveries, scratch_dir(spark, "rejected"))
     return enrichment.enrich(deliveries, inputs.recorded_model(spark, data_dir), clock=F.col("sent_at"))
 
 
@@ -34,7 +36,11 @@ def enrich_with_live_model(spark: SparkSession, data_dir: str) -> DataFrame:
     The events are written down at once, as each is a paid call. Where no model is set up, this
     warns, sends nothing and keeps every utterance as a fallback for a later repair.
     """
-    model = LiveModel.from_environment(required=False)
+    try:
+        model = LiveModel.from_environment()
+    except ModelSetupError as problem:
+        logging.getLogger(__name__).warning("%s Every utterance will be kept as a fallback.", problem)
+        model = AbsentModel()
     return staged(enrichment.enrich(inputs.raw_log(spark, data_dir), model, context="seen"), "events")
 
 

@@ -10,7 +10,7 @@ from tablescribe.sources.tables import stream_table
 from tablescribe.streaming.alerts import HighRiskAlerts
 from tablescribe.streaming.overdue import OverdueMessages
 from tablescribe.streaming.panels import BoundedHistogram, FallbackRate, LivePanels
-from tablescribe.streaming.running import CATCH_UP
+from tablescribe.streaming.running import CATCH_UP, Pace
 from tablescribe.streaming.sessions import SessionFeed, Sittings
 
 _EventView = LivePanels | BoundedHistogram | FallbackRate | SessionFeed | Sittings | HighRiskAlerts

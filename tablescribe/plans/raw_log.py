@@ -14,7 +14,7 @@ from tablescribe.session import scratch_dir
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and validate every raw message, setting the rejected ones aside with their bytes."""
     deliveries = inputs.raw_log(spark, data_dir)
-    messages.rejected(deliveries).write.parquet(scratch_dir(spark, "rejected"))
+    messages.set_rejected_aside(deliveries, scratch_dir(spark, "rejected"))
     return messages.decode_events(deliveries)
 
 

@@ -10,12 +10,11 @@ from tablescribe.operators import publishing, recordings, transcripts
 from tablescribe.operators.messages import VALUE_TEXT
 from tablescribe.operators.ordered import Slices, row_number
 from tablescribe.operators.parsing import RECORD, with_record
-from tablescribe.operators.transcripts import LINE_ID
 from tablescribe.plans import inputs
 from tablescribe.session import scratch_dir
 from tablescribe.sources import transcripts as transcript_files
 from tablescribe.sources.logs import FileLog
-from tablescribe.vocabulary import MESSAGE_FIELDS
+from tablescribe.vocabulary import LINE_ID, MESSAGE_FIELDS
 
 
 def explode_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +102,7 @@ def publish_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _published(spark: SparkSession, log: FileLog) -> DataFrame:
     published = log.read(spark).withColumn("msg_key", F.col("msg_key").cast("string"))
     numbered = Slices.of(published, ["msg_key"], ["msg_offset"]).running(published, place=row_number())
-    return with_record(numbered, VALUE_TEXT, dict.fromkeys(MESSAGE_FIELDS, "string")).selectExpr(
+    return with_record(numbered, VALUE_TEXT, MESSAGE_FIELDS).selectExpr(
         *(f"cast(headers.{name} AS bigint) AS {name}" for name in LINE_ID),
         "msg_key",
         "place - 1 AS seq",

@@ -13,7 +13,7 @@ from tablescribe.functions.annotation import is_fallback
 from tablescribe.models.rules import LowRollModel
 from tablescribe.operators import maintenance, publishing
 from tablescribe.operators.events import decode_enriched, encode_events
-from tablescribe.operators.messages import rejected
+from tablescribe.operators.messages import set_rejected_aside
 from tablescribe.plans import inputs
 from tablescribe.session import scratch_dir
 from tablescribe.sources.logs import FileLog
@@ -70,7 +70,7 @@ def reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the enriched log into the stores, and show what became of each row."""
     stores, deliveries = inputs.restored_stores(spark, data_dir), inputs.enriched_log(spark, data_dir)
-    rejected(deliveries).write.parquet(scratch_dir(spark, "rejected"))
+    set_rejected_aside(deliveries, scratch_dir(spark, "rejected"))
     maintenance.merge_into_store(stores, decode_enriched(deliveries))
     return stores.read().select(
         F.when(F.col("last_change").isNull(), F.col("doc_id")).alias("doc_id"),

@@ -8,6 +8,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# By default a file stream overlooks files a week older than the newest, which would lose a backlog.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class Files:
     """File access with the session's Hadoop configuration. Nothing here deletes anything."""

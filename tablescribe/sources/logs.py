@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablescribe.schemas import ENVELOPE
-from tablescribe.sources.files import Files
+from tablescribe.sources.files import ANY_FILE_AGE, Files
 from tablescribe.sources.versioned import BatchId
 
 # Where a new subscriber begins: at the first message, after the last, or at an instant.
@@ -92,8 +92,7 @@ class FileLog(Log):
         self, spark: SparkSession, progress: str, start: Start = "earliest", batch_rows: int | None = None
     ) -> DataFrame:
         Files(spark, self.folder).make_folder(self.folder)
-        # By default Spark overlooks files a week older than the newest, which would lose a backlog.
-        reader = spark.readStream.schema(ENVELOPE).option("maxFileAge", "36500d")
+        reader = spark.readStream.schema(ENVELOPE).options(**ANY_FILE_AGE)
         if batch_rows is not None:
             if batch_rows < self.segment_rows:
                 raise ValueError(f"Segments of {self.segment_rows} rows exceed the cap of {batch_rows}.")

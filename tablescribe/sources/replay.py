@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame
 
 from tablescribe.sources.logs import SEGMENT_ROWS, FileLog, Repeats
 
-# Even a short archive is cut up, so that it can be read in parallel and stopped midway.
-_FEWEST_SEGMENTS = 5
+# Even a short archive is cut up, so that it can be stopped midway and either half keeps all cores busy.
+_SEGMENTS_PER_CORE = 1.6
 
 
 class Replay:
     """An archive's deliveries, repeats and malformed ones included, waiting to enter ``log`` in offset order."""
 
     def __init__(self, deliveries: DataFrame, folder: str, largest_segment: int = SEGMENT_ROWS) -> None:
-        count = deliveries.count()
-        segment_rows = min(largest_segment, math.ceil(count / _FEWEST_SEGMENTS) or 1)
-        self.log = FileLog(folder, Repeats.IN_ORDER, segment_rows)
         self._spark = deliveries.sparkSession
+        count, fewest = deliveries.count(), _SEGMENTS_PER_CORE * self._spark.sparkContext.defaultParallelism
+        self.log = FileLog(folder, Repeats.IN_ORDER, min(largest_segment, math.ceil(count / fewest) or 1))
         self._waiting = self.log.prepare(deliveries, count)
 
     def deliver(self, share: float = 1.0) -> FileLog:

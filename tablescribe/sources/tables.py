@@ -5,11 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablescribe.schemas import TABLES
-from tablescribe.sources.files import Files
+from tablescribe.sources.files import ANY_FILE_AGE, Files
+from tablescribe.vocabulary import LINE_ID, MESSAGE_ID
 
 # Parquet's usual row group size. A scan cannot split a row group between tasks.
 _ROW_GROUP_BYTES = 128 * 2**20
 
+# Messages and their calls are dealt out alike, so that they meet without another shuffle.
+_SPREAD_BY = {
+    "recordings": ("recording_id",),
+    "transcript_lines": LINE_ID,
+    "raw_messages": MESSAGE_ID,
+    "model_responses": MESSAGE_ID,
+    "enriched_messages": ("msg_offset",),
+    "stored_events": ("doc_id",),
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read one table against its declared schema.
@@ -21,11 +32,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     table = spark.read.schema(TABLES[name]).parquet(location)
     cores = spark.sparkContext.defaultParallelism
     if spread and Files(spark, location).is_smaller(location, cores, _ROW_GROUP_BYTES):
-        return table.repartition(cores)
+        return table.repartition(cores, *_SPREAD_BY[name])
     return table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table as a stream of the files it has and gains, in no particular order."""
+    """Read one table as a stream of the files it has and gains, a file per core at a time, in no particular order."""
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", spark.sparkContext.defaultParallelism)
     # A stream takes a pattern or a folder but no plain file, and the table may be either.
-    return spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return reader.options(**ANY_FILE_AGE).parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -80,9 +80,8 @@ class VersionedTable:
         """The rows of some live folders, by default all. Later writes do not change the result."""
         paths = self.paths(folders)
         reader = self._spark.read.format(self._format).schema(self._schema)
-        if paths:
-            reader = reader.option("basePath", self._location)
-        return reader.load(paths).select(*self._schema.names)
+        rows = reader.option("basePath", self._location).load(paths) if paths else reader.load([]).limit(0)
+        return rows.select(*self._schema.names)
 
     def write(self, rows: DataFrame, *, replacing: Collection[str] = (), batch: BatchId | None = None) -> list[str]:
         """Add ``rows`` and retire the folders in ``replacing``, both or neither. Returns the new folders.

@@ -60,5 +60,5 @@ class HighRiskAlerts:
         event = F.struct("msg_offset", (F.col("party_risk") == "high").alias("is_high"))
         backwards = F.reverse(F.array_append("earlier", event))
         calm_at = F.array_position(F.array_append(backwards["is_high"], False), False)
-        raising = games.recent(rated, "earlier", event, self.run_length).where(calm_at == self.run_length + 1)
+        raising = games.recent(rated, self.run_length, earlier=event).where(calm_at == self.run_length + 1)
         return raising.withColumn("first_offset", F.get(backwards, self.run_length - 1)["msg_offset"])

@@ -12,22 +12,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablescribe.functions.instants import SECOND
 from tablescribe.models.base import Model
-from tablescribe.operators.context import ContextKind, accepted_context
-from tablescribe.operators.enrichment import takes_turns, to_events, with_kept
+from tablescribe.operators.context import ContextKind, seen_context
+from tablescribe.operators.enrichment import enters_context, takes_turns, to_events
 from tablescribe.operators.events import decode_enriched, encode_events
 from tablescribe.operators.messages import SESSION, decode_messages, distinct_messages, sessions_of
+from tablescribe.operators.relational import where_computed
 from tablescribe.session import cached
 from tablescribe.sources.logs import Log, Start
 from tablescribe.sources.versioned import BatchId
 from tablescribe.streaming.feedback import LARGEST_BATCH, ask_in_turn
 from tablescribe.streaming.running import Pace, for_each_batch, for_each_new_batch, start_quarantine
 from tablescribe.streaming.tables import Tails
-from tablescribe.vocabulary import CONTEXT_SIZE
+from tablescribe.vocabulary import CONTEXT_SIZE, MESSAGE_ID
 
 # During play, small batches without a pause bring events out in quick waves and spare the model.
 LIVE_PACE = Pace(refresh=0 * SECOND, batch_rows=10)
 
-_UTTERANCE = "topic_partition int, session_id string, msg_offset bigint, t string, text string, kept boolean"
+_UTTERANCE = "topic_partition int, session_id string, msg_offset bigint, t string, text string"
 
 # Where each event came from, whether it is a fallback, and what context it had.
 _HEADERS = """map(
@@ -74,7 +75,7 @@ class Enrichment:
         if takes_turns(self.model, self.context):
             deliveries = source.stream(spark, progress, start, min(pace.batch_rows or LARGEST_BATCH, LARGEST_BATCH))
             answered = ask_in_turn(decode_messages(deliveries), self.model, self.forget_after)
-            writer = for_each_batch(self._envelopes(answered), sink.append)
+            writer = for_each_batch(answered, partial(self._publish, sink))
         else:
             deliveries = source.stream(spark, progress, start, pace.batch_rows)
             contexts = Tails(spark, f"{progress}/contexts", _UTTERANCE, SESSION, CONTEXT_SIZE, self.forget_after)
@@ -86,11 +87,16 @@ class Enrichment:
 
     def _enrich(self, contexts: Tails, sink: Log, deliveries: DataFrame, batch: BatchId) -> None:
         model = self.model.narrowed_to(deliveries)
-        with cached(with_kept(model.prepare(distinct_messages(deliveries)), model, self.context)) as messages:
-            placed = accepted_context(contexts.ahead_of(messages), sessions_of(messages), also=["msg_offset"])
-            questions = placed.where("NOT carried").withColumn("context_offsets", F.col("context.msg_offset"))
-            sink.append(self._envelopes(model.ask(questions)), batch)
-            contexts.extend(messages.where("kept"), batch)
+        prepared = model.prepare(distinct_messages(deliveries))
+        # What is known to be table talk leads to no event and enters no context, so it goes no further.
+        with cached(where_computed(prepared, enters_context(model, self.context))) as messages:
+            heard = seen_context(contexts.ahead_of(messages), sessions_of(messages), context_offsets=F.col("msg_offset"))
+            sink.append(self._envelopes(model.ask(heard.where("NOT carried"))), batch)
+            contexts.extend(messages, batch)
+
+    def _publish(self, sink: Log, answered: DataFrame, batch: BatchId) -> None:
+        # Only the calls have to take turns. Reading the replies is shared out again.
+        sink.append(self._envelopes(answered.repartition(*MESSAGE_ID)), batch)
 
     def _envelopes(self, answered: DataFrame) -> DataFrame:
         stamped = answered.withColumn("sent_at", F.current_timestamp() if self.clock is None else self.clock)

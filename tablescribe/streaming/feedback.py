@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tablescribe.models.base import ANSWER_TYPE, Question, RowModel, Utterance
-from tablescribe.models.replies import lets_through
+from tablescribe.models.base import ANSWER_COLUMNS, Answer, RowModel, Utterance
+from tablescribe.models.conversation import Conversation
 from tablescribe.operators.messages import SESSION
 from tablescribe.schemas import extended
 from tablescribe.vocabulary import CONTEXT_SIZE
 
 # The most that a batch may hold, and so the most that one session can bring to one task.
-LARGEST_BATCH = 250_000
+LARGEST_BATCH = 500_000
 
 _STATE = "last_offset bigint, offsets array<bigint>, clocks array<string>, texts array<string>"
 
@@ -33,6 +33,9 @@ def ask_in_turn(messages: DataFrame, model: RowModel, forget_after: timedelta |
     A session's state is its last kept utterances and the last offset it has seen. A partition
     arrives in offset order, so a message at or below that offset is a repeated delivery.
     """
+    # As a number, the send time passes through pandas untouched by time zones.
+    plain = messages.withColumn("sent_at", F.unix_micros("sent_at"))
+    output = extended(plain.schema, f"{ANSWER_COLUMNS}, context_offsets array<bigint>")
     respond = model.responder()
 
     def take_turns(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -40,27 +43,29 @@ def ask_in_turn(messages: DataFrame, model: RowModel, forget_after: timedelta |
             state.remove()
             return
         last_offset, kept_offsets, clocks, texts = state.get if state.exists else (None, [], [], [])
-        offsets, context = deque(kept_offsets, CONTEXT_SIZE), deque(map(Utterance, clocks, texts), CONTEXT_SIZE)
-        arrived = {message["msg_offset"]: message for chunk in chunks for message in chunk["message"]}
-        new = [arrived[offset] for offset in sorted(arrived) if last_offset is None or offset > last_offset]
-        for message in new:
+        conversation = Conversation(respond, CONTEXT_SIZE, map(Utterance, clocks, texts))
+        offsets, answered = deque(kept_offsets, CONTEXT_SIZE), []
+        for message in _unseen(chunks, last_offset):
             last_offset = message["msg_offset"]
-            message.update(answer=respond(Question(message["text"], list(context))), context_offsets=list(offsets))
-            if lets_through(message["answer"].reply):
+            _, answer, is_kept = conversation.ask(Utterance(message["t"], message["text"]))
+            answered.append((*message.values(), *answer, list(offsets)))
+            if is_kept:
                 offsets.append(last_offset)
-                context.append(Utterance(message["t"], message["text"]))
+        context = conversation.context
         state.update((last_offset, list(offsets), [said.t for said in context], [said.text for said in context]))
         if forget_after:
             state.setTimeoutDuration(forget_after // timedelta(milliseconds=1))
-        yield pd.DataFrame({"message": new}, dtype=object)
+        yield pd.DataFrame(answered, columns=output.names, dtype=object)
 
-    # As a number, the send time passes through pandas untouched by time zones.
-    plain = messages.withColumn("sent_at", F.unix_micros("sent_at"))
-    # Spark converts every column of every group on its own, so two columns cost less than many.
+    # Spark converts every input column of every group on its own, so two columns cost less than many.
     packed = plain.select(F.to_json(F.struct(*SESSION)).alias("session"), F.struct("*").alias("message"))
-    output = extended(plain.schema, f"answer {ANSWER_TYPE}, context_offsets array<bigint>")
     timeout = GroupStateTimeout.ProcessingTimeTimeout if forget_after else GroupStateTimeout.NoTimeout
-    answered = packed.groupBy("session").applyInPandasWithState(
-        take_turns, f"message {output.simpleString()}", _STATE, "append", timeout
-    )
-    return answered.select("message.*").withColumn("sent_at", F.timestamp_micros("sent_at"))
+    answered = packed.groupBy("session").applyInPandasWithState(take_turns, output, _STATE, "append", timeout)
+    restored = {"sent_at": F.timestamp_micros("sent_at"), "answer": F.struct(*Answer._fields)}
+    return answered.withColumns(restored).drop(*Answer._fields)
+
+
+def _unseen(chunks: Iterator[pd.DataFrame], last_offset: int | None) -> list[dict]:
+    """One session's messages of one batch beyond ``last_offset``, each once and in order."""
+    arrived = {message["msg_offset"]: message for chunk in chunks for message in chunk["message"]}
+    return [arrived[offset] for offset in sorted(arrived) if last_offset is None or offset > last_offset]

@@ -34,6 +34,9 @@ ANNOTATION_FIELDS = tuple(ANNOTATION_DEFAULTS)
 EVENT_FIELDS = ("event_time", "session_id", "campaign", "raw_text", *ANNOTATION_FIELDS, "ingest_ts")
 FEED_FIELDS = ("event_time", "character", "action", "party_risk", "dm_hint")
 
+# A line's place among all transcripts.
+LINE_ID = ("file_id", "line_no")
+
 # A message's place in its log. The offset leads because sorts compare the first column fastest.
 MESSAGE_ID = ("msg_offset", "topic_partition")
 

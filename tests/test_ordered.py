@@ -44,7 +44,7 @@ def test_slices_agree_with_a_plain_window(spark, rows, keys, slice_rows):
     assert rows_of(running) == rows_of(rows, "*", *plain, F.max(value).over(earlier))
 
     last_three = F.reverse(F.slice(F.reverse(F.collect_list(value).over(earlier)), 1, 3))
-    assert rows_of(slices.recent(rows, "recent", value, 3)) == rows_of(rows, "*", last_three)
+    assert rows_of(slices.recent(rows, 3, among=value.isNotNull(), recent=value)) == rows_of(rows, "*", last_three)
 
 
 @pytest.mark.parametrize("after_a_join", [False, True])

@@ -72,5 +72,6 @@ def test_null_false_zero_and_empty_count_as_no(spark):
 def test_whole_numbers_come_from_numbers_and_strings_of_digits_only(spark):
     cases = {"17": 17, "17.9": 17, "-3.9": -3, "1e2": 100, '"017"': 17, "2147483647.5": 2**31 - 1}
     cases |= dict.fromkeys(["2147483648", "1e400", '"-3"', '"1.5"', '" 1"', '"1\\n"', '"3d6"', '"٣"', "true", "[1]"])
-    found = evaluate(spark, F.expr(strict_json.as_whole_number(_field("variant"))), [f'{{"a": {v}}}' for v in cases])
+    number = strict_json.whole_number(strict_json.parse_object("x", {"a": "string"}), "x", "a")
+    found = evaluate(spark, F.expr(number), [f'{{"a": {v}}}' for v in cases])
     assert dict(zip(cases, found)) == cases
