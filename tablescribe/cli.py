@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescribe.functions.instants import MINUTE, SECOND
+from tablescribe.jobs import maintenance, publishing
+from tablescribe.jobs.backfill import backfill_recordings, reprocess_log
 from tablescribe.models.base import Model
 from tablescribe.models.live import LiveModel, ModelSetupError
 from tablescribe.models.recorded import RecordedModel
 from tablescribe.models.rules import LowRollModel, PoorStreakModel, fresh_opening_model
-from tablescribe.operators import maintenance, publishing, recordings
+from tablescribe.operators import recordings
 from tablescribe.operators.dashboard import dashboard_snapshot
 from tablescribe.operators.events import decode_enriched
 from tablescribe.operators.messages import set_rejected_aside
@@ -30,7 +32,8 @@ from tablescribe.plans.catalogue import all_plans
 from tablescribe.schemas import TABLES
 from tablescribe.session import build_session
 from tablescribe.sources import transcripts
-from tablescribe.sources.logs import FileLog, KafkaLog, Log, Repeats, Start
+from tablescribe.sources.kafka import KafkaLog
+from tablescribe.sources.logs import FileLog, Log, Repeats, Start
 from tablescribe.sources.stores import EventStores
 from tablescribe.sources.tables import read_table
 from tablescribe.streaming.alerts import HighRiskAlerts
@@ -185,14 +188,14 @@ def search(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Enrich an archive of recordings in one batch, in the place of one store."""
     stores, model = EventStores(spark, args.stores), _model(spark, args.model)
-    publishing.backfill_recordings(_recordings(spark, args), stores, model, args.store, args.context)
+    backfill_recordings(_recordings(spark, args), stores, model, args.store, args.context)
 
 
 @_command("--source --stores --store --model --context")
 def reprocess(spark: SparkSession, args: Namespace) -> None:
     """Enrich the whole raw log again, in the place of one store."""
     stores, model = EventStores(spark, args.stores), _model(spark, args.model)
-    publishing.reprocess(_log(args.source).read(spark), stores, model, args.store, F.col("sent_at"), args.context)
+    reprocess_log(_log(args.source).read(spark), stores, model, args.store, F.col("sent_at"), args.context)
 
 
 @_command("--source --stores --quarantine --pattern --store")

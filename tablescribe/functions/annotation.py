@@ -1,6 +1,7 @@
 """From a model's HTTP response to a typed annotation: body, reply, JSON object, fields.
 
-The functions that parse take the names of their input columns.
+The steps that parse take the names of their input columns, each the result of the step before.
+:mod:`tablescribe.operators.parsing` chains them.
 """
 
 from __future__ import annotations
@@ -17,12 +18,21 @@ from tablescribe.vocabulary import ANNOTATION_DEFAULTS, FALLBACK_ACTION_LENGTH,
 HTTP_OK = 200
 _MAX_TOKENS_PER_CALL = 1_000_000_000
 
+_RESPONSE_FIELDS = {
+    "content": "array<struct<text: variant>>",
+    "usage": "struct<input_tokens: variant, output_tokens: variant>",
+}
 
-def reply_text(http_status: str, body: str) -> Column:
-    """The stripped text of a successful response's first content block, else null."""
-    response = _response(http_status, body, {"content": "array<struct<text: variant>>"})
+
+def response_record(body: str, field: str) -> Column:
+    """A response body's ``content`` or ``usage`` in a struct, null unless the body is one JSON object."""
+    return F.expr(parse_object(body, {field: _RESPONSE_FIELDS[field]}))
+
+
+def reply_text(response: str, body: str) -> Column:
+    """The stripped text of the first content block in a :func:`response_record`, else null."""
     # A list that mixes blocks with other values fits no array type, so it is read a second time.
-    mixed = f"if({response} IS NULL, NULL, try_variant_get(try_parse_json({body}), '$.content[0].text'))"
+    mixed = f"if({response}.fault IS NULL, NULL, try_variant_get(try_parse_json({body}), '$.content[0].text'))"
     return strip(F.expr(as_string(f"coalesce(get({response}.content, 0).text, {mixed})")))
 
 
@@ -35,15 +45,9 @@ def call_error(http_status: Column, reply: Column) -> Column:
     )
 
 
-def reported_usage(http_status: str, body: str) -> Column:
-    """The ``input_tokens`` and ``output_tokens`` that a successful response reports, as variants."""
-    fields = {"usage": "struct<input_tokens: variant, output_tokens: variant>"}
-    return F.expr(f"{_response(http_status, body, fields)}.usage")
-
-
-def billed_tokens(reported: str) -> Column:
-    """A reported number of tokens, 0 unless it is a plausible integer."""
-    count = F.expr(as_integer(reported))
+def billed_tokens(response: str, kind: str) -> Column:
+    """The ``input_tokens`` or ``output_tokens`` in a :func:`response_record`, 0 unless a plausible integer."""
+    count = F.expr(as_integer(f"{response}.usage.{kind}"))
     return F.when(count.between(0, _MAX_TOKENS_PER_CALL), count).otherwise(0)
 
 
@@ -52,12 +56,21 @@ def extract_json(reply: str) -> Column:
 
     A reply that lacks either brace stays as it is.
     """
-    return F.expr(_extracted(reply))
+    return F.expr(rf"""CASE
+        WHEN startswith({reply}, '{{') AND endswith({reply}, '}}') THEN {reply}
+        WHEN contains({reply}, '{{') AND contains({reply}, '}}') THEN regexp_extract({reply}, r'(?s)^[^{{]*+(.*\}})')
+        ELSE {reply}
+    END""")
 
 
 def annotation_record(extracted: str, fields: Sequence[str]) -> Column:
     """The flag and the given fields as the model wrote them, null unless it wrote one JSON object."""
-    return F.expr(_record(extracted, fields))
+    return F.expr(parse_object(extracted, {"is_game_event": "variant"} | dict.fromkeys(fields, "string")))
+
+
+def verdict(record: str) -> Column:
+    """Whether an :func:`annotation_record` stands for play or for table talk, null without a record."""
+    return F.expr(f"CASE WHEN {record} IS NOT NULL THEN {_keeps(record)} END")
 
 
 def typed_annotation(record: str, extracted: str, fields: Sequence[str]) -> Column:
@@ -75,12 +88,6 @@ def typed_annotation(record: str, extracted: str, fields: Sequence[str]) -> Colu
     return F.expr(f"CASE WHEN {record} IS NOT NULL THEN {_struct(values)} END")
 
 
-def verdict(reply: str) -> Column:
-    """True for play, false for table talk, null if the reply holds no annotation."""
-    record = _record(_extracted(reply), fields=())
-    return F.expr(f"CASE WHEN {record} IS NOT NULL THEN {_keeps(record)} END")
-
-
 def fallback_annotation(text: str) -> Column:
     """The annotation that keeps an utterance on the dashboard although the model failed on it."""
     values = {"keep": "true"} | {name: f"'{default}'" for name, default in ANNOTATION_DEFAULTS.items()}
@@ -103,22 +110,6 @@ def outcome_status(keep: Column) -> Column:
     return F.when(keep, "ok").when(~keep, "dropped").otherwise("fallback")
 
 
-def _response(http_status: str, body: str, fields: Mapping[str, str]) -> str:
-    return parse_object(f"if({http_status} = {HTTP_OK}, {body}, NULL)", fields)
-
-
-def _extracted(reply: str) -> str:
-    return rf"""CASE
-        WHEN startswith({reply}, '{{') AND endswith({reply}, '}}') THEN {reply}
-        WHEN contains({reply}, '{{') AND contains({reply}, '}}') THEN regexp_extract({reply}, r'(?s)^[^{{]*+(.*\}})')
-        ELSE {reply}
-    END"""
-
-
-def _record(extracted: str, fields: Sequence[str]) -> str:
-    return parse_object(extracted, {"is_game_event": "variant"} | dict.fromkeys(fields, "string"))
-
-
 def _keeps(record: str) -> str:
     return f"NOT {is_falsy(f'{record}.is_game_event')}"
 

@@ -37,11 +37,9 @@ def parse_object(text: str, fields: Mapping[str, str]) -> str:
     In a projection Spark parses each text once. In a filter or under a condition it would not.
     """
     parsed = _first_value(text, fields)
-    # Nearly all objects are flat, and then it is enough that the first closing brace ends the text.
-    ends_there = f"octet_length(substring_index({text}, '}}', 1)) + 1 = octet_length({text})"
     # A fault may be broken syntax, another kind of value, or just one field of the wrong type.
     is_object_after_all = rf"{text} RLIKE r'^\s*\{{' AND {is_json(text)}"
-    is_object = f"if({parsed}.fault IS NULL, {ends_there} OR {_is_one_value(text)}, {is_object_after_all})"
+    is_object = f"if({parsed}.fault IS NULL, {_is_one_value(text)}, {is_object_after_all})"
     return f"CASE WHEN {parsed} IS NOT NULL AND {is_object} THEN {_unescaped(parsed, text, fields)} END"
 
 
@@ -94,9 +92,9 @@ def _record_type(fields: Mapping[str, str]) -> str:
 
 def _unescaped(record: str, text: str, fields: Mapping[str, str]) -> str:
     """Spark escapes emoji when it prints a list into a string field; by way of a variant it does not."""
-    as_variants = {name: "variant" if kind == "string" else kind for name, kind in fields.items()}
-    if as_variants == fields:
+    texts = [name for name, kind in fields.items() if kind == "string"]
+    if not texts:
         return record
-    is_nested = f"(contains({text}, '[') OR octet_length(substring_index({text}, '{{', 2)) < octet_length({text}))"
-    again = f"cast({_first_value(text, as_variants)} AS {_record_type(fields)})"
-    return rf"if({is_nested} AND contains(cast({record} AS string), r'\uD8'), {again}, {record})"
+    may_nest = f"(contains({text}, '[') OR contains(substring({text}, 2), '{{'))"
+    again = f"cast({_first_value(text, {**fields, **dict.fromkeys(texts, 'variant')})} AS {_record_type(fields)})"
+    return rf"if({may_nest} AND contains(cast({record} AS string), r'\uD8'), {again}, {record})"

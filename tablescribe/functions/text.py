@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ WHITE_SPACE = "\t\n\v\f\r " + "".join(
     map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 
+_IN_WORD = r"\p{L}\p{Nd}"
+
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends."""
@@ -28,7 +32,24 @@ def or_empty(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The longest runs of letters and digits in the lower-cased text, in order."""
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(f"[{_IN_WORD}]+"), 0)
+
+
+def word_count(lowered: Column) -> Column:
+    """How many :func:`words` a lower-cased text has."""
+    return F.regexp_count(lowered, F.lit(f"[{_IN_WORD}]+"))
+
+
+def occurrences(lowered: Column, word: str) -> Column:
+    """How many of a lower-cased text's :func:`words` equal ``word``. A quick test spares most texts the count."""
+    whole_word = f"(?:^|[^{_IN_WORD}]){word}(?![{_IN_WORD}])"
+    return F.when(lowered.contains(word), F.regexp_count(lowered, F.lit(whole_word))).otherwise(0)
+
+
+def words_of(text: str) -> list[str]:
+    """The distinct :func:`words` of a text that is given as a setting."""
+    runs = groupby(text.lower(), key=lambda character: character.isalpha() or character.isdecimal())
+    return list(dict.fromkeys("".join(run) for is_word, run in runs if is_word))
 
 
 def spaced_word_count(text: Column) -> Column:
@@ -46,6 +67,11 @@ def first_number(text: Column) -> Column:
     return F.regexp_extract(text, "[0-9]+", 0)
 
 
+def digest(*texts: Column | str) -> Column:
+    """Several texts as one SHA-256, which tells null from empty and is never null itself."""
+    return F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))
+
+
 def encode_json(*columns: Column | str) -> Column:
     """The columns as one JSON object, with nulls kept and non-ASCII text unescaped."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

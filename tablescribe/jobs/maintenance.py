@@ -55,7 +55,8 @@ def without_copies(events: DataFrame) -> DataFrame:
     identity = ["store_name", *UTTERANCE_ID]
     rest = [name for name in events.columns if name not in (*identity, "copies")]
     preference = F.struct(is_fallback(F.col("dm_hint")), "ts", "doc_id")
-    groups = events.groupBy(*identity).agg(
+    # This aggregate sorts, and compares a leading hash much faster than a store's name.
+    groups = events.groupBy(F.xxhash64(*identity), *identity).agg(
         F.min_by(F.struct(*rest), preference).alias("survivor"),
         F.sum(F.coalesce("copies", F.lit(1))).alias("copies"),
     )

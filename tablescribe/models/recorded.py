@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescribe.functions.annotation import call_error, is_kept, verdict
+from tablescribe.functions.annotation import call_error, is_kept
 from tablescribe.models.base import ANSWER_TYPE, Answer, Model
-from tablescribe.operators.parsing import with_reply
+from tablescribe.operators.parsing import with_reply, with_verdict
 from tablescribe.vocabulary import MESSAGE_ID
 
 
@@ -24,27 +24,18 @@ class RecordedModel(Model):
         return RecordedModel(self.responses.where(F.col("msg_offset").between(first, last)))
 
     def prepare(self, utterances: DataFrame) -> DataFrame:
-        error = call_error(F.col("http_status"), F.col("reply"))
-        answer = F.struct("model_name", "http_status", "reply", error).cast(ANSWER_TYPE)
-        return _with_latest(utterances, self.responses, "answer", answer)
+        """Add the latest call's ``answer``, and its verdict ``keep``, which is null without an annotation.
+
+        Replies are read before the shuffle, so a job that only uses ``keep`` moves one boolean per call.
+        """
+        answer = F.struct("model_name", "http_status", "reply", call_error(F.col("http_status"), F.col("reply")))
+        calls = with_verdict(with_reply(self.responses), "reply").withColumn("answer", answer.cast(ANSWER_TYPE))
+        latest = calls.groupBy(*MESSAGE_ID).agg(*(F.max_by(name, "call_id").alias(name) for name in ("answer", "keep")))
+        # Both sides are already gathered by message, so a merge needs no further shuffle.
+        return utterances.join(latest.hint("merge"), list(MESSAGE_ID), "left")
 
     def keeps(self) -> Column:
-        return is_kept(verdict("answer.reply"))
+        return is_kept(F.col("keep"))
 
     def ask(self, questions: DataFrame) -> DataFrame:
-        return questions.withColumn("answer", F.coalesce("answer", Answer(error="no_call").column()))
-
-
-def with_verdicts(messages: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add ``keep``: the verdict of each message's latest call, null without an annotation.
-
-    Replies are read before the shuffle, which then moves one boolean per call.
-    """
-    return _with_latest(messages, responses, "keep", verdict("reply"))
-
-
-def _with_latest(messages: DataFrame, responses: DataFrame, name: str, value: Column) -> DataFrame:
-    calls = with_reply(responses).withColumn(name, value)
-    latest = calls.groupBy(*MESSAGE_ID).agg(F.max_by(name, "call_id").alias(name))
-    # Both sides are already gathered by message, so a merge needs no further shuffle.
-    return messages.join(latest.hint("merge"), list(MESSAGE_ID), "left")
+        return questions.withColumn("answer", F.coalesce("answer", Answer(error="no_call").column())).drop("keep")

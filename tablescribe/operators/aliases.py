@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablescribe.functions.text import digest
 from tablescribe.operators.components import connected_components
 from tablescribe.operators.recaps import character_key
 from tablescribe.operators.relational import with_totals
@@ -13,15 +14,17 @@ from tablescribe.session import staged
 
 def character_aliases(events: DataFrame) -> DataFrame:
     """Each campaign's spellings, grouped by chains of one-letter slips under the commonest of them."""
-    heard = events.select("campaign", character_key().alias("spelling")).where(F.col("spelling").isNotNull())
-    counts = heard.groupBy("campaign", "spelling").agg(F.count("*").alias("events"))
-    spellings = staged(counts.withColumn("node", _node(F.col("spelling"))), "spellings")
+    heard = events.select("campaign", character_key().alias("spelling"))
+    counts = heard.groupBy("campaign", "spelling").agg(F.count("spelling").alias("events")).where(F.col("events") > 0)
+    # Numbered by rank, a group's main name is its root, and most slips are linked to it from the start.
+    ranked = counts.orderBy(F.desc("events"), "spelling", "campaign")
+    spellings = staged(ranked.withColumn("node", F.monotonically_increasing_id()), "spellings")
     roots = connected_components(_one_edit_links(spellings))
     grouped = spellings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     return with_totals(
         grouped,
         ["root"],
-        main_name=F.min_by("spelling", F.struct(-F.col("events"), "spelling")),
+        main_name=F.min_by("spelling", "node"),
         group_spellings=F.count("*"),
         group_events=F.sum("events"),
     ).drop("node", "root")
@@ -32,18 +35,14 @@ def _one_edit_links(spellings: DataFrame) -> DataFrame:
 
     Deleting a letter leaves a stump. Spellings with the same stump at the same place differ by a
     replacement, so each is linked to the least of them. A stump that is itself a spelling shows
-    an insertion.
+    an insertion. Stumps travel as digests, which are short however long the name.
     """
     spelling, place = F.col("spelling"), F.col("place")
     stumps = spellings.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(spelling)))).select(
-        "node", "place", _node(F.overlay(spelling, F.lit(""), place, 1)).alias("stump")
+        "node", "place", digest("campaign", F.overlay(spelling, F.lit(""), place, 1)).alias("stump")
     )
+    stumps, wholes = staged(stumps, "stumps"), spellings.select("node", digest("campaign", spelling).alias("stump"))
     families = stumps.groupBy("stump", "place").agg(F.min("node").alias("other"), F.count("*").alias("members"))
-    replaced = stumps.join(families.where(F.col("members") > 1), ["stump", "place"]).select("node", "other")
-    inserted = stumps.join(spellings.select(F.col("node").alias("stump")), "stump").select("node", "stump")
-    return replaced.union(inserted)
-
-
-def _node(spelling: Column) -> Column:
-    """A spelling within its campaign as a SHA-256, so that links are short however long the name."""
-    return F.unhex(F.sha2(F.to_json(F.array("campaign", spelling)), 256))
+    replaced = stumps.join(families.where(F.col("members") > 1), ["stump", "place"])
+    inserted = stumps.join(wholes.withColumnRenamed("node", "other"), "stump")
+    return replaced.select("node", "other").union(inserted.select("node", "other"))

@@ -17,6 +17,7 @@ from tablescribe.functions.clock import clock_to_seconds
 from tablescribe.functions.instants import MINUTE, bucket_start, micros
 from tablescribe.operators.ordered import Slices, row_number, running_total
 from tablescribe.operators.relational import top_rows, with_share, with_totals
+from tablescribe.session import staged
 from tablescribe.vocabulary import FEED_FIELDS
 
 # Later than any clock, so that events without one come last.
@@ -81,9 +82,8 @@ def histogram(events: DataFrame, width: timedelta, by: Sequence[str] = ()) -> Da
 
 def event_histogram(events: DataFrame, width: timedelta) -> DataFrame:
     """Events per bucket, with the total as it grew."""
-    counts = histogram(events, width)
-    timeline = Slices.of(counts, [], ["bucket"])
-    return timeline.running(timeline.settle(counts), total_events=running_total(F.col("events")))
+    counts = staged(histogram(events, width), "buckets")
+    return Slices.of(counts, [], ["bucket"]).running(counts, total_events=running_total(F.col("events")))
 
 
 def risk_histogram(events: DataFrame, width: timedelta) -> DataFrame:

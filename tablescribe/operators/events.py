@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablescribe.functions.instants import parse_ingest_ts
 from tablescribe.functions.strict_json import whole_number
-from tablescribe.functions.text import encode_json
+from tablescribe.functions.text import digest, encode_json
 from tablescribe.operators.messages import VALUE_TEXT
 from tablescribe.operators.parsing import RECORD, with_record
 from tablescribe.vocabulary import EVENT_FIELDS, UTTERANCE_ID
@@ -53,5 +53,5 @@ def as_documents(events: DataFrame, store_name: str) -> DataFrame:
 
 
 def utterance_digest() -> Column:
-    """An event's utterance as a SHA-256: never null, and short to shuffle or keep as state."""
-    return F.unhex(F.sha2(F.to_json(F.array(*UTTERANCE_ID)), 256))
+    """What identifies an event's utterance, in a form that is short to shuffle or keep as state."""
+    return digest(*UTTERANCE_ID)

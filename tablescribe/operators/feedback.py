@@ -10,7 +10,7 @@ executor repeats at most one leg of paid calls.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,10 +22,7 @@ from tablescribe.operators.context import CONTEXT_TYPE
 from tablescribe.operators.ordered import Slices
 from tablescribe.operators.relational import top_rows
 from tablescribe.schemas import extended
-from tablescribe.session import scratch_dir, staged
-
-# Each leg is a Spark job of its own, so it spans several slices.
-_SLICES_PER_LEG = 5
+from tablescribe.session import scratch_dir
 
 _ARROW_CONTEXT = pa.list_(pa.struct({"t": pa.string(), "text": pa.string()}))
 
@@ -35,26 +32,23 @@ _NOT_ASKED = (Question("", ()), Answer(), True)
 
 def ask_in_turn(utterances: DataFrame, model: RowModel, sessions: Slices, size: int) -> DataFrame:
     """Add ``context``, ``answer`` and ``kept`` to prepared utterances, asking about each once and in order."""
-    legs = sessions.coarser(_SLICES_PER_LEG)
-    rows = utterances.withColumn("_handed_over", F.lit(False))
-    run = _relay if legs.cuts else _converse
-    return run(rows, model, legs, size).where(~F.col("_handed_over")).drop("_handed_over")
+    legs = sessions.legs(utterances.withColumn("_handed_over", F.lit(False)))
+    answered = _relay(legs, model, sessions, size) if len(legs) > 1 else _converse(legs[0], model, sessions, size)
+    return answered.where(~F.col("_handed_over")).drop("_handed_over")
 
 
-def _relay(rows: DataFrame, model: RowModel, legs: Slices, size: int) -> DataFrame:
-    spark = rows.sparkSession
-    by_leg = staged(rows.withColumn("leg", legs.number_in_group(rows)), "legs", partition_by="leg")
+def _relay(legs: Sequence[DataFrame], model: RowModel, sessions: Slices, size: int) -> DataFrame:
+    spark = legs[0].sparkSession
     folder = scratch_dir(spark, "relay")
-    newest_first = [F.desc(column) for column in legs.order]
-    handover = by_leg.drop("leg").where(F.lit(False))
-    for leg in range(legs.most_per_group):
-        turns = by_leg.where(F.col("leg") == leg).drop("leg").unionByName(handover)
-        answered = _converse(turns, model, legs, size)
-        answered.write.parquet(f"{folder}/leg={leg}")
-        done = spark.read.schema(answered.schema).parquet(f"{folder}/leg={leg}")
-        latest = top_rows(done.where(legs.is_cut() & F.col("kept")), legs.keys, newest_first, size, "_back")
-        handover = latest.select(*rows.columns).withColumn("_handed_over", F.lit(True))
-    return spark.read.parquet(folder).drop("leg")
+    newest_first = [F.desc(column) for column in sessions.order]
+    handover = legs[0].limit(0)
+    for number, leg in enumerate(legs):
+        answered = _converse(leg.unionByName(handover), model, sessions, size)
+        answered.write.parquet(f"{folder}/{number}")
+        done = spark.read.schema(answered.schema).parquet(f"{folder}/{number}")
+        latest = top_rows(done.where(sessions.is_cut() & F.col("kept")), sessions.keys, newest_first, size, "_back")
+        handover = latest.select(*leg.columns).withColumn("_handed_over", F.lit(True))
+    return spark.read.parquet(folder, recursiveFileLookup=True)
 
 
 def _converse(rows: DataFrame, model: RowModel, sessions: Slices, size: int) -> DataFrame:

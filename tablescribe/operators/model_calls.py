@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablescribe.functions.annotation import HTTP_OK, billed_tokens, reported_usage, verdict
+from tablescribe.functions.annotation import HTTP_OK
 from tablescribe.functions.instants import MINUTE, bucket_start, micros, utc_date
 from tablescribe.operators.messages import distinct_messages
 from tablescribe.operators.ordered import Slices, running_total
-from tablescribe.operators.parsing import parse_annotation, with_reply
-from tablescribe.operators.relational import join_on, with_computed, with_share
+from tablescribe.operators.parsing import TOKEN_KINDS, parse_annotation, with_reply, with_tokens, with_verdict
+from tablescribe.operators.relational import join_on, with_share
 from tablescribe.session import staged
 from tablescribe.vocabulary import MESSAGE_ID, RISK_LEVELS
 
@@ -24,13 +24,13 @@ def model_failure_report(responses: DataFrame) -> DataFrame:
     """Calls per day, model and outcome, which tells a refused key or spent credit from bad replies."""
     status = F.col("http_status")
     outcome = (
-        F.when(verdict("reply").isNotNull(), "ok")
+        F.when(F.col("keep").isNotNull(), "ok")
         .when(status.isNull(), "no_answer")
         .when(status != HTTP_OK, F.concat(F.lit("http_"), status.cast("string")))
         .when(F.col("reply").isNull(), "bad_body")
         .otherwise("bad_reply")
     )
-    judged = with_computed(with_reply(responses), "outcome", outcome)
+    judged = with_verdict(with_reply(responses), "reply").withColumn("outcome", outcome)
     calls = judged.select(utc_date(F.col("finished_at")).alias("call_date"), "model_name", "outcome")
     counts = calls.groupBy(*calls.columns).agg(F.count("*").alias("calls"))
     return with_share(counts, ["call_date", "model_name"], "calls")
@@ -57,14 +57,11 @@ def model_outages(responses: DataFrame) -> DataFrame:
 
 def model_cost(responses: DataFrame, deliveries: DataFrame, prices: DataFrame) -> DataFrame:
     """Tokens and cents per campaign and model, and the part that went on asking about a message again."""
-    tokens = ("input_tokens", "output_tokens")
-    calls = responses.withColumn("usage", reported_usage("http_status", "body"))
-    calls = calls.withColumns({name: billed_tokens(f"usage.{name}") for name in tokens})
-    per_model = calls.groupBy(*MESSAGE_ID, "model_name").agg(
+    per_model = with_tokens(responses).groupBy(*MESSAGE_ID, "model_name").agg(
         F.count("*").alias("calls"),
         F.min("call_id").alias("first_call"),
-        *(F.sum(name).alias(name) for name in tokens),
-        *(F.min_by(name, "call_id").alias(f"first_{name}") for name in tokens),
+        *(F.sum(name).alias(name) for name in TOKEN_KINDS),
+        *(F.min_by(name, "call_id").alias(f"first_{name}") for name in TOKEN_KINDS),
     )
     # However often a message was asked about, it is down to one row per model by now.
     came_first = F.col("first_call") == F.min("first_call").over(Window.partitionBy(*MESSAGE_ID))
@@ -79,16 +76,16 @@ def model_cost(responses: DataFrame, deliveries: DataFrame, prices: DataFrame) -
         return spent / _TOKENS_PER_PRICE
 
     totals = charged.groupBy("campaign", "model_name").agg(
-        *(F.sum(name).alias(name) for name in ("calls", *tokens)),
+        *(F.sum(name).alias(name) for name in ("calls", *TOKEN_KINDS)),
         repeated("calls", F.lit(1)),
-        *(repeated(name, F.col(f"first_{name}")) for name in tokens),
+        *(repeated(name, F.col(f"first_{name}")) for name in TOKEN_KINDS),
     )
     return totals.join(prices, "model_name", "left").select(
         "campaign",
         "model_name",
         "calls",
         "repeat_calls",
-        *tokens,
+        *TOKEN_KINDS,
         cents("").alias("cost_cents"),
         cents("repeat_").alias("repeat_cents"),
     )

@@ -33,6 +33,7 @@ DEFAULT_SLICE_ROWS = 50_000
 # Slices grow beyond the setting once there would be more cuts than this.
 MAX_CUTS = 32_768
 _SAMPLES_PER_CUT = 16
+_SLICES_PER_LEG = 5
 
 _HIGHEST_LONG = 2**63 - 1
 
@@ -118,15 +119,6 @@ class Slices:
         positions = drawn.orderBy("lot").limit(MAX_CUTS * stride).toArrow()["at"].to_pylist()
         return replace(whole, cuts=_every(stride, sorted(map(tuple, positions))))
 
-    @property
-    def most_per_group(self) -> int:
-        """The number of slices in the largest group."""
-        return 1 + max(Counter(cut[0] for cut in self.cuts).values(), default=0)
-
-    def coarser(self, factor: int) -> Slices:
-        """The same groups in slices that are ``factor`` times as long."""
-        return replace(self, cuts=_every(factor, self.cuts))
-
     def settle(self, rows: DataFrame) -> DataFrame:
         """Write costly ``rows`` down if any group is cut, as the seeds then read them a second time."""
         return staged(rows, "slices") if self.cuts else rows
@@ -135,10 +127,19 @@ class Slices:
         """Whether a row's group has more than one slice."""
         return self._group_hash().isin(sorted({cut[0] for cut in self.cuts}))
 
-    def number_in_group(self, rows: DataFrame) -> Column:
-        """Which of its group's slices a row lies in, from 0."""
-        number = self._cuts_before(self._position(rows)) - self._cuts_before(F.array(self._group_hash()))
-        return F.when(self.is_cut(), number).otherwise(0)
+    def legs(self, rows: DataFrame) -> list[DataFrame]:
+        """Split ``rows`` for work that has to go through each group strictly in order.
+
+        The first leg holds the start of every group, and each later one the next stretch of the
+        groups that are still going. A leg is a Spark job of its own, so it spans several slices.
+        """
+        longer = replace(self, cuts=_every(_SLICES_PER_LEG, self.cuts))
+        if not longer.cuts:
+            return [rows]
+        number = longer._cuts_before(self._position(rows)) - longer._cuts_before(F.array(self._group_hash()))
+        by_leg = staged(rows.withColumn("leg", F.when(longer.is_cut(), number).otherwise(0)), "legs", "leg")
+        most_cuts = max(Counter(cut[0] for cut in longer.cuts).values())
+        return [by_leg.where(F.col("leg") == leg).drop("leg") for leg in range(most_cuts + 1)]
 
     def running(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column for each measure. All of them share one shuffle and one sort."""

@@ -7,28 +7,51 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescribe.functions.annotation import annotation_record, extract_json, reply_text, typed_annotation
+from tablescribe.functions import annotation
 from tablescribe.functions.strict_json import parse_object
 from tablescribe.operators.relational import with_computed
 from tablescribe.vocabulary import ANNOTATION_FIELDS
 
 RECORD = "_record"
+TOKEN_KINDS = ("input_tokens", "output_tokens")
+
+_JSON = "_json"
 
 
 def with_record(rows: DataFrame, text: str, fields: Iterable[str]) -> DataFrame:
     """Add the given text fields as the struct ``RECORD``, null unless ``text`` is exactly one JSON object."""
-    record = F.expr(parse_object("_json", dict.fromkeys(fields, "string")))
-    return with_computed(rows.withColumn("_json", F.expr(text)), RECORD, record).drop("_json")
+    record = F.expr(parse_object(_JSON, dict.fromkeys(fields, "string")))
+    return with_computed(rows.withColumn(_JSON, F.expr(text)), RECORD, record).drop(_JSON)
 
 
 def with_reply(responses: DataFrame) -> DataFrame:
     """Add ``reply``: the text that each recorded call brought, null if it brought none."""
-    return responses.withColumn("reply", reply_text("http_status", "body"))
+    reply = annotation.reply_text(RECORD, _JSON)
+    return _with_response(responses, "content").withColumn("reply", reply).drop(RECORD, _JSON)
+
+
+def with_tokens(responses: DataFrame) -> DataFrame:
+    """Add the ``input_tokens`` and ``output_tokens`` that each recorded call was billed for."""
+    tokens = {kind: annotation.billed_tokens(RECORD, kind) for kind in TOKEN_KINDS}
+    return _with_response(responses, "usage").withColumns(tokens).drop(RECORD, _JSON)
+
+
+def with_verdict(rows: DataFrame, reply: str) -> DataFrame:
+    """Add ``keep``: true for play, false for table talk, null if the ``reply`` holds no annotation."""
+    return _with_annotation(rows, reply, ()).withColumn("keep", annotation.verdict(RECORD)).drop(RECORD, _JSON)
 
 
 def parse_annotation(rows: DataFrame, reply: str, fields: Sequence[str] = ANNOTATION_FIELDS) -> DataFrame:
     """Add ``annotation``: ``keep`` and the given fields, null if the ``reply`` holds no single object."""
-    extracted = rows.withColumn("_extracted", extract_json(reply))
-    parsed = extracted.withColumn(RECORD, annotation_record("_extracted", fields))
-    typed = with_computed(parsed, "annotation", typed_annotation(RECORD, "_extracted", fields))
-    return typed.drop(RECORD, "_extracted")
+    typed = annotation.typed_annotation(RECORD, _JSON, fields)
+    return with_computed(_with_annotation(rows, reply, fields), "annotation", typed).drop(RECORD, _JSON)
+
+
+def _with_response(responses: DataFrame, field: str) -> DataFrame:
+    bodies = responses.withColumn(_JSON, F.when(F.col("http_status") == annotation.HTTP_OK, F.col("body")))
+    return bodies.withColumn(RECORD, annotation.response_record(_JSON, field))
+
+
+def _with_annotation(rows: DataFrame, reply: str, fields: Sequence[str]) -> DataFrame:
+    extracted = rows.withColumn(_JSON, annotation.extract_json(reply))
+    return extracted.withColumn(RECORD, annotation.annotation_record(_JSON, fields))

@@ -93,10 +93,9 @@ def character_stats(events: DataFrame) -> DataFrame:
 def roll_distribution(events: DataFrame) -> DataFrame:
     """How often each result comes up for each kind of roll, and the chance of at least that result."""
     counts = events.where(F.col("roll").isNotNull()).groupBy("roll_type", "roll").agg(F.count("*").alias("events"))
-    kinds = Slices.of(counts, ["roll_type"], ["roll"])
-    totalled = kinds.settle(with_totals(counts, ["roll_type"], total=F.sum("events")))
+    totalled = staged(with_totals(counts, ["roll_type"], total=F.sum("events")), "rolls")
     count, total = F.col("events"), F.col("total")
-    return kinds.running(totalled, at_most=running_total(count)).select(
+    return Slices.of(totalled, ["roll_type"], ["roll"]).running(totalled, at_most=running_total(count)).select(
         "roll_type",
         "roll",
         "events",

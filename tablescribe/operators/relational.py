@@ -19,11 +19,6 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
-def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
-    """Filter on a costly condition. In a plain filter, Spark evaluates a repeated part of it each time."""
-    return with_computed(rows, "_passes", condition).where("_passes").drop("_passes")
-
-
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys whose nulls are values like any other, keeping the left side's copy of them."""
     theirs = {key: f"_right_{key}" for key in keys}

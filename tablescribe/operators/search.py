@@ -5,13 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import reduce
-from itertools import groupby
-from operator import add, or_
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescribe.functions.text import words
+from tablescribe.functions.text import occurrences, word_count, words_of
 from tablescribe.operators.relational import top_rows, with_computed
 from tablescribe.session import staged
 
@@ -21,13 +20,15 @@ SEARCHED_FIELDS = ("raw_text", "action", "dm_hint")
 _SATURATION = 1.2
 _LENGTH_WEIGHT = 0.75
 
+_TEXT = "_lowered"
+
 
 def search_events(events: DataFrame, terms: Sequence[str], fields: Sequence[str] = SEARCHED_FIELDS) -> DataFrame:
     """The events that mention any of the terms, with those they mention in ``matched_terms``."""
-    wanted = sorted({term.lower() for term in terms if _search_words(term) == [term.lower()]})
-    lowered = events.withColumn("_lowered", F.lower(F.concat_ws(" ", *fields)))
-    found = F.concat_ws(",", *(F.when(_has_word(F.col("_lowered"), term), term) for term in wanted))
-    return with_computed(lowered, "matched_terms", found).where(F.col("matched_terms") != "").drop("_lowered")
+    wanted = sorted({term.lower() for term in terms if words_of(term) == [term.lower()]})
+    found = F.concat_ws(",", *(F.when(occurrences(F.col(_TEXT), term) > 0, term) for term in wanted))
+    matched = with_computed(_with_text(events, fields), "matched_terms", found)
+    return matched.where(F.col("matched_terms") != "").drop(_TEXT)
 
 
 def search_ranked(
@@ -38,7 +39,7 @@ def search_ranked(
     The texts are read once, into a few counts per event. From these come one row of statistics for
     the archive, and then the scores for all searches. Only each task's best hits are shuffled.
     """
-    terms_of = {search: _search_words(search) for search in searches}
+    terms_of = {search: words_of(search) for search in searches}
     terms = sorted({term for some in terms_of.values() for term in some})
     if not terms:
         raise ValueError("The searches hold no words.")
@@ -64,18 +65,9 @@ def search_ranked(
 
 def _term_counts(events: DataFrame, terms: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Each event's ``length`` in words, and how often it holds each term."""
-    length = F.size("words")
-    repeats = (length - F.size(F.array_remove("words", term)) for term in terms)
-    return events.withColumn("words", words(F.concat_ws(" ", *fields))).select(
-        "doc_id", length.alias("length"), *(count.alias(f"term_{place}") for place, count in enumerate(repeats))
-    )
-
-
-def _has_word(lowered: Column, word: str) -> Column:
-    """The quick test comes first, and spares most texts the exact one."""
-    return lowered.contains(word) & F.array_contains(words(lowered), word)
+    repeats = (occurrences(F.col(_TEXT), term).alias(f"term_{place}") for place, term in enumerate(terms))
+    return _with_text(events, fields).select("doc_id", word_count(F.col(_TEXT)).alias("length"), *repeats)
 
 
-def _search_words(search: str) -> list[str]:
-    runs = groupby(search.lower(), key=lambda character: character.isalpha() or character.isdecimal())
-    return list(dict.fromkeys("".join(run) for is_word, run in runs if is_word))
+def _with_text(events: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return events.withColumn(_TEXT, F.lower(F.concat_ws(" ", *fields)))

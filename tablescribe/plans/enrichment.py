@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from tablescribe.functions.annotation import is_kept
 from tablescribe.functions.instants import HOUR
+from tablescribe.jobs.backfill import backfill_recordings
 from tablescribe.models.base import AbsentModel
 from tablescribe.models.live import LiveModel, ModelSetupError
-from tablescribe.models.recorded import with_verdicts
 from tablescribe.models.rules import PoorStreakModel, fresh_opening_model
 from tablescribe.operators import context, enrichment, outcomes, transcripts
 from tablescribe.operators.dashboard import histogram
 from tablescribe.operators.messages import sessions_of, set_rejected_aside
 from tablescribe.operators.ordered import Slices
-from tablescribe.operators.publishing import backfill_recordings
 from tablescribe.plans import inputs
 from tablescribe.session import scratch_dir, staged
 from tablescribe.vocabulary import ANNOTATION_FIELDS, LINE_ID, MESSAGE_FIELDS
@@ -70,10 +69,9 @@ def project_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accepted_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every utterance the last five accepted ones of its session, as the model saw them."""
-    messages = inputs.messages(spark, data_dir, "session_id", "t", "text")
-    sessions = sessions_of(messages)
-    judged = with_verdicts(messages, inputs.responses(spark, data_dir)).withColumn("kept", is_kept(F.col("keep")))
-    placed = context.accepted_context(sessions.settle(judged), sessions)
+    judged = inputs.judged_messages(spark, data_dir, "session_id", "t", "text").drop("sent_at")
+    sessions = sessions_of(judged)
+    placed = context.accepted_context(sessions.settle(judged).withColumn("kept", is_kept(F.col("keep"))), sessions)
     return placed.select("topic_partition", "msg_offset", "session_id", "kept", "context")
 
 
@@ -84,9 +82,8 @@ def outcome_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_off_game_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where real play starts and ends in each session, so that intro and outro can be cut."""
-    messages = inputs.messages(spark, data_dir, "session_id")
-    judged = with_verdicts(messages, inputs.responses(spark, data_dir))
-    return outcomes.trim_off_game_edges(judged, sessions_of(messages))
+    judged = inputs.judged_messages(spark, data_dir, "session_id")
+    return outcomes.trim_off_game_edges(judged, sessions_of(judged))
 
 
 def top_dropped_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

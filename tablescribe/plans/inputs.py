@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablescribe.models.recorded import RecordedModel, with_verdicts
+from tablescribe.models.recorded import RecordedModel
 from tablescribe.operators.messages import distinct_messages
 from tablescribe.session import scratch_dir
 from tablescribe.sources.logs import SEGMENT_ROWS, FileLog
@@ -60,7 +60,7 @@ def messages(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
 
 def judged_messages(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     """The messages with the model's latest recorded verdict as ``keep``."""
-    return with_verdicts(messages(spark, data_dir, *fields), responses(spark, data_dir))
+    return recorded_model(spark, data_dir).prepare(messages(spark, data_dir, *fields)).drop("answer")
 
 
 def recorded_model(spark: SparkSession, data_dir: str) -> RecordedModel:

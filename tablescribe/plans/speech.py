@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescribe.functions import clock
-from tablescribe.operators import publishing, recordings, transcripts
+from tablescribe.jobs import publishing
+from tablescribe.operators import recordings, transcripts
 from tablescribe.operators.messages import VALUE_TEXT
 from tablescribe.operators.ordered import Slices, row_number
 from tablescribe.operators.parsing import RECORD, with_record
@@ -43,12 +44,13 @@ def build_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export one plain JSON Lines file per recording, and read the folder back line by line."""
-    folder = scratch_dir(spark, "export")
-    transcript_files.export_transcripts(recordings.build_transcripts(inputs.recordings(spark, data_dir)), folder)
-    recording_id = F.regexp_extract("file_name", "/recording_id=(-?[0-9]+)/[^/]+$", 1).cast("bigint")
-    lines = transcripts.parse_lines(transcript_files.read_lines(spark, folder))
-    return lines.select(recording_id.alias("recording_id"), "line_no", "t", "text")
+    """Write the transcripts, and read their files back line by line as the publisher would."""
+    location = scratch_dir(spark, "transcripts")
+    transcript_files.write_transcripts(recordings.build_transcripts(inputs.recordings(spark, data_dir)), location)
+    lines = with_record(transcript_files.read_lines(spark, location), "line_text", ["recording_id", "seq", "t", "text"])
+    return lines.select(f"{RECORD}.*").selectExpr(
+        "cast(recording_id AS bigint)", "cast(seq AS bigint) + 1 AS line_no", "t", "text"
+    )
 
 
 def collapse_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescribe.functions.annotation import is_fallback
+from tablescribe.jobs import backfill, maintenance, publishing
 from tablescribe.models.rules import LowRollModel
-from tablescribe.operators import maintenance, publishing
 from tablescribe.operators.events import decode_enriched, encode_events
 from tablescribe.operators.messages import set_rejected_aside
 from tablescribe.plans import inputs
@@ -63,7 +63,7 @@ def reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the main store by enriching the raw log again, then count all stores' events."""
     stores = inputs.restored_stores(spark, data_dir)
     model = inputs.recorded_model(spark, data_dir)
-    publishing.reprocess(inputs.raw_log(spark, data_dir), stores, model, clock=F.col("sent_at"))
+    backfill.reprocess_log(inputs.raw_log(spark, data_dir), stores, model, clock=F.col("sent_at"))
     return stores.read().groupBy("store_name", "session_id", "party_risk").agg(F.count("*").alias("events"))
 
 

@@ -18,7 +18,7 @@ from tablescribe.plans import inputs
 from tablescribe.session import scratch_dir
 from tablescribe.sources.logs import SEGMENT_ROWS, FileLog, Log, Repeats, Start
 from tablescribe.streaming.enrichment import LIVE_PACE, Enrichment, published_events
-from tablescribe.streaming.feedback import LARGEST_BATCH
+from tablescribe.streaming.feedback import DEFAULT_BATCH_ROWS
 from tablescribe.streaming.intake import Intake
 from tablescribe.streaming.running import CATCH_UP, Pace, wait_for
 from tablescribe.streaming.stages import Stages
@@ -27,6 +27,9 @@ from tablescribe.vocabulary import EVENT_FIELDS, UTTERANCE_ID
 
 SUBSCRIBED_AT = datetime(2026, 3, 14, 20, 30, tzinfo=UTC)
 
+# A capped batch takes whole segments, so these are kept to a fraction of the cap.
+_SEGMENTS_PER_CAP = 4
+
 
 def read_raw_stream(spark: SparkSession, data_dir: str, since: datetime = SUBSCRIBED_AT) -> DataFrame:
     """Subscribe to the raw log at an instant, and list each utterance that arrives from then on."""
@@ -47,7 +50,7 @@ def rate_limit(spark: SparkSession, data_dir: str, waves: int = 5) -> DataFrame:
     """Drain the raw backlog in capped batches, and show which batch first delivered each message."""
     deliveries = inputs.raw_log(spark, data_dir, spread=False)
     cap = max(LIVE_PACE.batch_rows, math.ceil(deliveries.count() / waves))
-    backlog = inputs.replayed(deliveries, min(cap, SEGMENT_ROWS)).deliver()
+    backlog = inputs.replayed(deliveries, min(cap // _SEGMENTS_PER_CAP, SEGMENT_ROWS)).deliver()
     intake = Intake(spark, scratch_dir(spark, "intake"))
     wait_for([intake.start(backlog, Pace(refresh=None, batch_rows=cap))])
     return intake.read().select("topic_partition", "msg_offset", "batch_no")
@@ -72,7 +75,7 @@ def resume_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feedback_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream with a model whose verdicts depend on the context carried across a restart."""
-    events = _enriched_with_restart(spark, data_dir, fresh_opening_model(), LARGEST_BATCH // 5)
+    events = _enriched_with_restart(spark, data_dir, fresh_opening_model(), DEFAULT_BATCH_ROWS // _SEGMENTS_PER_CAP)
     return events.select("topic_partition", "msg_offset", "session_id", "raw_text", "context_offsets")
 
 

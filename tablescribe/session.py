@@ -9,14 +9,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Streaming state lives off the heap, and each batch uploads only what it changed.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Unlike the default INT96, this type carries statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression triples the time to build a plan.
@@ -58,7 +53,8 @@ def staged(rows: DataFrame, label: str, partition_by: str | None = None) -> Data
     """
     spark = rows.sparkSession
     folder = scratch_dir(spark, label)
-    rows.write.parquet(folder, partitionBy=partition_by)
+    gathered = rows.hint("rebalance", partition_by) if partition_by else rows
+    gathered.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,7 +1,7 @@
-"""Message logs: Kafka topics, or folders of Parquet segments that behave like them.
+"""Message logs, and folders of Parquet segments that serve as logs where there is no Kafka.
 
-Either kind delivers rows of :data:`tablescribe.schemas.ENVELOPE`, each partition in offset order,
-so no job knows which it is reading.
+Every log delivers rows of :data:`tablescribe.schemas.ENVELOPE`, each partition in offset order, so
+no job knows which kind it is reading.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
 from typing import Literal
@@ -119,8 +119,10 @@ class FileLog(Log):
         Its segments are in no order, so a reader that depends on order must not cap its batches.
         """
         files, target = Files(envelopes.sparkSession, self.folder), f"{self.folder}/{batch.query}-{batch.number}"
+        # Even a batch that is there already has to be computed, or the stream's state would miss it.
+        pending = self._write_hidden(envelopes)
         if not files.exists(target):
-            files.move(self._write_hidden(envelopes), target)
+            files.move(pending, target)
 
     def prepare(self, deliveries: DataFrame, count: int) -> list[str]:
         """Lay ``count`` archived deliveries out as segments in offset order, still hidden from readers."""
@@ -166,54 +168,6 @@ class FileLog(Log):
         return offset_per_partition(self.read(spark), first)
 
 
-@dataclass(frozen=True)
-class KafkaLog(Log):
-    """A Kafka topic. Needs Spark's Kafka connector; ``options`` go to it as they are."""
-
-    servers: str
-    topic: str
-    options: dict[str, str] = field(default_factory=dict, repr=False)
-
-    # Spark tracks the offsets itself, so it never hands one to two different batches.
-    repeats = Repeats.NEVER
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.read.format("kafka").options(**self.reader_options()).load())
-
-    def stream(
-        self, spark: SparkSession, progress: str, start: Start = "earliest", batch_rows: int | None = None
-    ) -> DataFrame:
-        options = self.reader_options(start, batch_rows)
-        return from_kafka(spark.readStream.format("kafka").options(**options).load())
-
-    def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
-        # Kafka keeps order only within one producer, so each key has to leave from one task.
-        self._send(messages.repartition(F.coalesce("msg_key", "msg_value")).sortWithinPartitions(*order))
-
-    def append(self, envelopes: DataFrame, batch: BatchId) -> None:
-        """Kafka gives each message a new offset, and a batch that is tried again appears again."""
-        self._send(envelopes.repartition("topic_partition").sortWithinPartitions("msg_offset"))
-
-    def reader_options(self, start: Start = "earliest", batch_rows: int | None = None) -> dict[str, str]:
-        """The connector's options for subscribing."""
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "includeHeaders": "true"}
-        if isinstance(start, datetime):
-            options["startingTimestamp"] = str(math.ceil(start.timestamp() * 1000))
-            options["startingOffsetsByTimestampStrategy"] = "latest"
-        else:
-            options["startingOffsets"] = start
-        if batch_rows is not None:
-            options["maxOffsetsPerTrigger"] = str(batch_rows)
-        return options | self.options
-
-    def writer_options(self) -> dict[str, str]:
-        """The connector's options for publishing."""
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.topic} | self.options
-
-    def _send(self, ordered: DataFrame) -> None:
-        to_kafka(ordered).write.format("kafka").options(**self.writer_options()).save()
-
-
 def offset_per_partition(deliveries: DataFrame, offset: Column) -> dict[int, int]:
     """The value of an aggregate ``offset`` in each partition."""
     found = deliveries.groupBy("topic_partition").agg(offset).take(MAX_PARTITIONS + 1)
@@ -231,31 +185,6 @@ def from_offsets(deliveries: DataFrame, first_offsets: Mapping[int, int]) -> Dat
     return deliveries.where(F.coalesce(F.col("msg_offset") >= first, F.lit(True)))
 
 
-def from_kafka(records: DataFrame) -> DataFrame:
-    """The Kafka connector's rows as envelopes. Of a repeated header the last value holds."""
-    newest_first = F.reverse("headers")
-    names = F.array_distinct(F.col("headers.key"))
-    values = F.transform(
-        names, lambda name: F.filter(newest_first, lambda header: header["key"] == name)[0]["value"]
-    )
-    return records.select(
-        F.col("partition").alias("topic_partition"),
-        F.col("offset").alias("msg_offset"),
-        F.col("key").alias("msg_key"),
-        F.col("value").alias("msg_value"),
-        F.col("timestamp").alias("sent_at"),
-        F.map_from_arrays(names, values.cast("array<string>")).alias("headers"),
-    )
-
-
-def to_kafka(messages: DataFrame) -> DataFrame:
-    """Envelopes as the rows that the Kafka connector writes."""
-    headers = F.map_entries("headers").cast("array<struct<key: string, value: binary>>")
-    return messages.select(
-        F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), headers.alias("headers")
-    )
-
-
 def _task_and_file_number(name: str) -> tuple[int, int]:
     task, number = re.match(r"part-(\d+)-.*[-.]c(\d+)\.", name).groups()
     return int(task), int(number)

@@ -13,7 +13,8 @@ from tablescribe.operators.ordered import Slices
 from tablescribe.session import cached
 from tablescribe.sources.logs import Log
 from tablescribe.sources.versioned import BatchId, VersionedTable
-from tablescribe.streaming.running import STEADY_PACE, Pace, for_each_new_batch
+from tablescribe.streaming.repeats import for_each_new_batch
+from tablescribe.streaming.running import STEADY_PACE, Pace
 from tablescribe.streaming.tables import Tails
 from tablescribe.vocabulary import GAME, MESSAGE_ID, RISK_LEVELS
 

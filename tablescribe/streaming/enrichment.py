@@ -16,12 +16,12 @@ from tablescribe.operators.context import ContextKind, seen_context
 from tablescribe.operators.enrichment import enters_context, takes_turns, to_events
 from tablescribe.operators.events import decode_enriched, encode_events
 from tablescribe.operators.messages import SESSION, decode_messages, distinct_messages, sessions_of
-from tablescribe.operators.relational import where_computed
 from tablescribe.session import cached
 from tablescribe.sources.logs import Log, Start
 from tablescribe.sources.versioned import BatchId
-from tablescribe.streaming.feedback import LARGEST_BATCH, ask_in_turn
-from tablescribe.streaming.running import Pace, for_each_batch, for_each_new_batch, start_quarantine
+from tablescribe.streaming.feedback import DEFAULT_BATCH_ROWS, ask_in_turn
+from tablescribe.streaming.repeats import for_each_new_batch
+from tablescribe.streaming.running import Pace, for_each_batch, start_quarantine
 from tablescribe.streaming.tables import Tails
 from tablescribe.vocabulary import CONTEXT_SIZE, MESSAGE_ID
 
@@ -73,7 +73,7 @@ class Enrichment:
         continues from ``progress`` with every session's context.
         """
         if takes_turns(self.model, self.context):
-            deliveries = source.stream(spark, progress, start, min(pace.batch_rows or LARGEST_BATCH, LARGEST_BATCH))
+            deliveries = source.stream(spark, progress, start, pace.batch_rows or DEFAULT_BATCH_ROWS)
             answered = ask_in_turn(decode_messages(deliveries), self.model, self.forget_after)
             writer = for_each_batch(answered, partial(self._publish, sink))
         else:
@@ -89,8 +89,9 @@ class Enrichment:
         model = self.model.narrowed_to(deliveries)
         prepared = model.prepare(distinct_messages(deliveries))
         # What is known to be table talk leads to no event and enters no context, so it goes no further.
-        with cached(where_computed(prepared, enters_context(model, self.context))) as messages:
-            heard = seen_context(contexts.ahead_of(messages), sessions_of(messages), context_offsets=F.col("msg_offset"))
+        with cached(prepared.where(enters_context(model, self.context))) as messages:
+            with_past = contexts.ahead_of(messages)
+            heard = seen_context(with_past, sessions_of(messages), context_offsets=F.col("msg_offset"))
             sink.append(self._envelopes(model.ask(heard.where("NOT carried"))), batch)
             contexts.extend(messages, batch)
 

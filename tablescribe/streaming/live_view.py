@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablescribe.operators.events import decode_enriched
-from tablescribe.sources.logs import Log
+from tablescribe.sources.logs import Log, Repeats
 from tablescribe.sources.versioned import BatchId
-from tablescribe.streaming.running import Pace, first_deliveries, for_each_batch
+from tablescribe.streaming.repeats import first_deliveries
+from tablescribe.streaming.running import Pace, for_each_batch
 from tablescribe.streaming.tables import FoldedTable
 
 
@@ -21,6 +22,7 @@ class LiveView(ABC):
 
     schema: ClassVar[str]
     key: ClassVar[tuple[str, ...]]
+    remembers_every_message: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
@@ -39,9 +41,10 @@ class LiveView(ABC):
         values = [name for name in changes.columns if name not in self.key]
         return changes.groupBy(*self.key).agg(*(F.max_by(name, "batch_no").alias(name) for name in values))
 
-    def _maintain(self, changes: DataFrame, pace: Pace) -> StreamingQuery:
+    def _maintain(self, changes: DataFrame, source: Log, pace: Pace) -> StreamingQuery:
         writer = for_each_batch(changes, self._record).outputMode("update")
-        return pace.start(self._spark, writer, f"{self._progress}/changes")
+        large_state = self.remembers_every_message or source.repeats is Repeats.ANYWHERE
+        return pace.start(self._spark, writer, f"{self._progress}/changes", large_state=large_state)
 
     def _record(self, changes: DataFrame, batch: BatchId) -> None:
         self._table.append(changes, batch)

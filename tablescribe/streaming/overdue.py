@@ -31,6 +31,7 @@ class OverdueMessages(LiveView):
         first_answer timestamp, last_answer timestamp
     """
     key = (*MESSAGE_ID, "slot")
+    remembers_every_message = True
     deadline = 30 * SECOND
 
     def start(
@@ -52,7 +53,7 @@ class OverdueMessages(LiveView):
             F.min("finished_at").alias("first_answer"),
             F.max("finished_at").alias("last_answer"),
         )
-        return self._maintain(slots.withColumn("slot", F.col("window.start")), pace)
+        return self._maintain(slots.withColumn("slot", F.col("window.start")), source, pace)
 
     def read(self) -> DataFrame:
         """The messages not answered in time so far. One leaves the list if its answer turns up."""

@@ -29,7 +29,7 @@ class LivePanels(LiveView):
 
     def start(self, source: Log, pace: Pace = STEADY_PACE, width: timedelta = HOUR) -> StreamingQuery:
         """Keep the panels current, in buckets of ``width``."""
-        return self._maintain(risk_histogram(self._events(source, pace, "party_risk"), width), pace)
+        return self._maintain(risk_histogram(self._events(source, pace, "party_risk"), width), source, pace)
 
     def read(self) -> DataFrame:
         bars = self._state()
@@ -56,7 +56,7 @@ class BoundedHistogram(LiveView):
             .groupBy(F.window("ts", interval(width)), "party_risk")
             .agg(F.count("*").alias("events"))
         )
-        return self._maintain(bars.withColumn("bucket", F.col("window.start")), pace)
+        return self._maintain(bars.withColumn("bucket", F.col("window.start")), source, pace)
 
     def read(self) -> DataFrame:
         return self._state()
@@ -76,7 +76,7 @@ class FallbackRate(LiveView):
         windows = events.groupBy(F.window("ts", interval(length), interval(slide))).agg(
             F.count("*").alias("events"), F.count_if("failed").alias("fallbacks")
         )
-        return self._maintain(windows.withColumn("window_start", F.col("window.start")), pace)
+        return self._maintain(windows.withColumn("window_start", F.col("window.start")), source, pace)
 
     def read(self) -> DataFrame:
         """The windows so far. ``alarm`` is set where more than half of the events are fallbacks."""

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: pacing, saved progress, repeated deliveries and the quarantine."""
+"""What all streaming jobs share: pacing, saved progress and the quarantine."""
 
 from __future__ import annotations
 
@@ -7,20 +7,23 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablescribe.functions.instants import SECOND, interval
 from tablescribe.operators.messages import rejected
 from tablescribe.session import overridden
-from tablescribe.sources.files import Files
-from tablescribe.sources.logs import Repeats, from_offsets, offset_per_partition
 from tablescribe.sources.versioned import BatchId
-from tablescribe.vocabulary import MESSAGE_ID
 
 WriteBatch = Callable[[DataFrame, BatchId], None]
 
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+# State lives off the heap, and each batch uploads only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -33,14 +36,24 @@ class Pace:
     refresh: timedelta | None = 5 * SECOND
     batch_rows: int | None = None
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter, progress: str) -> StreamingQuery:
-        """Start a query that saves its progress in ``progress``."""
-        writer = writer.option("checkpointLocation", progress)
-        if self.refresh is not None:
-            return writer.trigger(processingTime=interval(self.refresh)).start()
-        # Batches without data only expire state, and would keep a job with timeouts from ever ending.
-        with overridden(spark, {_EMPTY_BATCHES: "false"}):
-            return writer.trigger(availableNow=True).start()
+    def start(
+        self, spark: SparkSession, writer: DataStreamWriter, progress: str, *, large_state: bool = False
+    ) -> StreamingQuery:
+        """Start a query that saves its progress in ``progress``. What the session sets itself is left alone.
+
+        ``large_state`` is for a query that remembers something of every message it has seen.
+        """
+        # State fixes its number of partitions for good, and Spark's 200 suit neither a laptop nor a large cluster.
+        defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        if large_state:
+            defaults |= _STATE_ON_DISK
+        if self.refresh is None:
+            # Batches without data only expire state, and would keep a job with timeouts from ever ending.
+            defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+        trigger = {"availableNow": True} if self.refresh is None else {"processingTime": interval(self.refresh)}
+        unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+        with overridden(spark, unset):
+            return writer.trigger(**trigger).start(checkpointLocation=progress)
 
     def append(self, rows: DataFrame, folder: str, progress: str) -> StreamingQuery:
         """Start a query that appends each row to a Parquet folder exactly once."""
@@ -74,41 +87,6 @@ def for_each_batch(rows: DataFrame, write: WriteBatch) -> DataStreamWriter:
     return rows.writeStream.foreachBatch(write_batch)
 
 
-def for_each_new_batch(deliveries: DataFrame, repeats: Repeats, progress: str, write: WriteBatch) -> DataStreamWriter:
-    """Like :func:`for_each_batch`, but without the messages that an earlier batch has delivered.
-
-    A partition arrives in offset order, so all there is to remember is how far each has come.
-    Copies within one batch are left to ``write``.
-    """
-
-    def write_new(batch: DataFrame, batch_id: BatchId) -> None:
-        files, folder = Files(batch.sparkSession, progress), f"{progress}/reached"
-        reached = dict(files.read_json(f"{folder}/{batch_id.number - 1}.json")) if batch_id.number else {}
-        new = from_offsets(batch, reached)
-        write(new, batch_id)
-        reached |= offset_per_partition(new, F.max("msg_offset") + 1)
-        files.create_json(f"{folder}/{batch_id.number}.json", list(reached.items()))
-
-    return for_each_batch(deliveries, write if repeats is Repeats.NEVER else write_new)
-
-
-def first_deliveries(messages: DataFrame, repeats: Repeats) -> DataFrame:
-    """Let each message into a streaming aggregate once, remembering no more than the log makes necessary.
-
-    Where offsets rise over the whole log they serve as the watermark's clock: anything behind it
-    has been delivered before, so the state holds only the latest batches' offsets. An event's own
-    time plays no part, and no event is ever dropped for being late.
-    """
-    if repeats is Repeats.NEVER:
-        return messages
-    if repeats is Repeats.ANYWHERE:
-        return messages.dropDuplicates(list(MESSAGE_ID))
-    # Shifted so that every offset, even zero, lies ahead of the initial watermark.
-    log_clock = F.timestamp_micros(F.shiftright("msg_offset", 2) + 2**62)
-    clocked = messages.withColumn("log_clock", log_clock).withWatermark("log_clock", "1 millisecond")
-    return clocked.dropDuplicates([*MESSAGE_ID, "log_clock"]).drop("log_clock")
-
-
 def start_quarantine(deliveries: DataFrame, progress: str, pace: Pace, folder: str | None = None) -> StreamingQuery:
     """Set every malformed delivery aside as Parquet, with its bytes and what is wrong with it.
 

@@ -32,7 +32,8 @@ class SessionFeed(LiveView):
 
     def start(self, source: Log, pace: Pace = STEADY_PACE) -> StreamingQuery:
         """Keep the feed current."""
-        return self._maintain(decode_enriched(self._deliveries(source, pace), ["session_id", *FEED_FIELDS]), pace)
+        events = decode_enriched(self._deliveries(source, pace), ["session_id", *FEED_FIELDS])
+        return self._maintain(events, source, pace)
 
     def read(self) -> DataFrame:
         return self._state().select("msg_offset", "session_id", "feed_pos", "ts", *FEED_FIELDS)
@@ -68,7 +69,7 @@ class Sittings(LiveView):
             F.count("*").alias("events"),
             F.count_if(F.col("party_risk") == "high").alias("high_risk"),
         )
-        return self._maintain(slots, pace)
+        return self._maintain(slots, source, pace)
 
     def read(self) -> DataFrame:
         # One row per slot: the calendar bounds this window, whatever the number of events.

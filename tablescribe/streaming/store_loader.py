@@ -10,7 +10,8 @@ from tablescribe.operators.events import as_documents, decode_enriched, utteranc
 from tablescribe.sources.logs import Log
 from tablescribe.sources.stores import EventStores
 from tablescribe.sources.versioned import BatchId
-from tablescribe.streaming.running import STEADY_PACE, Pace, for_each_batch, for_each_new_batch, start_quarantine
+from tablescribe.streaming.repeats import for_each_new_batch
+from tablescribe.streaming.running import STEADY_PACE, Pace, for_each_batch, start_quarantine
 from tablescribe.vocabulary import DEFAULT_STORE, EVENT_FIELDS, MESSAGE_ID
 
 # The console shows no more of a batch than a reader can follow.
@@ -53,7 +54,7 @@ def start_store_loader(
     else:
         writer = for_each_new_batch(deliveries, source.repeats, progress, store_messages)
     return [
-        pace.start(spark, writer, f"{progress}/events"),
+        pace.start(spark, writer, f"{progress}/events", large_state=each_utterance_once),
         start_quarantine(deliveries, progress, pace, quarantine),
     ]
 

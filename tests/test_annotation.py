@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import functions as F
-
-from tablescribe.functions.annotation import extract_json, fallback_annotation, reply_text, verdict
+from tablescribe.functions.annotation import extract_json, fallback_annotation
 from tablescribe.functions.text import WHITE_SPACE
 from tablescribe.models.replies import lets_through, reply_of
-from tablescribe.operators.parsing import parse_annotation
+from tablescribe.operators.parsing import parse_annotation, with_reply, with_verdict
 from tablescribe.vocabulary import ANNOTATION_DEFAULTS, FALLBACK_HINT
 from tests.samples import body, odd_tables
 from tests.support import evaluate, rows_of, table
@@ -20,6 +18,11 @@ def _annotation(spark, reply):
     return annotation
 
 
+def _read(spark, bodies, http_status=200):
+    responses = table(spark, "http_status int, body string", [(http_status, each) for each in bodies]).coalesce(1)
+    return with_verdict(with_reply(responses), "reply").toArrow().to_pydict()
+
+
 def test_the_reply_is_the_stripped_text_of_the_first_block(spark):
     cases = {
         body("\u00a0ciao\n"): "ciao",
@@ -32,11 +35,12 @@ def test_the_reply_is_the_stripped_text_of_the_first_block(spark):
         body(7): None,
         body("a") + "}": None,
     }
-    assert dict(zip(cases, evaluate(spark, reply_text("200", "x"), list(cases)))) == cases
+    assert dict(zip(cases, _read(spark, cases)["reply"])) == cases
 
 
 def test_a_failed_call_has_no_reply(spark):
-    assert evaluate(spark, reply_text("x", repr(body("a"))), [200, 201, 429, None], "int") == ["a", None, None, None]
+    replies = [_read(spark, [body("a")], status)["reply"] for status in (200, 201, 429, None)]
+    assert replies == [["a"], [None], [None], [None]]
 
 
 def test_fences_and_prose_are_cut_away(spark):
@@ -70,5 +74,6 @@ def test_a_fallback_sums_up_with_the_first_sixty_code_points(spark):
 def test_python_and_spark_read_bodies_and_verdicts_alike(spark):
     bodies = [call["body"] for seed in range(4) for call in odd_tables(seed)["model_responses"] if call["body"]]
     replies = [reply and reply.strip(WHITE_SPACE) for reply in map(reply_of, bodies)]
-    assert evaluate(spark, reply_text("200", "x"), bodies) == replies
-    assert evaluate(spark, F.coalesce(verdict("x"), F.lit(True)), replies) == list(map(lets_through, replies))
+    read = _read(spark, bodies)
+    assert read["reply"] == replies
+    assert [keep is not False for keep in read["keep"]] == list(map(lets_through, replies))

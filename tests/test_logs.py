@@ -10,8 +10,10 @@ import pytest
 
 from tablescribe.plans import streams
 from tablescribe.schemas import ENVELOPE
-from tablescribe.sources.logs import FileLog, KafkaLog, Repeats, from_kafka, to_kafka
-from tablescribe.streaming.running import CATCH_UP, first_deliveries, wait_for
+from tablescribe.sources.kafka import KafkaLog, from_kafka, to_kafka
+from tablescribe.sources.logs import FileLog, Repeats
+from tablescribe.streaming.repeats import first_deliveries
+from tablescribe.streaming.running import CATCH_UP, wait_for
 from tests.samples import at, delivery, odd_tables, send
 from tests.support import rows_of, table
 

@@ -8,10 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tablescribe.jobs import maintenance
+from tablescribe.jobs.backfill import reprocess_log
 from tablescribe.models.rules import LowRollModel
-from tablescribe.operators import maintenance
 from tablescribe.operators.events import decode_enriched
-from tablescribe.operators.publishing import reprocess
 from tablescribe.schemas import ENVELOPE, TABLES
 from tablescribe.sources.stores import EventStores
 from tablescribe.sources.versioned import BatchId, ConcurrentRewriteError
@@ -134,5 +134,5 @@ def test_a_repair_asks_about_each_fallback_once_and_about_nothing_else(spark, st
 def test_reprocessing_creates_or_replaces_one_store_and_leaves_the_others(spark, stores, events):
     stores.append(events({"store_name": "enriched-week1", "roll": 1}))
     for text in ("tiro 5", "tiro 17"):
-        reprocess(table(spark, ENVELOPE, [said(0, text)]), stores, LowRollModel())
+        reprocess_log(table(spark, ENVELOPE, [said(0, text)]), stores, LowRollModel())
     assert rows_of(stores.read(), "store_name", "roll") == [("enriched", 17), ("enriched-week1", 1)]

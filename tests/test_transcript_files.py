@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from tablescribe.operators.publishing import publish_transcripts
+from tablescribe.jobs.publishing import publish_transcripts
 from tablescribe.operators.transcripts import read_transcript
 from tablescribe.schemas import TABLES
 from tablescribe.session import overridden
