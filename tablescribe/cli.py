@@ -1,6 +1,7 @@
 """Run the jobs from a shell or through ``spark-submit``.
 
-A LOG is a folder or ``kafka://HOST:PORT/TOPIC``. A MODEL is ``live`` (set up by the
+A LOG is a folder or ``kafka://HOST:PORT/TOPIC``. The enrichment reads a folder one file at a time,
+so give ``publish`` the same ``--batch-rows``. A MODEL is ``live`` (set up by the
 ``TABLESCRIBE_MODEL_*`` variables), ``recorded:ARCHIVE``, or one of the rule-based stand-ins
 ``low-roll``, ``poor-streak`` and ``fresh-opening``.
 """
@@ -38,6 +39,7 @@ from tablescribe.sources.stores import EventStores
 from tablescribe.sources.tables import read_table
 from tablescribe.streaming.alerts import HighRiskAlerts
 from tablescribe.streaming.enrichment import LIVE_PACE, Enrichment
+from tablescribe.streaming.overdue import OverdueMessages
 from tablescribe.streaming.panels import BoundedHistogram, FallbackRate, LivePanels
 from tablescribe.streaming.running import Pace, wait_for
 from tablescribe.streaming.sessions import SessionFeed, Sittings
@@ -54,6 +56,7 @@ _VIEWS = {
     "sittings": Sittings,
     "alerts": HighRiskAlerts,
 }
+_SHOWN = {**_VIEWS, "overdue": OverdueMessages}
 
 
 def _instant(text: str) -> datetime:
@@ -72,12 +75,14 @@ def _start(text: str) -> Start:
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "plan": {"choices": all_plans(), "metavar": "PLAN", "help": "one of: %(choices)s"},
     "view": {"choices": _VIEWS},
+    "shown": {"choices": _SHOWN},
     "terms": {"nargs": "+"},
     "--archive": {"required": True, "help": "folder of archived tables"},
     "--recordings": {"required": True, "help": "Parquet table of recognised recordings"},
     "--transcripts": {"required": True, "help": "output of build-transcripts, or any folder of JSON Lines files"},
     "--source": {"required": True, "metavar": "LOG"},
     "--sink": {"required": True, "metavar": "LOG"},
+    "--calls": {"required": True, "help": "growing Parquet folder of the model's responses"},
     "--stores": {"required": True, "help": "root folder of the event stores"},
     "--progress": {"required": True, "help": "folder in which the job saves its position"},
     "--quarantine": {"required": True, "help": "folder for unusable input"},
@@ -93,7 +98,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--start": {"type": _start, "default": "latest", "help": "earliest, latest or an ISO instant (%(default)s)"},
     "--batch-rows": {"type": int, "default": LIVE_PACE.batch_rows, "help": "messages per batch (%(default)s)"},
     "--refresh": {"type": float, "default": 5, "help": "seconds between batches (%(default)s)"},
-    "--forget-hours": {"type": _hours, "help": "drop the state of sessions silent for this long (never)"},
+    "--forget-hours": {"type": _hours, "help": "let go of state that is this old (never)"},
     "--once": {"action": "store_true", "help": "work off the backlog and stop"},
     "--echo": {"action": "store_true", "help": "print the stored events"},
     "--each-utterance-once": {"action": "store_true", "help": "skip utterances that were published before"},
@@ -163,10 +168,17 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     wait_for([_VIEWS[args.view](spark, args.location).start(_log(args.source), _pace(args))])
 
 
-@_command("view --location --output --rows")
+@_command("--source --calls --location --forget-hours --refresh --once")
+def watch_overdue(spark: SparkSession, args: Namespace) -> None:
+    """Keep the list of raw messages that the model did not answer in time."""
+    calls = spark.readStream.schema(TABLES["model_responses"]).parquet(args.calls)
+    wait_for([OverdueMessages(spark, args.location).start(_log(args.source), calls, _pace(args), args.forget_hours)])
+
+
+@_command("shown --location --output --rows")
 def show(spark: SparkSession, args: Namespace) -> None:
     """Show a live view as of its last batch."""
-    _present(_VIEWS[args.view](spark, args.location).read(), args)
+    _present(_SHOWN[args.shown](spark, args.location).read(), args)
 
 
 @_command("--stores --pattern --now --minutes --bucket-seconds --output --rows")

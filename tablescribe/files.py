@@ -13,7 +13,7 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 class Files:
-    """File access with the session's Hadoop configuration. Nothing here deletes anything."""
+    """File access with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -42,6 +42,13 @@ class Files:
         """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(folder))
 
+    def make_temporary_folder(self, parent: str, label: str) -> str:
+        """Create a folder with a new name, which goes away with all its content when the application ends."""
+        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        self._system.deleteOnExit(self._path(folder))
+        return folder
+
     def touch(self, path: str, modified_ms: int) -> None:
         """Set a file's modification time."""
         self._system.setTimes(self._path(path), modified_ms, -1)

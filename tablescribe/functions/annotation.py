@@ -11,7 +11,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablescribe.functions.strict_json import as_integer, as_string, has_key, is_falsy, parse_object, whole_number
+from tablescribe.functions.strict_json import (
+    as_integer,
+    as_string,
+    has_key,
+    is_falsy,
+    member,
+    parse_object,
+    whole_number,
+)
 from tablescribe.functions.text import strip
 from tablescribe.vocabulary import ANNOTATION_DEFAULTS, FALLBACK_ACTION_LENGTH, FALLBACK_HINT
 
@@ -31,9 +39,9 @@ def response_record(body: str, field: str) -> Column:
 
 def reply_text(response: str, body: str) -> Column:
     """The stripped text of the first content block in a :func:`response_record`, else null."""
-    # A list that mixes blocks with other values fits no array type, so it is read a second time.
-    mixed = f"if({response}.fault IS NULL, NULL, try_variant_get(try_parse_json({body}), '$.content[0].text'))"
-    return strip(F.expr(as_string(f"coalesce(get({response}.content, 0).text, {mixed})")))
+    # Content that mixes blocks with other values fits no array type, so it is read a second time.
+    mixed = f"try_variant_get({member(body, 'content')}, '$[0].text')"
+    return strip(F.expr(as_string(f"if({response}.fault IS NULL, get({response}.content, 0).text, {mixed})")))
 
 
 def call_error(http_status: Column, reply: Column) -> Column:

@@ -32,7 +32,8 @@ def parse_object(text: str, fields: Mapping[str, str]) -> str:
 
     ``fields`` maps names to Spark types. Of a repeated key the last value holds. A ``string``
     field that holds another kind of value reads as compact JSON. A ``variant`` field keeps the
-    value's kind, and tells an explicit null from an absent key.
+    value's kind, and tells an explicit null from an absent key. The further field ``fault`` is
+    set if some value does not fit its type.
 
     In a projection Spark parses each text once. In a filter or under a condition it would not.
     """
@@ -43,6 +44,11 @@ def parse_object(text: str, fields: Mapping[str, str]) -> str:
     return f"CASE WHEN {parsed} IS NOT NULL AND {is_object} THEN {_unescaped(parsed, text, fields)} END"
 
 
+def member(text: str, key: str) -> str:
+    """One value of a sound JSON object as a variant. It costs a parse of its own."""
+    return f"{_first_value(text, {key: 'variant'})}.{key}"
+
+
 def has_key(text: str, key: str) -> str:
     """Whether a JSON object names the key at its top level, even with a null value."""
     return f"array_contains(json_object_keys({text}), '{key}')"
@@ -69,7 +75,7 @@ def whole_number(record: str, text: str, key: str) -> str:
     It is null unless the field held a number or a string of ASCII digits, within an int's range.
     """
     value = f"{record}.{key}"
-    was_number = f"to_json({_first_value(text, {key: 'variant'})}.{key}) RLIKE '^-?[0-9]'"
+    was_number = f"to_json({member(text, key)}) RLIKE '^-?[0-9]'"
     return rf"""CASE WHEN {value} IS NOT NULL AND ({value} RLIKE r'^[0-9]+\z' OR {was_number})
         THEN try_cast(try_cast({value} AS double) AS int)
     END"""

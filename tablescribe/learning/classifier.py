@@ -11,9 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablescribe.files import Files
 from tablescribe.functions.expressions import let
 from tablescribe.functions.text import words
-from tablescribe.sources.files import Files
 
 # Words are hashed into this many features, which fixes the model's size whatever the vocabulary.
 _FEATURES = 2**15

@@ -9,11 +9,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablescribe.files import Files
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type carries statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One micro-batch generates more classes than the default of 100, and would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -43,16 +47,18 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Name a new folder that every executor can reach, below ``spark.checkpoint.dir``."""
-    return f"{_shared_root(spark).rstrip('/')}/tablescribe-{label}-{uuid.uuid4().hex}"
+    return f"{_shared_root(spark)}/tablescribe-{label}-{uuid.uuid4().hex}"
 
 
 def staged(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
-    The result has no lineage, so it can feed several branches and outlives any executor.
+    The result has no lineage, so it can feed several branches and outlives any executor. Its files
+    last as long as the application.
     """
     spark = rows.sparkSession
-    folder = scratch_dir(spark, label)
+    root = _shared_root(spark)
+    folder = Files(spark, root).make_temporary_folder(root, f"tablescribe-{label}") + "/rows"
     gathered = rows.hint("rebalance", partition_by) if partition_by else rows
     gathered.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
@@ -71,7 +77,7 @@ def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
-        return root
+        return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tablescribe-"))

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablescribe.files import ANY_FILE_AGE, Files
 from tablescribe.schemas import ENVELOPE
-from tablescribe.sources.files import ANY_FILE_AGE, Files
 from tablescribe.sources.versioned import BatchId
 
 # Where a new subscriber begins: at the first message, after the last, or at an instant.

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablescribe.files import ANY_FILE_AGE, Files
 from tablescribe.schemas import TABLES
-from tablescribe.sources.files import ANY_FILE_AGE, Files
 from tablescribe.vocabulary import LINE_ID, MESSAGE_ID
 
 # Parquet's usual row group size. A scan cannot split a row group between tasks.

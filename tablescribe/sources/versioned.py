@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablescribe.sources.files import Files
+from tablescribe.files import Files
 
 
 class BatchId(NamedTuple):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablescribe.sources.files import Files
+from tablescribe.files import Files
 from tablescribe.sources.logs import Repeats, from_offsets, offset_per_partition
 from tablescribe.sources.versioned import BatchId
 from tablescribe.streaming.running import WriteBatch, for_each_batch

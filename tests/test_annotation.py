@@ -32,6 +32,8 @@ def test_the_reply_is_the_stripped_text_of_the_first_block(spark):
         '{"content": [{"type": "tool"}, {"text": "b"}]}': None,
         '{"content": [5, {"text": "b"}]}': None,
         '{"content": {"text": "a"}}': None,
+        '{"content": [{"text": "a"}], "content": 5}': None,
+        '{"content": 5, "content": [{"text": "a"}]}': "a",
         body(7): None,
         body("a") + "}": None,
     }

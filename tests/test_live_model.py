@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+import socket
 import threading
+from io import BytesIO
+from unittest.mock import Mock
 
 import pytest
 from pyspark import cloudpickle
@@ -52,6 +55,20 @@ def test_a_bad_response_becomes_an_error(status, response, error):
     assert _answer(lambda *_: (status, response)) == Answer("scriba-saggio", status, error=error)
 
 
+@pytest.mark.parametrize("status", [200, 302, 429])
+def test_the_transport_posts_once_and_follows_no_redirect(monkeypatch, status):
+    response = f"HTTP/1.1 {status} -\r\nLocation: http://other.invalid/\r\nContent-Length: 2\r\n\r\n{{}}"
+    wire = Mock(makefile=lambda _: BytesIO(response.encode()))
+    connect = Mock(return_value=wire)
+    monkeypatch.setattr(socket, "create_connection", connect)
+    monkeypatch.setenv("no_proxy", "*")
+    assert live.post("http://model.invalid/messages", {"x-api-key": KEY}, b"domanda", 30) == (status, b"{}")
+    assert [call.args[:2] for call in connect.call_args_list] == [(("model.invalid", 80), 30)]
+    sent = b"".join(call.args[0] for call in wire.sendall.call_args_list)
+    assert sent.startswith(b"POST /messages ")
+    assert sent.endswith(b"domanda")
+
+
 def test_a_timeout_is_not_tried_again():
     tries = []
 

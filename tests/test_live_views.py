@@ -73,15 +73,17 @@ def test_the_bounded_histogram_releases_closed_buckets_and_lets_very_late_events
     assert all(operator["numRowsTotal"] <= 4 for operator in query.lastProgress["stateOperators"])
 
 
-def test_the_bounded_histogram_misses_no_event_that_was_on_time(spark, sample_archive):
+@pytest.mark.parametrize("kind", ["sample_archive", "odd_archive"])
+def test_the_bounded_histogram_misses_no_event_that_was_on_time(spark, request, kind):
+    archive = request.getfixturevalue(kind)
     on_time, every, newest = Counter(), Counter(), None
-    for event in run_sql(sample_archive, sql.statement("read_enriched_stream")).sort_by("msg_offset").to_pylist():
+    for event in run_sql(archive, sql.statement("read_enriched_stream")).sort_by("msg_offset").to_pylist():
         ts = event["ts"]
         bar = (ts.replace(minute=ts.minute // 5 * 5, second=0, microsecond=0), event["party_risk"])
         newest = max(newest or ts, ts)
         every[bar] += 1
         on_time[bar] += newest - ts < timedelta(minutes=10)
-    bars = rows_of(live.live_histogram_late_limit(spark, sample_archive))
+    bars = rows_of(live.live_histogram_late_limit(spark, archive))
     counted = Counter({(bucket.replace(tzinfo=None), risk): events for bucket, risk, events in bars})
     assert len(+counted) == len(bars)
     assert on_time <= counted <= every

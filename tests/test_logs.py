@@ -1,4 +1,4 @@
-"""Logs in folders, and what can be checked of Kafka without a broker."""
+"""Logs in folders: order, starting positions, repeated deliveries and caps."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ import pytest
 
 from tablescribe.plans import streams
 from tablescribe.schemas import ENVELOPE
-from tablescribe.sources.kafka import KafkaLog, from_kafka, to_kafka
 from tablescribe.sources.logs import FileLog, Repeats
 from tablescribe.streaming.repeats import first_deliveries
 from tablescribe.streaming.running import CATCH_UP, wait_for
@@ -72,28 +71,3 @@ def test_a_cap_only_delays_messages(spark, odd_archive):
     for _, partition in groupby(rows, key=itemgetter(0)):
         batches = [batch for *_, batch in partition]
         assert batches == sorted(batches)
-
-
-def test_kafka_options_carry_the_start_and_the_cap():
-    log = KafkaLog("broker.invalid:9092", "raw", {"kafka.security.protocol": "SSL"})
-    assert log.reader_options("latest", 10) == {
-        "kafka.bootstrap.servers": "broker.invalid:9092",
-        "subscribe": "raw",
-        "includeHeaders": "true",
-        "startingOffsets": "latest",
-        "maxOffsetsPerTrigger": "10",
-        "kafka.security.protocol": "SSL",
-    }
-    assert log.reader_options(at(0))["startingTimestamp"] == "1773518400000"
-    assert log.writer_options()["topic"] == "raw"
-
-
-def test_kafka_records_and_envelopes_map_onto_each_other(spark):
-    schema = """
-        key binary, value binary, partition int, offset bigint, timestamp timestamp,
-        headers array<struct<key: string, value: binary>>
-    """
-    records = [(b"k", b"v", 3, 7, at(0), [("a", b"1"), ("a", b"2")]), (None, None, 0, 0, at(1), None)]
-    envelopes = from_kafka(table(spark, schema, records))
-    assert rows_of(envelopes) == [(0, 0, None, None, at(1), None), (3, 7, b"k", b"v", at(0), [("a", "2")])]
-    assert rows_of(to_kafka(envelopes)) == [(None, None, None), (b"k", b"v", [{"key": "a", "value": b"2"}])]

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
+from random import Random
 
 from pyspark.sql import functions as F
 
 from tablescribe.functions.prompt import build_prompt, build_request
-from tablescribe.functions.text import fold, spaced_word_count, strip, words
+from tablescribe.functions.text import fold, occurrences, spaced_word_count, strip, word_count, words, words_of
 from tablescribe.models.base import Question, Utterance
 from tablescribe.models.live import LiveModel
 from tablescribe.operators.context import CONTEXT_TYPE
@@ -34,6 +35,15 @@ def test_apostrophes_and_combining_marks_separate_words(spark):
     ]
 
 
+def test_counting_words_agrees_with_listing_them(spark):
+    random = Random(0)
+    texts = ["".join(random.choices(["20", "2", "à", "\u0300", " ", "'", "\n", "🎲", "𐐨"], k=8)) for _ in range(2000)]
+    text, listed = F.col("x"), words(F.col("x"))
+    assert evaluate(spark, F.array_distinct(listed), texts) == list(map(words_of, texts))
+    counted = evaluate(spark, F.array(word_count(text), occurrences(text, "20")), texts)
+    assert counted == [[len(each), each.count("20")] for each in evaluate(spark, listed, texts)]
+
+
 def test_a_reader_counts_words_by_white_space(spark):
     assert evaluate(spark, spaced_word_count(F.col("x")), ["l'ultima\u00a0prova , ", " ", None]) == [3, 0, 0]
 
