@@ -74,4 +74,7 @@ class Files:
             stream.write(json.dumps(value).encode())
         finally:
             stream.close()
-        return not self.exists(path) and self._system.rename(draft, self._path(path))
+        is_created = not self.exists(path) and self._system.rename(draft, self._path(path))
+        if not is_created and not self.exists(path):
+            raise OSError(f"Could not create {path}.")
+        return is_created

@@ -5,68 +5,106 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescribe.functions.annotation import is_fallback
 from tablescribe.functions.text import strip, words
-from tablescribe.operators.relational import with_share
 from tablescribe.session import staged
 
-_VOCABULARY_SIZE = 512
-_NAMING_WORDS = 4
-_ITERATIONS = 10
+_VOCABULARY_SIZE = 2048
+_ITERATIONS = 5
+
+# Advice states its point first, so its n-th telling word counts this many times divided by n, and at least once.
+_FIRST_WORD_WEIGHT = 6
+
+# Clusters whose centres have at least this cosine are one theme.
+_SAME_THEME = 0.6
+
+# A theme is named after the words that weigh at least this share of its strongest.
+_NAMING_SHARE = 0.25
 
 # The theme of advice that shares no telling word with the rest.
 NO_THEME = 0
 
 
-def hint_themes(events: DataFrame, themes: int = 12, language: str = "italian") -> DataFrame:
+def hint_themes(events: DataFrame, most_themes: int = 32, language: str = "italian") -> DataFrame:
     """How much of each campaign's advice falls under each theme, with its most repeated hint.
 
     Hints are clustered by k-means on their telling words: no stop words, numbers or the acting
-    character's name. Themes are found over all campaigns at once, so that campaigns can be
-    compared, and are named after the strongest words of their centres.
+    character's name. Clusters that say much the same are then merged, so the advice itself decides
+    how many themes there are. Themes are found over all campaigns at once, so that campaigns can
+    be compared.
     """
     hint = F.col("dm_hint")
-    advice = events.where((strip(hint) != "") & ~is_fallback(hint))
-    stop_words = StopWordsRemover.loadDefaultStopWords(language)
-    nameless = F.array_except(words(F.regexp_replace(hint, "[0-9]+", " ")), words(F.col("character")))
-    telling = F.sort_array(F.filter(nameless, lambda word: ~word.isin(stop_words)))
-    counts = advice.groupBy("campaign", "dm_hint").agg(
+    counts = events.groupBy("campaign", "dm_hint").agg(
         F.count("*").alias("hints"), F.max("character").alias("character")
     )
-    hints = staged(counts.select("campaign", "dm_hint", "hints", telling.alias("words")), "hints")
+    advice = counts.where((strip(hint) != "") & ~is_fallback(hint))
+    hints = staged(advice.select("campaign", "dm_hint", "hints", _telling_words(language).alias("words")), "hints")
 
-    themed, names = _assign_themes(hints, themes)
+    themed, names = _assign_themes(hints, most_themes)
     per_theme = themed.groupBy("campaign", "theme_no").agg(
         F.sum("hints").alias("hints"),
         F.count("*").alias("distinct_hints"),
         F.min_by("dm_hint", F.struct(-F.col("hints"), "dm_hint")).alias("commonest_hint"),
     )
     theme = F.get(F.lit(["", *names]), F.col("theme_no"))
-    return with_share(per_theme, ["campaign"], "hints").select(
-        "campaign", "theme_no", theme.alias("theme"), "hints", "share", "distinct_hints", "commonest_hint"
+    # This window holds one row per theme.
+    share = F.col("hints") / F.sum("hints").over(Window.partitionBy("campaign"))
+    return per_theme.select(
+        "campaign", "theme_no", theme.alias("theme"), "hints", share.alias("share"), "distinct_hints", "commonest_hint"
     )
 
 
-def _assign_themes(hints: DataFrame, themes: int) -> tuple[DataFrame, list[str]]:
+def _telling_words(language: str) -> Column:
+    stop_words = StopWordsRemover.loadDefaultStopWords(language)
+    nameless = F.array_except(words(F.regexp_replace("dm_hint", "[0-9]+", " ")), words(F.col("character")))
+    return F.filter(nameless, lambda word: ~word.isin(stop_words))
+
+
+def _assign_themes(hints: DataFrame, most_themes: int) -> tuple[DataFrame, list[str]]:
     """Add ``theme_no``, counted from 1, and name the themes."""
+    # Hints that differ only in names and numbers become one weighted point.
+    points = hints.groupBy("words").agg(F.sum("hints").alias("hints"))
     uses = hints.select(F.explode("words").alias("word"), "hints").groupBy("word").agg(F.sum("hints").alias("uses"))
     vocabulary = [row.word for row in uses.orderBy(F.desc("uses"), "word").take(_VOCABULARY_SIZE)]
     if not vocabulary:
         return hints.withColumn("theme_no", F.lit(NO_THEME)), []
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-    scaler = Normalizer(inputCol="counts", outputCol="features")
-
-    # Hints that differ only in names and numbers become one weighted point.
-    points = hints.groupBy("words").agg(F.sum("hints").alias("hints"))
-    k_means = KMeans(k=themes, weightCol="hints", maxIter=_ITERATIONS, seed=0)
-    model = k_means.fit(scaler.transform(counter.transform(points)))
-    names = [
-        " ".join(vocabulary[place] for place in np.argsort(-centre, kind="stable")[:_NAMING_WORDS] if centre[place])
-        for centre in model.clusterCenters()
-    ]
     has_theme = F.exists("words", lambda word: word.isin(vocabulary))
-    clustered = model.transform(scaler.transform(counter.transform(hints)))
-    return clustered.withColumn("theme_no", F.when(has_theme, F.col("prediction") + 1).otherwise(NO_THEME)), names
+    # The default solver fails on fewer points than clusters.
+    k_means = KMeans(k=most_themes, weightCol="hints", maxIter=_ITERATIONS, seed=0, solver="row")
+    model = k_means.fit(_with_features(points.where(has_theme), vocabulary))
+
+    theme_of_cluster, centres = _merged(model.clusterCenters())
+    theme_no = F.when(has_theme, F.get(F.lit(theme_of_cluster), F.col("prediction"))).otherwise(NO_THEME)
+    themed = model.transform(_with_features(hints, vocabulary)).withColumn("theme_no", theme_no)
+    return themed, [_name(centre, vocabulary) for centre in centres]
+
+
+def _with_features(hints: DataFrame, vocabulary: list[str]) -> DataFrame:
+    def repeated(word: Column, place: Column) -> Column:
+        return F.array_repeat(word, F.greatest((_FIRST_WORD_WEIGHT / (place + 1)).cast("int"), F.lit(1)))
+
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="weighted", outputCol="counts")
+    counted = counter.transform(hints.withColumn("weighted", F.flatten(F.transform("words", repeated))))
+    return Normalizer(inputCol="counts", outputCol="features").transform(counted)
+
+
+def _merged(clusters: list[np.ndarray]) -> tuple[list[int], list[np.ndarray]]:
+    """Each cluster's theme, counted from 1, and the themes' summed centres."""
+    numbers, centres = [], []
+    for cluster in clusters:
+        cosines = [cluster @ centre / (np.linalg.norm(cluster) * np.linalg.norm(centre)) for centre in centres]
+        if max(cosines, default=0) < _SAME_THEME:
+            centres.append(np.zeros_like(cluster))
+            cosines.append(1)
+        nearest = int(np.argmax(cosines))
+        centres[nearest] += cluster
+        numbers.append(nearest + 1)
+    return numbers, centres
+
+
+def _name(centre: np.ndarray, vocabulary: list[str]) -> str:
+    strongest_first = np.argsort(-centre, kind="stable")
+    return " ".join(vocabulary[place] for place in strongest_first if centre[place] >= _NAMING_SHARE * centre.max())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablescribe.functions.annotation import call_error, is_kept
 from tablescribe.models.base import ANSWER_TYPE, Answer, Model
+from tablescribe.operators.messages import join_by_message
 from tablescribe.operators.parsing import with_reply, with_verdict
 from tablescribe.vocabulary import MESSAGE_ID
 
@@ -31,8 +32,7 @@ class RecordedModel(Model):
         answer = F.struct("model_name", "http_status", "reply", call_error(F.col("http_status"), F.col("reply")))
         calls = with_verdict(with_reply(self.responses), "reply").withColumn("answer", answer.cast(ANSWER_TYPE))
         latest = calls.groupBy(*MESSAGE_ID).agg(*(F.max_by(name, "call_id").alias(name) for name in ("answer", "keep")))
-        # Both sides are already gathered by message, so a merge needs no further shuffle.
-        return utterances.join(latest.hint("merge"), list(MESSAGE_ID), "left")
+        return join_by_message(utterances, latest, "left")
 
     def keeps(self) -> Column:
         return is_kept(F.col("keep"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablescribe.functions.annotation import fallback_annotation, outcome_status
 from tablescribe.functions.instants import ingest_stamp
 from tablescribe.models.base import Model, RowModel
-from tablescribe.operators.context import ContextKind, accepted_context, no_context
+from tablescribe.operators.context import ContextKind, no_context, seen_context
 from tablescribe.operators.feedback import ask_in_turn
 from tablescribe.operators.messages import distinct_messages, sessions_of
 from tablescribe.operators.ordered import Slices
@@ -31,15 +31,14 @@ def infer_in_context(
     context: ContextKind = "accepted",
     size: int = CONTEXT_SIZE,
 ) -> DataFrame:
-    """Add ``context``, ``answer`` and ``kept`` to rows with ``t`` and ``text``, calling once per row.
+    """Add ``context`` and ``answer`` to rows with ``t`` and ``text``, putting each to the model once.
 
     All calls are independent with the ``seen`` context, and with a model that knows its verdicts
-    beforehand. Otherwise each session's calls take turns.
+    beforehand, whose table talk is left out here already. Otherwise each session's calls take turns.
     """
-    prepared = model.prepare(utterances)
     if takes_turns(model, context):
-        return ask_in_turn(prepared, model, sessions, size)
-    return model.ask(accepted_context(prepared.withColumn("kept", enters_context(model, context)), sessions, size))
+        return ask_in_turn(model.prepare(utterances), model, sessions, size)
+    return model.ask(seen_context(entering_context(utterances, model, context), sessions, size))
 
 
 def takes_turns(model: Model, context: ContextKind) -> bool:
@@ -53,9 +52,10 @@ def takes_turns(model: Model, context: ContextKind) -> bool:
     return True
 
 
-def enters_context(model: Model, context: ContextKind) -> Column:
-    """Whether a prepared utterance enters later contexts, where that takes no turns."""
-    return F.lit(True) if context == "seen" else model.keeps()
+def entering_context(utterances: DataFrame, model: Model, context: ContextKind) -> DataFrame:
+    """The prepared utterances that enter later contexts, where that takes no turns. No other becomes an event."""
+    prepared = model.prepare(utterances)
+    return prepared if context == "seen" else prepared.where(model.keeps())
 
 
 def apply_fallback(answered: DataFrame) -> DataFrame:

@@ -67,6 +67,11 @@ def decode_events(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def join_by_message(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two aggregates by message. A merge reuses their shuffles, and both are too large to broadcast."""
+    return left.join(right.hint("merge"), list(MESSAGE_ID), how)
+
+
 def sessions_of(messages: DataFrame) -> Slices:
     """The sessions of decoded messages, in offset order."""
     return Slices.of(messages, SESSION, ["msg_offset"], row_id=MESSAGE_ID)

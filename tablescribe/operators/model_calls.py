@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablescribe.functions.annotation import HTTP_OK
 from tablescribe.functions.instants import MINUTE, bucket_start, micros, utc_date
-from tablescribe.operators.messages import distinct_messages
+from tablescribe.operators.messages import distinct_messages, join_by_message
 from tablescribe.operators.ordered import Slices, running_total
 from tablescribe.operators.parsing import TOKEN_KINDS, parse_annotation, with_reply, with_tokens, with_verdict
 from tablescribe.operators.relational import join_on, with_share
@@ -66,7 +66,7 @@ def model_cost(responses: DataFrame, deliveries: DataFrame, prices: DataFrame) -
     # However often a message was asked about, it is down to one row per model by now.
     came_first = F.col("first_call") == F.min("first_call").over(Window.partitionBy(*MESSAGE_ID))
     campaigns = distinct_messages(deliveries, ["campaign"]).select(*MESSAGE_ID, "campaign")
-    charged = per_model.withColumn("came_first", came_first).join(campaigns, list(MESSAGE_ID), "left")
+    charged = join_by_message(per_model.withColumn("came_first", came_first), campaigns, "left")
 
     def repeated(name: str, first: Column) -> Column:
         return F.sum(F.col(name) - F.when(F.col("came_first"), first).otherwise(0)).alias(f"repeat_{name}")
@@ -119,7 +119,7 @@ def enrichment_latency(
     first_calls = responses.groupBy(*MESSAGE_ID).agg(
         F.min_by(F.struct("model_name", "finished_at"), "call_id").alias("first")
     )
-    waits = _sent(deliveries).join(first_calls, list(MESSAGE_ID)).select(
+    waits = join_by_message(_sent(deliveries), first_calls).select(
         utc_date(F.col("sent_at")).alias("sent_date"),
         "first.model_name",
         (F.unix_micros("first.finished_at") - F.unix_micros("sent_at")).alias("wait_us"),
@@ -142,8 +142,7 @@ def enrichment_backlog(deliveries: DataFrame, responses: DataFrame) -> DataFrame
     answers = responses.groupBy(*MESSAGE_ID).agg(F.min("finished_at").alias("answered_at"))
     left_at = F.when(F.col("answered_at").isNotNull(), F.greatest("answered_at", "sent_at"))
     moves = (
-        _sent(deliveries)
-        .join(answers, list(MESSAGE_ID), "left")
+        join_by_message(_sent(deliveries), answers, "left")
         .select("topic_partition", F.col("sent_at").alias("sent"), left_at.alias("answered"))
         .unpivot("topic_partition", ["sent", "answered"], "move", "at")
         .where(F.col("at").isNotNull())

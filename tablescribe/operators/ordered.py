@@ -28,12 +28,12 @@ from tablescribe.operators.relational import top_rows
 from tablescribe.session import staged
 
 SLICE_ROWS_SETTING = "spark.tablescribe.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 20_000
 
 # Slices grow beyond the setting once there would be more cuts than this.
 MAX_CUTS = 32_768
 _SAMPLES_PER_CUT = 16
-_SLICES_PER_LEG = 5
+_SLICES_PER_LEG = 10
 
 _HIGHEST_LONG = 2**63 - 1
 
@@ -106,7 +106,7 @@ class Slices:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: Sequence[str] = ()) -> Slices:
-        """Find the large groups of ``rows`` and cut them evenly. This runs one light Spark job.
+        """Find the large groups of ``rows`` and cut them evenly. This takes one light pass over them.
 
         ``row_id`` names stored columns that identify a row, if the keys are costly to derive. The
         sample is then drawn at the scan, and only sampled rows are parsed or joined.
@@ -115,9 +115,12 @@ class Slices:
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         stride = min(_SAMPLES_PER_CUT, slice_rows)
         lot = F.xxhash64(*(row_id or (*keys, *order)))
-        drawn = rows.where(F.pmod(lot, slice_rows) < stride).select(lot.alias("lot"), whole._position(rows).alias("at"))
-        positions = drawn.orderBy("lot").limit(MAX_CUTS * stride).toArrow()["at"].to_pylist()
-        return replace(whole, cuts=_every(stride, sorted(map(tuple, positions))))
+        drawn = rows.where(F.pmod(lot, slice_rows) < stride).select(
+            F.pmod(F.hash(lot), MAX_CUTS).alias("urn"), lot.alias("lot"), whole._position(rows).alias("position")
+        )
+        # A fixed number from each urn bounds what is fetched, and thins a huge sample evenly.
+        sample = top_rows(drawn, ["urn"], ["lot"], stride, "draw").select("position").toArrow()
+        return replace(whole, cuts=_every(stride, sorted(map(tuple, sample["position"].to_pylist()))))
 
     def settle(self, rows: DataFrame) -> DataFrame:
         """Write costly ``rows`` down if any group is cut, as the seeds then read them a second time."""
@@ -137,7 +140,8 @@ class Slices:
         if not longer.cuts:
             return [rows]
         number = longer._cuts_before(self._position(rows)) - longer._cuts_before(F.array(self._group_hash()))
-        by_leg = staged(rows.withColumn("leg", F.when(longer.is_cut(), number).otherwise(0)), "legs", "leg")
+        numbered = rows.withColumn("leg", F.when(longer.is_cut(), number).otherwise(0))
+        by_leg = staged(numbered.repartition(*self.keys, "leg"), "legs", partition_by="leg")
         most_cuts = max(Counter(cut[0] for cut in longer.cuts).values())
         return [by_leg.where(F.col("leg") == leg).drop("leg") for leg in range(most_cuts + 1)]
 

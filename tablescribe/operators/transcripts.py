@@ -28,7 +28,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The status is ``malformed`` unless the line is one JSON object, and ``bad_clock`` if its ``t``
     cannot be read. A line that names no ``t`` at all counts as spoken at second zero.
     """
-    stripped = lines.withColumn("_line", strip(F.col("line_text"))).where("_line <> ''")
+    stripped = lines.withColumn("_line", strip(F.col("line_text")))
     parsed = with_record(stripped, "try_validate_utf8(_line)", ["t", "text"])
     is_object, clock = F.col(RECORD).isNotNull(), F.col(f"{RECORD}.t")
     is_untimed = is_object & clock.isNull() & ~F.expr(has_key("_line", "t"))
@@ -38,7 +38,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "t_sec": F.when(is_untimed, 0).otherwise(clock_to_seconds(clock)),
     }
     status = F.when(~is_object, "malformed").when(F.col("t_sec").isNull(), "bad_clock").otherwise("ok")
-    return parsed.withColumns(fields).withColumn("status", status).drop(RECORD, "_line")
+    filled = parsed.where(is_object | (F.col("_line") != ""))
+    return filled.withColumns(fields).withColumn("status", status).drop(RECORD, "_line")
 
 
 def well_formed(parsed_lines: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from tablescribe.operators.events import decode_enriched
 from tablescribe.operators.ordered import Slices
 from tablescribe.session import cached
 from tablescribe.sources.logs import Log
-from tablescribe.sources.versioned import BatchId, VersionedTable
+from tablescribe.sources.versioned import BatchId
 from tablescribe.streaming.repeats import for_each_new_batch
 from tablescribe.streaming.running import STEADY_PACE, Pace
-from tablescribe.streaming.tables import Tails
+from tablescribe.streaming.tables import FoldedTable, Tails
 from tablescribe.vocabulary import GAME, MESSAGE_ID, RISK_LEVELS
 
 _ALERT = """
@@ -36,7 +36,7 @@ class HighRiskAlerts:
     def __init__(self, spark: SparkSession, location: str, forget_after: timedelta | None = None) -> None:
         self._spark = spark
         self._progress = f"{location}/progress"
-        self._alerts = VersionedTable(spark, f"{location}/rows", _ALERT)
+        self._alerts = FoldedTable(spark, f"{location}/rows", _ALERT, fold=lambda alerts: alerts)
         self._tails = Tails(spark, f"{self._progress}/runs", _RATED, _KEYS, self.run_length, forget_after)
 
     def start(self, source: Log, pace: Pace = STEADY_PACE) -> StreamingQuery:
@@ -47,13 +47,13 @@ class HighRiskAlerts:
 
     def read(self) -> DataFrame:
         """The alerts raised so far."""
-        return self._alerts.read()
+        return self._alerts.changes().drop("batch_no")
 
     def _watch(self, deliveries: DataFrame, batch: BatchId) -> None:
         events = decode_enriched(deliveries.drop("headers"), [*GAME, "party_risk", "character", "dm_hint"])
         with cached(events.where(F.col("party_risk").isin(*RISK_LEVELS)).dropDuplicates(list(MESSAGE_ID))) as rated:
             games = Slices.of(rated, _KEYS, ["msg_offset"])
-            self._alerts.write(self._raising(self._tails.ahead_of(rated), games).where("NOT carried"), batch=batch)
+            self._alerts.append(self._raising(self._tails.ahead_of(rated), games).where("NOT carried"), batch)
             self._tails.extend(rated, batch)
 
     def _raising(self, rated: DataFrame, games: Slices) -> DataFrame:

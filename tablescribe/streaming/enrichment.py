@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablescribe.functions.instants import SECOND
 from tablescribe.models.base import Model
 from tablescribe.operators.context import ContextKind, seen_context
-from tablescribe.operators.enrichment import enters_context, takes_turns, to_events
+from tablescribe.operators.enrichment import entering_context, takes_turns, to_events
 from tablescribe.operators.events import decode_enriched, encode_events
 from tablescribe.operators.messages import SESSION, decode_messages, distinct_messages, sessions_of
 from tablescribe.session import cached
@@ -87,9 +87,7 @@ class Enrichment:
 
     def _enrich(self, contexts: Tails, sink: Log, deliveries: DataFrame, batch: BatchId) -> None:
         model = self.model.narrowed_to(deliveries)
-        prepared = model.prepare(distinct_messages(deliveries))
-        # What is known to be table talk leads to no event and enters no context, so it goes no further.
-        with cached(prepared.where(enters_context(model, self.context))) as messages:
+        with cached(entering_context(distinct_messages(deliveries), model, self.context)) as messages:
             with_past = contexts.ahead_of(messages)
             heard = seen_context(with_past, sessions_of(messages), context_offsets=F.col("msg_offset"))
             sink.append(self._envelopes(model.ask(heard.where("NOT carried"))), batch)

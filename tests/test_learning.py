@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import product
 from statistics import fmean
 
 import pytest
@@ -70,9 +71,19 @@ def test_advice_that_differs_in_names_and_numbers_shares_a_theme(spark):
         (None, "", "Apri una via di fuga."),
         *(("x", "Mira", hint) for hint in (FALLBACK_HINT, " ", None)),
     ]
-    themes = hint_themes(table(spark, "campaign string, character string, dm_hint string", advice), themes=2)
+    themes = hint_themes(table(spark, "campaign string, character string, dm_hint string", advice))
     assert rows_of(themes, "campaign", "theme", "hints", "share", "commonest_hint") == [
-        (None, "apri fuga via", 1, 1.0, "Apri una via di fuga."),
-        ("x", "apri fuga via", 1, 0.25, "Apri una via di fuga."),
-        ("x", "chiedi furtività prova", 3, 0.75, "Chiedi a Tobo una prova di furtività con 15."),
+        (None, "apri via fuga", 1, 1.0, "Apri una via di fuga."),
+        ("x", "apri via fuga", 1, 0.25, "Apri una via di fuga."),
+        ("x", "chiedi prova furtività", 3, 0.75, "Chiedi a Tobo una prova di furtività con 15."),
     ]
+
+
+def test_the_point_of_the_advice_makes_its_theme_and_shared_trimmings_do_not(spark):
+    points = ["Offri un riparo", "Annuncia la trappola", "Premia l'idea", "Apri un varco"]
+    places = ["sul ponte crollato", "nella miniera", "accanto al pozzo", "🎲", ""]
+    endings = [".", ", così la scelta pesa di più.", " e ricorda chi ha ancora velo di sale.", ", poi passa il turno."]
+    advice = [(None, None, "{} {}{}".format(*parts)) for parts in product(points, places, endings)]
+    themes = hint_themes(table(spark, "campaign string, character string, dm_hint string", [*advice, (None, "", "20")]))
+    named = [(name, 20) for name in ("annuncia trappola", "apri varco", "offri riparo", "premia idea")]
+    assert rows_of(themes, "theme", "hints") == [("", 1), *named]
