@@ -11,34 +11,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablescribe.functions.strict_json import (
-    as_integer,
-    as_string,
-    has_key,
-    is_falsy,
-    member,
-    parse_object,
-    whole_number,
-)
+from tablescribe.functions.strict_json import as_integer, as_string, has_key, is_falsy, member, whole_number
 from tablescribe.functions.text import strip
 from tablescribe.vocabulary import ANNOTATION_DEFAULTS, FALLBACK_ACTION_LENGTH, FALLBACK_HINT
 
 HTTP_OK = 200
 _MAX_TOKENS_PER_CALL = 1_000_000_000
 
-_RESPONSE_FIELDS = {
-    "content": "array<struct<text: variant>>",
-    "usage": "struct<input_tokens: variant, output_tokens: variant>",
-}
-
-
-def response_record(body: str, field: str) -> Column:
-    """A response body's ``content`` or ``usage`` in a struct, null unless the body is one JSON object."""
-    return F.expr(parse_object(body, {field: _RESPONSE_FIELDS[field]}))
+# The fields to parse, with their types: two of a response's body, and the one that every annotation is judged by.
+CONTENT_FIELD = {"content": "array<struct<text: variant>>"}
+USAGE_FIELD = {"usage": "struct<input_tokens: variant, output_tokens: variant>"}
+FLAG_FIELD = {"is_game_event": "variant"}
 
 
 def reply_text(response: str, body: str) -> Column:
-    """The stripped text of the first content block in a :func:`response_record`, else null."""
+    """The stripped text of the first content block of the ``response`` parsed from ``body``, else null."""
     # Content that mixes blocks with other values fits no array type, so it is read a second time.
     mixed = f"try_variant_get({member(body, 'content')}, '$[0].text')"
     return strip(F.expr(as_string(f"if({response}.fault IS NULL, get({response}.content, 0).text, {mixed})")))
@@ -54,7 +41,7 @@ def call_error(http_status: Column, reply: Column) -> Column:
 
 
 def billed_tokens(response: str, kind: str) -> Column:
-    """The ``input_tokens`` or ``output_tokens`` in a :func:`response_record`, 0 unless a plausible integer."""
+    """The ``input_tokens`` or ``output_tokens`` of a parsed response, 0 unless a plausible integer."""
     count = F.expr(as_integer(f"{response}.usage.{kind}"))
     return F.when(count.between(0, _MAX_TOKENS_PER_CALL), count).otherwise(0)
 
@@ -71,18 +58,13 @@ def extract_json(reply: str) -> Column:
     END""")
 
 
-def annotation_record(extracted: str, fields: Sequence[str]) -> Column:
-    """The flag and the given fields as the model wrote them, null unless it wrote one JSON object."""
-    return F.expr(parse_object(extracted, {"is_game_event": "variant"} | dict.fromkeys(fields, "string")))
-
-
 def verdict(record: str) -> Column:
-    """Whether an :func:`annotation_record` stands for play or for table talk, null without a record."""
+    """Whether a parsed annotation stands for play or for table talk, null without one."""
     return F.expr(f"CASE WHEN {record} IS NOT NULL THEN {_keeps(record)} END")
 
 
 def typed_annotation(record: str, extracted: str, fields: Sequence[str]) -> Column:
-    """An :func:`annotation_record` as a struct of ``keep`` and the given fields.
+    """The ``record`` parsed from ``extracted`` as a struct of ``keep`` and the given fields.
 
     Defaults fill in absent keys only: an explicit null is the model's answer and stays.
     """

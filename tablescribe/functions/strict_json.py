@@ -1,10 +1,11 @@
 """Strict JSON on top of Spark's lenient parsers, as fragments of Spark SQL.
 
 ``from_json`` can be told to refuse single quotes and ``NaN``, but it stops after the first value,
-so it accepts ``{"a": 1} and more``. These functions also check that nothing follows.
+so it accepts ``{"a": 1} and more``. A strict parse therefore takes two steps: :func:`first_object`
+reads the fields, and :func:`if_sound` checks that the text holds nothing else.
 
-Each maps SQL expressions to a SQL expression. Built from ``Column`` objects, one parse would take
-hundreds of calls from Python to the JVM, and every job parses several times.
+Each function maps SQL expressions to a SQL expression. Built from ``Column`` objects, one parse
+would take hundreds of calls from Python to the JVM, and every job parses several times.
 """
 
 from __future__ import annotations
@@ -21,32 +22,34 @@ _END_KEY = secrets.token_hex(8)
 _FALSY = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 
-def is_json(text: str) -> str:
-    """Whether the text is exactly one JSON value, with nothing but JSON white space around it."""
-    wrapped = f"""concat('{{"value":', {text}, '}}')"""
-    return f"({_is_one_value(text)} AND {_first_value(wrapped, {})}.fault IS NULL)"
-
-
-def parse_object(text: str, fields: Mapping[str, str]) -> str:
-    """A struct with the given fields of a JSON object, null unless the text is exactly one object.
+def first_object(text: str, fields: Mapping[str, str]) -> str:
+    """A struct with the given fields of the JSON object that the text starts with.
 
     ``fields`` maps names to Spark types. Of a repeated key the last value holds. A ``string``
     field that holds another kind of value reads as compact JSON. A ``variant`` field keeps the
-    value's kind, and tells an explicit null from an absent key. The further field ``fault`` is
-    set if some value does not fit its type.
-
-    In a projection Spark parses each text once. In a filter or under a condition it would not.
+    value's kind, and tells an explicit null from an absent key. One more field, ``fault``, is set
+    if the text starts with no object or a value does not fit its type.
     """
-    parsed = _first_value(text, fields)
-    # A fault may be broken syntax, another kind of value, or just one field of the wrong type.
-    is_object_after_all = rf"{text} RLIKE r'^\s*\{{' AND {is_json(text)}"
-    is_object = f"if({parsed}.fault IS NULL, {_is_one_value(text)}, {is_object_after_all})"
-    return f"CASE WHEN {parsed} IS NOT NULL AND {is_object} THEN {_unescaped(parsed, text, fields)} END"
+    return f"from_json({text}, '{_record_type(fields)}', {_STRICT})"
+
+
+def if_sound(record: str, text: str, fields: Mapping[str, str]) -> str:
+    """The ``record`` that :func:`first_object` made of a text if the text is exactly one object, else null."""
+    is_sound = f"{record}.fault IS NULL AND {_is_one_value(text)}"
+    if set(fields.values()) - {"string"}:
+        is_sound += rf" OR {record}.fault IS NOT NULL AND {text} RLIKE r'^\s*\{{' AND {is_json(text)}"
+    return f"CASE WHEN {is_sound} THEN {_unescaped(record, text, fields)} END"
+
+
+def is_json(text: str) -> str:
+    """Whether the text is exactly one JSON value, with nothing but JSON white space around it."""
+    wrapped = f"""concat('{{"value":', {text}, '}}')"""
+    return f"({_is_one_value(text)} AND {first_object(wrapped, {})}.fault IS NULL)"
 
 
 def member(text: str, key: str) -> str:
     """One value of a sound JSON object as a variant. It costs a parse of its own."""
-    return f"{_first_value(text, {key: 'variant'})}.{key}"
+    return f"{first_object(text, {key: 'variant'})}.{key}"
 
 
 def has_key(text: str, key: str) -> str:
@@ -75,14 +78,8 @@ def whole_number(record: str, text: str, key: str) -> str:
     It is null unless the field held a number or a string of ASCII digits, within an int's range.
     """
     value = f"{record}.{key}"
-    was_number = f"to_json({member(text, key)}) RLIKE '^-?[0-9]'"
-    return rf"""CASE WHEN {value} IS NOT NULL AND ({value} RLIKE r'^[0-9]+\z' OR {was_number})
-        THEN try_cast(try_cast({value} AS double) AS int)
-    END"""
-
-
-def _first_value(text: str, fields: Mapping[str, str]) -> str:
-    return f"from_json({text}, '{_record_type(fields)}', {_STRICT})"
+    is_numeric = rf"{value} RLIKE r'^[0-9]+\z' OR to_json({member(text, key)}) RLIKE '^-?[0-9]'"
+    return f"CASE WHEN {value} IS NOT NULL AND ({is_numeric}) THEN try_cast(try_cast({value} AS double) AS int) END"
 
 
 def _is_one_value(text: str) -> str:
@@ -98,9 +95,9 @@ def _record_type(fields: Mapping[str, str]) -> str:
 
 def _unescaped(record: str, text: str, fields: Mapping[str, str]) -> str:
     """Spark escapes emoji when it prints a list into a string field; by way of a variant it does not."""
-    texts = [name for name, kind in fields.items() if kind == "string"]
-    if not texts:
+    as_variants = {name: "variant" for name, kind in fields.items() if kind == "string"}
+    if not as_variants:
         return record
-    may_nest = f"(contains({text}, '[') OR contains(substring({text}, 2), '{{'))"
-    again = f"cast({_first_value(text, {**fields, **dict.fromkeys(texts, 'variant')})} AS {_record_type(fields)})"
-    return rf"if({may_nest} AND contains(cast({record} AS string), r'\uD8'), {again}, {record})"
+    is_escaped = " OR ".join(rf"contains({record}.{name}, r'\uD8')" for name in as_variants)
+    again = f"cast({first_object(text, {**fields, **as_variants})} AS {_record_type(fields)})"
+    return f"if({is_escaped}, {again}, {record})"

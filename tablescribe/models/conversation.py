@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
+from typing import NamedTuple
 
 from tablescribe.models.base import Answer, Question, Responder, Utterance
 from tablescribe.models.replies import lets_through
 
 
+class Turn(NamedTuple):
+    """What the model was shown beside an utterance, what it said, and whether that keeps the utterance."""
+
+    context: Sequence[Utterance]
+    answer: Answer
+    kept: bool
+
+
 class Conversation:
     """Holds nothing of a session but its ``context``: the last ``size`` accepted utterances."""
 
@@ -18,11 +27,16 @@ class Conversation:
         self._respond = respond
         self._lets_through = lru_cache(lets_through)
 
-    def ask(self, said: Utterance) -> tuple[Question, Answer, bool]:
-        """Make one call. Returns what was asked and answered, and whether ``said`` entered the context."""
-        question = Question(said.text, tuple(self.context))
-        answer = self._respond(question)
-        is_kept = self._lets_through(answer.reply)
-        if is_kept:
+    def ask(self, said: Utterance) -> Turn:
+        """Make one call, and let the utterance into the context unless it is table talk."""
+        context = tuple(self.context)
+        answer = self._respond(Question(said.text, context))
+        turn = Turn(context, answer, self._lets_through(answer.reply))
+        if turn.kept:
             self.context.append(said)
-        return question, answer, is_kept
+        return turn
+
+    def recall(self, said: Utterance) -> Turn:
+        """Take in an utterance that was accepted earlier, without a call."""
+        self.context.append(said)
+        return Turn((), Answer(), kept=True)

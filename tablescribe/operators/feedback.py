@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescribe.models.base import ANSWER_TYPE, ARROW_ANSWER, Answer, Question, RowModel, Utterance
+from tablescribe.models.base import ANSWER_TYPE, ARROW_ANSWER, RowModel, Utterance
 from tablescribe.models.conversation import Conversation
 from tablescribe.operators.context import CONTEXT_TYPE
 from tablescribe.operators.ordered import Slices
@@ -25,9 +25,8 @@ from tablescribe.schemas import extended
 from tablescribe.session import scratch_dir
 
 _ARROW_CONTEXT = pa.list_(pa.struct({"t": pa.string(), "text": pa.string()}))
-
-# The turn of an utterance that an earlier leg has accepted.
-_NOT_ASKED = (Question("", ()), Answer(), True)
+_ARROW_TURN = pa.struct({"context": _ARROW_CONTEXT, "answer": ARROW_ANSWER, "kept": pa.bool_()})
+_TURN_TYPE = f"struct<context {CONTEXT_TYPE}, answer {ANSWER_TYPE}, kept boolean>"
 
 
 def ask_in_turn(utterances: DataFrame, model: RowModel, sessions: Slices, size: int) -> DataFrame:
@@ -57,23 +56,14 @@ def _converse(rows: DataFrame, model: RowModel, sessions: Slices, size: int) ->
     def take_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, conversation = None, None
         for batch in batches:
-            contexts, answers, verdicts = [], [], []
+            turns = []
             columns = (batch[name].to_pylist() for name in ("t", "text", "_handed_over", *keys))
             for clock, text, handed_over, *session in zip(*columns):
                 if session != current:
                     current, conversation = session, Conversation(respond, size)
-                if handed_over:
-                    conversation.context.append(Utterance(clock, text))
-                question, answer, is_kept = _NOT_ASKED if handed_over else conversation.ask(Utterance(clock, text))
-                contexts.append(question.context)
-                answers.append(answer)
-                verdicts.append(is_kept)
-            yield (
-                batch.append_column("context", pa.array(contexts, _ARROW_CONTEXT))
-                .append_column("answer", pa.array(answers, ARROW_ANSWER))
-                .append_column("kept", pa.array(verdicts, pa.bool_()))
-            )
+                said = Utterance(clock, text)
+                turns.append(conversation.recall(said) if handed_over else conversation.ask(said))
+            yield batch.append_column("turn", pa.array(turns, _ARROW_TURN))
 
     in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *sessions.order)
-    added = f"context {CONTEXT_TYPE}, answer {ANSWER_TYPE}, kept boolean"
-    return in_order.mapInArrow(take_turns, extended(rows.schema, added))
+    return in_order.mapInArrow(take_turns, extended(rows.schema, f"turn {_TURN_TYPE}")).select(*rows.columns, "turn.*")

@@ -128,7 +128,8 @@ class Slices:
 
     def is_cut(self) -> Column:
         """Whether a row's group has more than one slice."""
-        return self._group_hash().isin(sorted({cut[0] for cut in self.cuts}))
+        hashes = ", ".join(f"{each}L" for each in sorted({cut[0] for cut in self.cuts}))
+        return F.expr(f"{self._group_hash_sql()} IN ({hashes})") if hashes else F.lit(False)
 
     def legs(self, rows: DataFrame) -> list[DataFrame]:
         """Split ``rows`` for work that has to go through each group strictly in order.
@@ -211,7 +212,10 @@ class Slices:
         return Window.partitionBy(F.xxhash64(*group), *group).orderBy(F.desc(_SEED), *self.order)
 
     def _group_hash(self) -> Column:
-        return F.xxhash64(F.lit(0), *self.keys)
+        return F.expr(self._group_hash_sql())
+
+    def _group_hash_sql(self) -> str:
+        return f"xxhash64({', '.join(['0', *self.keys])})"
 
     def _position(self, rows: DataFrame) -> Column:
         def as_long(name: str) -> Column:

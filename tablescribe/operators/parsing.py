@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescribe.functions import annotation
-from tablescribe.functions.strict_json import parse_object
-from tablescribe.operators.relational import with_computed
+from tablescribe.functions.strict_json import first_object, if_sound
+from tablescribe.operators.relational import computed_once
 from tablescribe.vocabulary import ANNOTATION_FIELDS
 
 RECORD = "_record"
@@ -20,20 +20,19 @@ _JSON = "_json"
 
 def with_record(rows: DataFrame, text: str, fields: Iterable[str]) -> DataFrame:
     """Add the given text fields as the struct ``RECORD``, null unless ``text`` is exactly one JSON object."""
-    record = F.expr(parse_object(_JSON, dict.fromkeys(fields, "string")))
-    return with_computed(rows.withColumn(_JSON, F.expr(text)), RECORD, record).drop(_JSON)
+    return computed_once(_with_object(rows, F.expr(text), dict.fromkeys(fields, "string")), RECORD).drop(_JSON)
 
 
 def with_reply(responses: DataFrame) -> DataFrame:
     """Add ``reply``: the text that each recorded call brought, null if it brought none."""
     reply = annotation.reply_text(RECORD, _JSON)
-    return _with_response(responses, "content").withColumn("reply", reply).drop(RECORD, _JSON)
+    return _with_response(responses, annotation.CONTENT_FIELD).withColumn("reply", reply).drop(RECORD, _JSON)
 
 
 def with_tokens(responses: DataFrame) -> DataFrame:
     """Add the ``input_tokens`` and ``output_tokens`` that each recorded call was billed for."""
     tokens = {kind: annotation.billed_tokens(RECORD, kind) for kind in TOKEN_KINDS}
-    return _with_response(responses, "usage").withColumns(tokens).drop(RECORD, _JSON)
+    return _with_response(responses, annotation.USAGE_FIELD).withColumns(tokens).drop(RECORD, _JSON)
 
 
 def with_verdict(rows: DataFrame, reply: str) -> DataFrame:
@@ -44,14 +43,18 @@ def with_verdict(rows: DataFrame, reply: str) -> DataFrame:
 def parse_annotation(rows: DataFrame, reply: str, fields: Sequence[str] = ANNOTATION_FIELDS) -> DataFrame:
     """Add ``annotation``: ``keep`` and the given fields, null if the ``reply`` holds no single object."""
     typed = annotation.typed_annotation(RECORD, _JSON, fields)
-    return with_computed(_with_annotation(rows, reply, fields), "annotation", typed).drop(RECORD, _JSON)
+    annotated = _with_annotation(rows, reply, fields).withColumn("annotation", typed)
+    return computed_once(annotated, "annotation").drop(RECORD, _JSON)
 
 
-def _with_response(responses: DataFrame, field: str) -> DataFrame:
-    bodies = responses.withColumn(_JSON, F.when(F.col("http_status") == annotation.HTTP_OK, F.col("body")))
-    return bodies.withColumn(RECORD, annotation.response_record(_JSON, field))
+def _with_response(responses: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    return _with_object(responses, F.when(F.col("http_status") == annotation.HTTP_OK, F.col("body")), fields)
 
 
 def _with_annotation(rows: DataFrame, reply: str, fields: Sequence[str]) -> DataFrame:
-    extracted = rows.withColumn(_JSON, annotation.extract_json(reply))
-    return extracted.withColumn(RECORD, annotation.annotation_record(_JSON, fields))
+    return _with_object(rows, annotation.extract_json(reply), annotation.FLAG_FIELD | dict.fromkeys(fields, "string"))
+
+
+def _with_object(rows: DataFrame, text: Column, fields: Mapping[str, str]) -> DataFrame:
+    parsed = rows.withColumn(_JSON, text).withColumn(RECORD, F.expr(first_object(_JSON, fields)))
+    return parsed.withColumn(RECORD, F.expr(if_sound(RECORD, _JSON, fields)))

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tablescribe.functions.expressions import named
 
 
-def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is evaluated once per row.
+def computed_once(rows: DataFrame, name: str) -> DataFrame:
+    """Keep a costly column from being evaluated again by the filters that follow.
 
     Catalyst copies an ordinary column's expression into every filter that it pushes down. The
     output of a generator is not copied.
     """
-    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+    return rows.withColumn(name, F.explode(F.array(name)))
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

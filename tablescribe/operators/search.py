@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescribe.functions.text import occurrences, word_count, words_of
-from tablescribe.operators.relational import top_rows, with_computed
+from tablescribe.operators.relational import computed_once, top_rows
 from tablescribe.session import staged
 
 SEARCHED_FIELDS = ("raw_text", "action", "dm_hint")
@@ -27,7 +27,7 @@ def search_events(events: DataFrame, terms: Sequence[str], fields: Sequence[str]
     """The events that mention any of the terms, with those they mention in ``matched_terms``."""
     wanted = sorted({term.lower() for term in terms if words_of(term) == [term.lower()]})
     found = F.concat_ws(",", *(F.when(occurrences(F.col(_TEXT), term) > 0, term) for term in wanted))
-    matched = with_computed(_with_text(events, fields), "matched_terms", found)
+    matched = computed_once(_with_text(events, fields).withColumn("matched_terms", found), "matched_terms")
     return matched.where(F.col("matched_terms") != "").drop(_TEXT)
 
 

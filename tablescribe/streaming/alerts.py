@@ -58,8 +58,9 @@ class HighRiskAlerts:
 
     def _raising(self, rated: DataFrame, games: Slices) -> DataFrame:
         """The events at which a run reaches the length, with the run's ``first_offset``."""
-        event = F.struct("msg_offset", (F.col("party_risk") == "high").alias("is_high"))
-        backwards = F.reverse(F.array_append("earlier", event))
-        calm_at = F.array_position(F.array_append(backwards["is_high"], False), False)
-        raising = games.recent(rated, self.run_length, earlier=event).where(calm_at == self.run_length + 1)
-        return raising.withColumn("first_offset", F.get(backwards, self.run_length - 1)["msg_offset"])
+        is_high, offset = F.col("party_risk") == "high", F.col("msg_offset")
+        listed = games.recent(rated, self.run_length, were_high=is_high, offsets=offset)
+        # Looking back from an event, its run ends at the first that is not high or at the start of the session.
+        looking_back = F.array_append(F.reverse(F.array_append("were_high", is_high)), False)
+        raising = listed.where(F.array_position(looking_back, False) - 1 == self.run_length)
+        return raising.withColumn("first_offset", F.element_at(F.array_append("offsets", offset), -self.run_length))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
 from collections import defaultdict
 
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 from tablescribe.models.base import Answer, Question, Responder, RowModel
@@ -35,6 +37,20 @@ class EchoModel(RowModel):
         return respond
 
 
+class CrashingEchoModel(EchoModel):
+    """Takes its whole worker process down on "paro", unless the task has been tried before."""
+
+    def responder(self) -> Responder:
+        echo = super().responder()
+
+        def respond(question: Question) -> Answer:
+            if question.text == "paro" and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            return echo(question)
+
+        return respond
+
+
 def expected_events(messages: list[Row], context: str = "accepted") -> list[tuple[int, str]]:
     """The offset and advice of each event, worked out one message at a time."""
     histories, events = defaultdict(list), []

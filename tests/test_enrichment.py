@@ -16,7 +16,7 @@ from tablescribe.operators.ordered import SLICE_ROWS_SETTING
 from tablescribe.schemas import ENVELOPE
 from tablescribe.session import overridden
 from tablescribe.vocabulary import FALLBACK_HINT
-from tests.echo_model import EchoModel, expected_events
+from tests.echo_model import CrashingEchoModel, EchoModel, expected_events
 from tests.samples import delivery, said
 from tests.support import rows_of, table
 
@@ -60,6 +60,13 @@ def test_each_message_is_asked_about_once_and_in_its_own_context(spark, context,
     assert model.calls == len(messages)
 
 
+def test_a_long_session_survives_the_loss_of_a_worker_in_each_leg(spark):
+    messages = [said(n, text) for n, text in enumerate(["tiro", "salto", "paro", "curo", "tiro", "miro", "fuggo"] * 3)]
+    with overridden(spark, {SLICE_ROWS_SETTING: "1"}):
+        events = enrich(table(spark, ENVELOPE, messages), CrashingEchoModel(spark))
+    assert rows_of(events, "msg_offset", "dm_hint") == expected_events(messages)
+
+
 def test_a_failure_is_kept_and_enters_the_context_but_table_talk_does_not(spark):
     messages = [said(n, text) for n, text in enumerate(["1 " + "eco " * 60, "ciao", "tiro 2", "tiro 15"])]
     events = enrich(table(spark, ENVELOPE, messages), PoorStreakModel())

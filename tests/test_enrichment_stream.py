@@ -19,7 +19,7 @@ from tablescribe.streaming.enrichment import Enrichment, published_events
 from tablescribe.streaming.running import Pace, wait_for
 from tablescribe.streaming.stages import Stages
 from tablescribe.vocabulary import EVENT_FIELDS
-from tests.echo_model import EchoModel, expected_events
+from tests.echo_model import CrashingEchoModel, EchoModel, expected_events
 from tests.samples import delivery, said, send
 from tests.support import assert_same_table, lose_last_commit, rows_of, run_sql, table
 
@@ -75,6 +75,14 @@ def test_a_batch_that_is_tried_again_publishes_nothing_twice(spark, run, tmp_pat
     assert rows_of(run(job, messages[2:]), "msg_offset", "dm_hint") == expected_events(messages)
 
 
+@both_contexts
+def test_a_worker_that_is_lost_midway_costs_no_event_and_no_context(spark, run, context):
+    messages = [said(n, text) for n, text in enumerate(["tiro", "paro", "salto", "paro", "curo"])]
+    job = Enrichment(CrashingEchoModel(spark), context)
+    run(job, messages[:2])
+    assert rows_of(run(job, messages[2:]), "msg_offset", "dm_hint") == expected_events(messages, context)
+
+
 def test_events_are_unkeyed_json_and_malformed_messages_are_set_aside(spark, run, enriched, tmp_path):
     before = datetime.now(UTC)
     run(Enrichment(PoorStreakModel()), [delivery(0, b"{rotto"), said(1, "ciao"), delivery(2, {"text": "è 17"})])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablescribe.functions import strict_json
@@ -21,8 +22,12 @@ def _parsed(text):
         return _INVALID
 
 
+def _parse_object(text, fields):
+    return strict_json.if_sound(strict_json.first_object(text, fields), text, fields)
+
+
 def _field(kind):
-    return f"{strict_json.parse_object('x', {'a': kind})}.a"
+    return f"{_parse_object('x', {'a': kind})}.a"
 
 
 def _damaged(random, text):
@@ -33,16 +38,17 @@ def _damaged(random, text):
 
 
 def test_only_a_single_object_is_parsed(spark):
-    is_object = F.expr(strict_json.parse_object("x", {"text": "string"})).isNotNull()
+    is_object = F.expr(_parse_object("x", {"text": "string"})).isNotNull()
     assert not any(evaluate(spark, is_object, [*NOT_OBJECTS, None, "\u00a0{}", "\ufeff{}", '{"a": 01}']))
     assert all(evaluate(spark, is_object, ["{}", ' \t{"text": null}\r\n', '{"fault": "x"}']))
 
 
-def test_damaged_objects_are_judged_as_python_judges_them(spark):
+@pytest.mark.parametrize("kind", ["string", "variant", "array<int>"])
+def test_damaged_objects_are_judged_as_python_judges_them(spark, kind):
     random = Random(0)
     whole = ['{"a": "tiro \\"17\\"", "b": [1, {"c": null}], "d": -2.5e3}', '{"a": "x"}', '[{"a": true}, 7]']
     texts = [_damaged(random, random.choice(whole)) for _ in range(20_000)]
-    judged = F.expr(f"array({strict_json.is_json('x')}, {strict_json.parse_object('x', {'a': 'string'})} IS NOT NULL)")
+    judged = F.expr(f"array({strict_json.is_json('x')}, {_parse_object('x', {'a': kind})} IS NOT NULL)")
     expected = [[value is not _INVALID, isinstance(value, dict)] for value in map(_parsed, texts)]
     assert list(zip(texts, evaluate(spark, judged, texts))) == list(zip(texts, expected))
 
@@ -72,6 +78,6 @@ def test_null_false_zero_and_empty_count_as_no(spark):
 def test_whole_numbers_come_from_numbers_and_strings_of_digits_only(spark):
     cases = {"17": 17, "17.9": 17, "-3.9": -3, "1e2": 100, '"017"': 17, "2147483647.5": 2**31 - 1}
     cases |= dict.fromkeys(["2147483648", "1e400", '"-3"', '"1.5"', '" 1"', '"1\\n"', '"3d6"', '"٣"', "true", "[1]"])
-    number = strict_json.whole_number(strict_json.parse_object("x", {"a": "string"}), "x", "a")
+    number = strict_json.whole_number(_parse_object("x", {"a": "string"}), "x", "a")
     found = evaluate(spark, F.expr(number), [f'{{"a": {v}}}' for v in cases])
     assert dict(zip(cases, found)) == cases
