@@ -54,8 +54,8 @@ Responder = Callable[[Question], Answer]
 class Model(ABC):
     """Answers a table of questions. A failure is an answer too, and never stops the job."""
 
-    def narrowed_to(self, deliveries: DataFrame) -> Model:
-        """The model for one micro-batch, if it can save work by knowing what it will be asked about."""
+    def narrowed_to(self, offsets: range) -> Model:
+        """The model for one micro-batch, if it can save work by knowing which messages that holds."""
         return self
 
     def prepare(self, utterances: DataFrame) -> DataFrame:

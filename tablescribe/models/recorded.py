@@ -20,9 +20,8 @@ class RecordedModel(Model):
 
     responses: DataFrame
 
-    def narrowed_to(self, deliveries: DataFrame) -> RecordedModel:
-        first, last = deliveries.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-        return RecordedModel(self.responses.where(F.col("msg_offset").between(first, last)))
+    def narrowed_to(self, offsets: range) -> RecordedModel:
+        return RecordedModel(self.responses.where(F.col("msg_offset").between(offsets[0], offsets[-1])))
 
     def prepare(self, utterances: DataFrame) -> DataFrame:
         """Add the latest call's ``answer``, and its verdict ``keep``, which is null without an annotation.

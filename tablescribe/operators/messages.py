@@ -72,9 +72,9 @@ def join_by_message(left: DataFrame, right: DataFrame, how: str = "inner") -> Da
     return left.join(right.hint("merge"), list(MESSAGE_ID), how)
 
 
-def sessions_of(messages: DataFrame) -> Slices:
-    """The sessions of decoded messages, in offset order."""
-    return Slices.of(messages, SESSION, ["msg_offset"], row_id=MESSAGE_ID)
+def sessions_of(messages: DataFrame, largest: int | None = None) -> Slices:
+    """The sessions of decoded messages, in offset order. None has more than ``largest`` messages, if given."""
+    return Slices.of(messages, SESSION, ["msg_offset"], row_id=MESSAGE_ID, largest_group=largest)
 
 
 def order_events(deliveries: DataFrame) -> DataFrame:

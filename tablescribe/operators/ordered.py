@@ -105,14 +105,24 @@ class Slices:
     cuts: tuple[Position, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: Sequence[str] = ()) -> Slices:
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_id: Sequence[str] = (),
+        largest_group: int | None = None,
+    ) -> Slices:
         """Find the large groups of ``rows`` and cut them evenly. This takes one light pass over them.
 
         ``row_id`` names stored columns that identify a row, if the keys are costly to derive. The
-        sample is then drawn at the scan, and only sampled rows are parsed or joined.
+        sample is then drawn at the scan, and only sampled rows are parsed or joined. It is not
+        drawn at all if the ``largest_group`` is known to fit into one slice.
         """
         whole = cls(tuple(keys), tuple(order))
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        if largest_group is not None and largest_group <= slice_rows:
+            return whole
         stride = min(_SAMPLES_PER_CUT, slice_rows)
         lot = F.xxhash64(*(row_id or (*keys, *order)))
         drawn = rows.where(F.pmod(lot, slice_rows) < stride).select(

@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
-from typing import Literal
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,12 +165,12 @@ class FileLog(Log):
             first = F.coalesce(F.min(F.when(F.col("sent_at") >= start, F.col("msg_offset"))), first)
         elif start != "latest":
             raise ValueError(f"{start!r} is no starting position.")
-        return offset_per_partition(self.read(spark), first)
+        return per_partition(self.read(spark), first)
 
 
-def offset_per_partition(deliveries: DataFrame, offset: Column) -> dict[int, int]:
-    """The value of an aggregate ``offset`` in each partition."""
-    found = deliveries.groupBy("topic_partition").agg(offset).take(MAX_PARTITIONS + 1)
+def per_partition(deliveries: DataFrame, aggregate: Column) -> dict[int, Any]:
+    """The value of an aggregate in each partition."""
+    found = deliveries.groupBy("topic_partition").agg(aggregate).take(MAX_PARTITIONS + 1)
     if len(found) > MAX_PARTITIONS:
         raise ValueError(f"A log can have at most {MAX_PARTITIONS} partitions.")
     return dict(found)

@@ -12,8 +12,7 @@ from tablescribe.operators.events import decode_enriched
 from tablescribe.operators.ordered import Slices
 from tablescribe.session import cached
 from tablescribe.sources.logs import Log
-from tablescribe.sources.versioned import BatchId
-from tablescribe.streaming.repeats import for_each_new_batch
+from tablescribe.streaming.repeats import NewBatch, for_each_new_batch
 from tablescribe.streaming.running import STEADY_PACE, Pace
 from tablescribe.streaming.tables import FoldedTable, Tails
 from tablescribe.vocabulary import GAME, MESSAGE_ID, RISK_LEVELS
@@ -49,12 +48,12 @@ class HighRiskAlerts:
         """The alerts raised so far."""
         return self._alerts.changes().drop("batch_no")
 
-    def _watch(self, deliveries: DataFrame, batch: BatchId) -> None:
-        events = decode_enriched(deliveries.drop("headers"), [*GAME, "party_risk", "character", "dm_hint"])
+    def _watch(self, batch: NewBatch) -> None:
+        events = decode_enriched(batch.deliveries.drop("headers"), [*GAME, "party_risk", "character", "dm_hint"])
         with cached(events.where(F.col("party_risk").isin(*RISK_LEVELS)).dropDuplicates(list(MESSAGE_ID))) as rated:
-            games = Slices.of(rated, _KEYS, ["msg_offset"])
-            self._alerts.append(self._raising(self._tails.ahead_of(rated), games).where("NOT carried"), batch)
-            self._tails.extend(rated, batch)
+            games = Slices.of(rated, _KEYS, ["msg_offset"], largest_group=batch.largest_partition)
+            self._alerts.append(self._raising(self._tails.ahead_of(rated), games).where("NOT carried"), batch.id)
+            self._tails.extend(rated, batch.id)
 
     def _raising(self, rated: DataFrame, games: Slices) -> DataFrame:
         """The events at which a run reaches the length, with the run's ``first_offset``."""

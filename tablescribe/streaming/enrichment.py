@@ -20,7 +20,7 @@ from tablescribe.session import cached
 from tablescribe.sources.logs import Log, Start
 from tablescribe.sources.versioned import BatchId
 from tablescribe.streaming.feedback import DEFAULT_BATCH_ROWS, ask_in_turn
-from tablescribe.streaming.repeats import for_each_new_batch
+from tablescribe.streaming.repeats import NewBatch, for_each_new_batch
 from tablescribe.streaming.running import Pace, for_each_batch, start_quarantine
 from tablescribe.streaming.tables import Tails
 from tablescribe.vocabulary import CONTEXT_SIZE, MESSAGE_ID
@@ -85,13 +85,13 @@ class Enrichment:
             start_quarantine(deliveries, progress, pace, quarantine),
         ]
 
-    def _enrich(self, contexts: Tails, sink: Log, deliveries: DataFrame, batch: BatchId) -> None:
-        model = self.model.narrowed_to(deliveries)
-        with cached(entering_context(distinct_messages(deliveries), model, self.context)) as messages:
-            with_past = contexts.ahead_of(messages)
-            heard = seen_context(with_past, sessions_of(messages), context_offsets=F.col("msg_offset"))
-            sink.append(self._envelopes(model.ask(heard.where("NOT carried"))), batch)
-            contexts.extend(messages, batch)
+    def _enrich(self, contexts: Tails, sink: Log, batch: NewBatch) -> None:
+        model = self.model.narrowed_to(batch.offsets)
+        with cached(entering_context(distinct_messages(batch.deliveries), model, self.context)) as messages:
+            sessions = sessions_of(messages, batch.largest_partition)
+            heard = seen_context(contexts.ahead_of(messages), sessions, context_offsets=F.col("msg_offset"))
+            sink.append(self._envelopes(model.ask(heard.where("NOT carried"))), batch.id)
+            contexts.extend(messages, batch.id)
 
     def _publish(self, sink: Log, answered: DataFrame, batch: BatchId) -> None:
         # Only the calls have to take turns. Reading the replies is shared out again.

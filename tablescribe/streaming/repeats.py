@@ -2,33 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablescribe.files import Files
-from tablescribe.sources.logs import Repeats, from_offsets, offset_per_partition
+from tablescribe.sources.logs import Repeats, from_offsets, per_partition
 from tablescribe.sources.versioned import BatchId
-from tablescribe.streaming.running import WriteBatch, for_each_batch
+from tablescribe.streaming.running import for_each_batch
 from tablescribe.vocabulary import MESSAGE_ID
 
 
-def for_each_new_batch(deliveries: DataFrame, repeats: Repeats, progress: str, write: WriteBatch) -> DataStreamWriter:
-    """Like :func:`for_each_batch`, but without the messages that an earlier batch has delivered.
+@dataclass(frozen=True, eq=False)
+class NewBatch:
+    """The deliveries of one micro-batch that no earlier one has brought. Copies within it remain."""
+
+    id: BatchId
+    deliveries: DataFrame
+
+    @cached_property
+    def partitions(self) -> dict[int, Row]:
+        """Each partition's ``first`` and ``last`` offset and number of ``rows``."""
+        extent = "struct(min(msg_offset) AS first, max(msg_offset) AS last, count(*) AS rows)"
+        return per_partition(self.deliveries, F.expr(extent))
+
+    @property
+    def offsets(self) -> range:
+        """A range that holds every offset."""
+        extents = self.partitions.values()
+        return range(min(each.first for each in extents), max(each.last for each in extents) + 1)
+
+    @property
+    def largest_partition(self) -> int:
+        """The most rows that a partition has, and so the most that a session can have."""
+        return max(each.rows for each in self.partitions.values())
+
+
+def for_each_new_batch(
+    deliveries: DataFrame, repeats: Repeats, progress: str, write: Callable[[NewBatch], None]
+) -> DataStreamWriter:
+    """Hand what is new in each micro-batch to ``write``, unless nothing is.
 
     A partition arrives in offset order, so all there is to remember is how far each has come.
-    Copies within one batch are left to ``write``.
     """
+    folder, remembers = f"{progress}/reached", repeats is not Repeats.NEVER
 
-    def write_new(batch: DataFrame, batch_id: BatchId) -> None:
-        files, folder = Files(batch.sparkSession, progress), f"{progress}/reached"
-        reached = dict(files.read_json(f"{folder}/{batch_id.number - 1}.json")) if batch_id.number else {}
-        new = from_offsets(batch, reached)
-        write(new, batch_id)
-        reached |= offset_per_partition(new, F.max("msg_offset") + 1)
-        files.create_json(f"{folder}/{batch_id.number}.json", list(reached.items()))
+    def write_new(rows: DataFrame, batch_id: BatchId) -> None:
+        files, number = Files(rows.sparkSession, folder), batch_id.number
+        reached = dict(files.read_json(f"{folder}/{number - 1}.json")) if remembers and number else {}
+        batch = NewBatch(batch_id, from_offsets(rows, reached))
+        if batch.partitions:
+            write(batch)
+        if remembers:
+            reached |= {partition: extent.last + 1 for partition, extent in batch.partitions.items()}
+            files.create_json(f"{folder}/{number}.json", list(reached.items()))
 
-    return for_each_batch(deliveries, write if repeats is Repeats.NEVER else write_new)
+    return for_each_batch(deliveries, write_new)
 
 
 def first_deliveries(messages: DataFrame, repeats: Repeats) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablescribe.operators.events import as_documents, decode_enriched, utterance_digest
-from tablescribe.sources.logs import Log
+from tablescribe.sources.logs import Log, Repeats
 from tablescribe.sources.stores import EventStores
 from tablescribe.sources.versioned import BatchId
-from tablescribe.streaming.repeats import for_each_new_batch
+from tablescribe.streaming.repeats import NewBatch, for_each_new_batch
 from tablescribe.streaming.running import STEADY_PACE, Pace, for_each_batch, start_quarantine
 from tablescribe.vocabulary import DEFAULT_STORE, EVENT_FIELDS, MESSAGE_ID
 
@@ -42,8 +42,8 @@ def start_store_loader(
         if echo:
             stored.read().select("ts", *EVENT_FIELDS).show(_ECHOED_ROWS, truncate=False, vertical=True)
 
-    def store_messages(new: DataFrame, batch: BatchId) -> None:
-        store(decode_enriched(new).dropDuplicates(list(MESSAGE_ID)), batch)
+    def store_messages(batch: NewBatch) -> None:
+        store(decode_enriched(batch.deliveries).dropDuplicates(list(MESSAGE_ID)), batch.id)
 
     def store_utterances(marked: DataFrame, batch: BatchId) -> None:
         store(_first_occurrences(marked), batch)
@@ -51,6 +51,8 @@ def start_store_loader(
     deliveries = source.stream(spark, progress, "earliest", pace.batch_rows)
     if each_utterance_once:
         writer = for_each_batch(_with_debuts(decode_enriched(deliveries)), store_utterances).outputMode("update")
+    elif source.repeats is Repeats.NEVER:
+        writer = for_each_batch(decode_enriched(deliveries), store)
     else:
         writer = for_each_new_batch(deliveries, source.repeats, progress, store_messages)
     return [

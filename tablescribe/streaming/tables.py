@@ -59,9 +59,9 @@ class Tails:
         self._forget_after = forget_after
 
     def ahead_of(self, rows: DataFrame) -> DataFrame:
-        """A batch's rows and the tails of their groups, which are marked as ``carried``."""
-        wanted = join_on(self._table.changes(), rows.select(*self._keys).distinct(), self._keys, "left_semi")
-        tails = self._last_rows(wanted).drop("saved_at", "batch_no").withColumn("carried", F.lit(True))
+        """A batch's rows and at least the tails of their groups, which are marked as ``carried``."""
+        wanted = join_on(self._fresh(self._table.changes()), rows.select(*self._keys).distinct(), self._keys, "semi")
+        tails = wanted.drop("saved_at", "batch_no").withColumn("carried", F.lit(True))
         return rows.withColumn("carried", F.lit(False)).unionByName(tails, allowMissingColumns=True)
 
     def extend(self, rows: DataFrame, batch: BatchId) -> None:
@@ -69,6 +69,9 @@ class Tails:
         self._table.append(self._last_rows(rows.withColumn("saved_at", F.current_timestamp())), batch)
 
     def _last_rows(self, rows: DataFrame) -> DataFrame:
-        if self._forget_after:
-            rows = rows.where(F.col("saved_at") > F.current_timestamp() - self._forget_after)
-        return top_rows(rows, self._keys, [F.desc("msg_offset")], self._length, "_back").drop("_back")
+        return top_rows(self._fresh(rows), self._keys, [F.desc("msg_offset")], self._length, "_back").drop("_back")
+
+    def _fresh(self, rows: DataFrame) -> DataFrame:
+        if self._forget_after is None:
+            return rows
+        return rows.where(F.col("saved_at") > F.current_timestamp() - self._forget_after)
