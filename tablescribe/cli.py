@@ -37,6 +37,7 @@ from tablescribe.sources.kafka import KafkaLog
 from tablescribe.sources.logs import FileLog, Log, Repeats, Start
 from tablescribe.sources.stores import EventStores
 from tablescribe.sources.tables import read_table
+from tablescribe.sources.versioned import unused_paths
 from tablescribe.streaming.alerts import HighRiskAlerts
 from tablescribe.streaming.enrichment import LIVE_PACE, Enrichment
 from tablescribe.streaming.overdue import OverdueMessages
@@ -87,6 +88,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--progress": {"required": True, "help": "folder in which the job saves its position"},
     "--quarantine": {"required": True, "help": "folder for unusable input"},
     "--location": {"required": True, "help": "folder that the job writes to"},
+    "--table": {"required": True, "help": "the stores, transcripts, VIEW/rows or PROGRESS/contexts"},
     "--output": {"help": "write the result to this new Parquet folder instead of printing it"},
     "--rows": {"type": int, "default": 50, "help": "rows to print (%(default)s)"},
     "--model": {"default": "live", "metavar": "MODEL"},
@@ -236,11 +238,11 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     EventStores(spark, args.stores).compact(args.pattern)
 
 
-@_command("--stores")
+@_command("--table")
 def unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that are no longer part of any store."""
-    for folder in EventStores(spark, args.stores).unused_folders():
-        print(folder)
+    """List the files and folders that are no longer part of a table."""
+    for path in unused_paths(spark, args.table):
+        print(path)
 
 
 @_command("plan --archive --output --rows")

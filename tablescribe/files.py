@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -38,6 +39,12 @@ class Files:
             return names
         return [f"{name}/{below}" for name in names for below in self.names(f"{folder}/{name}", depth - 1)]
 
+    def last_name(self, folder: str) -> str | None:
+        """The last of a folder's :meth:`names`, without fetching the others. None if it has none or is missing."""
+        literal = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder)
+        in_order = self._system.globStatus(self._path(f"{literal}/[!_.]*"))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(folder))

@@ -33,7 +33,7 @@ DEFAULT_SLICE_ROWS = 20_000
 # Slices grow beyond the setting once there would be more cuts than this.
 MAX_CUTS = 32_768
 _SAMPLES_PER_CUT = 16
-_SLICES_PER_LEG = 10
+_SLICES_PER_LEG = 5
 
 _HIGHEST_LONG = 2**63 - 1
 

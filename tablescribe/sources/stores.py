@@ -103,10 +103,6 @@ class EventStores:
         if scattered.folders:
             scattered.rewrite(scattered.read())
 
-    def unused_folders(self) -> list[str]:
-        """What rewrites and failed jobs have left behind. The library itself never deletes it."""
-        return self._table.unused()
-
     def _matching(self, expression: str) -> Snapshot:
         matches = re.compile(expression, re.DOTALL).fullmatch
         days = {folder: _day_of(folder) for folder in self._table.folders()}

@@ -1,17 +1,15 @@
 """Tables that change in one step.
 
 Spark's overwrite deletes the old rows before the new ones are complete, so a job that stops midway
-leaves nothing to read. Here every write goes to a new folder, and takes effect when a small
-manifest naming the live folders appears. Readers see the table before or after a write, never in
-between. Superseded folders stay on disk, so running readers are not disturbed either.
+leaves nothing to read. Here Spark writes to a new folder each time, and the write takes effect when
+a small manifest naming the live folders appears. Readers see the table before or after a write,
+never in between. Superseded folders stay on disk, so running readers are not disturbed either.
 """
 
 from __future__ import annotations
 
 import uuid
-from bisect import bisect_left
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from tablescribe.files import Files
 
+_MANIFESTS = "_manifests"
+
 
 class BatchId(NamedTuple):
     """One micro-batch of one streaming query."""
@@ -31,12 +31,15 @@ class ConcurrentRewriteError(RuntimeError):
     """Another job replaced the same rows first. Nothing was changed, so the job can be run again."""
 
 
-@dataclass(frozen=True)
-class _Manifest:
+class _Manifest(NamedTuple):
     version: int
     folders: list[str]
     last_batches: dict[str, int]
 
+    @property
+    def name(self) -> str:
+        return f"{self.version:012d}.json"
+
 
 class VersionedTable:
     """A table of Parquet or JSON Lines files below ``location``, which need not exist yet.
@@ -63,19 +66,12 @@ class VersionedTable:
 
     def folders(self) -> list[str]:
         """The live folders, relative to the table. Each holds one partition of one write."""
-        return self._manifest().folders
+        return _last_manifest(self._files, self._location).folders
 
     def paths(self, folders: Collection[str] | None = None) -> list[str]:
         """Where some live folders are, by default all."""
         return [f"{self._location}/{name}" for name in (self.folders() if folders is None else folders)]
 
-    def unused(self) -> list[str]:
-        """The folders that are not part of the table, which can go once no job reads or writes them."""
-        if not self._files.exists(self._location):
-            return []
-        present = self._files.names(self._location, 1 + len(self._partition_by))
-        return self.paths(sorted(set(present) - set(self.folders())))
-
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The rows of some live folders, by default all. Later writes do not change the result."""
         paths = self.paths(folders)
@@ -110,29 +106,34 @@ class VersionedTable:
 
     def _commit(self, added: list[str], retired: set[str], batch: BatchId | None) -> bool:
         """Publish the next manifest. False means that another writer published it first."""
-        current = self._manifest()
+        current = _last_manifest(self._files, self._location)
         if batch and batch.number <= current.last_batches.get(batch.query, -1):
             return True
         if not retired.issubset(current.folders):
             raise ConcurrentRewriteError(f"{self._location} was rewritten while this job ran.")
-        content = {
-            "folders": [name for name in current.folders if name not in retired] + added,
-            "last_batches": current.last_batches | ({batch.query: batch.number} if batch else {}),
-        }
-        return self._files.create_json(self._manifest_path(current.version + 1), content)
-
-    def _manifest(self) -> _Manifest:
-        def is_free(version: int) -> bool:
-            return not self._files.exists(self._manifest_path(version))
-
-        # Versions are consecutive, so the last is found without listing a long history.
-        bound = 1
-        while not is_free(bound):
-            bound *= 2
-        version = bisect_left(range(1, bound), True, key=is_free)
-        if version == 0:
-            return _Manifest(0, [], {})
-        return _Manifest(version, **self._files.read_json(self._manifest_path(version)))
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self._location}/_manifests/{version:012d}.json"
+        following = _Manifest(
+            current.version + 1,
+            [name for name in current.folders if name not in retired] + added,
+            current.last_batches | ({batch.query: batch.number} if batch else {}),
+        )
+        return self._files.create_json(f"{self._location}/{_MANIFESTS}/{following.name}", following._asdict())
+
+
+def unused_paths(spark: SparkSession, location: str) -> list[str]:
+    """What rewrites and failed jobs have left of a table. It can go once no job reads or writes the table.
+
+    The library itself never deletes it. For a folder that is no such table, the list is empty.
+    """
+    files = Files(spark, location)
+    current = _last_manifest(files, location)
+    if not current.version:
+        return []
+    depth = max((name.count("/") + 1 for name in current.folders), default=1)
+    written = {name for name in files.names(location, depth) if name.startswith("write=")}
+    older = (f"{_MANIFESTS}/{name}" for name in files.names(f"{location}/{_MANIFESTS}") if name < current.name)
+    return [f"{location}/{name}" for name in (*sorted(written - set(current.folders)), *older)]
+
+
+def _last_manifest(files: Files, location: str) -> _Manifest:
+    name = files.last_name(f"{location}/{_MANIFESTS}")
+    return _Manifest(**files.read_json(f"{location}/{_MANIFESTS}/{name}")) if name else _Manifest(0, [], {})

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,7 +16,7 @@ from tablescribe.models.rules import LowRollModel
 from tablescribe.operators.events import decode_enriched
 from tablescribe.schemas import ENVELOPE, TABLES
 from tablescribe.sources.stores import EventStores
-from tablescribe.sources.versioned import BatchId, ConcurrentRewriteError
+from tablescribe.sources.versioned import BatchId, ConcurrentRewriteError, unused_paths
 from tablescribe.vocabulary import FALLBACK_HINT
 from tests.echo_model import EchoModel
 from tests.samples import at, delivery, said
@@ -89,14 +91,21 @@ def test_events_appended_during_a_rewrite_survive_it(stores, events):
     assert rows_of(stores.read(), "action") == [("dopo",), ("intanto",)]
 
 
-def test_compaction_gathers_scattered_days_and_names_what_it_left_behind(stores, events):
-    assert stores.unused_folders() == []
+def test_compaction_gathers_scattered_days_and_names_what_it_left_behind(spark, stores, events, tmp_path):
+    assert unused_paths(spark, f"{tmp_path}/stores") == []
     stores.append(events({}, {"ts": at(DAY)}))
     stores.append(events({}))
     before = rows_of(stores.read())
     stores.compact()
     assert (rows_of(stores.read()), len(stores.read().inputFiles())) == (before, 2)
-    assert [folder.rpartition("=")[2] for folder in stores.unused_folders()] == ["2026-03-14"] * 2
+    unused = list(map(Path, unused_paths(spark, f"{tmp_path}/stores")))
+    assert [path.name for path in unused] == ["event_date=2026-03-14"] * 2 + [f"{n:012d}.json" for n in (1, 2)]
+    assert unused_paths(spark, str(tmp_path)) == []
+
+    for path in unused:
+        (shutil.rmtree if path.is_dir() else Path.unlink)(path)
+    stores.append(events({}))
+    assert stores.read().count() == len(before) + 1
 
 
 def test_a_merge_rewrites_only_the_days_that_change_and_can_be_repeated(spark, stores, events):
