@@ -11,6 +11,7 @@ from __future__ import annotations
 import argparse
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tablescribe.functions.instants import MINUTE, SECOND
 from tablescribe.jobs import maintenance, publishing
 from tablescribe.jobs.backfill import backfill_recordings, reprocess_log
-from tablescribe.models.base import Model
+from tablescribe.models.base import Model, RowModel
 from tablescribe.models.live import LiveModel, ModelSetupError
 from tablescribe.models.recorded import RecordedModel
 from tablescribe.models.rules import LowRollModel, PoorStreakModel, fresh_opening_model
@@ -93,6 +94,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--rows": {"type": int, "default": 50, "help": "rows to print (%(default)s)"},
     "--model": {"default": "live", "metavar": "MODEL"},
     "--context": {"choices": ("accepted", "seen"), "default": "accepted"},
+    "--lookahead": {"action": "store_true", "help": "run long sessions in parallel, for a few more calls"},
     "--store": {"default": DEFAULT_STORE, "help": "name of the store to write (%(default)s)"},
     "--pattern": {"default": f"{DEFAULT_STORE}*", "help": "stores to use (%(default)s)"},
     "--session": {"default": DEFAULT_SESSION},
@@ -205,10 +207,12 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     backfill_recordings(_recordings(spark, args), stores, model, args.store, args.context)
 
 
-@_command("--source --stores --store --model --context")
+@_command("--source --stores --store --model --context --lookahead")
 def reprocess(spark: SparkSession, args: Namespace) -> None:
     """Enrich the whole raw log again, in the place of one store."""
     stores, model = EventStores(spark, args.stores), _model(spark, args.model)
+    if isinstance(model, RowModel):
+        model = replace(model, lookahead=args.lookahead)
     reprocess_log(_log(args.source).read(spark), stores, model, args.store, F.col("sent_at"), args.context)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -28,6 +28,11 @@ class Utterance(NamedTuple):
     text: str
 
 
+def context_from(listed: Iterable[Mapping[str, str]]) -> tuple[Utterance, ...]:
+    """The value of a ``context`` column as utterances."""
+    return tuple(Utterance(said["t"], said["text"]) for said in listed)
+
+
 class Question(NamedTuple):
     """A new utterance's text and what came before it, oldest first."""
 
@@ -90,6 +95,9 @@ class RowModel(Model):
     # How many calls one task keeps in flight when the questions are independent.
     concurrency = 1
 
+    # Whether a batch job may ask about a few utterances twice, so that a long session's calls can overlap.
+    lookahead = False
+
     @abstractmethod
     def responder(self) -> Responder:
         """A function that is sent to the executors and never raises."""
@@ -101,9 +109,7 @@ class RowModel(Model):
             with ThreadPoolExecutor(concurrency) as pool:
                 each = pool.map if concurrency > 1 else map
                 for batch in batches:
-                    heard = batch["context"].to_pylist()
-                    contexts = ([Utterance(said["t"], said["text"]) for said in earlier] for earlier in heard)
-                    asked = map(Question, batch["text"].to_pylist(), contexts)
+                    asked = map(Question, batch["text"].to_pylist(), map(context_from, batch["context"].to_pylist()))
                     yield batch.append_column("answer", pa.array(list(each(respond, asked)), ARROW_ANSWER))
 
         return questions.mapInArrow(answer_all, extended(questions.schema, f"answer {ANSWER_TYPE}"))
@@ -115,6 +121,7 @@ class FunctionModel(RowModel):
 
     function: Callable[[str, Sequence[Utterance]], str]
     name: str = "function"
+    lookahead: bool = False
 
     def responder(self) -> Responder:
         function, name = self.function, self.name

@@ -7,8 +7,15 @@ from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
-from tablescribe.models.base import Answer, Question, Responder, Utterance
+import pyarrow as pa
+
+from tablescribe.models.base import ANSWER_TYPE, ARROW_ANSWER, Answer, Question, Responder, Utterance
 from tablescribe.models.replies import lets_through
+from tablescribe.schemas import CONTEXT_TYPE
+
+TURN_TYPE = f"struct<context {CONTEXT_TYPE}, answer {ANSWER_TYPE}, kept boolean>"
+_ARROW_CONTEXT = pa.list_(pa.struct({"t": pa.string(), "text": pa.string()}))
+ARROW_TURN = pa.struct({"context": _ARROW_CONTEXT, "answer": ARROW_ANSWER, "kept": pa.bool_()})
 
 
 class Turn(NamedTuple):
@@ -28,15 +35,12 @@ class Conversation:
         self._lets_through = lru_cache(lets_through)
 
     def ask(self, said: Utterance) -> Turn:
-        """Make one call, and let the utterance into the context unless it is table talk."""
-        context = tuple(self.context)
-        answer = self._respond(Question(said.text, context))
-        turn = Turn(context, answer, self._lets_through(answer.reply))
+        """Make one call and take its answer in."""
+        return self.hear(said, self._respond(Question(said.text, tuple(self.context))))
+
+    def hear(self, said: Utterance, answer: Answer) -> Turn:
+        """Let an utterance into the context, unless the answer calls it table talk."""
+        turn = Turn(tuple(self.context), answer, self._lets_through(answer.reply))
         if turn.kept:
             self.context.append(said)
         return turn
-
-    def recall(self, said: Utterance) -> Turn:
-        """Take in an utterance that was accepted earlier, without a call."""
-        self.context.append(said)
-        return Turn((), Answer(), kept=True)

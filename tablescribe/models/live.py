@@ -53,6 +53,7 @@ class LiveModel(RowModel):
     instructions: str = INSTRUCTIONS
     timeout_seconds: float = 30
     concurrency: int = 8
+    lookahead: bool = False
     transport: Transport = post
 
     @classmethod

@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescribe.operators.ordered import Slices
+from tablescribe.schemas import CONTEXT_TYPE
 from tablescribe.vocabulary import CONTEXT_SIZE
 
 # Which utterances enter a context: those that the model kept, or all of them.
 ContextKind = Literal["accepted", "seen"]
 
-CONTEXT_TYPE = "array<struct<t: string, text: string>>"
-
 
 def accepted_context(utterances: DataFrame, sessions: Slices, size: int = CONTEXT_SIZE) -> DataFrame:
     """Add ``context``: ``t`` and ``text`` of the last ``size`` earlier utterances that are ``kept``, oldest first."""

@@ -13,6 +13,7 @@ from tablescribe.functions.instants import ingest_stamp
 from tablescribe.models.base import Model, RowModel
 from tablescribe.operators.context import ContextKind, no_context, seen_context
 from tablescribe.operators.feedback import ask_in_turn
+from tablescribe.operators.lookahead import ask_ahead
 from tablescribe.operators.messages import distinct_messages, sessions_of
 from tablescribe.operators.ordered import Slices
 from tablescribe.operators.parsing import parse_annotation
@@ -34,10 +35,12 @@ def infer_in_context(
     """Add ``context`` and ``answer`` to rows with ``t`` and ``text``, putting each to the model once.
 
     All calls are independent with the ``seen`` context, and with a model that knows its verdicts
-    beforehand, whose table talk is left out here already. Otherwise each session's calls take turns.
+    beforehand, whose table talk is left out here already. Otherwise each session's calls take turns,
+    unless the model allows a ``lookahead`` at the price of a few more calls.
     """
     if takes_turns(model, context):
-        return ask_in_turn(model.prepare(utterances), model, sessions, size)
+        ask = ask_ahead if model.lookahead and sessions.cuts else ask_in_turn
+        return ask(model.prepare(utterances), model, sessions, size)
     return model.ask(seen_context(entering_context(utterances, model, context), sessions, size))
 
 

@@ -1,11 +1,13 @@
 """Enrichment in which every question depends on the answers before it.
 
 Only accepted utterances enter the context, and an arbitrary model's verdict is known only once it
-has been asked. One session's calls therefore cannot overlap, unless the model is asked more than
-once about an utterance. Sessions run in parallel, each streaming through a task that holds only
-its context. A very long session runs as a relay: each leg is written to the shared folder and
-hands its last accepted utterances to the next, so no task takes a whole session, and a lost
-executor repeats at most one leg of paid calls.
+has been asked. One session's calls therefore cannot overlap, unless some utterances are asked about
+twice, as :mod:`tablescribe.operators.lookahead` does.
+
+Sessions run in parallel, each streaming through a task that holds only its context. A very long
+session runs as a relay: each leg is written to the shared folder and hands its last accepted
+utterances to the next, so no task takes a whole session, and a lost executor repeats at most one
+leg of paid calls.
 """
 
 from __future__ import annotations
@@ -16,18 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescribe.models.base import ANSWER_TYPE, ARROW_ANSWER, RowModel, Utterance
-from tablescribe.models.conversation import Conversation
-from tablescribe.operators.context import CONTEXT_TYPE
+from tablescribe.models.base import Answer, RowModel, Utterance
+from tablescribe.models.conversation import ARROW_TURN, TURN_TYPE, Conversation
 from tablescribe.operators.ordered import Slices
 from tablescribe.operators.relational import top_rows
 from tablescribe.schemas import extended
 from tablescribe.session import scratch_dir
 
-_ARROW_CONTEXT = pa.list_(pa.struct({"t": pa.string(), "text": pa.string()}))
-_ARROW_TURN = pa.struct({"context": _ARROW_CONTEXT, "answer": ARROW_ANSWER, "kept": pa.bool_()})
-_TURN_TYPE = f"struct<context {CONTEXT_TYPE}, answer {ANSWER_TYPE}, kept boolean>"
-
 
 def ask_in_turn(utterances: DataFrame, model: RowModel, sessions: Slices, size: int) -> DataFrame:
     """Add ``context``, ``answer`` and ``kept`` to prepared utterances, asking about each once and in order."""
@@ -62,8 +59,8 @@ def _converse(rows: DataFrame, model: RowModel, sessions: Slices, size: int) ->
                 if session != current:
                     current, conversation = session, Conversation(respond, size)
                 said = Utterance(clock, text)
-                turns.append(conversation.recall(said) if handed_over else conversation.ask(said))
-            yield batch.append_column("turn", pa.array(turns, _ARROW_TURN))
+                turns.append(conversation.hear(said, Answer()) if handed_over else conversation.ask(said))
+            yield batch.append_column("turn", pa.array(turns, ARROW_TURN))
 
     in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *sessions.order)
-    return in_order.mapInArrow(take_turns, extended(rows.schema, f"turn {_TURN_TYPE}")).select(*rows.columns, "turn.*")
+    return in_order.mapInArrow(take_turns, extended(rows.schema, f"turn {TURN_TYPE}")).select(*rows.columns, "turn.*")

@@ -141,6 +141,14 @@ class Slices:
         hashes = ", ".join(f"{each}L" for each in sorted({cut[0] for cut in self.cuts}))
         return F.expr(f"{self._group_hash_sql()} IN ({hashes})") if hashes else F.lit(False)
 
+    def slice_of(self, rows: DataFrame) -> Column:
+        """A number that tells a row's slice from the others of its group, and rises with the order."""
+        if not self.keys:
+            return self._cuts_before(self._position(rows))
+        if not self.cuts:
+            return F.lit(0)
+        return F.when(self.is_cut(), self._cuts_before(self._position(rows))).otherwise(0)
+
     def legs(self, rows: DataFrame) -> list[DataFrame]:
         """Split ``rows`` for work that has to go through each group strictly in order.
 
@@ -207,14 +215,7 @@ class Slices:
         )
 
     def _sliced(self, rows: DataFrame, values: dict[str, Column]) -> DataFrame:
-        """Add ``values`` and the row's slice. Slices are numbered through all the cut groups."""
-        if not self.keys:
-            number = self._cuts_before(self._position(rows))
-        elif self.cuts:
-            number = F.when(self.is_cut(), self._cuts_before(self._position(rows))).otherwise(0)
-        else:
-            number = F.lit(0)
-        return rows.withColumns({_SLICE: number, _SEED: F.lit(False), **values})
+        return rows.withColumns({_SLICE: self.slice_of(rows), _SEED: F.lit(False), **values})
 
     def _window(self) -> WindowSpec:
         # Spark compares the first column fastest, and a hash tells groups apart where a shared prefix cannot.

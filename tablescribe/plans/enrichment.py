@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tablescribe.functions.annotation import is_kept
 from tablescribe.functions.instants import HOUR
 from tablescribe.jobs.backfill import backfill_recordings
-from tablescribe.models.base import AbsentModel
+from tablescribe.models.base import AbsentModel, Model
 from tablescribe.models.live import LiveModel, ModelSetupError
 from tablescribe.models.rules import PoorStreakModel, fresh_opening_model
 from tablescribe.operators import context, enrichment, outcomes, transcripts
@@ -18,7 +19,7 @@ from tablescribe.operators.dashboard import histogram
 from tablescribe.operators.messages import sessions_of, set_rejected_aside
 from tablescribe.operators.ordered import Slices
 from tablescribe.plans import inputs
-from tablescribe.session import scratch_dir, staged
+from tablescribe.session import scratch_dir
 from tablescribe.vocabulary import ANNOTATION_FIELDS, LINE_ID, MESSAGE_FIELDS
 
 
@@ -40,7 +41,9 @@ def enrich_with_live_model(spark: SparkSession, data_dir: str) -> DataFrame:
     except ModelSetupError as problem:
         logging.getLogger(__name__).warning("%s Every utterance will be kept as a fallback.", problem)
         model = AbsentModel()
-    return staged(enrichment.enrich(inputs.raw_log(spark, data_dir), model, context="seen"), "events")
+    folder = scratch_dir(spark, "events")
+    enrichment.enrich(inputs.raw_log(spark, data_dir), model, context="seen").write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def infer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +96,12 @@ def top_dropped_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge whole transcripts with a model whose every verdict depends on what it accepted before."""
-    lines, settings = inputs.lines(spark, data_dir), inputs.file_settings(spark, data_dir)
-    sessions = Slices.of(transcripts.tag_session(lines, settings), ["session_id"], LINE_ID, row_id=LINE_ID)
-    utterances = transcripts.tag_session(transcripts.utterances(lines), settings).drop("campaign", "t_sec")
-    answered = enrichment.infer_in_context(utterances, fresh_opening_model(), sessions)
-    return answered.selectExpr(*LINE_ID, "session_id", "text", "kept AS accepted", "context.text AS context_texts")
+    return _judged_transcripts(spark, data_dir, fresh_opening_model())
+
+
+def lookahead_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach the verdicts of :func:`feedback_enrichment` with even the longest session spread over the cluster."""
+    return _judged_transcripts(spark, data_dir, replace(fresh_opening_model(), lookahead=True))
 
 
 def recordings_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,5 +112,13 @@ def recordings_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.select("campaign", "bucket", "party_risk", "events")
 
 
+def _judged_transcripts(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
+    lines, settings = inputs.lines(spark, data_dir), inputs.file_settings(spark, data_dir)
+    sessions = Slices.of(transcripts.tag_session(lines, settings), ["session_id"], LINE_ID, row_id=LINE_ID)
+    utterances = transcripts.tag_session(transcripts.utterances(lines), settings).drop("campaign", "t_sec")
+    answered = enrichment.infer_in_context(utterances, model, sessions)
+    return answered.selectExpr(*LINE_ID, "session_id", "text", "kept AS accepted", "context.text AS context_texts")
+
+
 def _answered(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     return enrichment.infer(inputs.messages(spark, data_dir, *fields), inputs.recorded_model(spark, data_dir))

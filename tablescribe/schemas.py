@@ -37,6 +37,9 @@ ENVELOPE = """
     headers map<string, string>
 """
 
+# The earlier utterances that a model is shown, oldest first.
+CONTEXT_TYPE = "array<struct<t: string, text: string>>"
+
 # One row of an event store: the event, where it came from and what maintenance has done to it.
 STORED_EVENT = f"""
     doc_id bigint, ts timestamp, {_EVENT},

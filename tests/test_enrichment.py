@@ -60,6 +60,19 @@ def test_each_message_is_asked_about_once_and_in_its_own_context(spark, context,
     assert model.calls == len(messages)
 
 
+@pytest.mark.parametrize(("count", "slice_rows", "most_calls"), [(3000, 500, 3300), (12, 3, 30)])
+def test_a_lookahead_gives_the_same_events_for_a_few_more_calls(spark, count, slice_rows, most_calls):
+    random = Random(0)
+    texts = ["guasto", "è 🎲", *(f"tiro {n}" for n in range(min(count // 6, 10)))]
+    messages = [said(n, random.choice(texts), "a" if n % 10 else None) for n in range(count)]
+    model = EchoModel(spark)
+    model.lookahead = True
+    with overridden(spark, {SLICE_ROWS_SETTING: str(slice_rows)}):
+        events = enrich(table(spark, ENVELOPE, messages), model)
+    assert rows_of(events, "msg_offset", "dm_hint") == expected_events(messages)
+    assert count < model.calls <= most_calls
+
+
 def test_a_long_session_survives_the_loss_of_a_worker_in_each_leg(spark):
     messages = [said(n, text) for n, text in enumerate(["tiro", "salto", "paro", "curo", "tiro", "miro", "fuggo"] * 3)]
     with overridden(spark, {SLICE_ROWS_SETTING: "1"}):

@@ -11,8 +11,8 @@ from tablescribe.functions.prompt import build_prompt, build_request
 from tablescribe.functions.text import fold, occurrences, spaced_word_count, strip, word_count, words, words_of
 from tablescribe.models.base import Question, Utterance
 from tablescribe.models.live import LiveModel
-from tablescribe.operators.context import CONTEXT_TYPE
 from tablescribe.plans import raw_log, sql
+from tablescribe.schemas import CONTEXT_TYPE
 from tablescribe.vocabulary import ANNOTATION_FIELDS
 from tests.support import evaluate, rows_of, run_sql
 
