@@ -24,12 +24,12 @@ class Files:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
-    def is_smaller(self, path: str, files: int, size: int) -> bool:
-        """Whether a path holds fewer ``files`` and fewer bytes than given. The listing stops at either."""
-        listing = self._system.listFiles(self._path(path), True)
-        while files > 0 and size > 0 and listing.hasNext():
-            files, size = files - 1, size - listing.next().getLen()
-        return files > 0 and size > 0
+    def sizes(self, path: str, most: int) -> list[int]:
+        """The sizes in bytes of at ``most`` so many files at or below a path."""
+        listing, sizes = self._system.listFiles(self._path(path), True), []
+        while len(sizes) < most and listing.hasNext():
+            sizes.append(listing.next().getLen())
+        return sizes
 
     def names(self, folder: str, depth: int = 1) -> list[str]:
         """The relative paths ``depth`` levels below a folder, without hidden and bookkeeping ones."""

@@ -58,7 +58,7 @@ def search_events(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = ("Trappola", "furtività", "20")
 ) -> DataFrame:
     """Find the events that mention any of the given words."""
-    found = search.search_events(inputs.events(spark, data_dir), terms)
+    found = search.search_events(inputs.events(spark, data_dir, spread=True), terms)
     return found.select("doc_id", "matched_terms", "session_id", *search.SEARCHED_FIELDS)
 
 

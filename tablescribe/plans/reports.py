@@ -10,7 +10,7 @@ from tablescribe.plans import inputs
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each session's recap figures: length, cast, rolls, danger and the latest advice."""
-    return recaps.session_summary(inputs.events(spark, data_dir))
+    return recaps.session_summary(inputs.events(spark, data_dir, spread=True))
 
 
 def campaign_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def risk_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annotation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check stored annotations against the value lists, the word limits and the spoken rolls."""
-    return quality.annotation_audit(inputs.events(spark, data_dir))
+    return quality.annotation_audit(inputs.events(spark, data_dir, spread=True))
 
 
 def field_top_values(spark: SparkSession, data_dir: str) -> DataFrame:

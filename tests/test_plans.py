@@ -2,13 +2,32 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tablescribe.plans import sql
 from tablescribe.plans.catalogue import all_plans
-from tests.support import assert_same_table, run_sql
+from tests.samples import write_archive
+from tests.support import assert_same_table, physical_plan, run_sql
+
+
+def _check(spark, archive, name):
+    result = all_plans()[name](spark, archive)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_same_table(result, run_sql(archive, sql.statement(name)))
 
 
 @pytest.mark.parametrize("name", sql.stated_plans())
 def test_plan_agrees_with_its_statement_on_odd_rows(spark, odd_archive, tiny_slices, name):
-    assert_same_table(all_plans()[name](spark, odd_archive), run_sql(odd_archive, sql.statement(name)))
+    _check(spark, odd_archive, name)
+
+
+@pytest.mark.parametrize("name", ["compress_timeline", "enrich", "recordings_to_dashboard", "dashboard_snapshot"])
+def test_plan_agrees_with_its_statement_on_a_month_of_play(spark, sample_archive, name):
+    _check(spark, sample_archive, name)
+
+
+@pytest.mark.parametrize("name", ["enrich", "live_panels", "event_view", "dashboard_snapshot", "campaign_overview"])
+def test_plan_agrees_with_its_statement_before_any_play(spark, tmp_path, name):
+    _check(spark, write_archive(spark, tmp_path, {}), name)
