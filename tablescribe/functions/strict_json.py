@@ -35,9 +35,15 @@ def first_object(text: str, fields: Mapping[str, str]) -> str:
 
 def if_sound(record: str, text: str, fields: Mapping[str, str]) -> str:
     """The ``record`` that :func:`first_object` made of a text if the text is exactly one object, else null."""
-    is_sound = f"{record}.fault IS NULL AND {_is_one_value(text)}"
-    if set(fields.values()) - {"string"}:
-        is_sound += rf" OR {record}.fault IS NOT NULL AND {text} RLIKE r'^\s*\{{' AND {is_json(text)}"
+    kinds, is_alone = set(fields.values()), _is_one_value(text)
+    if kinds <= {"string", "variant"}:
+        # Such objects are nearly always flat, and then it is enough that the first closing brace ends the text.
+        ends_there = f"octet_length(substring_index({text}, '}}', 1)) + 1 = octet_length({text})"
+        is_alone = f"if({ends_there}, true, {is_alone})"
+    is_sound = f"{record}.fault IS NULL AND {is_alone}"
+    if kinds - {"string"}:
+        # Any value fits a string, but with other types a fault need not mean broken syntax.
+        is_sound = rf"if({record}.fault IS NULL, {is_alone}, {text} RLIKE r'^\s*\{{' AND {is_json(text)})"
     return f"CASE WHEN {is_sound} THEN {_unescaped(record, text, fields)} END"
 
 

@@ -38,7 +38,9 @@ def merge_into_store(
     )
     known = target.groupBy("utterance").agg(F.max("ts").alias("stored_ts"))
     change = F.when(F.col("stored_ts").isNull(), "inserted").when(F.col("event.ts") > F.col("stored_ts"), "updated")
-    changes = newest.join(known, "utterance", "left").select("utterance", "event.*", change.alias("last_change"))
+    # Both sides are already gathered by utterance, and either grows with the data.
+    matched = newest.join(known.hint("merge"), "utterance", "left")
+    changes = matched.select("utterance", "event.*", change.alias("last_change"))
     changes = staged(changes.where(F.col("last_change").isNotNull()), "changes")
 
     outdated = changes.where(F.col("last_change") == "updated").select("utterance")

@@ -77,7 +77,7 @@ def predict_party_risk(events: DataFrame, location: str) -> DataFrame:
 
     nothing = F.array().cast("array<double>")
     lingering = F.coalesce(F.aggregate("earlier", nothing, fade_in), nothing)
-    weighed = scored.join(history.drop("mean"), ["session_id", "ts"], "left")
+    weighed = scored.join(history.drop("mean").hint("merge"), ["session_id", "ts"], "left")
     weighed = weighed.withColumn("evidence", fade_in(lingering, F.col("evidence")))
     return weighed.withColumns(
         {

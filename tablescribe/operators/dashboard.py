@@ -110,6 +110,7 @@ def dashboard_snapshot(
     shown = events.where(within(span, now))
     bars = risk_histogram(shown, width)
     newest_first = [F.desc("ts"), F.desc("doc_id")]
+    # This window sees only the rows that the limit leaves.
     feed_pos = F.row_number().over(Window.orderBy(*newest_first))
     feed = shown.orderBy(*newest_first).limit(feed_length).select(feed_pos.alias("feed_pos"), *FEED_FIELDS)
     panels = stack_panels({**count_panels(bars), "histogram": bars, "feed": feed})

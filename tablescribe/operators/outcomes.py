@@ -52,6 +52,7 @@ def top_dropped_phrases(judged: DataFrame, count: int = 100) -> DataFrame:
     )
     order = [F.desc("dropped"), F.asc("phrase")]
     top = tallies.where(F.col("dropped") > 0).orderBy(*order).limit(count)
+    # This window sees only the rows that the limit has left.
     return top.select(
         F.row_number().over(Window.orderBy(*order)).alias("phrase_no"),
         "phrase",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tablescribe.sources.logs import SEGMENT_ROWS, FileLog, Repeats
 
 # Even a short archive is cut up, so that it can be stopped midway and either half keeps all cores busy.
+# With the spare ones that the log adds, this makes just under two segments per core.
 _SEGMENTS_PER_CORE = 1.6
 
 
