@@ -118,10 +118,10 @@ class FileLog(Log):
 
         Its segments are in no order, so a reader that depends on order must not cap its batches.
         """
-        files, target = Files(envelopes.sparkSession, self.folder), f"{self.folder}/{batch.query}-{batch.number}"
+        spark, target = envelopes.sparkSession, f"{self.folder}/{batch.query}-{batch.number}"
         # Even a batch that is there already has to be computed, or the stream's state would miss it.
-        pending = self._write_hidden(envelopes)
-        if not files.exists(target):
+        files, pending = Files(spark, self.folder), self._write_hidden(envelopes)
+        if not files.exists(target) and not spark.read.schema(ENVELOPE).parquet(pending).isEmpty():
             files.move(pending, target)
 
     def prepare(self, deliveries: DataFrame, count: int) -> list[str]:

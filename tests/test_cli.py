@@ -7,8 +7,9 @@ import pytest
 from tablescribe import cli
 from tablescribe.models.live import KEY_VARIABLE
 from tablescribe.schemas import TABLES
+from tablescribe.sources.logs import FileLog
 from tablescribe.sources.stores import EventStores
-from tests.samples import at
+from tests.samples import at, delivery, said, send
 from tests.support import rows_of, table
 
 
@@ -52,6 +53,23 @@ def test_a_backfilled_store_can_be_maintained_and_searched(spark, run, recording
     assert "tiro" not in printed
 
 
+def test_a_raw_log_can_be_reprocessed_merged_and_watched(spark, run, tmp_path, capfd):
+    send(spark, FileLog(f"{tmp_path}/raw"), [said(n, text) for n, text in enumerate(["tiro 3", "tiro 5", "paro"])])
+    send(spark, FileLog(f"{tmp_path}/enriched"), [delivery(0, {"raw_text": "fuggo"})])
+    run("reprocess --source @raw --stores @stores --model fresh-opening --lookahead")
+    run("merge --source @enriched --stores @stores --quarantine @rejected")
+    run("compact --stores @stores")
+    assert rows_of(EventStores(spark, f"{tmp_path}/stores").read(), "raw_text") == [("fuggo",), ("paro",), ("tiro 3",)]
+    run("unused --table @stores")
+    assert capfd.readouterr().out.count("event_date=2026-03-14") == 2
+
+    call = {"topic_partition": 0, "msg_offset": 1, "http_status": 200, "finished_at": at(2)}
+    table(spark, TABLES["model_responses"], [call]).write.parquet(f"{tmp_path}/calls")
+    run("watch-overdue --source @raw --calls @calls --location @view --once")
+    run("show overdue --location @view --output @overdue")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/overdue"), "msg_offset") == [(0,), (2,)]
+
+
 def test_a_plan_runs_by_name(spark, run, odd_archive, tmp_path):
     run(f"report total_events --archive {odd_archive} --output @total")
     assert rows_of(spark.read.parquet(f"{tmp_path}/total")) == [(500,)]
