@@ -112,6 +112,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--bucket-seconds": {"type": float, "default": 60, "help": "width of a bar (%(default)s)"},
 }
 
+_ENRICHING = "--source --sink --model --context --lookahead --forget-hours --progress --start --batch-rows --once"
+
 _Job = Callable[[SparkSession, Namespace], None]
 _COMMANDS: dict[_Job, list[str]] = {}
 
@@ -138,7 +140,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     publishing.publish_transcripts(lines, sink, args.quarantine, None, args.session, args.campaign)
 
 
-@_command("--source --sink --model --context --forget-hours --progress --start --batch-rows --once")
+@_command(_ENRICHING)
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Annotate the raw stream, drop table talk, and publish enriched events."""
     source, sink = _log(args.source, segment_rows=args.batch_rows), _log(args.sink)
@@ -154,7 +156,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
     wait_for(start_store_loader(spark, _log(args.source), stores, args.progress, pace=_pace(args), **options))
 
 
-@_command("--source --sink --stores --model --context --forget-hours --progress --store --start --batch-rows --once")
+@_command(f"{_ENRICHING} --stores --store")
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run the enrichment and the store loader together."""
     raw, stores = _log(args.source, segment_rows=args.batch_rows), EventStores(spark, args.stores)
@@ -200,19 +202,17 @@ def search(spark: SparkSession, args: Namespace) -> None:
     _present(found.select("ts", "session_id", "matched_terms", "raw_text", *FEED_FIELDS), args)
 
 
-@_command("--recordings --stores --store --model --context")
+@_command("--recordings --stores --store --model --context --lookahead")
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Enrich an archive of recordings in one batch, in the place of one store."""
-    stores, model = EventStores(spark, args.stores), _model(spark, args.model)
+    stores, model = EventStores(spark, args.stores), _context_model(spark, args)
     backfill_recordings(_recordings(spark, args), stores, model, args.store, args.context)
 
 
 @_command("--source --stores --store --model --context --lookahead")
 def reprocess(spark: SparkSession, args: Namespace) -> None:
     """Enrich the whole raw log again, in the place of one store."""
-    stores, model = EventStores(spark, args.stores), _model(spark, args.model)
-    if isinstance(model, RowModel):
-        model = replace(model, lookahead=args.lookahead)
+    stores, model = EventStores(spark, args.stores), _context_model(spark, args)
     reprocess_log(_log(args.source).read(spark), stores, model, args.store, F.col("sent_at"), args.context)
 
 
@@ -289,8 +289,13 @@ def _model(spark: SparkSession, name: str) -> Model:
     return _STAND_INS[name]()
 
 
+def _context_model(spark: SparkSession, args: Namespace) -> Model:
+    model = _model(spark, args.model)
+    return replace(model, lookahead=args.lookahead) if isinstance(model, RowModel) else model
+
+
 def _enrichment(spark: SparkSession, args: Namespace) -> Enrichment:
-    return Enrichment(_model(spark, args.model), args.context, forget_after=args.forget_hours)
+    return Enrichment(_context_model(spark, args), args.context, forget_after=args.forget_hours)
 
 
 def _pace(args: Namespace) -> Pace:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from contextlib import ExitStack
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,10 @@ class Files:
             sizes.append(listing.next().getLen())
         return sizes
 
+    def total_size(self, folder: str) -> int:
+        """The bytes in all files below a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def names(self, folder: str, depth: int = 1) -> list[str]:
         """The relative paths ``depth`` levels below a folder, without hidden and bookkeeping ones."""
         listed = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
@@ -49,11 +54,15 @@ class Files:
         """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, parent: str, label: str) -> str:
-        """Create a folder with a new name, which goes away with all its content when the application ends."""
+    def make_temporary_folder(self, parent: str, label: str, lifetime: ExitStack | None = None) -> str:
+        """Create a folder with a new name. It goes away when ``lifetime`` closes, or else with the application."""
         folder = f"{parent}/{label}-{uuid.uuid4().hex}"
-        self.make_folder(folder)
-        self._system.deleteOnExit(self._path(folder))
+        made = self._path(folder)
+        self._system.mkdirs(made)
+        self._system.deleteOnExit(made)
+        if lifetime is not None:
+            lifetime.callback(self._system.cancelDeleteOnExit, made)
+            lifetime.callback(self._system.delete, made, True)
         return folder
 
     def touch(self, path: str, modified_ms: int) -> None:

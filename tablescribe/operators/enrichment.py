@@ -39,11 +39,16 @@ def infer_in_context(
     unless the model allows a ``lookahead`` at the price of a few more calls.
     """
     if takes_turns(model, context):
-        ask = ask_ahead if model.lookahead and sessions.cuts else ask_in_turn
-        return ask(model.prepare(utterances), model, sessions, size)
+        return ask_with_feedback(utterances.withColumn("carried", F.lit(False)), model, sessions, size)
     return model.ask(seen_context(entering_context(utterances, model, context), sessions, size))
 
 
+def ask_with_feedback(utterances: DataFrame, model: RowModel, sessions: Slices, size: int = CONTEXT_SIZE) -> DataFrame:
+    """Add ``context``, ``answer`` and ``kept``. Rows marked as ``carried`` only start their session's context."""
+    ask = ask_ahead if model.lookahead and sessions.cuts else ask_in_turn
+    return ask(model.prepare(utterances), model, sessions, size).where("NOT carried").drop("carried")
+
+
 def takes_turns(model: Model, context: ContextKind) -> bool:
     """Whether a context is known only once the model has answered the questions before it."""
     if context not in get_args(ContextKind):

@@ -23,19 +23,21 @@ from tablescribe.models.conversation import ARROW_TURN, TURN_TYPE, Conversation
 from tablescribe.operators.ordered import Slices
 from tablescribe.operators.relational import top_rows
 from tablescribe.schemas import extended
-from tablescribe.session import scratch_dir
+from tablescribe.session import temporary_dir
 
 
 def ask_in_turn(utterances: DataFrame, model: RowModel, sessions: Slices, size: int) -> DataFrame:
-    """Add ``context``, ``answer`` and ``kept`` to prepared utterances, asking about each once and in order."""
-    legs = sessions.legs(utterances.withColumn("_handed_over", F.lit(False)))
-    answered = _relay(legs, model, sessions, size) if len(legs) > 1 else _converse(legs[0], model, sessions, size)
-    return answered.where(~F.col("_handed_over")).drop("_handed_over")
+    """Add ``context``, ``answer`` and ``kept`` to prepared utterances, asking about each once and in order.
+
+    Rows marked as ``carried`` were accepted earlier. They enter the context without a call.
+    """
+    legs = sessions.legs(utterances)
+    return _relay(legs, model, sessions, size) if len(legs) > 1 else _converse(legs[0], model, sessions, size)
 
 
 def _relay(legs: Sequence[DataFrame], model: RowModel, sessions: Slices, size: int) -> DataFrame:
     spark = legs[0].sparkSession
-    folder = scratch_dir(spark, "relay")
+    folder = temporary_dir(spark, "relay")
     newest_first = [F.desc(column) for column in sessions.order]
     handover = legs[0].limit(0)
     for number, leg in enumerate(legs):
@@ -43,7 +45,7 @@ def _relay(legs: Sequence[DataFrame], model: RowModel, sessions: Slices, size: i
         answered.write.parquet(f"{folder}/{number}")
         done = spark.read.schema(answered.schema).parquet(f"{folder}/{number}")
         latest = top_rows(done.where(sessions.is_cut() & F.col("kept")), sessions.keys, newest_first, size, "_back")
-        handover = latest.select(*leg.columns).withColumn("_handed_over", F.lit(True))
+        handover = latest.select(*leg.columns).withColumn("carried", F.lit(True))
     return spark.read.parquet(folder, recursiveFileLookup=True)
 
 
@@ -54,12 +56,12 @@ def _converse(rows: DataFrame, model: RowModel, sessions: Slices, size: int) ->
         current, conversation = None, None
         for batch in batches:
             turns = []
-            columns = (batch[name].to_pylist() for name in ("t", "text", "_handed_over", *keys))
-            for clock, text, handed_over, *session in zip(*columns):
+            columns = (batch[name].to_pylist() for name in ("t", "text", "carried", *keys))
+            for clock, text, carried, *session in zip(*columns):
                 if session != current:
                     current, conversation = session, Conversation(respond, size)
                 said = Utterance(clock, text)
-                turns.append(conversation.hear(said, Answer()) if handed_over else conversation.ask(said))
+                turns.append(conversation.hear(said, Answer()) if carried else conversation.ask(said))
             yield batch.append_column("turn", pa.array(turns, ARROW_TURN))
 
     in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *sessions.order)

@@ -42,12 +42,14 @@ def _revised(rows: DataFrame, model: RowModel, sessions: Slices, size: int) -> D
         current, conversation = None, None
         for batch in batches:
             turns = []
-            columns = (batch[name].to_pylist() for name in ("t", "text", "turn", *keys))
-            for start, clock, text, earlier, *place in zip(batch["context"], *columns):
+            columns = (batch[name].to_pylist() for name in ("t", "text", "carried", "turn", *keys))
+            for start, clock, text, carried, earlier, *place in zip(batch["context"], *columns):
                 if place != current:
                     current, conversation = place, Conversation(respond, size, context_from(start.as_py()))
                 said = Utterance(clock, text)
-                if earlier and context_from(earlier["context"]) == tuple(conversation.context):
+                if carried:
+                    turns.append(conversation.hear(said, Answer()))
+                elif earlier and context_from(earlier["context"]) == tuple(conversation.context):
                     turns.append(conversation.hear(said, Answer(**earlier["answer"])))
                 else:
                     turns.append(conversation.ask(said))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -79,6 +80,12 @@ def stream_feedback_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select("topic_partition", "msg_offset", "session_id", "raw_text", "context_offsets")
 
 
+def stream_lookahead_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach the events of :func:`stream_feedback_enrichment` in uncapped batches, with long sessions spread out."""
+    events = _enriched_with_restart(spark, data_dir, replace(fresh_opening_model(), lookahead=True), SEGMENT_ROWS)
+    return events.select("topic_partition", "msg_offset", "session_id", "raw_text", "context_offsets")
+
+
 def load_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the enriched log into a store by date, with a restart halfway, setting each event's time."""
     return _loaded(spark, data_dir).select("msg_offset", *EVENT_FIELDS, "ts", "ts_parsed", "event_date")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LIFETIME: ContextVar[ExitStack | None] = ContextVar("lifetime", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Their results do not depend on any of its settings."""
@@ -50,15 +53,27 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/tablescribe-{label}-{uuid.uuid4().hex}"
 
 
+def temporary_dir(spark: SparkSession, label: str) -> str:
+    """Make a new shared folder that lasts as long as the application, or as the :func:`short_lived_tables` block."""
+    root = _shared_root(spark)
+    return Files(spark, root).make_temporary_folder(root, f"tablescribe-{label}", _LIFETIME.get())
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove the intermediate tables made in a block at its end, so that an endless stream piles none up."""
+    with ExitStack() as lifetime:
+        lifetime.callback(_LIFETIME.reset, _LIFETIME.set(lifetime))
+        yield
+
+
 def staged(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them from there.
+    """Compute ``rows`` once into a :func:`temporary_dir` and read them from there.
 
-    The result has no lineage, so it can feed several branches and outlives any executor. Its files
-    last as long as the application.
+    The result has no lineage, so it can feed several branches and outlives any executor.
     """
     spark = rows.sparkSession
-    root = _shared_root(spark)
-    folder = Files(spark, root).make_temporary_folder(root, f"tablescribe-{label}") + "/rows"
+    folder = f"{temporary_dir(spark, label)}/rows"
     rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 

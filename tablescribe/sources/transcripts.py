@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescribe.operators.ordered import Slices, row_number
@@ -49,11 +49,14 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         ),
         "lines",
     )
-    # One row per file: no more than the listing that Spark already holds to plan the scan.
-    by_path = F.row_number().over(Window.orderBy("file_name")).cast("bigint")
-    files = lines.select("file_name").distinct().withColumn("file_id", by_path)
     numbered = Slices.of(lines, ["file_name"], ["block", "place"]).running(lines, line_no=row_number())
-    return numbered.join(files, "file_name").select("file_id", "file_name", "line_no", "line_text")
+    return numbered.join(_numbered_files(lines), "file_name").select("file_id", "file_name", "line_no", "line_text")
+
+
+def _numbered_files(lines: DataFrame) -> DataFrame:
+    by_path = lines.select("file_name").distinct().orderBy("file_name")
+    files = staged(by_path.withColumn("rank", F.monotonically_increasing_id()), "files")
+    return Slices.of(files, [], ["rank"]).running(files, file_id=row_number()).drop("rank")
 
 
 def _table(spark: SparkSession, location: str) -> VersionedTable:

@@ -40,6 +40,12 @@ class _Manifest(NamedTuple):
     def name(self) -> str:
         return f"{self.version:012d}.json"
 
+    def holds(self, batch: BatchId) -> bool:
+        return batch.number <= self.last_batches.get(batch.query, -1)
+
+
+_UNWRITTEN = _Manifest(0, [], {})
+
 
 class VersionedTable:
     """A table of Parquet or JSON Lines files below ``location``, which need not exist yet.
@@ -63,10 +69,19 @@ class VersionedTable:
         self._sort_by = list(sort_by)
         self._format = file_format
         self._files = Files(spark, location)
+        self._known = _UNWRITTEN
 
     def folders(self) -> list[str]:
-        """The live folders, relative to the table. Each holds one partition of one write."""
-        return _last_manifest(self._files, self._location).folders
+        """The live folders, relative to the table and oldest first. Each holds one partition of one write."""
+        return list(self._current().folders)
+
+    def holds(self, batch: BatchId) -> bool:
+        """Whether a micro-batch has been written."""
+        return self._current().holds(batch)
+
+    def sizes(self, folders: Collection[str]) -> list[int]:
+        """The bytes in each of some live folders."""
+        return [self._files.total_size(path) for path in self.paths(folders)]
 
     def paths(self, folders: Collection[str] | None = None) -> list[str]:
         """Where some live folders are, by default all."""
@@ -106,8 +121,8 @@ class VersionedTable:
 
     def _commit(self, added: list[str], retired: set[str], batch: BatchId | None) -> bool:
         """Publish the next manifest. False means that another writer published it first."""
-        current = _last_manifest(self._files, self._location)
-        if batch and batch.number <= current.last_batches.get(batch.query, -1):
+        current = self._current()
+        if batch and current.holds(batch):
             return True
         if not retired.issubset(current.folders):
             raise ConcurrentRewriteError(f"{self._location} was rewritten while this job ran.")
@@ -116,7 +131,20 @@ class VersionedTable:
             [name for name in current.folders if name not in retired] + added,
             current.last_batches | ({batch.query: batch.number} if batch else {}),
         )
-        return self._files.create_json(f"{self._location}/{_MANIFESTS}/{following.name}", following._asdict())
+        if not self._files.create_json(self._path_of(following), following._asdict()):
+            return False
+        self._known = following
+        return True
+
+    def _current(self) -> _Manifest:
+        """The last manifest. A stream leaves one per batch, so they are listed only if another job has written."""
+        successor = self._known._replace(version=self._known.version + 1)
+        if self._files.exists(self._path_of(successor)) or not self._files.exists(self._path_of(self._known)):
+            self._known = _last_manifest(self._files, self._location)
+        return self._known
+
+    def _path_of(self, manifest: _Manifest) -> str:
+        return f"{self._location}/{_MANIFESTS}/{manifest.name}"
 
 
 def unused_paths(spark: SparkSession, location: str) -> list[str]:
@@ -136,4 +164,4 @@ def unused_paths(spark: SparkSession, location: str) -> list[str]:
 
 def _last_manifest(files: Files, location: str) -> _Manifest:
     name = files.last_name(f"{location}/{_MANIFESTS}")
-    return _Manifest(**files.read_json(f"{location}/{_MANIFESTS}/{name}")) if name else _Manifest(0, [], {})
+    return _Manifest(**files.read_json(f"{location}/{_MANIFESTS}/{name}")) if name else _UNWRITTEN

@@ -49,6 +49,8 @@ class HighRiskAlerts:
         return self._alerts.changes().drop("batch_no")
 
     def _watch(self, batch: NewBatch) -> None:
+        if self._tails.are_past(batch.id):
+            return
         events = decode_enriched(batch.deliveries.drop("headers"), [*GAME, "party_risk", "character", "dm_hint"])
         with cached(events.where(F.col("party_risk").isin(*RISK_LEVELS)).dropDuplicates(list(MESSAGE_ID))) as rated:
             games = Slices.of(rated, _KEYS, ["msg_offset"], largest_group=batch.largest_partition)

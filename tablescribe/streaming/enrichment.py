@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablescribe.files import Files
 from tablescribe.functions.instants import SECOND
 from tablescribe.models.base import Model
 from tablescribe.operators.context import ContextKind, seen_context
-from tablescribe.operators.enrichment import entering_context, takes_turns, to_events
+from tablescribe.operators.enrichment import ask_with_feedback, entering_context, takes_turns, to_events
 from tablescribe.operators.events import decode_enriched, encode_events
 from tablescribe.operators.messages import SESSION, decode_messages, distinct_messages, sessions_of
-from tablescribe.session import cached
+from tablescribe.session import cached, short_lived_tables, staged
 from tablescribe.sources.logs import Log, Start
 from tablescribe.sources.versioned import BatchId
 from tablescribe.streaming.feedback import DEFAULT_BATCH_ROWS, ask_in_turn
@@ -43,9 +44,9 @@ _HEADERS = """map(
 class Enrichment:
     """Annotates each raw message once, drops table talk, and publishes the rest.
 
-    Where contexts can be known before the calls, even one session's work is spread over the
-    cluster. Otherwise each session's calls take turns. The two ways save their context
-    differently, so changing from one to the other needs a new progress folder.
+    Where contexts can be known before the calls, or the model allows a ``lookahead``, even one
+    session's work is spread over the cluster. Otherwise each session's calls take turns. The two
+    ways save their context differently, so changing from one to the other needs a new progress folder.
 
     Events are stamped with ``clock``, by default the present. Context may be dropped once it is
     ``forget_after`` old, which keeps it from growing with every game ever played.
@@ -72,7 +73,9 @@ class Enrichment:
         A first run begins at ``start``, by default after the backlog of earlier games. A later one
         continues from ``progress`` with every session's context.
         """
-        if takes_turns(self.model, self.context):
+        in_turn = takes_turns(self.model, self.context) and not self.model.lookahead
+        _require_same_way(spark, progress, "in turn" if in_turn else "in parallel")
+        if in_turn:
             deliveries = source.stream(spark, progress, start, pace.batch_rows or DEFAULT_BATCH_ROWS)
             answered = ask_in_turn(decode_messages(deliveries), self.model, self.forget_after)
             writer = for_each_batch(answered, partial(self._publish, sink))
@@ -86,6 +89,22 @@ class Enrichment:
         ]
 
     def _enrich(self, contexts: Tails, sink: Log, batch: NewBatch) -> None:
+        # The contexts are saved last, so a batch that they hold is published and needs no second try.
+        if not contexts.are_past(batch.id):
+            enrich = self._enrich_ahead if takes_turns(self.model, self.context) else self._enrich_at_once
+            enrich(contexts, sink, batch)
+
+    def _enrich_ahead(self, contexts: Tails, sink: Log, batch: NewBatch) -> None:
+        with short_lived_tables(), cached(distinct_messages(batch.deliveries)) as messages:
+            sessions = sessions_of(messages, batch.largest_partition)
+            answered = ask_with_feedback(contexts.ahead_of(messages), self.model, sessions)
+            # Written down and not cached: asked again after the loss of an executor, the model might differ.
+            accepted = staged(answered.where("kept").select(*messages.columns, "answer"), "accepted")
+            placed = sessions.recent(contexts.ahead_of(accepted), CONTEXT_SIZE, context_offsets=F.col("msg_offset"))
+            sink.append(self._envelopes(placed.where("NOT carried")), batch.id)
+            contexts.extend(accepted, batch.id)
+
+    def _enrich_at_once(self, contexts: Tails, sink: Log, batch: NewBatch) -> None:
         model = self.model.narrowed_to(batch.offsets)
         with cached(entering_context(distinct_messages(batch.deliveries), model, self.context)) as messages:
             sessions = sessions_of(messages, batch.largest_partition)
@@ -114,3 +133,12 @@ def published_events(envelopes: DataFrame) -> DataFrame:
             "context_offsets": F.from_json(header["context_offsets"], "array<bigint>"),
         }
     )
+
+
+def _require_same_way(spark: SparkSession, progress: str, way: str) -> None:
+    """Refuse a restart that would not find the saved context, and would silently go on without it."""
+    files, saved = Files(spark, progress), f"{progress}/way.json"
+    if not files.exists(saved):
+        files.create_json(saved, way)
+    if (earlier := files.read_json(saved)) != way:
+        raise ValueError(f"{progress} belongs to a job that asked {earlier}; asking {way} needs a new folder.")

@@ -17,7 +17,9 @@ BATCHES_BETWEEN_FOLDS = 30
 class FoldedTable:
     """Each batch appends only its changes, and ``fold`` turns all changes into the current rows.
 
-    Every so often the folded rows take the place of the changes, which keeps reads short.
+    Every so often the latest changes are replaced by their fold, which keeps reads short. Older
+    ones join in only when the newer ones outweigh them. A row is thus rewritten about once each time
+    the table doubles, and not at every fold.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str, fold: Callable[[DataFrame], DataFrame]) -> None:
@@ -28,12 +30,23 @@ class FoldedTable:
         """The rows as they were appended or last folded, each with its ``batch_no``."""
         return self._table.read()
 
+    def holds(self, batch: BatchId) -> bool:
+        """Whether a batch's changes are there."""
+        return self._table.holds(batch)
+
     def append(self, changes: DataFrame, batch: BatchId) -> None:
         """Add a batch's changes, unless they are there already."""
         self._table.write(changes.withColumn("batch_no", F.lit(batch.number)), batch=batch)
         folders = self._table.folders()
         if len(folders) > BATCHES_BETWEEN_FOLDS:
-            self._table.write(self._fold(self._table.read(folders)), replacing=folders)
+            latest = self._worth_folding(folders)
+            self._table.write(self._fold(self._table.read(latest)).hint("rebalance"), replacing=latest)
+
+    def _worth_folding(self, folders: list[str]) -> list[str]:
+        """The folders from the first that is no larger than all later ones together, or else the last two."""
+        sizes = self._table.sizes(folders)
+        outweighed = (place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :]))
+        return folders[next(outweighed, -2) :]
 
 
 class Tails:
@@ -58,6 +71,10 @@ class Tails:
         self._length = length
         self._forget_after = forget_after
 
+    def are_past(self, batch: BatchId) -> bool:
+        """Whether the batch has extended the tails already, so that they no longer show what came before it."""
+        return self._table.holds(batch)
+
     def ahead_of(self, rows: DataFrame) -> DataFrame:
         """A batch's rows and at least the tails of their groups, which are marked as ``carried``."""
         wanted = join_on(self._fresh(self._table.changes()), rows.select(*self._keys).distinct(), self._keys, "semi")

@@ -17,7 +17,8 @@ from tests.samples import Row
 class EchoModel(RowModel):
     """Fails on "guasto", drops a text that is in its context, and gives the context as its advice."""
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, lookahead: bool = False) -> None:
+        self.lookahead = lookahead
         self._calls = spark.sparkContext.accumulator(0)
 
     @property

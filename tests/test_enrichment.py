@@ -65,8 +65,7 @@ def test_a_lookahead_gives_the_same_events_for_a_few_more_calls(spark, count, sl
     random = Random(0)
     texts = ["guasto", "è 🎲", *(f"tiro {n}" for n in range(min(count // 6, 10)))]
     messages = [said(n, random.choice(texts), "a" if n % 10 else None) for n in range(count)]
-    model = EchoModel(spark)
-    model.lookahead = True
+    model = EchoModel(spark, lookahead=True)
     with overridden(spark, {SLICE_ROWS_SETTING: str(slice_rows)}):
         events = enrich(table(spark, ENVELOPE, messages), model)
     assert rows_of(events, "msg_offset", "dm_hint") == expected_events(messages)

@@ -11,12 +11,14 @@ import pytest
 
 from tablescribe.models.rules import PoorStreakModel
 from tablescribe.operators.enrichment import enrich
+from tablescribe.operators.ordered import SLICE_ROWS_SETTING
 from tablescribe.plans import sql, streams
 from tablescribe.schemas import ENVELOPE
+from tablescribe.session import overridden
 from tablescribe.sources.logs import FileLog, Repeats
 from tablescribe.sources.stores import EventStores
 from tablescribe.streaming.enrichment import Enrichment, published_events
-from tablescribe.streaming.running import Pace, wait_for
+from tablescribe.streaming.running import CATCH_UP, Pace, wait_for
 from tablescribe.streaming.stages import Stages
 from tablescribe.vocabulary import EVENT_FIELDS
 from tests.echo_model import CrashingEchoModel, EchoModel, expected_events
@@ -75,6 +77,35 @@ def test_a_batch_that_is_tried_again_publishes_nothing_twice(spark, run, tmp_pat
     assert rows_of(run(job, messages[2:]), "msg_offset", "dm_hint") == expected_events(messages)
 
 
+@both_contexts
+def test_a_finished_batch_whose_commit_was_lost_costs_no_second_call(spark, run, tmp_path, context):
+    messages = [said(n, text) for n, text in enumerate(["tiro", "salto", "paro"])]
+    job = Enrichment(EchoModel(spark, lookahead=True), context)
+    run(job, messages[:2])
+    lose_last_commit(tmp_path / "progress/events")
+    assert rows_of(run(job, messages[2:]), "msg_offset", "dm_hint") == expected_events(messages)
+    assert job.model.calls == len(messages)
+
+
+def test_a_lookahead_spreads_a_long_session_and_carries_its_context_over_a_restart(spark, enriched, tmp_path):
+    random = Random(2)
+    texts = ["guasto", "è 🎲", "", *(f"tiro {n}" for n in range(10))]
+    messages = [said(n, random.choice(texts), "a" if n % 10 else None) for n in range(2000)]
+    raw, job = FileLog(f"{tmp_path}/raw"), Enrichment(EchoModel(spark, lookahead=True))
+    with overridden(spark, {SLICE_ROWS_SETTING: "300"}):
+        for deliveries in (messages[:1000], messages[990:]):
+            send(spark, raw, deliveries)
+            wait_for(job.start(spark, raw, enriched, f"{tmp_path}/progress", start="earliest", pace=CATCH_UP))
+    assert rows_of(published_events(enriched.read(spark)), "msg_offset", "dm_hint") == expected_events(messages)
+    assert len(messages) < job.model.calls <= 1.1 * len(messages)
+
+
+def test_a_restart_that_would_lose_the_saved_context_is_refused(spark, run):
+    run(Enrichment(PoorStreakModel()), [said(0, "tiro 3")])
+    with pytest.raises(ValueError, match="needs a new folder"):
+        run(Enrichment(EchoModel(spark)), [said(1, "salto")])
+
+
 @both_contexts
 def test_a_worker_that_is_lost_midway_costs_no_event_and_no_context(spark, run, context):
     messages = [said(n, text) for n, text in enumerate(["tiro", "paro", "salto", "paro", "curo"])]

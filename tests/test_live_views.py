@@ -11,6 +11,7 @@ from tablescribe.plans import live, sql
 from tablescribe.schemas import TABLES
 from tablescribe.sources.logs import FileLog
 from tablescribe.sources.stores import EventStores
+from tablescribe.sources.versioned import BatchId
 from tablescribe.streaming import tables
 from tablescribe.streaming.alerts import HighRiskAlerts
 from tablescribe.streaming.overdue import OverdueMessages
@@ -49,6 +50,22 @@ def test_panels_count_each_event_once_over_retries_restarts_and_folds(spark, fol
     assert rows_of(counts) == [("risk", None, 2), ("risk", "low", 2), ("total", None, 4)]
 
 
+def test_a_long_history_is_rewritten_only_once_newer_changes_outweigh_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_BETWEEN_FOLDS", 2)
+    numbers = tables.FoldedTable(spark, str(tmp_path), "id bigint", fold=lambda rows: rows.dropDuplicates(["id"]))
+
+    def files_after(batch, ids):
+        numbers.append(spark.range(ids.start, ids.stop, numPartitions=1), BatchId("query", batch))
+        return set(numbers.changes().inputFiles())
+
+    history = files_after(0, range(10_000))
+    for batch in (1, 2, 3):
+        files = files_after(batch, range(-2, 0))
+        assert history < files and len(files) == 2
+    assert history.isdisjoint(files_after(4, range(5_000, 30_000)))
+    assert rows_of(numbers.changes(), "id") == [(n,) for n in range(-2, 30_000)]
+
+
 def test_a_late_event_joins_two_sittings(spark, follow, tmp_path):
     view = Sittings(spark, f"{tmp_path}/view")
     follow(view, [delivery(0, {}, seconds=0), delivery(1, {}, seconds=3600)])

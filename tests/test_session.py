@@ -7,7 +7,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark import SparkContext
 
-from tablescribe.session import overridden, scratch_dir, staged
+from tablescribe.session import overridden, scratch_dir, short_lived_tables, staged
 from tablescribe.sources.logs import FileLog
 from tablescribe.streaming.running import CATCH_UP, for_each_batch, wait_for
 from tests.samples import delivery, send
@@ -27,6 +27,17 @@ def test_intermediate_tables_go_to_the_shared_folder_and_have_no_lineage(spark,
     assert {file.startswith(f"{tmp_path.as_uri()}/tablescribe-numbers-") for file in rows.inputFiles()} == {True}
 
 
+def test_a_block_removes_its_own_intermediate_tables_and_no_others(spark, tmp_path):
+    with _shared_folder(spark, str(tmp_path)):
+        before = staged(spark.range(2), "lasting")
+        with pytest.raises(InterruptedError), short_lived_tables():
+            assert staged(spark.range(3), "passing").count() == 3
+            raise InterruptedError
+        after = staged(spark.range(4), "lasting")
+    assert [folder.name.split("-")[1] for folder in tmp_path.iterdir()] == ["lasting", "lasting"]
+    assert (before.count(), after.count()) == (2, 4)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(SparkContext, "getCheckpointDir", lambda _: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
