@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tablescribe.functions.instants import MINUTE, SECOND
 from tablescribe.jobs import maintenance, publishing
 from tablescribe.jobs.backfill import backfill_recordings, reprocess_log
+from tablescribe.jobs.indexing import SearchIndex
 from tablescribe.models.base import Model, RowModel
 from tablescribe.models.live import LiveModel, ModelSetupError
 from tablescribe.models.recorded import RecordedModel
@@ -85,17 +86,20 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--source": {"required": True, "metavar": "LOG"},
     "--sink": {"required": True, "metavar": "LOG"},
     "--calls": {"required": True, "help": "growing Parquet folder of the model's responses"},
+    "--record-calls": {"metavar": "FOLDER", "help": "append the live model's responses to this Parquet table"},
     "--stores": {"required": True, "help": "root folder of the event stores"},
     "--progress": {"required": True, "help": "folder in which the job saves its position"},
     "--quarantine": {"required": True, "help": "folder for unusable input"},
     "--location": {"required": True, "help": "folder that the job writes to"},
+    "--index": {"required": True, "help": "folder of the search index"},
+    "--hits": {"type": int, "default": 20, "help": "events to find (%(default)s)"},
     "--table": {"required": True, "help": "the stores, transcripts, VIEW/rows or PROGRESS/contexts"},
     "--output": {"help": "write the result to this new Parquet folder instead of printing it"},
     "--rows": {"type": int, "default": 50, "help": "rows to print (%(default)s)"},
     "--model": {"default": "live", "metavar": "MODEL"},
     "--context": {"choices": ("accepted", "seen"), "default": "accepted"},
     "--lookahead": {"action": "store_true", "help": "run long sessions in parallel, for a few more calls"},
-    "--store": {"default": DEFAULT_STORE, "help": "name of the store to write (%(default)s)"},
+    "--store": {"default": DEFAULT_STORE, "help": "name of the store (%(default)s)"},
     "--pattern": {"default": f"{DEFAULT_STORE}*", "help": "stores to use (%(default)s)"},
     "--session": {"default": DEFAULT_SESSION},
     "--campaign": {"default": DEFAULT_CAMPAIGN},
@@ -112,7 +116,9 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--bucket-seconds": {"type": float, "default": 60, "help": "width of a bar (%(default)s)"},
 }
 
-_ENRICHING = "--source --sink --model --context --lookahead --forget-hours --progress --start --batch-rows --once"
+_ENRICHING = """
+    --source --sink --model --context --lookahead --record-calls --forget-hours --progress --start --batch-rows --once
+"""
 
 _Job = Callable[[SparkSession, Namespace], None]
 _COMMANDS: dict[_Job, list[str]] = {}
@@ -202,6 +208,21 @@ def search(spark: SparkSession, args: Namespace) -> None:
     _present(found.select("ts", "session_id", "matched_terms", "raw_text", *FEED_FIELDS), args)
 
 
+@_command("--stores --store --index")
+def index(spark: SparkSession, args: Namespace) -> None:
+    """Index every word of one store's events, in the place of an earlier index."""
+    SearchIndex(spark, args.index).rebuild(EventStores(spark, args.stores).read(args.store))
+
+
+@_command("terms --stores --store --index --hits --output --rows")
+def rank(spark: SparkSession, args: Namespace) -> None:
+    """Look the terms up in a store's index, and show the most relevant events first."""
+    hits = SearchIndex(spark, args.index).search([" ".join(args.terms)], args.hits)
+    # The limit removes nothing. It tells Spark the size of this side, which spares the store a shuffle.
+    found = hits.limit(args.hits).join(EventStores(spark, args.stores).read(args.store), "doc_id")
+    _present(found.select("hit_no", "score", "ts", "session_id", "raw_text", *FEED_FIELDS).orderBy("hit_no"), args)
+
+
 @_command("--recordings --stores --store --model --context --lookahead")
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Enrich an archive of recordings in one batch, in the place of one store."""
@@ -295,7 +316,8 @@ def _context_model(spark: SparkSession, args: Namespace) -> Model:
 
 
 def _enrichment(spark: SparkSession, args: Namespace) -> Enrichment:
-    return Enrichment(_context_model(spark, args), args.context, forget_after=args.forget_hours)
+    model = _context_model(spark, args)
+    return Enrichment(model, args.context, forget_after=args.forget_hours, calls=args.record_calls)
 
 
 def _pace(args: Namespace) -> Pace:

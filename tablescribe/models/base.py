@@ -14,11 +14,8 @@ from pyspark.sql import functions as F
 
 from tablescribe.schemas import extended
 
-ANSWER_COLUMNS = "model_name string, http_status int, reply string, error string"
+ANSWER_COLUMNS = "model_name string, http_status int, reply string, error string, exchange string"
 ANSWER_TYPE = f"struct<{ANSWER_COLUMNS}>"
-ARROW_ANSWER = pa.struct(
-    {"model_name": pa.string(), "http_status": pa.int32(), "reply": pa.string(), "error": pa.string()}
-)
 
 
 class Utterance(NamedTuple):
@@ -41,21 +38,29 @@ class Question(NamedTuple):
 
 
 class Answer(NamedTuple):
-    """The outcome of one call. Exactly one of ``reply`` and ``error`` is set."""
+    """The outcome of one call. Exactly one of ``reply`` and ``error`` is set.
+
+    A call that was sent to a service also has an ``exchange``: a JSON object with the response's
+    ``body``, ``finished_at`` and ``latency_ms``.
+    """
 
     model_name: str | None = None
     http_status: int | None = None
     reply: str | None = None
     error: str | None = None
+    exchange: str | None = None
 
-    def column(self) -> Column:
-        """This answer as a constant."""
-        return F.struct(*map(F.lit, self)).cast(ANSWER_TYPE)
 
+ARROW_ANSWER = pa.struct(dict.fromkeys(Answer._fields, pa.string()) | {"http_status": pa.int32()})
 
 Responder = Callable[[Question], Answer]
 
 
+def answer_column(**fields: Column | str) -> Column:
+    """An :class:`Answer` made of columns and constants. The fields that are not given are null."""
+    return F.struct(*map(F.lit, Answer(**fields))).cast(ANSWER_TYPE)
+
+
 class Model(ABC):
     """Answers a table of questions. A failure is an answer too, and never stops the job."""
 
@@ -86,7 +91,7 @@ class AbsentModel(Model):
         return F.lit(True)
 
     def ask(self, questions: DataFrame) -> DataFrame:
-        return questions.withColumn("answer", Answer(error="not_configured").column())
+        return questions.withColumn("answer", answer_column(error="not_configured"))
 
 
 class RowModel(Model):

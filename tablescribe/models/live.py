@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import os
+import time
 import urllib.request
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from http.client import HTTPException
 
 from tablescribe.functions.annotation import HTTP_OK
@@ -95,12 +97,22 @@ class LiveModel(RowModel):
             return Answer(self.name, error="not_configured")
         key = os.environ[KEY_VARIABLE].strip()
         headers = {"content-type": "application/json", "x-api-key": key, **self.extra_headers}
+        started = time.monotonic()
         try:
             status, body = self.transport(self.url, headers, self.request_body(question), self.timeout_seconds)
         except (OSError, HTTPException):
-            return Answer(self.name, error="no_answer")
+            status, body = None, None
+        exchange = {
+            # A service may quote the key when it refuses it.
+            "body": None if body is None else body.decode(errors="replace").replace(key, "[key]"),
+            "finished_at": datetime.now(UTC).isoformat(),
+            "latency_ms": round(1000 * (time.monotonic() - started)),
+        }
+        return self._read(status, body)._replace(exchange=json.dumps(exchange))
+
+    def _read(self, status: int | None, body: bytes | None) -> Answer:
         if status != HTTP_OK:
-            return Answer(self.name, status, error="http_error")
+            return Answer(self.name, status, error="no_answer" if status is None else "http_error")
         reply = reply_of(body)
         if reply is None:
             return Answer(self.name, status, error="bad_body")

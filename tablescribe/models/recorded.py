@@ -1,4 +1,4 @@
-"""Past calls standing in for the service, so that a log can be enriched again at no cost."""
+"""Recording calls, and letting them stand in for the service so that a log can be enriched again at no cost."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescribe.functions.annotation import call_error, is_kept
-from tablescribe.models.base import ANSWER_TYPE, Answer, Model
+from tablescribe.models.base import Model, answer_column
 from tablescribe.operators.messages import join_by_message
 from tablescribe.operators.parsing import with_reply, with_verdict
 from tablescribe.vocabulary import MESSAGE_ID
 
+_EXCHANGE = "body string, finished_at timestamp, latency_ms int"
+
 
 @dataclass(frozen=True, eq=False)
 class RecordedModel(Model):
@@ -28,8 +30,9 @@ class RecordedModel(Model):
 
         Replies are read before the shuffle, so a job that only uses ``keep`` moves one boolean per call.
         """
-        answer = F.struct("model_name", "http_status", "reply", call_error(F.col("http_status"), F.col("reply")))
-        calls = with_verdict(with_reply(self.responses), "reply").withColumn("answer", answer.cast(ANSWER_TYPE))
+        name, status, reply = map(F.col, ("model_name", "http_status", "reply"))
+        answer = answer_column(model_name=name, http_status=status, reply=reply, error=call_error(status, reply))
+        calls = with_verdict(with_reply(self.responses), "reply").withColumn("answer", answer)
         latest = calls.groupBy(*MESSAGE_ID).agg(*(F.max_by(name, "call_id").alias(name) for name in ("answer", "keep")))
         return join_by_message(utterances, latest, "left")
 
@@ -37,4 +40,20 @@ class RecordedModel(Model):
         return is_kept(F.col("keep"))
 
     def ask(self, questions: DataFrame) -> DataFrame:
-        return questions.withColumn("answer", F.coalesce("answer", Answer(error="no_call").column())).drop("keep")
+        return questions.withColumn("answer", F.coalesce("answer", answer_column(error="no_call"))).drop("keep")
+
+
+def record_calls(answered: DataFrame, folder: str) -> None:
+    """Append the calls behind messages' answers to a Parquet table of ``model_responses``.
+
+    A ``call_id`` only has to order the calls about one message, so the time of the response serves.
+    """
+    sent = answered.where(F.col("answer.exchange").isNotNull())
+    calls = sent.withColumn("exchange", F.from_json("answer.exchange", _EXCHANGE)).select(
+        F.unix_micros("exchange.finished_at").alias("call_id"),
+        *MESSAGE_ID,
+        "answer.model_name",
+        "answer.http_status",
+        "exchange.*",
+    )
+    calls.hint("rebalance").write.mode("append").parquet(folder)

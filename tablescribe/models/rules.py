@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescribe.functions.text import encode_json, first_number
-from tablescribe.models.base import ANSWER_TYPE, FunctionModel, Model, Utterance
+from tablescribe.models.base import FunctionModel, Model, Utterance, answer_column
 
 
 class _DiceModel(Model):
@@ -28,8 +28,7 @@ class _DiceModel(Model):
             self._risk().alias("party_risk"),
         )
         reply, error = F.when(~self._fails(), annotation), F.when(self._fails(), "unreadable_text")
-        answer = F.struct(F.lit(self.name), F.lit(None), reply, error)
-        return questions.withColumn("answer", answer.cast(ANSWER_TYPE))
+        return questions.withColumn("answer", answer_column(model_name=self.name, reply=reply, error=error))
 
     @abstractmethod
     def _risk(self) -> Column:

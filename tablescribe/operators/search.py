@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,13 @@ _LENGTH_WEIGHT = 0.75
 _TEXT = "_lowered"
 
 
+class Corpus(NamedTuple):
+    """How many events are searched, and how many words they have together."""
+
+    documents: int
+    words: int
+
+
 def search_events(events: DataFrame, terms: Sequence[str], fields: Sequence[str] = SEARCHED_FIELDS) -> DataFrame:
     """The events that mention any of the terms, with those they mention in ``matched_terms``."""
     wanted = sorted({term.lower() for term in terms if words_of(term) == [term.lower()]})
@@ -36,36 +44,47 @@ def search_ranked(
 ) -> DataFrame:
     """The best ``hits`` events for each search, by Okapi BM25.
 
-    The texts are read once, into a few counts per event. From these come one row of statistics for
+    The texts are read once, into a few counts per event. From these come the statistics of
     the archive, and then the scores for all searches. Only each task's best hits are shuffled.
     """
-    terms_of = {search: words_of(search) for search in searches}
-    terms = sorted({term for some in terms_of.values() for term in some})
+    terms = search_terms(searches)
+    counts = staged(_term_counts(events, terms, fields), "counts")
+    documents, all_words = counts.agg(F.count("*"), F.sum("length")).first()
+    return best_hits(counts, searches, Corpus(documents, all_words or 0), hits)
+
+
+def search_terms(searches: Sequence[str]) -> dict[str, str]:
+    """Every word of the searches, with the name of the column that counts it."""
+    terms = sorted({term for search in searches for term in words_of(search)})
     if not terms:
         raise ValueError("The searches hold no words.")
-    counts = staged(_term_counts(events, terms, fields), "counts")
-    repeats = {term: F.col(f"term_{place}") for place, term in enumerate(terms)}
-    holders = (F.count_if(repeats[term] > 0) for term in terms)
-    total, mean_length, *held_by = counts.agg(F.count("*"), F.avg("length"), *holders).first()
-    rarity = {term: math.log(1 + (total - n + 0.5) / (n + 0.5)) for term, n in zip(terms, held_by)}
-    damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * F.col("length") / (mean_length or 1))
+    return {term: f"term_{place}" for place, term in enumerate(terms)}
+
+
+def best_hits(counts: DataFrame, searches: Sequence[str], corpus: Corpus, hits: int) -> DataFrame:
+    """Rank rows of ``doc_id``, ``length`` and the :func:`search_terms`. Events without any term may be left out."""
+    repeats = {term: F.col(name) for term, name in search_terms(searches).items()}
+    held_by = counts.agg(*(F.count_if(count > 0) for count in repeats.values())).first()
+    rarity = {term: math.log(1 + (corpus.documents - n + 0.5) / (n + 0.5)) for term, n in zip(repeats, held_by)}
+    mean_length = corpus.words / corpus.documents if corpus.words else 1
+    damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * F.col("length") / mean_length)
 
     def weight(term: str) -> Column:
         return rarity[term] * (_SATURATION + 1) * repeats[term] / (repeats[term] + damping)
 
     def scored(search: str) -> Column:
-        score = reduce(add, map(weight, terms_of[search]), F.lit(0.0))
+        score = reduce(add, map(weight, words_of(search)), F.lit(0.0))
         return F.struct(F.lit(search).alias("search_text"), score.alias("score"))
 
-    scores = counts.select("doc_id", F.inline(F.array(*map(scored, terms_of)))).where(F.col("score") > 0)
+    scores = counts.select("doc_id", F.inline(F.array(*map(scored, dict.fromkeys(searches))))).where("score > 0")
     # Ranking by a rounded score keeps floating-point noise from deciding between equal events.
     best = top_rows(scores, ["search_text"], [F.round("score", 9).desc(), "doc_id"], hits, "hit_no")
     return best.select("search_text", "hit_no", "doc_id", "score")
 
 
-def _term_counts(events: DataFrame, terms: Sequence[str], fields: Sequence[str]) -> DataFrame:
+def _term_counts(events: DataFrame, terms: Mapping[str, str], fields: Sequence[str]) -> DataFrame:
     """Each event's ``length`` in words, and how often it holds each term."""
-    repeats = (occurrences(F.col(_TEXT), term).alias(f"term_{place}") for place, term in enumerate(terms))
+    repeats = (occurrences(F.col(_TEXT), term).alias(name) for term, name in terms.items())
     return _with_text(events, fields).select("doc_id", word_count(F.col(_TEXT)).alias("length"), *repeats)
 
 

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from tablescribe.functions import clock
 from tablescribe.functions.instants import HOUR, MINUTE
+from tablescribe.jobs.indexing import SearchIndex
 from tablescribe.operators import dashboard, search
 from tablescribe.plans import inputs
+from tablescribe.session import scratch_dir
 from tablescribe.sources.stores import in_stores
 from tablescribe.vocabulary import DEFAULT_CAMPAIGN, FEED_FIELDS
 
+SEARCHES = ("drago rame", "trappola veleno", "fuga ponte crollato")
+
 
 def dashboard_snapshot(
     spark: SparkSession, data_dir: str, pattern: str = "enriched*", span: timedelta = HOUR, width: timedelta = MINUTE
@@ -62,15 +66,18 @@ def search_events(
     return found.select("doc_id", "matched_terms", "session_id", *search.SEARCHED_FIELDS)
 
 
-def search_ranked(
-    spark: SparkSession,
-    data_dir: str,
-    searches: Sequence[str] = ("drago rame", "trappola veleno", "fuga ponte crollato"),
-) -> DataFrame:
+def search_ranked(spark: SparkSession, data_dir: str, searches: Sequence[str] = SEARCHES) -> DataFrame:
     """Answer several searches, each with its hundred most relevant events."""
     return search.search_ranked(inputs.events(spark, data_dir, spread=True), searches)
 
 
+def search_indexed(spark: SparkSession, data_dir: str, searches: Sequence[str] = SEARCHES) -> DataFrame:
+    """Index every word of the archive, then answer the searches of :func:`search_ranked` without reading a text."""
+    index = SearchIndex(spark, scratch_dir(spark, "index"))
+    index.rebuild(inputs.events(spark, data_dir, spread=True))
+    return index.search(searches)
+
+
 def total_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the events of all stores."""
     return dashboard.total_events(inputs.events(spark, data_dir))

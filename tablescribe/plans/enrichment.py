@@ -48,7 +48,7 @@ def enrich_with_live_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask about each message once, and show the reply or the kind of error."""
-    return _answered(spark, data_dir, "text").select("topic_partition", "msg_offset", "answer.*")
+    return _answered(spark, data_dir, "text").select("topic_partition", "msg_offset", "answer.*").drop("exchange")
 
 
 def apply_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

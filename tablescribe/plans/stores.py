@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from tablescribe.functions.annotation import is_fallback
 from tablescribe.jobs import backfill, maintenance, publishing
 from tablescribe.models.rules import LowRollModel
-from tablescribe.operators.events import decode_enriched, encode_events
+from tablescribe.operators.events import as_documents, decode_enriched, encode_events
 from tablescribe.operators.messages import set_rejected_aside
 from tablescribe.plans import inputs
 from tablescribe.session import scratch_dir
 from tablescribe.sources.logs import FileLog
 from tablescribe.sources.stores import EventStores
-from tablescribe.vocabulary import EVENT_FIELDS, UTTERANCE_ID
+from tablescribe.vocabulary import DEFAULT_STORE, EVENT_FIELDS, UTTERANCE_ID
 
 
 def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +93,15 @@ def dedupe_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the enriched log to the main store, gather the days that this scatters, and list all events."""
+    stores = inputs.restored_stores(spark, data_dir)
+    arrived = decode_enriched(inputs.enriched_log(spark, data_dir)).dropDuplicates(["msg_offset"])
+    stores.append(as_documents(arrived, DEFAULT_STORE))
+    stores.compact()
+    return stores.read().select("store_name", "event_date", "ts", *EVENT_FIELDS)
+
+
 def repair_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask a stand-in model about the stored fallbacks, and show what became of each event."""
     stores = inputs.restored_stores(spark, data_dir)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablescribe.files import Files
 from tablescribe.functions.instants import SECOND
 from tablescribe.models.base import Model
+from tablescribe.models.recorded import record_calls
 from tablescribe.operators.context import ContextKind, seen_context
 from tablescribe.operators.enrichment import ask_with_feedback, entering_context, takes_turns, to_events
 from tablescribe.operators.events import decode_enriched, encode_events
@@ -49,13 +50,15 @@ class Enrichment:
     ways save their context differently, so changing from one to the other needs a new progress folder.
 
     Events are stamped with ``clock``, by default the present. Context may be dropped once it is
-    ``forget_after`` old, which keeps it from growing with every game ever played.
+    ``forget_after`` old, which keeps it from growing with every game ever played. A live model's
+    calls are recorded in the folder ``calls``, if given, for the reports on failures, delay and cost.
     """
 
     model: Model
     context: ContextKind = "accepted"
     clock: Column | None = None
     forget_after: timedelta | None = None
+    calls: str | None = None
 
     def start(
         self,
@@ -78,7 +81,7 @@ class Enrichment:
         if in_turn:
             deliveries = source.stream(spark, progress, start, pace.batch_rows or DEFAULT_BATCH_ROWS)
             answered = ask_in_turn(decode_messages(deliveries), self.model, self.forget_after)
-            writer = for_each_batch(answered, partial(self._publish, sink))
+            writer = for_each_batch(answered, partial(self._share_out, sink))
         else:
             deliveries = source.stream(spark, progress, start, pace.batch_rows)
             contexts = Tails(spark, f"{progress}/contexts", _UTTERANCE, SESSION, CONTEXT_SIZE, self.forget_after)
@@ -98,8 +101,7 @@ class Enrichment:
         with short_lived_tables(), cached(distinct_messages(batch.deliveries)) as messages:
             sessions = sessions_of(messages, batch.largest_partition)
             answered = ask_with_feedback(contexts.ahead_of(messages), self.model, sessions)
-            # Written down and not cached: asked again after the loss of an executor, the model might differ.
-            accepted = staged(answered.where("kept").select(*messages.columns, "answer"), "accepted")
+            accepted = self._written_down(answered).where("kept")
             placed = sessions.recent(contexts.ahead_of(accepted), CONTEXT_SIZE, context_offsets=F.col("msg_offset"))
             sink.append(self._envelopes(placed.where("NOT carried")), batch.id)
             contexts.extend(accepted, batch.id)
@@ -109,12 +111,23 @@ class Enrichment:
         with cached(entering_context(distinct_messages(batch.deliveries), model, self.context)) as messages:
             sessions = sessions_of(messages, batch.largest_partition)
             heard = seen_context(contexts.ahead_of(messages), sessions, context_offsets=F.col("msg_offset"))
-            sink.append(self._envelopes(model.ask(heard.where("NOT carried"))), batch.id)
+            self._publish(sink, model.ask(heard.where("NOT carried")), batch.id)
             contexts.extend(messages, batch.id)
 
+    def _share_out(self, sink: Log, answered: DataFrame, batch: BatchId) -> None:
+        """Only the calls have to take turns, and not the reading of their replies."""
+        self._publish(sink, answered.repartition(*MESSAGE_ID), batch)
+
     def _publish(self, sink: Log, answered: DataFrame, batch: BatchId) -> None:
-        # Only the calls have to take turns. Reading the replies is shared out again.
-        sink.append(self._envelopes(answered.repartition(*MESSAGE_ID)), batch)
+        with short_lived_tables():
+            sink.append(self._envelopes(self._written_down(answered) if self.calls else answered), batch)
+
+    def _written_down(self, answered: DataFrame) -> DataFrame:
+        """Make the calls, and record them if asked to. A cache would call again after the loss of an executor."""
+        answers = staged(answered.drop("context"), "answers")
+        if self.calls:
+            record_calls(answers, self.calls)
+        return answers
 
     def _envelopes(self, answered: DataFrame) -> DataFrame:
         stamped = answered.withColumn("sent_at", F.current_timestamp() if self.clock is None else self.clock)

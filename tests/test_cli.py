@@ -51,6 +51,9 @@ def test_a_backfilled_store_can_be_maintained_and_searched(spark, run, recording
     printed = capfd.readouterr().out
     assert "paro con 4" in printed
     assert "tiro" not in printed
+    run("index --stores @stores --index @index")
+    run("rank tiro 5 --stores @stores --index @index --output @hits")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/hits"), "hit_no", "raw_text") == [(1, "tiro 5"), (2, "tiro 3")]
 
 
 def test_a_raw_log_can_be_reprocessed_merged_and_watched(spark, run, tmp_path, capfd):

@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import socket
 import threading
+from dataclasses import replace
 from io import BytesIO
-from unittest.mock import Mock
+from unittest.mock import ANY, Mock
 
 import pytest
 from pyspark import cloudpickle
@@ -14,9 +15,15 @@ from pyspark import cloudpickle
 from tablescribe.models import live
 from tablescribe.models.base import Answer, FunctionModel, Question
 from tablescribe.models.live import LiveModel, ModelSetupError
-from tablescribe.operators.enrichment import infer
+from tablescribe.models.recorded import RecordedModel
+from tablescribe.operators.enrichment import enrich, infer
+from tablescribe.operators.model_calls import model_failure_report
 from tablescribe.plans import enrichment, sql
-from tests.samples import body
+from tablescribe.sources.logs import FileLog
+from tablescribe.sources.tables import read_table
+from tablescribe.streaming.enrichment import Enrichment, published_events
+from tablescribe.streaming.running import CATCH_UP, wait_for
+from tests.samples import body, said, send
 from tests.support import rows_of, run_sql, table
 
 KEY = "made-up-key-123"
@@ -41,7 +48,9 @@ def test_a_call_carries_the_configured_name_and_key_and_waits_thirty_seconds():
         sent.append(request)
         return 200, body(" {}\n").encode()
 
-    assert _answer(transport) == Answer("scriba-saggio", 200, reply="{}")
+    answer = _answer(transport)
+    assert answer == Answer("scriba-saggio", 200, reply="{}", exchange=ANY)
+    assert json.loads(answer.exchange) == {"body": body(" {}\n"), "finished_at": ANY, "latency_ms": ANY}
     ((url, headers, payload, timeout),) = sent
     assert (url, timeout, json.loads(payload)["model"]) == ("https://model.invalid/messages", 30, "scriba-saggio")
     assert (headers["x-api-key"], headers["api-version"]) == (KEY, "1")
@@ -52,7 +61,9 @@ def test_a_call_carries_the_configured_name_and_key_and_waits_thirty_seconds():
     [(429, body("{}").encode(), "http_error"), (200, b"<p>", "bad_body"), (200, b"\xff", "bad_body")],
 )
 def test_a_bad_response_becomes_an_error(status, response, error):
-    assert _answer(lambda *_: (status, response)) == Answer("scriba-saggio", status, error=error)
+    answer = _answer(lambda *_: (status, response))
+    assert answer == Answer("scriba-saggio", status, error=error, exchange=ANY)
+    assert json.loads(answer.exchange)["body"] == response.decode(errors="replace")
 
 
 @pytest.mark.parametrize("status", [200, 302, 429])
@@ -106,6 +117,39 @@ def test_independent_calls_of_one_task_overlap(spark):
     assert rows_of(infer(texts, Concurrent(meet)), "text", "answer.reply") == [(str(n), str(n)) for n in range(8)]
 
 
+@pytest.mark.parametrize(("context", "lookahead"), [("accepted", False), ("accepted", True), ("seen", False)])
+def test_recorded_calls_explain_failures_and_give_the_same_events_again(
+    spark, tmp_path, monkeypatch, context, lookahead
+):
+    responses = {
+        "tiro": (200, body('{"roll": 17}')),
+        "pizza": (200, body('{"is_game_event": false}')),
+        "paro": (401, f"{KEY} is not valid"),
+    }
+
+    def transport(_url, _headers, request, _timeout):
+        text = json.loads(request)["messages"][0]["content"].split('"')[-2]
+        if text not in responses:
+            raise TimeoutError
+        status, response = responses[text]
+        return status, response.encode()
+
+    monkeypatch.setitem(spark.sparkContext.environment, live.KEY_VARIABLE, KEY)
+    raw, enriched = FileLog(f"{tmp_path}/raw", segment_rows=10), FileLog(f"{tmp_path}/enriched")
+    send(spark, raw, [said(n, text) for n, text in enumerate([*responses, "salto"])])
+    model = replace(LiveModel.from_environment(transport), lookahead=lookahead)
+    job = Enrichment(model, context, calls=f"{tmp_path}/model_responses.parquet")
+    wait_for(job.start(spark, raw, enriched, f"{tmp_path}/progress", start="earliest", pace=CATCH_UP))
+
+    calls, shown = read_table(spark, str(tmp_path), "model_responses"), ("msg_offset", "status", "roll")
+    outcomes = rows_of(model_failure_report(calls), "outcome", "calls")
+    assert outcomes == [("http_401", 1), ("no_answer", 1), ("ok", 2)]
+    assert KEY not in str(rows_of(calls))
+    published = rows_of(published_events(enriched.read(spark)), *shown)
+    assert published == [(0, "ok", 17), (2, "fallback", None), (3, "fallback", None)]
+    assert rows_of(enrich(raw.read(spark), RecordedModel(calls)), *shown) == published
+
+
 def test_without_a_model_every_utterance_is_kept_for_a_later_repair(spark, odd_archive, monkeypatch, caplog):
     monkeypatch.delenv(live.URL_VARIABLE)
     statuses = rows_of(enrichment.enrich_with_live_model(spark, odd_archive), "status")
