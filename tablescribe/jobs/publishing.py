@@ -29,7 +29,7 @@ def publish_transcripts(
     is_malformed = F.col("status") == "malformed"
     parsed = transcripts.parse_lines(lines).withColumn("line_text", F.when(is_malformed, F.col("line_text")))
     parsed = staged(parsed, "lines")
-    parsed.where(is_malformed).select(*lines.columns).write.mode("append").parquet(quarantine)
+    parsed.where(is_malformed).select(*lines.columns).hint("rebalance").write.mode("append").parquet(quarantine)
     tagged = transcripts.tag_session(transcripts.well_formed(parsed), settings, default_session, default_campaign)
     sink.publish(transcripts.to_messages(tagged), order=LINE_ID)
 

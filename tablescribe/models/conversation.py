@@ -34,13 +34,14 @@ class Conversation:
         self._respond = respond
         self._lets_through = lru_cache(lets_through)
 
-    def ask(self, said: Utterance) -> Turn:
-        """Make one call and take its answer in."""
-        return self.hear(said, self._respond(Question(said.text, tuple(self.context))))
-
-    def hear(self, said: Utterance, answer: Answer) -> Turn:
-        """Let an utterance into the context, unless the answer calls it table talk."""
-        turn = Turn(tuple(self.context), answer, self._lets_through(answer.reply))
-        if turn.kept:
+    def take(self, said: Utterance, carried: bool = False) -> Turn:
+        """Ask about an utterance, and let it into the context unless it is table talk.
+
+        One that is ``carried`` was accepted earlier, and enters without a call.
+        """
+        context = tuple(self.context)
+        answer = Answer() if carried else self._respond(Question(said.text, context))
+        kept = self._lets_through(answer.reply)
+        if kept:
             self.context.append(said)
-        return turn
+        return Turn(context, answer, kept)

@@ -9,7 +9,6 @@ import urllib.request
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from http.client import HTTPException
 
 from tablescribe.functions.annotation import HTTP_OK
 from tablescribe.functions.prompt import DEFAULT_MODEL, INSTRUCTIONS, MAX_TOKENS, PROMPT_FORMAT
@@ -25,7 +24,7 @@ HEADERS_VARIABLE = "TABLESCRIBE_MODEL_HEADERS"
 # Words that give away a key left as it came in a template.
 _PLACEHOLDERS = ("INSERISCI", "CHANGEME", "YOUR_KEY", "YOUR-KEY")
 
-# Sends (url, headers, body, timeout in seconds) and returns (status, body).
+# Sends (url, headers, body, timeout in seconds) and returns (status, body). Whatever it raises counts as no answer.
 Transport = Callable[[str, Mapping[str, str], bytes, float], tuple[int, bytes]]
 
 
@@ -100,7 +99,7 @@ class LiveModel(RowModel):
         started = time.monotonic()
         try:
             status, body = self.transport(self.url, headers, self.request_body(question), self.timeout_seconds)
-        except (OSError, HTTPException):
+        except Exception:
             status, body = None, None
         exchange = {
             # A service may quote the key when it refuses it.

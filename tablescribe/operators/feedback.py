@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescribe.models.base import Answer, RowModel, Utterance
+from tablescribe.models.base import RowModel, Utterance
 from tablescribe.models.conversation import ARROW_TURN, TURN_TYPE, Conversation
 from tablescribe.operators.ordered import Slices
 from tablescribe.operators.relational import top_rows
@@ -60,8 +60,7 @@ def _converse(rows: DataFrame, model: RowModel, sessions: Slices, size: int) ->
             for clock, text, carried, *session in zip(*columns):
                 if session != current:
                     current, conversation = session, Conversation(respond, size)
-                said = Utterance(clock, text)
-                turns.append(conversation.hear(said, Answer()) if carried else conversation.ask(said))
+                turns.append(conversation.take(Utterance(clock, text), carried))
             yield batch.append_column("turn", pa.array(turns, ARROW_TURN))
 
     in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *sessions.order)

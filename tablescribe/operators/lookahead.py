@@ -9,51 +9,77 @@ each session, and the second usually settles all.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterator, Mapping
+from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescribe.models.base import Answer, RowModel, Utterance, context_from
-from tablescribe.models.conversation import ARROW_TURN, TURN_TYPE, Conversation
+from tablescribe.models.base import RowModel, Utterance, context_from
+from tablescribe.models.conversation import Conversation
 from tablescribe.operators.context import accepted_context, no_context
+from tablescribe.operators.feedback import ask_in_turn
 from tablescribe.operators.ordered import Slices
+from tablescribe.operators.relational import top_rows
 from tablescribe.session import staged
 
 
 def ask_ahead(utterances: DataFrame, model: RowModel, sessions: Slices, size: int) -> DataFrame:
     """Add ``context``, ``answer`` and ``kept`` as :func:`tablescribe.operators.feedback.ask_in_turn` would."""
-    unasked = utterances.withColumns({"slice_no": sessions.slice_of(utterances), "turn": F.lit(None).cast(TURN_TYPE)})
-    first_pass = _revised(no_context(unasked), model, sessions, size)
+    slices = Slices((*sessions.keys, "slice_no"), sessions.order)
+    sliced = utterances.withColumn("slice_no", sessions.slice_of(utterances))
+    first_pass = staged(ask_in_turn(sliced, model, slices, size).drop("context"), "turns")
     whole, cut = first_pass.where(~sessions.is_cut()), first_pass.where(sessions.is_cut())
-    while True:
-        checked = accepted_context(cut.withColumn("kept", F.col("turn.kept")), sessions, size).drop("kept")
-        if checked.where(F.col("context") != F.col("turn.context")).isEmpty():
-            return whole.unionByName(cut).select(*utterances.columns, "turn.*")
-        cut = _revised(checked, model, sessions, size)
+    starts = _true_starts(no_context(cut.select(*slices.keys).distinct()), cut, sessions, size)
+    while not starts.where("context != shown").isEmpty():
+        cut = _revised(starts, cut, model, slices, size)
+        starts = _true_starts(starts, cut, sessions, size)
+    return accepted_context(whole.unionByName(cut).drop("slice_no"), sessions, size)
 
 
-def _revised(rows: DataFrame, model: RowModel, sessions: Slices, size: int) -> DataFrame:
-    """Go through each slice from its first row's ``context``, keeping each ``turn`` whose context still holds."""
-    respond, keys = model.responder(), (*sessions.keys, "slice_no")
+def _true_starts(starts: DataFrame, answered: DataFrame, sessions: Slices, size: int) -> DataFrame:
+    """For each slice, the ``context`` that the verdicts before it call for, beside the one it was ``shown``."""
+    keys = [*sessions.keys, "slice_no"]
+    accepted = answered.where("kept").select(*keys, *sessions.order, "t", "text", "kept")
+    tails = top_rows(accepted, keys, [F.desc(name) for name in sessions.order], size, "_back")
+    borders = starts.select(*keys, F.col("context").alias("shown")).unionByName(tails, allowMissingColumns=True)
+    # A few rows stand for each of a bounded number of slices, so this window needs no cuts.
+    placed = accepted_context(borders, Slices(sessions.keys, ("slice_no", *sessions.order)), size)
+    return staged(placed.where("shown IS NOT NULL").select(*keys, "context", "shown"), "starts")
 
-    def take_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, conversation = None, None
+
+def _revised(starts: DataFrame, answered: DataFrame, model: RowModel, slices: Slices, size: int) -> DataFrame:
+    """Ask again from each slice's start until its true context meets the one it was shown. The rest stands."""
+    respond = model.responder()
+
+    def revise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversation, shown = Conversation(respond, size), deque()
         for batch in batches:
-            turns = []
-            columns = (batch[name].to_pylist() for name in ("t", "text", "carried", "turn", *keys))
-            for start, clock, text, carried, earlier, *place in zip(batch["context"], *columns):
-                if place != current:
-                    current, conversation = place, Conversation(respond, size, context_from(start.as_py()))
-                said = Utterance(clock, text)
-                if carried:
-                    turns.append(conversation.hear(said, Answer()))
-                elif earlier and context_from(earlier["context"]) == tuple(conversation.context):
-                    turns.append(conversation.hear(said, Answer(**earlier["answer"])))
-                else:
-                    turns.append(conversation.ask(said))
-            yield batch.set_column(batch.schema.get_field_index("turn"), "turn", pa.array(turns, ARROW_TURN))
-
-    in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *sessions.order)
-    return staged(in_order.mapInArrow(take_turns, rows.schema).drop("context"), "turns")
+            answers, verdicts = {}, {}
+            for place, is_start in enumerate(batch["shown"].is_valid().to_numpy(zero_copy_only=False)):
+                if is_start:
+                    conversation = Conversation(respond, size, context_from(batch["context"][place].as_py()))
+                    shown = deque(context_from(batch["shown"][place].as_py()), size)
+                elif conversation.context != shown:
+                    (row,) = batch.slice(place, 1).select(["t", "text", "carried", "kept"]).to_pylist()
+                    said = Utterance(row["t"], row["text"])
+                    _, answers[place], verdicts[place] = conversation.take(said, row["carried"])
+                    if row["kept"]:
+                        shown.append(said)
+            yield _patched(_patched(batch, "answer", answers), "kept", verdicts)
+
+    # A start has no order values, which sorts it ahead of its slice.
+    rows = answered.unionByName(starts, allowMissingColumns=True)
+    in_order = rows.repartition(*slices.keys).sortWithinPartitions(*slices.keys, *slices.order)
+    return staged(in_order.mapInArrow(revise, rows.schema).where("shown IS NULL").drop("context", "shown"), "turns")
+
+
+def _patched(batch: pa.RecordBatch, name: str, values: Mapping[int, Any]) -> pa.RecordBatch:
+    """The batch with new values at some places of one column."""
+    places = np.arange(len(batch))
+    places[list(values)] = len(batch) + np.arange(len(values))
+    column = pa.concat_arrays([batch[name], pa.array(list(values.values()), batch[name].type)]).take(places)
+    return batch.set_column(batch.schema.get_field_index(name), name, column)

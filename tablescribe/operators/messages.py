@@ -49,8 +49,8 @@ def rejected(deliveries: DataFrame) -> DataFrame:
 
 
 def set_rejected_aside(deliveries: DataFrame, quarantine: str) -> None:
-    """Append the :func:`rejected` deliveries of a table to the Parquet folder ``quarantine``."""
-    rejected(deliveries).write.mode("append").parquet(quarantine)
+    """Append the :func:`rejected` deliveries of a table to the Parquet folder ``quarantine``, in few files."""
+    rejected(deliveries).hint("rebalance").write.mode("append").parquet(quarantine)
 
 
 def decode_events(deliveries: DataFrame) -> DataFrame:

@@ -35,6 +35,9 @@ MAX_PARTITIONS = 100_000
 # Range partitions come out uneven. With some to spare, each usually fits into one segment.
 _SPARE_TASKS = 1.2
 
+# Spark's readers pass over a folder whose name starts with an underscore.
+_HIDDEN = "_pending"
+
 
 class Repeats(Enum):
     """Whether a log can deliver a message twice, which decides what its readers must remember."""
@@ -119,10 +122,13 @@ class FileLog(Log):
         Its segments are in no order, so a reader that depends on order must not cap its batches.
         """
         spark, target = envelopes.sparkSession, f"{self.folder}/{batch.query}-{batch.number}"
-        # Even a batch that is there already has to be computed, or the stream's state would miss it.
-        files, pending = Files(spark, self.folder), self._write_hidden(envelopes)
-        if not files.exists(target) and not spark.read.schema(ENVELOPE).parquet(pending).isEmpty():
-            files.move(pending, target)
+        files = Files(spark, self.folder)
+        with ExitStack() as lifetime:
+            pending = files.make_temporary_folder(f"{self.folder}/{_HIDDEN}", "batch", lifetime) + "/rows"
+            # Even a batch that is there already has to be computed, or the stream's state would miss it.
+            self._write(envelopes, pending)
+            if not files.exists(target) and not spark.read.schema(ENVELOPE).parquet(pending).isEmpty():
+                files.move(pending, target)
 
     def prepare(self, deliveries: DataFrame, count: int) -> list[str]:
         """Lay ``count`` archived deliveries out as segments in offset order, still hidden from readers."""
@@ -142,13 +148,12 @@ class FileLog(Log):
             files.touch(segment, now_ms)
             files.move(segment, f"{self.folder}/{now_ms}-{uuid.uuid4().hex}.parquet")
 
-    def _write_hidden(self, envelopes: DataFrame) -> str:
-        pending = f"{self.folder}/_pending/{uuid.uuid4().hex}"
-        envelopes.to(StructType.fromDDL(ENVELOPE)).write.option("maxRecordsPerFile", self.segment_rows).parquet(pending)
-        return pending
+    def _write(self, envelopes: DataFrame, folder: str) -> None:
+        envelopes.to(StructType.fromDDL(ENVELOPE)).write.option("maxRecordsPerFile", self.segment_rows).parquet(folder)
 
     def _write_segments(self, ordered: DataFrame) -> list[str]:
-        pending = self._write_hidden(ordered)
+        pending = f"{self.folder}/{_HIDDEN}/{uuid.uuid4().hex}"
+        self._write(ordered, pending)
         names = Files(ordered.sparkSession, pending).names(pending)
         return [f"{pending}/{name}" for name in sorted(names, key=_task_and_file_number)]
 

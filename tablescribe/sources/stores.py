@@ -23,7 +23,7 @@ _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoreDay(NamedTuple):
-    """One store's events of one date: the smallest part that is rewritten."""
+    """One store's events of one date: the smallest part whose events are changed."""
 
     store_name: str
     event_date: str
@@ -96,10 +96,11 @@ class EventStores:
         """Make ``events`` the whole content of one store, without touching any other."""
         self._matching(re.escape(store_name)).rewrite(events.withColumn("store_name", F.lit(store_name)))
 
-    def compact(self, pattern: str = "*") -> None:
-        """Rewrite each day that several appends have scattered over small files."""
-        snapshot = self.snapshot(pattern)
-        scattered = snapshot.only({day for day, n in Counter(snapshot.folders.values()).items() if n > 1})
+    def compact(self, pattern: str = "*", small_bytes: int = 2**30) -> None:
+        """Gather the small appends of each day. Large ones stay, so that a late event does not cost a day's rewrite."""
+        folders = _sharing_a_day(self.snapshot(pattern).folders)
+        sized = zip(folders.items(), self._table.sizes(folders))
+        scattered = Snapshot(self._table, _sharing_a_day(dict(entry for entry, size in sized if size < small_bytes)))
         if scattered.folders:
             scattered.rewrite(scattered.read())
 
@@ -119,6 +120,11 @@ def _laid_out(events: DataFrame) -> DataFrame:
     return events.withColumns({"store": F.url_encode("store_name"), "event_date": utc_date(F.col("ts"))})
 
 
+def _sharing_a_day(folders: dict[str, StoreDay]) -> dict[str, StoreDay]:
+    per_day = Counter(folders.values())
+    return {name: day for name, day in folders.items() if per_day[day] > 1}
+
+
 def _day_of(folder: str) -> StoreDay:
     _, store, day = (unquote(level.partition("=")[2]) for level in folder.split("/"))
     return StoreDay("" if store == _UNNAMED else unquote_plus(store), day)

@@ -47,7 +47,7 @@ def ask_in_turn(messages: DataFrame, model: RowModel, forget_after: timedelta |
         offsets, answered = deque(kept_offsets, CONTEXT_SIZE), []
         for message in _unseen(chunks, last_offset):
             last_offset = message["msg_offset"]
-            _, answer, is_kept = conversation.ask(Utterance(message["t"], message["text"]))
+            _, answer, is_kept = conversation.take(Utterance(message["t"], message["text"]))
             answered.append((*message.values(), *answer, list(offsets)))
             if is_kept:
                 offsets.append(last_offset)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tablescribe.models.base import FunctionModel
 from tablescribe.models.rules import PoorStreakModel
-from tablescribe.operators.enrichment import enrich
+from tablescribe.operators.enrichment import enrich, infer_in_context
 from tablescribe.operators.messages import rejected
-from tablescribe.operators.ordered import SLICE_ROWS_SETTING
+from tablescribe.operators.ordered import SLICE_ROWS_SETTING, Slices
 from tablescribe.schemas import ENVELOPE
 from tablescribe.session import overridden
 from tablescribe.vocabulary import FALLBACK_HINT
@@ -72,6 +72,21 @@ def test_a_lookahead_gives_the_same_events_for_a_few_more_calls(spark, count, sl
     assert count < model.calls <= most_calls
 
 
+@pytest.mark.parametrize("lookahead", [False, True])
+def test_the_listed_context_is_what_the_model_saw_wherever_arrow_batches_end(spark, lookahead):
+    random = Random(3)
+    texts = ["", "è 🎲", *(f"tiro {n}" for n in range(12))]
+    rows = [("a" if n % 5 else None, n, random.choice([None, "0"]), random.choice(texts)) for n in range(400)]
+    utterances = table(spark, "session_id string, n int, t string, text string", rows)
+    with overridden(spark, {SLICE_ROWS_SETTING: "100", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        sessions = Slices.of(utterances, ["session_id"], ["n"])
+        answered = infer_in_context(utterances, EchoModel(spark, lookahead), sessions)
+        shown = rows_of(answered, "n", "context.text", "answer.reply")
+    assert sessions.cuts
+    assert [n for n, _, _ in shown] == list(range(400))
+    assert all(";".join(context) == json.loads(reply)["dm_hint"] for _, context, reply in shown)
+
+
 def test_a_long_session_survives_the_loss_of_a_worker_in_each_leg(spark):
     messages = [said(n, text) for n, text in enumerate(["tiro", "salto", "paro", "curo", "tiro", "miro", "fuggo"] * 3)]
     with overridden(spark, {SLICE_ROWS_SETTING: "1"}):

@@ -114,9 +114,10 @@ def test_a_worker_that_is_lost_midway_costs_no_event_and_no_context(spark, run,
     assert rows_of(run(job, messages[2:]), "msg_offset", "dm_hint") == expected_events(messages, context)
 
 
-def test_a_batch_of_table_talk_publishes_nothing(spark, run, enriched):
+def test_a_batch_of_table_talk_publishes_nothing(spark, run, enriched, tmp_path):
     run(Enrichment(PoorStreakModel()), [said(0, "ciao"), said(1, "pizza?")])
     assert enriched.read(spark).inputFiles() == []
+    assert list(tmp_path.glob("enriched/*/*")) == []
 
 
 def test_events_are_unkeyed_json_and_malformed_messages_are_set_aside(spark, run, enriched, tmp_path):

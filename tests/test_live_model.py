@@ -80,12 +80,13 @@ def test_the_transport_posts_once_and_follows_no_redirect(monkeypatch, status):
     assert sent.endswith(b"domanda")
 
 
-def test_a_timeout_is_not_tried_again():
+@pytest.mark.parametrize("failure", [TimeoutError, RuntimeError])
+def test_a_call_that_fails_in_transport_is_not_tried_again(failure):
     tries = []
 
     def transport(*request):
         tries.append(request)
-        raise TimeoutError
+        raise failure
 
     assert (_answer(transport).error, len(tries)) == ("no_answer", 1)
 

@@ -145,3 +145,26 @@ def test_reprocessing_creates_or_replaces_one_store_and_leaves_the_others(spark,
     for text in ("tiro 5", "tiro 17"):
         reprocess_log(table(spark, ENVELOPE, [said(0, text)]), stores, LowRollModel())
     assert rows_of(stores.read(), "store_name", "roll") == [("enriched", 17), ("enriched-week1", 1)]
+
+
+def test_compaction_leaves_a_large_append_where_it_is(stores, events):
+    large = stores.append(events(*({"raw_text": f"tiro {n}"} for n in range(10_000)))).folders
+    for late in ("salto", "paro", "curo"):
+        stores.append(events({"raw_text": late}))
+    before = rows_of(stores.read())
+    stores.compact(small_bytes=20_000)
+    folders = stores.snapshot().folders
+    assert len(folders) == 2 and large.keys() < folders.keys()
+    assert rows_of(stores.read()) == before
+
+
+def test_a_job_sees_what_another_has_written_even_after_a_purge(spark, stores, events, tmp_path):
+    other = EventStores(spark, f"{tmp_path}/stores")
+    stores.append(events({"raw_text": "tiro"}))
+    other.append(events({"raw_text": "salto"}))
+    assert stores.read().count() == 2
+    for text in ("paro", "curo"):
+        other.append(events({"raw_text": text}))
+    for old_manifest in unused_paths(spark, f"{tmp_path}/stores"):
+        Path(old_manifest).unlink()
+    assert stores.read().count() == 4
