@@ -25,13 +25,6 @@ class Files:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
-    def sizes(self, path: str, most: int) -> list[int]:
-        """The sizes in bytes of at ``most`` so many files at or below a path."""
-        listing, sizes = self._system.listFiles(self._path(path), True), []
-        while len(sizes) < most and listing.hasNext():
-            sizes.append(listing.next().getLen())
-        return sizes
-
     def total_size(self, folder: str) -> int:
         """The bytes in all files below a folder."""
         return self._system.getContentSummary(self._path(folder)).getLength()

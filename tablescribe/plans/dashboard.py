@@ -62,19 +62,19 @@ def search_events(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = ("Trappola", "furtività", "20")
 ) -> DataFrame:
     """Find the events that mention any of the given words."""
-    found = search.search_events(inputs.events(spark, data_dir, spread=True), terms)
+    found = search.search_events(inputs.events(spark, data_dir), terms)
     return found.select("doc_id", "matched_terms", "session_id", *search.SEARCHED_FIELDS)
 
 
 def search_ranked(spark: SparkSession, data_dir: str, searches: Sequence[str] = SEARCHES) -> DataFrame:
     """Answer several searches, each with its hundred most relevant events."""
-    return search.search_ranked(inputs.events(spark, data_dir, spread=True), searches)
+    return search.search_ranked(inputs.events(spark, data_dir), searches)
 
 
 def search_indexed(spark: SparkSession, data_dir: str, searches: Sequence[str] = SEARCHES) -> DataFrame:
     """Index every word of the archive, then answer the searches of :func:`search_ranked` without reading a text."""
     index = SearchIndex(spark, scratch_dir(spark, "index"))
-    index.rebuild(inputs.events(spark, data_dir, spread=True))
+    index.rebuild(inputs.events(spark, data_dir))
     return index.search(searches)
 
 

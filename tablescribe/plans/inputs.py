@@ -18,14 +18,14 @@ from tablescribe.sources.tables import read_table
 from tablescribe.streaming.running import Pace, wait_for
 
 
-def recordings(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+def recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recognised recordings."""
-    return read_table(spark, data_dir, "recordings", spread=spread)
+    return read_table(spark, data_dir, "recordings")
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transcript lines, ready to be parsed."""
-    return read_table(spark, data_dir, "transcript_lines", spread=True)
+    return read_table(spark, data_dir, "transcript_lines")
 
 
 def file_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,24 +33,24 @@ def file_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "transcript_files")
 
 
-def raw_log(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+def raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries of the raw log."""
-    return read_table(spark, data_dir, "raw_messages", spread=spread)
+    return read_table(spark, data_dir, "raw_messages")
 
 
-def enriched_log(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+def enriched_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries of the enriched log, which has a single partition."""
-    return read_table(spark, data_dir, "enriched_messages", spread=spread).withColumn("topic_partition", F.lit(0))
+    return read_table(spark, data_dir, "enriched_messages").withColumn("topic_partition", F.lit(0))
 
 
-def responses(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded calls to the model."""
-    return read_table(spark, data_dir, "model_responses", spread=spread)
+    return read_table(spark, data_dir, "model_responses")
 
 
-def events(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of all stores."""
-    return read_table(spark, data_dir, "stored_events", spread=spread)
+    return read_table(spark, data_dir, "stored_events")
 
 
 def messages(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:

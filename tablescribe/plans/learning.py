@@ -25,7 +25,7 @@ def learn_relevance(spark: SparkSession, data_dir: str, until: datetime = TRAINI
 
 def learn_party_risk(spark: SparkSession, data_dir: str, until: datetime = TRAINING_ENDS) -> DataFrame:
     """Learn to rate danger locally, and rate every event that was not trained on."""
-    events, location = inputs.events(spark, data_dir, spread=True), scratch_dir(spark, "party-risk")
+    events, location = inputs.events(spark, data_dir), scratch_dir(spark, "party-risk")
     predictors.train_party_risk(events.where(F.col("ts") < until), location)
     asked = events.select("doc_id", "session_id", "ts", "raw_text", predictors.risk_label().alias("label"))
     rated = predictors.predict_party_risk(asked, location)
@@ -35,7 +35,7 @@ def learn_party_risk(spark: SparkSession, data_dir: str, until: datetime = TRAIN
 
 def learn_roll_type(spark: SparkSession, data_dir: str, until: datetime = TRAINING_ENDS) -> DataFrame:
     """Learn to tell the kinds of roll apart, and classify every event that was not trained on."""
-    events, location = inputs.events(spark, data_dir, spread=True), scratch_dir(spark, "roll-type")
+    events, location = inputs.events(spark, data_dir), scratch_dir(spark, "roll-type")
     predictors.train_roll_type(events.where(F.col("ts") < until), location)
     labelled = events.withColumn("label", predictors.roll_type_label())
     unseen = labelled.where((F.col("ts") >= until) | F.col("label").isNull())

@@ -50,13 +50,13 @@ def live_overdue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the raw stream with the stream of calls, and list what went unanswered for 30 seconds."""
     view = OverdueMessages(spark, scratch_dir(spark, "view"))
     calls = stream_table(spark, data_dir, "model_responses")
-    replay = inputs.replayed(inputs.raw_log(spark, data_dir, spread=False))
+    replay = inputs.replayed(inputs.raw_log(spark, data_dir))
     inputs.play_with_restart(replay, lambda log: [view.start(log, calls, CATCH_UP)])
     return view.read()
 
 
 def _follow(spark: SparkSession, data_dir: str, kind: type[_EventView], pace: Pace | None = None) -> DataFrame:
     view = kind(spark, scratch_dir(spark, "view"))
-    replay = inputs.replayed(inputs.enriched_log(spark, data_dir, spread=False))
+    replay = inputs.replayed(inputs.enriched_log(spark, data_dir))
     inputs.play_with_restart(replay, lambda log: [view.start(log, pace or inputs.in_waves(spark))])
     return view.read()

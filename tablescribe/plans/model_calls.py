@@ -34,7 +34,7 @@ def model_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the periods in which a model mostly failed, whose events therefore need repair."""
-    return model_calls.model_outages(inputs.responses(spark, data_dir, spread=False))
+    return model_calls.model_outages(inputs.responses(spark, data_dir))
 
 
 def model_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,16 +50,16 @@ def repeated_call_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrichment_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per day and model how long a message waits for its first answer."""
-    deliveries = inputs.raw_log(spark, data_dir, spread=False)
-    return model_calls.enrichment_latency(deliveries, inputs.responses(spark, data_dir, spread=False))
+    deliveries = inputs.raw_log(spark, data_dir)
+    return model_calls.enrichment_latency(deliveries, inputs.responses(spark, data_dir))
 
 
 def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace minute by minute how far the enrichment lags behind each partition of the raw log."""
-    deliveries = inputs.raw_log(spark, data_dir, spread=False)
-    return model_calls.enrichment_backlog(deliveries, inputs.responses(spark, data_dir, spread=False))
+    deliveries = inputs.raw_log(spark, data_dir)
+    return model_calls.enrichment_backlog(deliveries, inputs.responses(spark, data_dir))
 
 
 def approx_call_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each model's typical and tail response time per day."""
-    return estimates.approx_call_latency(inputs.responses(spark, data_dir, spread=False))
+    return estimates.approx_call_latency(inputs.responses(spark, data_dir))

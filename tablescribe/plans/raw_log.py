@@ -31,7 +31,7 @@ def replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each message the stamp that its event gets when a backfill goes by send time."""
     stamp = instants.ingest_stamp(F.col("sent_at")).alias("ingest_ts")
-    sent = inputs.raw_log(spark, data_dir, spread=False).select("topic_partition", "msg_offset", "sent_at")
+    sent = inputs.raw_log(spark, data_dir).select("topic_partition", "msg_offset", "sent_at")
     return sent.distinct().select("topic_partition", "msg_offset", stamp)
 
 

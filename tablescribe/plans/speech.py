@@ -20,7 +20,7 @@ from tablescribe.vocabulary import LINE_ID, MESSAGE_FIELDS
 
 def explode_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every recognised segment as it came, with its place and clock."""
-    segments = recordings.explode_segments(inputs.recordings(spark, data_dir, spread=False))
+    segments = recordings.explode_segments(inputs.recordings(spark, data_dir))
     return segments.select("recording_id", "seq", "t", "text")
 
 

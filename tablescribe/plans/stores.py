@@ -30,7 +30,7 @@ def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every stored event to a new enriched log, and read the events back from there."""
     log = FileLog(scratch_dir(spark, "enriched"))
-    publishing.publish_events(inputs.events(spark, data_dir, spread=True), log)
+    publishing.publish_events(inputs.events(spark, data_dir), log)
     doc_id = F.col("headers")["doc_id"].cast("bigint")
     return decode_enriched(log.read(spark)).select(doc_id.alias("doc_id"), *EVENT_FIELDS)
 

@@ -42,14 +42,14 @@ def read_raw_stream(spark: SparkSession, data_dir: str, since: datetime = SUBSCR
 def read_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the enriched log from its start and on from the saved position, and list each event."""
     intake = Intake(spark, scratch_dir(spark, "intake"))
-    replay = inputs.replayed(inputs.enriched_log(spark, data_dir, spread=False))
+    replay = inputs.replayed(inputs.enriched_log(spark, data_dir))
     inputs.play_with_restart(replay, lambda log: [intake.start(log, CATCH_UP)])
     return decode_enriched(intake.read()).select("msg_offset", *EVENT_FIELDS, "ts")
 
 
 def rate_limit(spark: SparkSession, data_dir: str, waves: int = 5) -> DataFrame:
     """Drain the raw backlog in capped batches, and show which batch first delivered each message."""
-    deliveries = inputs.raw_log(spark, data_dir, spread=False)
+    deliveries = inputs.raw_log(spark, data_dir)
     cap = max(LIVE_PACE.batch_rows, math.ceil(deliveries.count() / waves))
     backlog = inputs.replayed(deliveries, min(cap // _SEGMENTS_PER_CAP, SEGMENT_ROWS)).deliver()
     intake = Intake(spark, scratch_dir(spark, "intake"))
@@ -114,7 +114,7 @@ def raw_stream_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_backlog(spark: SparkSession, data_dir: str) -> Log:
-    return inputs.replayed(inputs.raw_log(spark, data_dir, spread=False)).deliver()
+    return inputs.replayed(inputs.raw_log(spark, data_dir)).deliver()
 
 
 def _enriched(spark: SparkSession, data_dir: str, start: Start) -> DataFrame:
@@ -130,13 +130,13 @@ def _enriched_with_restart(spark: SparkSession, data_dir: str, model: Model, lar
     def start_job(source: Log) -> list[StreamingQuery]:
         return Enrichment(model).start(spark, source, sink, progress, start="earliest", pace=CATCH_UP)
 
-    inputs.play_with_restart(inputs.replayed(inputs.raw_log(spark, data_dir, spread=False), largest_segment), start_job)
+    inputs.play_with_restart(inputs.replayed(inputs.raw_log(spark, data_dir), largest_segment), start_job)
     return published_events(sink.read(spark))
 
 
 def _loaded(spark: SparkSession, data_dir: str, each_utterance_once: bool = False) -> DataFrame:
     stores, progress = inputs.empty_stores(spark), scratch_dir(spark, "progress")
     options = {"stores": stores, "progress": progress, "each_utterance_once": each_utterance_once, "pace": CATCH_UP}
-    replay = inputs.replayed(inputs.enriched_log(spark, data_dir, spread=False))
+    replay = inputs.replayed(inputs.enriched_log(spark, data_dir))
     inputs.play_with_restart(replay, partial(start_store_loader, spark, **options))
     return stores.read()

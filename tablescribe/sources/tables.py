@@ -4,37 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablescribe.files import ANY_FILE_AGE, Files
+from tablescribe.files import ANY_FILE_AGE
 from tablescribe.schemas import TABLES
-from tablescribe.vocabulary import LINE_ID, MESSAGE_ID
 
-# From the least that is worth a shuffle up to Parquet's usual row group, which no scan can split.
-_SPREAD_BYTES = range(2**19, 128 * 2**20)
 
-# Messages and their calls are dealt out alike, so that they meet without another shuffle.
-_SPREAD_BY = {
-    "recordings": ("recording_id",),
-    "transcript_lines": LINE_ID,
-    "raw_messages": MESSAGE_ID,
-    "model_responses": MESSAGE_ID,
-    "enriched_messages": ("msg_offset",),
-    "stored_events": ("doc_id",),
-}
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read one table against its declared schema.
-
-    ``spread`` is for jobs that work hard on every row. It deals a table that is too small to be
-    scanned in parallel out to all cores, and leaves a larger one alone.
-    """
-    location = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(TABLES[name]).parquet(location)
-    cores = spark.sparkContext.defaultParallelism
-    sizes = Files(spark, location).sizes(location, most=cores) if spread else []
-    if len(sizes) < cores and sum(sizes) in _SPREAD_BYTES:
-        return table.repartition(cores, *_SPREAD_BY[name])
-    return table
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table against its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import re
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from tablescribe.plans.catalogue import all_plans
-from tablescribe.sources.tables import read_table
 from tests.support import physical_plan
 
 
@@ -44,14 +42,6 @@ def test_a_feed_is_cut_down_before_the_shuffle(plan_of):
 
 
 @pytest.mark.parametrize("name", ["annotation_audit", "filter_events", "explode_segments"])
-def test_row_by_row_work_needs_no_shuffle(plan_of, name):
-    assert "Exchange" not in _operators(plan_of(name))
-
-
-@pytest.mark.parametrize(("lines", "files", "is_dealt_out"), [(100, 1, False), (1000, 1, True), (1000, 8, False)])
-def test_a_table_is_dealt_out_only_if_its_scan_would_leave_cores_idle(spark, tmp_path, lines, files, is_dealt_out):
-    written = pa.table({"file_id": [1] * lines, "line_no": range(lines), "line_text": ["x" * 1000] * lines})
-    for _ in range(files):
-        pq.write_to_dataset(written, tmp_path / "transcript_lines.parquet", compression="none", use_dictionary=False)
-    plan = physical_plan(read_table(spark, str(tmp_path), "transcript_lines", spread=True))
-    assert ("Exchange" in _operators(plan)) == is_dealt_out
+def test_row_by_row_work_needs_no_shuffle_at_any_size(spark, plan_of, name):
+    larger = physical_plan(all_plans()[name](spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1"))
+    assert "Exchange" not in _operators(plan_of(name)) + _operators(larger)
