@@ -1,7 +1,6 @@
 """Run the jobs from a shell or through ``spark-submit``.
 
-A LOG is a folder or ``kafka://HOST:PORT/TOPIC``. The enrichment reads a folder one file at a time,
-so give ``publish`` the same ``--batch-rows``. A MODEL is ``live`` (set up by the
+A LOG is a folder or ``kafka://HOST:PORT/TOPIC``. A MODEL is ``live`` (set up by the
 ``TABLESCRIBE_MODEL_*`` variables), ``recorded:ARCHIVE``, or one of the rule-based stand-ins
 ``low-roll``, ``poor-streak`` and ``fresh-opening``.
 """
@@ -41,10 +40,10 @@ from tablescribe.sources.stores import EventStores
 from tablescribe.sources.tables import read_table
 from tablescribe.sources.versioned import unused_paths
 from tablescribe.streaming.alerts import HighRiskAlerts
-from tablescribe.streaming.enrichment import LIVE_PACE, Enrichment
+from tablescribe.streaming.enrichment import Enrichment
 from tablescribe.streaming.overdue import OverdueMessages
 from tablescribe.streaming.panels import BoundedHistogram, FallbackRate, LivePanels
-from tablescribe.streaming.running import Pace, wait_for
+from tablescribe.streaming.running import Pace, live_pace, wait_for
 from tablescribe.streaming.sessions import SessionFeed, Sittings
 from tablescribe.streaming.stages import Stages
 from tablescribe.streaming.store_loader import start_store_loader
@@ -104,7 +103,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--session": {"default": DEFAULT_SESSION},
     "--campaign": {"default": DEFAULT_CAMPAIGN},
     "--start": {"type": _start, "default": "latest", "help": "earliest, latest or an ISO instant (%(default)s)"},
-    "--batch-rows": {"type": int, "default": LIVE_PACE.batch_rows, "help": "messages per batch (%(default)s)"},
+    "--batch-rows": {"type": int, "help": "messages per batch (10, or as few as the log allows)"},
+    "--segment-rows": {"type": int, "help": "messages per file of a new folder log, so that readers can cap batches"},
     "--refresh": {"type": float, "default": 5, "help": "seconds between batches (%(default)s)"},
     "--forget-hours": {"type": _hours, "help": "let go of state that is this old (never)"},
     "--once": {"action": "store_true", "help": "work off the backlog and stop"},
@@ -139,18 +139,18 @@ def build_transcripts(spark: SparkSession, args: Namespace) -> None:
     write(recordings.build_transcripts(_recordings(spark, args)), args.location)
 
 
-@_command("--transcripts --sink --quarantine --session --campaign --batch-rows")
+@_command("--transcripts --sink --quarantine --session --campaign --segment-rows")
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish transcripts to the raw log, keyed by session and in order."""
-    lines, sink = transcripts.read_lines(spark, args.transcripts), _log(args.sink, segment_rows=args.batch_rows)
+    lines, sink = transcripts.read_lines(spark, args.transcripts), _log(args.sink, args.segment_rows)
     publishing.publish_transcripts(lines, sink, args.quarantine, None, args.session, args.campaign)
 
 
 @_command(_ENRICHING)
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Annotate the raw stream, drop table talk, and publish enriched events."""
-    source, sink = _log(args.source, segment_rows=args.batch_rows), _log(args.sink)
-    pace = Pace(None if args.once else LIVE_PACE.refresh, args.batch_rows)
+    source, sink = _log(args.source), _log(args.sink)
+    pace = _live_pace(spark, source, args)
     wait_for(_enrichment(spark, args).start(spark, source, sink, args.progress, start=args.start, pace=pace))
 
 
@@ -165,13 +165,14 @@ def load(spark: SparkSession, args: Namespace) -> None:
 @_command(f"{_ENRICHING} --stores --store")
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run the enrichment and the store loader together."""
-    raw, stores = _log(args.source, segment_rows=args.batch_rows), EventStores(spark, args.stores)
+    raw, stores = _log(args.source), EventStores(spark, args.stores)
     enrichment = _enrichment(spark, args)
     stages = Stages(spark, raw, enrichment, _log(args.sink), stores, args.progress, args.store, args.start)
+    pace = _live_pace(spark, raw, args)
     if args.once:
-        stages.catch_up(args.batch_rows)
+        stages.catch_up(pace.batch_rows)
     else:
-        wait_for(stages.start(Pace(LIVE_PACE.refresh, args.batch_rows)))
+        wait_for(stages.start(pace))
 
 
 @_command("view --source --location --refresh --once")
@@ -292,12 +293,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(problem))
 
 
-def _log(address: str, **layout: int) -> Log:
+def _log(address: str, segment_rows: int | None = None) -> Log:
     if address.startswith("kafka://"):
         servers, _, topic = address.removeprefix("kafka://").partition("/")
         return KafkaLog(servers, topic)
     # These commands write each message to a folder exactly once.
-    return FileLog(address, Repeats.NEVER, **layout)
+    return FileLog(address, Repeats.NEVER, segment_rows)
 
 
 def _model(spark: SparkSession, name: str) -> Model:
@@ -324,6 +325,10 @@ def _pace(args: Namespace) -> Pace:
     return Pace(None if args.once else args.refresh * SECOND)
 
 
+def _live_pace(spark: SparkSession, source: Log, args: Namespace) -> Pace:
+    return Pace(None if args.once else 0 * SECOND, args.batch_rows or live_pace(spark, source).batch_rows)
+
+
 def _recordings(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(TABLES["recordings"]).parquet(args.recordings)
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import re
+import time
 import uuid
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -58,14 +60,26 @@ class Files:
             lifetime.callback(self._system.delete, made, True)
         return folder
 
-    def touch(self, path: str, modified_ms: int) -> None:
-        """Set a file's modification time."""
-        self._system.setTimes(self._path(path), modified_ms, -1)
-
-    def move(self, source: str, target: str) -> None:
-        """Give a file or folder a new name."""
-        if not self._system.rename(self._path(source), self._path(target)):
-            raise OSError(f"Could not move {source} to {target}.")
+    @contextmanager
+    def draft(self, folder: str) -> Iterator[str]:
+        """A new path in ``folder`` that readers pass over. What is written there goes away unless it is adopted."""
+        with ExitStack() as lifetime:
+            yield f"{self.make_temporary_folder(folder, '_draft', lifetime)}/rows"
+
+    def adopt(self, draft: str, target: str) -> bool:
+        """Show a draft to readers in one step. False means that the name was already taken."""
+        if self.exists(target):
+            return False
+        if not self._system.rename(self._path(draft), self._path(target)):
+            raise OSError(f"Could not move {draft} to {target}.")
+        return True
+
+    def date_in_order(self, paths: Sequence[str]) -> None:
+        """Give files rising modification times, all of them earlier than that of any file to come."""
+        first_ms = time.time_ns() // 1_000_000
+        for place, path in enumerate(paths):
+            self._system.setTimes(self._path(path), first_ms + place, -1)
+        time.sleep(max((first_ms + len(paths)) / 1000 - time.time(), 0))
 
     def read_json(self, path: str) -> Any:
         """The value in a small JSON file."""

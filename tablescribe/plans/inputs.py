@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tablescribe.models.recorded import RecordedModel
 from tablescribe.operators.messages import distinct_messages
 from tablescribe.session import scratch_dir
-from tablescribe.sources.logs import SEGMENT_ROWS, FileLog
-from tablescribe.sources.replay import Replay
+from tablescribe.sources.logs import FileLog, Repeats
 from tablescribe.sources.stores import EventStores
 from tablescribe.sources.tables import read_table
 from tablescribe.streaming.running import Pace, wait_for
 
+WAVE_ROWS_PER_CORE = 1_000_000
+
 
 def recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recognised recordings."""
@@ -80,17 +81,28 @@ def restored_stores(spark: SparkSession, data_dir: str) -> EventStores:
     return stores
 
 
-def replayed(deliveries: DataFrame, largest_segment: int = SEGMENT_ROWS) -> Replay:
-    """An archived log, laid out to be delivered again."""
-    return Replay(deliveries, scratch_dir(deliveries.sparkSession, "log"), largest_segment)
+def new_log(spark: SparkSession, segment_rows: int | None = None) -> FileLog:
+    """An empty log, to which an archive's deliveries can be added in offset order."""
+    return FileLog(scratch_dir(spark, "log"), Repeats.IN_ORDER, segment_rows)
+
+
+def in_halves(deliveries: DataFrame, segment_rows: int | None = None) -> Iterator[FileLog]:
+    """A new log with the earlier half of an archive's deliveries, and then the same log with all of them."""
+    log, offset = new_log(deliveries.sparkSession, segment_rows), F.col("msg_offset")
+    (middle,) = deliveries.agg(F.percentile_approx(offset, 0.5, 100)).first()
+    for half in (offset <= middle, offset > middle):
+        log.append(deliveries.where(half))
+        yield log
 
 
-def play_with_restart(replay: Replay, start_job: Callable[[FileLog], Iterable[StreamingQuery]]) -> None:
+def play_with_restart(
+    deliveries: DataFrame, start_job: Callable[[FileLog], Iterable[StreamingQuery]], segment_rows: int | None = None
+) -> None:
     """Run a streaming job over the first half of a log, then restart it from its progress for the rest."""
-    wait_for(start_job(replay.deliver(0.5)))
-    wait_for(start_job(replay.deliver()))
+    for log in in_halves(deliveries, segment_rows):
+        wait_for(start_job(log))
 
 
 def in_waves(spark: SparkSession) -> Pace:
-    """Catch up in batches of one segment per core, for jobs that keep state for every message of a batch."""
-    return Pace(refresh=None, batch_rows=SEGMENT_ROWS * spark.sparkContext.defaultParallelism)
+    """Catch up in bounded batches, for jobs that keep state for every message of a batch."""
+    return Pace(refresh=None, batch_rows=WAVE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)

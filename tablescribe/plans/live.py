@@ -10,7 +10,7 @@ from tablescribe.sources.tables import stream_table
 from tablescribe.streaming.alerts import HighRiskAlerts
 from tablescribe.streaming.overdue import OverdueMessages
 from tablescribe.streaming.panels import BoundedHistogram, FallbackRate, LivePanels
-from tablescribe.streaming.running import CATCH_UP, Pace
+from tablescribe.streaming.running import CATCH_UP
 from tablescribe.streaming.sessions import SessionFeed, Sittings
 
 _EventView = LivePanels | BoundedHistogram | FallbackRate | SessionFeed | Sittings | HighRiskAlerts
@@ -43,20 +43,19 @@ def live_sittings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert as soon as a party has been in high danger for three events running."""
-    return _follow(spark, data_dir, HighRiskAlerts, CATCH_UP)
+    return _follow(spark, data_dir, HighRiskAlerts, in_waves=False)
 
 
 def live_overdue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the raw stream with the stream of calls, and list what went unanswered for 30 seconds."""
     view = OverdueMessages(spark, scratch_dir(spark, "view"))
-    calls = stream_table(spark, data_dir, "model_responses")
-    replay = inputs.replayed(inputs.raw_log(spark, data_dir))
-    inputs.play_with_restart(replay, lambda log: [view.start(log, calls, CATCH_UP)])
+    calls = stream_table(spark, data_dir, "model_responses", spark.sparkContext.defaultParallelism)
+    inputs.play_with_restart(inputs.raw_log(spark, data_dir), lambda log: [view.start(log, calls, CATCH_UP)])
     return view.read()
 
 
-def _follow(spark: SparkSession, data_dir: str, kind: type[_EventView], pace: Pace | None = None) -> DataFrame:
+def _follow(spark: SparkSession, data_dir: str, kind: type[_EventView], in_waves: bool = True) -> DataFrame:
     view = kind(spark, scratch_dir(spark, "view"))
-    replay = inputs.replayed(inputs.enriched_log(spark, data_dir))
-    inputs.play_with_restart(replay, lambda log: [view.start(log, pace or inputs.in_waves(spark))])
+    pace, segment_rows = (inputs.in_waves(spark), inputs.WAVE_ROWS_PER_CORE) if in_waves else (CATCH_UP, None)
+    inputs.play_with_restart(inputs.enriched_log(spark, data_dir), lambda log: [view.start(log, pace)], segment_rows)
     return view.read()

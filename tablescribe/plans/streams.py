@@ -17,11 +17,10 @@ from tablescribe.operators.events import decode_enriched
 from tablescribe.operators.messages import decode_messages
 from tablescribe.plans import inputs
 from tablescribe.session import scratch_dir
-from tablescribe.sources.logs import SEGMENT_ROWS, FileLog, Log, Repeats, Start
-from tablescribe.streaming.enrichment import LIVE_PACE, Enrichment, published_events
-from tablescribe.streaming.feedback import DEFAULT_BATCH_ROWS
+from tablescribe.sources.logs import ArchivedLog, FileLog, Repeats, Source, Start
+from tablescribe.streaming.enrichment import Enrichment, published_events
 from tablescribe.streaming.intake import Intake
-from tablescribe.streaming.running import CATCH_UP, Pace, wait_for
+from tablescribe.streaming.running import CATCH_UP, LIVE_BATCH_ROWS, Pace, wait_for
 from tablescribe.streaming.stages import Stages
 from tablescribe.streaming.store_loader import start_store_loader
 from tablescribe.vocabulary import EVENT_FIELDS, UTTERANCE_ID
@@ -35,23 +34,23 @@ _SEGMENTS_PER_CAP = 4
 def read_raw_stream(spark: SparkSession, data_dir: str, since: datetime = SUBSCRIBED_AT) -> DataFrame:
     """Subscribe to the raw log at an instant, and list each utterance that arrives from then on."""
     intake = Intake(spark, scratch_dir(spark, "intake"))
-    wait_for([intake.start(_raw_backlog(spark, data_dir), CATCH_UP, since)])
+    wait_for([intake.start(ArchivedLog(data_dir), CATCH_UP, since)])
     return decode_messages(intake.read())
 
 
 def read_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the enriched log from its start and on from the saved position, and list each event."""
     intake = Intake(spark, scratch_dir(spark, "intake"))
-    replay = inputs.replayed(inputs.enriched_log(spark, data_dir))
-    inputs.play_with_restart(replay, lambda log: [intake.start(log, CATCH_UP)])
+    inputs.play_with_restart(inputs.enriched_log(spark, data_dir), lambda log: [intake.start(log, CATCH_UP)])
     return decode_enriched(intake.read()).select("msg_offset", *EVENT_FIELDS, "ts")
 
 
 def rate_limit(spark: SparkSession, data_dir: str, waves: int = 5) -> DataFrame:
     """Drain the raw backlog in capped batches, and show which batch first delivered each message."""
     deliveries = inputs.raw_log(spark, data_dir)
-    cap = max(LIVE_PACE.batch_rows, math.ceil(deliveries.count() / waves))
-    backlog = inputs.replayed(deliveries, min(cap // _SEGMENTS_PER_CAP, SEGMENT_ROWS)).deliver()
+    cap = max(LIVE_BATCH_ROWS, math.ceil(deliveries.count() / waves))
+    backlog = inputs.new_log(spark, min(cap // _SEGMENTS_PER_CAP, inputs.WAVE_ROWS_PER_CORE))
+    backlog.append(deliveries)
     intake = Intake(spark, scratch_dir(spark, "intake"))
     wait_for([intake.start(backlog, Pace(refresh=None, batch_rows=cap))])
     return intake.read().select("topic_partition", "msg_offset", "batch_no")
@@ -70,19 +69,19 @@ def enrich_new_messages(spark: SparkSession, data_dir: str, since: datetime = SU
 
 def resume_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the enrichment halfway and restart it, showing the context that each event was given."""
-    events = _enriched_with_restart(spark, data_dir, inputs.recorded_model(spark, data_dir), SEGMENT_ROWS)
+    events = _enriched_with_restart(spark, data_dir, inputs.recorded_model(spark, data_dir))
     return events.select("topic_partition", "msg_offset", "session_id", "status", "context_offsets")
 
 
-def stream_feedback_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feedback_enrichment(spark: SparkSession, data_dir: str, batch_rows: int = 500_000) -> DataFrame:
     """Run the stream with a model whose verdicts depend on the context carried across a restart."""
-    events = _enriched_with_restart(spark, data_dir, fresh_opening_model(), DEFAULT_BATCH_ROWS // _SEGMENTS_PER_CAP)
+    events = _enriched_with_restart(spark, data_dir, fresh_opening_model(), batch_rows)
     return events.select("topic_partition", "msg_offset", "session_id", "raw_text", "context_offsets")
 
 
 def stream_lookahead_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reach the events of :func:`stream_feedback_enrichment` in uncapped batches, with long sessions spread out."""
-    events = _enriched_with_restart(spark, data_dir, replace(fresh_opening_model(), lookahead=True), SEGMENT_ROWS)
+    events = _enriched_with_restart(spark, data_dir, replace(fresh_opening_model(), lookahead=True))
     return events.select("topic_partition", "msg_offset", "session_id", "raw_text", "context_offsets")
 
 
@@ -102,7 +101,7 @@ def raw_stream_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_dir(spark, "stages")
     stages = Stages(
         spark,
-        raw=_raw_backlog(spark, data_dir),
+        raw=ArchivedLog(data_dir),
         enrichment=Enrichment(inputs.recorded_model(spark, data_dir), clock=F.col("sent_at")),
         enriched=FileLog(f"{folder}/enriched", Repeats.NEVER),
         stores=inputs.empty_stores(spark),
@@ -113,30 +112,25 @@ def raw_stream_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.daily_risk()
 
 
-def _raw_backlog(spark: SparkSession, data_dir: str) -> Log:
-    return inputs.replayed(inputs.raw_log(spark, data_dir)).deliver()
-
-
 def _enriched(spark: SparkSession, data_dir: str, start: Start) -> DataFrame:
     sink, progress = FileLog(scratch_dir(spark, "enriched")), scratch_dir(spark, "progress")
     job = Enrichment(inputs.recorded_model(spark, data_dir))
-    wait_for(job.start(spark, _raw_backlog(spark, data_dir), sink, progress, start=start, pace=CATCH_UP))
+    wait_for(job.start(spark, ArchivedLog(data_dir), sink, progress, start=start, pace=CATCH_UP))
     return published_events(sink.read(spark))
 
 
-def _enriched_with_restart(spark: SparkSession, data_dir: str, model: Model, largest_segment: int) -> DataFrame:
+def _enriched_with_restart(spark: SparkSession, data_dir: str, model: Model, cap: int | None = None) -> DataFrame:
     sink, progress = FileLog(scratch_dir(spark, "enriched")), scratch_dir(spark, "progress")
 
-    def start_job(source: Log) -> list[StreamingQuery]:
-        return Enrichment(model).start(spark, source, sink, progress, start="earliest", pace=CATCH_UP)
+    def start_job(source: Source) -> list[StreamingQuery]:
+        return Enrichment(model).start(spark, source, sink, progress, start="earliest", pace=Pace(None, cap))
 
-    inputs.play_with_restart(inputs.replayed(inputs.raw_log(spark, data_dir), largest_segment), start_job)
+    inputs.play_with_restart(inputs.raw_log(spark, data_dir), start_job, cap and math.ceil(cap / _SEGMENTS_PER_CAP))
     return published_events(sink.read(spark))
 
 
 def _loaded(spark: SparkSession, data_dir: str, each_utterance_once: bool = False) -> DataFrame:
     stores, progress = inputs.empty_stores(spark), scratch_dir(spark, "progress")
     options = {"stores": stores, "progress": progress, "each_utterance_once": each_utterance_once, "pace": CATCH_UP}
-    replay = inputs.replayed(inputs.enriched_log(spark, data_dir))
-    inputs.play_with_restart(replay, partial(start_store_loader, spark, **options))
+    inputs.play_with_restart(inputs.enriched_log(spark, data_dir), partial(start_store_loader, spark, **options))
     return stores.read()

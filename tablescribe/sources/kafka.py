@@ -35,6 +35,9 @@ class KafkaLog(Log):
         options = self.reader_options(start, batch_rows)
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
+    def smallest_cap(self, spark: SparkSession) -> int:
+        return 1
+
     def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
         """Kafka keeps order only within one producer, so a long session leaves in one leg after another."""
         lanes = messages.withColumn("lane", F.coalesce("msg_key", F.xxhash64(*order).cast("string").cast("binary")))

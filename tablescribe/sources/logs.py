@@ -1,4 +1,4 @@
-"""Message logs, and folders of Parquet segments that serve as logs where there is no Kafka.
+"""Message logs, and folders of Parquet files that serve as logs where there is no Kafka.
 
 Every log delivers rows of :data:`tablescribe.schemas.ENVELOPE`, each partition in offset order, so
 no job knows which kind it is reading.
@@ -7,13 +7,11 @@ no job knows which kind it is reading.
 from __future__ import annotations
 
 import json
-import math
 import re
 import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
@@ -25,19 +23,16 @@ from pyspark.sql.types import StructType
 
 from tablescribe.files import ANY_FILE_AGE, Files
 from tablescribe.schemas import ENVELOPE
+from tablescribe.sources.tables import read_table, stream_table
 from tablescribe.sources.versioned import BatchId
 
 # Where a new subscriber begins: at the first message, after the last, or at an instant.
 Start = Literal["earliest", "latest"] | datetime
 
-SEGMENT_ROWS = 1_000_000
 MAX_PARTITIONS = 100_000
 
-# Range partitions come out uneven. With some to spare, each usually fits into one segment.
-_SPARE_TASKS = 1.2
-
-# Spark's readers pass over a folder whose name starts with an underscore.
-_HIDDEN = "_pending"
+_LAYOUT = "_layout.json"
+_LAST_OFFSET = "_last_offset.json"
 
 
 class Repeats(Enum):
@@ -48,8 +43,8 @@ class Repeats(Enum):
     ANYWHERE = "anywhere"
 
 
-class Log(ABC):
-    """A partitioned sequence of messages."""
+class Source(ABC):
+    """A partitioned sequence of messages to read."""
 
     repeats: Repeats
 
@@ -61,11 +56,19 @@ class Log(ABC):
     def stream(
         self, spark: SparkSession, progress: str, start: Start = "earliest", batch_rows: int | None = None
     ) -> DataFrame:
-        """Deliveries from ``start`` on, at most ``batch_rows`` in a micro-batch.
+        """Deliveries from ``start`` on, at most ``batch_rows`` in a micro-batch. A cap is either kept or refused.
 
         ``start`` counts only the first time: later, the subscriber's ``progress`` folder decides.
         """
 
+    @abstractmethod
+    def smallest_cap(self, spark: SparkSession) -> int | None:
+        """The least ``batch_rows`` that can be kept, or None if no cap can."""
+
+
+class Log(Source):
+    """A source that jobs can add messages to."""
+
     @abstractmethod
     def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
         """Append ``msg_key``, ``msg_value`` and ``headers``, keeping each key's messages in ``order``."""
@@ -75,17 +78,43 @@ class Log(ABC):
         """Append what a stream has made of one micro-batch of another log."""
 
 
+@dataclass(frozen=True)
+class ArchivedLog(Source):
+    """An archive's ``raw_messages``, read where they lie. They are in no order, so they come as one batch."""
+
+    data_dir: str
+
+    repeats = Repeats.IN_ORDER
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return _as_envelopes(read_table(spark, self.data_dir, "raw_messages"))
+
+    def stream(
+        self, spark: SparkSession, progress: str, start: Start = "earliest", batch_rows: int | None = None
+    ) -> DataFrame:
+        if batch_rows is not None:
+            raise ValueError("An archived log keeps no cap. Add it to a log with segments first.")
+        deliveries = _as_envelopes(stream_table(spark, self.data_dir, "raw_messages"))
+        return from_offsets(deliveries, _first_offsets(spark, self, progress, start))
+
+    def smallest_cap(self, spark: SparkSession) -> None:
+        return None
+
+
 @dataclass(frozen=True)
 class FileLog(Log):
-    """A folder of Parquet segments, filled either by batch jobs or by one stream.
+    """A folder that is filled either by batch jobs or by one stream, one writer at a time.
+
+    Each addition is a folder of Parquet files that appears in one step, so a writer that stops midway leaves nothing.
+    ``Repeats.IN_ORDER`` promises that new messages' offsets rise over the whole log, not only within a partition.
 
-    ``Repeats.IN_ORDER`` promises that new messages' offsets rise over the whole log, not only
-    within a partition. A batch cap counts whole segments, of up to ``segment_rows`` each.
+    A cap on batches counts files, so it needs ``segment_rows``: the log then holds files of at most that many rows,
+    in offset order. The first writer or capped reader settles this, and it is stored with the log for all others.
     """
 
     folder: str
     repeats: Repeats = Repeats.ANYWHERE
-    segment_rows: int = SEGMENT_ROWS
+    segment_rows: int | None = None
     partitions: int = 16
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -98,80 +127,66 @@ class FileLog(Log):
         Files(spark, self.folder).make_folder(self.folder)
         reader = spark.readStream.schema(ENVELOPE).options(**ANY_FILE_AGE)
         if batch_rows is not None:
-            if batch_rows < self.segment_rows:
-                raise ValueError(f"Segments of {self.segment_rows} rows exceed the cap of {batch_rows}.")
-            reader = reader.option("maxFilesPerTrigger", batch_rows // self.segment_rows)
+            segment_rows = self._settle(spark, self.segment_rows or batch_rows)
+            if segment_rows is None or segment_rows > batch_rows:
+                raise ValueError(f"Files of {segment_rows or 'any number of'} rows exceed the cap of {batch_rows}.")
+            reader = reader.option("maxFilesPerTrigger", batch_rows // segment_rows)
         deliveries = reader.parquet(self.folder, recursiveFileLookup=True)
-        return from_offsets(deliveries, self._first_offsets(spark, progress, start))
+        return from_offsets(deliveries, _first_offsets(spark, self, progress, start))
+
+    def smallest_cap(self, spark: SparkSession) -> int | None:
+        return self._settle(spark, self.segment_rows)
 
     def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
         spark = messages.sparkSession
-        (last_offset,) = self.read(spark).agg(F.max("msg_offset")).first()
+        files, first_offset = Files(spark, self.folder), self._last_offset(spark) + 1
         ordered = messages.repartitionByRange(*order).sortWithinPartitions(*order)
         envelopes = ordered.withColumns(
             {
                 "topic_partition": F.pmod(F.hash("msg_key"), self.partitions),
-                "msg_offset": F.monotonically_increasing_id() + (last_offset or 0) + 1,
+                "msg_offset": F.monotonically_increasing_id() + first_offset,
                 "sent_at": F.current_timestamp(),
             }
         )
-        self.deliver(spark, self._write_segments(envelopes))
-
-    def append(self, envelopes: DataFrame, batch: BatchId) -> None:
-        """Each message keeps its partition and offset. A batch appears all at once and only once.
-
-        Its segments are in no order, so a reader that depends on order must not cap its batches.
-        """
-        spark, target = envelopes.sparkSession, f"{self.folder}/{batch.query}-{batch.number}"
+        with files.draft(self.folder) as draft:
+            self._write(envelopes, draft)
+            files.create_json(f"{draft}/{_LAST_OFFSET}", _highest_offset(spark.read.parquet(draft)) or first_offset)
+            if not files.adopt(draft, f"{self.folder}/published-{first_offset:019d}"):
+                raise RuntimeError(f"Another job published to {self.folder} first. Nothing was added.")
+
+    def append(self, envelopes: DataFrame, batch: BatchId | None = None) -> None:
+        """Each message keeps its partition and offset. A ``batch`` that is there already is not added again."""
+        spark = envelopes.sparkSession
+        if self.smallest_cap(spark):
+            # The scan task breaks ties, so that very many copies of one message spread over tasks.
+            ranged = envelopes.withColumn("_scan", F.spark_partition_id()).repartitionByRange("msg_offset", "_scan")
+            envelopes = ranged.sortWithinPartitions("msg_offset")
         files = Files(spark, self.folder)
-        with ExitStack() as lifetime:
-            pending = files.make_temporary_folder(f"{self.folder}/{_HIDDEN}", "batch", lifetime) + "/rows"
-            # Even a batch that is there already has to be computed, or the stream's state would miss it.
-            self._write(envelopes, pending)
-            if not files.exists(target) and not spark.read.schema(ENVELOPE).parquet(pending).isEmpty():
-                files.move(pending, target)
-
-    def prepare(self, deliveries: DataFrame, count: int) -> list[str]:
-        """Lay ``count`` archived deliveries out as segments in offset order, still hidden from readers."""
-        tasks = max(1, math.ceil(_SPARE_TASKS * count / self.segment_rows))
-        # The scan task breaks ties, so that very many copies of one message spread over segments.
-        ranged = deliveries.withColumn("_scan", F.spark_partition_id())
-        ranged = ranged.repartitionByRange(tasks, "msg_offset", "_scan")
-        return self._write_segments(ranged.sortWithinPartitions("msg_offset"))
-
-    def deliver(self, spark: SparkSession, segments: Sequence[str]) -> None:
-        """Show prepared segments to readers, in order."""
-        files = Files(spark, self.folder)
-        for segment in segments:
-            # Streams take files by modification time, so no two may share a millisecond.
-            time.sleep(0.001)
-            now_ms = time.time_ns() // 1_000_000
-            files.touch(segment, now_ms)
-            files.move(segment, f"{self.folder}/{now_ms}-{uuid.uuid4().hex}.parquet")
-
-    def _write(self, envelopes: DataFrame, folder: str) -> None:
-        envelopes.to(StructType.fromDDL(ENVELOPE)).write.option("maxRecordsPerFile", self.segment_rows).parquet(folder)
-
-    def _write_segments(self, ordered: DataFrame) -> list[str]:
-        pending = f"{self.folder}/{_HIDDEN}/{uuid.uuid4().hex}"
-        self._write(ordered, pending)
-        names = Files(ordered.sparkSession, pending).names(pending)
-        return [f"{pending}/{name}" for name in sorted(names, key=_task_and_file_number)]
-
-    def _first_offsets(self, spark: SparkSession, progress: str, start: Start) -> dict[int, int]:
-        """Where each partition begins for a subscriber, which is settled the first time it asks."""
-        files, saved = Files(spark, progress), f"{progress}/start.json"
+        with files.draft(self.folder) as draft:
+            self._write(envelopes, draft)
+            files.adopt(draft, f"{self.folder}/{batch or uuid.uuid4().hex}")
+
+    def _write(self, ordered: DataFrame, folder: str) -> None:
+        files, segment_rows = Files(ordered.sparkSession, folder), self.smallest_cap(ordered.sparkSession)
+        _as_envelopes(ordered).write.option("maxRecordsPerFile", segment_rows or 0).parquet(folder)
+        if segment_rows:
+            # Spark's file streams know no order but that of modification times.
+            files.date_in_order([f"{folder}/{name}" for name in sorted(files.names(folder), key=_task_and_file_number)])
+
+    def _settle(self, spark: SparkSession, segment_rows: int | None) -> int | None:
+        """The log's segment size, which is ``segment_rows`` if the log is new."""
+        files, saved = Files(spark, self.folder), f"{self.folder}/{_LAYOUT}"
         if not files.exists(saved):
-            files.create_json(saved, [] if start == "earliest" else list(self._locate(spark, start).items()))
-        return dict(files.read_json(saved))
+            files.create_json(saved, {"segment_rows": None if files.last_name(self.folder) else segment_rows})
+        return files.read_json(saved)["segment_rows"]
 
-    def _locate(self, spark: SparkSession, start: Start) -> dict[int, int]:
-        first = F.max("msg_offset") + 1
-        if isinstance(start, datetime):
-            first = F.coalesce(F.min(F.when(F.col("sent_at") >= start, F.col("msg_offset"))), first)
-        elif start != "latest":
-            raise ValueError(f"{start!r} is no starting position.")
-        return per_partition(self.read(spark), first)
+    def _last_offset(self, spark: SparkSession) -> int:
+        """What the latest publication noted. Only a log that was filled in another way has to be read."""
+        files = Files(spark, self.folder)
+        if (latest := files.last_name(self.folder)) is None:
+            return 0
+        noted = f"{self.folder}/{latest}/{_LAST_OFFSET}"
+        return files.read_json(noted) if files.exists(noted) else _highest_offset(self.read(spark))
 
 
 def per_partition(deliveries: DataFrame, aggregate: Column) -> dict[int, Any]:
@@ -191,6 +206,31 @@ def from_offsets(deliveries: DataFrame, first_offsets: Mapping[int, int]) -> Dat
     return deliveries.where(F.coalesce(F.col("msg_offset") >= first, F.lit(True)))
 
 
+def _first_offsets(spark: SparkSession, source: Source, progress: str, start: Start) -> dict[int, int]:
+    """Where each partition begins for a subscriber, which is settled the first time it asks."""
+    files, saved = Files(spark, progress), f"{progress}/start.json"
+    if not files.exists(saved):
+        files.create_json(saved, [] if start == "earliest" else list(_locate(source.read(spark), start).items()))
+    return dict(files.read_json(saved))
+
+
+def _locate(deliveries: DataFrame, start: Start) -> dict[int, int]:
+    first = F.max("msg_offset") + 1
+    if isinstance(start, datetime):
+        first = F.coalesce(F.min(F.when(F.col("sent_at") >= start, F.col("msg_offset"))), first)
+    elif start != "latest":
+        raise ValueError(f"{start!r} is no starting position.")
+    return per_partition(deliveries, first)
+
+
+def _as_envelopes(rows: DataFrame) -> DataFrame:
+    return rows.to(StructType.fromDDL(ENVELOPE))
+
+
+def _highest_offset(deliveries: DataFrame) -> int:
+    return deliveries.agg(F.max("msg_offset")).first()[0] or 0
+
+
 def _task_and_file_number(name: str) -> tuple[int, int]:
     task, number = re.match(r"part-(\d+)-.*[-.]c(\d+)\.", name).groups()
     return int(task), int(number)

@@ -13,8 +13,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table as a stream of the files it has and gains, a file per core at a time, in no particular order."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", spark.sparkContext.defaultParallelism)
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_at_once: int | None = None) -> DataFrame:
+    """Read one table as a stream of the files it has and gains, in no particular order."""
+    limit = {"maxFilesPerTrigger": files_at_once} if files_at_once else {}
     # A stream takes a pattern or a folder but no plain file, and the table may be either.
-    return reader.options(**ANY_FILE_AGE).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return spark.readStream.schema(TABLES[name]).options(**ANY_FILE_AGE, **limit).parquet(f"{data_dir}/{{{name}}}.parquet")

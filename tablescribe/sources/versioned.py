@@ -26,6 +26,9 @@ class BatchId(NamedTuple):
     query: str
     number: int
 
+    def __str__(self) -> str:
+        return f"{self.query}-{self.number}"
+
 
 class ConcurrentRewriteError(RuntimeError):
     """Another job replaced the same rows first. Nothing was changed, so the job can be run again."""

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablescribe.operators.events import decode_enriched
 from tablescribe.operators.ordered import Slices
 from tablescribe.session import cached
-from tablescribe.sources.logs import Log
+from tablescribe.sources.logs import Source
 from tablescribe.streaming.repeats import NewBatch, for_each_new_batch
 from tablescribe.streaming.running import STEADY_PACE, Pace
 from tablescribe.streaming.tables import FoldedTable, Tails
@@ -38,7 +38,7 @@ class HighRiskAlerts:
         self._alerts = FoldedTable(spark, f"{location}/rows", _ALERT, fold=lambda alerts: alerts)
         self._tails = Tails(spark, f"{self._progress}/runs", _RATED, _KEYS, self.run_length, forget_after)
 
-    def start(self, source: Log, pace: Pace = STEADY_PACE) -> StreamingQuery:
+    def start(self, source: Source, pace: Pace = STEADY_PACE) -> StreamingQuery:
         """Write each alert once, in the batch that raises it. Open runs survive a restart."""
         deliveries = source.stream(self._spark, self._progress, "earliest", pace.batch_rows)
         writer = for_each_new_batch(deliveries, source.repeats, self._progress, self._watch)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablescribe.files import Files
-from tablescribe.functions.instants import SECOND
 from tablescribe.models.base import Model
 from tablescribe.models.recorded import record_calls
 from tablescribe.operators.context import ContextKind, seen_context
@@ -19,17 +18,14 @@ from tablescribe.operators.enrichment import ask_with_feedback, entering_context
 from tablescribe.operators.events import decode_enriched, encode_events
 from tablescribe.operators.messages import SESSION, decode_messages, distinct_messages, sessions_of
 from tablescribe.session import cached, short_lived_tables, staged
-from tablescribe.sources.logs import Log, Start
+from tablescribe.sources.logs import Log, Source, Start
 from tablescribe.sources.versioned import BatchId
-from tablescribe.streaming.feedback import DEFAULT_BATCH_ROWS, ask_in_turn
+from tablescribe.streaming.feedback import ask_in_turn
 from tablescribe.streaming.repeats import NewBatch, for_each_new_batch
-from tablescribe.streaming.running import Pace, for_each_batch, start_quarantine
+from tablescribe.streaming.running import Pace, for_each_batch, live_pace, start_quarantine
 from tablescribe.streaming.tables import Tails
 from tablescribe.vocabulary import CONTEXT_SIZE, MESSAGE_ID
 
-# During play, small batches without a pause bring events out in quick waves and spare the model.
-LIVE_PACE = Pace(refresh=0 * SECOND, batch_rows=10)
-
 _UTTERANCE = "topic_partition int, session_id string, msg_offset bigint, t string, text string"
 
 # Where each event came from, whether it is a fallback, and what context it had.
@@ -63,12 +59,12 @@ class Enrichment:
     def start(
         self,
         spark: SparkSession,
-        source: Log,
+        source: Source,
         sink: Log,
         progress: str,
         *,
         start: Start = "latest",
-        pace: Pace = LIVE_PACE,
+        pace: Pace | None = None,
         quarantine: str | None = None,
     ) -> list[StreamingQuery]:
         """Start the job, with malformed messages going to ``quarantine`` or else the progress folder.
@@ -76,10 +72,11 @@ class Enrichment:
         A first run begins at ``start``, by default after the backlog of earlier games. A later one
         continues from ``progress`` with every session's context.
         """
+        pace = pace or live_pace(spark, source)
         in_turn = takes_turns(self.model, self.context) and not self.model.lookahead
         _require_same_way(spark, progress, "in turn" if in_turn else "in parallel")
         if in_turn:
-            deliveries = source.stream(spark, progress, start, pace.batch_rows or DEFAULT_BATCH_ROWS)
+            deliveries = source.stream(spark, progress, start, pace.batch_rows)
             answered = ask_in_turn(decode_messages(deliveries), self.model, self.forget_after)
             writer = for_each_batch(answered, partial(self._share_out, sink))
         else:

@@ -21,9 +21,6 @@ from tablescribe.operators.messages import SESSION
 from tablescribe.schemas import extended
 from tablescribe.vocabulary import CONTEXT_SIZE
 
-# These batches always have a cap, as it bounds what one session can bring to one task.
-DEFAULT_BATCH_ROWS = 500_000
-
 _STATE = "last_offset bigint, offsets array<bigint>, clocks array<string>, texts array<string>"
 
 

@@ -21,7 +21,7 @@ class Intake:
         self._progress = f"{location}/progress"
         self._table = VersionedTable(spark, f"{location}/rows", f"{ENVELOPE}, batch_no bigint")
 
-    def start(self, source: Log, pace: Pace = STEADY_PACE, start: Start = "earliest") -> StreamingQuery:
+    def start(self, source: Source, pace: Pace = STEADY_PACE, start: Start = "earliest") -> StreamingQuery:
         """Take deliveries at the given pace. Each batch is committed before the next begins."""
         deliveries = source.stream(self._spark, self._progress, start, pace.batch_rows)
         return pace.start(self._spark, for_each_batch(deliveries, self._record), f"{self._progress}/intake")

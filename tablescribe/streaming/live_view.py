@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablescribe.operators.events import decode_enriched
-from tablescribe.sources.logs import Log, Repeats
+from tablescribe.sources.logs import Repeats, Source
 from tablescribe.sources.versioned import BatchId
 from tablescribe.streaming.repeats import first_deliveries
 from tablescribe.streaming.running import Pace, for_each_batch
@@ -41,7 +41,7 @@ class LiveView(ABC):
         values = [name for name in changes.columns if name not in self.key]
         return changes.groupBy(*self.key).agg(*(F.max_by(name, "batch_no").alias(name) for name in values))
 
-    def _maintain(self, changes: DataFrame, source: Log, pace: Pace) -> StreamingQuery:
+    def _maintain(self, changes: DataFrame, source: Source, pace: Pace) -> StreamingQuery:
         writer = for_each_batch(changes, self._record).outputMode("update")
         large_state = self.remembers_every_message or source.repeats is Repeats.ANYWHERE
         return pace.start(self._spark, writer, f"{self._progress}/changes", large_state=large_state)
@@ -49,10 +49,10 @@ class LiveView(ABC):
     def _record(self, changes: DataFrame, batch: BatchId) -> None:
         self._table.append(changes, batch)
 
-    def _deliveries(self, source: Log, pace: Pace) -> DataFrame:
+    def _deliveries(self, source: Source, pace: Pace) -> DataFrame:
         return source.stream(self._spark, self._progress, "earliest", pace.batch_rows)
 
-    def _events(self, source: Log, pace: Pace, *fields: str) -> DataFrame:
+    def _events(self, source: Source, pace: Pace, *fields: str) -> DataFrame:
         """Each event of the enriched log once, with ``ts`` and the given fields."""
         events = decode_enriched(self._deliveries(source, pace), fields)
         return first_deliveries(events.select("topic_partition", "msg_offset", "ts", *fields), source.repeats)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablescribe.functions.annotation import HTTP_OK
 from tablescribe.functions.instants import SECOND, interval, micros
 from tablescribe.operators.messages import decode_messages
-from tablescribe.sources.logs import Log
+from tablescribe.sources.logs import Source
 from tablescribe.streaming.live_view import LiveView
 from tablescribe.streaming.running import STEADY_PACE, Pace
 from tablescribe.vocabulary import MESSAGE_ID
@@ -35,7 +35,7 @@ class OverdueMessages(LiveView):
     deadline = 30 * SECOND
 
     def start(
-        self, source: Log, calls: DataFrame, pace: Pace = STEADY_PACE, patience: timedelta | None = None
+        self, source: Source, calls: DataFrame, pace: Pace = STEADY_PACE, patience: timedelta | None = None
     ) -> StreamingQuery:
         """Match the raw log with a stream of model responses, whichever arrives first.
 

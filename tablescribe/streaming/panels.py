@@ -12,7 +12,7 @@ from tablescribe.functions.annotation import is_fallback
 from tablescribe.functions.instants import HOUR, MINUTE, interval
 from tablescribe.operators.dashboard import count_panels, risk_histogram, stack_panels
 from tablescribe.operators.events import decode_enriched
-from tablescribe.sources.logs import Log
+from tablescribe.sources.logs import Source
 from tablescribe.streaming.live_view import LiveView
 from tablescribe.streaming.running import STEADY_PACE, Pace
 from tablescribe.vocabulary import MESSAGE_ID
@@ -27,7 +27,7 @@ class LivePanels(LiveView):
     schema = "bucket timestamp, party_risk string, events bigint"
     key = ("bucket", "party_risk")
 
-    def start(self, source: Log, pace: Pace = STEADY_PACE, width: timedelta = HOUR) -> StreamingQuery:
+    def start(self, source: Source, pace: Pace = STEADY_PACE, width: timedelta = HOUR) -> StreamingQuery:
         """Keep the panels current, in buckets of ``width``."""
         return self._maintain(risk_histogram(self._events(source, pace, "party_risk"), width), source, pace)
 
@@ -45,7 +45,7 @@ class BoundedHistogram(LiveView):
     key = ("bucket", "party_risk")
 
     def start(
-        self, source: Log, pace: Pace = STEADY_PACE, width: timedelta = 5 * MINUTE, patience: timedelta = 10 * MINUTE
+        self, source: Source, pace: Pace = STEADY_PACE, width: timedelta = 5 * MINUTE, patience: timedelta = 10 * MINUTE
     ) -> StreamingQuery:
         """Count every event that is less than ``patience`` older than the newest before it."""
         bars = (
@@ -69,7 +69,7 @@ class FallbackRate(LiveView):
     key = ("window_start",)
 
     def start(
-        self, source: Log, pace: Pace = STEADY_PACE, length: timedelta = 15 * MINUTE, slide: timedelta = 5 * MINUTE
+        self, source: Source, pace: Pace = STEADY_PACE, length: timedelta = 15 * MINUTE, slide: timedelta = 5 * MINUTE
     ) -> StreamingQuery:
         """Count in windows of ``length`` that start every ``slide``. Every event counts, however late."""
         events = self._events(source, pace, "dm_hint").withColumn("failed", is_fallback(F.col("dm_hint")))

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tablescribe.functions.instants import SECOND, interval
 from tablescribe.operators.messages import rejected
 from tablescribe.session import overridden
+from tablescribe.sources.logs import Source
 from tablescribe.sources.versioned import BatchId
 
 WriteBatch = Callable[[DataFrame, BatchId], None]
@@ -62,6 +63,16 @@ class Pace:
 
 STEADY_PACE = Pace()
 CATCH_UP = Pace(refresh=None)
+LIVE_BATCH_ROWS = 10
+
+
+def live_pace(spark: SparkSession, source: Source) -> Pace:
+    """Batches of ``LIVE_BATCH_ROWS`` without a pause, which bring events out in quick waves and spare the model.
+
+    A folder that cannot keep that cap is read in the smallest batches it allows: by file, or else as it is added to.
+    """
+    smallest = source.smallest_cap(spark)
+    return Pace(refresh=0 * SECOND, batch_rows=smallest and max(smallest, LIVE_BATCH_ROWS))
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:

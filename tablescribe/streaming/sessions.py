@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablescribe.functions.instants import MINUTE, bucket_start, micros
 from tablescribe.operators.events import decode_enriched
 from tablescribe.operators.relational import top_rows
-from tablescribe.sources.logs import Log
+from tablescribe.sources.logs import Source
 from tablescribe.sources.versioned import BatchId
 from tablescribe.streaming.live_view import LiveView
 from tablescribe.streaming.running import STEADY_PACE, Pace
@@ -30,7 +30,7 @@ class SessionFeed(LiveView):
     key = ("session_id",)
     length = 5
 
-    def start(self, source: Log, pace: Pace = STEADY_PACE) -> StreamingQuery:
+    def start(self, source: Source, pace: Pace = STEADY_PACE) -> StreamingQuery:
         """Keep the feed current."""
         events = decode_enriched(self._deliveries(source, pace), ["session_id", *FEED_FIELDS])
         return self._maintain(events, source, pace)
@@ -60,7 +60,7 @@ class Sittings(LiveView):
     key = ("session_id", "slot")
     longest_pause = 30 * MINUTE
 
-    def start(self, source: Log, pace: Pace = STEADY_PACE) -> StreamingQuery:
+    def start(self, source: Source, pace: Pace = STEADY_PACE) -> StreamingQuery:
         """Keep the sittings current."""
         events = self._events(source, pace, "session_id", "party_risk")
         slots = events.groupBy("session_id", bucket_start(F.col("ts"), self.longest_pause).alias("slot")).agg(

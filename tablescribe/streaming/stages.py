@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablescribe.sources.logs import Log, Start
+from tablescribe.sources.logs import Log, Source, Start
 from tablescribe.sources.stores import EventStores
-from tablescribe.streaming.enrichment import LIVE_PACE, Enrichment
-from tablescribe.streaming.running import Pace, wait_for
+from tablescribe.streaming.enrichment import Enrichment
+from tablescribe.streaming.running import Pace, live_pace, wait_for
 from tablescribe.streaming.store_loader import start_store_loader
 from tablescribe.vocabulary import DEFAULT_STORE
 
@@ -21,7 +21,7 @@ class Stages:
     """The stages share nothing but the log between them, so each can be stopped and restarted alone."""
 
     spark: SparkSession
-    raw: Log
+    raw: Source
     enrichment: Enrichment
     enriched: Log
     stores: EventStores
@@ -29,8 +29,9 @@ class Stages:
     store_name: str = DEFAULT_STORE
     start_at: Start = "latest"
 
-    def start(self, pace: Pace = LIVE_PACE) -> list[StreamingQuery]:
-        """Start all stages side by side."""
+    def start(self, pace: Pace | None = None) -> list[StreamingQuery]:
+        """Start all stages side by side, by default at the pace of live play."""
+        pace = pace or live_pace(self.spark, self.raw)
         return [*self.start_enrichment(pace), *self.start_loader(pace)]
 
     def catch_up(self, batch_rows: int | None = None) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablescribe.operators.events import as_documents, decode_enriched, utterance_digest
-from tablescribe.sources.logs import Log, Repeats
+from tablescribe.sources.logs import Repeats, Source
 from tablescribe.sources.stores import EventStores
 from tablescribe.sources.versioned import BatchId
 from tablescribe.streaming.repeats import NewBatch, for_each_new_batch
@@ -20,7 +20,7 @@ _ECHOED_ROWS = 100
 
 def start_store_loader(
     spark: SparkSession,
-    source: Log,
+    source: Source,
     stores: EventStores,
     progress: str,
     *,

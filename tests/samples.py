@@ -92,7 +92,7 @@ def said(offset: int, text: str, session_id: str | None = "a", partition: int =
 
 def send(spark: SparkSession, log: FileLog, deliveries: list[Row]) -> None:
     """Add deliveries to a log with the offsets that they have."""
-    log.deliver(spark, log.prepare(table(spark, ENVELOPE, deliveries), len(deliveries)))
+    log.append(table(spark, ENVELOPE, deliveries))
 
 
 def body(reply: Any, **more: Any) -> str:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import timedelta
+from random import Random
 
 import pytest
 
 from tablescribe.plans import live, sql
-from tablescribe.schemas import TABLES
+from tablescribe.schemas import ENVELOPE, TABLES
 from tablescribe.sources.logs import FileLog
 from tablescribe.sources.stores import EventStores
 from tablescribe.sources.versioned import BatchId
@@ -16,7 +17,7 @@ from tablescribe.streaming import tables
 from tablescribe.streaming.alerts import HighRiskAlerts
 from tablescribe.streaming.overdue import OverdueMessages
 from tablescribe.streaming.panels import BoundedHistogram, LivePanels
-from tablescribe.streaming.running import CATCH_UP, wait_for
+from tablescribe.streaming.running import CATCH_UP, Pace, wait_for
 from tablescribe.streaming.sessions import SessionFeed, Sittings
 from tablescribe.streaming.store_loader import start_store_loader
 from tests.samples import at, delivery, said, send
@@ -142,3 +143,13 @@ def test_the_loader_resumes_without_loss_or_doubles(spark, log, tmp_path, capfd,
     wait_for(start_store_loader(spark, log, stores, progress, **options))
     assert [offset for _, offset in rows_of(stores.read(), "doc_id", "msg_offset")] == stored
     assert "salto" in capfd.readouterr().out
+
+
+def test_capped_readers_miss_nothing_of_a_batch_that_was_written_in_no_order(spark, tmp_path):
+    log, stores = FileLog(f"{tmp_path}/log", segment_rows=50), EventStores(spark, f"{tmp_path}/stores")
+    events = [delivery(n, {"party_risk": "high" if n % 7 else "low"}) for n in Random(0).sample(range(200), 200)]
+    log.append(table(spark, ENVELOPE, events).repartition(4), BatchId("enrichment", 0))
+    alerts, capped = HighRiskAlerts(spark, f"{tmp_path}/view"), Pace(None, 50)
+    wait_for([*start_store_loader(spark, log, stores, f"{tmp_path}/progress", pace=capped), alerts.start(log, capped)])
+    assert rows_of(stores.read(), "msg_offset") == [(n,) for n in range(200)]
+    assert rows_of(alerts.read(), "first_offset", "msg_offset") == [(n, n + 2) for n in range(1, 200, 7)]

@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections import Counter
 from itertools import groupby
 from operator import itemgetter
+from unittest.mock import Mock
 
 import pytest
 
+from tablescribe.files import Files
 from tablescribe.plans import streams
 from tablescribe.schemas import ENVELOPE
 from tablescribe.sources.logs import FileLog, Repeats
+from tablescribe.streaming.intake import Intake
 from tablescribe.streaming.repeats import first_deliveries
-from tablescribe.streaming.running import CATCH_UP, wait_for
+from tablescribe.streaming.running import CATCH_UP, Pace, wait_for
 from tests.samples import at, delivery, odd_tables, send
 from tests.support import rows_of, table
 
@@ -23,11 +26,14 @@ def _received(spark, log, folder, start="earliest"):
     return rows_of(spark.read.schema(ENVELOPE).parquet(f"{folder}/received"), "topic_partition", "msg_offset")
 
 
+def _numbered(spark, numbers):
+    return table(spark, "n int, msg_key binary, msg_value binary", [(n, bytes([n % 3]), bytes([n])) for n in numbers])
+
+
 def test_each_key_stays_in_one_partition_and_in_order_over_several_publications(spark, tmp_path):
     log = FileLog(str(tmp_path), segment_rows=7)
     for first in (0, 30):
-        rows = [(n, bytes([n % 3]), bytes([n])) for n in reversed(range(first, first + 30))]
-        log.publish(table(spark, "n int, msg_key binary, msg_value binary", rows), order=["n"])
+        log.publish(_numbered(spark, reversed(range(first, first + 30))), order=["n"])
     assert [value[0] for _, value in rows_of(log.read(spark), "msg_offset", "msg_value")] == list(range(60))
     assert log.read(spark).select("msg_key", "topic_partition").distinct().count() == 3
 
@@ -61,6 +67,34 @@ def test_a_cap_that_the_segments_cannot_keep_is_refused(spark, tmp_path):
         FileLog(f"{tmp_path}/log", segment_rows=100).stream(spark, f"{tmp_path}/progress", batch_rows=10)
 
 
+@pytest.mark.parametrize("written_with", [None, 50])
+def test_a_cap_is_refused_on_larger_files_whatever_the_reader_declares(spark, tmp_path, written_with):
+    send(spark, FileLog(f"{tmp_path}/log", segment_rows=written_with), [delivery(n, {}) for n in range(60)])
+    with pytest.raises(ValueError, match="exceed the cap"):
+        FileLog(f"{tmp_path}/log", segment_rows=10).stream(spark, f"{tmp_path}/progress", batch_rows=10)
+
+
+def test_a_capped_subscriber_binds_the_writers_that_come_after_it(spark, tmp_path):
+    log, intake = FileLog(f"{tmp_path}/log"), Intake(spark, f"{tmp_path}/intake")
+    wait_for([intake.start(log, Pace(None, 10))])
+    log.publish(_numbered(spark, range(25)), order=["n"])
+    wait_for([intake.start(log, Pace(None, 10))])
+    assert [batch for _, batch in rows_of(intake.read(), "msg_value", "batch_no")] == [0] * 10 + [1] * 10 + [2] * 5
+
+
+def test_a_publication_that_stops_midway_leaves_nothing_and_none_reads_the_log(spark, tmp_path, monkeypatch):
+    log = FileLog(str(tmp_path))
+    with monkeypatch.context() as without:
+        without.setattr(FileLog, "read", None)
+        without.setattr(Files, "date_in_order", None)
+        log.publish(_numbered(spark, range(20)), order=["n"])
+        with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+            stopping.setattr(Files, "adopt", Mock(side_effect=InterruptedError))
+            log.publish(_numbered(spark, range(20, 40)), order=["n"])
+        log.publish(_numbered(spark, range(20, 40)), order=["n"])
+    assert [value[0] for _, value in rows_of(log.read(spark), "msg_offset", "msg_value")] == list(range(40))
+
+
 def test_a_cap_only_delays_messages(spark, odd_archive):
     deliveries = odd_tables()["raw_messages"]
     rows = rows_of(streams.rate_limit(spark, odd_archive))
