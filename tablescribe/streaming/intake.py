@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablescribe.schemas import ENVELOPE
 from tablescribe.sources.logs import Log, Start
-from tablescribe.sources.versioned import BatchId, VersionedTable
+from tablescribe.sources.versioned import BatchId
 from tablescribe.streaming.running import STEADY_PACE, Pace, for_each_batch
+from tablescribe.streaming.tables import FoldedTable
 from tablescribe.vocabulary import MESSAGE_ID
 
 
@@ -19,18 +20,15 @@ class Intake:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._progress = f"{location}/progress"
-        self._table = VersionedTable(spark, f"{location}/rows", f"{ENVELOPE}, batch_no bigint")
+        self._table = FoldedTable(spark, f"{location}/rows", ENVELOPE, fold=lambda deliveries: deliveries)
 
     def start(self, source: Source, pace: Pace = STEADY_PACE, start: Start = "earliest") -> StreamingQuery:
         """Take deliveries at the given pace. Each batch is committed before the next begins."""
         deliveries = source.stream(self._spark, self._progress, start, pace.batch_rows)
-        return pace.start(self._spark, for_each_batch(deliveries, self._record), f"{self._progress}/intake")
+        return pace.start(self._spark, for_each_batch(deliveries, self._table.append), f"{self._progress}/intake")
 
     def read(self) -> DataFrame:
         """Each message once, with the ``batch_no`` that first delivered it."""
-        deliveries = self._table.read()
+        deliveries = self._table.changes()
         content = (F.first(name).alias(name) for name in deliveries.columns if name not in (*MESSAGE_ID, "batch_no"))
         return deliveries.groupBy(*MESSAGE_ID).agg(*content, F.min("batch_no").alias("batch_no"))
-
-    def _record(self, deliveries: DataFrame, batch: BatchId) -> None:
-        self._table.write(deliveries.withColumn("batch_no", F.lit(batch.number)), batch=batch)

@@ -98,6 +98,12 @@ def for_each_batch(rows: DataFrame, write: WriteBatch) -> DataStreamWriter:
     return rows.writeStream.foreachBatch(write_batch)
 
 
+def print_lines(lines: DataFrame) -> None:
+    """Print all of a one-column table, holding one partition at a time."""
+    for (line,) in lines.toLocalIterator():
+        print(line)
+
+
 def start_quarantine(deliveries: DataFrame, progress: str, pace: Pace, folder: str | None = None) -> StreamingQuery:
     """Set every malformed delivery aside as Parquet, with its bytes and what is wrong with it.
 

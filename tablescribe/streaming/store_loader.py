@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablescribe.functions.text import encode_json
 from tablescribe.operators.events import as_documents, decode_enriched, utterance_digest
 from tablescribe.sources.logs import Repeats, Source
 from tablescribe.sources.stores import EventStores
-from tablescribe.sources.versioned import BatchId
+from tablescribe.sources.versioned import BatchId, ConcurrentRewriteError
 from tablescribe.streaming.repeats import NewBatch, for_each_new_batch
-from tablescribe.streaming.running import STEADY_PACE, Pace, for_each_batch, start_quarantine
+from tablescribe.streaming.running import STEADY_PACE, Pace, for_each_batch, print_lines, start_quarantine
 from tablescribe.vocabulary import DEFAULT_STORE, EVENT_FIELDS, MESSAGE_ID
 
-# The console shows no more of a batch than a reader can follow.
-_ECHOED_ROWS = 100
+BATCHES_BETWEEN_COMPACTIONS = 20
+
+# Folders grow to this size by compaction and are then left alone, which bounds what one compaction rewrites.
+_COMPACTED_BYTES = 2**26
 
 
 def start_store_loader(
@@ -33,14 +38,19 @@ def start_store_loader(
     """Append the log's events to a store, from the first offset or from the saved position.
 
     With ``each_utterance_once`` only an utterance's first event is stored, however much later a
-    retry or a replay publishes it again. ``echo`` prints what is stored. Malformed messages go to
-    ``quarantine``, by default ``rejected`` in the progress folder.
+    retry or a replay publishes it again. ``echo`` prints every stored event as a line of JSON.
+    Malformed messages go to ``quarantine``, by default ``rejected`` in the progress folder. The
+    loader gathers its own small appends as it goes, so the store needs no upkeep beside it.
     """
 
     def store(events: DataFrame, batch: BatchId) -> None:
         stored = stores.append(as_documents(events, store_name), batch)
         if echo:
-            stored.read().select("ts", *EVENT_FIELDS).show(_ECHOED_ROWS, truncate=False, vertical=True)
+            print_lines(stored.read().orderBy("doc_id").select(encode_json("ts", *EVENT_FIELDS)))
+        if (batch.number + 1) % BATCHES_BETWEEN_COMPACTIONS == 0:
+            # If another job is rewriting the same days, they are gathered next time.
+            with suppress(ConcurrentRewriteError):
+                stores.compact(store_name, _COMPACTED_BYTES)
 
     def store_messages(batch: NewBatch) -> None:
         store(decode_enriched(batch.deliveries).dropDuplicates(list(MESSAGE_ID)), batch.id)

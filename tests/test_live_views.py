@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from datetime import timedelta
 from random import Random
@@ -13,7 +14,7 @@ from tablescribe.schemas import ENVELOPE, TABLES
 from tablescribe.sources.logs import FileLog
 from tablescribe.sources.stores import EventStores
 from tablescribe.sources.versioned import BatchId
-from tablescribe.streaming import tables
+from tablescribe.streaming import store_loader, tables
 from tablescribe.streaming.alerts import HighRiskAlerts
 from tablescribe.streaming.overdue import OverdueMessages
 from tablescribe.streaming.panels import BoundedHistogram, LivePanels
@@ -153,3 +154,13 @@ def test_capped_readers_miss_nothing_of_a_batch_that_was_written_in_no_order(spa
     wait_for([*start_store_loader(spark, log, stores, f"{tmp_path}/progress", pace=capped), alerts.start(log, capped)])
     assert rows_of(stores.read(), "msg_offset") == [(n,) for n in range(200)]
     assert rows_of(alerts.read(), "first_offset", "msg_offset") == [(n, n + 2) for n in range(1, 200, 7)]
+
+
+def test_the_loader_echoes_every_event_and_keeps_its_folders_few(spark, tmp_path, capfd, monkeypatch):
+    monkeypatch.setattr(store_loader, "BATCHES_BETWEEN_COMPACTIONS", 3)
+    log, stores = FileLog(f"{tmp_path}/log", segment_rows=250), EventStores(spark, f"{tmp_path}/stores")
+    send(spark, log, [delivery(n, {"roll": n}) for n in range(1750)])
+    wait_for(start_store_loader(spark, log, stores, f"{tmp_path}/progress", echo=True, pace=Pace(None, 250)))
+    assert [json.loads(line)["roll"] for line in capfd.readouterr().out.splitlines()] == list(range(1750))
+    assert rows_of(stores.read(), "roll") == [(n,) for n in range(1750)]
+    assert len(stores.snapshot().folders) == 2
