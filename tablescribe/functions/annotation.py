@@ -11,7 +11,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablescribe.functions.strict_json import as_integer, as_string, has_key, is_falsy, member, whole_number
+from tablescribe.functions.strict_json import (
+    as_integer,
+    as_string,
+    has_key,
+    is_falsy,
+    leading_object,
+    member,
+    whole_number,
+)
 from tablescribe.functions.text import strip
 from tablescribe.vocabulary import ANNOTATION_DEFAULTS, FALLBACK_ACTION_LENGTH, FALLBACK_HINT
 
@@ -26,8 +34,8 @@ FLAG_FIELD = {"is_game_event": "variant"}
 
 def reply_text(response: str, body: str) -> Column:
     """The stripped text of the first content block of the ``response`` parsed from ``body``, else null."""
-    # Content that mixes blocks with other values fits no array type, so it is read a second time.
-    mixed = f"try_variant_get({member(body, 'content')}, '$[0].text')"
+    # A later element may fit no block, or repeat a key. The first is then read on its own.
+    mixed = member(leading_object(body, "content"), "text")
     return strip(F.expr(as_string(f"if({response}.fault IS NULL, get({response}.content, 0).text, {mixed})")))
 
 

@@ -58,6 +58,12 @@ def member(text: str, key: str) -> str:
     return f"{first_object(text, {key: 'variant'})}.{key}"
 
 
+def leading_object(text: str, key: str) -> str:
+    """The JSON of the first element of the list at ``key`` in a sound JSON object, null unless that is an object."""
+    whole, elements = (f"{first_object(text, {key: kind})}.{key}" for kind in ("string", "array<string>"))
+    return rf"CASE WHEN {whole} RLIKE r'^\[\s*\{{' THEN get({elements}, 0) END"
+
+
 def has_key(text: str, key: str) -> str:
     """Whether a JSON object names the key at its top level, even with a null value."""
     return f"array_contains(json_object_keys({text}), '{key}')"
@@ -100,10 +106,16 @@ def _record_type(fields: Mapping[str, str]) -> str:
 
 
 def _unescaped(record: str, text: str, fields: Mapping[str, str]) -> str:
-    """Spark escapes emoji when it prints a list into a string field; by way of a variant it does not."""
-    as_variants = {name: "variant" for name, kind in fields.items() if kind == "string"}
-    if not as_variants:
+    """Spark escapes emoji when it prints a list into a string field; by way of a variant it does not.
+
+    A variant refuses repeated keys, so only the fields that hold an escape are read again, each on its own.
+    """
+    is_escaped = {name: rf"contains({record}.{name}, r'\uD8')" for name, kind in fields.items() if kind == "string"}
+    if not is_escaped:
         return record
-    is_escaped = " OR ".join(rf"contains({record}.{name}, r'\uD8')" for name in as_variants)
-    again = f"cast({first_object(text, {**fields, **as_variants})} AS {_record_type(fields)})"
-    return f"if({is_escaped}, {again}, {record})"
+    values = {name: f"{record}.{name}" for name in (*fields, "fault")}
+    for name, condition in is_escaped.items():
+        values[name] = f"coalesce(if({condition}, string({member(text, name)}), NULL), {record}.{name})"
+    again = ", ".join(f"{value} AS `{name}`" for name, value in values.items())
+    # Inside a lambda, no code is generated for this rare case.
+    return f"if({' OR '.join(is_escaped.values())}, transform(array(0), _ -> struct({again}))[0], {record})"

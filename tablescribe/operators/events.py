@@ -47,8 +47,15 @@ def decode_enriched(deliveries: DataFrame, fields: Sequence[str] = EVENT_FIELDS)
 
 
 def as_documents(events: DataFrame, store_name: str) -> DataFrame:
-    """Give events from a log a store, and a ``doc_id`` that follows from their place in the log."""
-    doc_id = F.shiftleft("msg_offset", _PARTITION_BITS).bitwiseOR(F.col("topic_partition"))
+    """Give events from a log a store, and a ``doc_id`` that follows from their place in the log.
+
+    A partition from 4,096 on or an offset from 2**51 on would share its id with another, and fails the job.
+    """
+    offset, partition = F.col("msg_offset"), F.col("topic_partition")
+    place = F.shiftleft(offset, _PARTITION_BITS).bitwiseOR(partition)
+    collides = (F.shiftright(place, _PARTITION_BITS) != offset) | (F.shiftright(partition, _PARTITION_BITS) != 0)
+    complaint = F.format_string("Offset %d of partition %d does not fit into a doc_id.", offset, partition)
+    doc_id = F.when(collides, F.raise_error(complaint)).otherwise(place)
     return events.withColumns({"doc_id": doc_id, "store_name": F.lit(store_name)})
 
 

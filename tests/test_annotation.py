@@ -79,3 +79,23 @@ def test_python_and_spark_read_bodies_and_verdicts_alike(spark):
     read = _read(spark, bodies)
     assert read["reply"] == replies
     assert [keep is not False for keep in read["keep"]] == list(map(lets_through, replies))
+
+
+def test_repeated_keys_elsewhere_do_not_hide_the_first_blocks_text(spark):
+    replies = {
+        '{"content":[{"text":"x","text":"{}"},5]}': "{}",
+        '{"content":[ {"text":"{🎲}"},{"text":{"a":1,"a":2}}]}': "{🎲}",
+        '{"content":[5,{"text":"{}"}]}': None,
+        r'{"content":["{\"text\":\"{}\"}"]}': None,
+        r'{"content":"[{\"text\":\"{}\"}]"}': None,
+    }
+    responses = table(spark, "http_status int, body string", [(200, text) for text in replies])
+    assert dict(rows_of(with_reply(responses), "body", "reply")) == replies
+
+
+def test_an_emoji_in_one_field_does_not_cost_another_its_repeated_keys(spark):
+    reply = '{"character":["🎲"],"action":{"a":1,"a":2},"party_risk":"high"}'
+    parsed = parse_annotation(table(spark, "reply string", [(reply,), (reply.replace("🎲", "x"),)]), "reply")
+    plain, with_emoji = rows_of(parsed, "annotation.character", "annotation.action", "annotation.party_risk")
+    assert with_emoji == ('["🎲"]', plain[1], "high")
+    assert json.loads(plain[1]) == {"a": 2}

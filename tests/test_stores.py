@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablescribe.jobs import maintenance
 from tablescribe.jobs.backfill import reprocess_log
 from tablescribe.models.rules import LowRollModel
-from tablescribe.operators.events import decode_enriched
+from tablescribe.operators.events import as_documents, decode_enriched
 from tablescribe.schemas import ENVELOPE, TABLES
 from tablescribe.sources.stores import EventStores
 from tablescribe.sources.versioned import BatchId, ConcurrentRewriteError, unused_paths
@@ -168,3 +168,10 @@ def test_a_job_sees_what_another_has_written_even_after_a_purge(spark, stores, e
     for old_manifest in unused_paths(spark, f"{tmp_path}/stores"):
         Path(old_manifest).unlink()
     assert stores.read().count() == 4
+
+
+@pytest.mark.parametrize("place", [(0, 4096), (2**52 + 1, 0), (1, -1)])
+def test_a_place_in_the_log_whose_doc_id_would_collide_is_refused(spark, place):
+    events = as_documents(table(spark, "msg_offset bigint, topic_partition int", [(1, 0), place]), "enriched")
+    with pytest.raises(PySparkException, match="does not fit into a doc_id"):
+        events.collect()
