@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescribe.functions.annotation import is_fallback
 from tablescribe.functions.text import strip, words
+from tablescribe.operators.relational import join_on, top_rows
 from tablescribe.session import staged
 
-_VOCABULARY_SIZE = 2048
-_ITERATIONS = 5
+# Every word is hashed into one of this many features.
+_FEATURES = 2**14
+
+# Clustering ends once no centre moves further than this; the points have length 1.
+_TOLERANCE = 0.02
+_ENDLESS = 2**31 - 1
 
 # Advice states its point first, so its n-th telling word counts this many times divided by n, and at least once.
 _FIRST_WORD_WEIGHT = 6
@@ -21,10 +26,10 @@ _FIRST_WORD_WEIGHT = 6
 # Clusters whose centres have at least this cosine are one theme.
 _SAME_THEME = 0.6
 
-# A theme is named after the words that weigh at least this share of its strongest.
-_NAMING_SHARE = 0.25
+# A theme is named after its strongest few words that weigh at least this share of the very strongest.
+_NAMING_WORDS, _NAMING_SHARE = 8, 0.25
 
-# The theme of advice that shares no telling word with the rest.
+# The theme of advice that has no telling word.
 NO_THEME = 0
 
 
@@ -34,7 +39,7 @@ def hint_themes(events: DataFrame, most_themes: int = 32, language: str = "itali
     Hints are clustered by k-means on their telling words: no stop words, numbers or the acting
     character's name. Clusters that say much the same are then merged, so the advice itself decides
     how many themes there are. Themes are found over all campaigns at once, so that campaigns can
-    be compared.
+    be compared by ``theme_no``. Each campaign names a theme after its own advice, however little.
     """
     hint = F.col("dm_hint")
     counts = events.groupBy("campaign", "dm_hint").agg(
@@ -43,17 +48,17 @@ def hint_themes(events: DataFrame, most_themes: int = 32, language: str = "itali
     advice = counts.where((strip(hint) != "") & ~is_fallback(hint))
     hints = staged(advice.select("campaign", "dm_hint", "hints", _telling_words(language).alias("words")), "hints")
 
-    themed, names = _assign_themes(hints, most_themes)
+    themed = staged(_assign_themes(hints, most_themes), "themes")
     per_theme = themed.groupBy("campaign", "theme_no").agg(
         F.sum("hints").alias("hints"),
         F.count("*").alias("distinct_hints"),
         F.min_by("dm_hint", F.struct(-F.col("hints"), "dm_hint")).alias("commonest_hint"),
     )
-    theme = F.get(F.lit(["", *names]), F.col("theme_no"))
+    named = join_on(per_theme, _names(themed), ["campaign", "theme_no"], "left").fillna({"theme": ""})
     # This window holds one row per theme.
     share = F.col("hints") / F.sum("hints").over(Window.partitionBy("campaign"))
-    return per_theme.select(
-        "campaign", "theme_no", theme.alias("theme"), "hints", share.alias("share"), "distinct_hints", "commonest_hint"
+    return named.select(
+        "campaign", "theme_no", "theme", "hints", share.alias("share"), "distinct_hints", "commonest_hint"
     )
 
 
@@ -63,36 +68,34 @@ def _telling_words(language: str) -> Column:
     return F.filter(nameless, lambda word: ~word.isin(stop_words))
 
 
-def _assign_themes(hints: DataFrame, most_themes: int) -> tuple[DataFrame, list[str]]:
-    """Add ``theme_no``, counted from 1, and name the themes."""
+def _assign_themes(hints: DataFrame, most_themes: int) -> DataFrame:
+    """Add ``theme_no``, counted from 1."""
+    has_theme = F.size("words") > 0
     # Hints that differ only in names and numbers become one weighted point.
-    points = hints.groupBy("words").agg(F.sum("hints").alias("hints"))
-    uses = hints.select(F.explode("words").alias("word"), "hints").groupBy("word").agg(F.sum("hints").alias("uses"))
-    vocabulary = [row.word for row in uses.orderBy(F.desc("uses"), "word").take(_VOCABULARY_SIZE)]
-    if not vocabulary:
-        return hints.withColumn("theme_no", F.lit(NO_THEME)), []
-    has_theme = F.exists("words", lambda word: word.isin(vocabulary))
+    points = hints.where(has_theme).groupBy("words").agg(F.sum("hints").alias("hints"))
+    if hints.where(has_theme).isEmpty():
+        return hints.withColumn("theme_no", F.lit(NO_THEME))
     # The default solver fails on fewer points than clusters.
-    k_means = KMeans(k=most_themes, weightCol="hints", maxIter=_ITERATIONS, seed=0, solver="row")
-    model = k_means.fit(_with_features(points.where(has_theme), vocabulary))
+    k_means = KMeans(k=most_themes, weightCol="hints", maxIter=_ENDLESS, tol=_TOLERANCE, seed=0, solver="row")
+    model = k_means.fit(_with_features(points))
+    theme_of_cluster = F.get(F.lit(_merged(model.clusterCenters())), F.col("prediction"))
+    theme_no = F.when(has_theme, theme_of_cluster).otherwise(NO_THEME)
+    return model.transform(_with_features(hints)).select(*hints.columns, theme_no.alias("theme_no"))
 
-    theme_of_cluster, centres = _merged(model.clusterCenters())
-    theme_no = F.when(has_theme, F.get(F.lit(theme_of_cluster), F.col("prediction"))).otherwise(NO_THEME)
-    themed = model.transform(_with_features(hints, vocabulary)).withColumn("theme_no", theme_no)
-    return themed, [_name(centre, vocabulary) for centre in centres]
 
+def _weight(place: Column) -> Column:
+    return F.greatest((_FIRST_WORD_WEIGHT / (place + 1)).cast("int"), F.lit(1))
 
-def _with_features(hints: DataFrame, vocabulary: list[str]) -> DataFrame:
-    def repeated(word: Column, place: Column) -> Column:
-        return F.array_repeat(word, F.greatest((_FIRST_WORD_WEIGHT / (place + 1)).cast("int"), F.lit(1)))
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="weighted", outputCol="counts")
-    counted = counter.transform(hints.withColumn("weighted", F.flatten(F.transform("words", repeated))))
+def _with_features(hints: DataFrame) -> DataFrame:
+    weighted = F.flatten(F.transform("words", lambda word, place: F.array_repeat(word, _weight(place))))
+    counter = HashingTF(numFeatures=_FEATURES, inputCol="weighted", outputCol="counts")
+    counted = counter.transform(hints.withColumn("weighted", weighted))
     return Normalizer(inputCol="counts", outputCol="features").transform(counted)
 
 
-def _merged(clusters: list[np.ndarray]) -> tuple[list[int], list[np.ndarray]]:
-    """Each cluster's theme, counted from 1, and the themes' summed centres."""
+def _merged(clusters: list[np.ndarray]) -> list[int]:
+    """Each cluster's theme, counted from 1."""
     numbers, centres = [], []
     for cluster in clusters:
         cosines = [cluster @ centre / (np.linalg.norm(cluster) * np.linalg.norm(centre)) for centre in centres]
@@ -102,9 +105,15 @@ def _merged(clusters: list[np.ndarray]) -> tuple[list[int], list[np.ndarray]]:
         nearest = int(np.argmax(cosines))
         centres[nearest] += cluster
         numbers.append(nearest + 1)
-    return numbers, centres
-
-
-def _name(centre: np.ndarray, vocabulary: list[str]) -> str:
-    strongest_first = np.argsort(-centre, kind="stable")
-    return " ".join(vocabulary[place] for place in strongest_first if centre[place] >= _NAMING_SHARE * centre.max())
+    return numbers
+
+
+def _names(themed: DataFrame) -> DataFrame:
+    """The ``theme`` that each campaign's advice under each ``theme_no`` spells out."""
+    keys = ["campaign", "theme_no"]
+    uses = themed.select(*keys, "hints", F.posexplode("words").alias("place", "word"))
+    weights = uses.groupBy(*keys, "word").agg(F.sum(F.col("hints") * _weight(F.col("place"))).alias("weight"))
+    strongest = top_rows(weights, keys, [F.desc("weight"), "word"], _NAMING_WORDS, "rank")
+    listed = strongest.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("rank", "weight", "word"))).alias("top"))
+    naming = F.filter("top", lambda each: each["weight"] >= _NAMING_SHARE * F.col("top")[0]["weight"])
+    return listed.select(*keys, F.array_join(naming["word"], " ").alias("theme"))

@@ -87,3 +87,12 @@ def test_the_point_of_the_advice_makes_its_theme_and_shared_trimmings_do_not(spa
     themes = hint_themes(table(spark, "campaign string, character string, dm_hint string", [*advice, (None, "", "20")]))
     named = [(name, 20) for name in ("annuncia trappola", "apri varco", "offri riparo", "premia idea")]
     assert rows_of(themes, "theme", "hints") == [("", 1), *named]
+
+
+def test_a_small_campaign_keeps_its_theme_among_thousands_of_other_words(spark):
+    invented = ["".join(syllables) for syllables in product("ba ce di fo gu la me ni ro".split(), repeat=4)][:5000]
+    advice = [("large", None, " ".join(invented[at : at + 5])) for at in range(0, 5000, 5)] * 5
+    advice += [("small", None, "Apri una via di fuga")] * 4
+    themes = hint_themes(table(spark, "campaign string, character string, dm_hint string", advice))
+    assert themes.where("theme_no = 0").isEmpty()
+    assert rows_of(themes.where("campaign = 'small'"), "theme", "hints") == [("apri via fuga", 4)]
