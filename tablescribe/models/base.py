@@ -62,7 +62,10 @@ def answer_column(**fields: Column | str) -> Column:
 
 
 class Model(ABC):
-    """Answers a table of questions. A failure is an answer too, and never stops the job."""
+    """Answers a table of questions. A failed call is an answer too, and never stops the job."""
+
+    # Without a reader, contexts are pruned from the plan, and no session needs to be cut for them.
+    reads_context = True
 
     def narrowed_to(self, offsets: range) -> Model:
         """The model for one micro-batch, if it can save work by knowing which messages that holds."""
@@ -87,6 +90,8 @@ class Model(ABC):
 class AbsentModel(Model):
     """Takes the place of a model that cannot be called, so that every utterance is kept for a later repair."""
 
+    reads_context = False
+
     def keeps(self) -> Column:
         return F.lit(True)
 
@@ -105,7 +110,7 @@ class RowModel(Model):
 
     @abstractmethod
     def responder(self) -> Responder:
-        """A function that is sent to the executors and never raises."""
+        """A function that is sent to the executors. It raises only where it is not set up to make any call."""
 
     def ask(self, questions: DataFrame) -> DataFrame:
         respond, concurrency = self.responder(), self.concurrency

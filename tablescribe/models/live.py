@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from tablescribe.functions.annotation import HTTP_OK
-from tablescribe.functions.prompt import DEFAULT_MODEL, INSTRUCTIONS, MAX_TOKENS, PROMPT_FORMAT
+from tablescribe.functions.prompt import INSTRUCTIONS, MAX_TOKENS, PROMPT_FORMAT
 from tablescribe.functions.text import WHITE_SPACE
 from tablescribe.models.base import Answer, Question, Responder, RowModel
 from tablescribe.models.replies import reply_of
@@ -21,6 +21,11 @@ NAME_VARIABLE = "TABLESCRIBE_MODEL_NAME"
 KEY_VARIABLE = "TABLESCRIBE_MODEL_KEY"
 HEADERS_VARIABLE = "TABLESCRIBE_MODEL_HEADERS"
 
+# The public Messages API, a small model on it, and the version header that it insists on.
+DEFAULT_URL = "https://api.anthropic.com/v1/messages"
+DEFAULT_NAME = "claude-haiku-4-5"
+VERSION_HEADER = {"anthropic-version": "2023-06-01"}
+
 # Words that give away a key left as it came in a template.
 _PLACEHOLDERS = ("INSERISCI", "CHANGEME", "YOUR_KEY", "YOUR-KEY")
 
@@ -46,10 +51,11 @@ class LiveModel(RowModel):
     """Makes one call per question and never retries: a failed event can be repaired later.
 
     Each executor reads the key from its own environment, so it is in no plan, task, row or log.
+    An executor without one fails the job, so that a mistake in the setup cannot pass for fallbacks.
     """
 
-    url: str
-    name: str = DEFAULT_MODEL
+    url: str = DEFAULT_URL
+    name: str = DEFAULT_NAME
     extra_headers: Mapping[str, str] = field(default_factory=dict)
     instructions: str = INSTRUCTIONS
     timeout_seconds: float = 30
@@ -61,8 +67,8 @@ class LiveModel(RowModel):
     def from_environment(cls, transport: Transport = post) -> LiveModel:
         """Configure the model from ``TABLESCRIBE_MODEL_*``, and check it before any call is made."""
         model = cls(
-            url=os.environ.get(URL_VARIABLE, ""),
-            name=os.environ.get(NAME_VARIABLE, DEFAULT_MODEL),
+            url=os.environ.get(URL_VARIABLE, DEFAULT_URL),
+            name=os.environ.get(NAME_VARIABLE, DEFAULT_NAME),
             extra_headers=json.loads(os.environ.get(HEADERS_VARIABLE, "{}")),
             transport=transport,
         )
@@ -92,10 +98,10 @@ class LiveModel(RowModel):
         return self._call
 
     def _call(self, question: Question) -> Answer:
-        if self.setup_problem():
-            return Answer(self.name, error="not_configured")
+        if problem := self.setup_problem():
+            raise ModelSetupError(f"On an executor, {problem}")
         key = os.environ[KEY_VARIABLE].strip()
-        headers = {"content-type": "application/json", "x-api-key": key, **self.extra_headers}
+        headers = {"content-type": "application/json", "x-api-key": key, **VERSION_HEADER, **self.extra_headers}
         started = time.monotonic()
         try:
             status, body = self.transport(self.url, headers, self.request_body(question), self.timeout_seconds)

@@ -22,6 +22,8 @@ class RecordedModel(Model):
 
     responses: DataFrame
 
+    reads_context = False
+
     def narrowed_to(self, offsets: range) -> RecordedModel:
         return RecordedModel(self.responses.where(F.col("msg_offset").between(offsets[0], offsets[-1])))
 
@@ -47,7 +49,11 @@ def record_calls(answered: DataFrame, folder: str) -> None:
     """Append the calls behind messages' answers to a Parquet table of ``model_responses``.
 
     A ``call_id`` only has to order the calls about one message, so the time of the response serves.
+    The ``superseded`` answers of a lookahead were paid for too, and are recorded like the rest.
     """
+    if "superseded" in answered.columns:
+        answers = F.concat(F.coalesce("superseded", F.array()), F.array("answer"))
+        answered = answered.withColumn("answer", F.explode(answers))
     sent = answered.where(F.col("answer.exchange").isNotNull())
     calls = sent.withColumn("exchange", F.from_json("answer.exchange", _EXCHANGE)).select(
         F.unix_micros("exchange.finished_at").alias("call_id"),

@@ -14,10 +14,11 @@ from tablescribe.models.base import Model, RowModel
 from tablescribe.operators.context import ContextKind, no_context, seen_context
 from tablescribe.operators.feedback import ask_in_turn
 from tablescribe.operators.lookahead import ask_ahead
-from tablescribe.operators.messages import distinct_messages, sessions_of
+from tablescribe.operators.messages import distinct_messages, rejects_of, sessions_of, triage
 from tablescribe.operators.ordered import Slices
 from tablescribe.operators.parsing import parse_annotation
-from tablescribe.vocabulary import ANNOTATION_FIELDS, CONTEXT_SIZE
+from tablescribe.session import staged
+from tablescribe.vocabulary import ANNOTATION_FIELDS, CONTEXT_SIZE, MESSAGE_ID
 
 
 def infer(utterances: DataFrame, model: Model) -> DataFrame:
@@ -40,11 +41,13 @@ def infer_in_context(
     """
     if takes_turns(model, context):
         return ask_with_feedback(utterances.withColumn("carried", F.lit(False)), model, sessions, size)
-    return model.ask(seen_context(entering_context(utterances, model, context), sessions, size))
+    entering = model.prepare(utterances).where(enters_context(model, context))
+    return model.ask(seen_context(sessions.settle(entering), sessions, size))
 
 
 def ask_with_feedback(utterances: DataFrame, model: RowModel, sessions: Slices, size: int = CONTEXT_SIZE) -> DataFrame:
     """Add ``context``, ``answer`` and ``kept``. Rows marked as ``carried`` only start their session's context."""
+    # Without a cut there is nothing to look ahead of.
     ask = ask_ahead if model.lookahead and sessions.cuts else ask_in_turn
     return ask(model.prepare(utterances), model, sessions, size).where("NOT carried").drop("carried")
 
@@ -60,18 +63,18 @@ def takes_turns(model: Model, context: ContextKind) -> bool:
     return True
 
 
-def entering_context(utterances: DataFrame, model: Model, context: ContextKind) -> DataFrame:
-    """The prepared utterances that enter later contexts, where that takes no turns. No other becomes an event."""
-    prepared = model.prepare(utterances)
-    return prepared if context == "seen" else prepared.where(model.keeps())
+def enters_context(model: Model, context: ContextKind) -> Column:
+    """Whether a prepared utterance enters later contexts, where that takes no turns. No other becomes an event."""
+    return F.lit(True) if context == "seen" else model.keeps()
 
 
 def apply_fallback(answered: DataFrame) -> DataFrame:
-    """Add ``annotation`` and ``status``. A failed call or unreadable reply gets fallback values."""
+    """Add ``annotation`` and ``status``. A failed call or unreadable reply gets fallback values, and an ``error``."""
     parsed = F.col("annotation")
     return parse_annotation(answered, "answer.reply").withColumns(
         {
             "status": outcome_status(parsed["keep"]),
+            "error": F.when(parsed.isNull(), F.coalesce("answer.error", F.lit("unreadable"))),
             "annotation": F.coalesce(parsed, fallback_annotation("text")),
         }
     )
@@ -102,13 +105,23 @@ def to_events(answered: DataFrame, clock: Column, carry: Sequence[str] = ()) ->
 
 
 def enrich(
-    deliveries: DataFrame, model: Model, clock: Column | None = None, context: ContextKind = "accepted"
+    deliveries: DataFrame,
+    model: Model,
+    clock: Column | None = None,
+    context: ContextKind = "accepted",
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Enrich a whole raw log from empty context. ``clock`` is the present unless given.
 
-    Every action on the result calls the model again, so write it down before using it twice.
+    ``error`` says why an event is a fallback. Malformed deliveries are appended to the Parquet folder ``quarantine``,
+    if there is one. Every action on the result calls the model again, so write it down before using it twice.
     """
-    messages = distinct_messages(deliveries)
-    answered = infer_in_context(messages, model, sessions_of(messages), context)
+    if quarantine is None:
+        messages = distinct_messages(deliveries)
+    else:
+        decoded = staged(triage(deliveries), "messages")
+        rejects_of(decoded).hint("rebalance").write.mode("append").parquet(quarantine)
+        messages = decoded.where("reject IS NULL").drop("reject").dropDuplicates(list(MESSAGE_ID))
+    answered = infer_in_context(messages, model, sessions_of(messages, None if model.reads_context else 0), context)
     clock = F.current_timestamp() if clock is None else clock
-    return to_events(answered, clock, carry=["topic_partition", "msg_offset"])
+    return to_events(answered, clock, carry=["topic_partition", "msg_offset", "error"])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescribe.models.base import RowModel, Utterance, context_from
+from tablescribe.models.base import ANSWER_TYPE, RowModel, Utterance, context_from
 from tablescribe.models.conversation import Conversation
 from tablescribe.operators.context import accepted_context, no_context
 from tablescribe.operators.feedback import ask_in_turn
@@ -26,12 +26,19 @@ from tablescribe.operators.ordered import Slices
 from tablescribe.operators.relational import top_rows
 from tablescribe.session import staged
 
+# A slice of this length takes a minute or two with a live model, and costs a few calls more.
+LOOKAHEAD_SLICE_ROWS = 100
+
 
 def ask_ahead(utterances: DataFrame, model: RowModel, sessions: Slices, size: int) -> DataFrame:
-    """Add ``context``, ``answer`` and ``kept`` as :func:`tablescribe.operators.feedback.ask_in_turn` would."""
+    """Add ``context``, ``answer`` and ``kept`` as :func:`tablescribe.operators.feedback.ask_in_turn` would.
+
+    ``superseded`` lists the earlier answers about an utterance, which were given to a wrong context.
+    """
     slices = Slices((*sessions.keys, "slice_no"), sessions.order)
     sliced = utterances.withColumn("slice_no", sessions.slice_of(utterances))
-    first_pass = staged(ask_in_turn(sliced, model, slices, size).drop("context"), "turns")
+    answered = ask_in_turn(sliced, model, slices, size).drop("context")
+    first_pass = staged(answered.withColumn("superseded", F.array().cast(f"array<{ANSWER_TYPE}>")), "turns")
     whole, cut = first_pass.where(~sessions.is_cut()), first_pass.where(sessions.is_cut())
     starts = _true_starts(no_context(cut.select(*slices.keys).distinct()), cut, sessions, size)
     while not starts.where("context != shown").isEmpty():
@@ -72,9 +79,11 @@ def _revised(starts: DataFrame, answered: DataFrame, model: RowModel, slices: Sl
             yield _patched(_patched(batch, "answer", answers), "kept", verdicts)
 
     # A start has no order values, which sorts it ahead of its slice.
-    rows = answered.unionByName(starts, allowMissingColumns=True)
+    rows = answered.withColumn("earlier", F.col("answer")).unionByName(starts, allowMissingColumns=True)
     in_order = rows.repartition(*slices.keys).sortWithinPartitions(*slices.keys, *slices.order)
-    return staged(in_order.mapInArrow(revise, rows.schema).where("shown IS NULL").drop("context", "shown"), "turns")
+    revised = in_order.mapInArrow(revise, rows.schema).where("shown IS NULL")
+    superseded = F.expr("if(answer <=> earlier, superseded, array_append(superseded, earlier))")
+    return staged(revised.withColumn("superseded", superseded).drop("context", "shown", "earlier"), "turns")
 
 
 def _patched(batch: pa.RecordBatch, name: str, values: Mapping[int, Any]) -> pa.RecordBatch:

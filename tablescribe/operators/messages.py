@@ -29,7 +29,8 @@ _STATUS = f"""CASE
     WHEN msg_value IS NULL OR length(msg_value) = 0 THEN 'empty'
     WHEN {is_json(VALUE_TEXT)} THEN 'not_object'
     ELSE 'malformed'
-END AS status"""
+END"""
+_REJECT = "msg_key binary, msg_value binary, headers map<string, string>, status string"
 
 
 def decode_messages(deliveries: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS) -> DataFrame:
@@ -45,7 +46,25 @@ def distinct_messages(deliveries: DataFrame, fields: Sequence[str] = MESSAGE_FIE
 
 def rejected(deliveries: DataFrame) -> DataFrame:
     """The deliveries that hold no JSON object, with their original bytes and a ``status`` saying why."""
-    return with_record(deliveries, VALUE_TEXT, []).where(f"{RECORD} IS NULL").selectExpr("*", _STATUS).drop(RECORD)
+    malformed = with_record(deliveries, VALUE_TEXT, []).where(f"{RECORD} IS NULL")
+    return malformed.withColumn("status", F.expr(_STATUS)).drop(RECORD)
+
+
+def triage(deliveries: DataFrame) -> DataFrame:
+    """Decode all deliveries of a table or stream in one pass, the malformed ones too.
+
+    Those have no fields but a ``reject``, which holds all that :func:`rejects_of` needs and is null for the rest.
+    """
+    kept = [name for name in ("msg_key", "msg_value", "headers") if name in deliveries.columns]
+    reject = f"if({RECORD} IS NULL, to_json(struct({', '.join(kept)}, {_STATUS} AS status)), NULL) AS reject"
+    decoded = with_record(deliveries, VALUE_TEXT, MESSAGE_FIELDS)
+    return decoded.selectExpr("topic_partition", "msg_offset", "sent_at", *map(_field, MESSAGE_FIELDS), reject)
+
+
+def rejects_of(triaged: DataFrame) -> DataFrame:
+    """The malformed deliveries among the rows of :func:`triage`, as :func:`rejected` gives them."""
+    unpacked = triaged.where("reject IS NOT NULL").withColumn("reject", F.from_json("reject", _REJECT))
+    return unpacked.select("topic_partition", "msg_offset", "sent_at", "reject.*")
 
 
 def set_rejected_aside(deliveries: DataFrame, quarantine: str) -> None:
@@ -61,7 +80,7 @@ def decode_events(deliveries: DataFrame) -> DataFrame:
         "topic_partition",
         "msg_offset",
         "deliveries",
-        _STATUS,
+        f"{_STATUS} AS status",
         *map(_field, MESSAGE_FIELDS),
         f"CASE WHEN {RECORD} IS NOT NULL THEN {key_matches} END AS key_matches",
     )

@@ -15,17 +15,18 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from tablescribe.functions.expressions import let, named
 from tablescribe.operators.relational import top_rows
-from tablescribe.session import staged
+from tablescribe.session import overridden, staged
 
 SLICE_ROWS_SETTING = "spark.tablescribe.sliceRows"
 DEFAULT_SLICE_ROWS = 20_000
@@ -91,6 +92,11 @@ def highest_before(value: Column) -> Measure:
     return Measure(value, summarise=lambda column, _: F.max(column), seed=highest, result=highest)
 
 
+def slices_of(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Cut groups into slices of about so many ``rows`` within a block, and in the streams that start in it."""
+    return overridden(spark, {SLICE_ROWS_SETTING: str(rows)})
+
+
 @dataclass(frozen=True)
 class Slices:
     """Groups, the order within them, and where the large ones are cut.

@@ -12,12 +12,14 @@ from tablescribe.functions.annotation import is_kept
 from tablescribe.functions.instants import HOUR
 from tablescribe.jobs.backfill import backfill_recordings
 from tablescribe.models.base import AbsentModel, Model
-from tablescribe.models.live import LiveModel, ModelSetupError
+from tablescribe.models.live import LiveModel, ModelSetupError, Transport, post
 from tablescribe.models.rules import PoorStreakModel, fresh_opening_model
 from tablescribe.operators import context, enrichment, outcomes, transcripts
+from tablescribe.operators.context import ContextKind
 from tablescribe.operators.dashboard import histogram
-from tablescribe.operators.messages import sessions_of, set_rejected_aside
-from tablescribe.operators.ordered import Slices
+from tablescribe.operators.lookahead import LOOKAHEAD_SLICE_ROWS
+from tablescribe.operators.messages import sessions_of
+from tablescribe.operators.ordered import Slices, slices_of
 from tablescribe.plans import inputs
 from tablescribe.session import scratch_dir
 from tablescribe.vocabulary import ANNOTATION_FIELDS, LINE_ID, MESSAGE_FIELDS
@@ -25,24 +27,30 @@ from tablescribe.vocabulary import ANNOTATION_FIELDS, LINE_ID, MESSAGE_FIELDS
 
 def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the whole raw log from the recorded calls, stamping events with their send time."""
-    deliveries = inputs.raw_log(spark, data_dir)
-    set_rejected_aside(deliveries, scratch_dir(spark, "rejected"))
-    return enrichment.enrich(deliveries, inputs.recorded_model(spark, data_dir), clock=F.col("sent_at"))
-
-
-def enrich_with_live_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Have the model named in the environment annotate every message, in the context seen before it.
-
-    The events are written down at once, as each is a paid call. Where no model is set up, this
-    warns, sends nothing and keeps every utterance as a fallback for a later repair.
+    deliveries, model = inputs.raw_log(spark, data_dir), inputs.recorded_model(spark, data_dir)
+    return enrichment.enrich(deliveries, model, F.col("sent_at"), quarantine=scratch_dir(spark, "rejected")).drop("error")
+
+
+def enrich_with_live_model(
+    spark: SparkSession,
+    data_dir: str,
+    transport: Transport = post,
+    context: ContextKind = "accepted",
+    quarantine: str | None = None,
+) -> DataFrame:
+    """Have the model named in the environment annotate every message in its context.
+
+    Long sessions are spread out by a lookahead, and the events are written down at once, as each is a paid call.
+    ``error`` says why an event is a fallback. Where no key is set, this warns, sends nothing and keeps every
+    utterance for a later repair, with the error ``not_configured``.
     """
     try:
-        model = LiveModel.from_environment()
+        model = replace(LiveModel.from_environment(transport), lookahead=True)
     except ModelSetupError as problem:
         logging.getLogger(__name__).warning("%s Every utterance will be kept as a fallback.", problem)
         model = AbsentModel()
-    folder = scratch_dir(spark, "events")
-    enrichment.enrich(inputs.raw_log(spark, data_dir), model, context="seen").write.parquet(folder)
+    folder, quarantine = scratch_dir(spark, "events"), quarantine or scratch_dir(spark, "rejected")
+    enrichment.enrich(inputs.raw_log(spark, data_dir), model, None, context, quarantine).write.parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -99,9 +107,10 @@ def feedback_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return _judged_transcripts(spark, data_dir, fresh_opening_model())
 
 
-def lookahead_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reach the verdicts of :func:`feedback_enrichment` with even the longest session spread over the cluster."""
-    return _judged_transcripts(spark, data_dir, replace(fresh_opening_model(), lookahead=True))
+def lookahead_enrichment(spark: SparkSession, data_dir: str, slice_rows: int = LOOKAHEAD_SLICE_ROWS) -> DataFrame:
+    """Reach the verdicts of :func:`feedback_enrichment` with sessions spread out in slices of ``slice_rows``."""
+    with slices_of(spark, slice_rows):
+        return _judged_transcripts(spark, data_dir, replace(fresh_opening_model(), lookahead=True))
 
 
 def recordings_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tablescribe.models.base import Model
 from tablescribe.models.rules import fresh_opening_model
 from tablescribe.operators.events import decode_enriched
+from tablescribe.operators.lookahead import LOOKAHEAD_SLICE_ROWS
 from tablescribe.operators.messages import decode_messages
+from tablescribe.operators.ordered import slices_of
 from tablescribe.plans import inputs
 from tablescribe.session import scratch_dir
 from tablescribe.sources.logs import ArchivedLog, FileLog, Repeats, Source, Start
@@ -79,9 +81,12 @@ def stream_feedback_enrichment(spark: SparkSession, data_dir: str, batch_rows: i
     return events.select("topic_partition", "msg_offset", "session_id", "raw_text", "context_offsets")
 
 
-def stream_lookahead_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reach the events of :func:`stream_feedback_enrichment` in uncapped batches, with long sessions spread out."""
-    events = _enriched_with_restart(spark, data_dir, replace(fresh_opening_model(), lookahead=True))
+def stream_lookahead_enrichment(
+    spark: SparkSession, data_dir: str, slice_rows: int = LOOKAHEAD_SLICE_ROWS
+) -> DataFrame:
+    """Reach the events of :func:`stream_feedback_enrichment` in uncapped batches, in slices of ``slice_rows``."""
+    with slices_of(spark, slice_rows):
+        events = _enriched_with_restart(spark, data_dir, replace(fresh_opening_model(), lookahead=True))
     return events.select("topic_partition", "msg_offset", "session_id", "raw_text", "context_offsets")
 
 

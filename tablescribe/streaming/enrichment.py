@@ -14,7 +14,7 @@ from tablescribe.files import Files
 from tablescribe.models.base import Model
 from tablescribe.models.recorded import record_calls
 from tablescribe.operators.context import ContextKind, seen_context
-from tablescribe.operators.enrichment import ask_with_feedback, entering_context, takes_turns, to_events
+from tablescribe.operators.enrichment import ask_with_feedback, enters_context, takes_turns, to_events
 from tablescribe.operators.events import decode_enriched, encode_events
 from tablescribe.operators.messages import SESSION, decode_messages, distinct_messages, sessions_of
 from tablescribe.session import cached, short_lived_tables, staged
@@ -105,7 +105,7 @@ class Enrichment:
 
     def _enrich_at_once(self, contexts: Tails, sink: Log, batch: NewBatch) -> None:
         model = self.model.narrowed_to(batch.offsets)
-        with cached(entering_context(distinct_messages(batch.deliveries), model, self.context)) as messages:
+        with cached(model.prepare(distinct_messages(batch.deliveries)).where(enters_context(model, self.context))) as messages:
             sessions = sessions_of(messages, batch.largest_partition)
             heard = seen_context(contexts.ahead_of(messages), sessions, context_offsets=F.col("msg_offset"))
             self._publish(sink, model.ask(heard.where("NOT carried")), batch.id)

@@ -11,19 +11,25 @@ from unittest.mock import ANY, Mock
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.errors import PySparkException
 
+from tablescribe.jobs.backfill import reprocess_log
 from tablescribe.models import live
 from tablescribe.models.base import Answer, FunctionModel, Question
 from tablescribe.models.live import LiveModel, ModelSetupError
 from tablescribe.models.recorded import RecordedModel
+from tablescribe.models.rules import LowRollModel
 from tablescribe.operators.enrichment import enrich, infer
 from tablescribe.operators.model_calls import model_failure_report
 from tablescribe.plans import enrichment, sql
+from tablescribe.schemas import ENVELOPE
 from tablescribe.sources.logs import FileLog
+from tablescribe.sources.stores import EventStores
 from tablescribe.sources.tables import read_table
 from tablescribe.streaming.enrichment import Enrichment, published_events
 from tablescribe.streaming.running import CATCH_UP, wait_for
-from tests.samples import body, said, send
+from tablescribe.vocabulary import FALLBACK_HINT
+from tests.samples import body, delivery, said, send, write_archive
 from tests.support import rows_of, run_sql, table
 
 KEY = "made-up-key-123"
@@ -151,9 +157,47 @@ def test_recorded_calls_explain_failures_and_give_the_same_events_again(
     assert rows_of(enrich(raw.read(spark), RecordedModel(calls)), *shown) == published
 
 
-def test_without_a_model_every_utterance_is_kept_for_a_later_repair(spark, odd_archive, monkeypatch, caplog):
-    monkeypatch.delenv(live.URL_VARIABLE)
-    statuses = rows_of(enrichment.enrich_with_live_model(spark, odd_archive), "status")
-    assert statuses == [("fallback",)] * len(run_sql(odd_archive, sql.statement("infer")))
-    assert live.URL_VARIABLE in caplog.text
-    assert KEY not in caplog.text
+def test_a_key_is_all_that_has_to_be_set(monkeypatch):
+    for variable in (live.URL_VARIABLE, live.NAME_VARIABLE, live.HEADERS_VARIABLE):
+        monkeypatch.delenv(variable)
+    transport = Mock(return_value=(200, body("{}").encode()))
+    assert _answer(transport).model_name == live.DEFAULT_NAME
+    url, headers, *_ = transport.call_args.args
+    assert url == live.DEFAULT_URL
+    assert headers.items() >= live.VERSION_HEADER.items()
+
+
+def test_an_executor_without_the_key_fails_the_job_and_leaves_the_store_as_it_was(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(spark.sparkContext.environment, live.KEY_VARIABLE, "")
+    deliveries, stores = table(spark, ENVELOPE, [said(0, "tiro 3")]), EventStores(spark, str(tmp_path))
+    reprocess_log(deliveries, stores, LowRollModel())
+    with pytest.raises(PySparkException, match=f"On an executor, {live.KEY_VARIABLE}"):
+        reprocess_log(deliveries, stores, LiveModel.from_environment(lambda *_: (200, b"")))
+    assert rows_of(stores.read(), "roll", "party_risk") == [(3, "high")]
+
+
+def test_the_live_plan_annotates_in_the_accepted_context_and_sets_rejects_aside(spark, tmp_path, monkeypatch):
+    def transport(_url, _headers, request, _timeout):
+        context, utterance, _ = json.loads(request)["messages"][0]["content"].splitlines()
+        heard = ";".join(earlier["text"] for earlier in json.loads(context.partition(": ")[2]))
+        reply = json.dumps({"is_game_event": "pizza" not in utterance, "character": "Mira", "dm_hint": heard})
+        return 529 if "paro" in utterance else 200, json.dumps({"content": [{"text": reply}]}).encode()
+
+    monkeypatch.setitem(spark.sparkContext.environment, live.KEY_VARIABLE, KEY)
+    raw = [*(said(n, text) for n, text in enumerate(["tiro", "pizza", "paro", "salto"])), delivery(4, b"\xff{")]
+    archive = write_archive(spark, tmp_path, {"raw_messages": raw})
+    events = enrichment.enrich_with_live_model(spark, archive, transport, quarantine=f"{tmp_path}/rejected")
+    assert rows_of(events, "msg_offset", "error", "character", "dm_hint") == [
+        (0, None, "Mira", ""),
+        (2, "http_error", "", FALLBACK_HINT),
+        (3, None, "Mira", "tiro;paro"),
+    ]
+    rejects = spark.read.parquet(f"{tmp_path}/rejected")
+    assert rows_of(rejects, "msg_offset", "msg_value", "status") == [(4, b"\xff{", "malformed")]
+
+
+def test_without_a_key_every_utterance_is_kept_for_a_later_repair(spark, odd_archive, monkeypatch, caplog):
+    monkeypatch.delenv(live.KEY_VARIABLE)
+    statuses = rows_of(enrichment.enrich_with_live_model(spark, odd_archive), "status", "error")
+    assert statuses == [("fallback", "not_configured")] * len(run_sql(odd_archive, sql.statement("infer")))
+    assert live.KEY_VARIABLE in caplog.text
