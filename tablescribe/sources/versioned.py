@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from tablescribe.files import Files
 
 _MANIFESTS = "_manifests"
+_SMALL_PAGES = {"parquet.page.row.count.limit": 500, "parquet.enable.dictionary": False}
 
 
 class BatchId(NamedTuple):
@@ -53,7 +54,8 @@ _UNWRITTEN = _Manifest(0, [], {})
 class VersionedTable:
     """A table of Parquet or JSON Lines files below ``location``, which need not exist yet.
 
-    Several jobs may write at once where the file system renames atomically, as HDFS does.
+    Several jobs may write at once where the file system renames atomically, as HDFS does. With a
+    ``lookup_key``, files are sorted by it in small pages, which a filter on that column can skip.
     """
 
     def __init__(
@@ -64,6 +66,7 @@ class VersionedTable:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
+        lookup_key: str | None = None,
     ) -> None:
         self._spark = spark
         self._location = location.rstrip("/")
@@ -71,6 +74,7 @@ class VersionedTable:
         self._partition_by = list(partition_by)
         self._sort_by = list(sort_by)
         self._format = file_format
+        self._lookup_key = lookup_key
         self._files = Files(spark, location)
         self._known = _UNWRITTEN
 
@@ -117,7 +121,10 @@ class VersionedTable:
         if self._partition_by:
             # Rebalancing gathers a partition's rows into few files, yet splits a huge partition.
             rows = rows.hint("rebalance", *self._partition_by).sortWithinPartitions(*self._partition_by, *self._sort_by)
-        rows.write.save(path, self._format, partitionBy=self._partition_by, ignoreNullFields=False)
+        writer = rows.write
+        if self._lookup_key:
+            writer = rows.sortWithinPartitions(self._lookup_key).write.options(**_SMALL_PAGES)
+        writer.save(path, self._format, partitionBy=self._partition_by, ignoreNullFields=False)
         if not self._partition_by:
             return [folder]
         return [f"{folder}/{name}" for name in self._files.names(path, len(self._partition_by))]

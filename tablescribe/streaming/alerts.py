@@ -14,7 +14,7 @@ from tablescribe.session import cached
 from tablescribe.sources.logs import Source
 from tablescribe.streaming.repeats import NewBatch, for_each_new_batch
 from tablescribe.streaming.running import STEADY_PACE, Pace
-from tablescribe.streaming.tables import FoldedTable, Tails
+from tablescribe.streaming.tables import FoldedTable, Tails, after_tails
 from tablescribe.vocabulary import GAME, MESSAGE_ID, RISK_LEVELS
 
 _ALERT = """
@@ -54,7 +54,8 @@ class HighRiskAlerts:
         events = decode_enriched(batch.deliveries.drop("headers"), [*GAME, "party_risk", "character", "dm_hint"])
         with cached(events.where(F.col("party_risk").isin(*RISK_LEVELS)).dropDuplicates(list(MESSAGE_ID))) as rated:
             games = Slices.of(rated, _KEYS, ["msg_offset"], largest_group=batch.largest_partition)
-            self._alerts.append(self._raising(self._tails.ahead_of(rated), games).where("NOT carried"), batch.id)
+            raising = self._raising(after_tails(rated, self._tails.of(rated)), games)
+            self._alerts.append(raising.where("NOT carried"), batch.id)
             self._tails.extend(rated, batch.id)
 
     def _raising(self, rated: DataFrame, games: Slices) -> DataFrame:

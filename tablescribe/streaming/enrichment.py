@@ -11,30 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablescribe.files import Files
-from tablescribe.models.base import Model
-from tablescribe.models.recorded import record_calls
+from tablescribe.models.base import Model, answer_column
 from tablescribe.operators.context import ContextKind, seen_context
-from tablescribe.operators.enrichment import ask_with_feedback, enters_context, takes_turns, to_events
-from tablescribe.operators.events import decode_enriched, encode_events
-from tablescribe.operators.messages import SESSION, decode_messages, distinct_messages, sessions_of
+from tablescribe.operators.enrichment import ask_with_feedback, enters_context, takes_turns
+from tablescribe.operators.events import decode_enriched
+from tablescribe.operators.messages import SESSION, sessions_of, triage
 from tablescribe.session import cached, short_lived_tables, staged
 from tablescribe.sources.logs import Log, Source, Start
-from tablescribe.sources.versioned import BatchId
 from tablescribe.streaming.feedback import ask_in_turn
+from tablescribe.streaming.outcomes import Outlets, Trace
 from tablescribe.streaming.repeats import NewBatch, for_each_new_batch
-from tablescribe.streaming.running import Pace, for_each_batch, live_pace, start_quarantine
-from tablescribe.streaming.tables import Tails
+from tablescribe.streaming.running import Pace, for_each_batch, live_pace
+from tablescribe.streaming.tables import Tails, after_tails
 from tablescribe.vocabulary import CONTEXT_SIZE, MESSAGE_ID
 
 _UTTERANCE = "topic_partition int, session_id string, msg_offset bigint, t string, text string"
-
-# Where each event came from, whether it is a fallback, and what context it had.
-_HEADERS = """map(
-    'source_partition', string(topic_partition),
-    'source_offset', string(msg_offset),
-    'status', status,
-    'context_offsets', to_json(context_offsets)
-)"""
+_TABLE_TALK = '{"is_game_event": false}'
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,6 +40,7 @@ class Enrichment:
     Events are stamped with ``clock``, by default the present. Context may be dropped once it is
     ``forget_after`` old, which keeps it from growing with every game ever played. A live model's
     calls are recorded in the folder ``calls``, if given, for the reports on failures, delay and cost.
+    A ``trace`` keeps what became of every message, and ``echo`` prints it.
     """
 
     model: Model
@@ -55,6 +48,8 @@ class Enrichment:
     clock: Column | None = None
     forget_after: timedelta | None = None
     calls: str | None = None
+    trace: Trace | None = None
+    echo: bool = False
 
     def start(
         self,
@@ -70,67 +65,52 @@ class Enrichment:
         """Start the job, with malformed messages going to ``quarantine`` or else the progress folder.
 
         A first run begins at ``start``, by default after the backlog of earlier games. A later one
-        continues from ``progress`` with every session's context.
+        continues from ``progress`` with every session's context. The ``pace`` is that of live play
+        unless given. Where calls take turns, a task holds one session's share of a batch, so a large
+        backlog needs a cap or a lookahead.
         """
         pace = pace or live_pace(spark, source)
         in_turn = takes_turns(self.model, self.context) and not self.model.lookahead
         _require_same_way(spark, progress, "in turn" if in_turn else "in parallel")
+        outlets = Outlets(sink, quarantine or f"{progress}/rejected", self.clock, self.calls, self.trace, self.echo)
+        deliveries = source.stream(spark, progress, start, pace.batch_rows)
         if in_turn:
-            deliveries = source.stream(spark, progress, start, pace.batch_rows)
-            answered = ask_in_turn(decode_messages(deliveries), self.model, self.forget_after)
-            writer = for_each_batch(answered, partial(self._share_out, sink))
+            writer = for_each_batch(ask_in_turn(triage(deliveries), self.model, self.forget_after), outlets.write)
         else:
-            deliveries = source.stream(spark, progress, start, pace.batch_rows)
             contexts = Tails(spark, f"{progress}/contexts", _UTTERANCE, SESSION, CONTEXT_SIZE, self.forget_after)
-            writer = for_each_new_batch(deliveries, source.repeats, progress, partial(self._enrich, contexts, sink))
-        return [
-            pace.start(spark, writer, f"{progress}/events"),
-            start_quarantine(deliveries, progress, pace, quarantine),
-        ]
+            writer = for_each_new_batch(deliveries, source.repeats, progress, partial(self._enrich, contexts, outlets))
+        return [pace.start(spark, writer, f"{progress}/events")]
 
-    def _enrich(self, contexts: Tails, sink: Log, batch: NewBatch) -> None:
+    def _enrich(self, contexts: Tails, outlets: Outlets, batch: NewBatch) -> None:
         # The contexts are saved last, so a batch that they hold is published and needs no second try.
-        if not contexts.are_past(batch.id):
-            enrich = self._enrich_ahead if takes_turns(self.model, self.context) else self._enrich_at_once
-            enrich(contexts, sink, batch)
-
-    def _enrich_ahead(self, contexts: Tails, sink: Log, batch: NewBatch) -> None:
-        with short_lived_tables(), cached(distinct_messages(batch.deliveries)) as messages:
-            sessions = sessions_of(messages, batch.largest_partition)
-            answered = ask_with_feedback(contexts.ahead_of(messages), self.model, sessions)
-            accepted = self._written_down(answered).where("kept")
-            placed = sessions.recent(contexts.ahead_of(accepted), CONTEXT_SIZE, context_offsets=F.col("msg_offset"))
-            sink.append(self._envelopes(placed.where("NOT carried")), batch.id)
-            contexts.extend(accepted, batch.id)
-
-    def _enrich_at_once(self, contexts: Tails, sink: Log, batch: NewBatch) -> None:
+        if contexts.are_past(batch.id):
+            return
+        enrich = self._enrich_ahead if takes_turns(self.model, self.context) else self._enrich_at_once
+        with short_lived_tables():
+            enrich(contexts, outlets, batch, triage(batch.deliveries).dropDuplicates(list(MESSAGE_ID)))
+
+    def _enrich_ahead(self, contexts: Tails, outlets: Outlets, batch: NewBatch, arrivals: DataFrame) -> None:
+        with cached(arrivals):
+            messages = arrivals.where("reject IS NULL")
+            sessions, tails = sessions_of(messages, batch.largest_partition), contexts.of(messages)
+            answered = ask_with_feedback(after_tails(messages, tails), self.model, sessions)
+            answered = staged(answered.drop("context"), "answers")
+            counts, offsets = F.col("carried") | F.col("kept"), F.col("msg_offset")
+            placed = sessions.recent(after_tails(answered, tails), CONTEXT_SIZE, counts, context_offsets=offsets)
+            outlets.write(_together(placed.where("NOT carried"), arrivals.where("reject IS NOT NULL")), batch.id)
+            contexts.extend(answered.where("kept"), batch.id)
+
+    def _enrich_at_once(self, contexts: Tails, outlets: Outlets, batch: NewBatch, arrivals: DataFrame) -> None:
         model = self.model.narrowed_to(batch.offsets)
-        with cached(model.prepare(distinct_messages(batch.deliveries)).where(enters_context(model, self.context))) as messages:
-            sessions = sessions_of(messages, batch.largest_partition)
-            heard = seen_context(contexts.ahead_of(messages), sessions, context_offsets=F.col("msg_offset"))
-            self._publish(sink, model.ask(heard.where("NOT carried")), batch.id)
+        is_asked = F.col("reject").isNull() & enters_context(model, self.context)
+        with cached(model.prepare(arrivals)) as prepared:
+            messages = prepared.where(is_asked)
+            sessions, tails = sessions_of(messages, batch.largest_partition), contexts.of(messages)
+            heard = seen_context(after_tails(messages, tails), sessions, context_offsets=F.col("msg_offset"))
+            unasked = prepared.where(~is_asked).select(*arrivals.columns, answer_column(reply=_TABLE_TALK).alias("answer"))
+            outlets.write(_together(model.ask(heard.where("NOT carried")), unasked), batch.id)
             contexts.extend(messages, batch.id)
 
-    def _share_out(self, sink: Log, answered: DataFrame, batch: BatchId) -> None:
-        """Only the calls have to take turns, and not the reading of their replies."""
-        self._publish(sink, answered.repartition(*MESSAGE_ID), batch)
-
-    def _publish(self, sink: Log, answered: DataFrame, batch: BatchId) -> None:
-        with short_lived_tables():
-            sink.append(self._envelopes(self._written_down(answered) if self.calls else answered), batch)
-
-    def _written_down(self, answered: DataFrame) -> DataFrame:
-        """Make the calls, and record them if asked to. A cache would call again after the loss of an executor."""
-        answers = staged(answered.drop("context"), "answers")
-        if self.calls:
-            record_calls(answers, self.calls)
-        return answers
-
-    def _envelopes(self, answered: DataFrame) -> DataFrame:
-        stamped = answered.withColumn("sent_at", F.current_timestamp() if self.clock is None else self.clock)
-        events = to_events(stamped, F.col("sent_at"), ["topic_partition", "msg_offset", "sent_at", "context_offsets"])
-        return encode_events(events).withColumn("headers", F.expr(_HEADERS))
-
 
 def published_events(envelopes: DataFrame) -> DataFrame:
     """What the enrichment published, read back with its source, ``status`` and ``context_offsets``."""
@@ -145,6 +125,10 @@ def published_events(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def _together(answered: DataFrame, unasked: DataFrame) -> DataFrame:
+    return answered.unionByName(unasked, allowMissingColumns=True)
+
+
 def _require_same_way(spark: SparkSession, progress: str, way: str) -> None:
     """Refuse a restart that would not find the saved context, and would silently go on without it."""
     files, saved = Files(spark, progress), f"{progress}/way.json"

@@ -16,19 +16,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tablescribe.models.base import ANSWER_COLUMNS, Answer, RowModel, Utterance
-from tablescribe.models.conversation import Conversation
+from tablescribe.models.conversation import Conversation, Turn
 from tablescribe.operators.messages import SESSION
 from tablescribe.schemas import extended
 from tablescribe.vocabulary import CONTEXT_SIZE
 
+_ROWS_AT_ONCE = 10_000
+_UNASKED = Turn((), Answer(), kept=False)
 _STATE = "last_offset bigint, offsets array<bigint>, clocks array<string>, texts array<string>"
 
 
 def ask_in_turn(messages: DataFrame, model: RowModel, forget_after: timedelta | None = None) -> DataFrame:
-    """Add ``answer`` and ``context_offsets`` to a stream of messages, asking about each once.
+    """Add ``answer`` and ``context_offsets`` to a stream of triaged messages, asking about each sound one once.
 
     A session's state is its last kept utterances and the last offset it has seen. A partition
-    arrives in offset order, so a message at or below that offset is a repeated delivery.
+    arrives in offset order, so a message at or below that offset is a repeated delivery. The
+    malformed messages of a partition pass as a session of their own, and so are seen once too.
     """
     # As a number, the send time passes through pandas untouched by time zones.
     plain = messages.withColumn("sent_at", F.unix_micros("sent_at"))
@@ -44,10 +47,14 @@ def ask_in_turn(messages: DataFrame, model: RowModel, forget_after: timedelta |
         offsets, answered = deque(kept_offsets, CONTEXT_SIZE), []
         for message in _unseen(chunks, last_offset):
             last_offset = message["msg_offset"]
-            _, answer, is_kept = conversation.take(Utterance(message["t"], message["text"]))
+            said = Utterance(message["t"], message["text"])
+            _, answer, is_kept = _UNASKED if message["reject"] else conversation.take(said)
             answered.append((*message.values(), *answer, list(offsets)))
             if is_kept:
                 offsets.append(last_offset)
+            if len(answered) == _ROWS_AT_ONCE:
+                yield pd.DataFrame(answered, columns=output.names, dtype=object)
+                answered = []
         context = conversation.context
         state.update((last_offset, list(offsets), [said.t for said in context], [said.text for said in context]))
         if forget_after:
@@ -55,7 +62,8 @@ def ask_in_turn(messages: DataFrame, model: RowModel, forget_after: timedelta |
         yield pd.DataFrame(answered, columns=output.names, dtype=object)
 
     # Spark converts every input column of every group on its own, so two columns cost less than many.
-    packed = plain.select(F.to_json(F.struct(*SESSION)).alias("session"), F.struct("*").alias("message"))
+    session = F.struct(*SESSION, F.when(F.col("reject").isNotNull(), True).alias("malformed"))
+    packed = plain.select(F.to_json(session).alias("session"), F.struct("*").alias("message"))
     timeout = GroupStateTimeout.ProcessingTimeTimeout if forget_after else GroupStateTimeout.NoTimeout
     answered = packed.groupBy("session").applyInPandasWithState(take_turns, output, _STATE, "append", timeout)
     restored = {"sent_at": F.timestamp_micros("sent_at"), "answer": F.struct(*Answer._fields)}

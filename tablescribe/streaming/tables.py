@@ -8,11 +8,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescribe.operators.relational import join_on, top_rows
+from tablescribe.operators.relational import top_rows
 from tablescribe.sources.versioned import BatchId, VersionedTable
 
 BATCHES_BETWEEN_FOLDS = 30
 
+# The groups of a batch are looked up one by one up to this many. More of them are worth a scan and a join.
+_LOOKUPS = 200
+
 
 class FoldedTable:
     """Each batch appends only its changes, and ``fold`` turns all changes into the current rows.
@@ -22,8 +25,15 @@ class FoldedTable:
     the table doubles, and not at every fold.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, fold: Callable[[DataFrame], DataFrame]) -> None:
-        self._table = VersionedTable(spark, location, f"{schema}, batch_no bigint")
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        fold: Callable[[DataFrame], DataFrame],
+        lookup_key: str | None = None,
+    ) -> None:
+        self._table = VersionedTable(spark, location, f"{schema}, batch_no bigint", lookup_key=lookup_key)
         self._fold = fold
 
     def changes(self) -> DataFrame:
@@ -54,7 +64,8 @@ class Tails:
 
     With these ahead of it, a batch can go through the same sliced windows as a whole table. Keyed
     state would instead bring all of a large group's rows to one task. A row that has been carried
-    for ``forget_after`` is let go.
+    for ``forget_after`` is let go. Files are sorted by a hash of the group, so a small batch reads
+    a few pages of them however many groups there are.
     """
 
     def __init__(
@@ -66,7 +77,7 @@ class Tails:
         length: int,
         forget_after: timedelta | None = None,
     ) -> None:
-        self._table = FoldedTable(spark, location, f"{schema}, saved_at timestamp", self._last_rows)
+        self._table = FoldedTable(spark, location, f"{schema}, saved_at timestamp, lot bigint", self._last_rows, "lot")
         self._keys = keys
         self._length = length
         self._forget_after = forget_after
@@ -75,15 +86,17 @@ class Tails:
         """Whether the batch has extended the tails already, so that they no longer show what came before it."""
         return self._table.holds(batch)
 
-    def ahead_of(self, rows: DataFrame) -> DataFrame:
-        """A batch's rows and at least the tails of their groups, which are marked as ``carried``."""
-        wanted = join_on(self._fresh(self._table.changes()), rows.select(*self._keys).distinct(), self._keys, "semi")
-        tails = wanted.drop("saved_at", "batch_no").withColumn("carried", F.lit(True))
-        return rows.withColumn("carried", F.lit(False)).unionByName(tails, allowMissingColumns=True)
+    def of(self, rows: DataFrame) -> DataFrame:
+        """At least the tails of the groups that a batch's rows belong to."""
+        saved, lots = self._fresh(self._table.changes()), rows.select(F.xxhash64(*self._keys).alias("lot")).distinct()
+        few = [row.lot for row in lots.take(_LOOKUPS + 1)]
+        found = saved.where(F.col("lot").isin(few)) if len(few) <= _LOOKUPS else saved.join(lots, "lot", "semi")
+        return found.drop("saved_at", "lot", "batch_no")
 
     def extend(self, rows: DataFrame, batch: BatchId) -> None:
         """Carry a batch's last rows on to later batches."""
-        self._table.append(self._last_rows(rows.withColumn("saved_at", F.current_timestamp())), batch)
+        saved = rows.withColumns({"saved_at": F.current_timestamp(), "lot": F.xxhash64(*self._keys)})
+        self._table.append(self._last_rows(saved), batch)
 
     def _last_rows(self, rows: DataFrame) -> DataFrame:
         return top_rows(self._fresh(rows), self._keys, [F.desc("msg_offset")], self._length, "_back").drop("_back")
@@ -92,3 +105,9 @@ class Tails:
         if self._forget_after is None:
             return rows
         return rows.where(F.col("saved_at") > F.current_timestamp() - self._forget_after)
+
+
+def after_tails(rows: DataFrame, tails: DataFrame) -> DataFrame:
+    """A batch's rows together with the tails of their groups, which are marked as ``carried``."""
+    carried = tails.withColumn("carried", F.lit(True))
+    return rows.withColumn("carried", F.lit(False)).unionByName(carried, allowMissingColumns=True)

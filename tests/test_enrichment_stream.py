@@ -18,9 +18,10 @@ from tablescribe.session import overridden
 from tablescribe.sources.logs import FileLog, Repeats
 from tablescribe.sources.stores import EventStores
 from tablescribe.streaming.enrichment import Enrichment, published_events
+from tablescribe.streaming.outcomes import Trace
 from tablescribe.streaming.running import CATCH_UP, Pace, wait_for
 from tablescribe.streaming.stages import Stages
-from tablescribe.vocabulary import EVENT_FIELDS
+from tablescribe.vocabulary import EVENT_FIELDS, FALLBACK_HINT
 from tests.echo_model import CrashingEchoModel, EchoModel, expected_events
 from tests.samples import delivery, said, send
 from tests.support import assert_same_table, lose_last_commit, rows_of, run_sql, table
@@ -132,6 +133,42 @@ def test_events_are_unkeyed_json_and_malformed_messages_are_set_aside(spark, run
     assert rows_of(quarantine, "msg_value", "status") == [(b"{rotto", "malformed")]
 
 
+@pytest.mark.parametrize(("context", "lookahead"), [("accepted", False), ("accepted", True), ("seen", False)])
+def test_every_outcome_is_traced_counted_and_echoed_once(spark, run, tmp_path, capfd, context, lookahead):
+    messages = [said(0, "tiro"), delivery(1, b"[]"), said(2, "tiro"), said(3, "guasto"), said(4, "paro")]
+    trace = Trace(f"{tmp_path}/trace")
+    job = Enrichment(EchoModel(spark, lookahead), context, trace=trace, echo=True)
+    run(job, messages[:4])
+    assert job.model.calls == 3
+    assert capfd.readouterr().out.splitlines() == [
+        'ok       0/0 ["0","","unknown",""]',
+        'rejected 0/1 ["not_object"]',
+        'dropped  0/2 ["2","tiro"]',
+        f'fallback 0/3 ["3","","unknown","{FALLBACK_HINT}","no_answer"]',
+        "batch 0: 1 ok, 1 fallback, 1 dropped, 1 rejected",
+    ]
+    lose_last_commit(tmp_path / "progress/events")
+    run(job, messages[1:])
+    assert rows_of(trace.read(spark), "msg_offset", "status", "error", "detail", "batch_no") == [
+        (0, "ok", None, "", 0),
+        (1, "rejected", None, None, 0),
+        (2, "dropped", None, "tiro", 0),
+        (3, "fallback", "no_answer", FALLBACK_HINT, 0),
+        (4, "ok", None, "tiro;guasto" if context == "accepted" else "tiro;tiro;guasto", 1),
+    ]
+    assert rows_of(trace.counts(spark)) == [(0, 1, 1, 1, 1), (1, 1, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("pace", [None, CATCH_UP])
+def test_a_default_log_and_a_default_job_start_together(spark, enriched, tmp_path, pace):
+    raw, messages = FileLog(f"{tmp_path}/raw"), [said(n, f"tiro {n}") for n in range(30)]
+    send(spark, raw, messages)
+    (query,) = Enrichment(EchoModel(spark)).start(spark, raw, enriched, f"{tmp_path}/p", start="earliest", pace=pace)
+    query.processAllAvailable()
+    query.stop()
+    assert rows_of(published_events(enriched.read(spark)), "msg_offset", "dm_hint") == expected_events(messages)
+
+
 @both_contexts
 def test_a_silent_session_is_forgotten_when_asked(spark, run, context):
     job = Enrichment(EchoModel(spark), context, forget_after=timedelta(milliseconds=1))
@@ -149,7 +186,7 @@ def test_running_stages_carry_a_new_message_to_the_store(spark, raw, enriched, t
         send(spark, raw, [said(1, "tiro 17")])
         deadline = time.monotonic() + 120
         while not stores.snapshot().folders and time.monotonic() < deadline:
-            assert not any(query.awaitTermination(1) for query in queries[::2])
+            assert not any(query.awaitTermination(1) for query in queries)
     finally:
         for query in queries:
             query.stop()

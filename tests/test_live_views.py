@@ -68,6 +68,16 @@ def test_a_long_history_is_rewritten_only_once_newer_changes_outweigh_it(spark,
     assert rows_of(numbers.changes(), "id") == [(n,) for n in range(-2, 30_000)]
 
 
+def test_a_small_batch_reads_a_small_part_of_many_saved_tails(spark, tmp_path):
+    tails = tables.Tails(spark, str(tmp_path), "id bigint, msg_offset bigint", ["id"], length=5)
+    tails.extend(spark.range(100_000).selectExpr("id", "id AS msg_offset"), BatchId("query", 0))
+    found = tails.of(spark.range(0, 100_000, 10_000))
+    assert sorted(row.id for row in found.collect()) == list(range(0, 100_000, 10_000))
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 10 <= scan.metrics().apply("numOutputRows").value() <= 10_000
+    assert tails.of(spark.range(99_000, 101_000)).count() == 1000
+
+
 def test_a_late_event_joins_two_sittings(spark, follow, tmp_path):
     view = Sittings(spark, f"{tmp_path}/view")
     follow(view, [delivery(0, {}, seconds=0), delivery(1, {}, seconds=3600)])
