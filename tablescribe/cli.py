@@ -47,7 +47,7 @@ from tablescribe.streaming.running import Pace, live_pace, wait_for
 from tablescribe.streaming.sessions import SessionFeed, Sittings
 from tablescribe.streaming.stages import Stages
 from tablescribe.streaming.store_loader import start_store_loader
-from tablescribe.vocabulary import DEFAULT_CAMPAIGN, DEFAULT_SESSION, DEFAULT_STORE, FEED_FIELDS
+from tablescribe.vocabulary import DEFAULT_CAMPAIGN, DEFAULT_STORE, FEED_FIELDS
 
 _STAND_INS = {"low-roll": LowRollModel, "poor-streak": PoorStreakModel, "fresh-opening": fresh_opening_model}
 _VIEWS = {
@@ -100,7 +100,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--lookahead": {"action": "store_true", "help": "run long sessions in parallel, for a few more calls"},
     "--store": {"default": DEFAULT_STORE, "help": "name of the store (%(default)s)"},
     "--pattern": {"default": f"{DEFAULT_STORE}*", "help": "stores to use (%(default)s)"},
-    "--session": {"default": DEFAULT_SESSION},
+    "--settings": {"help": "Parquet table that gives each file_name a session_id and a campaign"},
+    "--session": {"help": "session of the files without settings (one for each recording)"},
     "--campaign": {"default": DEFAULT_CAMPAIGN},
     "--start": {"type": _start, "default": "latest", "help": "earliest, latest or an ISO instant (%(default)s)"},
     "--batch-rows": {"type": int, "help": "messages per batch (10, or as few as the log allows)"},
@@ -139,11 +140,12 @@ def build_transcripts(spark: SparkSession, args: Namespace) -> None:
     write(recordings.build_transcripts(_recordings(spark, args)), args.location)
 
 
-@_command("--transcripts --sink --quarantine --session --campaign --segment-rows")
+@_command("--transcripts --sink --quarantine --settings --session --campaign --segment-rows")
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish transcripts to the raw log, keyed by session and in order."""
-    lines, sink = transcripts.read_lines(spark, args.transcripts), _log(args.sink, args.segment_rows)
-    publishing.publish_transcripts(lines, sink, args.quarantine, None, args.session, args.campaign)
+    settings = spark.read.schema(TABLES["transcript_files"]).parquet(args.settings) if args.settings else None
+    sink = _log(args.sink, args.segment_rows)
+    publishing.publish_folder(spark, args.transcripts, sink, args.quarantine, settings, args.session, args.campaign)
 
 
 @_command(_ENRICHING)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescribe.operators import transcripts
 from tablescribe.operators.events import encode_events
-from tablescribe.operators.recordings import as_sessions, clean_segments, clip_segments, explode_segments
+from tablescribe.operators.recordings import as_sessions, clean_segments, clip_segments, explode_segments, session_of
 from tablescribe.session import staged
 from tablescribe.sources.logs import Log
+from tablescribe.sources.transcripts import read_lines, recording_of_line
 from tablescribe.vocabulary import DEFAULT_CAMPAIGN, DEFAULT_SESSION, LINE_ID
 
 
@@ -18,7 +19,7 @@ def publish_transcripts(
     sink: Log,
     quarantine: str,
     settings: DataFrame | None = None,
-    default_session: str = DEFAULT_SESSION,
+    default_session: str | Column = DEFAULT_SESSION,
     default_campaign: str = DEFAULT_CAMPAIGN,
 ) -> None:
     """Publish every utterance to the raw log, keyed by session, in the order of files and lines.
@@ -27,13 +28,39 @@ def publish_transcripts(
     blank nor a JSON object is appended to ``quarantine`` with its file and line number.
     """
     is_malformed = F.col("status") == "malformed"
-    parsed = transcripts.parse_lines(lines).withColumn("line_text", F.when(is_malformed, F.col("line_text")))
-    parsed = staged(parsed, "lines")
+    parsed = transcripts.parse_lines(lines).withColumn("own_session", F.lit(default_session))
+    parsed = staged(parsed.withColumn("line_text", F.when(is_malformed, F.col("line_text"))), "lines")
     parsed.where(is_malformed).select(*lines.columns).hint("rebalance").write.mode("append").parquet(quarantine)
-    tagged = transcripts.tag_session(transcripts.well_formed(parsed), settings, default_session, default_campaign)
+    sound = parsed.where(~is_malformed).select(*LINE_ID, "t", "text", "own_session")
+    tagged = transcripts.tag_session(sound, settings, F.col("own_session"), default_campaign)
     sink.publish(transcripts.to_messages(tagged), order=LINE_ID)
 
 
+def publish_folder(
+    spark: SparkSession,
+    folder: str,
+    sink: Log,
+    quarantine: str,
+    settings: DataFrame | None = None,
+    session: str | None = None,
+    campaign: str = DEFAULT_CAMPAIGN,
+) -> None:
+    """Publish the JSON Lines files below a folder.
+
+    ``settings`` may give the files of a ``file_name`` their own ``session_id`` and ``campaign``; of several rows for
+    one name the least counts. Other lines go to ``session``. Without that, each recording is a session of its own,
+    and only the lines that name no recording share the default session.
+    """
+    lines = read_lines(spark, folder)
+    if settings is not None:
+        name = F.url_decode(F.replace(F.substring_index("file_name", "/", -1), F.lit("+"), F.lit("%2B")))
+        chosen = settings.groupBy("file_name").agg(F.min(F.struct("session_id", "campaign")).alias("chosen"))
+        files = lines.select("file_id", name.alias("file_name")).distinct()
+        settings = files.join(chosen, "file_name").select("file_id", "chosen.*")
+    own_session = F.coalesce(session_of(recording_of_line()), F.lit(DEFAULT_SESSION))
+    publish_transcripts(lines, sink, quarantine, settings, session or own_session, campaign)
+
+
 def publish_recordings(recordings: DataFrame, sink: Log) -> None:
     """Publish cleaned and clipped recordings straight to the raw log, each as a session of its own."""
     utterances = explode_segments(clip_segments(clean_segments(as_sessions(recordings))))

@@ -22,9 +22,14 @@ DEFAULT_CLIP_START = "00:00:00"
 DEFAULT_CLIP_END = "99:59:59"
 
 
+def session_of(recording_id: Column) -> Column:
+    """The session id of a recording that is a session of its own."""
+    return F.concat(F.lit("recording-"), recording_id.cast("string"))
+
+
 def as_sessions(recordings: DataFrame) -> DataFrame:
     """Make each recording a session of its own, in the default campaign unless it names one."""
-    session_id = F.concat(F.lit("recording-"), F.col("recording_id").cast("string"))
+    session_id = session_of(F.col("recording_id"))
     return recordings.withColumn("session_id", session_id).fillna({"campaign": DEFAULT_CAMPAIGN})
 
 

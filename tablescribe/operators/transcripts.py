@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescribe.functions.clock import clock_setting, clock_to_seconds, seconds_to_clock
@@ -104,7 +104,7 @@ def compress_timeline(
 def tag_session(
     rows: DataFrame,
     settings: DataFrame | None = None,
-    default_session: str = DEFAULT_SESSION,
+    default_session: str | Column = DEFAULT_SESSION,
     default_campaign: str = DEFAULT_CAMPAIGN,
 ) -> DataFrame:
     """Add ``session_id`` and ``campaign`` from each file's settings, or else from the defaults."""

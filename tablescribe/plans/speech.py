@@ -44,13 +44,11 @@ def build_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the transcripts, and read their files back line by line as the publisher would."""
+    """Write a plain transcript of each recording, and number the lines as they are read back from the files."""
     location = scratch_dir(spark, "transcripts")
-    transcript_files.write_transcripts(recordings.build_transcripts(inputs.recordings(spark, data_dir)), location)
-    lines = with_record(transcript_files.read_lines(spark, location), "line_text", ["recording_id", "seq", "t", "text"])
-    return lines.select(f"{RECORD}.*").selectExpr(
-        "cast(recording_id AS bigint)", "cast(seq AS bigint) + 1 AS line_no", "t", "text"
-    )
+    transcript_files.export_transcripts(recordings.build_transcripts(inputs.recordings(spark, data_dir)), location)
+    lines = with_record(transcript_files.read_lines(spark, location), "line_text", ["t", "text"])
+    return lines.select(transcript_files.recording_of_line().alias("recording_id"), "line_no", f"{RECORD}.*")
 
 
 def collapse_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescribe.operators.ordered import Slices, row_number
@@ -33,6 +33,12 @@ def export_transcripts(utterances: DataFrame, folder: str) -> None:
     lines.write.partitionBy("recording_id").json(folder, ignoreNullFields=False)
 
 
+def recording_of_line() -> Column:
+    """The recording that a row of :func:`read_lines` was written for, by its folder or its own key; else null."""
+    in_folder = F.regexp_extract("file_name", "/recording_id=(-?[0-9]+)/[^/]*$", 1)
+    return F.coalesce(in_folder.try_cast("bigint"), F.get_json_object("line_text", "$.recording_id").try_cast("bigint"))
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the files below ``folder``: ``file_id``, ``file_name``, ``line_no``, ``line_text``.
 

@@ -6,9 +6,11 @@ import pytest
 
 from tablescribe import cli
 from tablescribe.models.live import KEY_VARIABLE
+from tablescribe.operators.messages import decode_messages
 from tablescribe.schemas import TABLES
 from tablescribe.sources.logs import FileLog
 from tablescribe.sources.stores import EventStores
+from tablescribe.vocabulary import DEFAULT_SESSION
 from tests.samples import at, delivery, said, send
 from tests.support import rows_of, table
 
@@ -42,6 +44,30 @@ def test_speech_reaches_the_dashboard_through_the_streams(spark, run, recordings
     assert rows_of(spark.read.parquet(f"{tmp_path}/sittings"), "session_id", "events") == [("s", 4)]
 
 
+@pytest.mark.parametrize("layout", ["", "--file-per-recording"])
+def test_each_recording_is_published_as_a_session_of_its_own_in_few_files(spark, run, tmp_path, layout):
+    segments = [{"start": float(n), "text": f"tiro {n}"} for n in range(40)]
+    listed = [{"recording_id": n, "is_link": False, "segments": segments} for n in (7, 8, 9)]
+    table(spark, TABLES["recordings"], listed).coalesce(1).write.parquet(f"{tmp_path}/recordings")
+    run(f"build-transcripts --recordings @recordings --location @transcripts {layout}")
+    run("publish --transcripts @transcripts --sink @raw --quarantine @rejected")
+    log = FileLog(f"{tmp_path}/raw").read(spark)
+    messages = rows_of(decode_messages(log), "session_id", "msg_offset", "text")
+    assert [row[::2] for row in messages] == [(f"recording-{n}", each["text"]) for n in (7, 8, 9) for each in segments]
+    assert len(log.inputFiles()) <= 2
+
+
+def test_files_take_their_own_settings(spark, run, tmp_path):
+    (tmp_path / "transcripts").mkdir()
+    for name in ("friday 1+2.jsonl", "other.jsonl"):
+        (tmp_path / "transcripts" / name).write_text('{"t": "1", "text": "tiro"}')
+    settings = [{"file_name": "friday 1+2.jsonl", "session_id": "friday"}] * 2
+    table(spark, TABLES["transcript_files"], settings).write.parquet(f"{tmp_path}/settings")
+    run("publish --transcripts @transcripts --sink @raw --quarantine @rejected --settings @settings --campaign c")
+    messages = decode_messages(FileLog(f"{tmp_path}/raw").read(spark))
+    assert rows_of(messages, "session_id", "campaign") == [("friday", "c"), (DEFAULT_SESSION, "c")]
+
+
 def test_a_backfilled_store_can_be_maintained_and_searched(spark, run, recordings, tmp_path, capfd):
     run("backfill --recordings @recordings --stores @stores --model poor-streak")
     run("repair --stores @stores --model fresh-opening")
