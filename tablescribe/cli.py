@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescribe.functions.instants import MINUTE, SECOND
-from tablescribe.jobs import maintenance, publishing
+from tablescribe.jobs import maintenance, publishing, reporting
 from tablescribe.jobs.backfill import backfill_recordings, reprocess_log
 from tablescribe.jobs.indexing import SearchIndex
 from tablescribe.models.base import Model, RowModel
@@ -40,7 +40,9 @@ from tablescribe.sources.stores import EventStores
 from tablescribe.sources.tables import read_table
 from tablescribe.sources.versioned import unused_paths
 from tablescribe.streaming.alerts import HighRiskAlerts
+from tablescribe.streaming.dashboard import RecentDashboard
 from tablescribe.streaming.enrichment import Enrichment
+from tablescribe.streaming.outcomes import Trace
 from tablescribe.streaming.overdue import OverdueMessages
 from tablescribe.streaming.panels import BoundedHistogram, FallbackRate, LivePanels
 from tablescribe.streaming.running import Pace, live_pace, wait_for
@@ -70,6 +72,11 @@ def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
+def _equality(text: str) -> tuple[str, str]:
+    field, value = text.split("=", 1)
+    return field, value
+
+
 def _start(text: str) -> Start:
     return text if text in ("earliest", "latest") else _instant(text)
 
@@ -109,16 +116,20 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--refresh": {"type": float, "default": 5, "help": "seconds between batches (%(default)s)"},
     "--forget-hours": {"type": _hours, "help": "let go of state that is this old (never)"},
     "--once": {"action": "store_true", "help": "work off the backlog and stop"},
-    "--echo": {"action": "store_true", "help": "print the stored events"},
+    "--echo": {"action": "store_true", "help": "print what becomes of every message"},
+    "--trace": {"type": Trace, "metavar": "FOLDER", "help": "keep every message's outcome and each batch's counts"},
+    "--where": {"type": _equality, "nargs": "+", "default": [], "metavar": "FIELD=VALUE", "help": "events to use"},
+    "--follow": {"action": "store_true", "help": "keep refreshing, with the whole feed of the time range"},
     "--each-utterance-once": {"action": "store_true", "help": "skip utterances that were published before"},
     "--file-per-recording": {"action": "store_true", "help": "write a new folder of plain single transcripts"},
     "--now": {"type": _instant, "help": "end of the time range (the present)"},
-    "--minutes": {"type": float, "default": 60, "help": "length of the time range (%(default)s)"},
+    "--minutes": {"type": float, "default": 15, "help": "length of the time range (%(default)s)"},
     "--bucket-seconds": {"type": float, "default": 60, "help": "width of a bar (%(default)s)"},
 }
 
 _ENRICHING = """
     --source --sink --model --context --lookahead --record-calls --forget-hours --progress --start --batch-rows --once
+    --trace --echo
 """
 
 _Job = Callable[[SparkSession, Namespace], None]
@@ -196,12 +207,18 @@ def show(spark: SparkSession, args: Namespace) -> None:
     _present(_SHOWN[args.shown](spark, args.location).read(), args)
 
 
-@_command("--stores --pattern --now --minutes --bucket-seconds --output --rows")
+@_command("--stores --pattern --now --minutes --bucket-seconds --follow --refresh --output --rows")
 def dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Show the total, risk pie, stacked bars and feed of a time range."""
-    now, span = args.now or datetime.now(UTC), args.minutes * MINUTE
-    events = EventStores(spark, args.stores).read(args.pattern, since=(now - span).date(), until=now.date())
-    _present(dashboard_snapshot(events, F.lit(now), span, args.bucket_seconds * SECOND), args)
+    """Show the total, risk pie, stacked bars and feed of a time range, once or moving with the clock."""
+    stores, span, width = EventStores(spark, args.stores), args.minutes * MINUTE, args.bucket_seconds * SECOND
+    now = args.now or datetime.now(UTC)
+    if args.follow:
+        behind = datetime.now(UTC) - now
+        moving = RecentDashboard(stores, args.pattern, span, width, clock=lambda: datetime.now(UTC) - behind)
+        wait_for([moving.start(spark, lambda panels: panels.show(args.rows, truncate=60), args.refresh * SECOND)])
+    else:
+        events = stores.read(args.pattern, since=(now - span).date(), until=now.date())
+        _present(dashboard_snapshot(events, F.lit(now), span, width), args)
 
 
 @_command("terms --stores --pattern --output --rows")
@@ -273,10 +290,22 @@ def unused(spark: SparkSession, args: Namespace) -> None:
         print(path)
 
 
-@_command("plan --archive --output --rows")
+@_command("--source --stores --pattern --output --rows")
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Check game by game that the stores hold what the enriched log published."""
+    events = EventStores(spark, args.stores).read(args.pattern)
+    _present(reporting.reconcile(_log(args.source).read(spark), events), args)
+
+
+@_command("plan --archive|--stores --pattern --where --output --rows")
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Run one of the ready-made plans over an archive."""
-    _present(all_plans()[args.plan](spark, args.archive), args)
+    """Run a ready-made plan over an archive, or a report on events over the stores."""
+    if args.stores and args.plan in reporting.REPORTS:
+        _present(reporting.report(EventStores(spark, args.stores), args.plan, args.pattern, **dict(args.where)), args)
+    elif args.archive and not args.where:
+        _present(all_plans()[args.plan](spark, args.archive), args)
+    else:
+        raise argparse.ArgumentError(None, f"--where needs --stores, which works with: {', '.join(reporting.REPORTS)}")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -287,11 +316,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for name in arguments:
-            command.add_argument(name, **_ARGUMENTS[name])
+            if "|" not in name:
+                command.add_argument(name, **_ARGUMENTS[name])
+                continue
+            either = command.add_mutually_exclusive_group(required=True)
+            for choice in name.split("|"):
+                either.add_argument(choice, **_ARGUMENTS[choice] | {"required": False})
     args = parser.parse_args(argv)
     try:
         args.job(SparkSession.getActiveSession() or build_session(), args)
-    except ModelSetupError as problem:
+    except (ModelSetupError, argparse.ArgumentError) as problem:
         parser.error(str(problem))
 
 
@@ -320,7 +354,7 @@ def _context_model(spark: SparkSession, args: Namespace) -> Model:
 
 def _enrichment(spark: SparkSession, args: Namespace) -> Enrichment:
     model = _context_model(spark, args)
-    return Enrichment(model, args.context, forget_after=args.forget_hours, calls=args.record_calls)
+    return Enrichment(model, args.context, None, args.forget_hours, args.record_calls, args.trace, args.echo)
 
 
 def _pace(args: Namespace) -> Pace:

@@ -49,9 +49,9 @@ def call_error(http_status: Column, reply: Column) -> Column:
 
 
 def billed_tokens(response: str, kind: str) -> Column:
-    """The ``input_tokens`` or ``output_tokens`` of a parsed response, 0 unless a plausible integer."""
+    """The ``input_tokens`` or ``output_tokens`` of a parsed response, null unless a plausible integer."""
     count = F.expr(as_integer(f"{response}.usage.{kind}"))
-    return F.when(count.between(0, _MAX_TOKENS_PER_CALL), count).otherwise(0)
+    return F.when(count.between(0, _MAX_TOKENS_PER_CALL), count)
 
 
 def extract_json(reply: str) -> Column:

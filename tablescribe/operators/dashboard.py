@@ -54,13 +54,17 @@ def event_feed(events: DataFrame, by: str = "campaign", length: int = 20) -> Dat
     return newest.select(by, "feed_pos", "doc_id", "ts", *FEED_FIELDS)
 
 
-def session_feed(events: DataFrame) -> DataFrame:
-    """Every session's events in game order: by clock, then by the order they were processed in."""
+def in_game_order(events: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``t_sec``, and ``feed_pos`` within each group: by clock, then by the order of processing."""
     timed = events.withColumn("t_sec", clock_to_seconds(F.col("event_time")))
     timed = timed.withColumn("game_order", F.coalesce("t_sec", F.lit(_NO_CLOCK)))
-    sessions = Slices.of(timed, ["session_id"], ["game_order", "ts", "doc_id"], row_id=["doc_id"])
-    numbered = sessions.running(timed, feed_pos=row_number())
-    return numbered.select("doc_id", "session_id", "feed_pos", "t_sec", *FEED_FIELDS)
+    groups = Slices.of(timed, by, ["game_order", "ts", "doc_id"], row_id=["doc_id"])
+    return groups.running(timed, feed_pos=row_number()).drop("game_order")
+
+
+def session_feed(events: DataFrame) -> DataFrame:
+    """Every session's events in game order."""
+    return in_game_order(events, ["session_id"]).select("doc_id", "session_id", "feed_pos", "t_sec", *FEED_FIELDS)
 
 
 def total_events(events: DataFrame) -> DataFrame:
@@ -108,11 +112,20 @@ def dashboard_snapshot(
 ) -> DataFrame:
     """The total, risk pie, stacked bars and feed of the ``span`` that ends at ``now``."""
     shown = events.where(within(span, now))
-    bars = risk_histogram(shown, width)
     newest_first = [F.desc("ts"), F.desc("doc_id")]
     # This window sees only the rows that the limit leaves.
     feed_pos = F.row_number().over(Window.orderBy(*newest_first))
     feed = shown.orderBy(*newest_first).limit(feed_length).select(feed_pos.alias("feed_pos"), *FEED_FIELDS)
+    return _all_panels(risk_histogram(shown, width), feed)
+
+
+def recent_panels(shown: DataFrame, width: timedelta) -> DataFrame:
+    """The total, risk pie and stacked bars of some events, and a feed of all of them, oldest first."""
+    numbered = Slices.of(shown, [], ["ts", "doc_id"]).running(shown, feed_pos=row_number())
+    return _all_panels(risk_histogram(shown, width), numbered.select("feed_pos", *FEED_FIELDS))
+
+
+def _all_panels(bars: DataFrame, feed: DataFrame) -> DataFrame:
     panels = stack_panels({**count_panels(bars), "histogram": bars, "feed": feed})
     details = (name for name in FEED_FIELDS if name != "party_risk")
     return panels.select("panel", "bucket", "party_risk", "feed_pos", "events", "share", *details)

@@ -46,6 +46,19 @@ def decode_enriched(deliveries: DataFrame, fields: Sequence[str] = EVENT_FIELDS)
     )
 
 
+def with_origin(events: DataFrame) -> DataFrame:
+    """Name the raw message behind each event that the enrichment published, its ``status`` and ``context_offsets``."""
+    header = F.col("headers")
+    return events.withColumns(
+        {
+            "topic_partition": header["source_partition"].cast("int"),
+            "msg_offset": header["source_offset"].cast("bigint"),
+            "status": header["status"],
+            "context_offsets": F.from_json(header["context_offsets"], "array<bigint>"),
+        }
+    )
+
+
 def as_documents(events: DataFrame, store_name: str) -> DataFrame:
     """Give events from a log a store, and a ``doc_id`` that follows from their place in the log.
 

@@ -57,7 +57,7 @@ def model_outages(responses: DataFrame) -> DataFrame:
 
 def model_cost(responses: DataFrame, deliveries: DataFrame, prices: DataFrame) -> DataFrame:
     """Tokens and cents per campaign and model, and the part that went on asking about a message again."""
-    per_model = with_tokens(responses).groupBy(*MESSAGE_ID, "model_name").agg(
+    per_model = with_tokens(responses).fillna(0, list(TOKEN_KINDS)).groupBy(*MESSAGE_ID, "model_name").agg(
         F.count("*").alias("calls"),
         F.min("call_id").alias("first_call"),
         *(F.sum(name).alias(name) for name in TOKEN_KINDS),
@@ -91,6 +91,28 @@ def model_cost(responses: DataFrame, deliveries: DataFrame, prices: DataFrame) -
     )
 
 
+def estimate_backfill(utterances: DataFrame, responses: DataFrame, prices: DataFrame) -> DataFrame:
+    """For each session and priced model, what one call per utterance would cost, and take if made one by one.
+
+    The estimate goes by the model's ``history_calls`` that say what they were billed for, and is null without any.
+    """
+    means = (F.avg(name).alias(name) for name in (*TOKEN_KINDS, "latency_ms"))
+    history = with_tokens(responses).dropna(subset=list(TOKEN_KINDS)).groupBy("model_name")
+    rate = f"""struct(
+        model_name,
+        coalesce(calls, 0) AS history_calls,
+        (input_tokens * input_cents + output_tokens * output_cents) / {_TOKENS_PER_PRICE} AS cents,
+        latency_ms / 1000 AS seconds
+    )"""
+    # The price list has a row per model on offer, whatever the size of the archive.
+    rates = prices.join(history.agg(F.count("*").alias("calls"), *means), "model_name", "left")
+    sessions = utterances.groupBy("session_id").agg(F.count("*").alias("calls"))
+    priced = sessions.withColumn("rates", rates.agg(F.collect_list(F.expr(rate))).scalar())
+    return priced.select("session_id", "calls", F.inline("rates")).selectExpr(
+        "session_id", "model_name", "calls", "history_calls", "calls * cents AS cost_cents", "calls * seconds AS serial_seconds"
+    )
+
+
 def repeated_call_agreement(responses: DataFrame) -> DataFrame:
     """For messages annotated more than once, how often each first verdict became each last one."""
     annotated = parse_annotation(with_reply(responses), "reply", ["party_risk"]).where(F.col("annotation").isNotNull())

@@ -30,7 +30,7 @@ def with_reply(responses: DataFrame) -> DataFrame:
 
 
 def with_tokens(responses: DataFrame) -> DataFrame:
-    """Add the ``input_tokens`` and ``output_tokens`` that each recorded call was billed for."""
+    """Add the ``input_tokens`` and ``output_tokens`` that each recorded call was billed for, where it says."""
     tokens = {kind: annotation.billed_tokens(RECORD, kind) for kind in TOKEN_KINDS}
     return _with_response(responses, annotation.USAGE_FIELD).withColumns(tokens).drop(RECORD, _JSON)
 

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablescribe.plans import inputs
-from tablescribe.session import scratch_dir
+from tablescribe.session import scratch_dir, staged
 from tablescribe.sources.tables import stream_table
 from tablescribe.streaming.alerts import HighRiskAlerts
+from tablescribe.streaming.dashboard import RecentDashboard, latest_arrival
 from tablescribe.streaming.overdue import OverdueMessages
 from tablescribe.streaming.panels import BoundedHistogram, FallbackRate, LivePanels
-from tablescribe.streaming.running import CATCH_UP
+from tablescribe.streaming.running import CATCH_UP, wait_for
 from tablescribe.streaming.sessions import SessionFeed, Sittings
+from tablescribe.streaming.store_loader import start_store_loader
 
 _EventView = LivePanels | BoundedHistogram | FallbackRate | SessionFeed | Sittings | HighRiskAlerts
 
@@ -54,6 +56,16 @@ def live_overdue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return view.read()
 
 
+def live_recent_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one dashboard of the last fifteen minutes open while the log is loaded, and give its last refresh."""
+    stores, progress = inputs.empty_stores(spark), scratch_dir(spark, "progress")
+    dashboard = RecentDashboard(stores, clock=lambda: latest_arrival(stores.read()))
+    for log in inputs.in_halves(inputs.enriched_log(spark, data_dir)):
+        wait_for(start_store_loader(spark, log, stores, progress, pace=CATCH_UP))
+        panels = staged(dashboard.panels(), "panels")
+    return panels
+
+
 def _follow(spark: SparkSession, data_dir: str, kind: type[_EventView], in_waves: bool = True) -> DataFrame:
     view = kind(spark, scratch_dir(spark, "view"))
     pace, segment_rows = (inputs.in_waves(spark), inputs.WAVE_ROWS_PER_CORE) if in_waves else (CATCH_UP, None)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescribe.functions import annotation
-from tablescribe.operators import estimates, model_calls, parsing
+from tablescribe.operators import estimates, model_calls, parsing, transcripts
 from tablescribe.plans import inputs
 from tablescribe.sources.tables import read_table
 
@@ -43,6 +43,14 @@ def model_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_calls.model_cost(inputs.responses(spark, data_dir), inputs.raw_log(spark, data_dir), prices)
 
 
+def estimate_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate from past calls what enriching each transcribed session would cost and take, with each model."""
+    utterances = transcripts.utterances(inputs.lines(spark, data_dir))
+    tagged = transcripts.tag_session(utterances, inputs.file_settings(spark, data_dir))
+    prices = read_table(spark, data_dir, "model_prices")
+    return model_calls.estimate_backfill(tagged, inputs.responses(spark, data_dir), prices)
+
+
 def repeated_call_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often the model changes its verdict when asked about a message again."""
     return model_calls.repeated_call_agreement(inputs.responses(spark, data_dir))

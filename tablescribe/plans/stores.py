@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescribe.functions.annotation import is_fallback
-from tablescribe.jobs import backfill, maintenance, publishing
+from tablescribe.jobs import backfill, maintenance, publishing, reporting
 from tablescribe.models.rules import LowRollModel
 from tablescribe.operators.events import as_documents, decode_enriched, encode_events
 from tablescribe.operators.messages import set_rejected_aside
 from tablescribe.plans import inputs
 from tablescribe.session import scratch_dir
 from tablescribe.sources.logs import FileLog
-from tablescribe.sources.stores import EventStores
+from tablescribe.sources.stores import EventStores, in_stores
 from tablescribe.vocabulary import DEFAULT_STORE, EVENT_FIELDS, UTTERANCE_ID
 
 
@@ -110,6 +110,12 @@ def repair_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.read().select("doc_id", outcome.alias("outcome"), "ts", "roll", "party_risk", "dm_hint")
 
 
+def reconcile_store(spark: SparkSession, data_dir: str, pattern: str = f"{DEFAULT_STORE}*") -> DataFrame:
+    """Check game by game that the stores hold what the enriched log published, and say where a reload must start."""
+    stored = inputs.events(spark, data_dir).where(in_stores(pattern))
+    return reporting.reconcile(inputs.enriched_log(spark, data_dir), stored)
+
+
 def _view_contents(stores: EventStores, pattern: str) -> DataFrame:
     view = stores.open_view("events_" + re.sub(r"\W", "_", pattern.replace("*", "_any")), pattern)
     figures = [F.count("*").alias("events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]

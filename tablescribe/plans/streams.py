@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablescribe.models.base import Model
+from tablescribe.jobs.reporting import session_moments
 from tablescribe.models.rules import fresh_opening_model
-from tablescribe.operators.events import decode_enriched
+from tablescribe.operators.events import decode_enriched, with_origin
 from tablescribe.operators.lookahead import LOOKAHEAD_SLICE_ROWS
 from tablescribe.operators.messages import decode_messages
 from tablescribe.operators.ordered import slices_of
@@ -22,10 +22,11 @@ from tablescribe.session import scratch_dir
 from tablescribe.sources.logs import ArchivedLog, FileLog, Repeats, Source, Start
 from tablescribe.streaming.enrichment import Enrichment, published_events
 from tablescribe.streaming.intake import Intake
+from tablescribe.streaming.outcomes import Trace
 from tablescribe.streaming.running import CATCH_UP, LIVE_BATCH_ROWS, Pace, wait_for
 from tablescribe.streaming.stages import Stages
 from tablescribe.streaming.store_loader import start_store_loader
-from tablescribe.vocabulary import EVENT_FIELDS, UTTERANCE_ID
+from tablescribe.vocabulary import EVENT_FIELDS, GAME, UTTERANCE_ID
 
 SUBSCRIBED_AT = datetime(2026, 3, 14, 20, 30, tzinfo=UTC)
 
@@ -69,15 +70,22 @@ def enrich_new_messages(spark: SparkSession, data_dir: str, since: datetime = SU
     return events.select("topic_partition", "msg_offset", "session_id", "status", context_size)
 
 
+def live_outcome_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace what becomes of every message while the enrichment runs, across a restart, with each batch's counts."""
+    trace = Trace(scratch_dir(spark, "trace"))
+    _enriched_with_restart(spark, data_dir, Enrichment(inputs.recorded_model(spark, data_dir), trace=trace))
+    return trace.read(spark)
+
+
 def resume_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the enrichment halfway and restart it, showing the context that each event was given."""
-    events = _enriched_with_restart(spark, data_dir, inputs.recorded_model(spark, data_dir))
+    events = _enriched_with_restart(spark, data_dir, Enrichment(inputs.recorded_model(spark, data_dir)))
     return events.select("topic_partition", "msg_offset", "session_id", "status", "context_offsets")
 
 
 def stream_feedback_enrichment(spark: SparkSession, data_dir: str, batch_rows: int = 500_000) -> DataFrame:
     """Run the stream with a model whose verdicts depend on the context carried across a restart."""
-    events = _enriched_with_restart(spark, data_dir, fresh_opening_model(), batch_rows)
+    events = _enriched_with_restart(spark, data_dir, Enrichment(fresh_opening_model()), batch_rows)
     return events.select("topic_partition", "msg_offset", "session_id", "raw_text", "context_offsets")
 
 
@@ -86,7 +94,7 @@ def stream_lookahead_enrichment(
 ) -> DataFrame:
     """Reach the events of :func:`stream_feedback_enrichment` in uncapped batches, in slices of ``slice_rows``."""
     with slices_of(spark, slice_rows):
-        events = _enriched_with_restart(spark, data_dir, replace(fresh_opening_model(), lookahead=True))
+        events = _enriched_with_restart(spark, data_dir, Enrichment(replace(fresh_opening_model(), lookahead=True)))
     return events.select("topic_partition", "msg_offset", "session_id", "raw_text", "context_offsets")
 
 
@@ -103,6 +111,18 @@ def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_stream_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every streaming stage, from the raw log to daily counts by risk, going by send time."""
+    return _all_stages(spark, data_dir).daily_risk()
+
+
+def raw_stream_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the stream into its store, then list from that store each game's dangerous moments, with its totals."""
+    stages = _all_stages(spark, data_dir)
+    moments = with_origin(session_moments(stages.stores, stages.store_name, party_risk="high"))
+    shown = ("feed_pos", "event_time", "character", "action", "dm_hint", "session_events", "session_fallbacks")
+    return moments.select("topic_partition", "msg_offset", *GAME, *shown)
+
+
+def _all_stages(spark: SparkSession, data_dir: str) -> Stages:
     folder = scratch_dir(spark, "stages")
     stages = Stages(
         spark,
@@ -114,7 +134,7 @@ def raw_stream_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         start_at="earliest",
     )
     stages.catch_up()
-    return stages.daily_risk()
+    return stages
 
 
 def _enriched(spark: SparkSession, data_dir: str, start: Start) -> DataFrame:
@@ -124,11 +144,11 @@ def _enriched(spark: SparkSession, data_dir: str, start: Start) -> DataFrame:
     return published_events(sink.read(spark))
 
 
-def _enriched_with_restart(spark: SparkSession, data_dir: str, model: Model, cap: int | None = None) -> DataFrame:
+def _enriched_with_restart(spark: SparkSession, data_dir: str, job: Enrichment, cap: int | None = None) -> DataFrame:
     sink, progress = FileLog(scratch_dir(spark, "enriched")), scratch_dir(spark, "progress")
 
     def start_job(source: Source) -> list[StreamingQuery]:
-        return Enrichment(model).start(spark, source, sink, progress, start="earliest", pace=Pace(None, cap))
+        return job.start(spark, source, sink, progress, start="earliest", pace=Pace(None, cap))
 
     inputs.play_with_restart(inputs.raw_log(spark, data_dir), start_job, cap and math.ceil(cap / _SEGMENTS_PER_CAP))
     return published_events(sink.read(spark))

@@ -43,7 +43,8 @@ CONTEXT_TYPE = "array<struct<t: string, text: string>>"
 # One row of an event store: the event, where it came from and what maintenance has done to it.
 STORED_EVENT = f"""
     doc_id bigint, ts timestamp, {_EVENT},
-    topic_partition int, msg_offset bigint, ts_parsed boolean, last_change string, copies bigint
+    topic_partition int, msg_offset bigint, sent_at timestamp, headers map<string, string>, ts_parsed boolean,
+    last_change string, copies bigint
 """
 
 

@@ -14,7 +14,7 @@ from tablescribe.files import Files
 from tablescribe.models.base import Model, answer_column
 from tablescribe.operators.context import ContextKind, seen_context
 from tablescribe.operators.enrichment import ask_with_feedback, enters_context, takes_turns
-from tablescribe.operators.events import decode_enriched
+from tablescribe.operators.events import decode_enriched, with_origin
 from tablescribe.operators.messages import SESSION, sessions_of, triage
 from tablescribe.session import cached, short_lived_tables, staged
 from tablescribe.sources.logs import Log, Source, Start
@@ -114,15 +114,7 @@ class Enrichment:
 
 def published_events(envelopes: DataFrame) -> DataFrame:
     """What the enrichment published, read back with its source, ``status`` and ``context_offsets``."""
-    header = F.col("headers")
-    return decode_enriched(envelopes).withColumns(
-        {
-            "topic_partition": header["source_partition"].cast("int"),
-            "msg_offset": header["source_offset"].cast("bigint"),
-            "status": header["status"],
-            "context_offsets": F.from_json(header["context_offsets"], "array<bigint>"),
-        }
-    )
+    return with_origin(decode_enriched(envelopes))
 
 
 def _together(answered: DataFrame, unasked: DataFrame) -> DataFrame:

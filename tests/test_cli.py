@@ -29,15 +29,28 @@ def recordings(spark, tmp_path):
     table(spark, TABLES["recordings"], [recording]).write.parquet(f"{tmp_path}/recordings")
 
 
-def test_speech_reaches_the_dashboard_through_the_streams(spark, run, recordings, tmp_path):
+def test_speech_reaches_the_dashboard_through_the_streams(spark, run, recordings, tmp_path, capfd):
     run("build-transcripts --recordings @recordings --location @transcripts")
     run("publish --transcripts @transcripts --sink @raw --quarantine @rejected --session s")
-    run("run --source @raw --sink @enriched --stores @stores --progress @p --model low-roll --start earliest --once")
+    streams = "--source @raw --sink @enriched --stores @stores --progress @p"
+    run(f"run {streams} --model low-roll --start earliest --once --echo")
     run("dashboard --stores @stores --output @panels")
+    run("report filter_events --stores @stores --where party_risk=high roll=4 --output @matching")
+    for name in ("session_feed", "session_summary"):
+        run(f"report {name} --stores @stores --output @{name}")
+    run("reconcile --source @enriched --stores @stores --output @reconciled")
     for view in ("alerts", "sittings"):
         run(f"watch {view} --source @enriched --location @views/{view} --once")
         run(f"show {view} --location @views/{view} --output @{view}")
 
+    def written(name, *columns):
+        return rows_of(spark.read.parquet(f"{tmp_path}/{name}"), *columns)
+
+    assert "batch 0: 3 ok, 1 fallback, 1 dropped, 0 rejected" in capfd.readouterr().out
+    assert written("matching", "event_time") == [("00:00:05",)]
+    assert written("session_feed", "feed_pos", "t_sec") == [(1, 0), (2, 5), (3, 7), (4, 10)]
+    assert written("session_summary", "events", "high_risk", "fallbacks") == [(4, 3, 1)]
+    assert written("reconciled", "published", "stored", "reload_offset") == [(4, 4, None)]
     pie = spark.read.parquet(f"{tmp_path}/panels").where("panel = 'risk'")
     assert rows_of(pie, "party_risk", "events") == [("high", 3), ("unknown", 1)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/alerts"), "session_id") == [("s",)]

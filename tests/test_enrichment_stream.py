@@ -196,3 +196,13 @@ def test_running_stages_carry_a_new_message_to_the_store(spark, raw, enriched, t
 def test_the_stream_over_an_archive_equals_the_batch(spark, odd_archive):
     expected = run_sql(odd_archive, sql.statement("enrich")).drop_columns("ingest_ts")
     assert_same_table(streams.enrich_stream(spark, odd_archive).drop("ingest_ts"), expected)
+
+
+def test_the_counts_of_an_archives_trace_add_up_to_its_outcomes(spark, odd_archive):
+    trace = streams.live_outcome_trace(spark, odd_archive)
+    tallies = rows_of(trace.groupBy("batch_no", "status", "batch_count").count())
+    assert all(stated == counted for _, _, stated, counted in tallies)
+    expected = run_sql(odd_archive, sql.statement("outcome_status")).to_pydict()
+    for status in ("ok", "fallback", "dropped"):
+        assert sum(row[2] for row in tallies if row[1] == status) == sum(expected[status])
+    assert trace.count() == len(run_sql(odd_archive, sql.statement("decode_events")))

@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 from collections import Counter
 from datetime import timedelta
+from queue import Queue
 from random import Random
 
 import pytest
 
+from tablescribe.functions.instants import SECOND
 from tablescribe.plans import live, sql
 from tablescribe.schemas import ENVELOPE, TABLES
 from tablescribe.sources.logs import FileLog
@@ -16,6 +18,7 @@ from tablescribe.sources.stores import EventStores
 from tablescribe.sources.versioned import BatchId
 from tablescribe.streaming import store_loader, tables
 from tablescribe.streaming.alerts import HighRiskAlerts
+from tablescribe.streaming.dashboard import RecentDashboard
 from tablescribe.streaming.overdue import OverdueMessages
 from tablescribe.streaming.panels import BoundedHistogram, LivePanels
 from tablescribe.streaming.running import CATCH_UP, Pace, wait_for
@@ -174,3 +177,22 @@ def test_the_loader_echoes_every_event_and_keeps_its_folders_few(spark, tmp_path
     assert [json.loads(line)["roll"] for line in capfd.readouterr().out.splitlines()] == list(range(1750))
     assert rows_of(stores.read(), "roll") == [(n,) for n in range(1750)]
     assert len(stores.snapshot().folders) == 2
+
+
+def test_an_open_dashboard_shows_later_appends_and_lets_old_events_leave(spark, tmp_path):
+    stores, now, totals = EventStores(spark, str(tmp_path)), [at(900)], Queue()
+
+    def wait_until_total_is(expected):
+        assert any(totals.get(timeout=120) == [(expected,)] for _ in range(50))
+
+    dashboard = RecentDashboard(stores, clock=lambda: now[-1])
+    query = dashboard.start(spark, lambda panels: totals.put(rows_of(panels.where("panel = 'total'"), "events")), SECOND)
+    try:
+        wait_until_total_is(0)
+        events = [{"doc_id": n, "store_name": "enriched", "ts": at(n)} for n in (-1, 0, 900, 1000)]
+        stores.append(table(spark, TABLES["stored_events"], events))
+        wait_until_total_is(2)
+        now.append(at(901))
+        wait_until_total_is(1)
+    finally:
+        query.stop()
