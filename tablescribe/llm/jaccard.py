@@ -72,14 +72,14 @@ class Similarity:
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the other rows it links with.
+    """For every document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the other rows it links with.
 
-    The component id is the smallest ``doc_id`` that can be reached by links, the row's own included. A text that is
-    null or has no words links with nothing. So does a row with a null id, whose component id is null. Rows that
-    share an id are compared like any others, so repeated rows link with each other. Other columns are ignored.
+    The component id is the smallest ``doc_id`` that can be reached by links, the document's own included. A text that
+    is null or has no words links with nothing. So does a row with a null id, whose component id is null. Repeats of
+    a row count as links and share its one result; other rows of that id get their own. Other columns are ignored.
     """
     classes = _classes(docs, similarity)
-    return classes.select("doc_id", "n_shingles", F.col("root.doc_id").alias("component_id"), "n_links")
+    return classes.select("node.doc_id", "n_shingles", F.col("root.doc_id").alias("component_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -87,10 +87,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows with the same id and text, the one whose other columns come first as JSON stays.
     """
-    classes = _classes(docs, similarity).where(F.col("doc_id").isNotNull())
+    classes = _classes(docs, similarity).where(F.col("node.doc_id").isNotNull())
     key = unused_name(docs, "_key")
-    rows = classes.groupBy(_node().alias(key), (F.col("root") == _node()).alias("stays")).count()
-    surplus = staged(rows.where(~F.col("stays") | (F.col("count") > 1)), "surplus")
+    rows = classes.select(F.col("node").alias(key), (F.col("root") == F.col("node")).alias("stays"), "copies")
+    surplus = staged(rows.where(~F.col("stays") | (F.col("copies") > 1)), "surplus")
     keyed = docs.withColumn(key, F.struct(*_row_key()))
     kept = keyed.join(broadcast_if_few(surplus.select(key)), key, "left_anti").drop(key)
     repeated = surplus.where("stays").select(key)
@@ -102,21 +102,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every row's key, set size and number of links, and the key of the first row of its component as ``root``."""
+    """Each distinct row's key as ``node``, that of its component's first row as ``root``, and its figures."""
     texts = docs.select(*_row_key(), "text")
-    signatures = staged(_signatures(texts, similarity), "signatures")
-    takes_part = F.col("doc_id").isNotNull() & (F.col("size") > 0)
-    sets = staged(_distinct_sets(signatures.where(takes_part)), "sets")
+    rows, sets = _distinct_rows_and_sets(_signatures(texts, similarity))
     members = _grouped(_linkable(sets, similarity))
     comparisons = _comparisons(_stored_groups(texts, members, similarity), _group_pairs(members, similarity))
     linked = staged(comparisons.mapInArrow(partial(compare_groups, percent=similarity.percent), LINKED_SETS), "links")
-    related = staged(_related_sets(sets, linked), "related")
-    rows = signatures.select("doc_id", "text_hash", "size", F.when(takes_part, F.col("digest")).alias("digest"))
-    return rows.join(related, "digest", "left").select(
-        "doc_id",
-        "text_hash",
+    return rows.join(staged(_related_sets(sets, linked), "related"), "digest", "left").select(
+        "node",
+        "copies",
         F.col("size").alias("n_shingles"),
-        F.coalesce("root", _node()).alias("root"),
+        F.coalesce("root", "node").alias("root"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
@@ -154,12 +150,21 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return signed.select("doc_id", "text_hash", "signature.*")
 
 
-def _distinct_sets(signatures: DataFrame) -> DataFrame:
-    """One row per set, with its first row as ``node``. The short ``set_key`` is stable once the table is stored."""
-    sets = signatures.groupBy("digest", "size").agg(
-        F.min(_node()).alias("node"), F.count("*").alias("copies"), F.first("rare").alias("rare")
+def _distinct_rows_and_sets(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows and the distinct sets, each with its number of ``copies`` and its first row as ``node``.
+
+    One aggregate makes both, so that the rare tokens are shuffled and stored only once, with the sets. The short
+    ``set_key`` is stable because the table is stored. A row that can have no links has no digest.
+    """
+    digest = F.when(F.col("doc_id").isNotNull() & (F.col("size") > 0), F.col("digest"))
+    twice = signatures.withColumn("digest", digest).withColumn("row", F.explode(F.array(_node(), F.lit(None))))
+    is_set = F.col("row").isNull()
+    entries = twice.groupBy("digest", "size", "row").agg(
+        F.min(_node()).alias("node"), F.count("*").alias("copies"), F.first(F.when(is_set, F.col("rare"))).alias("rare")
     )
-    return sets.withColumn("set_key", F.monotonically_increasing_id())
+    marked = entries.withColumns({"is_set": is_set, "set_key": F.monotonically_increasing_id()})
+    stored = staged(marked.drop("row"), "sets")
+    return stored.where("NOT is_set"), stored.where("is_set AND digest IS NOT NULL")
 
 
 def _linkable(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -197,15 +202,22 @@ def _stored_groups(texts: DataFrame, members: DataFrame, similarity: Similarity)
 
 
 def _group_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of groups whose rare tokens and set sizes allow a link between them."""
+    """The pairs of groups whose rare tokens and set sizes allow a link between them.
+
+    The left group is the one that travels to the other, so it is the one with fewer members at the shared tokens.
+    """
     cells = members.select(F.explode("tokens").alias("token"), "group", "size")
-    matrix = cells.groupBy("token", "group").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    left, right = (matrix.toDF("token", *(f"{side}_{name}" for name in matrix.columns[1:])) for side in ("left", "right"))
-    larger = F.greatest("left_least", "right_least")
-    sizes_fit = 100 * F.least("left_most", "right_most") >= similarity.percent * larger
-    meetings = left.join(right, "token").where((F.col("left_group") < F.col("right_group")) & sizes_fit)
-    pairs = meetings.groupBy("left_group", "right_group").agg(F.count("*").alias("shared"), F.min(larger).alias("size"))
-    return pairs.where(F.col("shared") >= similarity.rare_overlap(F.col("size"))).select("left_group", "right_group")
+    sizes = F.min("size").alias("least"), F.max("size").alias("most")
+    matrix = cells.groupBy("token", "group").agg(F.struct(F.count("*").alias("holders"), "group", *sizes)).drop("group")
+    one, other = F.col("one"), F.col("other")
+    larger = F.greatest(one["least"], other["least"])
+    sizes_fit = 100 * F.least(one["most"], other["most"]) >= similarity.percent * larger
+    meetings = matrix.toDF("token", "one").join(matrix.toDF("token", "other"), "token")
+    by_pair = meetings.where((one["group"] < other["group"]) & sizes_fit).groupBy(one["group"], other["group"])
+    ends = (F.struct(F.sum(end["holders"]).alias("load"), end["group"].alias("group")) for end in (one, other))
+    shares_enough = F.count("*") >= similarity.rare_overlap(F.min(larger))
+    pairs = by_pair.agg(F.sort_array(F.array(*ends))["group"].alias("ends"), shares_enough.alias("qualifies"))
+    return pairs.where("qualifies").selectExpr("ends[0] AS left_group", "ends[1] AS right_group")
 
 
 def _comparisons(groups: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -223,4 +235,5 @@ def _related_sets(sets: DataFrame, linked: DataFrame) -> DataFrame:
     by_set = facts.groupBy("node").agg(F.sum("links").alias("links"), F.min("root").alias("root"))
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     joined = sets.select("digest", "node", "copies").join(by_set, "node", "left")
-    return joined.select("digest", F.coalesce("root", "node").alias("root"), n_links.alias("n_links")).where("n_links > 0")
+    related = joined.select("digest", F.coalesce("root", "node").alias("root"), n_links.alias("n_links"))
+    return related.where("n_links > 0")

@@ -11,6 +11,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ T = TypeVar("T")
 
 # Small enough for the working arrays of a slice to stay in the processor's caches.
 SLICE_BYTES = 2**19
-_FAN_IN = 16
+_FAN_IN = 8
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 
 
@@ -86,10 +87,10 @@ def fold_texts(docs: DataFrame, summarise: Callable[[Iterator[pa.Array]], T], me
     """
 
     def packed(summary: T) -> pa.RecordBatch:
-        return pa.record_batch({"summary": [cloudpickle.dumps(summary)]})
+        return pa.record_batch({"summary": [zstandard.compress(cloudpickle.dumps(summary), level=1)]})
 
     def merged(blobs: Iterable[bytes]) -> T:
-        return reduce(merge, map(pickle.loads, blobs), summarise(iter(())))
+        return reduce(merge, (pickle.loads(zstandard.decompress(blob)) for blob in blobs), summarise(iter(())))
 
     def at_leaf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed(summarise(part for batch in batches for part in text_slices(batch["text"])))
