@@ -1,6 +1,6 @@
 r"""Conversations as training text, with a loss mask over what the assistant says.
 
-Each turn is written as ``### role: text</turn>`` and a line break. Inside roles and texts, the backslash and the control
+Each turn is written as ``### role: text</turn>`` and a line break. In roles and texts, the backslash and the control
 strings ``###`` and ``</turn>`` are written as ``\b``, ``\h`` and ``\e``, and a role's colons as ``\c``. A text can
 therefore never pose as a turn, and reading the result back gives exactly the turns that went in.
 """
@@ -28,7 +28,7 @@ Escapes = tuple[tuple[str, str], ...]
 def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``: ``conv_id``, ``part``, ``formatted``, ``loss_spans``.
 
-    The spans (``start``, exclusive ``end``, in code points) cover the text of each turn of ``loss_role``, and no marker.
+    The spans (``start``, exclusive ``end``, in code points) cover the text of each ``loss_role`` turn, and no marker.
     A conversation is one row. Only one of many thousands of turns is cut between turns, so that no task has to hold
     it, into rows whose ``part`` rises with their order.
 
@@ -66,7 +66,8 @@ def loss_texts(formatted: Column, loss_spans: Column) -> Column:
     """The text under each span of the loss mask, unescaped."""
 
     def cut_out(paged: Column) -> Column:
-        return F.transform(loss_spans, lambda span: _unescaped(between(paged, span["start"], span["end"]), _TEXT_ESCAPES))
+        under = F.transform(loss_spans, lambda span: between(paged, span["start"], span["end"]))
+        return F.transform(under, lambda text: _unescaped(text, _TEXT_ESCAPES))
 
     return let(pages(formatted), cut_out)
 

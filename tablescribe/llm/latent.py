@@ -80,7 +80,9 @@ def learn_weighting(docs: DataFrame) -> Weighting:
     return Weighting(table, 1 + np.log((totals[-1] + 1) / (totals[:-1] + 1)))
 
 
-def learn_space(docs: DataFrame, weighting: Weighting, sought: Passages, rank: int = 128, passes: int = 1) -> LatentSpace:
+def learn_space(
+    docs: DataFrame, weighting: Weighting, sought: Passages, rank: int = 128, passes: int = 1
+) -> LatentSpace:
     """Factor the matrix of all passages. Each of the ``passes`` over the corpus sharpens the singular vectors."""
     vectors = sought.weighted(weighting.idf)
     lengths = vectors.norms()

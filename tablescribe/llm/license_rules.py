@@ -114,7 +114,8 @@ def _names() -> dict[str, tuple[str, str]]:
 
 _NAMES = _names()
 _GRANT = (
-    "(?<! not )(?<! never )(?<! no longer )(?:licensed under|(?:modify|use|redistribute) it under|is subject to|license)"
+    "(?<! not )(?<! never )(?<! no longer )"
+    "(?:licensed under|(?:modify|use|redistribute) it under|is subject to|license)"
     "(?: either)?(?:(?: [a-z0-9.]+){1,5}? (?:or|and)(?: under)?)?"
 )
 
@@ -130,7 +131,7 @@ SENTENCES = {
     "BsdBinary": "redistributions in binary form must reproduce(?: above)? copyright notice",
     "BsdAdvertising": "all advertising materials mentioning features or use of this software must display",
     "BsdEndorsement": "be used to endorse or promote products derived from this software",
-    "IscPermission": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "IscPermission": "permission to use copy modify and(?: or)? distribute this software for any purpose with or",
     "IscNotice": "provided that above copyright notice and this permission notice appear in all copies",
     "ZlibPermission": "permission is granted to anyone to use this software for any purpose including commercial",
     "UnlicenseRelease": "this is free and unencumbered software",

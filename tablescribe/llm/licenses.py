@@ -57,12 +57,14 @@ def _identified(sentence: Column) -> Column:
     hits = F.zip_with(places, F.lit(list(SENTENCES)), lambda place, name: F.struct(place.alias("at"), name.alias("id")))
     known = F.sort_array(F.filter(hits, lambda hit: hit["at"] > 0))["id"]
     speaks_of_license = sentence.rlike(" (?:licensed under|license|redistribut[a-z]*) ")
-    return let(known, lambda ids: F.when((F.size(ids) == 0) & speaks_of_license, F.lit([UNKNOWN_SENTENCE])).otherwise(ids))
+    unknown = F.lit([UNKNOWN_SENTENCE])
+    return let(known, lambda ids: F.when((F.size(ids) == 0) & speaks_of_license, unknown).otherwise(ids))
 
 
 def _matched(ids: Column) -> Column:
     """Apply the rules in their order. Each replaces the sentences that it matches, so no later rule sees them."""
-    sequence = F.array_join(F.transform(ids, lambda name: F.when(~name.isin(*FILLERS), F.format_string("<%s>", name))), "")
+    marked = F.transform(ids, lambda name: F.when(~name.isin(*FILLERS), F.format_string("<%s>", name)))
+    sequence = F.array_join(marked, "")
     sought = F.lit(["".join(f"<{name}>" for name in rule.sentences.split()) for rule in RULES])
     found = F.lit([f"[{rule.license}]" for rule in RULES])
     order = F.sequence(F.lit(0), F.lit(len(RULES) - 1))
@@ -71,7 +73,8 @@ def _matched(ids: Column) -> Column:
 
 
 def _verdict(ids: Column) -> Column:
-    families = {rule.license: rule.family for rule in (*RULES, RESERVED)} | {UNKNOWN_LICENSE: "unknown", NO_LICENSE: "none"}
+    families = {rule.license: rule.family for rule in (*RULES, RESERVED)}
+    families |= {UNKNOWN_LICENSE: "unknown", NO_LICENSE: "none"}
     family_of = F.map_from_arrays(F.lit(list(families)), F.lit(list(families.values())))
 
     def or_reserved(granted: Column) -> Column:

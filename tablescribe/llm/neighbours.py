@@ -119,7 +119,8 @@ def _permuted(usable: DataFrame, pivots: np.ndarray, depth: int) -> DataFrame:
         return list_array(nearest.ravel(), np.full(len(matrix), depth))
 
     fitting = usable.where(F.size("vector") == pivots.shape[1])
-    return fitting.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("permutation", permutation("vector"))
+    distinct = fitting.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return distinct.withColumn("permutation", permutation("vector"))
 
 
 def _search(
@@ -135,7 +136,8 @@ def _search(
         hits = list(scan(block, shard)) if len(block) and len(shard) else []
         rows, scores = map(np.concatenate, zip((np.empty(0, np.int64), np.empty(0)), *hits))
         askers = np.repeat(np.arange(len(hits)), [len(found) for found, _ in hits])
-        return pa.table({"query_id": block["vec_id"].take(askers), "vec_id": shard["vec_id"].take(rows), "score": scores})
+        pairs = {"query_id": block["vec_id"].take(askers), "vec_id": shard["vec_id"].take(rows)}
+        return pa.table(pairs | {"score": scores})
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
         placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_count).cast("int"))

@@ -51,7 +51,8 @@ def personal_data_spans(
         return F.when(F.size(spans) > 1, let(running(spans["end"], F.greatest), stays)).otherwise(spans)
 
     def labelled(span: Column) -> Column:
-        return F.struct(kinds[span["rank"]].alias("kind"), *(span[name].alias(name) for name in ("start", "end", "score")))
+        place_and_score = (span[name].alias(name) for name in ("start", "end", "score"))
+        return F.struct(kinds[span["rank"]].alias("kind"), *place_and_score)
 
     def proposed(whole: Column) -> Column:
         cues = sorted({recogniser.cue for recogniser in recognisers})
@@ -96,7 +97,8 @@ def _proposals(text: Column, recogniser: Recogniser) -> Column:
         return F.transform(matches, proposal).cast(_PROPOSALS)
 
     def placed(matches: Column) -> Column:
-        return F.when(F.size(matches) > 0, let(F.split(text, recogniser.pattern), lambda gaps: described(matches, gaps)))
+        proposals = let(F.split(text, recogniser.pattern), lambda gaps: described(matches, gaps))
+        return F.when(F.size(matches) > 0, proposals)
 
     return let(F.regexp_extract_all(text, F.lit(recogniser.pattern), 0), placed)
 

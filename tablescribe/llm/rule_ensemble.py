@@ -6,7 +6,7 @@ See Friedman and Popescu, "Predictive Learning via Rule Ensembles" (2008).
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple, TypeVar
@@ -76,11 +76,7 @@ def fit_rule_ensemble(
     prior = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
     if len(np.unique(labels)) < 2:
         return RuleEnsemble(prior, {})
-    # The sample cannot tell apart rules that pick the same rows, so the shortest few of them share one weight.
-    by_rows: dict[bytes, list[Rule]] = {}
-    for rule in sorted(dict.fromkeys(_boosted_paths(statistics, labels, prior, trees, depth)), key=len):
-        by_rows.setdefault(np.packbits(_covered(rule, statistics)).tobytes(), []).append(rule)
-    alike = [rules[:_ALIKE_RULES] for rules in by_rows.values()]
+    alike = _alike_rules(_boosted_paths(statistics, labels, prior, trees, depth), statistics)
     design = np.column_stack([np.ones(len(labels), bool), *(_covered(rules[0], statistics) for rules in alike)])
     penalties = np.array([0, *(len(rules[0]) for rules in alike)]) * penalty / np.sqrt(len(labels))
     intercept, *weights = _lasso_logistic(design, labels, penalties).tolist()
@@ -92,6 +88,22 @@ def _covered(rule: Rule, statistics: dict[str, np.ndarray]) -> np.ndarray:
     return np.all([part.holds(statistics[part.statistic]) for part in rule], axis=0)
 
 
+def _alike_rules(paths: Iterable[Rule], statistics: dict[str, np.ndarray]) -> list[list[Rule]]:
+    """Sets of rules that the sample cannot tell apart, each of which will share one weight.
+
+    A set has the shortest rules that pick some rows, one for each choice of statistics. A rule that picks exactly
+    the other rows adds nothing.
+    """
+    by_rows: dict[bytes, dict[tuple, Rule]] = {}
+    for rule in sorted(dict.fromkeys(paths), key=len):
+        rows = _covered(rule, statistics)
+        if np.packbits(~rows).tobytes() not in by_rows:
+            alike = by_rows.setdefault(np.packbits(rows).tobytes(), {})
+            if len(alike) < _ALIKE_RULES and all(len(other) == len(rule) for other in alike):
+                alike.setdefault(tuple(part.statistic for part in rule), rule)
+    return [list(alike.values()) for alike in by_rows.values()]
+
+
 def _boosted_paths(
     statistics: dict[str, np.ndarray], labels: np.ndarray, prior: float, trees: int, depth: int
 ) -> Iterator[Rule]:

@@ -22,7 +22,9 @@ def words(seed: int, count: int, syllables: list[str] = SYLLABLES) -> list[str]:
     """Invented words, a third of them small and frequent."""
     chance = random.Random(seed)
     return [
-        chance.choice(SMALL_WORDS) if chance.random() < 0.3 else "".join(chance.choices(syllables, k=chance.randint(2, 4)))
+        chance.choice(SMALL_WORDS)
+        if chance.random() < 0.3
+        else "".join(chance.choices(syllables, k=chance.randint(2, 4)))
         for _ in range(count)
     ]
 

@@ -15,7 +15,7 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 SAME_EXCHANGE = [
     {"messages": [{"role": "user", "content": "a\n\nb"}, {"role": "assistant", "content": [{"text": "7"}]}]},
     {"id": 1, "conversations": [{"from": "human", "value": "a\n\nb"}, {"from": "gpt", "value": "7"}]},
-    {"contents": [{"role": "user", "parts": [{"text": "a"}, {"text": "b"}]}, {"role": "model", "parts": [{"text": "7"}]}]},
+    {"contents": [{"role": "user", "parts": [{"text": "a"}, {"text": "b"}]}, {"role": "bot", "parts": [{"text": 7}]}]},
     {"instruction": "a", "input": "b", "output": 7, "system": ""},
     {"prompt": "a\n\nb", "completion": "7"},
     {"question": "a", "context": "b", "answer": "7"},
@@ -71,6 +71,7 @@ def test_nulls_ties_and_repeats_have_their_place(spark):
     listed = [(None, "assistant", None), (2, "user", "b"), (2, "user", "a"), (2, "user", "a"), (-1, None, "x")]
     rows = table(spark, f"{TURNS}, part int", [(None, *row, 9) for row in listed])
     ((conv_id, _, turns, losses),) = read_back(format_conversations(rows))
-    assert [tuple(turn.values()) for turn in turns] == [("", "x"), *(("user", text) for text in "aab"), ("assistant", "")]
+    said = [("", "x"), ("user", "a"), ("user", "a"), ("user", "b"), ("assistant", "")]
+    assert [tuple(turn.values()) for turn in turns] == said
     assert (conv_id, losses) == (None, [""])
     assert format_conversations(rows.limit(0)).isEmpty()

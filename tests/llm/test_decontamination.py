@@ -50,7 +50,8 @@ def test_the_space_holds_the_leading_singular_vectors(spark):
     docs = documents(spark, texts).repartition(3)
     weighting = learn_weighting(docs)
     corpus, sought = (
-        cut_passages(read_words(pa.array(own), weighting.folding), PASSAGE_WORDS) for own in (texts, map(" ".join, ITEMS))
+        cut_passages(read_words(pa.array(own), weighting.folding), PASSAGE_WORDS)
+        for own in (texts, map(" ".join, ITEMS))
     )
     space = learn_space(docs, weighting, sought, rank=3, passes=3)
 
@@ -100,7 +101,8 @@ def test_odd_rows_and_empty_tables(spark, items):
 
 def test_the_sample_corpus_gives_the_leaks_of_a_plain_search(spark, sample_archive):
     sought = rows_of(read_corpus(spark, sample_archive, "benchmark"))
-    expected = [[at for at, item in sought if item in text] for text in by_id(read_corpus(spark, sample_archive), "text")]
+    texts = by_id(read_corpus(spark, sample_archive), "text")
+    expected = [[at for at, item in sought if item in text] for text in texts]
     leaks = by_id(benchmark_leaks(spark, sample_archive), "leaks")
     assert [[leak["item_id"] for leak in own] for own in leaks] == expected
     assert any(expected)
