@@ -9,7 +9,7 @@ from tablescribe.functions.instants import SECOND, micros, parse_ingest_ts
 from tablescribe.models.base import Model
 from tablescribe.operators.context import ContextKind
 from tablescribe.operators.enrichment import enrich, infer_in_context, to_events
-from tablescribe.operators.events import as_documents
+from tablescribe.operators.events import any_offset, as_documents
 from tablescribe.operators.ordered import Slices
 from tablescribe.operators.recordings import as_sessions, clean_segments, explode_segments
 from tablescribe.sources.stores import EventStores
@@ -26,7 +26,7 @@ def reprocess_log(
 ) -> None:
     """Enrich a raw log again from empty context, and put the result in the place of one store."""
     events = enrich(deliveries, model, clock, context).withColumn("ts", parse_ingest_ts(F.col("ingest_ts")))
-    stores.replace(store_name, as_documents(events, store_name))
+    stores.replace(store_name, as_documents(events, store_name, any_offset(deliveries)))
 
 
 def backfill_recordings(

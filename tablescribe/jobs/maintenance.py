@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablescribe.functions.annotation import is_fallback
 from tablescribe.models.base import Model
 from tablescribe.operators.enrichment import infer
-from tablescribe.operators.events import as_documents, utterance_digest
+from tablescribe.operators.events import any_offset, as_documents, utterance_digest
 from tablescribe.operators.parsing import parse_annotation
 from tablescribe.session import staged
 from tablescribe.sources.stores import EventStores
@@ -46,7 +46,8 @@ def merge_into_store(
     outdated = changes.where(F.col("last_change") == "updated").select("utterance")
     touched = snapshot.days_of(target.join(outdated, "utterance", "left_semi"))
     survivors = touched.read().withColumn("utterance", utterance_digest()).join(outdated, "utterance", "left_anti")
-    touched.rewrite(survivors.unionByName(as_documents(changes, store_name), allowMissingColumns=True))
+    arrivals = as_documents(changes, store_name, any_offset(changes))
+    touched.rewrite(survivors.unionByName(arrivals, allowMissingColumns=True))
 
 
 def without_copies(events: DataFrame) -> DataFrame:

@@ -46,7 +46,9 @@ def session_moments(stores: EventStores, pattern: str = "*", **equals: object) -
     moments = dashboard.filter_events(dashboard.in_game_order(events, GAME), **equals)
     # Events that did not come through the stream have no status, and are judged by their advice.
     failed = F.coalesce(F.col("headers")["status"] == "fallback", is_fallback(F.col("dm_hint")))
-    totals = events.groupBy(*GAME).agg(F.count("*").alias("session_events"), F.count_if(failed).alias("session_fallbacks"))
+    totals = events.groupBy(*GAME).agg(
+        F.count("*").alias("session_events"), F.count_if(failed).alias("session_fallbacks")
+    )
     # Spark can split a crowded game in a join only if neither side comes straight from an aggregate.
     return join_on(moments, staged(totals, "games"), GAME)
 

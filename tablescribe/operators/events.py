@@ -15,7 +15,7 @@ from tablescribe.operators.parsing import RECORD, with_record
 from tablescribe.vocabulary import EVENT_FIELDS, UTTERANCE_ID
 
 # A document id keeps its low bits for the partition, so ids sort like offsets.
-_PARTITION_BITS = 12
+_PARTITION_BITS, _OFFSET_BITS = 12, 51
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -59,14 +59,21 @@ def with_origin(events: DataFrame) -> DataFrame:
     )
 
 
-def as_documents(events: DataFrame, store_name: str) -> DataFrame:
+def any_offset(deliveries: DataFrame) -> int:
+    """The offset of one of a log's messages, or 0 if it has none."""
+    return next((row.msg_offset for row in deliveries.select("msg_offset").take(1)), 0)
+
+
+def as_documents(events: DataFrame, store_name: str, near_offset: int = 0) -> DataFrame:
     """Give events from a log a store, and a ``doc_id`` that follows from their place in the log.
 
-    A partition from 4,096 on or an offset from 2**51 on would share its id with another, and fails the job.
+    An id has room for 4,096 partitions and for the block of 2**51 offsets that holds ``near_offset``. An event from
+    beyond those would share its id with another, and fails the job.
     """
-    offset, partition = F.col("msg_offset"), F.col("topic_partition")
+    offset, partition = F.col("msg_offset").cast("bigint"), F.col("topic_partition")
     place = F.shiftleft(offset, _PARTITION_BITS).bitwiseOR(partition)
-    collides = (F.shiftright(place, _PARTITION_BITS) != offset) | (F.shiftright(partition, _PARTITION_BITS) != 0)
+    in_other_block = F.shiftright(offset, _OFFSET_BITS) != near_offset >> _OFFSET_BITS
+    collides = in_other_block | (F.shiftright(partition, _PARTITION_BITS) != 0)
     complaint = F.format_string("Offset %d of partition %d does not fit into a doc_id.", offset, partition)
     doc_id = F.when(collides, F.raise_error(complaint)).otherwise(place)
     return events.withColumns({"doc_id": doc_id, "store_name": F.lit(store_name)})

@@ -109,7 +109,12 @@ def estimate_backfill(utterances: DataFrame, responses: DataFrame, prices: DataF
     sessions = utterances.groupBy("session_id").agg(F.count("*").alias("calls"))
     priced = sessions.withColumn("rates", rates.agg(F.collect_list(F.expr(rate))).scalar())
     return priced.select("session_id", "calls", F.inline("rates")).selectExpr(
-        "session_id", "model_name", "calls", "history_calls", "calls * cents AS cost_cents", "calls * seconds AS serial_seconds"
+        "session_id",
+        "model_name",
+        "calls",
+        "history_calls",
+        "calls * cents AS cost_cents",
+        "calls * seconds AS serial_seconds",
     )
 
 

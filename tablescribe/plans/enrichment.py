@@ -28,7 +28,8 @@ from tablescribe.vocabulary import ANNOTATION_FIELDS, LINE_ID, MESSAGE_FIELDS
 def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the whole raw log from the recorded calls, stamping events with their send time."""
     deliveries, model = inputs.raw_log(spark, data_dir), inputs.recorded_model(spark, data_dir)
-    return enrichment.enrich(deliveries, model, F.col("sent_at"), quarantine=scratch_dir(spark, "rejected")).drop("error")
+    events = enrichment.enrich(deliveries, model, F.col("sent_at"), quarantine=scratch_dir(spark, "rejected"))
+    return events.drop("error")
 
 
 def enrich_with_live_model(

@@ -48,7 +48,8 @@ def write_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
     location = scratch_dir(spark, "transcripts")
     transcript_files.export_transcripts(recordings.build_transcripts(inputs.recordings(spark, data_dir)), location)
     lines = with_record(transcript_files.read_lines(spark, location), "line_text", ["t", "text"])
-    return lines.select(transcript_files.recording_of_line().alias("recording_id"), "line_no", f"{RECORD}.*")
+    recording_id = transcript_files.recording_of_line().alias("recording_id")
+    return lines.select(recording_id, "line_no", f"{RECORD}.t", f"{RECORD}.text")
 
 
 def collapse_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

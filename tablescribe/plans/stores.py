@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablescribe.functions.annotation import is_fallback
 from tablescribe.jobs import backfill, maintenance, publishing, reporting
 from tablescribe.models.rules import LowRollModel
-from tablescribe.operators.events import as_documents, decode_enriched, encode_events
+from tablescribe.operators.events import any_offset, as_documents, decode_enriched, encode_events
 from tablescribe.operators.messages import set_rejected_aside
 from tablescribe.plans import inputs
 from tablescribe.session import scratch_dir
@@ -95,9 +95,9 @@ def dedupe_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the enriched log to the main store, gather the days that this scatters, and list all events."""
-    stores = inputs.restored_stores(spark, data_dir)
-    arrived = decode_enriched(inputs.enriched_log(spark, data_dir)).dropDuplicates(["msg_offset"])
-    stores.append(as_documents(arrived, DEFAULT_STORE))
+    stores, deliveries = inputs.restored_stores(spark, data_dir), inputs.enriched_log(spark, data_dir)
+    arrived = decode_enriched(deliveries).dropDuplicates(["msg_offset"])
+    stores.append(as_documents(arrived, DEFAULT_STORE, any_offset(deliveries)))
     stores.compact()
     return stores.read().select("store_name", "event_date", "ts", *EVENT_FIELDS)
 

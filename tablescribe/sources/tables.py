@@ -17,4 +17,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_at_once: i
     """Read one table as a stream of the files it has and gains, in no particular order."""
     limit = {"maxFilesPerTrigger": files_at_once} if files_at_once else {}
     # A stream takes a pattern or a folder but no plain file, and the table may be either.
-    return spark.readStream.schema(TABLES[name]).options(**ANY_FILE_AGE, **limit).parquet(f"{data_dir}/{{{name}}}.parquet")
+    pattern = f"{data_dir}/{{{name}}}.parquet"
+    return spark.readStream.schema(TABLES[name]).options(**ANY_FILE_AGE, **limit).parquet(pattern)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tablescribe.files import Files
 
 _MANIFESTS = "_manifests"
-_SMALL_PAGES = {"parquet.page.row.count.limit": 500, "parquet.enable.dictionary": False}
+_SMALL_PAGES = {"parquet.page.row.count.limit": 200, "parquet.enable.dictionary": False}
 
 
 class BatchId(NamedTuple):

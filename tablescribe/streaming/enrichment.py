@@ -107,7 +107,8 @@ class Enrichment:
             messages = prepared.where(is_asked)
             sessions, tails = sessions_of(messages, batch.largest_partition), contexts.of(messages)
             heard = seen_context(after_tails(messages, tails), sessions, context_offsets=F.col("msg_offset"))
-            unasked = prepared.where(~is_asked).select(*arrivals.columns, answer_column(reply=_TABLE_TALK).alias("answer"))
+            table_talk = answer_column(reply=_TABLE_TALK).alias("answer")
+            unasked = prepared.where(~is_asked).select(*arrivals.columns, table_talk)
             outlets.write(_together(model.ask(heard.where("NOT carried")), unasked), batch.id)
             contexts.extend(messages, batch.id)
 

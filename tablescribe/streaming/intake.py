@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablescribe.schemas import ENVELOPE
-from tablescribe.sources.logs import Log, Start
-from tablescribe.sources.versioned import BatchId
+from tablescribe.sources.logs import Source, Start
 from tablescribe.streaming.running import STEADY_PACE, Pace, for_each_batch
 from tablescribe.streaming.tables import FoldedTable
 from tablescribe.vocabulary import MESSAGE_ID

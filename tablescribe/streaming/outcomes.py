@@ -22,6 +22,7 @@ from tablescribe.streaming.running import print_lines
 STATUSES = ("ok", "fallback", "dropped", "rejected")
 
 _DROPPED_TEXT = "left(raw_text, 60)"
+_DETAIL = f"CASE status WHEN 'rejected' THEN NULL WHEN 'dropped' THEN {_DROPPED_TEXT} ELSE dm_hint END"
 _TRACE = """
     topic_partition int, msg_offset bigint, status string, error string, session_id string, event_time string,
     detail string, batch_no bigint, batch_count bigint
@@ -64,7 +65,7 @@ class Trace:
         """Add a batch's rows and counts in one step, unless they are there already."""
         columns = {
             "error": F.expr("if(error = 'bad_body', 'unreadable', error)"),
-            "detail": F.expr(f"CASE status WHEN 'rejected' THEN NULL WHEN 'dropped' THEN {_DROPPED_TEXT} ELSE dm_hint END"),
+            "detail": F.expr(_DETAIL),
             "batch_no": F.lit(batch.number),
             "batch_count": F.coalesce(*(F.when(F.col("status") == status, n) for status, n in counts.items())),
         }
@@ -89,7 +90,8 @@ class Outlets:
     def write(self, answered: DataFrame, batch: BatchId) -> None:
         """Publish the events among triaged and answered messages, and account for all of them."""
         tally, status = Observation(), F.col("status")
-        counted = self._outcomes(answered).observe(tally, *(F.count_if(status == each).alias(each) for each in STATUSES))
+        by_status = (F.count_if(status == each).alias(each) for each in STATUSES)
+        counted = self._outcomes(answered).observe(tally, *by_status)
         with short_lived_tables():
             outcomes = staged(counted, "outcomes")
             counts = dict.fromkeys(STATUSES, 0) | tally.get
@@ -106,7 +108,10 @@ class Outlets:
     def _outcomes(self, answered: DataFrame) -> DataFrame:
         stamped = answered.withColumn("stamped_at", F.current_timestamp() if self.clock is None else self.clock)
         judged = apply_fallback(stamped).withColumns(
-            {"status": F.expr("if(reject IS NULL, status, 'rejected')"), "error": F.expr("if(reject IS NULL, error, NULL)")}
+            {
+                "status": F.expr("if(reject IS NULL, status, 'rejected')"),
+                "error": F.expr("if(reject IS NULL, error, NULL)"),
+            }
         )
         calls = [name for name in ("answer", "superseded") if self.calls and name in answered.columns]
         carry = ["topic_partition", "msg_offset", "sent_at", "stamped_at", "context_offsets", "error", "reject", *calls]

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablescribe.functions.text import encode_json
-from tablescribe.operators.events import as_documents, decode_enriched, utterance_digest
+from tablescribe.operators.events import any_offset, as_documents, decode_enriched, utterance_digest
 from tablescribe.sources.logs import Repeats, Source
 from tablescribe.sources.stores import EventStores
 from tablescribe.sources.versioned import BatchId, ConcurrentRewriteError
@@ -42,9 +43,10 @@ def start_store_loader(
     Malformed messages go to ``quarantine``, by default ``rejected`` in the progress folder. The
     loader gathers its own small appends as it goes, so the store needs no upkeep beside it.
     """
+    near_offset = cache(lambda: any_offset(source.read(spark)))
 
     def store(events: DataFrame, batch: BatchId) -> None:
-        stored = stores.append(as_documents(events, store_name), batch)
+        stored = stores.append(as_documents(events, store_name, near_offset()), batch)
         if echo:
             print_lines(stored.read().orderBy("doc_id").select(encode_json("ts", *EVENT_FIELDS)))
         if (batch.number + 1) % BATCHES_BETWEEN_COMPACTIONS == 0:

@@ -35,6 +35,7 @@ class FoldedTable:
     ) -> None:
         self._table = VersionedTable(spark, location, f"{schema}, batch_no bigint", lookup_key=lookup_key)
         self._fold = fold
+        self._lookup_key = lookup_key
 
     def changes(self) -> DataFrame:
         """The rows as they were appended or last folded, each with its ``batch_no``."""
@@ -50,7 +51,10 @@ class FoldedTable:
         folders = self._table.folders()
         if len(folders) > BATCHES_BETWEEN_FOLDS:
             latest = self._worth_folding(folders)
-            self._table.write(self._fold(self._table.read(latest)).hint("rebalance"), replacing=latest)
+            folded = self._fold(self._table.read(latest))
+            # By ranges of the key, a lookup finds its page in one file however many there are.
+            dealt = folded.repartitionByRange(self._lookup_key) if self._lookup_key else folded.hint("rebalance")
+            self._table.write(dealt, replacing=latest)
 
     def _worth_folding(self, folders: list[str]) -> list[str]:
         """The folders from the first that is no larger than all later ones together, or else the last two."""

@@ -36,6 +36,7 @@ def test_one_utterance_becomes_one_event(spark):
     assert event.asDict() == {
         "topic_partition": 0,
         "msg_offset": 5,
+        "error": None,
         "status": "ok",
         "event_time": "00:00:47",
         "session_id": "s",

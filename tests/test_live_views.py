@@ -186,7 +186,7 @@ def test_an_open_dashboard_shows_later_appends_and_lets_old_events_leave(spark,
         assert any(totals.get(timeout=120) == [(expected,)] for _ in range(50))
 
     dashboard = RecentDashboard(stores, clock=lambda: now[-1])
-    query = dashboard.start(spark, lambda panels: totals.put(rows_of(panels.where("panel = 'total'"), "events")), SECOND)
+    query = dashboard.start(spark, lambda shown: totals.put(rows_of(shown.where("panel = 'total'"), "events")), SECOND)
     try:
         wait_until_total_is(0)
         events = [{"doc_id": n, "store_name": "enriched", "ts": at(n)} for n in (-1, 0, 900, 1000)]

@@ -33,12 +33,14 @@ def risks(first_id, session_id, listed, campaign=None):
 def call(call_id, offset, seconds=0, status=200, model="m", tokens=None, latency_ms=0):
     usage = dict(zip(("input_tokens", "output_tokens"), tokens or ()))
     about = {"call_id": call_id, "topic_partition": 0, "msg_offset": offset, "model_name": model}
-    return about | {"finished_at": at(seconds), "latency_ms": latency_ms, "http_status": status, "body": body("", usage=usage)}
+    response = {"http_status": status, "body": body("", usage=usage)}
+    return about | response | {"finished_at": at(seconds), "latency_ms": latency_ms}
 
 
 def test_compress_timeline(result):
     # At speed 2: 10 s pass, then exactly the longest delay, more than that, a step back, and an unknown time.
-    first = lines(1, {"t": "5"}, {"t": "15"}, "no json", {"t": "1:15"}, {"t": "10:00"}, {"t": "9:00"}, {"t": None}, {"t": "1"})
+    timed = [{"t": clock} for clock in ("5", "15", "1:15", "10:00", "9:00", None, "1")]
+    first = lines(1, *timed[:2], "no json", *timed[2:])
     # An absent clock is second 0, and speed 0 means 8.
     second = lines(2, {}, {"t": "4"})
     settings = [{"file_id": 1, "speed": 2.0}, {"file_id": 2, "speed": 0.0}]
@@ -146,8 +148,10 @@ def test_estimate_backfill(result):
 def test_reconcile_store(result):
     published = [delivery(offset, {"raw_text": text}) for offset, text in enumerate(["a", "b", "b", None])]
     stored = [("enriched", "a"), ("enriched-2", "a"), ("enriched", "b"), ("Enriched", "b"), ("enriched", None)]
-    events = [{"store_name": name, "raw_text": text} for name, text in stored] + [{"store_name": "enriched", "campaign": ""}]
-    assert result("reconcile_store", enriched_messages=[*published, published[0], delivery(9, b"{")], stored_events=events) == [
+    events = [{"store_name": name, "raw_text": text} for name, text in stored]
+    events.append({"store_name": "enriched", "campaign": ""})
+    published += [published[0], delivery(9, b"{")]
+    assert result("reconcile_store", enriched_messages=published, stored_events=events) == [
         (None, None, 4, 4, 1, 1, 1),
         ("", None, 0, 1, 0, 1, None),
     ]
