@@ -81,7 +81,7 @@ def learn_weighting(docs: DataFrame) -> Weighting:
 
 
 def learn_space(
-    docs: DataFrame, weighting: Weighting, sought: Passages, rank: int = 128, passes: int = 1
+    docs: DataFrame, weighting: Weighting, sought: Passages, rank: int = 192, passes: int = 1
 ) -> LatentSpace:
     """Factor the matrix of all passages. Each of the ``passes`` over the corpus sharpens the singular vectors."""
     vectors = sought.weighted(weighting.idf)

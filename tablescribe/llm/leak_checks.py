@@ -16,7 +16,7 @@ class Standard:
     of fewer than ``min_words`` cannot be told from ordinary prose and are not sought.
     """
 
-    min_cosine: float = 0.35
+    min_cosine: float = 0.25
     min_coverage: float = 0.7
     answer_coverage: float = 0.45
     excerpt_words: int = 13
