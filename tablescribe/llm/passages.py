@@ -17,6 +17,7 @@ from tablescribe.llm.arrays import in_category, joined_code_points, places, span
 PASSAGE_WORDS = 32
 TERMS = 2**20
 
+_ENTRIES_AT_ONCE = 2**10
 _SINGLE_CHARACTER_WORDS = range(0x3040, 0xA000)
 _SUBLINEAR = (1 + np.log(np.maximum(np.arange(PASSAGE_WORDS + 1), 1))).astype(np.float32)
 
@@ -65,9 +66,10 @@ class Sparse:
         firsts = np.cumsum(lengths) - lengths
         product = np.zeros((self.height, dense.shape[1]), dense.dtype)
         for length in np.unique(lengths[lengths > 0]):
-            rows = np.flatnonzero(lengths == length)
-            entries = firsts[rows, None] + np.arange(length)
-            product[rows] = (self.values[entries][:, None, :] @ dense.take(self.columns[entries], axis=0))[:, 0]
+            alike, step = np.flatnonzero(lengths == length), _ENTRIES_AT_ONCE // length + 1
+            for rows in (alike[first : first + step] for first in range(0, len(alike), step)):
+                entries = firsts[rows, None] + np.arange(length)
+                product[rows] = (self.values[entries][:, None, :] @ dense.take(self.columns[entries], axis=0))[:, 0]
         return product
 
 

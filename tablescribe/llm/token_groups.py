@@ -16,7 +16,8 @@ PACKED_GROUP = "struct<members: binary, tokens: binary, cells: binary>"
 LINKED_SETS = "doc_id long, text_hash long, root_id long, root_hash long, links long"
 
 _MEMBER = np.dtype([(name, np.int64) for name in ("doc_id", "text_hash", "copies", "size")])
-_COLUMNS_AT_ONCE = 2**12
+# Sums of this many ones are still exact in single precision.
+_CELLS_AT_ONCE = 2**22
 
 
 class Group(NamedTuple):
@@ -118,9 +119,9 @@ def _among(tokens: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def _overlaps(queries: Opened, partners: Opened) -> np.ndarray:
     overlaps = np.zeros((len(queries.members), len(partners.members)), np.int64)
-    columns = queries.columns.max() + 1
-    for first in range(0, columns, _COLUMNS_AT_ONCE):
-        width = min(_COLUMNS_AT_ONCE, columns - first)
+    columns, step = queries.columns.max() + 1, _CELLS_AT_ONCE // max(overlaps.shape)
+    for first in range(0, columns, step):
+        width = min(step, columns - first)
         overlaps += (queries.block(first, width) @ partners.block(first, width).T).astype(np.int64)
     return overlaps
 
