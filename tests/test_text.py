@@ -7,7 +7,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from tablescribe.functions.prompt import build_prompt, build_request
+from tablescribe.functions.prompt import DEFAULT_MODEL, build_prompt, build_request
 from tablescribe.functions.text import fold, occurrences, spaced_word_count, strip, word_count, words, words_of
 from tablescribe.models.base import Question, Utterance
 from tablescribe.models.live import LiveModel
@@ -52,7 +52,8 @@ def test_a_request_from_a_table_equals_the_one_that_a_live_call_sends(spark):
     questions = [Question(text, [Utterance(None, text), Utterance("00:05", "a")]) for text in _AWKWARD_TEXTS]
     request = build_request(build_prompt(F.col("x.context"), F.col("x.text")))
     built = evaluate(spark, request, [each[:2] for each in questions], f"struct<text string, context {CONTEXT_TYPE}>")
-    assert list(map(json.loads, built)) == [json.loads(LiveModel("").request_body(each)) for each in questions]
+    model = LiveModel(name=DEFAULT_MODEL)
+    assert list(map(json.loads, built)) == [json.loads(model.request_body(each)) for each in questions]
 
 
 def test_each_request_holds_the_prompt_for_its_message(spark, odd_archive, tiny_slices):
