@@ -13,11 +13,13 @@ are opened. See Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity Se
    still qualifies is compared exactly. Comparisons return stars rather than pairs, and the stars are connected.
 
 The order and the grouping only decide how much work is done. Any order and any grouping give the same links.
+Counting links takes every qualifying pair of groups. Dropping duplicates needs only the components, so it leaves out
+the pairs that are known to be connected, and its work on a family of near copies grows with their number alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -44,6 +46,8 @@ from tablescribe.session import staged
 
 # Rare tokens beyond the least number that would do, in per cent of a set. Linked sets then share as many.
 _SPARE_PERCENT = 3
+# So many groups of a crowd are first compared with the same one.
+_FAN_OUT = 16
 _SIGNATURE = pa.struct([("size", pa.int64()), ("digest", pa.binary()), ("rare", pa.list_(pa.int64()))])
 
 
@@ -71,6 +75,10 @@ class Similarity:
         return quotient(_SPARE_PERCENT * quotient(self.percent * size + 99, 100) + 99, 100)
 
 
+# From the texts and the linkable sets, rows of ``LINKED_SETS``.
+LinkSearch = Callable[[DataFrame, DataFrame, Similarity], DataFrame]
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the other rows it links with.
 
@@ -78,7 +86,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     is null or has no words links with nothing. So does a row with a null id, whose component id is null. Repeats of
     a row count as links and share its one result; other rows of that id get their own. Other columns are ignored.
     """
-    classes = _classes(docs, similarity)
+    classes = _classes(docs, similarity, _all_links)
     return classes.select("node.doc_id", "n_shingles", F.col("root.doc_id").alias("component_id"), "n_links")
 
 
@@ -87,7 +95,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows with the same id and text, the one whose other columns come first as JSON stays.
     """
-    classes = _classes(docs, similarity).where(F.col("node.doc_id").isNotNull())
+    classes = _classes(docs, similarity, _connecting_links).where(F.col("node.doc_id").isNotNull())
     key = unused_name(docs, "_key")
     rows = classes.select(F.col("node").alias(key), (F.col("root") == F.col("node")).alias("stays"), "copies")
     surplus = staged(rows.where(~F.col("stays") | (F.col("copies") > 1)), "surplus")
@@ -101,13 +109,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.union(twins.groupBy(key).agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(docs: DataFrame, similarity: Similarity, search: LinkSearch) -> DataFrame:
     """Each distinct row's key as ``node``, that of its component's first row as ``root``, and its figures."""
     texts = docs.select(*_row_key(), "text")
     rows, sets = _distinct_rows_and_sets(_signatures(texts, similarity))
-    members = _grouped(_linkable(sets, similarity))
-    comparisons = _comparisons(_stored_groups(texts, members, similarity), _group_pairs(members, similarity))
-    linked = staged(comparisons.mapInArrow(partial(compare_groups, percent=similarity.percent), LINKED_SETS), "links")
+    linked = search(texts, _linkable(sets, similarity), similarity)
     return rows.join(staged(_related_sets(sets, linked), "related"), "digest", "left").select(
         "node",
         "copies",
@@ -179,12 +185,53 @@ def _linkable(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return staged(linkable.select(*columns), "linkable")
 
 
-def _grouped(linkable: DataFrame) -> DataFrame:
-    """Give each set a ``group``: that of its anchor, or one of several if the anchor is crowded."""
+def _all_links(texts: DataFrame, linkable: DataFrame, similarity: Similarity) -> DataFrame:
+    """Find every link exactly once."""
+    members = _grouped(linkable).withColumn("family", F.lit(None).cast("long"))
+    return _links(texts, members, _group_pairs(members, similarity), similarity)
+
+
+def _connecting_links(texts: DataFrame, linkable: DataFrame, similarity: Similarity) -> DataFrame:
+    """Find links that give the same components as all links do.
+
+    The groups of each crowded anchor are first compared along a tree. Sets that this connects, and that fill several
+    groups, are a family. A family gets groups of its own, which are then compared with all but each other.
+    """
+    crowds = _grouped(linkable).where(F.col("part").isNotNull())
+    if crowds.isEmpty():
+        return _all_links(texts, linkable, similarity)
+    parent = F.xxhash64("anchor", quotient(F.col("part") - 1, _FAN_OUT))
+    tree = crowds.where("part > 0").select("group", parent).distinct().toDF("left_group", "right_group")
+    along_tree = _links(texts, crowds, tree, similarity)
+    known = linkable.join(broadcast_if_few(_families(linkable, along_tree)), ["doc_id", "text_hash"], "left")
+    members = _grouped(known.withColumn("anchor", F.coalesce("family", "anchor")))
+    return along_tree.union(_links(texts, members, _group_pairs(members, similarity), similarity))
+
+
+def _families(linkable: DataFrame, linked: DataFrame) -> DataFrame:
+    """The key and the ``family`` of each set whose component so far is too large for one group."""
+    ends = _roots(linked).select(F.inline(F.array("node", "root")), F.xxhash64("root").alias("family")).distinct()
+    sized = ends.join(linkable, ["doc_id", "text_hash"])
+    return staged(ends.join(_crowded(sized, "family"), "family", "left_semi"), "families")
+
+
+def _crowded(sets: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` whose sets fill more than one group, with the number of ``parts`` that they need."""
     load = F.sum(F.greatest(F.col("size") / GROUP_TOKENS, F.lit(1 / GROUP_MEMBERS)))
-    crowded = staged(linkable.groupBy("anchor").agg(F.ceil(load).alias("parts")).where("parts > 1"), "crowded")
-    part = F.pmod(F.xxhash64("doc_id", "text_hash"), "parts")
-    return linkable.join(broadcast_if_few(crowded), "anchor", "left").withColumn("group", F.xxhash64("anchor", part))
+    return broadcast_if_few(staged(sets.groupBy(key).agg(F.ceil(load).alias("parts")).where("parts > 1"), "crowded"))
+
+
+def _grouped(linkable: DataFrame) -> DataFrame:
+    """Give each set a ``group``: that of its anchor, or that of one ``part`` of it if the anchor is crowded."""
+    counted = linkable.join(_crowded(linkable, "anchor"), "anchor", "left")
+    dealt = counted.withColumn("part", F.pmod(F.xxhash64("doc_id", "text_hash"), "parts"))
+    return dealt.withColumn("group", F.xxhash64("anchor", "part"))
+
+
+def _links(texts: DataFrame, members: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare the sets within each group and across each of the ``pairs`` of groups."""
+    comparisons = _comparisons(_stored_groups(texts, members, similarity), pairs)
+    return staged(comparisons.mapInArrow(partial(compare_groups, percent=similarity.percent), LINKED_SETS), "links")
 
 
 def _stored_groups(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -206,20 +253,38 @@ def _group_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     The left group is the one that travels to the other, so it is the one with fewer members at the shared tokens.
     """
-    cells = members.select(F.explode("tokens").alias("token"), "group", "size")
-    sizes = F.min("size").alias("least"), F.max("size").alias("most")
-    matrix = cells.groupBy("token", "group").agg(F.struct(F.count("*").alias("holders"), "group", *sizes)).drop("group")
     one, other = F.col("one"), F.col("other")
     larger = F.greatest(one["least"], other["least"])
     sizes_fit = 100 * F.least(one["most"], other["most"]) >= similarity.percent * larger
-    meetings = matrix.toDF("token", "one").join(matrix.toDF("token", "other"), "token")
-    by_pair = meetings.where((one["group"] < other["group"]) & sizes_fit).groupBy(one["group"], other["group"])
+    by_pair = _meetings(members).where(sizes_fit).groupBy(one["group"], other["group"])
     ends = (F.struct(F.sum(end["holders"]).alias("load"), end["group"].alias("group")) for end in (one, other))
     shares_enough = F.count("*") >= similarity.rare_overlap(F.min(larger))
     pairs = by_pair.agg(F.sort_array(F.array(*ends))["group"].alias("ends"), shares_enough.alias("qualifies"))
     return pairs.where("qualifies").selectExpr("ends[0] AS left_group", "ends[1] AS right_group")
 
 
+def _meetings(members: DataFrame) -> DataFrame:
+    """The cells of the matrix that have the same token but not the same family, as ``one`` and the greater ``other``.
+
+    The cells of a token's largest family are on one side of the join only, so they never meet each other.
+    """
+
+    def same(first: Column, second: Column) -> Column:
+        return F.coalesce(first == second, F.lit(False))
+
+    cells = members.select(F.explode("tokens").alias("token"), "group", "family", "size")
+    figures = F.count("*").alias("holders"), F.min("size").alias("least"), F.max("size").alias("most")
+    by_cell = cells.groupBy("token", "group", "family")
+    matrix = by_cell.agg(F.struct("group", "family", *figures)).drop("group", "family")
+    by_token = cells.where(F.col("family").isNotNull()).groupBy("token")
+    families = by_token.agg(F.mode("family", deterministic=True).alias("largest"))
+    one, other, largest = F.col("one"), F.col("other"), F.col("largest")
+    visitors = matrix.toDF("token", "one").join(families, "token", "left").where(~same(one["family"], largest))
+    strangers = (one["group"] < other["group"]) & ~same(one["family"], other["family"])
+    met = visitors.join(matrix.toDF("token", "other"), "token").where(strangers | same(other["family"], largest))
+    return met.select(F.least(one, other).alias("one"), F.greatest(one, other).alias("other"))
+
+
 def _comparisons(groups: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each group of several sets on its own, and the two groups of each pair side by side."""
     for side in ("left", "right"):
@@ -228,10 +293,13 @@ def _comparisons(groups: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.select("left", "right").unionByName(within, allowMissingColumns=True)
 
 
+def _roots(linked: DataFrame) -> DataFrame:
+    return connected_components(linked.select(_node().alias("node"), _node("root_id", "root_hash").alias("root")))
+
+
 def _related_sets(sets: DataFrame, linked: DataFrame) -> DataFrame:
     """The ``digest`` of each set that has copies or links, its component's ``root``, and its rows' ``n_links``."""
-    roots = connected_components(linked.select(_node().alias("node"), _node("root_id", "root_hash").alias("root")))
-    facts = linked.select(_node().alias("node"), "links").unionByName(roots, allowMissingColumns=True)
+    facts = linked.select(_node().alias("node"), "links").unionByName(_roots(linked), allowMissingColumns=True)
     by_set = facts.groupBy("node").agg(F.sum("links").alias("links"), F.min("root").alias("root"))
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     joined = sets.select("digest", "node", "copies").join(by_set, "node", "left")

@@ -50,6 +50,29 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(spark, monkeypatch, wi
     assert rows_of(found) == brute_force(texts, width, percent)
 
 
+@pytest.mark.parametrize(("width", "percent", "members"), [(5, 80, 7), (4, 90, 2)])
+def test_dropping_keeps_the_first_of_each_class_of_all_pairs(spark, monkeypatch, width, percent, members):
+    monkeypatch.setattr(jaccard, "GROUP_MEMBERS", members)
+    monkeypatch.setattr(columns, "BROADCAST_ROWS", members)
+    texts = tangled_corpus()
+    kept = drop_near_duplicates(documents(spark, texts).repartition(3), Similarity(width, percent, sketch_bits=10))
+    assert rows_of(kept, "doc_id") == [(at,) for at, _, root, _ in brute_force(texts, width, percent) if at == root]
+
+
+def test_dropping_compares_fewer_pairs_of_groups_than_a_family_has_groups(spark, monkeypatch):
+    compared, comparisons = [], jaccard._comparisons
+
+    def counting(groups, pairs):
+        compared.append(pairs.count())
+        return comparisons(groups, pairs)
+
+    monkeypatch.setattr(jaccard, "GROUP_MEMBERS", 16)
+    monkeypatch.setattr(jaccard, "_comparisons", counting)
+    family = [" ".join([*words(1, 100), str(at)]) for at in range(40 * 16)]
+    assert rows_of(drop_near_duplicates(documents(spark, family)), "doc_id") == [(0,)]
+    assert sum(compared) < 40
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     texts = [" ".join(map(str, range(count))) for count in (20, 17)] + [" ".join(map(str, range(4, 20)))]
     assert rows_of(near_duplicate_classes(documents(spark, texts), Similarity(1, 85))) == [
