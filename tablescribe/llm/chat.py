@@ -30,7 +30,7 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
 
     The spans (``start``, exclusive ``end``, in code points) cover the text of each ``loss_role`` turn, and no marker.
     A conversation is one row. Only one of many thousands of turns is cut between turns, so that no task has to hold
-    it, into rows whose ``part`` rises with their order.
+    it, into rows whose ``part`` rises with their order and whose ``is_whole`` is false.
 
     Turns go by number with nulls last, and within a row ties go by role and text. Repeated rows are repeated turns.
     Null roles and texts are empty, the rows with a null id form one conversation, and other columns are ignored.
@@ -39,9 +39,10 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
     number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn")
     # The serial number is stable once stored, and lets even equal turns be cut apart.
     rows = staged(turns.select("conv_id", number, role, text, F.monotonically_increasing_id().alias("serial")), "turns")
-    part = Slices.of(rows, ["conv_id"], ["turn", "serial"]).slice_of(rows).alias("part")
+    slices = Slices.of(rows, ["conv_id"], ["turn", "serial"])
+    parts = rows.withColumns({"part": slices.slice_of(rows), "is_whole": ~slices.is_cut()})
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
-    conversations = rows.select("*", part).groupBy("conv_id", "part").agg(ordered)
+    conversations = parts.groupBy("conv_id", "part", "is_whole").agg(ordered)
 
     def written(turn: Column) -> Column:
         head = F.concat(F.lit(_OPEN), _escaped(turn["role"], _ROLE_ESCAPES), F.lit(_AFTER_ROLE)).alias("head")

@@ -67,6 +67,11 @@ def test_any_turns_come_back_even_from_a_conversation_that_is_cut(spark, tiny_sl
     assert [text for part in parts for text in part[3]] == [text for role, text in said if role == "assistant"]
 
 
+def test_only_the_parts_of_a_cut_conversation_are_not_whole(spark, tiny_slices):
+    rows = table(spark, TURNS, [(1, 0, "user", "a"), *((2, at, "user", "b") for at in range(100))])
+    assert rows_of(format_conversations(rows).select("conv_id", "is_whole").distinct()) == [(1, True), (2, False)]
+
+
 def test_nulls_ties_and_repeats_have_their_place(spark):
     listed = [(None, "assistant", None), (2, "user", "b"), (2, "user", "a"), (2, "user", "a"), (-1, None, "x")]
     rows = table(spark, f"{TURNS}, part int", [(None, *row, 9) for row in listed])
