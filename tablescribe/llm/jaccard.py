@@ -287,6 +287,8 @@ def _meetings(members: DataFrame) -> DataFrame:
 
 def _comparisons(groups: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each group of several sets on its own, and the two groups of each pair side by side."""
+    # A pair is a few bytes but much work, and Spark would size the tasks by bytes alone.
+    pairs = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism)
     for side in ("left", "right"):
         pairs = pairs.join(groups.select("group", "packed").toDF(f"{side}_group", side), f"{side}_group")
     within = groups.where("n_sets > 1").select(F.col("packed").alias("left"))
