@@ -13,8 +13,9 @@ are opened. See Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity Se
    still qualifies is compared exactly. Comparisons return stars rather than pairs, and the stars are connected.
 
 The order and the grouping only decide how much work is done. Any order and any grouping give the same links.
-Counting links takes every qualifying pair of groups. Dropping duplicates needs only the components, so it leaves out
-the pairs that are known to be connected, and its work on a family of near copies grows with their number alone.
+The groups of one large family of near copies are never compared with each other. Where links are counted, a family is
+a clique, whose links follow from a lower bound. Dropping duplicates needs only the components, so there any sets that
+are known to be connected are a family. The sets of a crowd that are in no family are compared with all its groups.
 """
 
 from __future__ import annotations
@@ -33,11 +34,14 @@ from tablescribe.functions.expressions import quotient
 from tablescribe.llm.columns import broadcast_if_few, unused_name
 from tablescribe.llm.shingles import shingle_sets
 from tablescribe.llm.token_groups import (
+    FAMILY_MEMBERS,
     GROUP_MEMBERS,
     GROUP_TOKENS,
     LINKED_SETS,
     PACKED_GROUP,
+    clique_members,
     compare_groups,
+    group_cores,
     pack_groups,
 )
 from tablescribe.llm.workers import fold_texts, list_array, map_texts, per_worker
@@ -75,7 +79,7 @@ class Similarity:
         return quotient(_SPARE_PERCENT * quotient(self.percent * size + 99, 100) + 99, 100)
 
 
-# From the texts and the linkable sets, rows of ``LINKED_SETS``.
+# From the texts and the linkable sets, of which some have a crowded anchor, rows of ``LINKED_SETS``.
 LinkSearch = Callable[[DataFrame, DataFrame, Similarity], DataFrame]
 
 
@@ -113,7 +117,7 @@ def _classes(docs: DataFrame, similarity: Similarity, search: LinkSearch) -> Dat
     """Each distinct row's key as ``node``, that of its component's first row as ``root``, and its figures."""
     texts = docs.select(*_row_key(), "text")
     rows, sets = _distinct_rows_and_sets(_signatures(texts, similarity))
-    linked = search(texts, _linkable(sets, similarity), similarity)
+    linked = _linked_sets(texts, _linkable(sets, similarity), similarity, search)
     return rows.join(staged(_related_sets(sets, linked), "related"), "digest", "left").select(
         "node",
         "copies",
@@ -185,27 +189,67 @@ def _linkable(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return staged(linkable.select(*columns), "linkable")
 
 
+def _linked_sets(texts: DataFrame, linkable: DataFrame, similarity: Similarity, search: LinkSearch) -> DataFrame:
+    """Rows of ``LINKED_SETS``. Without a crowded anchor there is no family for ``search`` to find."""
+    members = _grouped(linkable)
+    if _crowds(members).isEmpty():
+        return _compared_links(texts, members.withColumn("family", F.lit(None).cast("long")), similarity)
+    return search(texts, _gathered(linkable, _crowds(members)), similarity)
+
+
+def _gathered(linkable: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Move each set to the crowd that has its anchor most often, if any has it.
+
+    A near copy that lost the anchor of the other copies to an edit thus still gets into their family.
+    """
+    held = crowds.select(F.col("anchor").alias("crowd"), F.explode("tokens").alias("anchor")).groupBy("anchor", "crowd")
+    hosts = held.count().groupBy("anchor").agg(F.max(F.struct("count", "crowd"))["crowd"].alias("crowd"))
+    moves = staged(hosts.join(linkable.select("anchor").distinct(), "anchor", "left_semi"), "moves")
+    moved = linkable.join(broadcast_if_few(moves), "anchor", "left")
+    return moved.withColumn("anchor", F.coalesce("crowd", "anchor")).drop("crowd")
+
+
 def _all_links(texts: DataFrame, linkable: DataFrame, similarity: Similarity) -> DataFrame:
-    """Find every link exactly once."""
-    members = _grouped(linkable).withColumn("family", F.lit(None).cast("long"))
-    return _links(texts, members, _group_pairs(members, similarity), similarity)
+    """Count every link exactly once: by sums between the groups of a clique, and by comparison everywhere else."""
+    members = _regrouped(linkable, _cliques(texts, _crowds(_grouped(linkable)), similarity))
+    return _compared_links(texts, members, similarity).union(_implied_links(members))
+
+
+def _cliques(texts: DataFrame, crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """The key and the ``family`` of the sets that are so close to their crowd's core that they all link.
+
+    Any core gives a true clique, so it is taken from one group of the crowd and copied to the others.
+    """
+    groups = _stored_groups(texts, crowds, similarity)
+    places = crowds.select(F.xxhash64("anchor").alias("family"), "group").distinct()
+    firsts = groups.join(places.groupBy("family").agg(F.min("group").alias("group")), "group")
+    cores = firsts.select("family", F.arrow_udf(group_cores, "binary")("packed").alias("core"))
+    beside = groups.join(places.join(cores, "family").hint("shuffle_hash"), "group").select("family", "core", "packed")
+    return staged(beside.mapInArrow(partial(clique_members, percent=similarity.percent), FAMILY_MEMBERS), "cliques")
+
+
+def _implied_links(members: DataFrame) -> DataFrame:
+    """Link each set of a clique with all the documents in the clique's other groups."""
+    inside = members.where(F.col("family").isNotNull())
+    groups = inside.groupBy("family", "group").agg(F.sum("copies").alias("own"), F.min(_node()).alias("first"))
+    cliques = groups.groupBy("family").agg(F.sum("own").alias("total"), F.min("first").alias("root"))
+    beyond = groups.join(cliques, "family").selectExpr("group", "root", "total - own AS links")
+    return inside.join(beyond, "group").selectExpr(
+        "doc_id", "text_hash", "root.doc_id AS root_id", "root.text_hash AS root_hash", "links"
+    )
 
 
 def _connecting_links(texts: DataFrame, linkable: DataFrame, similarity: Similarity) -> DataFrame:
     """Find links that give the same components as all links do.
 
     The groups of each crowded anchor are first compared along a tree. Sets that this connects, and that fill several
-    groups, are a family. A family gets groups of its own, which are then compared with all but each other.
+    groups, are a family.
     """
-    crowds = _grouped(linkable).where(F.col("part").isNotNull())
-    if crowds.isEmpty():
-        return _all_links(texts, linkable, similarity)
+    crowds = _crowds(_grouped(linkable))
     parent = F.xxhash64("anchor", quotient(F.col("part") - 1, _FAN_OUT))
     tree = crowds.where("part > 0").select("group", parent).distinct().toDF("left_group", "right_group")
     along_tree = _links(texts, crowds, tree, similarity)
-    known = linkable.join(broadcast_if_few(_families(linkable, along_tree)), ["doc_id", "text_hash"], "left")
-    members = _grouped(known.withColumn("anchor", F.coalesce("family", "anchor")))
-    return along_tree.union(_links(texts, members, _group_pairs(members, similarity), similarity))
+    return along_tree.union(_compared_links(texts, _regrouped(linkable, _families(linkable, along_tree)), similarity))
 
 
 def _families(linkable: DataFrame, linked: DataFrame) -> DataFrame:
@@ -228,6 +272,21 @@ def _grouped(linkable: DataFrame) -> DataFrame:
     return dealt.withColumn("group", F.xxhash64("anchor", "part"))
 
 
+def _crowds(members: DataFrame) -> DataFrame:
+    return members.where(F.col("part").isNotNull())
+
+
+def _regrouped(linkable: DataFrame, families: DataFrame) -> DataFrame:
+    """Give each set its ``family``, if it has one, and a ``group``. A family gets groups of its own."""
+    known = linkable.join(broadcast_if_few(families), ["doc_id", "text_hash"], "left")
+    return _grouped(known.withColumn("anchor", F.coalesce("family", "anchor")))
+
+
+def _compared_links(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every link once, but for those between two groups of the same family."""
+    return _links(texts, members, _group_pairs(members, similarity), similarity)
+
+
 def _links(texts: DataFrame, members: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the sets within each group and across each of the ``pairs`` of groups."""
     comparisons = _comparisons(_stored_groups(texts, members, similarity), pairs)

@@ -14,6 +14,7 @@ GROUP_MEMBERS = 2**10
 
 PACKED_GROUP = "struct<members: binary, tokens: binary, cells: binary>"
 LINKED_SETS = "doc_id long, text_hash long, root_id long, root_hash long, links long"
+FAMILY_MEMBERS = "doc_id long, text_hash long, family long"
 
 _MEMBER = np.dtype([(name, np.int64) for name in ("doc_id", "text_hash", "copies", "size")])
 # Sums of this many ones are still exact in single precision.
@@ -79,12 +80,43 @@ def compare_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
     Links are not listed. Each linked set gets one row of ``LINKED_SETS`` per comparison, with the least set that the
     links found there join it to, and the number of documents that it links with there.
     """
-    names = [column.split()[0] for column in LINKED_SETS.split(",")]
     for batch in batches:
-        found = [np.empty((len(names), 0), np.int64)]
+        found = []
         for left, right in zip(batch["left"].to_pylist(), batch["right"].to_pylist()):
             found += _compare(Group.unpack(left), right and Group.unpack(right), percent)
-        yield pa.record_batch(dict(zip(names, np.concatenate(found, axis=1))))
+        yield _as_batch(found, LINKED_SETS)
+
+
+def group_cores(groups: pa.Array) -> pa.Array:
+    """For each packed group, the tokens that at least half of its members have."""
+    cores = []
+    for group in map(Group.unpack, groups.to_pylist()):
+        cores.append(group.tokens[2 * np.bincount(group.cells) >= len(group.members)].tobytes())
+    return pa.array(cores, pa.binary())
+
+
+def clique_members(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Rows of ``FAMILY_MEMBERS`` for those sets of each ``packed`` group that are close to the ``core`` beside it.
+
+    Two sets link when (100 + percent) * overlap >= percent * (size + other size). If they have a and b of a core's
+    c tokens, their overlap is at least a + b - c. A set is close when it meets its own half of that condition, so any
+    two sets that are close to the same core link.
+    """
+    for batch in batches:
+        found = []
+        for row in batch.to_pylist():
+            group, core = Group.unpack(row["packed"]), np.frombuffer(row["core"], np.int64)
+            sizes = group.members["size"]
+            shared = np.add.reduceat(np.isin(group.tokens, core)[group.cells], np.cumsum(sizes) - sizes, dtype=np.int64)
+            close = group.members[(100 + percent) * (2 * shared - len(core)) >= 2 * percent * sizes]
+            found.append(np.stack([close["doc_id"], close["text_hash"], np.full(len(close), row["family"], np.int64)]))
+        yield _as_batch(found, FAMILY_MEMBERS)
+
+
+def _as_batch(blocks: list[np.ndarray], schema: str) -> pa.RecordBatch:
+    """Join blocks that have one line of integers for each column of ``schema``."""
+    names = [column.split()[0] for column in schema.split(",")]
+    return pa.record_batch(dict(zip(names, np.concatenate([np.empty((len(names), 0), np.int64), *blocks], axis=1))))
 
 
 def _compare(left: Group, right: Group | None, percent: int) -> list[np.ndarray]:

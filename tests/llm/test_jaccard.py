@@ -59,20 +59,34 @@ def test_dropping_keeps_the_first_of_each_class_of_all_pairs(spark, monkeypatch,
     assert rows_of(kept, "doc_id") == [(at,) for at, _, root, _ in brute_force(texts, width, percent) if at == root]
 
 
-def test_dropping_compares_fewer_pairs_of_groups_than_a_family_has_groups(spark, monkeypatch):
-    compared, comparisons = [], jaccard._comparisons
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs of groups each pass compares, with groups of about 16 sets."""
+    counts, comparisons = [], jaccard._comparisons
 
     def counting(groups, pairs):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return comparisons(groups, pairs)
 
     monkeypatch.setattr(jaccard, "GROUP_MEMBERS", 16)
     monkeypatch.setattr(jaccard, "_comparisons", counting)
+    return counts
+
+
+def test_dropping_compares_fewer_pairs_of_groups_than_a_family_has_groups(spark, compared):
     family = [" ".join([*words(1, 100), str(at)]) for at in range(40 * 16)]
     assert rows_of(drop_near_duplicates(documents(spark, family)), "doc_id") == [(0,)]
     assert sum(compared) < 40
 
 
+def test_the_links_of_a_clique_are_counted_without_comparing_its_groups(spark, compared):
+    original = words(1, 160)
+    family = [" ".join([*original[: at % 160], str(at), *original[at % 160 + 1 :]]) for at in range(40 * 16)]
+    found = near_duplicate_classes(documents(spark, family + family[:10]), Similarity(4, 85))
+    assert rows_of(found, "component_id", "n_links") == [(0, 649)] * 650
+    assert sum(compared) == 0
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     texts = [" ".join(map(str, range(count))) for count in (20, 17)] + [" ".join(map(str, range(4, 20)))]
     assert rows_of(near_duplicate_classes(documents(spark, texts), Similarity(1, 85))) == [
