@@ -66,7 +66,9 @@ def leading_object(text: str, key: str) -> str:
 
 def has_key(text: str, key: str) -> str:
     """Whether a JSON object names the key at its top level, even with a null value."""
-    return f"array_contains(json_object_keys({text}), '{key}')"
+    # Without an escape a key stands in the text as it is, so most absent keys need no parse.
+    may_have = rf"""contains({text}, '"{key}"') OR contains({text}, '\\')"""
+    return f"(({may_have}) AND array_contains(json_object_keys({text}), '{key}'))"
 
 
 def is_falsy(variant: str) -> str:

@@ -12,7 +12,7 @@ from tablescribe.functions.annotation import fallback_annotation, outcome_status
 from tablescribe.functions.instants import ingest_stamp
 from tablescribe.models.base import Model, RowModel
 from tablescribe.operators.context import ContextKind, no_context, seen_context
-from tablescribe.operators.feedback import ask_in_turn
+from tablescribe.operators.feedback import Listed, ask_in_turn
 from tablescribe.operators.lookahead import ask_ahead
 from tablescribe.operators.messages import distinct_messages, rejects_of, sessions_of, triage
 from tablescribe.operators.ordered import Slices
@@ -45,11 +45,16 @@ def infer_in_context(
     return model.ask(seen_context(sessions.settle(entering), sessions, size))
 
 
-def ask_with_feedback(utterances: DataFrame, model: RowModel, sessions: Slices, size: int = CONTEXT_SIZE) -> DataFrame:
-    """Add ``context``, ``answer`` and ``kept``. Rows marked as ``carried`` only start their session's context."""
+def ask_with_feedback(
+    utterances: DataFrame, model: RowModel, sessions: Slices, size: int = CONTEXT_SIZE, listed: Listed | None = None
+) -> DataFrame:
+    """Add ``context``, ``answer`` and ``kept``. Rows marked as ``carried`` only start their session's context.
+
+    ``listed`` names other values of the context's utterances to add in place of ``context``.
+    """
     # Without a cut there is nothing to look ahead of.
     ask = ask_ahead if model.lookahead and sessions.cuts else ask_in_turn
-    return ask(model.prepare(utterances), model, sessions, size).where("NOT carried").drop("carried")
+    return ask(model.prepare(utterances), model, sessions, size, listed).where("NOT carried").drop("carried")
 
 
 def takes_turns(model: Model, context: ContextKind) -> bool:

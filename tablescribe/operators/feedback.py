@@ -12,36 +12,80 @@ leg of paid calls.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescribe.models.base import RowModel, Utterance
-from tablescribe.models.conversation import ARROW_TURN, TURN_TYPE, Conversation
+from tablescribe.models.base import ANSWER_TYPE, ARROW_ANSWER, RowModel, Utterance
+from tablescribe.models.conversation import Conversation
 from tablescribe.operators.ordered import Slices
 from tablescribe.operators.relational import top_rows
 from tablescribe.schemas import extended
 from tablescribe.session import temporary_dir
 
+# New columns by name, each to list one non-null value of every utterance in a row's context, oldest first.
+Listed = Mapping[str, Column]
 
-def ask_in_turn(utterances: DataFrame, model: RowModel, sessions: Slices, size: int) -> DataFrame:
+
+def ask_in_turn(
+    utterances: DataFrame, model: RowModel, sessions: Slices, size: int, listed: Listed | None = None
+) -> DataFrame:
     """Add ``context``, ``answer`` and ``kept`` to prepared utterances, asking about each once and in order.
 
-    Rows marked as ``carried`` were accepted earlier. They enter the context without a call.
+    Rows marked as ``carried`` were accepted earlier. They enter the context without a call. The ``listed``
+    columns, if given, take the place of ``context``, which repeats every text ``size`` times.
     """
+    listed = {"context": F.struct("t", "text")} if listed is None else listed
     legs = sessions.legs(utterances)
-    return _relay(legs, model, sessions, size) if len(legs) > 1 else _converse(legs[0], model, sessions, size)
+    if len(legs) > 1:
+        return _relay(legs, model, sessions, size, listed)
+    return _converse(legs[0], model, sessions, size, listed)
+
+
+def with_own_values(utterances: DataFrame, listed: Listed) -> DataFrame:
+    """Fill each listed column with what the row itself would add to a context, ready for a :class:`Lister`."""
+    return utterances.withColumns({name: F.array(value) for name, value in listed.items()})
+
+
+class Lister:
+    """Turns what each of a task's sorted rows adds to the context into what that held before the row."""
+
+    def __init__(self, names: Sequence[str], size: int) -> None:
+        self._held: dict[str, list[pa.Array]] = {name: [] for name in names}
+        self._size = size
+
+    def fill(self, batch: pa.RecordBatch, enters: np.ndarray, opens: np.ndarray) -> pa.RecordBatch:
+        """List the contexts of the next batch, given which rows enter them and which open an empty one."""
+        for name, held in self._held.items():
+            own = batch[name]
+            values = pa.concat_arrays([*held, own.filter(enters).flatten()])
+            added = own.value_lengths().to_numpy() * enters
+            ends = sum(map(len, held)) + np.cumsum(added) - added
+            floors = np.maximum.accumulate(np.where(opens, ends, 0))
+            places = ends[:, None] + np.arange(-self._size, 0)
+            in_reach = places >= floors[:, None]
+            borders = np.append(0, np.cumsum(in_reach.sum(axis=1)))
+            lists = type(own).from_arrays(borders, values.take(places[in_reach]), own.type)
+            batch = batch.set_column(batch.schema.get_field_index(name), name, lists)
+            held[:] = [values[max(len(values) - self._size, floors.max(initial=0)) :]]
+        return batch
+
+
+def values_of(batch: pa.RecordBatch, *names: str) -> list[list]:
+    """String and boolean columns as lists. By way of numpy, no Arrow scalar is made for each value."""
+    return [batch[name].to_numpy(zero_copy_only=False).tolist() for name in names]
 
 
-def _relay(legs: Sequence[DataFrame], model: RowModel, sessions: Slices, size: int) -> DataFrame:
+def _relay(legs: Sequence[DataFrame], model: RowModel, sessions: Slices, size: int, listed: Listed) -> DataFrame:
     spark = legs[0].sparkSession
     folder = temporary_dir(spark, "relay")
     newest_first = [F.desc(column) for column in sessions.order]
     handover = legs[0].limit(0)
     for number, leg in enumerate(legs):
-        answered = _converse(leg.unionByName(handover), model, sessions, size)
+        answered = _converse(leg.unionByName(handover), model, sessions, size, listed)
         answered.write.parquet(f"{folder}/{number}")
         done = spark.read.schema(answered.schema).parquet(f"{folder}/{number}")
         latest = top_rows(done.where(sessions.is_cut() & F.col("kept")), sessions.keys, newest_first, size, "_back")
@@ -49,19 +93,24 @@ def _relay(legs: Sequence[DataFrame], model: RowModel, sessions: Slices, size: i
     return spark.read.parquet(folder, recursiveFileLookup=True)
 
 
-def _converse(rows: DataFrame, model: RowModel, sessions: Slices, size: int) -> DataFrame:
-    respond, keys = model.responder(), sessions.keys
+def _converse(rows: DataFrame, model: RowModel, sessions: Slices, size: int, listed: Listed) -> DataFrame:
+    respond, keys, names = model.responder(), sessions.keys, list(listed)
 
     def take_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, conversation = None, None
+        current, conversation, lister = None, None, Lister(names, size)
         for batch in batches:
-            turns = []
-            columns = (batch[name].to_pylist() for name in ("t", "text", "carried", *keys))
+            answers, verdicts, opens = [], [], np.zeros(len(batch), bool)
+            columns = (*values_of(batch, "t", "text", "carried"), *(batch[name].to_pylist() for name in keys))
             for clock, text, carried, *session in zip(*columns):
                 if session != current:
                     current, conversation = session, Conversation(respond, size)
-                turns.append(conversation.take(Utterance(clock, text), carried))
-            yield batch.append_column("turn", pa.array(turns, ARROW_TURN))
+                    opens[len(answers)] = True
+                _, answer, is_kept = conversation.take(Utterance(clock, text), carried)
+                answers.append(answer)
+                verdicts.append(is_kept)
+            kept = np.array(verdicts, bool)
+            answered = lister.fill(batch, kept, opens).append_column("answer", pa.array(answers, ARROW_ANSWER))
+            yield answered.append_column("kept", pa.array(kept))
 
-    in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *sessions.order)
-    return in_order.mapInArrow(take_turns, extended(rows.schema, f"turn {TURN_TYPE}")).select(*rows.columns, "turn.*")
+    in_order = with_own_values(rows.repartition(*keys).sortWithinPartitions(*keys, *sessions.order), listed)
+    return in_order.mapInArrow(take_turns, extended(in_order.schema, f"answer {ANSWER_TYPE}, kept boolean"))

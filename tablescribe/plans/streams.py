@@ -151,7 +151,7 @@ def _enriched_with_restart(spark: SparkSession, data_dir: str, job: Enrichment,
         return job.start(spark, source, sink, progress, start="earliest", pace=Pace(None, cap))
 
     inputs.play_with_restart(inputs.raw_log(spark, data_dir), start_job, cap and math.ceil(cap / _SEGMENTS_PER_CAP))
-    return published_events(sink.read(spark))
+    return published_events(sink.read(spark), ["session_id", "raw_text"])
 
 
 def _loaded(spark: SparkSession, data_dir: str, each_utterance_once: bool = False) -> DataFrame:

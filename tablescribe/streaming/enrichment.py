@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -23,7 +24,7 @@ from tablescribe.streaming.outcomes import Outlets, Trace
 from tablescribe.streaming.repeats import NewBatch, for_each_new_batch
 from tablescribe.streaming.running import Pace, for_each_batch, live_pace
 from tablescribe.streaming.tables import Tails, after_tails
-from tablescribe.vocabulary import CONTEXT_SIZE, MESSAGE_ID
+from tablescribe.vocabulary import CONTEXT_SIZE, EVENT_FIELDS, MESSAGE_ID
 
 _UTTERANCE = "topic_partition int, session_id string, msg_offset bigint, t string, text string"
 _TABLE_TALK = '{"is_game_event": false}'
@@ -93,11 +94,12 @@ class Enrichment:
         with cached(arrivals):
             messages = arrivals.where("reject IS NULL")
             sessions, tails = sessions_of(messages, batch.largest_partition), contexts.of(messages)
-            answered = ask_with_feedback(after_tails(messages, tails), self.model, sessions)
-            answered = staged(answered.drop("context"), "answers")
-            counts, offsets = F.col("carried") | F.col("kept"), F.col("msg_offset")
-            placed = sessions.recent(after_tails(answered, tails), CONTEXT_SIZE, counts, context_offsets=offsets)
-            outlets.write(_together(placed.where("NOT carried"), arrivals.where("reject IS NOT NULL")), batch.id)
+            offsets = {"context_offsets": F.col("msg_offset")}
+            answered = ask_with_feedback(after_tails(messages, tails), self.model, sessions, listed=offsets)
+            if not sessions.cuts:
+                # No lookahead has written these answers down, and they are read twice.
+                answered = staged(answered, "answers")
+            outlets.write(_together(answered, arrivals.where("reject IS NOT NULL")), batch.id)
             contexts.extend(answered.where("kept"), batch.id)
 
     def _enrich_at_once(self, contexts: Tails, outlets: Outlets, batch: NewBatch, arrivals: DataFrame) -> None:
@@ -113,9 +115,9 @@ class Enrichment:
             contexts.extend(messages, batch.id)
 
 
-def published_events(envelopes: DataFrame) -> DataFrame:
-    """What the enrichment published, read back with its source, ``status`` and ``context_offsets``."""
-    return with_origin(decode_enriched(envelopes))
+def published_events(envelopes: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """The given fields of what the enrichment published, with its source, ``status`` and ``context_offsets``."""
+    return with_origin(decode_enriched(envelopes, fields))
 
 
 def _together(answered: DataFrame, unasked: DataFrame) -> DataFrame:

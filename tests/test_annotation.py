@@ -57,6 +57,11 @@ def test_fences_and_prose_are_cut_away(spark):
     assert dict(zip(cases, evaluate(spark, extract_json("x"), list(cases)))) == cases
 
 
+def test_a_null_counts_under_an_escaped_key_but_not_under_a_nested_one(spark):
+    assert _annotation(spark, r'{"party\u005frisk": null}')["party_risk"] is None
+    assert _annotation(spark, '{"more": {"party_risk": null}}')["party_risk"] == ANNOTATION_DEFAULTS["party_risk"]
+
+
 def test_defaults_fill_absent_keys_but_not_explicit_nulls(spark):
     assert _annotation(spark, "{}") == {"keep": True, **ANNOTATION_DEFAULTS}
     nulls = dict.fromkeys(ANNOTATION_DEFAULTS)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tablescribe.models.base import FunctionModel
 from tablescribe.models.rules import PoorStreakModel
-from tablescribe.operators.enrichment import enrich, infer_in_context
+from tablescribe.operators import lookahead as ahead
+from tablescribe.operators.enrichment import ask_with_feedback, enrich, infer_in_context
 from tablescribe.operators.messages import rejected
 from tablescribe.operators.ordered import SLICE_ROWS_SETTING, Slices
 from tablescribe.schemas import ENVELOPE
@@ -88,6 +89,35 @@ def test_the_listed_context_is_what_the_model_saw_wherever_arrow_batches_end(spa
     assert all(";".join(context) == json.loads(reply)["dm_hint"] for _, context, reply in shown)
 
 
+def test_a_lookahead_goes_again_only_through_slices_that_started_wrong(spark, monkeypatch):
+    # The third slice only repeats the second's last text, which leaves the fourth with a wrong start twice.
+    texts = [f"tiro {19 if 20 <= n < 30 else n}" for n in range(60)]
+    utterances = table(spark, "n int, text string", list(enumerate(texts))).selectExpr("*", "'a' AS id", "'0' AS t")
+    ((group,),) = rows_of(utterances.limit(1), F.xxhash64(F.lit(0), "id"))
+    sessions = Slices(("id",), ("n",), tuple((group, n) for n in range(9, 50, 10)))
+    passes, revised = [], ahead._revised
+
+    def noting_the_rows(starts, answered, *rest):
+        passes.append([n for (n,) in rows_of(answered, "n")])
+        return revised(starts, answered, *rest)
+
+    monkeypatch.setattr(ahead, "_revised", noting_the_rows)
+    answered = infer_in_context(utterances, EchoModel(spark, lookahead=True), sessions)
+    assert rows_of(answered, "n", "kept") == [(n, not 20 <= n < 30) for n in range(60)]
+    assert passes == [list(range(10, 60)), list(range(30, 40))]
+
+
+@pytest.mark.parametrize("lookahead", [False, True])
+def test_listed_values_tell_equal_utterances_apart(spark, lookahead):
+    rows = [(None, n, "0", "guasto" if n % 4 == 1 else "tiro", False) for n in range(16)]
+    utterances = table(spark, "id string, n int, t string, text string, carried boolean", rows)
+    with overridden(spark, {SLICE_ROWS_SETTING: "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        sessions, model = Slices.of(utterances, ["id"], ["n"]), EchoModel(spark, lookahead)
+        listed = rows_of(ask_with_feedback(utterances, model, sessions, 1, {"before": F.col("n")}), "n", "before")
+    kept = [0, 1, 2, 5, 6, 9, 10, 13, 14]
+    assert listed == [(n, [m for m in kept if m < n][-1:]) for n in range(16)]
+
+
 def test_a_long_session_survives_the_loss_of_a_worker_in_each_leg(spark):
     messages = [said(n, text) for n, text in enumerate(["tiro", "salto", "paro", "curo", "tiro", "miro", "fuggo"] * 3)]
     with overridden(spark, {SLICE_ROWS_SETTING: "1"}):

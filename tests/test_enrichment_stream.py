@@ -18,13 +18,13 @@ from tablescribe.session import overridden
 from tablescribe.sources.logs import FileLog, Repeats
 from tablescribe.sources.stores import EventStores
 from tablescribe.streaming.enrichment import Enrichment, published_events
-from tablescribe.streaming.outcomes import Trace
+from tablescribe.streaming.outcomes import Outlets, Trace
 from tablescribe.streaming.running import CATCH_UP, Pace, wait_for
 from tablescribe.streaming.stages import Stages
-from tablescribe.vocabulary import EVENT_FIELDS, FALLBACK_HINT
+from tablescribe.vocabulary import CONTEXT_SIZE, EVENT_FIELDS, FALLBACK_HINT
 from tests.echo_model import CrashingEchoModel, EchoModel, expected_events
 from tests.samples import delivery, said, send
-from tests.support import assert_same_table, lose_last_commit, rows_of, run_sql, table
+from tests.support import assert_same_table, lose_last_commit, physical_plan, rows_of, run_sql, table
 
 both_contexts = pytest.mark.parametrize("context", ["accepted", "seen"])
 
@@ -101,6 +101,29 @@ def test_a_lookahead_spreads_a_long_session_and_carries_its_context_over_a_resta
     assert len(messages) < job.model.calls <= 1.1 * len(messages)
 
 
+def test_a_lookahead_lists_context_offsets_without_sorting_its_answers_again(spark, enriched, tmp_path, monkeypatch):
+    random, plans, write = Random(4), [], Outlets.write
+    texts = ["guasto", *(f"tiro {n}" for n in range(30))]
+    sessions = ["a" if n % 10 else None for n in range(400)]
+    messages = [said(n, random.choice(texts), session) for n, session in enumerate(sessions)]
+
+    def noting_the_plan(outlets, answered, batch):
+        plans.append(physical_plan(answered))
+        write(outlets, answered, batch)
+
+    monkeypatch.setattr(Outlets, "write", noting_the_plan)
+    raw, job = FileLog(f"{tmp_path}/raw"), Enrichment(EchoModel(spark, lookahead=True))
+    with overridden(spark, {SLICE_ROWS_SETTING: "60", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        for deliveries in (messages[:200], messages[190:]):
+            send(spark, raw, deliveries)
+            wait_for(job.start(spark, raw, enriched, f"{tmp_path}/progress", start="earliest", pace=CATCH_UP))
+    kept = [offset for offset, _ in expected_events(messages)]
+    contexts = [(n, [m for m in kept if m < n and sessions[m] == sessions[n]][-CONTEXT_SIZE:]) for n in kept]
+    assert rows_of(published_events(enriched.read(spark)), "msg_offset", "context_offsets") == contexts
+    assert job.model.calls > len(messages)
+    assert ["Window" in plan for plan in plans] == [False, False]
+
+
 def test_a_restart_that_would_lose_the_saved_context_is_refused(spark, run):
     run(Enrichment(PoorStreakModel()), [said(0, "tiro 3")])
     with pytest.raises(ValueError, match="needs a new folder"):
