@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablescribe.files import Files
-from tablescribe.models.base import Model, answer_column
+from tablescribe.models.base import Model
 from tablescribe.operators.context import ContextKind, seen_context
 from tablescribe.operators.enrichment import ask_with_feedback, enters_context, takes_turns
 from tablescribe.operators.events import decode_enriched, with_origin
@@ -20,14 +20,13 @@ from tablescribe.operators.messages import SESSION, sessions_of, triage
 from tablescribe.session import cached, short_lived_tables, staged
 from tablescribe.sources.logs import Log, Source, Start
 from tablescribe.streaming.feedback import ask_in_turn
-from tablescribe.streaming.outcomes import Outlets, Trace
+from tablescribe.streaming.outcomes import Outlets, Trace, together
 from tablescribe.streaming.repeats import NewBatch, for_each_new_batch
 from tablescribe.streaming.running import Pace, for_each_batch, live_pace
 from tablescribe.streaming.tables import Tails, after_tails
 from tablescribe.vocabulary import CONTEXT_SIZE, EVENT_FIELDS, MESSAGE_ID
 
 _UTTERANCE = "topic_partition int, session_id string, msg_offset bigint, t string, text string"
-_TABLE_TALK = '{"is_game_event": false}'
 
 
 @dataclass(frozen=True, eq=False)
@@ -99,7 +98,7 @@ class Enrichment:
             if not sessions.cuts:
                 # No lookahead has written these answers down, and they are read twice.
                 answered = staged(answered, "answers")
-            outlets.write(_together(answered, arrivals.where("reject IS NOT NULL")), batch.id)
+            outlets.write(together(answered, arrivals.where("reject IS NOT NULL")), batch.id)
             contexts.extend(answered.where("kept"), batch.id)
 
     def _enrich_at_once(self, contexts: Tails, outlets: Outlets, batch: NewBatch, arrivals: DataFrame) -> None:
@@ -109,9 +108,7 @@ class Enrichment:
             messages = prepared.where(is_asked)
             sessions, tails = sessions_of(messages, batch.largest_partition), contexts.of(messages)
             heard = seen_context(after_tails(messages, tails), sessions, context_offsets=F.col("msg_offset"))
-            table_talk = answer_column(reply=_TABLE_TALK).alias("answer")
-            unasked = prepared.where(~is_asked).select(*arrivals.columns, table_talk)
-            outlets.write(_together(model.ask(heard.where("NOT carried")), unasked), batch.id)
+            outlets.write(model.ask(heard.where("NOT carried")), batch.id, unasked=prepared.where(~is_asked))
             contexts.extend(messages, batch.id)
 
 
@@ -120,10 +117,6 @@ def published_events(envelopes: DataFrame, fields: Sequence[str] = EVENT_FIELDS)
     return with_origin(decode_enriched(envelopes, fields))
 
 
-def _together(answered: DataFrame, unasked: DataFrame) -> DataFrame:
-    return answered.unionByName(unasked, allowMissingColumns=True)
-
-
 def _require_same_way(spark: SparkSession, progress: str, way: str) -> None:
     """Refuse a restart that would not find the saved context, and would silently go on without it."""
     files, saved = Files(spark, progress), f"{progress}/way.json"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -87,21 +88,27 @@ class Outlets:
     trace: Trace | None = None
     echo: bool = False
 
-    def write(self, answered: DataFrame, batch: BatchId) -> None:
-        """Publish the events among triaged and answered messages, and account for all of them."""
+    def write(self, answered: DataFrame, batch: BatchId, unasked: DataFrame | None = None) -> None:
+        """Publish the events among triaged and answered messages, and account for all of them.
+
+        A caller that holds the batch can give all malformed messages and the foreseen table talk apart, as
+        ``unasked``. They have no answer to parse or write down, so the quarantine and the trace read them in place.
+        """
         tally, status = Observation(), F.col("status")
-        by_status = (F.count_if(status == each).alias(each) for each in STATUSES)
-        counted = self._outcomes(answered).observe(tally, *by_status)
         with short_lived_tables():
-            outcomes = staged(counted, "outcomes")
-            counts = dict.fromkeys(STATUSES, 0) | tally.get
+            outcomes = staged(_counted(self._outcomes(answered), tally), "outcomes")
+            counts = Counter(dict.fromkeys(STATUSES, 0) | tally.get)
             if self.calls:
                 record_calls(outcomes, self.calls)
             if counts["ok"] or counts["fallback"]:
                 events = outcomes.where(status.isin("ok", "fallback")).withColumn("sent_at", F.col("stamped_at"))
                 self.sink.append(encode_events(events).withColumn("headers", F.expr(_HEADERS)), batch)
-            if counts["rejected"]:
-                self._set_aside(rejects_of(outcomes), batch)
+            if unasked is not None:
+                passed_over = _passed_over(unasked)
+                counts.update(self._set_aside(passed_over, batch))
+                outcomes = together(outcomes, passed_over)
+            elif counts["rejected"]:
+                self._set_aside(outcomes, batch)
             if any(counts.values()):
                 self._report(outcomes, counts, batch)
 
@@ -117,11 +124,15 @@ class Outlets:
         carry = ["topic_partition", "msg_offset", "sent_at", "stamped_at", "context_offsets", "error", "reject", *calls]
         return project_enriched(judged, F.col("stamped_at"), carry)
 
-    def _set_aside(self, rejects: DataFrame, batch: BatchId) -> None:
-        files = Files(rejects.sparkSession, self.quarantine)
+    def _set_aside(self, outcomes: DataFrame, batch: BatchId) -> dict[str, int]:
+        """Quarantine the malformed messages, if there are any. The same pass counts all ``outcomes`` by status."""
+        files, tally = Files(outcomes.sparkSession, self.quarantine), Observation()
         with files.draft(self.quarantine) as draft:
-            rejects.write.parquet(draft)
-            files.adopt(draft, f"{self.quarantine}/batch={batch}")
+            rejects_of(_counted(outcomes, tally)).write.parquet(draft)
+            counts = tally.get
+            if counts.get("rejected"):
+                files.adopt(draft, f"{self.quarantine}/batch={batch}")
+        return counts
 
     def _report(self, outcomes: DataFrame, counts: dict[str, int], batch: BatchId) -> None:
         summary = f"batch {batch.number}: {', '.join(f'{count} {status}' for status, count in counts.items())}"
@@ -131,3 +142,19 @@ class Outlets:
         if self.echo:
             print_lines(outcomes.orderBy("topic_partition", "msg_offset").selectExpr(_ECHO))
             print(summary)
+
+
+def together(answered: DataFrame, unasked: DataFrame) -> DataFrame:
+    """Both kinds of message in one table. What only an answer brings is null for the unasked."""
+    return answered.unionByName(unasked, allowMissingColumns=True)
+
+
+def _counted(outcomes: DataFrame, tally: Observation) -> DataFrame:
+    return outcomes.observe(tally, *(F.count_if(F.col("status") == each).alias(each) for each in STATUSES))
+
+
+def _passed_over(unasked: DataFrame) -> DataFrame:
+    """The outcomes of triaged messages that were not put to the model."""
+    status = "if(reject IS NULL, 'dropped', 'rejected') AS status"
+    said = ("t AS event_time", "session_id", "text AS raw_text")
+    return unasked.selectExpr("topic_partition", "msg_offset", "sent_at", "reject", status, *said)
