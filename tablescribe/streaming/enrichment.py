@@ -106,7 +106,7 @@ class Enrichment:
         is_asked = F.col("reject").isNull() & enters_context(model, self.context)
         with cached(model.prepare(arrivals)) as prepared:
             messages = prepared.where(is_asked)
-            sessions, tails = sessions_of(messages, batch.largest_partition), contexts.of(messages)
+            sessions, tails = sessions_of(messages, batch.largest_partition), contexts.of(messages, batch.rows)
             heard = seen_context(after_tails(messages, tails), sessions, context_offsets=F.col("msg_offset"))
             outlets.write(model.ask(heard.where("NOT carried")), batch.id, unasked=prepared.where(~is_asked))
             contexts.extend(messages, batch.id)

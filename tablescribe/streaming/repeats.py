@@ -36,6 +36,11 @@ class NewBatch:
         extents = self.partitions.values()
         return range(min(each.first for each in extents), max(each.last for each in extents) + 1)
 
+    @property
+    def rows(self) -> int:
+        """The rows of all partitions."""
+        return sum(each.rows for each in self.partitions.values())
+
     @property
     def largest_partition(self) -> int:
         """The most rows that a partition has, and so the most that a session can have."""

@@ -16,6 +16,9 @@ BATCHES_BETWEEN_FOLDS = 30
 # The groups of a batch are looked up one by one up to this many. More of them are worth a scan and a join.
 _LOOKUPS = 200
 
+# A lot, the hash of a row's group, is a bigint.
+_LOT_BYTES = 8
+
 
 class FoldedTable:
     """Each batch appends only its changes, and ``fold`` turns all changes into the current rows.
@@ -41,6 +44,10 @@ class FoldedTable:
         """The rows as they were appended or last folded, each with its ``batch_no``."""
         return self._table.read()
 
+    def size(self) -> int:
+        """The bytes that the changes take."""
+        return sum(self._table.sizes(self._table.folders()))
+
     def holds(self, batch: BatchId) -> bool:
         """Whether a batch's changes are there."""
         return self._table.holds(batch)
@@ -90,11 +97,17 @@ class Tails:
         """Whether the batch has extended the tails already, so that they no longer show what came before it."""
         return self._table.holds(batch)
 
-    def of(self, rows: DataFrame) -> DataFrame:
-        """At least the tails of the groups that a batch's rows belong to."""
+    def of(self, rows: DataFrame, batch_rows: int = 0) -> DataFrame:
+        """At least the tails of the groups that a batch's rows belong to.
+
+        Listing the groups for a lookup takes a pass over the batch. That cannot pay off while all
+        that is saved weighs no more than the lots of its ``batch_rows``, so they are then joined at once.
+        """
         saved, lots = self._fresh(self._table.changes()), rows.select(F.xxhash64(*self._keys).alias("lot")).distinct()
-        few = [row.lot for row in lots.take(_LOOKUPS + 1)]
-        found = saved.where(F.col("lot").isin(few)) if len(few) <= _LOOKUPS else saved.join(lots, "lot", "semi")
+        if self._table.size() > batch_rows * _LOT_BYTES and len(few := lots.take(_LOOKUPS + 1)) <= _LOOKUPS:
+            found = saved.where(F.col("lot").isin([row.lot for row in few]))
+        else:
+            found = saved.join(lots, "lot", "semi")
         return found.drop("saved_at", "lot", "batch_no")
 
     def extend(self, rows: DataFrame, batch: BatchId) -> None:

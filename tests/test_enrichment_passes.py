@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from contextlib import contextmanager
+from uuid import uuid4
 
 import pytest
 
@@ -10,13 +12,17 @@ from tablescribe.models.recorded import RecordedModel
 from tablescribe.schemas import TABLES
 from tablescribe.session import staged
 from tablescribe.sources.logs import FileLog, Repeats
+from tablescribe.sources.versioned import BatchId
 from tablescribe.streaming import outcomes
 from tablescribe.streaming.enrichment import Enrichment, published_events
 from tablescribe.streaming.outcomes import Trace
 from tablescribe.streaming.running import CATCH_UP, wait_for
-from tablescribe.vocabulary import FALLBACK_HINT
+from tablescribe.streaming.tables import Tails
+from tablescribe.vocabulary import CONTEXT_SIZE, FALLBACK_HINT
 from tests.samples import body, delivery, said, send
-from tests.support import rows_of, table
+from tests.support import physical_plan, rows_of, table
+
+_SAID = "session_id string, msg_offset bigint"
 
 
 @pytest.fixture
@@ -46,6 +52,19 @@ def _recorded(spark, verdicts):
     return RecordedModel(table(spark, TABLES["model_responses"], calls))
 
 
+@contextmanager
+def _no_job(spark):
+    """Fail if Spark runs a job within the block."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert context.statusTracker().getJobIdsForGroup(group) == []
+
+
 def test_only_the_messages_that_were_put_to_the_model_are_written_down(spark, run, tmp_path, monkeypatch):
     written, trace = [], Trace(f"{tmp_path}/trace")
 
@@ -84,3 +103,31 @@ def test_odd_and_repeated_messages_are_traced_once_also_in_a_batch_without_event
     ]
     quarantine = spark.read.parquet(f"{tmp_path}/progress/rejected")
     assert rows_of(quarantine, "msg_offset", "msg_value", "status") == [(2, None, "empty"), (3, b"[]", "not_object")]
+
+
+def test_a_batch_is_not_read_for_its_tails_while_none_are_saved(spark, tmp_path):
+    tails = Tails(spark, str(tmp_path), _SAID, ["session_id"], length=2)
+    batch = table(spark, _SAID, [("a", 0), ("b", 1)])
+    with _no_job(spark):
+        found = tails.of(batch)
+    assert "Exchange" not in physical_plan(found)
+    assert found.isEmpty()
+
+
+def test_a_large_batch_finds_the_tails_of_a_lookup_without_listing_its_groups(spark, tmp_path):
+    tails = Tails(spark, str(tmp_path), _SAID, ["session_id"], length=2)
+    tails.extend(table(spark, _SAID, list(zip(["a", "b", "", None] * 3, range(12)))), BatchId("query", 0))
+    batch = table(spark, _SAID, [("a", 20), ("", 21), (None, 22), ("c", 23)] * 1000)
+    with _no_job(spark):
+        found = tails.of(batch, batch_rows=4000)
+    assert rows_of(found) == rows_of(tails.of(batch)) == [(None, 7), (None, 11), ("", 6), ("", 10), ("a", 4), ("a", 8)]
+
+
+def test_a_large_batch_goes_on_from_the_saved_context_of_unnamed_sessions_too(spark, run):
+    sessions = [("a", None, "")[n % 3] for n in range(1500)]
+    messages = [said(n, "tiro" if n % 2 else None, session) for n, session in enumerate(sessions)]
+    job = Enrichment(_recorded(spark, {n: n % 4 > 0 for n in range(1500)}))
+    run(job, messages[:30])
+    kept = [n for n in range(1500) if n % 4]
+    contexts = [(n, [m for m in kept if m < n and sessions[m] == sessions[n]][-CONTEXT_SIZE:]) for n in kept]
+    assert rows_of(run(job, messages[20:] + messages[25:35]), "msg_offset", "context_offsets") == contexts
