raw_stream_to_dashboard: read an archived raw log once

Symptom: Carrying 610,806 deliveries to the dashboard read 2,902,739 rows, with two full scans of the raw log.
Evidence: The first scan only found the batch's offsets, to pass over recorded calls about other batches. An archive that is read from its start comes as one batch, and all 612,884 calls were read anyway.
Fix: That batch takes the recorded calls as they are, like the table job, and its saved position comes from the rows it already holds. Other logs, later starts and later batches are still measured first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1374 -> 1111 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 13.27 -> 13.06 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5490 -> 3101 s, shuffle 11.66 -> 11.63 GB, spill 7.40 -> 7.42 GB, read 66.47 -> 65.21 GB, longest task 72 -> 42 s, peak JVM execution memory of a task 1711 -> 1711 MB; with hot keys, at 1 GB of input CPU 1350 -> 724 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 13.27 -> 13.06 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -18,7 +18,7 @@ from tablescribe.operators.enrichment import ask_with_feedback, enters_context,
 from tablescribe.operators.events import decode_enriched, with_origin
 from tablescribe.operators.messages import SESSION, sessions_of, triage
 from tablescribe.session import cached, short_lived_tables, staged
-from tablescribe.sources.logs import Log, Source, Start
+from tablescribe.sources.logs import ArchivedLog, Log, Source, Start
 from tablescribe.streaming.feedback import ask_in_turn
 from tablescribe.streaming.outcomes import Outlets, Trace, together
 from tablescribe.streaming.repeats import NewBatch, for_each_new_batch
@@ -78,7 +78,9 @@ class Enrichment:
             writer = for_each_batch(ask_in_turn(triage(deliveries), self.model, self.forget_after), outlets.write)
         else:
             contexts = Tails(spark, f"{progress}/contexts", _UTTERANCE, SESSION, CONTEXT_SIZE, self.forget_after)
-            writer = for_each_new_batch(deliveries, source.repeats, progress, partial(self._enrich, contexts, outlets))
+            enrich = partial(self._enrich, contexts, outlets)
+            comes_whole = isinstance(source, ArchivedLog) and start == "earliest"
+            writer = for_each_new_batch(deliveries, source.repeats, progress, enrich, whole_log_first=comes_whole)
         return [pace.start(spark, writer, f"{progress}/events")]
 
     def _enrich(self, contexts: Tails, outlets: Outlets, batch: NewBatch) -> None:
@@ -91,6 +93,8 @@ class Enrichment:
 
     def _enrich_ahead(self, contexts: Tails, outlets: Outlets, batch: NewBatch, arrivals: DataFrame) -> None:
         with cached(arrivals):
+            if not batch.measure(arrivals):
+                return
             messages = arrivals.where("reject IS NULL")
             sessions, tails = sessions_of(messages, batch.largest_partition), contexts.of(messages)
             offsets = {"context_offsets": F.col("msg_offset")}
@@ -105,6 +109,8 @@ class Enrichment:
         model = self.model.narrowed_to(batch.offsets)
         is_asked = F.col("reject").isNull() & enters_context(model, self.context)
         with cached(model.prepare(arrivals)) as prepared:
+            if not batch.measure(prepared):
+                return
             messages = prepared.where(is_asked)
             sessions, tails = sessions_of(messages, batch.largest_partition), contexts.of(messages, batch.rows)
             heard = seen_context(after_tails(messages, tails), sessions, context_offsets=F.col("msg_offset"))

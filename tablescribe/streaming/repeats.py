@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,23 +15,35 @@ from tablescribe.sources.versioned import BatchId
 from tablescribe.streaming.running import for_each_batch
 from tablescribe.vocabulary import MESSAGE_ID
 
+_ANY_OFFSET = range(-(2**63), 2**63)
 
-@dataclass(frozen=True, eq=False)
+
+@dataclass(eq=False)
 class NewBatch:
     """The deliveries of one micro-batch that no earlier one has brought. Copies within it remain."""
 
     id: BatchId
     deliveries: DataFrame
+    is_whole_log: bool = False
+    _partitions: dict[int, Row] | None = field(default=None, init=False)
+
+    def measure(self, messages: DataFrame) -> dict[int, Row]:
+        """The :attr:`partitions`. If not known yet, they are taken from rows that hold all of the batch's messages."""
+        if self._partitions is None:
+            extent = "struct(min(msg_offset) AS first, max(msg_offset) AS last, count(*) AS rows)"
+            self._partitions = per_partition(messages, F.expr(extent))
+        return self._partitions
 
-    @cached_property
+    @property
     def partitions(self) -> dict[int, Row]:
         """Each partition's ``first`` and ``last`` offset and number of ``rows``."""
-        extent = "struct(min(msg_offset) AS first, max(msg_offset) AS last, count(*) AS rows)"
-        return per_partition(self.deliveries, F.expr(extent))
+        return self.measure(self.deliveries)
 
     @property
     def offsets(self) -> range:
-        """A range that holds every offset."""
+        """A range that holds every offset. A whole log has no message to leave out, so it is not read for this."""
+        if self.is_whole_log:
+            return _ANY_OFFSET
         extents = self.partitions.values()
         return range(min(each.first for each in extents), max(each.last for each in extents) + 1)
 
@@ -48,19 +59,26 @@ class NewBatch:
 
 
 def for_each_new_batch(
-    deliveries: DataFrame, repeats: Repeats, progress: str, write: Callable[[NewBatch], None]
+    deliveries: DataFrame,
+    repeats: Repeats,
+    progress: str,
+    write: Callable[[NewBatch], None],
+    *,
+    whole_log_first: bool = False,
 ) -> DataStreamWriter:
     """Hand what is new in each micro-batch to ``write``, unless nothing is.
 
     A partition arrives in offset order, so all there is to remember is how far each has come.
+    With ``whole_log_first``, the first batch is handed over unread and may be empty: ``write`` can
+    then :meth:`~NewBatch.measure` it on the rows that it holds anyway, and the log is read once.
     """
     folder, remembers = f"{progress}/reached", repeats is not Repeats.NEVER
 
     def write_new(rows: DataFrame, batch_id: BatchId) -> None:
         files, number = Files(rows.sparkSession, folder), batch_id.number
         reached = dict(files.read_json(f"{folder}/{number - 1}.json")) if remembers and number else {}
-        batch = NewBatch(batch_id, from_offsets(rows, reached))
-        if batch.partitions:
+        batch = NewBatch(batch_id, from_offsets(rows, reached), is_whole_log=whole_log_first and number == 0)
+        if batch.is_whole_log or batch.partitions:
             write(batch)
         if remembers:
             reached |= {partition: extent.last + 1 for partition, extent in batch.partitions.items()}

@@ -9,9 +9,10 @@ from uuid import uuid4
 import pytest
 
 from tablescribe.models.recorded import RecordedModel
+from tablescribe.plans import inputs
 from tablescribe.schemas import TABLES
 from tablescribe.session import staged
-from tablescribe.sources.logs import FileLog, Repeats
+from tablescribe.sources.logs import ArchivedLog, FileLog, Repeats
 from tablescribe.sources.versioned import BatchId
 from tablescribe.streaming import outcomes
 from tablescribe.streaming.enrichment import Enrichment, published_events
@@ -19,6 +20,7 @@ from tablescribe.streaming.outcomes import Trace
 from tablescribe.streaming.running import CATCH_UP, wait_for
 from tablescribe.streaming.tables import Tails
 from tablescribe.vocabulary import CONTEXT_SIZE, FALLBACK_HINT
+from tests.echo_model import EchoModel
 from tests.samples import body, delivery, said, send
 from tests.support import physical_plan, rows_of, table
 
@@ -131,3 +133,26 @@ def test_a_large_batch_goes_on_from_the_saved_context_of_unnamed_sessions_too(sp
     kept = [n for n in range(1500) if n % 4]
     contexts = [(n, [m for m in kept if m < n and sessions[m] == sessions[n]][-CONTEXT_SIZE:]) for n in kept]
     assert rows_of(run(job, messages[20:] + messages[25:35]), "msg_offset", "context_offsets") == contexts
+
+
+def test_a_whole_archive_is_read_once(spark, odd_archive, enriched, tmp_path):
+    raw, job = ArchivedLog(odd_archive), Enrichment(inputs.recorded_model(spark, odd_archive))
+    (query,) = job.start(spark, raw, enriched, f"{tmp_path}/progress", start="earliest", pace=CATCH_UP)
+    wait_for([query])
+    assert sum(batch.numInputRows for batch in query.recentProgress) == raw.read(spark).count()
+
+
+@pytest.mark.parametrize("lookahead", [False, True])
+@pytest.mark.parametrize("at_first", [0, 4])
+def test_an_odd_or_empty_archive_that_grows_has_each_message_once(spark, enriched, tmp_path, at_first, lookahead):
+    messages = [said(0, "tiro", None), said(1, None, None), delivery(2, b"{rotto"), delivery(3, None, partition=1)]
+    raw, trace = ArchivedLog(str(tmp_path)), Trace(f"{tmp_path}/trace")
+    model = EchoModel(spark, lookahead) if lookahead else _recorded(spark, {0: True, 1: True, 4: True, 99: False})
+    job = Enrichment(model, trace=trace)
+    for deliveries in (messages[:at_first] * 2, [*messages, said(4, "paro", None)]):
+        table(spark, TABLES["raw_messages"], deliveries).write.parquet(f"{tmp_path}/raw_messages.parquet", "append")
+        wait_for(job.start(spark, raw, enriched, f"{tmp_path}/progress", start="earliest", pace=CATCH_UP))
+    statuses = ["ok", "ok", "rejected", "rejected", "ok"]
+    assert rows_of(trace.read(spark), "msg_offset", "status") == list(enumerate(statuses))
+    events = published_events(enriched.read(spark))
+    assert rows_of(events, "msg_offset", "context_offsets") == [(0, []), (1, [0]), (4, [0, 1])]
